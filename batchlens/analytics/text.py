@@ -32,7 +32,7 @@ def frequency_ranks(counts: DataFrame) -> DataFrame:
     return ranked.select("word", "n", "rank", coverage.alias("coverage"))
 
 
-def inverted_index_segments(pairs: DataFrame, key: str, value: str) -> DataFrame:
+def inverted_index_segments(pairs: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """``(value, segment, keys)``: :func:`inverted_index` with long lists left in ordered pieces."""
     segments = sorted_segments(pairs, value, F.col(key))
     return segments.select(value, "segment", F.array_join("entries", ",").alias("keys"))

@@ -31,8 +31,9 @@ def subscriber_segments(
 
     One run often settles in a poor optimum, so the tightest of several seeded attempts is kept.
     """
-    profiles = materialize(activity_profiles(pings, min_pings))
-    if not profiles.rows:
+    differ = F.expr("min(xxhash64(profile)) < max(xxhash64(profile))")
+    profiles = materialize(activity_profiles(pings, min_pings), differ=differ)
+    if not profiles.metrics["differ"]:
         return profiles.frame.selectExpr("imsi", "pings", "0 AS segment")
     points = profiles.frame.withColumn("features", array_to_vector("profile"))
     models = (

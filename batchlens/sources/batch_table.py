@@ -50,6 +50,16 @@ class BatchTable:
         self._commits = Location(spark, f"{path}/commits")
         self._schema = T.StructType.fromDDL(schema)
         self._partition = partition
+        self._definition = {"schema": schema, "partition": partition}
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> BatchTable:
+        """An existing table, with the columns and partitioning it was written with."""
+        commits = Location(spark, f"{path}/commits")
+        names = commits.json_names()
+        if not names:
+            raise FileNotFoundError(f"no batch has been loaded into {path}")
+        return cls(spark, path, **(commits / names[-1]).read_json()["definition"])
 
     def batches(self) -> list[str]:
         """The ids of the batches applied so far, oldest first."""
@@ -105,7 +115,7 @@ class BatchTable:
         self._commits.publish_json(
             f"{len(files):010d}-{quote(batch_id, safe='')}.json",
             {
-                "partition": self._partition,
+                "definition": self._definition,
                 "changed": sorted(emptied | written.keys()),
                 "folders": folders,
             },
@@ -159,7 +169,7 @@ class BatchTable:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _commit_files(self) -> dict[str, str]:
-        names = (name for name in self._commits.names() if name.endswith(".json"))
+        names = self._commits.json_names()
         return {unquote(name.removesuffix(".json").partition("-")[2]): name for name in names}
 
     def _latest(self, files: dict[str, str]) -> _Commit:
@@ -173,8 +183,6 @@ class BatchTable:
         if file_name is None:
             return _Commit({}, [])
         content = (self._commits / file_name).read_json()
-        if content["partition"] != self._partition:
-            raise ValueError(
-                f"{self._data.uri} is partitioned by {content['partition']}, not {self._partition}"
-            )
+        if content["definition"] != self._definition:
+            raise ValueError(f"the table is {content['definition']}, not {self._definition}")
         return _Commit(content["folders"], content["changed"])

@@ -31,6 +31,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def json_names(self) -> list[str]:
+        """The sorted names of the files published in this folder."""
+        return [name for name in self.names() if name.endswith(".json")]
+
     def contains(self, other: Location) -> bool:
         """Whether ``other`` is this path or lies below it."""
         return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")

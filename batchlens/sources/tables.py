@@ -23,6 +23,8 @@ SCHEMAS = {
     "weather_lines": _LINES,
 }
 
+LINE_TABLES = [name for name, schema in SCHEMAS.items() if schema in (_LINES, _DELIVERED_LINES)]
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

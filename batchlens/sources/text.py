@@ -20,7 +20,7 @@ class UnknownFileError(ValueError):
 
 def scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """``(file_name, arrived_at, line)`` for every line; a file arrived when it was last changed."""
-    return describe_lines(spark.read.text(_listed(paths)))
+    return describe_lines(spark.read.text(listed(paths)))
 
 
 def describe_lines(text_source: DataFrame) -> DataFrame:
@@ -37,11 +37,11 @@ def scan_whole_files(spark: SparkSession, paths: Paths) -> DataFrame:
 
     The id is a 64-bit hash of the file's full path, so it is the same in every run.
     """
-    listed = _listed(paths)
-    files = spark.read.text(listed, wholetext=True).select(
+    given = listed(paths)
+    files = spark.read.text(given, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")
     )
-    if len(listed) > 1:
+    if len(given) > 1:
         files = files.dropDuplicates(["path"])
     return files.select(F.xxhash64("path").alias("file_id"), "text")
 
@@ -90,11 +90,12 @@ def name_prefix(prefixes: Iterable[str]) -> Column:
     return F.coalesce(*(F.when(F.col("file_name").startswith(p), F.lit(p)) for p in prefixes))
 
 
+def listed(paths: Paths) -> list[str]:
+    """One path or several, as a list."""
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
 def _file_name() -> Column:
     # Spark reports the name percent-encoded, and url_decode would read a plus as a space.
     encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return F.url_decode(encoded).alias("file_name")
-
-
-def _listed(paths: Paths) -> list[str]:
-    return [paths] if isinstance(paths, str) else list(paths)

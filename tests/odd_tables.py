@@ -77,13 +77,13 @@ def _filed(prefix: str, lines: list[str]) -> list[tuple]:
 _random = random.Random(7)
 
 _TEXT = [
-    *["a b  a", "A\tb,", "", "", " ", "a b  a", "a b  a ", "x\x0by\x0cz", "no break"],
-    *["café café", "\U0001f600 ￿ 世界", "next\u0085line here", "a a a a"],
+    *["a b  a", "A\tb,", "", "", " ", "a b  a", "a b  a ", "x\x0by\x0cz", "no\u00a0break"],
+    *["caf\u00e9 cafe\u0301", "\U0001f600 \uffff \u4e16\u754c", "next\u0085line\u2028here", "a a a a"],
 ]
 
 _NUMBERS = [
     *["10", "9", "+7", "007", "9", "-2147483648", "2147483647", "-0", "0" * 300 + "5"],
-    *[" 7", "7 ", "7.0", "", "2147483648", "-2147483649", "+", "--1", "1e3", "٧", "7 "],
+    *[" 7", "7 ", "7.0", "", "2147483648", "-2147483649", "+", "--1", "1e3", "\u0667", "7\u2028"],
     *["0"] * 9,
 ]
 
@@ -98,7 +98,7 @@ _WEATHER = [
 
 _CALLS = [
     *["c2 110", "c1 110", "c2 110", "c1 120", "c2 110", "c2 110", "alone", "", " 110", "c1 "],
-    *["c1  110", "c1 c2 c3", "c1\t110", "c1 c1", "\U0001f600 110", "￿ 110", "x y", "y x"],
+    *["c1  110", "c1 c2 c3", "c1\t110", "c1 c1", "\U0001f600 110", "\uffff 110", "x y", "y x"],
     *[f"hub p{n}" for n in range(12)],
     *[f"p{n} hub" for n in range(11)],
     *[f"p{_random.randrange(8)} p{_random.randrange(8)}" for _ in range(40)],
@@ -111,7 +111,7 @@ _MAIL = [
     *[" ann\t$$\x01CoRe: z $$ 08 03 02:30 $$extra", "a#b$$RRe:e: z$$29 02 10:00", "cy$$Re: y"],
     *["$$Re: x$$1", "dee$$$$1", "dee$$Re: x$$", "dee$$Re: x$$-5", "dee$$Re: x$$12345678901234"],
     *["dee$$$Re: x$$7", "", "ann", "dee$$x$$1 1 10:00", "Ann$$RRe:e: z$$31 12 23:59", "ann$$Re:$$9"],
-    *["ann$$Q & A$$01 12 03:28", "eve$$Re: x$$9999999999999", "fay$$x$$٧"],
+    *["ann$$Q & A$$01 12 03:28", "eve$$Re: x$$9999999999999", "fay$$x$$\u0667"],
 ]
 
 _PAGES = [
@@ -129,7 +129,7 @@ _LOG = [
     *[log_line(path=path) for path in ("/about?x=1", "/About", "/about/", "?", "/faq", "/faq")],
     *[log_line(size=size) for size in ("-", "9000000000", "9" * 20, "-5", "1.5")],
     *[log_line(referer=r) for r in ('"-"', '"/local/path"', '"https://a.example"', '"http://"')],
-    *[log_line(referer=r) for r in ('"HTTP://A/b"', '"hthttp://tps://c/d"', '"世/界/世"')],
+    *[log_line(referer=r) for r in ('"HTTP://A/b"', '"hthttp://tps://c/d"', '"\u4e16/\u754c/\u4e16"')],
     *[log_line(agent=agent) for agent in ('"bare"', '"bare"   ', '"two  spaces"', "", "\t")],
     *[log_line(time=f"01/Jan/2015:{t}") for t in ("10:30:00", "11:00:01", "23:50:00", "24:00:00")],
     *[log_line(time=t) for t in ("02/Jan/2015:00:10:00", "02/Jan/2015:10:59:59", "-")],
@@ -156,7 +156,7 @@ _TIMELINE = [
     *[("u4", "B", "02 23:59:59"), ("u4", "A", "03 00:59:59"), ("u4", "A", "03 02:00:00")],
     *[("u5", "B" if hour == 12 else "A", f"02 {hour:02d}:10:00") for hour in range(24)],
     *[("u5", "A", "02 12:00:00"), ("u5", "A", "02 12:20:00"), ("u5", "A", "03 00:10:00")],
-    *[("u5", "A", "01 23:30:00"), ("u6", "￿", "01 08:59:00"), ("u6", "\U0001f600", "01 08:59:00")],
+    *[("u5", "A", "01 23:30:00"), ("u6", "\uffff", "01 08:59:00"), ("u6", "\U0001f600", "01 08:59:00")],
 ]
 _PINGS = [(imsi, position, f"2015-01-{time}") for imsi, position, time in _TIMELINE] + [
     *[("", "A", "2015-01-01 10:00:00"), ("u7", "", "2015-01-01 10:00:00"), ("u7", "A", "")],
@@ -171,7 +171,7 @@ _LINKS = [
     *[("lucy", "mary"), ("lucy", "ben"), ("jack", "mary"), ("\tjack ", "alice\x01")],
     *[("tom", "lucy")] * 4,
     *[("lucy", "mary")] * 2,
-    *[("self", "self"), ("x", "y"), ("y", "x"), ("x", "x"), ("Tom", "é"), ("￿", "\U0001f600")],
+    *[("self", "self"), ("x", "y"), ("y", "x"), ("x", "x"), ("Tom", "\u00e9"), ("\uffff", "\U0001f600")],
     *[(None, "p"), ("c", None), ("d", None), ("", "p"), ("e", " "), (None, None)],
     *[(f"kid{n}", "ben") for n in range(7)],
     *[(f"ring{n}", f"ring{(n + 1) % 5}") for n in range(5)],
