@@ -8,8 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.operators.joins import gather_by_key, lookup, tiled_join
-from batchlens.operators.pairs import partner_candidates, shared_groups
+from batchlens.operators.joins import expanding_join, gather_by_key, lookup
+from batchlens.operators.pairs import PairCounts, shared_groups
 from batchlens.operators.ranking import top_k
 from batchlens.sources.scratch import Snapshot, materialize
 
@@ -19,11 +19,11 @@ def similar_items(ratings: DataFrame, k: int = 10) -> DataFrame:
 
     Similarity is the ``n`` users who rated both, over those who rated either.
     """
-    rated = _memberships(ratings).frame
-    audiences = materialize(rated.groupBy("member").agg(F.count("*").alias("raters")))
+    rated = _memberships(ratings)
+    audiences = materialize(rated.frame.groupBy("member").agg(F.count("*").alias("raters")))
     items = audiences.frame.selectExpr("member", f"{k} AS depth", "raters AS cost")
-    of_other = audiences.select(F.col("member").alias("other"), F.col("raters").alias("others"))
-    pairs = lookup(lookup(partner_candidates(rated, items), audiences, ["member"]), of_other, ["other"])
+    pairs = lookup(PairCounts.of(rated).best_partners(items), audiences, ["member"])
+    pairs = lookup(pairs, audiences.rename(member="other", raters="others"), ["other"])
     scored = pairs.withColumn("similarity", F.expr("shared / (raters + others - shared)"))
     return top_k(scored, ["member"], [F.desc("similarity"), "other"], k).selectExpr(
         "member AS item_id", "rank", "other AS other_id", "shared AS n", "similarity"
@@ -44,14 +44,14 @@ def association_rules(
 
     raters = rated.groupBy("member").agg(F.count("*").alias("raters"))
     items = materialize(raters.where(F.col("raters") >= needed))
-    baskets = materialize(lookup(rated, items, ["member"], "left_semi")).frame
+    baskets = materialize(lookup(rated, items, ["member"], "left_semi"))
     pairs = materialize(shared_groups(baskets).where(F.col("shared") >= needed))
     triples = _triple_counts(baskets, pairs).where(F.col("users") >= needed)
 
     rules = triples.selectExpr(
         "users", "stack(3, a, b, c, a, c, b, b, c, a) AS (member, other, then_id)"
     )
-    consequents = items.select(F.col("member").alias("then_id"), "raters")
+    consequents = items.rename(member="then_id")
     return (
         lookup(lookup(rules, pairs, ["member", "other"]), consequents, ["then_id"])
         .withColumn("confidence", F.expr("users / shared"))
@@ -79,20 +79,20 @@ def similar_users(
         raise ValueError("threshold and recall must lie between 0 and 1")
     rated = materialize(ratings.select("user_id", "item_id").distinct())
     buckets = materialize(_band_buckets(rated, threshold, recall).where(f"size >= {min_items}"))
-    others = buckets.frame.withColumnsRenamed(
-        {name: f"other_{name}" for name in ("user_id", "size", "bits", "digest")}
+    others = buckets.rename(
+        user_id="other_user_id", size="other_size", bits="other_bits", digest="other_digest"
     )
     # Bits differ only where items do. Users with the same items agree in every band: one will do.
     most_different = f"(size + other_size) * {(1 - threshold) / (1 + threshold)}D + 1e-6"
     candidates = materialize(
-        tiled_join(buckets.frame, others, ["band", "bucket"])
+        expanding_join(buckets, others, ["band", "bucket"], ["user_id"])
         .where("user_id < other_user_id AND (band = 0 OR digest <> other_digest)")
         .where(f"greatest(bit_count(bits ^ other_bits), abs(size - other_size)) <= {most_different}")
         .selectExpr("user_id", "other_user_id", "size + other_size AS sizes")
         .distinct()
-    ).frame
+    )
     return (
-        tiled_join(candidates, rated.frame, ["user_id"])
+        expanding_join(candidates, rated, ["user_id"], ["user_id"])
         .join(rated.frame.toDF("other_user_id", "item_id"), ["other_user_id", "item_id"])
         .groupBy("user_id", "other_user_id", "sizes")
         .agg(F.expr("count(*) / (sizes - count(*)) AS similarity"))
@@ -105,13 +105,13 @@ def _memberships(ratings: DataFrame) -> Snapshot:
     return materialize(ratings.selectExpr("user_id AS `group`", "item_id AS member").distinct())
 
 
-def _triple_counts(baskets: DataFrame, pairs: Snapshot) -> DataFrame:
+def _triple_counts(baskets: Snapshot, pairs: Snapshot) -> DataFrame:
     """``(a, b, c, users)`` for ``a < b < c``, where ``(a, b)`` and ``(a, c)`` are frequent pairs."""
-    together = tiled_join(baskets, baskets.withColumnRenamed("member", "other"), ["group"])
-    frequent = lookup(together.where("member < other"), pairs, ["member", "other"], "left_semi")
-    held = materialize(frequent.selectExpr("`group`", "member AS a", "other AS b")).frame
+    both = expanding_join(baskets, baskets.rename(member="other"), ["group"], ["group", "member"])
+    frequent = lookup(both.where("member < other"), pairs, ["member", "other"], "left_semi")
+    held = materialize(frequent).rename(member="a", other="b")
     return (
-        tiled_join(held, held.withColumnRenamed("b", "c"), ["group", "a"])
+        expanding_join(held, held.rename(b="c"), ["group", "a"], ["a", "b"])
         .where("b < c")
         .groupBy("a", "b", "c")
         .agg(F.count("*").alias("users"))

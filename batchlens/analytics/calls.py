@@ -10,7 +10,7 @@ from batchlens.operators.graph.pagerank import pagerank
 from batchlens.operators.graph.paths import breadth_first
 from batchlens.operators.graph.triangles import triangle_counts
 from batchlens.operators.joins import lookup
-from batchlens.operators.pairs import partner_candidates
+from batchlens.operators.pairs import PairCounts
 from batchlens.operators.projection import both_ways
 from batchlens.operators.ranking import top_k
 from batchlens.sources.scratch import Snapshot, materialize
@@ -46,11 +46,11 @@ def contact_suggestions(calls: DataFrame, k: int = 5) -> DataFrame:
     pairs = calls.groupBy(
         F.least("caller", "callee").alias("member"), F.greatest("caller", "callee").alias("other")
     ).agg(F.expr("bool_or(caller < callee) AND bool_or(caller > callee) AS mutual"))
-    known = materialize(both_ways(pairs, "member", "other")).frame
-    contacts = known.where("mutual").selectExpr("other AS `group`", "member")
+    known = materialize(both_ways(pairs, "member", "other"))
+    common = PairCounts.of(known.where("mutual").select("member", "other").rename(other="group"))
     # Every number already known may stand in front of the best strangers.
-    phones = known.groupBy("member").agg((F.count("*") + k).alias("depth"), F.lit(0).alias("cost"))
-    strangers = partner_candidates(contacts, phones).join(known, ["member", "other"], "left_anti")
+    phones = known.frame.groupBy("member").agg(F.expr(f"count(*) + {k} depth"), F.expr("0 cost"))
+    strangers = common.best_partners(phones).join(known.frame, ["member", "other"], "left_anti")
     ranked = top_k(strangers, ["member"], [F.desc("shared"), "other"], k)
     return ranked.selectExpr("member AS phone", "rank", "other AS candidate", "shared AS common")
 
@@ -93,7 +93,7 @@ def communities(calls: DataFrame, min_share: float = CIRCLE_MIN_SHARE) -> DataFr
     hubs = materialize(phones.frame.where(F.col("neighbours") > most_neighbours).select("src"))
     personal = ties.frame
     for end in ("src", "dst"):
-        personal = lookup(personal, hubs.select(F.col("src").alias(end)), [end], "left_anti")
+        personal = lookup(personal, hubs.rename(src=end), [end], "left_anti")
 
     circles = dense_circles(personal, min_share)
     everyone = phones.frame.selectExpr("src AS node").join(circles, "node", "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from batchlens.operators.graph.contraction import connected_components, name_groups
 from batchlens.operators.graph.paths import transitive_closure
-from batchlens.operators.joins import tiled_join
+from batchlens.operators.joins import expanding_join
 from batchlens.operators.ordering import split_counts
 from batchlens.operators.pairs import shared_groups
 from batchlens.operators.projection import both_ways
@@ -20,13 +20,11 @@ COPIES_PER_ROW = 256
 def two_hop(links: DataFrame) -> DataFrame:
     """``(grandchild, grandparent)``, one row per path of two links, so repeated links multiply."""
     counted = links.groupBy("child", "parent").agg(F.count("*").alias("copies"))
-    folded = materialize(split_counts(counted, "copies", COPIES_PER_ROW)).frame
-    lower = folded.selectExpr("child AS grandchild", "parent AS middle", "copies", "_offset")
-    upper = folded.selectExpr(
-        "child AS middle", "parent AS grandparent", "copies AS upper_copies", "_offset AS _upper"
-    )
+    folded = materialize(split_counts(counted, "copies", COPIES_PER_ROW))
+    lower = folded.rename(child="grandchild", parent="middle")
+    upper = folded.rename(child="middle", parent="grandparent", copies="upper_copies", _offset="_part")
     return (
-        tiled_join(lower, upper, ["middle"])
+        expanding_join(lower, upper, ["middle"], ["grandchild", "middle", "_offset"])
         .withColumn("copy", F.expr("explode(sequence(1, copies * upper_copies))"))
         .select("grandchild", "grandparent")
     )
@@ -35,7 +33,7 @@ def two_hop(links: DataFrame) -> DataFrame:
 def sibling_pairs(links: DataFrame) -> DataFrame:
     """``(person, sibling, shared_parents)`` for each pair of children with a parent in common."""
     children = links.where("child <> parent").selectExpr("parent AS `group`", "child AS member")
-    pairs = shared_groups(materialize(children.distinct()).frame)
+    pairs = shared_groups(materialize(children.distinct()))
     return pairs.toDF("person", "sibling", "shared_parents")
 
 

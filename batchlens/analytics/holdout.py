@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.analytics.recommend import (
-    count_cooccurrence,
-    partial_scores,
-    rank_scores,
-    unseen_scores,
-)
+from batchlens.analytics.recommender import Recommender
 from batchlens.operators.joins import lookup
 from batchlens.operators.ordering import running_totals
 from batchlens.sources.scratch import materialize
@@ -30,12 +25,10 @@ def holdout_hit_rate(ratings: DataFrame, top_n: int = 10) -> DataFrame:
     hidden = materialize(
         pairs.groupBy("user_id").agg(latest, F.count("*").alias("n")).where("n > 1").drop("n")
     )
-    remaining = materialize(pairs.join(hidden.frame, _PAIR, "left_anti").drop("at")).frame
+    remaining = materialize(pairs.join(hidden.frame, _PAIR, "left_anti").drop("at"))
 
-    cooccurrence = materialize(count_cooccurrence(remaining)).frame
-    recommended = rank_scores(unseen_scores(partial_scores(cooccurrence, remaining)), top_n)
-    by_cooccurrence = hidden.frame.join(recommended, _PAIR, "left")
-    by_popularity = _popularity_ranks(hidden.frame, remaining)
+    by_cooccurrence = hidden.frame.join(Recommender(remaining).ranked(top_n), _PAIR, "left")
+    by_popularity = _popularity_ranks(hidden.frame, remaining.frame)
     outcomes = by_cooccurrence.selectExpr("'cooccurrence' AS method", "rank").unionByName(
         by_popularity.selectExpr("'popularity' AS method", f"if(rank <= {top_n}, rank, NULL) AS rank")
     )
@@ -53,8 +46,7 @@ def _popularity_ranks(hidden: DataFrame, remaining: DataFrame) -> DataFrame:
     No list is made: the rank is the item's overall place, less the user's own items ahead of it.
     """
     raters = remaining.groupBy("item_id").agg(F.count("*").alias("raters"))
-    ordered = running_totals(raters, [F.desc("raters"), "item_id"], place=F.lit(1)).frame
-    places = materialize(ordered.drop("raters"))
+    places = running_totals(raters, [F.desc("raters"), "item_id"], place=F.lit(1))
     targets = materialize(
         lookup(hidden, places, ["item_id"], "left").selectExpr("user_id", "place AS target")
     )

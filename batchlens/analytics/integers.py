@@ -29,10 +29,10 @@ def percentiles(values: DataFrame) -> DataFrame:
     A value fills a run of places in the sorted order, and so knows which percentiles fall on it.
     """
     counts = values.groupBy("value").agg(F.count("*").alias("n"))
-    cumulative, totals = running_totals(counts, ["value"], at_or_below=F.col("n"))
-    size = max(totals["at_or_below"], 1)
+    cumulative = running_totals(counts, ["value"], at_or_below=F.col("n"))
+    size = max(cumulative.metrics["at_or_below"], 1)
     return (
-        cumulative.selectExpr(
+        cumulative.frame.selectExpr(
             "value",
             "at_or_below",
             f"int((at_or_below - n) * 100 DIV {size}) + 1 AS lowest",

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.operators.joins import can_broadcast, lookup, repeated_lookup, tiled_join
+from batchlens.operators.joins import can_broadcast, expanding_join, lookup, repeated_lookup
 from batchlens.operators.sets import union_all
 from batchlens.sources.scratch import materialize
 
@@ -40,11 +40,11 @@ def multiply_zero_filled(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def gram(a: DataFrame) -> DataFrame:
     """``(left_col, right_col, dot)``: the upper triangle of the transpose of ``a`` times ``a``."""
-    cells = materialize(sum_cells(a)).frame
-    left = cells.toDF("row_idx", "left_col", "left_value")
-    right = cells.toDF("row_idx", "right_col", "right_value")
+    cells = materialize(sum_cells(a))
+    left = cells.rename(col_idx="left_col", cell_value="left_value")
+    right = cells.rename(col_idx="right_col", cell_value="right_value")
     return (
-        tiled_join(left, right, ["row_idx"])
+        expanding_join(left, right, ["row_idx"], together=["left_col"])
         .where("left_col <= right_col")
         .groupBy("left_col", "right_col")
         .agg(F.expr("sum(left_value * right_value) AS dot"))
@@ -78,11 +78,12 @@ def _products(a: DataFrame, b: DataFrame) -> DataFrame:
     left = a.selectExpr("true AS is_left", "col_idx AS k", "row_idx AS free", "cell_value")
     right = b.selectExpr("false AS is_left", "row_idx AS k", "col_idx AS free", "cell_value")
     places = left.unionByName(right).groupBy("is_left", "k", "free")
-    factors = materialize(places.agg(F.sum("cell_value").alias("value"))).frame
-    return tiled_join(
-        factors.where("is_left").selectExpr("k", "free AS row_idx", "value AS left_value"),
-        factors.where("NOT is_left").selectExpr("k", "free AS col_idx", "value AS right_value"),
+    factors = materialize(places.agg(F.sum("cell_value").alias("value")))
+    return expanding_join(
+        factors.where("is_left").rename(free="row_idx", value="left_value"),
+        factors.where("NOT is_left").rename(free="col_idx", value="right_value"),
         ["k"],
+        together=["row_idx"],
     ).selectExpr("row_idx", "col_idx", "left_value * right_value AS cell_value")
 
 

@@ -1,8 +1,8 @@
-"""Item-based recommendation from valid ``(user_id, item_id, rating)`` rows.
+"""The stages of item-based recommendation, from valid ``(user_id, item_id, rating)`` rows.
 
 With ``n(i, j)`` users having rated both items, a user's score for ``j`` is the sum of ``n(i, j)``
-times their rating of ``i``. The stages can be run and stored one by one, or together through
-:func:`recommend`, which never stores or shuffles the single products.
+times their rating of ``i``. Each stage here can be run and stored on its own. To get from ratings
+to lists, :mod:`batchlens.analytics.recommender` does far less work.
 """
 
 from __future__ import annotations
@@ -10,26 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.operators.joins import tiled_join
-from batchlens.operators.lists import in_segment_order, sorted_segments
-from batchlens.operators.pairs import shared_groups
-from batchlens.operators.projection import both_ways
+from batchlens.operators.joins import broadcast_expansion, tiled_join
+from batchlens.operators.lists import sorted_lists
+from batchlens.operators.pairs import all_pair_counts
 from batchlens.operators.ranking import top_k
-from batchlens.records.ratings import best_ratings
-from batchlens.session import task_count
-from batchlens.sources.scratch import materialize
+from batchlens.sources.scratch import Snapshot, materialize
 
-# Up to this many item pairs, about 160 MB, are broadcast: that spares shuffling the products,
-# which outnumber the ratings by hundreds to one.
-BROADCAST_PAIRS = 5_000_000
+# Item pairs up to this measured size are broadcast. The limit is generous because that spares
+# shuffling the products, which outnumber the ratings by hundreds to one.
+BROADCAST_PAIRS_BYTES = 192 * 2**20
 
 
 def user_vectors(ratings: DataFrame) -> DataFrame:
     """``(user_id, rated_items)`` with every ``(item_id, rating)`` of the user, sorted."""
-    segments = sorted_segments(ratings, "user_id", F.struct("item_id", "rating"))
-    return segments.groupBy("user_id").agg(
-        F.flatten(in_segment_order("entries")).alias("rated_items")
-    )
+    vectors = sorted_lists(ratings, "user_id", F.struct("item_id", "rating"))
+    return vectors.toDF("user_id", "rated_items")
 
 
 def ratings_in(vectors: DataFrame) -> DataFrame:
@@ -42,32 +37,37 @@ def item_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.select("item_id", "user_id", "rating")
 
 
+def as_memberships(rated: Snapshot) -> Snapshot:
+    """A table with each user and item once, as groups of items."""
+    return rated.select("user_id", "item_id").rename(user_id="group", item_id="member")
+
+
 def item_cooccurrence(ratings: DataFrame) -> DataFrame:
     """``(item_id, other_id, n)``: distinct users who rated both, both ways and with the diagonal."""
-    return count_cooccurrence(materialize(ratings.select("user_id", "item_id").distinct()).frame)
+    return count_cooccurrence(materialize(ratings.select("user_id", "item_id").distinct()))
 
 
-def count_cooccurrence(rated: DataFrame) -> DataFrame:
-    """:func:`item_cooccurrence` for a stored table that already has each user and item once."""
-    memberships = rated.selectExpr("user_id AS `group`", "item_id AS member")
-    pairs = both_ways(shared_groups(memberships, diagonal=True), "member", "other")
-    return pairs.toDF("item_id", "other_id", "n")
+def count_cooccurrence(rated: Snapshot) -> DataFrame:
+    """:func:`item_cooccurrence` for a table that already has each user and item once."""
+    return all_pair_counts(as_memberships(rated)).toDF("item_id", "other_id", "n")
 
 
-def partial_scores(cooccurrence: DataFrame, rated: DataFrame) -> DataFrame:
-    """``(user_id, rated_id, item_id, partial)``: each count times the rating of its first item.
+def join_pairs(pairs: Snapshot, rated: Snapshot) -> DataFrame:
+    """Each rating of an item ``rated_id`` beside every pair that leads from it to an ``item_id``.
 
-    Both inputs should be stored tables, and ``rated`` must have each user and item once. When the
-    pairs are few enough to broadcast, a user's products stay in one task, and cannot outnumber the
-    pairs. Otherwise the join is by item, with popular items spread over many tasks.
+    When the pairs can be broadcast, a user's rows stay in one task and cannot outnumber the pairs.
+    Otherwise the join is by item, with popular items spread over many tasks.
     """
-    pairs = cooccurrence.selectExpr("item_id AS rated_id", "other_id AS item_id", "n")
-    own = rated.selectExpr("user_id", "item_id AS rated_id", "rating")
-    if pairs.count() <= BROADCAST_PAIRS:
-        by_user = own.repartition(task_count(own.sparkSession), "user_id")
-        joined = by_user.sortWithinPartitions("user_id").join(F.broadcast(pairs), "rated_id")
-    else:
-        joined = tiled_join(own, pairs, ["rated_id"])
+    onward = pairs.rename(item_id="rated_id", other_id="item_id")
+    own = rated.rename(item_id="rated_id")
+    if pairs.bytes <= BROADCAST_PAIRS_BYTES:
+        return broadcast_expansion(own, onward, ["rated_id"], together=["user_id"])
+    return tiled_join(own.frame, onward.frame, ["rated_id"])
+
+
+def partial_scores(cooccurrence: Snapshot, rated: Snapshot) -> DataFrame:
+    """``(user_id, rated_id, item_id, partial)``; ``rated`` must have each user and item once."""
+    joined = join_pairs(cooccurrence, rated)
     return joined.selectExpr("user_id", "rated_id", "item_id", "n * rating AS partial")
 
 
@@ -78,35 +78,16 @@ def total_scores(partials: DataFrame, *extra: Column) -> DataFrame:
 
 def exclude_seen(scores: DataFrame, ratings: DataFrame) -> DataFrame:
     """The scores of items that the user has not rated."""
-    return scores.join(ratings.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
-
-
-def rank_scores(scores: DataFrame, top_n: int | None = None) -> DataFrame:
-    """Add each user's ``rank`` by falling score, ties to the smaller item, and keep ``top_n``."""
-    return top_k(scores, ["user_id"], [F.desc("score"), "item_id"], top_n)
-
+    pair = ["user_id", "item_id"]
+    return scores.join(ratings.select(*pair).distinct(), pair, "left_anti")
 
-def all_partial_scores(ratings: DataFrame) -> DataFrame:
-    """:func:`partial_scores` straight from ratings; an item rated twice has its higher rating."""
-    rated = materialize(best_ratings(ratings)).frame
-    return partial_scores(materialize(count_cooccurrence(rated)).frame, rated)
 
-
-def unseen_scores(partials: DataFrame, *extra: Column) -> DataFrame:
+def unseen_scores(partials: DataFrame) -> DataFrame:
     """:func:`total_scores` of unrated items. It needs no join, as a rated item scores itself."""
     is_seen = F.expr("bool_or(rated_id = item_id) AS is_seen")
-    return total_scores(partials, is_seen, *extra).where("NOT is_seen").drop("is_seen")
-
+    return total_scores(partials, is_seen).where("is_seen IS NOT TRUE").drop("is_seen")
 
-def recommend(ratings: DataFrame, top_n: int | None = None) -> DataFrame:
-    """``(user_id, item_id, score, rank)`` for each user's best ``top_n`` unrated items, or all."""
-    return rank_scores(unseen_scores(all_partial_scores(ratings)), top_n)
 
-
-def recommend_with_reasons(ratings: DataFrame, top_n: int = 3) -> DataFrame:
-    """:func:`recommend`, with the rated item that added most to each score and what it added."""
-    # The complement turns the order of ids over, as a minus would, but cannot overflow.
-    largest = F.expr("max(struct(partial, ~rated_id AS inverted_id)) AS largest")
-    return rank_scores(unseen_scores(all_partial_scores(ratings), largest), top_n).selectExpr(
-        "user_id", "rank", "item_id", "score", "~largest.inverted_id AS because_id", "largest.partial"
-    )
+def rank_scores(scores: DataFrame, top_n: int | None = None) -> DataFrame:
+    """Add each user's ``rank`` by falling score, ties to the smaller item, and keep ``top_n``."""
+    return top_k(scores, ["user_id"], [F.desc("score"), "item_id"], top_n)

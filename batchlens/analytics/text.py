@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import words
-from batchlens.operators.lists import in_segment_order, sorted_segments
+from batchlens.operators.lists import end_to_end, sorted_lists
 from batchlens.operators.ordering import running_totals
+from batchlens.session import across_cores
 
 # A segment of a posting list covers 2 ** 14 consecutive document ids.
 POSTING_SEGMENT_BITS = 14
@@ -25,23 +26,19 @@ def word_count(lines: DataFrame, text: str = "line") -> DataFrame:
 
 def frequency_ranks(counts: DataFrame) -> DataFrame:
     """Add to word counts a ``rank`` by falling count, and the ``coverage`` of the ranks up to it."""
-    ranked, totals = running_totals(
-        counts, [F.desc("n"), "word"], rank=F.lit(1), covered=F.col("n")
-    )
-    coverage = F.try_divide("covered", F.lit(totals["covered"]))
-    return ranked.select("word", "n", "rank", coverage.alias("coverage"))
-
+    ranked = running_totals(counts, [F.desc("n"), "word"], rank=F.lit(1), covered=F.col("n"))
+    coverage = F.try_divide("covered", F.lit(ranked.metrics["covered"]))
+    return ranked.frame.select("word", "n", "rank", coverage.alias("coverage"))
 
-def inverted_index_segments(pairs: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
-    """``(value, segment, keys)``: :func:`inverted_index` with long lists left in ordered pieces."""
-    segments = sorted_segments(pairs, value, F.col(key))
-    return segments.select(value, "segment", F.array_join("entries", ",").alias("keys"))
 
+def inverted_index(
+    pairs: DataFrame, key: str = "key", value: str = "value", segments: bool = False
+) -> DataFrame:
+    """``(value, entries)``: the key of each row with that value, sorted and joined with commas.
 
-def inverted_index(pairs: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
-    """``(value, keys)``: the key of each row with that value, sorted and joined with commas."""
-    keys = F.array_join(in_segment_order("keys"), ",")
-    return inverted_index_segments(pairs, key, value).groupBy(value).agg(keys.alias("keys"))
+    With ``segments``, a very long list is left in pieces that a ``segment`` column puts in order.
+    """
+    return sorted_lists(pairs, value, F.col(key), ",", segments)
 
 
 def posting_segments(documents: DataFrame) -> DataFrame:
@@ -50,7 +47,8 @@ def posting_segments(documents: DataFrame) -> DataFrame:
     No row grows with the collection, so this is the form to store for a very large one.
     """
     occurrences = (
-        documents.select("doc_id", F.explode(words("text")).alias("word"))
+        across_cores(documents.select("doc_id", "text"), "doc_id")
+        .select("doc_id", F.explode(words("text")).alias("word"))
         .groupBy("word", "doc_id")
         .agg(F.count("*").alias("n"))
     )
@@ -72,6 +70,6 @@ def document_index(documents: DataFrame) -> DataFrame:
         .agg(
             F.sum("docs").alias("docs"),
             F.sum("n").alias("n"),
-            F.array_join(in_segment_order("postings"), ",").alias("postings"),
+            end_to_end("postings", ",").alias("postings"),
         )
     )

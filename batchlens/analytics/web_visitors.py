@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.times import period_number
-from batchlens.operators.pairs import partner_candidates
+from batchlens.operators.pairs import PairCounts
 from batchlens.operators.ranking import top_k
 from batchlens.operators.spans import group_close_spans
 from batchlens.sources.scratch import materialize
@@ -73,7 +73,8 @@ def retention(views: DataFrame) -> DataFrame:
 
 def related_pages(views: DataFrame, k: int = 5) -> DataFrame:
     """``(page, rank, other_page, visitors)``: the ``k`` pages sharing most addresses with each."""
-    seen = materialize(views.selectExpr("remote_addr AS `group`", "page AS member").distinct()).frame
-    pages = seen.select("member").distinct().withColumns({"depth": F.lit(k), "cost": F.lit(0)})
-    ranked = top_k(partner_candidates(seen, pages), ["member"], [F.desc("shared"), "other"], k)
+    seen = materialize(views.select("remote_addr", "page").distinct().toDF("group", "member"))
+    pages = seen.frame.selectExpr("member", f"{k} AS depth", "0 AS cost").distinct()
+    partners = PairCounts.of(seen).best_partners(pages)
+    ranked = top_k(partners, ["member"], [F.desc("shared"), "other"], k)
     return ranked.selectExpr("member AS page", "rank", "other AS other_page", "shared AS visitors")

@@ -12,10 +12,12 @@ DAY = 24 * HOUR
 
 ISO_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
+MONTH_NAMES = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
+
 # What each field of a time pattern must look like: zero-padded, with English month names.
 _FIELD_SHAPES = {
     "yyyy": "(?!0000)[0-9]{4}",
-    "MMM": "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)",
+    "MMM": f"(?:{MONTH_NAMES})",
     "MM": "[01][0-9]",
     "dd": "[0-3][0-9]",
     "HH": "(?:[01][0-9]|2[0-3])",
@@ -27,12 +29,8 @@ _FIELD_SHAPES = {
 def parse_utc(text: Column, pattern: str = ISO_PATTERN) -> Column:
     """Read text that has exactly the shape of ``pattern`` and names a real time, as UTC."""
     shape = re.sub("[A-Za-z]+", lambda field: _FIELD_SHAPES[field.group()], re.escape(pattern))
-    zoned = F.concat(text, F.lit("Z"))
-    if pattern == ISO_PATTERN:
-        parsed = zoned.try_cast("timestamp")
-    else:
-        parsed = F.try_to_timestamp(zoned, F.lit(f"{pattern}X"))
-    return F.when(text.rlike(rf"\A{shape}\z"), parsed)
+    iso = text if pattern == ISO_PATTERN else _as_iso(text, pattern)
+    return F.when(text.rlike(rf"\A{shape}\z"), F.concat(iso, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_utc_in_year(text: Column, pattern: str, year: int) -> Column:
@@ -64,3 +62,18 @@ def hour_label(ts: Column | str) -> Column:
     """The clock hour of a time, written ``yyyyMMddHH``."""
     day = F.replace(utc_day(ts).cast("string"), F.lit("-"))
     return F.concat(day, F.lpad(hour_of_day(ts).cast("string"), 2, "0"))
+
+
+def _as_iso(text: Column, pattern: str) -> Column:
+    """Rearrange fixed-width fields for a cast, which is several times faster than a pattern parser."""
+
+    def field(name: str) -> Column:
+        start = pattern.find(name)
+        return F.substring(text, start + 1, len(name)) if start >= 0 else F.lit("00")
+
+    if "MMM" in pattern:
+        month = F.find_in_set(field("MMM"), F.lit(MONTH_NAMES.replace("|", ",")))
+    else:
+        month = field("MM")
+    day = F.concat_ws("-", field("yyyy"), month, field("dd"))
+    return F.concat_ws(" ", day, F.concat_ws(":", field("HH"), field("mm"), field("ss")))

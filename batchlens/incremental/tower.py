@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from batchlens.analytics.dwell import WHOLE_DAY, dwell_minutes
 from batchlens.functions.times import HOUR, utc_day
 from batchlens.incremental.store import Store, refresh
-from batchlens.operators.quality import REASON, accepted
+from batchlens.operators.quality import REASON
 from batchlens.records.tower import parse_pings, ping_table
 from batchlens.sources.batch_table import DEFAULT_BUCKETS, BatchTable, by_hash
+from batchlens.sources.scratch import materialize
 
 LATE_AFTER_HOURS = 12
 
@@ -60,10 +61,21 @@ class PingArchive(Store):
         )
 
     def load(self, batch_id: str, batch: DataFrame) -> None:
-        parsed = parse_pings(batch)
-        skipped = parsed.where(F.isnotnull(REASON))
-        self.quarantine.append(batch_id, skipped.withColumn("arrival_day", utc_day("arrived_at")))
-        self.result.upsert(batch_id, accepted(parsed), self._first_arrivals)
+        if batch_id in self.result.batches():
+            return
+        is_ping = F.isnull(REASON)
+        slim = parse_pings(batch).withColumn("line", F.when(~is_ping, F.col("line")))
+        days = F.collect_set(F.when(is_ping, F.col("day").cast("string")))
+        parsed = materialize(slim.drop("time_text"), days=days)
+
+        skipped = parsed.frame.where(~is_ping).withColumn("arrival_day", utc_day("arrived_at"))
+        self.quarantine.append(batch_id, skipped)
+        stored = self.result.read(parsed.metrics["days"])
+        copies = stored.unionByName(parsed.frame.where(is_ping).select(*stored.columns))
+        pings = copies.groupBy("feed", "imsi", "position", "ts", "day")
+        first_arrivals = pings.agg(F.min("arrived_at").alias("arrived_at"))
+        self.result.replace(batch_id, first_arrivals, parsed.metrics["days"])
+        parsed.discard()
 
     def lateness(self, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
         """``(feed, day, pings, late_pings)``, where late pings first arrived after the given time."""
@@ -75,11 +87,6 @@ class PingArchive(Store):
             .agg(F.count("*").alias("pings"), F.count_if(is_late).alias("late_pings"))
         )
 
-    @staticmethod
-    def _first_arrivals(pings: DataFrame) -> DataFrame:
-        copies = pings.groupBy("feed", "imsi", "position", "ts", "day")
-        return copies.agg(F.min("arrived_at").alias("arrived_at"))
-
 
 class LastPositions(Store):
     """Each subscriber's latest position, and when they were first and last seen."""

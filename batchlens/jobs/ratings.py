@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.analytics import recommend
+from batchlens.analytics.recommender import Recommender
 from batchlens.jobs.registry import Rejects, job
 from batchlens.models.taste import TasteModel
 from batchlens.operators.quality import accepted, audit
 from batchlens.records.ratings import best_ratings, check_ratings, read_ratings
 from batchlens.sources.filesystem import Location
-from batchlens.sources.scratch import materialize
+from batchlens.sources.scratch import Snapshot, materialize, measure
 from batchlens.sources.sinks import REPLACE, write_delimited, write_table
 from batchlens.sources.text import Paths, listed
 
@@ -57,8 +58,9 @@ def item_ratings(spark: SparkSession, inputs: Paths, output: str, *, strict: boo
 @job
 def partial_scores(spark: SparkSession, counts: str, ratings: str, output: str) -> None:
     """Stage 4: store the products of stored co-occurrence counts and item ratings."""
-    rated = materialize(best_ratings(spark.read.parquet(ratings))).frame
-    write_table(recommend.partial_scores(spark.read.parquet(counts), rated), output, mode=REPLACE)
+    rated = materialize(best_ratings(spark.read.parquet(ratings)))
+    cooccurrence = measure(spark.read.parquet(counts))
+    write_table(recommend.partial_scores(cooccurrence, rated), output, mode=REPLACE)
 
 
 @job
@@ -90,8 +92,8 @@ def recommend_top_items(
     in rank order. A stage that fails stops the run; a resumed run starts at that stage.
     """
 
-    def stored(stage: str) -> DataFrame:
-        return spark.read.parquet(f"{output}/{stage}")
+    def stored(stage: str) -> Snapshot:
+        return measure(spark.read.parquet(f"{output}/{stage}"))
 
     def store_ratings(path: str) -> Rejects:
         ratings, rejects = _checked_ratings(spark, inputs, strict)
@@ -102,8 +104,8 @@ def recommend_top_items(
         write_table(recommend.count_cooccurrence(stored("ratings")), path, mode=REPLACE)
 
     def store_recommendations(path: str) -> None:
-        partials = recommend.partial_scores(stored("cooccurrence"), stored("ratings"))
-        _write_lists(recommend.rank_scores(recommend.unseen_scores(partials), top_n), path)
+        recommender = Recommender.from_stored(stored("ratings"), stored("cooccurrence"))
+        _write_lists(recommender.ranked(top_n), path)
 
     stages = {
         "ratings": store_ratings,

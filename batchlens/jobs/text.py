@@ -35,8 +35,7 @@ def caller_index(
 
     Writes callee, tab, callers. With segments, a segment number stands between the two.
     """
-    pairs = scan_key_value(spark, inputs, sep)
-    index = text.inverted_index_segments(pairs) if segments else text.inverted_index(pairs)
+    index = text.inverted_index(scan_key_value(spark, inputs, sep), segments=segments)
     write_delimited(index, output, mode=REPLACE)
 
 

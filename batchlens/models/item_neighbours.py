@@ -10,25 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.analytics.recommend import partial_scores, rank_scores, unseen_scores
+from batchlens.analytics.recommend import as_memberships, partial_scores, rank_scores, unseen_scores
 from batchlens.operators.joins import lookup
 from batchlens.operators.ordering import expand_runs, running_totals
-from batchlens.operators.pairs import partner_candidates
+from batchlens.operators.pairs import PairCounts
 from batchlens.operators.ranking import top_k
-from batchlens.sources.scratch import materialize
+from batchlens.sources.scratch import Snapshot, materialize
 
 NEIGHBOURS = 50
 
 
-def learn_neighbours(rated: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
+def learn_neighbours(rated: Snapshot, neighbours: int = NEIGHBOURS) -> DataFrame:
     """``(item_id, other_id, chance)``: the share of an item's raters who rated each neighbour.
 
-    ``rated`` is a stored table with each user and item once. Every item is also its own neighbour.
+    ``rated`` has each user and item once. Every item is also its own neighbour.
     """
-    memberships = rated.selectExpr("user_id AS `group`", "item_id AS member")
-    audiences = materialize(memberships.groupBy("member").agg(F.count("*").alias("raters")))
+    memberships = as_memberships(rated)
+    audiences = materialize(memberships.frame.groupBy("member").agg(F.count("*").alias("raters")))
     items = audiences.frame.selectExpr("member", f"{neighbours} AS depth", "0 AS cost")
-    candidates = partner_candidates(memberships, items)
+    candidates = PairCounts.of(memberships).best_partners(items)
     nearest = top_k(candidates, ["member"], [F.desc("shared"), "other"], neighbours)
     chances = nearest.join(audiences.frame, "member").selectExpr("member", "other", "shared / raters")
     itself = audiences.frame.selectExpr("member", "member AS other", "1D")
@@ -41,11 +41,11 @@ def top_items(rated: DataFrame, top_n: int = 10, neighbours: int = NEIGHBOURS) -
     The score sums the chances from the user's items. A user whose items lead to too few others gets
     the most rated items as well, with negative scores so that they come last.
     """
-    rated = materialize(rated.selectExpr("user_id", "item_id", "1D AS rating")).frame
-    model = materialize(learn_neighbours(rated, neighbours).withColumnRenamed("chance", "n")).frame
+    rated = materialize(rated.selectExpr("user_id", "item_id", "1D AS rating"))
+    model = materialize(learn_neighbours(rated, neighbours)).rename(chance="n")
     scores = unseen_scores(partial_scores(model, rated))
     learned = materialize(rank_scores(scores, top_n).drop("rank")).frame
-    lists = learned.unionByName(_popular_fillers(rated, learned, top_n))
+    lists = learned.unionByName(_popular_fillers(rated.frame, learned, top_n))
     return rank_scores(lists, top_n).select("user_id", "rank", "item_id", "score")
 
 
@@ -61,10 +61,10 @@ def _popular_fillers(rated: DataFrame, learned: DataFrame, top_n: int) -> DataFr
     if not short.rows:
         return learned.limit(0)
     raters = rated.groupBy("item_id").agg(F.count("*").alias("raters"))
-    popular = running_totals(raters, [F.desc("raters"), "item_id"], place=F.lit(1)).frame
+    popular = running_totals(raters, [F.desc("raters"), "item_id"], place=F.lit(1))
     wanted = expand_runs(short.frame.withColumn("first", F.lit(1)), "first", "depth", "place")
     return (
-        lookup(wanted, materialize(popular), ["place"])
+        lookup(wanted, popular, ["place"])
         .join(taken, ["user_id", "item_id"], "left_anti")
         .selectExpr("user_id", "item_id", "-1 / raters AS score")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators.joins import lookup
-from batchlens.sources.scratch import Snapshot, materialize
+from batchlens.sources.scratch import Snapshot, materialize, measure
 from batchlens.sources.sinks import FAIL_IF_EXISTS, write_table
 
 _SCHEMA = "side string, id bigint, weights array<double>"
@@ -88,7 +88,7 @@ class TasteModel:
         """Read a stored model, ready to predict."""
         table = spark.read.schema(_SCHEMA).parquet(path)
         users, items = (
-            materialize(table.where(F.col("side") == side).drop("side")) for side in ("user", "item")
+            measure(table.where(F.col("side") == side).drop("side")) for side in ("user", "item")
         )
         return cls(*table.where("side = 'scale'").first()["weights"], users, items)
 
@@ -99,8 +99,7 @@ class TasteModel:
 def _with_weights(
     pairs: DataFrame, side: Snapshot, key: str, name: str = "weights", how: str = "inner"
 ) -> DataFrame:
-    table = side.select(F.col("id").alias(key), F.col("weights").alias(name))
-    return lookup(pairs, table, [key], how)
+    return lookup(pairs, side.rename(id=key, weights=name), [key], how)
 
 
 def _solve_side(known: DataFrame, key: str, penalties: list[float]) -> Snapshot:

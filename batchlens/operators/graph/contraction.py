@@ -52,7 +52,7 @@ def dense_circles(edges: DataFrame, min_share: float) -> DataFrame:
         graph = materialize(_contract(graph, levels[-1])).frame
 
     labels = materialize(_compose(levels))
-    votes = lookup(edges, labels.select(F.col("node").alias("dst"), "label"), ["dst"]).selectExpr(
+    votes = lookup(edges, labels.rename(node="dst"), ["dst"]).selectExpr(
         "src AS node", "label", "weight", "false AS is_own"
     )
     return (
@@ -83,7 +83,7 @@ def _circle_partners(graph: DataFrame, min_share: float) -> DataFrame:
         graph.groupBy("src").agg(F.sum("weight").cast("double").alias("volume")),
         total=F.sum("volume"),
     )
-    of_dst = volumes.select(F.col("src").alias("dst"), F.col("volume").alias("dst_volume"))
+    of_dst = volumes.rename(src="dst", volume="dst_volume")
     ties = lookup(lookup(graph, volumes, ["src"]), of_dst, ["dst"])
     best = _best_edges(ties, F.expr("if(src <> dst, weight / sqrt(volume * dst_volume), NULL)"))
     by_chance = F.col("dst_volume") / F.lit(volumes.metrics["total"])
@@ -96,7 +96,7 @@ def _roots(pointers: Snapshot) -> Snapshot:
     """Follow ``(node, label)`` pointers to their end: a fixed point, or the lesser of a pair."""
     while True:
         hops = BROADCAST_HOPS if can_broadcast(pointers) else 1
-        onward = pointers.select(F.col("node").alias("here"), F.col("label").alias("next"))
+        onward = pointers.select("node", "label").rename(node="here", label="next")
         walk = pointers.frame.selectExpr("node", "node AS last", "label AS here")
         for _ in range(hops):
             walk = lookup(walk, onward, ["here"]).selectExpr(
@@ -116,8 +116,7 @@ def _roots(pointers: Snapshot) -> Snapshot:
 
 def _contract(edges: DataFrame, labels: Snapshot) -> DataFrame:
     for end in ("src", "dst"):
-        table = labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label"))
-        edges = lookup(edges, table, [end])
+        edges = lookup(edges, labels.rename(node=end, label=f"{end}_label"), [end])
     merged = edges.groupBy(F.col("src_label").alias("src"), F.col("dst_label").alias("dst"))
     return merged.agg(F.sum("weight").alias("weight"))
 
@@ -126,7 +125,7 @@ def _compose(levels: Sequence[Snapshot]) -> DataFrame:
     """Carry the first level's nodes through all later levels that still hold their label."""
     labels = levels[0].frame
     for level in levels[1:]:
-        table = level.select(F.col("node").alias("label"), F.col("label").alias("later"))
+        table = level.rename(node="label", label="later")
         labels = lookup(labels, table, ["label"], "left").selectExpr(
             "node", "coalesce(later, label) AS label"
         )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from batchlens.operators.joins import can_broadcast, lookup, repeated_lookup
 from batchlens.sources.scratch import Snapshot, materialize
 
-STEPS_PER_TABLE = 6
+STEPS_PER_TABLE = 3
 
 # By now the error left is mostly that of closed circles, which shrinks by exactly the damping at
 # each step and can be summed ahead (Haveliwala and others, "Computing PageRank using Power

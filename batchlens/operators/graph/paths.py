@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.operators.joins import can_broadcast, repeated_lookup, tiled_join
-from batchlens.sources.scratch import Snapshot, materialize, read_together
+from batchlens.operators.joins import can_broadcast, expanding_join, repeated_lookup
+from batchlens.sources.scratch import Snapshot, concatenate, materialize
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -19,13 +19,12 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     layers = [materialize(edges.select("src", "dst").distinct().withColumn("steps", F.lit(1)))]
     may_go_further = layers[0].rows > 0
     while may_go_further:
-        known = read_together(layers)
-        heads = layers[-1].frame.where(F.col("steps") == reach).selectExpr("src", "dst AS middle")
-        tails = known.withColumnRenamed("src", "middle")
+        known = concatenate(layers)
+        heads = layers[-1].where(F.col("steps") == reach).select("src", "dst").rename(dst="middle")
         longer = (
-            tiled_join(heads, tails, ["middle"])
+            expanding_join(heads, known.rename(src="middle"), ["middle"], ["src", "middle"])
             .select("src", "dst", (F.col("steps") + reach).alias("steps"))
-            .unionByName(known)
+            .unionByName(known.frame)
             .groupBy("src", "dst")
             .agg(F.min("steps").alias("steps"))
             .where(F.col("steps") > reach)
@@ -33,7 +32,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         reach *= 2
         layers.append(materialize(longer, longest=F.max("steps")))
         may_go_further = layers[-1].metrics["longest"] == reach
-    return read_together(layers)
+    return concatenate(layers).frame
 
 
 def breadth_first(neighbours: Snapshot, starts: DataFrame) -> DataFrame:
@@ -51,10 +50,10 @@ def breadth_first(neighbours: Snapshot, starts: DataFrame) -> DataFrame:
                 "dst AS node", "hops + 1 AS hops", "src AS via", "false AS seen"
             )
             level = (
-                reached.unionByName(read_together(levels[-2:]).selectExpr("*", "true AS seen"))
+                reached.unionByName(concatenate(levels[-2:]).frame.selectExpr("*", "true AS seen"))
                 .groupBy("node")
                 .agg(F.expr("min(hops) hops"), F.expr("min(via) via"), F.expr("max(seen) seen"))
                 .where("NOT seen")
             )
             levels.append(materialize(level.drop("seen")))
-    return read_together(levels)
+    return concatenate(levels).frame

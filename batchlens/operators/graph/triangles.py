@@ -27,8 +27,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 
     with_degrees = simple.frame
     for end in ("low", "high"):
-        table = degrees.select(F.col("node").alias(end), F.col("degree").alias(f"{end}_degree"))
-        with_degrees = lookup(with_degrees, table, [end])
+        with_degrees = lookup(with_degrees, degrees.rename(node=end, degree=f"{end}_degree"), [end])
     turned = with_degrees.selectExpr(
         "if(low_degree <= high_degree, low, high) AS node",
         "if(low_degree <= high_degree, high, low) AS target",

@@ -1,9 +1,10 @@
 """Equi-joins that spread a hot key over many tasks.
 
 Adaptive execution splits a skewed join only when the join reads two plain shuffles, and it judges
-by input bytes, so it misses a small key that multiplies into billions of rows. These joins count
-rows per key first and salt the keys that need it. Salts are hashes of a row's content, so a
-retried task sends every row to the same place; fold identical rows into a count before joining.
+by input bytes, so it misses a small key that multiplies into billions of rows. These joins broadcast
+a side whose measured size is small, and otherwise count rows per key and salt the keys that need it.
+Salts are hashes of a row's content, so a retried task sends every row to the same place; fold
+identical rows into a count before joining.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.session import task_count
-from batchlens.sources.scratch import Snapshot, materialize
+from batchlens.sources.scratch import Snapshot
 
-# The largest measured, uncompressed size of a table that a lookup broadcasts.
+# The largest measured, uncompressed size of a table that is broadcast.
 BROADCAST_BYTES = 32 * 2**20
 
 # About how many rows of one key a task gets: in a lookup, and per side in a many-to-many join.
@@ -28,33 +29,34 @@ TILE_ROWS = 512
 # holds under a ten-thousandth of the work and is joined whole.
 MAX_SPLIT_KEYS = 10_000
 
+# How many matches per row to allow for when choosing a number of tasks.
+USUAL_MATCHES = 100
+
 
 def can_broadcast(table: Snapshot) -> bool:
     return table.bytes <= BROADCAST_BYTES
 
 
-def hot_keys(frame: DataFrame, key: Sequence[str], slice_rows: int) -> Snapshot:
+def hot_keys(frame: DataFrame, key: Sequence[str], slice_rows: int) -> DataFrame | None:
     """The most frequent keys with over ``slice_rows`` rows, and the ``_slices`` each needs."""
-    counts = frame.groupBy(*key).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-    largest = counts.where("_slices > 1").orderBy(F.desc("_slices")).limit(MAX_SPLIT_KEYS)
-    return materialize(largest)
+    counts = frame.groupBy(*key).agg(F.expr(f"ceil(count(*) / {slice_rows}) AS _slices"))
+    return _largest(counts.where("_slices > 1"), F.col("_slices"))
 
 
 def gather_by_key(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """Put each key's rows side by side in one task, or in several if the key is hot."""
-    hot = hot_keys(frame, key, LOOKUP_SLICE_ROWS)
-    return _sorted_slices(frame, hot, key).drop("_slice")
+    return _sorted_slices(frame, hot_keys(frame, key, LOOKUP_SLICE_ROWS), key).drop("_slice")
 
 
 def lookup(facts: DataFrame, table: Snapshot, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts to a table with few rows per key; ``how`` is an inner or any left join.
 
-    A small table is broadcast. Otherwise the facts are read once more to find their hot keys.
+    Unless the table can be broadcast, the facts are read once more to find their hot keys.
     """
     if can_broadcast(table):
         return facts.join(F.broadcast(table.frame), list(key), how)
     hot = hot_keys(facts, key, LOOKUP_SLICE_ROWS)
-    if not hot.rows:
+    if hot is None:
         return facts.join(table.frame.hint("merge"), list(key), how)
     copies = _copy_to_slices(table.frame, hot, key).hint("merge")
     return _deal_to_slices(facts, hot, key).join(copies, [*key, "_slice"], how).drop("_slice")
@@ -66,19 +68,17 @@ def repeated_lookup(
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give an iterative job a function that inner-joins the same facts to one table after another.
 
-    Pass ``broadcast`` if all those tables are known to be small. Otherwise the facts are salted,
-    shuffled and sorted once and cached, so that each step moves only its table.
+    The facts are cached. Pass ``broadcast`` if all those tables are known to be small. Otherwise the
+    facts are first salted, shuffled and sorted, so that each step moves only its table.
     """
-    if broadcast:
-        yield lambda table: facts.join(F.broadcast(table), list(key))
-        return
-    hot = hot_keys(facts, key, LOOKUP_SLICE_ROWS)
-    on = [*key, "_slice"] if hot.rows else list(key)
-    placed = _sorted_slices(facts, hot, key).persist()
+    hot = None if broadcast else hot_keys(facts, key, LOOKUP_SLICE_ROWS)
+    placed = (facts if broadcast else _sorted_slices(facts, hot, key)).persist()
 
     def join(table: DataFrame) -> DataFrame:
-        copies = _copy_to_slices(table, hot, key) if hot.rows else table
-        return placed.join(copies.hint("merge"), on).drop("_slice")
+        if hot is None:
+            return placed.join(table.hint("broadcast" if broadcast else "merge"), list(key))
+        copies = _copy_to_slices(table, hot, key).hint("merge")
+        return placed.join(copies, [*key, "_slice"]).drop("_slice")
 
     try:
         yield join
@@ -86,50 +86,60 @@ def repeated_lookup(
         placed.unpersist()
 
 
+def expanding_join(
+    left: Snapshot, right: Snapshot, key: Sequence[str], together: Sequence[str]
+) -> DataFrame:
+    """Inner join with many matches per row, whose result is then grouped within ``together``.
+
+    If both sides are small, neither the join nor that grouping shuffles the matches.
+    """
+    if can_broadcast(left) and can_broadcast(right):
+        return broadcast_expansion(left, right, key, together)
+    return tiled_join(left.frame, right.frame, key)
+
+
+def broadcast_expansion(
+    left: Snapshot, right: Snapshot, key: Sequence[str], together: Sequence[str]
+) -> DataFrame:
+    """Spread the left rows by ``together`` and broadcast the right, whose size the caller checked."""
+    tasks = task_count(left.frame.sparkSession, left.rows * USUAL_MATCHES)
+    spread = left.frame.repartition(tasks, *together).sortWithinPartitions(*together)
+    return spread.join(F.broadcast(right.frame), list(key))
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Inner join for keys that have many rows on either side or both.
+    """Inner join for keys that have many rows on either side or both. Both are read twice.
 
     The matches of a large key form a rectangle, which is cut into tiles that go to different tasks.
-    The number of tasks follows the size of the result. Both inputs are read twice.
     """
-    sizes = _key_sizes(left, right, key)
+    tiles = _tile_counts(left, right, key)
     on = list(key)
-    if sizes.metrics["largest"] > TILE_ROWS:
-        tiles = F.broadcast(_tile_counts(sizes.frame, key))
+    if tiles is not None:
         left = _place_in_tiles(left, tiles, key, own="_down", other="_across")
         right = _place_in_tiles(right, tiles, key, own="_across", other="_down")
         on += ["_down", "_across"]
-    tasks = task_count(left.sparkSession, sizes.metrics["work"])
+    tasks = task_count(left.sparkSession)
     joined = left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("merge"), on)
     return joined.drop("_down", "_across")
 
 
-def _key_sizes(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Snapshot:
-    marked = left.select(*key, F.lit(True).alias("_is_left")).unionByName(
-        right.select(*key, F.lit(False).alias("_is_left"))
-    )
-    sizes = marked.groupBy(*key).agg(
-        F.expr("double(count_if(_is_left)) AS _left"),
-        F.expr("double(count_if(NOT _is_left)) AS _right"),
-    )
-    return materialize(
-        sizes,
-        largest=F.expr("coalesce(max(greatest(_left, _right)), 0D)"),
-        work=F.expr("coalesce(sum(_left * _right + _left + _right), 0D)"),
-    )
+def _largest(keys: DataFrame, work: Column) -> DataFrame | None:
+    """The keys with most work, ready to broadcast, or None if there are none."""
+    listed = keys.orderBy(work.desc()).limit(MAX_SPLIT_KEYS).toArrow()
+    if not listed.num_rows:
+        return None
+    return F.broadcast(keys.sparkSession.createDataFrame(listed, keys.schema))
 
 
-def _tile_counts(sizes: DataFrame, key: Sequence[str]) -> DataFrame:
-    return (
-        sizes.where(F.greatest("_left", "_right") > TILE_ROWS)
-        .orderBy(F.expr("_left * _right + _left + _right").desc(), *key)
-        .limit(MAX_SPLIT_KEYS)
-        .select(
-            *key,
-            F.ceil(F.col("_left") / TILE_ROWS).alias("_down"),
-            F.ceil(F.col("_right") / TILE_ROWS).alias("_across"),
-        )
+def _tile_counts(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    marked = left.select(*key, F.expr("true AS _is_left")).unionByName(
+        right.select(*key, F.expr("false AS _is_left"))
     )
+    tiles = marked.groupBy(*key).agg(
+        F.expr(f"greatest(ceil(count_if(_is_left) / {TILE_ROWS}), 1) AS _down"),
+        F.expr(f"greatest(ceil(count_if(NOT _is_left) / {TILE_ROWS}), 1) AS _across"),
+    )
+    return _largest(tiles.where("_down > 1 OR _across > 1"), F.expr("double(_down) * _across"))
 
 
 def _place_in_tiles(
@@ -142,25 +152,28 @@ def _place_in_tiles(
     )
 
 
-def _sorted_slices(frame: DataFrame, hot: Snapshot, key: Sequence[str]) -> DataFrame:
-    on = [*key, "_slice"] if hot.rows else list(key)
-    dealt = _deal_to_slices(frame, hot, key) if hot.rows else frame
-    return dealt.repartition(task_count(frame.sparkSession), *on).sortWithinPartitions(*on)
+def _sorted_slices(frame: DataFrame, hot: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    on = list(key)
+    if hot is not None:
+        frame, on = _deal_to_slices(frame, hot, key), [*key, "_slice"]
+    return frame.repartition(task_count(frame.sparkSession), *on).sortWithinPartitions(*on)
 
 
-def _deal_to_slices(facts: DataFrame, hot: Snapshot, key: Sequence[str]) -> DataFrame:
-    sized = facts.join(F.broadcast(hot.frame), list(key), "left")
+def _deal_to_slices(facts: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:
+    sized = facts.join(hot, list(key), "left")
     return sized.withColumn("_slice", _one_slice(facts, "_slices")).drop("_slices")
 
 
-def _copy_to_slices(table: DataFrame, hot: Snapshot, key: Sequence[str]) -> DataFrame:
-    sized = table.join(F.broadcast(hot.frame), list(key), "left")
+def _copy_to_slices(table: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:
+    sized = table.join(hot, list(key), "left")
     return sized.withColumn("_slice", _every_slice("_slices")).drop("_slices")
 
 
 def _one_slice(frame: DataFrame, slices: str) -> Column:
-    return F.pmod(F.xxhash64(*frame.columns), F.greatest(slices, F.lit(1)))
+    # A floating-point sum may end in other digits when its task runs again, so none is hashed.
+    stable = [name for name, kind in frame.dtypes if "double" not in kind and "float" not in kind]
+    return F.pmod(F.xxhash64(F.lit(0), *stable), F.coalesce(slices, F.lit(1)))
 
 
 def _every_slice(slices: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.greatest(slices, F.lit(1)) - 1))
+    return F.expr(f"explode(sequence(0, coalesce({slices}, 1) - 1))")

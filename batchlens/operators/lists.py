@@ -14,41 +14,47 @@ from batchlens.operators.joins import hot_keys
 from batchlens.session import task_count
 
 # A list with more entries than this is built in segments.
-SEGMENT_ROWS = 50_000
+SEGMENT_ROWS = 100_000
 
 
-def sorted_segments(rows: DataFrame, key: str, entry: Column) -> DataFrame:
-    """``(key, segment, entries)``, with a single segment for all but the longest lists.
+def sorted_lists(
+    rows: DataFrame, key: str, entry: Column, sep: str | None = None, segments: bool = False
+) -> DataFrame:
+    """``(key, entries)``: the ``entry`` of each of a key's rows, in ascending order.
 
-    A key's arrays, in segment order, hold the ``entry`` of each of its rows in ascending order.
+    The entries are an array, or text joined with ``sep``. With ``segments``, the result is
+    ``(key, segment, entries)``, and a long list is left as several rows in rising segment order.
     """
-    rows = rows.select(key, entry.alias("entry"))
-    hot = hot_keys(rows, [key], SEGMENT_ROWS)
-    if not hot.rows:
-        return _single_segments(rows, key)
-    hot_list = F.broadcast(hot.frame)
-    short = _single_segments(rows.join(hot_list, key, "left_anti"), key)
-    return short.unionByName(_ranged_segments(rows.join(hot_list, key, "left_semi"), key))
-
-
-def in_segment_order(piece: Column | str) -> Column:
-    """An aggregate: the array of a key's pieces, one per segment, in segment order."""
-    piece = F.col(piece) if isinstance(piece, str) else piece
-    return F.sort_array(F.collect_list(F.struct("segment", piece.alias("piece"))))["piece"]
-
 
-def _single_segments(rows: DataFrame, key: str) -> DataFrame:
-    entries = F.sort_array(F.collect_list("entry"))
-    return rows.groupBy(key).agg(F.lit(0).alias("segment"), entries.alias("entries"))
+    def rendered(entries: Column) -> Column:
+        return (entries if sep is None else F.array_join(entries, sep)).alias("entries")
 
+    rows = rows.select(key, entry.alias("entry"))
+    hot = hot_keys(rows, [key], SEGMENT_ROWS)
+    of_short = rows if hot is None else rows.join(hot, key, "left_anti")
+    short = of_short.groupBy(key).agg(rendered(F.sort_array(F.collect_list("entry"))))
+    if segments:
+        short = short.select(key, F.lit(0).alias("segment"), "entries")
+    if hot is None:
+        return short
 
-def _ranged_segments(rows: DataFrame, key: str) -> DataFrame:
-    counted = rows.groupBy(key, "entry").agg(F.count("*").cast("int").alias("copies"))
-    ranged = counted.repartitionByRange(task_count(rows.sparkSession), key, "entry")
     ordered = F.sort_array(F.collect_list(F.struct("entry", "copies")))
-    entries = F.flatten(F.transform(ordered, lambda x: F.array_repeat(x["entry"], x["copies"])))
-    return (
-        ranged.withColumn("segment", F.spark_partition_id())
+    repeated = F.flatten(F.transform(ordered, lambda x: F.array_repeat(x["entry"], x["copies"])))
+    long = (
+        rows.join(hot, key, "left_semi")
+        .groupBy(key, "entry")
+        .agg(F.count("*").cast("int").alias("copies"))
+        .repartitionByRange(task_count(rows.sparkSession), key, "entry")
+        .withColumn("segment", F.spark_partition_id())
         .groupBy(key, "segment")
-        .agg(entries.alias("entries"))
+        .agg(rendered(repeated))
     )
+    if not segments:
+        long = long.groupBy(key).agg(end_to_end("entries", sep).alias("entries"))
+    return short.unionByName(long)
+
+
+def end_to_end(piece: str, sep: str | None = None) -> Column:
+    """An aggregate that joins a key's arrays, or its texts with ``sep``, in ``segment`` order."""
+    pieces = F.sort_array(F.collect_list(F.struct("segment", piece)))[piece]
+    return F.flatten(pieces) if sep is None else F.array_join(pieces, sep)

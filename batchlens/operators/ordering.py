@@ -2,34 +2,29 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.operators.joins import lookup
 from batchlens.session import task_count
-from batchlens.sources.scratch import materialize
+from batchlens.sources.scratch import Snapshot, materialize
 
 # The most rows that one task makes out of a single counted row.
 EXPANSION_ROWS = 250_000
 
 
-class RunningTotals(NamedTuple):
-    frame: DataFrame
-    totals: dict[str, int]
-
-
-def running_totals(
-    frame: DataFrame, order: Sequence[Column | str], **amounts: Column
-) -> RunningTotals:
+def running_totals(frame: DataFrame, order: Sequence[Column | str], **amounts: Column) -> Snapshot:
     """Add a column per integer amount: its sum over all rows up to and including this one.
 
-    Rows are cut into ranges of the order and summed within each. The ranges come from a sample, so
-    they are written down before their totals, one row per task, are turned into offsets. Rows that
-    tie in ``order`` share a range; fold them into a count first if they can be many.
+    The result's ``metrics`` are the grand totals. Rows are cut into ranges of the order and summed
+    within each. The ranges come from a sample, so they are written down before their totals, one
+    row per task, are turned into offsets. Rows that tie in ``order`` share a range; fold them into
+    a count first if they can be many.
     """
     tasks = task_count(frame.sparkSession)
     ranged = (
@@ -37,20 +32,22 @@ def running_totals(
         .withColumn("_range", F.spark_partition_id())
         .repartitionById(tasks, "_range")
     )
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("_range").orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    stored = materialize(ranged.withColumns(local)).frame
+    summed = ranged.withColumns({**local, "_is_last": F.lead("_range").over(in_order).isNull()})
+    ends = F.collect_list(F.when(F.col("_is_last"), F.struct("_range", *amounts)))
+    snapshot = materialize(summed, ends=F.to_json(ends))
 
-    sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
-    by_range = {row["_range"]: row for row in stored.groupBy("_range").agg(*sums).collect()}
-    totals = {}
+    by_range = {end["_range"]: end for end in json.loads(snapshot.metrics["ends"])}
+    stored, totals = snapshot.frame, {}
     for name in amounts:
         sizes = (by_range[index][name] if index in by_range else 0 for index in range(tasks))
         offsets = list(accumulate(sizes, initial=0))
         listed = ", ".join(f"{offset}L" for offset in offsets)
-        stored = stored.withColumn(name, F.col(name) + F.expr(f"array({listed})[_range]"))
+        stored = stored.withColumn(name, F.expr(f"{name} + array({listed})[_range]"))
         totals[name] = offsets[-1]
-    return RunningTotals(stored.drop("_range"), totals)
+    return replace(snapshot, frame=stored.drop("_range", "_is_last"), metrics=totals)
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str = "rownum") -> DataFrame:
@@ -93,7 +90,7 @@ def list_heads(
     The depth is a positive column of the request. Entries are numbered once and fetched by number,
     so the work follows the depths asked for and not the lengths of the lists.
     """
-    numbered = materialize(running_totals(entries, [*key, *order], _entry=F.lit(1)).frame)
+    numbered = running_totals(entries, [*key, *order], _entry=F.lit(1))
     lists = numbered.frame.groupBy(*key).agg(
         F.min("_entry").alias("_start"), F.count("*").alias("_length")
     )

@@ -2,102 +2,122 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.operators.joins import lookup, tiled_join
+from batchlens.operators.joins import expanding_join, lookup
 from batchlens.operators.ordering import list_heads
 from batchlens.operators.projection import both_ways
 from batchlens.sources.scratch import Snapshot, materialize
 
-# A group with more members than this is a hub, whose pairs a top-k search does not enumerate.
+# A group with more members than this is a hub, whose pairs are not listed.
 HUB_MEMBERS = 2_000
 
 # A member's hubs are the bits of one integer. Further large groups are counted like small ones.
 MAX_HUBS = 63
 
 
-def shared_groups(memberships: DataFrame, diagonal: bool = False) -> DataFrame:
+def shared_groups(memberships: Snapshot, diagonal: bool = False) -> DataFrame:
     """``(member, other, shared)`` for each ``member < other`` with a group in common.
 
     With ``diagonal``, members are also paired with themselves. Use this where every such pair is
     part of the result: a large group is spread over many tasks, and pairs are counted in the task
-    that finds them. For the best few partners per member, use :func:`partner_candidates`.
+    that finds them. Where only some pairs matter, use :class:`PairCounts`.
     """
-    others = memberships.select("group", F.col("member").alias("other"))
     return (
-        tiled_join(memberships.select("group", "member"), others, ["group"])
+        expanding_join(memberships, memberships.rename(member="other"), ["group"], ["member"])
         .where("member <= other" if diagonal else "member < other")
         .groupBy("member", "other")
         .agg(F.count("*").alias("shared"))
     )
 
 
-def partner_candidates(memberships: DataFrame, members: DataFrame) -> DataFrame:
-    """``(member, other, shared)``, exact, for enough pairs to hold each member's best partners.
-
-    ``members`` has a row ``(member, depth, cost)`` for each member and is read only if there are
-    hubs. The result holds a member's best ``depth`` partners under any ranking that, other things
-    being equal, prefers more shared groups, then a lower cost, then the smaller partner.
-
-    A hub of a million members has a trillion pairs. But partners that a member meets in hubs alone,
-    and in equally many, differ only in cost and name, so all but the first few can be passed over.
-    """
-    hubs = _largest_groups(memberships)
-    ordinary = memberships.where(~F.col("group").isin(hubs)) if hubs else memberships
-    pairs = both_ways(shared_groups(ordinary), "member", "other")
-    if not hubs:
-        return pairs
-
-    in_hubs = materialize(_hub_masks(memberships, hubs).join(members, "member"))
-    through_hubs = _first_in_hubs(in_hubs).withColumn("shared", F.lit(0))
-    united = pairs.unionByName(through_hubs).groupBy("member", "other")
-    candidates = materialize(united.agg(F.max("shared").alias("shared"))).frame
-
-    own = in_hubs.select("member", "mask")
-    theirs = in_hubs.select(F.col("member").alias("other"), F.col("mask").alias("other_mask"))
-    masked = lookup(lookup(candidates, own, ["member"], "left"), theirs, ["other"], "left")
-    return masked.selectExpr(
-        "member", "other", "shared + coalesce(bit_count(mask & other_mask), 0) AS shared"
-    )
-
-
-def _largest_groups(memberships: DataFrame) -> list:
-    sizes = memberships.groupBy("group").count().where(F.col("count") > HUB_MEMBERS)
-    return [row["group"] for row in sizes.orderBy(F.desc("count"), "group").take(MAX_HUBS)]
+def all_pair_counts(memberships: Snapshot) -> DataFrame:
+    """:func:`shared_groups` in both directions and with the diagonal."""
+    return both_ways(shared_groups(memberships, diagonal=True), "member", "other")
 
 
-def _hub_masks(memberships: DataFrame, hubs: list) -> DataFrame:
-    place = F.array_position(F.lit(hubs), F.col("group"))
-    return (
-        memberships.where(F.col("group").isin(hubs))
-        .select("member", place.alias("place"))
-        .groupBy("member")
-        .agg(F.expr("bit_or(shiftleft(1L, int(place) - 1)) AS mask"))
-    )
+class PairCounts:
+    """Exact counts for any pair, without ever forming the pairs of a hub.
 
+    A hub of a million members has a trillion pairs. So ``listed`` holds ``(member, other, shared)``
+    over the other groups only, and ``in_hubs`` holds ``(hub, member)`` with hubs numbered from 0.
+    """
 
-def _first_in_hubs(in_hubs: Snapshot) -> DataFrame:
+    def __init__(self, listed: Snapshot, in_hubs: Snapshot | None = None) -> None:
+        self.listed = listed
+        self.in_hubs = in_hubs
+
+    @classmethod
+    def of(cls, memberships: Snapshot) -> PairCounts:
+        sizes = memberships.frame.groupBy("group").count().where(F.col("count") > HUB_MEMBERS)
+        hubs = [row["group"] for row in sizes.orderBy(F.desc("count"), "group").take(MAX_HUBS)]
+        if not hubs:
+            return cls(materialize(all_pair_counts(memberships)))
+        is_hub = F.col("group").isin(hubs)
+        number = (F.array_position(F.lit(hubs), F.col("group")) - 1).cast("int")
+        in_hubs = materialize(memberships.frame.where(is_hub).select(number.alias("hub"), "member"))
+        return cls(materialize(all_pair_counts(memberships.where(~is_hub))), in_hubs)
+
+    def add_to(self, pairs: DataFrame) -> DataFrame:
+        """Add ``shared`` to rows of ``(member, other)``; it is 0 for members that never meet."""
+        counted = lookup(pairs, self.listed, ["member", "other"], "left").fillna(0, "shared")
+        return self._add_hubs(counted)
+
+    def best_partners(self, members: DataFrame) -> DataFrame:
+        """``(member, other, shared)`` for enough pairs to hold each member's best partners.
+
+        ``members`` has a row ``(member, depth, cost)`` for each member and is read only if there are
+        hubs. The result holds a member's best ``depth`` partners under any ranking that, other
+        things being equal, prefers more shared groups, then a lower cost, then the smaller partner.
+        Partners met in hubs alone, and in equally many, differ only in cost and name, so all but the
+        first few of them can be passed over.
+        """
+        pairs = self.listed.frame.where("member <> other")
+        if self.in_hubs is None:
+            return pairs
+        seekers = materialize(self._masks.frame.join(members, "member")).frame
+        united = pairs.unionByName(_first_in_hubs(seekers).withColumn("shared", F.lit(0)))
+        return self._add_hubs(united.groupBy("member", "other").agg(F.max("shared").alias("shared")))
+
+    @cached_property
+    def _masks(self) -> Snapshot:
+        mask = F.expr("bit_or(shiftleft(1L, hub)) AS mask")
+        return materialize(self.in_hubs.frame.groupBy("member").agg(mask))
+
+    def _add_hubs(self, counted: DataFrame) -> DataFrame:
+        if self.in_hubs is None:
+            return counted
+        theirs = self._masks.rename(member="other", mask="other_mask")
+        masked = lookup(lookup(counted, self._masks, ["member"], "left"), theirs, ["other"], "left")
+        shared = F.expr("shared + coalesce(bit_count(mask & other_mask), 0)")
+        return masked.withColumn("shared", shared).select(*counted.columns)
+
+
+def _first_in_hubs(members: DataFrame) -> DataFrame:
     """``(member, other)``: per number of hubs in common, a member's first partners by cost.
 
     Members with the same mask are a class and share one list, made from the heads of the classes
     they overlap. One entry more than needed is taken, since a member may meet itself.
     """
-    seekers = in_hubs.frame.selectExpr("member", "mask", "depth + 1 AS depth")
-    classes = materialize(seekers.groupBy("mask").agg(F.max("depth").alias("depth"))).frame
+    seekers = members.selectExpr("member", "mask", "depth + 1 AS depth")
     hubs_of_class = f"explode(filter(sequence(0, {MAX_HUBS - 1}), hub -> getbit(mask, hub) = 1))"
-    by_hub = classes.selectExpr("mask", "depth", f"{hubs_of_class} AS hub")
+    classes = seekers.groupBy("mask").agg(F.max("depth").alias("depth"))
+    by_hub = materialize(classes.selectExpr("*", f"{hubs_of_class} AS hub"))
+    others = by_hub.select("mask", "hub").rename(mask="other_mask")
+    is_last_common_hub = "shiftright(mask & other_mask, hub) = 1"
     overlapping = (
-        tiled_join(by_hub, by_hub.selectExpr("mask AS other_mask", "hub"), ["hub"])
-        .where("shiftright(mask & other_mask, hub) = 1")
+        expanding_join(by_hub, others, ["hub"], ["mask"])
+        .where(is_last_common_hub)
         .selectExpr("mask", "depth", "other_mask", "bit_count(mask & other_mask) AS common")
     )
-    partners = in_hubs.frame.selectExpr("mask AS other_mask", "cost", "member AS other")
+    partners = members.selectExpr("mask AS other_mask", "cost", "member AS other")
     order = ["cost", "other"]
-    lists = list_heads(overlapping, partners, ["other_mask"], order, "depth")
-    lists = materialize(lists.select("mask", "common", *order)).frame
+    offered = list_heads(overlapping, partners, ["other_mask"], order, "depth")
+    lists = materialize(offered.select("mask", "common", *order)).frame
 
-    levels = materialize(lists.select("mask", "common").distinct())
-    requests = lookup(seekers, levels, ["mask"])
+    requests = lookup(seekers, materialize(lists.select("mask", "common").distinct()), ["mask"])
     heads = list_heads(requests, lists, ["mask", "common"], order, "depth")
     return heads.where("member <> other").select("member", "other")

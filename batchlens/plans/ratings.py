@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.analytics import affinity, holdout, recommend
+from batchlens.analytics.recommender import Recommender
 from batchlens.incremental.ratings import CooccurrenceCounts, LatestRatings
 from batchlens.incremental.store import backfill, batches_at_random, batches_in_order
 from batchlens.models import item_neighbours
 from batchlens.models.split import split_ratings
 from batchlens.models.taste import TasteModel
 from batchlens.records.ratings import best_ratings, valid_ratings
-from batchlens.sources.scratch import scratch_folder
+from batchlens.sources.scratch import materialize, scratch_folder
 from batchlens.sources.tables import load_table
 
 
@@ -33,7 +34,8 @@ def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partial_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rating adds to the user's score for each item, before any summing."""
-    return recommend.all_partial_scores(_ratings(spark, data_dir))
+    rated = materialize(best_ratings(_ratings(spark, data_dir)))
+    return recommend.partial_scores(materialize(recommend.count_cooccurrence(rated)), rated)
 
 
 def total_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,18 +50,18 @@ def exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_unseen_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of each user's unrated candidates, ranked."""
-    return recommend.recommend(_ratings(spark, data_dir))
+    return Recommender.of(_ratings(spark, data_dir)).ranked()
 
 
 def recommend_top_items(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """The ten items each user should see next."""
-    best = recommend.recommend(_ratings(spark, data_dir), top_n)
+    best = Recommender.of(_ratings(spark, data_dir)).ranked(top_n)
     return best.select("user_id", "rank", "item_id", "score")
 
 
 def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's top three recommendations, with the rated item that did most for each."""
-    return recommend.recommend_with_reasons(_ratings(spark, data_dir))
+    return Recommender.of(_ratings(spark, data_dir)).explained()
 
 
 def recommend_holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:

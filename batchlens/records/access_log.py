@@ -125,6 +125,8 @@ def timed_views(lines: DataFrame) -> DataFrame:
 
 def tracked_pages(log: DataFrame, pages: Pages) -> DataFrame:
     """The rows whose ``request`` is exactly one of the pages, with no query string added."""
+    if isinstance(pages, DataFrame):
+        return log.join(pages, F.col("request") == F.col("page_path"), "left_semi")
     return log.where(is_tracked(pages))
 
 

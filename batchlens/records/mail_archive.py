@@ -14,6 +14,7 @@ from batchlens.operators.projection import compute_once
 from batchlens.records import archive_page
 from batchlens.records.archive_page import listed_messages
 from batchlens.records.mail import DEFAULT_YEAR
+from batchlens.session import across_cores
 from batchlens.sources.text import Paths, scan_whole_files
 
 # A date reads "Fri, 13 Nov, 20:24". The weekday is skipped without being checked.
@@ -46,7 +47,7 @@ def mail_archive_table(pages: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
                 yield pd.DataFrame(rows, columns=["page_id", "sender", "subject", "date"])
 
     listed = (
-        pages.where(F.isnotnull("html"))
+        across_cores(pages.select("page_id", "html").dropna(subset="html"), "page_id")
         .select("page_id", F.make_valid_utf8("html").alias("html"))
         .mapInPandas(extract, "page_id bigint, sender string, subject string, date string")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these settings, so the library works in any session.
 DEFAULT_SETTINGS = {
@@ -39,3 +39,9 @@ def task_count(spark: SparkSession, rows: float | None = None) -> int:
     if rows is None:
         return most
     return min(most, max(cores, math.ceil(rows / ROWS_PER_TASK)))
+
+
+def across_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread rows that are costly to process, if their files are too small to occupy every core."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,20 +25,26 @@ from pyspark.sql import types as T
 from batchlens.sources.filesystem import Location
 from batchlens.sources.scratch import materialize
 
-DEFAULT_BUCKETS = 8
+DEFAULT_BUCKETS = 4
+
+# A write to more partitions than this is shuffled first, lest every task leave a file in each.
+MOST_FILES_PER_TASK = 4
 
 _PART = "part"
 
 
 def by_hash(columns: str, buckets: int = DEFAULT_BUCKETS) -> str:
-    """A partition expression for a table with no natural one, such as a day."""
+    """A partition expression for a table with no natural one, such as a day.
+
+    Buckets do not limit how many tasks read or write. More of them let a small batch skip more.
+    """
     return f"pmod(xxhash64({columns}), {buckets})"
 
 
-@dataclass(frozen=True)
-class _Commit:
+class _Commit(NamedTuple):
     folders: dict[str, list[str]]
-    changed: list[str]
+    written: dict[str, list[str]]
+    emptied: list[str]
 
 
 class BatchTable:
@@ -49,7 +55,7 @@ class BatchTable:
         self._data = Location(spark, f"{path}/data")
         self._commits = Location(spark, f"{path}/commits")
         self._schema = T.StructType.fromDDL(schema)
-        self._partition = partition
+        self._partition = F.expr(partition)
         self._definition = {"schema": schema, "partition": partition}
 
     @classmethod
@@ -65,33 +71,39 @@ class BatchTable:
         """The ids of the batches applied so far, oldest first."""
         return list(self._commit_files())
 
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows, as text."""
+        return sorted(self._latest().folders)
+
     def changed_by(self, batch_id: str) -> list[str]:
         """The partitions that an applied batch changed."""
-        return self._load(self._commit_files()[batch_id]).changed
+        commit = self._load(self._commit_files()[batch_id])
+        return sorted({*commit.written, *commit.emptied})
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        return self._scan(self._latest(self._commit_files()).folders, partitions)
+        return self._scan(self._latest().folders, partitions)
 
     def read_before(self, batch_id: str, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows as they were just before a batch was applied."""
-        return self._scan(self._previous(batch_id).folders, partitions)
+        files = self._commit_files()
+        earlier = (name for name in files.values() if name < files[batch_id])
+        return self._scan(self._load(max(earlier, default=None)).folders, partitions)
 
     def read_written_by(self, batch_id: str) -> DataFrame:
         """The rows that an applied batch wrote."""
-        commit = self._load(self._commit_files()[batch_id])
-        return self._scan({part: names[-1:] for part, names in commit.folders.items()}, commit.changed)
+        return self._scan(self._load(self._commit_files()[batch_id]).written)
 
     def append(self, batch_id: str, rows: DataFrame) -> None:
-        """Add rows, leaving the stored ones as they are."""
-        self.replace(batch_id, rows, partitions=())
+        """Add rows, leaving the stored ones as they are. Meant for rows of a few partitions."""
+        self._commit(batch_id, rows, emptied=[], partitions_hit=1)
 
     def append_new(self, batch_id: str, rows: DataFrame) -> None:
         """Add, once each, those of the null-free ``rows`` that the table does not hold yet."""
         if batch_id not in self.batches():
             with self._staged(rows.to(self._schema).distinct()) as (staged, touched):
                 unseen = staged.join(self.read(touched), self._schema.names, "left_anti")
-                self.append(batch_id, unseen)
+                self._commit(batch_id, unseen, emptied=[], partitions_hit=len(touched))
 
     def upsert(
         self, batch_id: str, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
@@ -103,86 +115,80 @@ class BatchTable:
 
     def replace(self, batch_id: str, rows: DataFrame, partitions: Iterable[object]) -> None:
         """Empty the given partitions and add rows, in one step."""
-        files = self._commit_files()
-        if batch_id in files:
-            return
-        emptied = set(map(str, partitions))
-        current = self._latest(files).folders
-        folders = {part: names for part, names in current.items() if part not in emptied}
-        written = self._write(rows)
-        for part, name in written.items():
-            folders[part] = [*folders.get(part, []), name]
-        self._commits.publish_json(
-            f"{len(files):010d}-{quote(batch_id, safe='')}.json",
-            {
-                "definition": self._definition,
-                "changed": sorted(emptied | written.keys()),
-                "folders": folders,
-            },
-        )
-
-    def partitions(self) -> list[str]:
-        """The partitions that hold rows, as text."""
-        return sorted(self._latest(self._commit_files()).folders)
+        emptied = sorted(map(str, partitions))
+        self._commit(batch_id, rows, emptied, partitions_hit=len(emptied))
 
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned data folders, which may be expired while no load is running."""
-        current = self._latest(self._commit_files()).folders
-        used = {name for names in current.values() for name in names}
+        used = {name for names in self._latest().folders.values() for name in names}
         return [
             f"{self._data.uri}/{name}"
             for attempt in self._data.names()
-            for name in self._partition_folders(attempt).values()
+            for (name,) in self._folders_of(attempt).values()
             if name not in used
         ]
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[tuple[DataFrame, list[str]]]:
         """The rows, computed once, and the partitions they fall in."""
-        staged = materialize(rows, touched=F.collect_set(F.expr(self._partition).cast("string")))
-        yield staged.frame, list(staged.metrics["touched"])
-        staged.discard()
+        staged = materialize(rows, touched=F.collect_set(self._partition.cast("string")))
+        try:
+            yield staged.frame, list(staged.metrics["touched"])
+        finally:
+            staged.discard()
+
+    def _commit(
+        self, batch_id: str, rows: DataFrame, emptied: list[str], partitions_hit: int
+    ) -> None:
+        files = self._commit_files()
+        if batch_id in files:
+            return
+        folders = self._load(max(files.values(), default=None)).folders
+        for part in emptied:
+            folders.pop(part, None)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
         attempt = uuid.uuid4().hex
-        labelled = rows.to(self._schema).withColumn(_PART, F.expr(self._partition))
-        writer = labelled.hint("rebalance", _PART).write.partitionBy(_PART)
-        writer.parquet(f"{self._data.uri}/{attempt}")
-        return self._partition_folders(attempt)
+        labelled = rows.to(self._schema).withColumn(_PART, self._partition)
+        if partitions_hit > MOST_FILES_PER_TASK:
+            labelled = labelled.hint("rebalance", _PART)
+        labelled.write.partitionBy(_PART).parquet(f"{self._data.uri}/{attempt}")
+        written = self._folders_of(attempt)
+        for part, names in written.items():
+            folders[part] = folders.get(part, []) + names
 
-    def _partition_folders(self, attempt: str) -> dict[str, str]:
-        names = (self._data / attempt).names()
+        self._commits.publish_json(
+            f"{len(files):010d}-{quote(batch_id, safe='')}.json",
+            {"definition": self._definition, **_Commit(folders, written, emptied)._asdict()},
+        )
+
+    def _folders_of(self, attempt: str) -> dict[str, list[str]]:
         return {
-            unquote(name.partition("=")[2]): f"{attempt}/{name}"
-            for name in names
+            unquote(name.removeprefix(f"{_PART}=")): [f"{attempt}/{name}"]
+            for name in (self._data / attempt).names()
             if name.startswith(f"{_PART}=")
         }
 
     def _scan(
-        self, folders: dict[str, list[str]], partitions: Iterable[object] | None
+        self, folders: dict[str, list[str]], partitions: Iterable[object] | None = None
     ) -> DataFrame:
-        wanted = folders.keys() if partitions is None else set(map(str, partitions))
+        wanted = sorted(folders if partitions is None else set(map(str, partitions)))
         paths = [f"{self._data.uri}/{name}" for part in wanted for name in folders.get(part, [])]
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self._spark.range(0).select(nulls).limit(0)
+            return self._spark.createDataFrame([], self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _commit_files(self) -> dict[str, str]:
         names = self._commits.json_names()
         return {unquote(name.removesuffix(".json").partition("-")[2]): name for name in names}
 
-    def _latest(self, files: dict[str, str]) -> _Commit:
-        return self._load(max(files.values(), default=None))
-
-    def _previous(self, batch_id: str) -> _Commit:
-        files = self._commit_files()
-        return self._load(max((n for n in files.values() if n < files[batch_id]), default=None))
+    def _latest(self) -> _Commit:
+        return self._load(max(self._commits.json_names(), default=None))
 
     def _load(self, file_name: str | None) -> _Commit:
         if file_name is None:
-            return _Commit({}, [])
+            return _Commit({}, {}, [])
         content = (self._commits / file_name).read_json()
-        if content["definition"] != self._definition:
-            raise ValueError(f"the table is {content['definition']}, not {self._definition}")
-        return _Commit(content["folders"], content["changed"])
+        definition = content.pop("definition")
+        if definition != self._definition:
+            raise ValueError(f"the table is {definition}, not {self._definition}")
+        return _Commit(**content)

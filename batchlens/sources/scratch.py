@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -21,63 +23,103 @@ from pyspark.sql import types as T
 from batchlens.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+METRICS_WAIT_SECONDS = 30
 
-_application_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+# The folder that each running application made for itself below each shared root.
+_application_folders = WeakKeyDictionary[SparkContext, dict[str, TemporaryFolder]]()
+_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A DataFrame that reads a written table, with what was measured while writing it."""
+    """A DataFrame that reads a written table, with its measured size and other aggregates.
+
+    After ``select`` or ``where`` the size is an upper bound.
+    """
 
     frame: DataFrame
     rows: int
     bytes: int
     metrics: dict[str, Any]
-    folder: TemporaryFolder
+    folder: TemporaryFolder | None = None
+
+    def select(self, *names: str) -> Snapshot:
+        return replace(self, frame=self.frame.select(*names))
+
+    def where(self, condition: Column | str) -> Snapshot:
+        return replace(self, frame=self.frame.where(condition))
 
-    def select(self, *columns: Column | str) -> Snapshot:
-        """Pick or rename columns. The measured size remains as an upper bound."""
-        return replace(self, frame=self.frame.select(*columns))
+    def rename(self, **new_names: str) -> Snapshot:
+        """Rename columns, all at once."""
+        names = (new_names.get(name, name) for name in self.frame.columns)
+        return replace(self, frame=self.frame.toDF(*names))
 
     def discard(self) -> None:
-        """Free the table's space. Nothing may read the frame afterwards."""
-        self.folder.remove()
+        """Free the space of a table that :func:`materialize` wrote. Nothing may read it afterwards."""
+        if self.folder is not None:
+            self.folder.remove()
 
 
 def materialize(frame: DataFrame, **metrics: Column) -> Snapshot:
     """Write a DataFrame to scratch space, evaluating the aggregates ``metrics`` on the way."""
     spark = frame.sparkSession
     folder = scratch_folder(spark, "table")
-    schema = frame.schema
-    row_bytes = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in schema)
     observation = Observation()
-    frame.observe(
-        observation,
-        F.expr("count(1) AS rows"),
-        F.expr(f"coalesce(sum(8L + {row_bytes}), 0L) AS bytes"),
-        *(metric.alias(name) for name, metric in metrics.items()),
-    ).write.parquet(folder.uri)
-    measured = dict(observation.get)
-    stored = spark.read.schema(schema).parquet(folder.uri)
+    aggregates = [*_size_aggregates(frame), *(value.alias(name) for name, value in metrics.items())]
+    frame.observe(observation, *aggregates).write.parquet(folder.uri)
+    stored = spark.read.schema(frame.schema).parquet(folder.uri)
+    if _arrives(observation):
+        measured = dict(observation.get)
+    else:
+        measured = stored.agg(*aggregates).first().asDict()
     return Snapshot(stored, measured.pop("rows"), measured.pop("bytes"), measured, folder)
 
 
-def read_together(snapshots: Sequence[Snapshot]) -> DataFrame:
-    """The rows of several snapshots with the same columns, as a single scan."""
+def measure(stored: DataFrame) -> Snapshot:
+    """A snapshot of a DataFrame that already reads a written table, without copying it."""
+    rows, size = stored.agg(*_size_aggregates(stored)).first()
+    return Snapshot(stored, rows, size, {})
+
+
+def concatenate(snapshots: Sequence[Snapshot]) -> Snapshot:
+    """The rows of several materialized tables with the same columns, as a single scan."""
     first = snapshots[0].frame
     paths = [snapshot.folder.uri for snapshot in snapshots]
-    return first.sparkSession.read.schema(first.schema).parquet(*paths)
+    return Snapshot(
+        first.sparkSession.read.schema(first.schema).parquet(*paths),
+        sum(snapshot.rows for snapshot in snapshots),
+        sum(snapshot.bytes for snapshot in snapshots),
+        {},
+    )
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """An unused path that every executor can reach. It lasts until the application ends."""
-    root = _shared_root(spark)
-    folders = _application_folders.setdefault(spark.sparkContext, {})
-    if root not in folders:
-        own = TemporaryFolder(spark, root, "batchlens")
-        own.remove_at_exit()
-        folders[root] = own.uri
-    return TemporaryFolder(spark, folders[root], purpose)
+    with _lock:
+        root = _shared_root(spark)
+        folders = _application_folders.setdefault(spark.sparkContext, {})
+        if root not in folders:
+            folders[root] = TemporaryFolder(spark, root, "batchlens")
+            folders[root].remove_at_exit()
+        return TemporaryFolder(spark, folders[root].uri, purpose)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Free all of this application's scratch space, once no earlier result is needed any more."""
+    with _lock:
+        for folder in _application_folders.pop(spark.sparkContext, {}).values():
+            folder.remove()
+
+
+def _arrives(observation: Observation) -> bool:
+    """Metrics come as an event, which a busy cluster may drop; asking for them would then hang."""
+    deadline = time.monotonic() + METRICS_WAIT_SECONDS
+    result = observation._jo.future()
+    while time.monotonic() < deadline:
+        if result.isCompleted():
+            return True
+        time.sleep(0.002)
+    return False
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -91,6 +133,11 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _size_aggregates(frame: DataFrame) -> tuple[Column, Column]:
+    row_bytes = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return F.expr("count(1) AS rows"), F.expr(f"coalesce(sum(8L + {row_bytes}), 0L) AS bytes")
+
+
 def _size_sql(value: str, data_type: T.DataType) -> str:
     """SQL for the bytes a value takes in memory, which compressed files would understate."""
     if isinstance(data_type, (T.StringType, T.BinaryType)):

@@ -9,10 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from batchlens.analytics import family, matrix, recommend, text
-from batchlens.operators import joins, lists, ordering, pairs
 from batchlens.session import build_session
 from batchlens.sources.scratch import CHECKPOINT_SETTING
+from tests.helpers import shrink_size_limits
 from tests.odd_tables import ODD_ROWS, write_tables
 
 
@@ -22,10 +21,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "batchlens-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.default.parallelism": "4",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -60,16 +62,4 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def everything_is_large(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Shrink every size limit, so that a few rows take the paths meant for hot keys and big tables."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "LOOKUP_SLICE_ROWS", 2)
-    monkeypatch.setattr(joins, "TILE_ROWS", 2)
-    monkeypatch.setattr(joins, "MAX_SPLIT_KEYS", 5)
-    monkeypatch.setattr(lists, "SEGMENT_ROWS", 2)
-    monkeypatch.setattr(ordering, "EXPANSION_ROWS", 2)
-    monkeypatch.setattr(pairs, "HUB_MEMBERS", 3)
-    monkeypatch.setattr(pairs, "MAX_HUBS", 4)
-    monkeypatch.setattr(family, "COPIES_PER_ROW", 2)
-    monkeypatch.setattr(matrix, "ZERO_FILL_COLUMNS", 2)
-    monkeypatch.setattr(recommend, "BROADCAST_PAIRS", -1)
-    monkeypatch.setattr(text, "POSTING_SEGMENT_BITS", 1)
+    shrink_size_limits(monkeypatch)

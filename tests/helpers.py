@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from batchlens.analytics import family, matrix, recommend, recommender, text
+from batchlens.operators import joins, lists, ordering, pairs
+from batchlens.sources import batch_table
 from batchlens.sources.tables import SCHEMAS, table_path
 
 
@@ -34,6 +37,10 @@ def rows_in_order(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -51,6 +58,24 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} is not {wanted}"
 
 
+def shrink_size_limits(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make a few rows take the paths that are meant for hot keys and for large tables."""
+    monkeypatch.setattr(batch_table, "MOST_FILES_PER_TASK", 1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "LOOKUP_SLICE_ROWS", 2)
+    monkeypatch.setattr(joins, "TILE_ROWS", 2)
+    monkeypatch.setattr(joins, "MAX_SPLIT_KEYS", 5)
+    monkeypatch.setattr(lists, "SEGMENT_ROWS", 2)
+    monkeypatch.setattr(ordering, "EXPANSION_ROWS", 2)
+    monkeypatch.setattr(pairs, "HUB_MEMBERS", 3)
+    monkeypatch.setattr(pairs, "MAX_HUBS", 4)
+    monkeypatch.setattr(family, "COPIES_PER_ROW", 2)
+    monkeypatch.setattr(matrix, "ZERO_FILL_COLUMNS", 2)
+    monkeypatch.setattr(recommend, "BROADCAST_PAIRS_BYTES", -1)
+    monkeypatch.setattr(recommender, "HEAD_PARTNERS", 11)
+    monkeypatch.setattr(text, "POSTING_SEGMENT_BITS", 1)
+
+
 def write_files(folder: Path, **files: list[str]) -> str:
     """Write text files from their lines and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -86,10 +111,18 @@ def _signature(table: pa.Table) -> list[tuple[str, object]]:
 
 
 def _sort_key(row: tuple) -> list[tuple]:
-    return [(value is not None, repr(value) if isinstance(value, list) else value) for value in row]
+    """Nulls and NaN come first, and lists are ordered by how they print."""
+    return [
+        (value is not None and value == value, value if _is_ordered(value) else repr(value))
+        for value in row
+    ]
+
+
+def _is_ordered(value: object) -> bool:
+    return value is not None and value == value and not isinstance(value, list)
 
 
 def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
+        return got == pytest.approx(wanted, rel=1e-9, abs=1e-12, nan_ok=True)
     return got == wanted

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from batchlens.plans import all_queries, sql_of
-from tests.helpers import assert_same, run_sql
+from tests.helpers import assert_same, physical_plan, run_sql, shrink_size_limits
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
+STEPS_THAT_DO_NOT_SCALE = "CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython"
+
 # The queries that do something different once a key is hot or a table is too large to broadcast.
 SIZE_DEPENDENT = [
     "ancestor_closure",
@@ -26,6 +33,7 @@ SIZE_DEPENDENT = [
     "matrix_power_iteration",
     "matrix_product_zero_filled",
     "number_descending",
+    "rank_unseen_items",
     "recommend_holdout_hit_rate",
     "recommend_top_items",
     "recommendation_reasons",
@@ -37,28 +45,64 @@ SIZE_DEPENDENT = [
 ]
 
 
-def check(spark, name, data_dir):
+def run(spark, name: str, data_dir: str) -> pa.Table:
+    result = QUERIES[name](spark, data_dir)
+    assert not re.findall(STEPS_THAT_DO_NOT_SCALE, physical_plan(result))
+    return result.toArrow()
+
+
+@pytest.fixture(scope="class")
+def results(request, spark) -> Iterator[dict[str, Future]]:
+    """The results that a class's selected tests need.
+
+    Small queries mostly wait for Spark to plan them, so several run at once in the one session.
+    """
+    data_dir = request.getfixturevalue(request.cls.folder)
+    tests = (test for test in request.session.items if test.cls is request.cls)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        if getattr(request.cls, "everything_is_large", False):
+            shrink_size_limits(patch)
+        yield {
+            name: pool.submit(run, spark, name, data_dir)
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+def check(results: dict[str, Future], name: str, data_dir: str) -> None:
     expected = run_sql(data_dir, sql_of(QUERIES[name]))
     assert expected.num_rows
-    assert_same(QUERIES[name](spark, data_dir), expected)
+    assert_same(results[name].result(), expected)
+
+
+class TestSampleData:
+    folder = "sample_dir"
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_sql(self, results, sample_dir, name):
+        check(results, name, sample_dir)
+
 
+class TestOddRows:
+    folder = "odd_dir"
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_sql(self, results, odd_dir, name):
+        check(results, name, odd_dir)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+class TestHotKeysAndLargeTables:
+    folder = "odd_dir"
+    everything_is_large = True
 
+    @pytest.mark.parametrize("name", SIZE_DEPENDENT)
+    def test_matches_sql(self, results, odd_dir, name):
+        check(results, name, odd_dir)
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-@pytest.mark.usefixtures("everything_is_large")
-def test_matches_sql_when_keys_are_hot_and_tables_large(spark, odd_dir, name):
-    check(spark, name, odd_dir)
 
+class TestEmptyTables:
+    folder = "empty_dir"
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_gives_no_rows(self, results, name):
+        assert results[name].result().num_rows == 0
