@@ -35,8 +35,8 @@ def association_rules(
 ) -> DataFrame:
     """``(first_id, second_id, then_id, users, confidence, lift)``: who rates two rates the third.
 
-    A triple needs ``min_users`` and ``min_share`` of all users. It can have them only if each of its
-    items and pairs does, so rarer items and pairs are left out before triples are formed.
+    A triple needs ``min_users`` and ``min_share`` of all users. It can have them only if each of
+    its items and pairs does, so rarer items and pairs are left out before triples are formed.
     """
     rated = _memberships(ratings).frame
     everyone = rated.select("group").distinct().count()
@@ -83,11 +83,12 @@ def similar_users(
         user_id="other_user_id", size="other_size", bits="other_bits", digest="other_digest"
     )
     # Bits differ only where items do. Users with the same items agree in every band: one will do.
+    surely_different = "greatest(bit_count(bits ^ other_bits), abs(size - other_size))"
     most_different = f"(size + other_size) * {(1 - threshold) / (1 + threshold)}D + 1e-6"
     candidates = materialize(
         expanding_join(buckets, others, ["band", "bucket"], ["user_id"])
         .where("user_id < other_user_id AND (band = 0 OR digest <> other_digest)")
-        .where(f"greatest(bit_count(bits ^ other_bits), abs(size - other_size)) <= {most_different}")
+        .where(f"{surely_different} <= {most_different}")
         .selectExpr("user_id", "other_user_id", "size + other_size AS sizes")
         .distinct()
     )
@@ -106,7 +107,7 @@ def _memberships(ratings: DataFrame) -> Snapshot:
 
 
 def _triple_counts(baskets: Snapshot, pairs: Snapshot) -> DataFrame:
-    """``(a, b, c, users)`` for ``a < b < c``, where ``(a, b)`` and ``(a, c)`` are frequent pairs."""
+    """``(a, b, c, users)`` for ``a < b < c``, where ``(a, b)`` and ``(a, c)`` are frequent."""
     both = expanding_join(baskets, baskets.rename(member="other"), ["group"], ["group", "member"])
     frequent = lookup(both.where("member < other"), pairs, ["member", "other"], "left_semi")
     held = materialize(frequent).rename(member="a", other="b")

@@ -56,7 +56,7 @@ def contact_suggestions(calls: DataFrame, k: int = 5) -> DataFrame:
 
 
 def triangles(calls: DataFrame) -> DataFrame:
-    """``(phone, degree, triangles, clustering)``. Hotlines have many neighbours and few triangles."""
+    """``(phone, degree, triangles, clustering)``. A hotline has a clustering near 0."""
     return triangle_counts(calls.selectExpr("caller AS src", "callee AS dst")).selectExpr(
         "node AS phone",
         "degree",

@@ -80,7 +80,7 @@ def top_dwell(dwell: DataFrame, k: int = 3) -> DataFrame:
 def home_and_work(
     pings: DataFrame, work_hours: tuple[int, int] = (9, 17), max_gap_minutes: int = MAX_GAP_MINUTES
 ) -> DataFrame:
-    """``(imsi, home_position, work_position)``: where most time is spent outside and in work hours."""
+    """``(imsi, home_position, work_position)``: where most time goes outside and in work hours."""
     start, end = work_hours
     cuts = sorted({start, end, 24} - {0})
     gaps = _counted(ping_gaps(time_slots(collapse_pings(pings), cuts)), max_gap_minutes)

@@ -22,10 +22,10 @@ def two_hop(links: DataFrame) -> DataFrame:
     counted = links.groupBy("child", "parent").agg(F.count("*").alias("copies"))
     folded = materialize(split_counts(counted, "copies", COPIES_PER_ROW))
     lower = folded.rename(child="grandchild", parent="middle")
-    upper = folded.rename(child="middle", parent="grandparent", copies="upper_copies", _offset="_part")
+    upper = folded.rename(child="middle", parent="grandparent", copies="times", _offset="_part")
     return (
         expanding_join(lower, upper, ["middle"], ["grandchild", "middle", "_offset"])
-        .withColumn("copy", F.expr("explode(sequence(1, copies * upper_copies))"))
+        .withColumn("copy", F.expr("explode(sequence(1, copies * times))"))
         .select("grandchild", "grandparent")
     )
 

@@ -18,9 +18,8 @@ def holdout_hit_rate(ratings: DataFrame, top_n: int = 10) -> DataFrame:
 
     Each user with two or more items has the latest one hidden; an undated rating is the oldest.
     """
-    pairs = materialize(
-        ratings.groupBy(*_PAIR).agg(F.max("rating").alias("rating"), F.max("rated_epoch").alias("at"))
-    ).frame
+    best_and_latest = F.max("rating").alias("rating"), F.max("rated_epoch").alias("at")
+    pairs = materialize(ratings.groupBy(*_PAIR).agg(*best_and_latest)).frame
     latest = F.max(F.struct("at", "item_id"))["item_id"].alias("item_id")
     hidden = materialize(
         pairs.groupBy("user_id").agg(latest, F.count("*").alias("n")).where("n > 1").drop("n")
@@ -29,8 +28,9 @@ def holdout_hit_rate(ratings: DataFrame, top_n: int = 10) -> DataFrame:
 
     by_cooccurrence = hidden.frame.join(Recommender(remaining).ranked(top_n), _PAIR, "left")
     by_popularity = _popularity_ranks(hidden.frame, remaining.frame)
+    listed_rank = f"if(rank <= {top_n}, rank, NULL) AS rank"
     outcomes = by_cooccurrence.selectExpr("'cooccurrence' AS method", "rank").unionByName(
-        by_popularity.selectExpr("'popularity' AS method", f"if(rank <= {top_n}, rank, NULL) AS rank")
+        by_popularity.selectExpr("'popularity' AS method", listed_rank)
     )
     return outcomes.groupBy("method").agg(
         F.count("*").alias("users"),

@@ -121,15 +121,9 @@ def reply_graph(mail: DataFrame, marker: str = REPLY_MARKER) -> DataFrame:
 def member_report(mail: DataFrame, marker: str = REPLY_MARKER) -> DataFrame:
     """``(sender, messages, replies_sent, topics_owned, replies_received)`` for each member."""
     participants = materialize(participation(mail, marker).drop("last_at")).frame
-    written = participants.selectExpr(
-        "sender", "messages", "marked AS replies_sent", "0L AS topics_owned", "0L AS replies_received"
-    )
+    written = participants.selectExpr("sender", "messages", "marked AS replies_sent")
     owned = threads(participants).selectExpr(
-        "owner AS sender",
-        "0L AS messages",
-        "0L AS replies_sent",
-        "1L AS topics_owned",
-        "replies AS replies_received",
+        "owner AS sender", "1L AS topics_owned", "replies AS replies_received"
     )
-    sums = (F.sum(name).alias(name) for name in written.columns[1:])
-    return written.unionByName(owned).groupBy("sender").agg(*sums)
+    both = written.unionByName(owned, allowMissingColumns=True).fillna(0)
+    return both.groupBy("sender").agg(*(F.sum(name).alias(name) for name in both.columns[1:]))

@@ -52,7 +52,7 @@ def gram(a: DataFrame) -> DataFrame:
 
 
 def power_iteration(a: DataFrame, steps: int = 10) -> DataFrame:
-    """``(idx, weight)``: all ones, multiplied by ``a`` and scaled to a peak of 1, ``steps`` times."""
+    """``(idx, weight)``: ones, multiplied by ``a`` and scaled to a peak of 1 in each step."""
     cells = materialize(sum_cells(a)).frame
     indexes = materialize(cells.selectExpr("explode(array(row_idx, col_idx)) AS idx").distinct())
     vector, stored = indexes.frame.selectExpr("idx", "1D AS weight"), None

@@ -86,6 +86,12 @@ def origin_destination(position_moves: DataFrame) -> DataFrame:
     )
 
 
+def commuter_flows(places: DataFrame) -> DataFrame:
+    """``(home_position, work_position, commuters)`` among subscribers whose two places differ."""
+    commuters = places.where("home_position <> work_position")
+    return commuters.groupBy("home_position", "work_position").agg(F.count("*").alias("commuters"))
+
+
 def hourly_load(pings: DataFrame) -> DataFrame:
     """Distinct pings and subscribers per position and hour, with each day's ``busiest`` hour."""
     hours = (

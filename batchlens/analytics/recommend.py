@@ -43,7 +43,7 @@ def as_memberships(rated: Snapshot) -> Snapshot:
 
 
 def item_cooccurrence(ratings: DataFrame) -> DataFrame:
-    """``(item_id, other_id, n)``: distinct users who rated both, both ways and with the diagonal."""
+    """``(item_id, other_id, n)``: users who rated both, both ways and with the diagonal."""
     return count_cooccurrence(materialize(ratings.select("user_id", "item_id").distinct()))
 
 

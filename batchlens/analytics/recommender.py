@@ -9,7 +9,7 @@ Any user for whom the proof fails has all their scores worked out. Nothing is ap
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.analytics.recommend import (
@@ -54,19 +54,19 @@ class Recommender:
         return cls(rated, PairCounts(listed))
 
     def ranked(self, top_n: int | None = None) -> DataFrame:
-        """``(user_id, item_id, score, rank)`` for each user's best ``top_n`` unrated items, or all."""
+        """``(user_id, item_id, score, rank)`` of each user's ``top_n`` best new items, or all."""
         if top_n is None or top_n >= HEAD_PARTNERS or not self._has_long_lists():
             return rank_scores(self._all_scores(self._rated), top_n)
         contenders = materialize(self._contenders(top_n))
-        proven = contenders.frame.select("user_id").distinct()
-        unproven = materialize(lookup(self._rated.frame, materialize(proven), ["user_id"], "left_anti"))
+        proven = materialize(contenders.frame.select("user_id").distinct())
+        unproven = materialize(lookup(self._rated.frame, proven, ["user_id"], "left_anti"))
         scores = total_scores(self._terms(contenders))
         if unproven.rows:
             scores = scores.unionByName(self._all_scores(unproven))
         return rank_scores(scores, top_n)
 
     def explained(self, top_n: int = 3) -> DataFrame:
-        """The best items, each with the rated item that added most to its score, and what it added."""
+        """The best items, each with the rated item that added most to its score, and how much."""
         offer = ["user_id", "rank", "item_id", "score"]
         largest = F.expr("min(struct(-partial, rated_id, partial)) AS largest")
         return (
@@ -101,7 +101,7 @@ class Recommender:
         return unseen_scores(partials.unionByName(through_hubs).unionByName(seen))
 
     def _terms(self, offers: Snapshot) -> DataFrame:
-        """Each ``(user_id, item_id)`` offer beside the ``rated_id`` and ``partial`` of its terms."""
+        """Each ``(user_id, item_id)`` beside the ``rated_id`` and ``partial`` of its terms."""
         own = self._rated.rename(item_id="member")
         pairs = expanding_join(offers.rename(item_id="other"), own, ["user_id"], ["user_id"])
         return (
@@ -117,41 +117,47 @@ class Recommender:
         Any partner left out has an ``n`` below ``cut``, or equal with an id above ``cut_id``.
         """
         items = self._rated.frame.selectExpr("item_id AS member").distinct()
-        partners = self._counts.best_partners(items.selectExpr("*", f"{HEAD_PARTNERS} depth", "0 cost"))
+        seekers = items.selectExpr("member", f"{HEAD_PARTNERS} AS depth", "0 AS cost")
+        partners = self._counts.best_partners(seekers)
         strongest = top_k(partners, ["member"], [F.desc("shared"), "other"], HEAD_PARTNERS)
-        of_last = f"max(if(rank = {HEAD_PARTNERS}, {{}}, NULL)) OVER (PARTITION BY member)".format
-        heads = strongest.unionByName(items.selectExpr("*", "member other", "0L shared", "0L rank"))
-        return materialize(
-            heads.selectExpr(
-                "member AS item_id",
-                "other AS other_id",
-                "shared AS n",
-                f"coalesce({of_last('shared')}, 0) AS cut",
-                f"if(member = other, {of_last('other')}, NULL) AS cut_id",
-            )
+        itself = items.selectExpr("member", "member AS other", "0L AS shared", "0L AS rank")
+
+        def of_last(name: str) -> Column:
+            at_cut = F.when(F.col("rank") == HEAD_PARTNERS, F.col(name))
+            return F.max(at_cut).over(Window.partitionBy("member"))
+
+        heads = strongest.unionByName(itself).select(
+            F.col("member").alias("item_id"),
+            F.col("other").alias("other_id"),
+            F.col("shared").alias("n"),
+            F.coalesce(of_last("shared"), F.lit(0)).alias("cut"),
+            of_last("other").alias("cut_id"),
         )
+        return materialize(heads)
 
     def _contenders(self, top_n: int) -> DataFrame:
-        """``(user_id, item_id)`` that surely hold the user's best, for users where that is provable.
+        """``(user_id, item_id)`` rows that surely hold a user's best, where that can be proven.
 
         An item's ``low`` score lacks at most the user's ``slack``, the sum of rating times cut over
-        their items, less the part ``covered`` by those in whose heads it was found.
+        their items, less the part ``covered`` by those in whose heads it was found. The ``bar`` is
+        the ``top_n``-th low score. The bound fails for a rating that is not positive, and is not
+        worth having for a user of very many items.
         """
-        is_own = "rated_id = item_id"
         sums = (
             join_pairs(self._heads(), self._rated)
+            .withColumn("is_own", F.expr("rated_id = item_id"))
             .groupBy("user_id", "item_id")
             .agg(
                 F.expr("sum(rating * n) AS low"),
                 F.expr("sum(rating * cut) AS covered"),
-                F.expr(f"sum(if({is_own}, rating * cut, NULL)) AS own_slack"),
-                F.expr("max(cut_id) AS cut_id"),
+                F.expr("bool_or(is_own) AS is_seen"),
+                F.expr("sum(rating * cut) FILTER (WHERE is_own) AS own_slack"),
+                F.expr("max(cut_id) FILTER (WHERE is_own) AS cut_id"),
             )
-            .withColumn("is_seen", F.isnotnull("own_slack"))
         )
         best_first = Window.partitionBy("user_id").orderBy("is_seen", F.desc("low"), "item_id")
         whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        judged = sums.withColumns(
+        bounded = sums.withColumns(
             {
                 "place": F.row_number().over(best_first),
                 "bar": F.nth_value(F.expr("if(is_seen, NULL, low)"), top_n).over(whole),
@@ -159,13 +165,13 @@ class Recommender:
                 "slack": F.sum("own_slack").over(whole),
                 "last_cut_id": F.max("cut_id").over(whole),
                 "items": F.count_if("is_seen").over(whole),
-                "is_unbounded": F.expr("bool_or(cut_id IS NOT NULL AND own_slack <= 0)").over(whole),
+                "bound_holds": F.expr("bool_and(cut_id IS NULL OR own_slack > 0)").over(whole),
             }
         )
         beats_unlisted = "slack = 0 OR bar > slack OR (bar = slack AND bar_id <= last_cut_id)"
-        may_pass_bar = "slack > covered AND (low + slack - covered) >= bar - 1e-9 * abs(bar)"
+        may_pass_bar = "slack > covered AND low + slack - covered >= bar - 1e-9 * abs(bar)"
         return (
-            judged.where(f"NOT is_unbounded AND items <= {HEAD_PARTNERS} AND ({beats_unlisted})")
-            .where(f"NOT is_seen AND (place <= {top_n} OR {may_pass_bar})")
+            bounded.where(f"bound_holds AND items <= {HEAD_PARTNERS} AND ({beats_unlisted})")
+            .where(f"NOT is_seen AND (place <= {top_n} OR ({may_pass_bar}))")
             .select("user_id", "item_id")
         )

@@ -65,10 +65,9 @@ def _top_eigenvalues(cells: DataFrame, length: int, k: int, tolerance: float) ->
     width = k + EXTRA_VECTORS
     broadcast = length * 8 * (width + 4) <= joins.BROADCAST_BYTES
     noise = ", ".join(f"xxhash64(col_idx, {i}) / 1e19D" for i in range(width))
-    search = (
-        cells.select("col_idx")
-        .distinct()
-        .selectExpr("col_idx", "array() AS kept", "array() AS kept_images", f"array({noise}) AS new")
+    columns = cells.select("col_idx").distinct()
+    search = columns.selectExpr(
+        "col_idx", "array() AS kept", "array() AS kept_images", f"array({noise}) AS new"
     )
     stored = None
     with (
@@ -76,7 +75,8 @@ def _top_eigenvalues(cells: DataFrame, length: int, k: int, tolerance: float) ->
         joins.repeated_lookup(cells, ["row_idx"], broadcast) as by_row,
     ):
         for _ in range(MAX_ITERATIONS):
-            halfway = _multiply(by_column, search.selectExpr("col_idx", "new AS x"), "row_idx", width)
+            new = search.selectExpr("col_idx", "new AS x")
+            halfway = _multiply(by_column, new, "row_idx", width)
             images = _multiply(by_row, halfway, "col_idx", width)
             table = search.join(images.hint("merge"), "col_idx").selectExpr(
                 "col_idx", "concat(kept, new, kept_images, x) AS entries"

@@ -25,7 +25,7 @@ def word_count(lines: DataFrame, text: str = "line") -> DataFrame:
 
 
 def frequency_ranks(counts: DataFrame) -> DataFrame:
-    """Add to word counts a ``rank`` by falling count, and the ``coverage`` of the ranks up to it."""
+    """Add to word counts a ``rank`` by falling count, and the ``coverage`` up to that rank."""
     ranked = running_totals(counts, [F.desc("n"), "word"], rank=F.lit(1), covered=F.col("n"))
     coverage = F.try_divide("covered", F.lit(ranked.metrics["covered"]))
     return ranked.frame.select("word", "n", "rank", coverage.alias("coverage"))
@@ -63,7 +63,7 @@ def posting_segments(documents: DataFrame) -> DataFrame:
 
 
 def document_index(documents: DataFrame) -> DataFrame:
-    """``(word, docs, n, postings)`` with ``doc_id:occurrences`` for each document holding a word."""
+    """``(word, docs, n, postings)`` with ``doc_id:occurrences`` per document holding the word."""
     return (
         posting_segments(documents)
         .groupBy("word")

@@ -17,7 +17,8 @@ def yearly_max(temperatures: DataFrame) -> DataFrame:
 def monthly_climate(readings: DataFrame) -> DataFrame:
     """Each station's months, beside the mean of all its readings in that calendar month."""
     day = utc_day("observed_at")
-    months = readings.groupBy("station", F.year(day).alias("year"), F.month(day).alias("month")).agg(
+    dated = readings.withColumns({"year": F.year(day), "month": F.month(day)})
+    months = dated.groupBy("station", "year", "month").agg(
         F.count("*").alias("readings"),
         F.min("temp").alias("min_temp"),
         F.max("temp").alias("max_temp"),
@@ -33,7 +34,7 @@ def monthly_climate(readings: DataFrame) -> DataFrame:
 
 
 def hottest_stations(readings: DataFrame, k: int = 3) -> DataFrame:
-    """Each year's ``k`` hottest stations, with when they first reached their highest temperature."""
+    """Each year's ``k`` hottest stations, with when each first reached its peak."""
     year = F.year(utc_day("observed_at")).alias("year")
     peak = F.max(F.struct("temp", -F.unix_seconds("observed_at"), "observed_at"))
     peaks = (

@@ -50,8 +50,8 @@ def visitors_by_period(sketches: DataFrame) -> DataFrame:
 def heavy_hitters(views: DataFrame, share: float = 1 / 500) -> DataFrame:
     """``(kind, label, pv)`` for the addresses, paths and referrers in at least ``share`` of views.
 
-    None is missed and none under half that share appears: a summary tracking ``m`` labels overcounts
-    by at most ``3 / m`` of all views, which is kept below a quarter of the share.
+    None is missed and none under half that share appears: a summary tracking ``m`` labels
+    overcounts by at most ``3 / m`` of all views, which is kept below a quarter of the share.
     """
     tracked = math.ceil(12 / share)
     returned = math.ceil(2 / share)
@@ -63,10 +63,12 @@ def heavy_hitters(views: DataFrame, share: float = 1 / 500) -> DataFrame:
     summaries = labels.groupBy("kind", "combine_group").agg(
         F.expr(f"approx_top_k_accumulate(label, {tracked}) AS summary"), F.count("*").alias("views")
     )
+    combined = F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary")
+    top_labels = f"inline(approx_top_k_estimate(summary, {returned})) AS (label, pv)"
     return (
         summaries.groupBy("kind")
-        .agg(F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"), F.sum("views").alias("views"))
-        .selectExpr("kind", "views", f"inline(approx_top_k_estimate(summary, {returned})) AS (label, pv)")
+        .agg(combined, F.sum("views").alias("views"))
+        .selectExpr("kind", "views", top_labels)
         .where(F.col("pv") >= F.col("views") * (0.75 * share))
         .drop("views")
     )
@@ -75,7 +77,10 @@ def heavy_hitters(views: DataFrame, share: float = 1 / 500) -> DataFrame:
 def response_size_percentiles(
     views: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """``(day, percentile, n, bytes)``, where ``bytes`` is one of the day's ``n`` response sizes."""
+    """``(day, percentile, n, bytes)``, where ``bytes`` is one of the day's ``n`` response sizes.
+
+    The summary holds doubles, so a size beyond 2 ** 53, nine petabytes, would lose its last digits.
+    """
     size = F.col("body_bytes_sent")
     estimates = F.percentile_approx(size, [p / 100 for p in percentiles], PERCENTILE_ACCURACY)
     days = views.groupBy("day").agg(F.count(size).alias("n"), estimates.alias("sizes"))

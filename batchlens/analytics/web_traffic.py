@@ -1,4 +1,7 @@
-"""Counts of web traffic. ``views`` are parsed successful requests; daily reports need them timed."""
+"""Counts of web traffic.
+
+``views`` are parsed successful requests. The daily reports take those with a readable time.
+"""
 
 from __future__ import annotations
 
@@ -77,7 +80,7 @@ def daily_views(views: DataFrame, by: str = "request") -> DataFrame:
 
 
 def top_pages_by_day(views: DataFrame, k: int = 10) -> DataFrame:
-    """Each day's ``k`` most viewed pages, query strings aside, with their ``share`` of its views."""
+    """Each day's ``k`` most viewed pages, query strings aside, with their ``share`` of views."""
     pages = materialize(daily_views(views, "page")).frame
     days = pages.groupBy("day").agg(F.sum("pv").alias("day_pv"))
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchlens.functions.times import period_number
+from batchlens.functions.times import period_number, utc_day
 from batchlens.operators.pairs import PairCounts
 from batchlens.operators.ranking import top_k
 from batchlens.operators.spans import group_close_spans
@@ -47,7 +47,7 @@ def join_bursts(parts: DataFrame, gap_seconds: int, *extra: Column) -> DataFrame
 
 
 def sessions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """One row per visit, which ends after ``gap_seconds`` of silence, with its first and last path."""
+    """One row per visit with its first and last path. A silence over the gap ends a visit."""
     view = F.struct("ts", "request")
     parts = bursts(views, gap_seconds, F.min(view).alias("entry"), F.max(view).alias("exit"))
     return join_bursts(
@@ -58,6 +58,17 @@ def sessions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFr
     )
 
 
+def session_summary(visits: DataFrame) -> DataFrame:
+    """Engagement per day on which a visit began. A visit of a single view is a bounce."""
+    seconds = F.unix_seconds("ended_at") - F.unix_seconds("started_at")
+    return visits.groupBy(utc_day("started_at").alias("day")).agg(
+        F.count("*").alias("sessions"),
+        (F.count_if(F.col("pv") == 1) / F.count("*")).alias("bounce_rate"),
+        F.avg("pv").alias("mean_pv"),
+        F.avg(seconds).alias("mean_seconds"),
+    )
+
+
 def retention(views: DataFrame) -> DataFrame:
     """``(first_day, days_later, visitors, share)``: how many of a day's newcomers come back."""
     cohorts = (

@@ -47,7 +47,6 @@ _ARGUMENTS: dict[str, dict] = {
     "store": {"choices": list(STORES), "help": "one of %(choices)s"},
     "table": {"choices": list(SCHEMAS), "help": "one of %(choices)s"},
     "batch_id": {"help": "a name that this batch and no other has, such as its date"},
-    "buckets": {"type": positive_integer, "help": "hash partitions; the same in every run"},
     "cuts": {"type": hour_cuts, "help": "the hours at which time slots end, such as 9-17"},
     "day": {**_DAY, "help": "the day to report on"},
     "every": {"help": 'keep watching, at an interval such as "5 minutes"'},

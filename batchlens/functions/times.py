@@ -65,7 +65,7 @@ def hour_label(ts: Column | str) -> Column:
 
 
 def _as_iso(text: Column, pattern: str) -> Column:
-    """Rearrange fixed-width fields for a cast, which is several times faster than a pattern parser."""
+    """Rearrange fixed-width fields for a cast, which is faster than parsing by pattern."""
 
     def field(name: str) -> Column:
         start = pattern.find(name)

@@ -9,7 +9,7 @@ from batchlens.analytics.mail import participation, threads
 from batchlens.incremental.store import Store, refresh
 from batchlens.records.mail import DEFAULT_YEAR, messages
 from batchlens.records.mail_archive import mail_archive_table
-from batchlens.sources.batch_table import DEFAULT_BUCKETS, BatchTable, by_hash
+from batchlens.sources.batch_table import BatchTable
 
 
 class ThreadReplies(Store):
@@ -18,20 +18,20 @@ class ThreadReplies(Store):
     Counts are kept per sender, since a late first message hands the thread to someone else.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, year: int = DEFAULT_YEAR, buckets: int = DEFAULT_BUCKETS
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> None:
         self.path = path
         self._year = year
-        by_topic = by_hash("topic", buckets)
-        self._participants = BatchTable(
+        self._participants = BatchTable.hashed(
             spark,
             f"{path}/participants",
             "topic string, sender string, messages bigint, first_at timestamp",
-            by_topic,
+            "topic",
         )
         self.result = BatchTable(
-            spark, f"{path}/threads", "topic string, owner string, replies bigint", by_topic
+            spark,
+            f"{path}/threads",
+            "topic string, owner string, replies bigint",
+            self._participants.partition,
         )
 
     def load(self, batch_id: str, batch: DataFrame) -> None:
@@ -51,19 +51,18 @@ class ArchivedMessages(Store):
     Which page lists what is kept too, so a page that comes again in another batch counts once.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, year: int = DEFAULT_YEAR, buckets: int = DEFAULT_BUCKETS
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> None:
         self.path = path
         self._year = year
         message = "sender string, subject string, sent_at timestamp"
-        by_message = by_hash("sender, subject, sent_at", buckets)
-        self._listings = BatchTable(spark, f"{path}/listings", f"{message}, page_id bigint", by_message)
+        self._listings = BatchTable.hashed(
+            spark, f"{path}/listings", f"{message}, page_id bigint", "sender, subject, sent_at"
+        )
         self.result = BatchTable(
             spark,
             f"{path}/messages",
             f"{message}, first_page_id bigint, last_page_id bigint, pages bigint",
-            by_message,
+            self._listings.partition,
         )
 
     def load(self, batch_id: str, batch: DataFrame) -> None:

@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.incremental.store import Store
-from batchlens.operators.joins import tiled_join
+from batchlens.operators.joins import expanding_join
 from batchlens.operators.projection import both_ways
 from batchlens.records.ratings import valid_ratings
-from batchlens.sources.batch_table import DEFAULT_BUCKETS, BatchTable, by_hash
+from batchlens.sources.batch_table import BatchTable
+from batchlens.sources.scratch import measure
 from batchlens.sources.tables import SCHEMAS
 
 
 class LatestRatings(Store):
     """Each user's current rating of each item: the latest, and of equally late ones the highest."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self.result = BatchTable(
-            spark, f"{path}/ratings", SCHEMAS["ratings"], by_hash("user_id", buckets)
-        )
+        self.result = BatchTable.hashed(spark, f"{path}/ratings", SCHEMAS["ratings"], "user_id")
 
     def load(self, batch_id: str, batch: DataFrame) -> None:
         self.result.upsert(batch_id, valid_ratings(batch), self._latest)
@@ -34,16 +33,13 @@ class LatestRatings(Store):
 class CooccurrenceCounts(Store):
     """How many users rated each pair of items. A batch forms only the pairs that are new."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._rated = BatchTable(
-            spark, f"{path}/rated", "user_id bigint, item_id bigint", by_hash("user_id", buckets)
+        self._rated = BatchTable.hashed(
+            spark, f"{path}/rated", "user_id bigint, item_id bigint", "user_id"
         )
-        self.result = BatchTable(
-            spark,
-            f"{path}/counts",
-            "item_id bigint, other_id bigint, n bigint",
-            by_hash("item_id", buckets),
+        self.result = BatchTable.hashed(
+            spark, f"{path}/counts", "item_id bigint, other_id bigint, n bigint", "item_id"
         )
 
     def load(self, batch_id: str, batch: DataFrame) -> None:
@@ -55,8 +51,12 @@ class CooccurrenceCounts(Store):
         partners = old.selectExpr("user_id", "item_id AS other_id", "true AS is_old").unionByName(
             new.selectExpr("user_id", "item_id AS other_id", "false AS is_old")
         )
-        pairs = tiled_join(new, partners, ["user_id"]).where("is_old OR item_id <= other_id")
-        added = pairs.groupBy("item_id", "other_id").agg(F.count("*").alias("n"))
+        added = (
+            expanding_join(measure(new), measure(partners), ["user_id"], ["item_id"])
+            .where("is_old OR item_id <= other_id")
+            .groupBy("item_id", "other_id")
+            .agg(F.count("*").alias("n"))
+        )
         self.result.upsert(batch_id, both_ways(added, "item_id", "other_id"), self._sum)
 
     @staticmethod

@@ -21,7 +21,7 @@ class Store(ABC):
 
     @abstractmethod
     def load(self, batch_id: str, batch: DataFrame) -> None:
-        """Bring the result up to date with a batch of raw input, unless that id is loaded already."""
+        """Bring the result up to date with a batch of raw input, unless its id is known."""
 
     def read(self) -> DataFrame:
         """The result over all batches loaded so far."""

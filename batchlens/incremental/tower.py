@@ -12,11 +12,13 @@ from batchlens.functions.times import HOUR, utc_day
 from batchlens.incremental.store import Store, refresh
 from batchlens.operators.quality import REASON
 from batchlens.records.tower import parse_pings, ping_table
-from batchlens.sources.batch_table import DEFAULT_BUCKETS, BatchTable, by_hash
+from batchlens.sources.batch_table import BatchTable
 from batchlens.sources.scratch import materialize
 
 LATE_AFTER_HOURS = 12
 
+_PING = "imsi string, position string, ts timestamp, day date"
+
 
 class DailyDwell(Store):
     """Dwell minutes per subscriber, day, slot and position.
@@ -27,9 +29,7 @@ class DailyDwell(Store):
     def __init__(self, spark: SparkSession, path: str, cuts: Sequence[int] = WHOLE_DAY) -> None:
         self.path = path
         self._cuts = cuts
-        self._pings = BatchTable(
-            spark, f"{path}/pings", "imsi string, position string, ts timestamp, day date", "day"
-        )
+        self._pings = BatchTable(spark, f"{path}/pings", _PING, "day")
         self.result = BatchTable(
             spark,
             f"{path}/dwell",
@@ -43,14 +43,14 @@ class DailyDwell(Store):
 
 
 class PingArchive(Store):
-    """Every distinct ping by day with when it first arrived, and the unusable lines in quarantine."""
+    """Every distinct ping by day with its first arrival, and the unusable lines in quarantine."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self.result = BatchTable(
             spark,
             f"{path}/pings",
-            "feed string, imsi string, position string, ts timestamp, day date, arrived_at timestamp",
+            f"feed string, {_PING}, arrived_at timestamp",
             "day",
         )
         self.quarantine = BatchTable(
@@ -78,7 +78,7 @@ class PingArchive(Store):
         parsed.discard()
 
     def lateness(self, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
-        """``(feed, day, pings, late_pings)``, where late pings first arrived after the given time."""
+        """``(feed, day, pings, late_pings)``, going by the first arrival of each ping."""
         delay = F.unix_micros("arrived_at") - F.unix_micros("ts")
         is_late = delay > late_after_hours * HOUR * 1_000_000
         return (
@@ -91,13 +91,13 @@ class PingArchive(Store):
 class LastPositions(Store):
     """Each subscriber's latest position, and when they were first and last seen."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self.result = BatchTable(
+        self.result = BatchTable.hashed(
             spark,
             f"{path}/positions",
             "imsi string, position string, first_seen_at timestamp, last_seen_at timestamp",
-            by_hash("imsi", buckets),
+            "imsi",
         )
 
     def load(self, batch_id: str, batch: DataFrame) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,10 @@ class DailyPageViews(Store):
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._views = BatchTable(
-            spark, f"{path}/views", "day date, request string, remote_addr string, digest binary", "day"
+            spark,
+            f"{path}/views",
+            "day date, request string, remote_addr string, digest binary",
+            "day",
         )
         self.result = BatchTable(
             spark, f"{path}/daily", "day date, request string, pv bigint, ips bigint", "day"
@@ -89,9 +94,8 @@ class WebSessions(Store):
             return
         reach = utc_day(F.timestamp_seconds(F.unix_seconds("started_at") - self._gap_seconds))
         new = materialize(bursts(timed_views(batch), self._gap_seconds), first_day=F.min(reach))
-        days = [
-            day for day in self.result.partitions() if new.rows and day >= str(new.metrics["first_day"])
-        ]
+        first_day = str(new.metrics["first_day"] or date.max)
+        days = [day for day in self.result.partitions() if day >= first_day]
         parts = self.result.read(days).unionByName(new.frame)
         self.result.replace(batch_id, join_bursts(parts, self._gap_seconds), days)
         new.discard()

@@ -20,7 +20,9 @@ from batchlens.sources.text import Paths, listed
 
 
 @job
-def user_vectors(spark: SparkSession, inputs: Paths, output: str, *, strict: bool = False) -> Rejects:
+def user_vectors(
+    spark: SparkSession, inputs: Paths, output: str, *, strict: bool = False
+) -> Rejects:
     """Stage 1: store each user's ratings as one list."""
     ratings, rejects = _checked_ratings(spark, inputs, strict)
     write_table(recommend.user_vectors(ratings), output, mode=REPLACE)
@@ -46,7 +48,9 @@ def item_cooccurrence(
 
 
 @job
-def item_ratings(spark: SparkSession, inputs: Paths, output: str, *, strict: bool = False) -> Rejects:
+def item_ratings(
+    spark: SparkSession, inputs: Paths, output: str, *, strict: bool = False
+) -> Rejects:
     """Stage 3: store the valid ratings, sorted by item."""
     ratings, rejects = _checked_ratings(spark, inputs, strict)
     # The last key is the place in the input, which lets the copies of one row span several files.
@@ -146,7 +150,10 @@ def _write_lists(ranked: DataFrame, output: str) -> None:
 
 
 def _run_stages(
-    folder: Location, stages: dict[str, Callable[[str], Rejects | None]], settings: dict, resume: bool
+    folder: Location,
+    stages: dict[str, Callable[[str], Rejects | None]],
+    settings: dict[str, object],
+    resume: bool,
 ) -> dict[str, Rejects | None]:
     """Run each stage into the subfolder of its name, noting after each what is done.
 

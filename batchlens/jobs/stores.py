@@ -43,7 +43,6 @@ def load(
     output: str,
     *,
     batch_id: str,
-    buckets: int | None = None,
     cuts: Sequence[int] | None = None,
     pages: Pages | None = None,
     year: int | None = None,
@@ -52,7 +51,7 @@ def load(
 
     Running it again with the same batch id finishes a stopped load and otherwise does nothing.
     """
-    opened = _open(spark, store, output, buckets=buckets, cuts=cuts, pages=pages, year=year)
+    opened = _open(spark, store, output, cuts=cuts, pages=pages, year=year)
     opened.load(batch_id, read_raw(spark, STORES[store][1], inputs))
 
 
@@ -65,7 +64,6 @@ def stream(
     *,
     every: str | None = ONCE,
     max_files: int | None = None,
-    buckets: int | None = None,
     cuts: Sequence[int] | None = None,
     pages: Pages | None = None,
     year: int | None = None,
@@ -73,7 +71,7 @@ def stream(
     """Load the line files that arrive in a folder into the store in the folder OUTPUT."""
     if STORES[store][1] not in LINE_TABLES:
         raise ValueError(f"{store} is loaded in batches and cannot be streamed")
-    opened = _open(spark, store, output, buckets=buckets, cuts=cuts, pages=pages, year=year)
+    opened = _open(spark, store, output, cuts=cuts, pages=pages, year=year)
     keep_current(opened, watch_lines(spark, input_path, max_files), every).awaitTermination()
 
 

@@ -65,8 +65,8 @@ def web_kpi_daily_report(spark: SparkSession, inputs: Paths, output: str, *, pag
 @job
 def visitor_summaries(spark: SparkSession, inputs: Paths, output: str) -> None:
     """Store a small summary of each page's visitors per day, partitioned by day."""
-    sketches = web_estimates.daily_visitor_sketches(access_log.timed_requests(_views(spark, inputs)))
-    write_table(sketches, output, ["day"], REPLACE)
+    views = access_log.timed_requests(_views(spark, inputs))
+    write_table(web_estimates.daily_visitor_sketches(views), output, ["day"], REPLACE)
 
 
 @job

@@ -77,7 +77,10 @@ def human_page_views(log: DataFrame, clients: DataFrame) -> DataFrame:
     return (
         lookup(visits, crawlers, ["remote_addr"], "left")
         .groupBy("page")
-        .agg(F.expr("sum(if(is_crawler, 0, n)) AS pv"), F.expr("sum(if(is_crawler, n, 0)) AS crawler_pv"))
+        .agg(
+            F.expr("sum(if(is_crawler, 0, n)) AS pv"),
+            F.expr("sum(if(is_crawler, n, 0)) AS crawler_pv"),
+        )
     )
 
 

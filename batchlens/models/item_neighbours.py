@@ -30,13 +30,17 @@ def learn_neighbours(rated: Snapshot, neighbours: int = NEIGHBOURS) -> DataFrame
     items = audiences.frame.selectExpr("member", f"{neighbours} AS depth", "0 AS cost")
     candidates = PairCounts.of(memberships).best_partners(items)
     nearest = top_k(candidates, ["member"], [F.desc("shared"), "other"], neighbours)
-    chances = nearest.join(audiences.frame, "member").selectExpr("member", "other", "shared / raters")
-    itself = audiences.frame.selectExpr("member", "member AS other", "1D")
-    return chances.union(itself).toDF("item_id", "other_id", "chance")
+    itself = audiences.frame.selectExpr("member", "member AS other", "raters AS shared", "raters")
+    return (
+        nearest.drop("rank")
+        .join(audiences.frame, "member")
+        .unionByName(itself)
+        .selectExpr("member AS item_id", "other AS other_id", "shared / raters AS chance")
+    )
 
 
 def top_items(rated: DataFrame, top_n: int = 10, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """``(user_id, rank, item_id, score)``: ``top_n`` unrated items for every user, if that many exist.
+    """``(user_id, rank, item_id, score)``: ``top_n`` unrated items per user, if that many exist.
 
     The score sums the chances from the user's items. A user whose items lead to too few others gets
     the most rated items as well, with negative scores so that they come last.
@@ -55,7 +59,8 @@ def _popular_fillers(rated: DataFrame, learned: DataFrame, top_n: int) -> DataFr
         learned.selectExpr("user_id", "item_id", "true AS is_listed")
     )
     counts = taken.groupBy("user_id").agg(
-        F.count_if("is_listed").alias("listed"), F.expr(f"count_if(NOT is_listed) + {top_n} AS depth")
+        F.count_if("is_listed").alias("listed"),
+        F.expr(f"count_if(NOT is_listed) + {top_n} AS depth"),
     )
     short = materialize(counts.where(F.col("listed") < top_n))
     if not short.rows:

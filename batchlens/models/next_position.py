@@ -16,7 +16,7 @@ from batchlens.sources.scratch import Snapshot, materialize
 
 DAY_PART_HOURS = 3
 
-# Habits from the most telling to the most general, as SQL for whose habit it is and when it applies.
+# Habits from the most telling to the most general, as SQL for rank, owner and context.
 USUAL_AT_THIS_TIME = "1, imsi, string(day_part)"
 USUAL_FROM_HERE = "2, imsi, from_position"
 USUAL_PLACE = "3, imsi, ''"
@@ -48,7 +48,7 @@ def learn_habits(timeline: DataFrame, past_moves: DataFrame) -> Snapshot:
 
 
 def predict(habits: Snapshot, departures: DataFrame) -> DataFrame:
-    """Add ``predicted`` to distinct ``(imsi, moved_at, from_position)`` rows; null without a habit."""
+    """Add ``predicted`` to distinct ``(imsi, moved_at, from_position)`` rows; it may be null."""
     situations = _situations(
         _with_day_part(departures, "moved_at"),
         departures.columns,

@@ -21,17 +21,18 @@ YEAR_SECONDS = 31_557_600
 
 
 def fit_seasonal_trend(readings: DataFrame) -> DataFrame:
-    """``(station, readings, level, trend, amplitude, rmse)`` for stations seen in all twelve months."""
+    """``(station, readings, level, trend, amplitude, rmse)`` of stations seen in all 12 months."""
     years = (F.unix_seconds("observed_at") - int(ORIGIN.timestamp())) / YEAR_SECONDS
     month = F.month(utc_day("observed_at"))
     terms = readings.withColumns({"t": years, "month": month}).selectExpr(
         "station", "month", "t", "cos(2 * pi() * t) c", "sin(2 * pi() * t) s", "double(temp) y"
     )
+    pairs = combinations_with_replacement("tcsy", 2)
     moments = terms.groupBy("station").agg(
         F.expr("count(*) AS readings"),
         F.expr("bit_count(bit_or(shiftleft(1, month))) AS months"),
         *(F.expr(f"avg({a}) AS {a}") for a in "tcsy"),
-        *(F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in combinations_with_replacement("tcsy", 2)),
+        *(F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in pairs),
     )
     # Cramer's rule; the cofactors of the symmetric covariance matrix of t, c and s come first.
     cofactors = moments.where("months = 12").selectExpr(

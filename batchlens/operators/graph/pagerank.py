@@ -1,8 +1,8 @@
 """PageRank with a proven bound on the relative error of every single score.
 
 Let ``P`` spread each node's value over its edges. The scores are proportional to the solution of
-``x = 1 + damping * P x``; what reaches a dead end is simply lost, and scaling to a sum of one at the
-end is the same as jumping from there. So no step needs a global sum.
+``x = 1 + damping * P x``; what reaches a dead end is simply lost, and scaling to a sum of one at
+the end is the same as jumping from there. So no step needs a global sum.
 
 If one step changes each value by between ``low`` and ``high`` times ``1 + damping * P 1``, the true
 values lie within ``2 * low`` and ``2 * high`` of the present ones, relatively. That is the test for
@@ -28,7 +28,7 @@ EXTRAPOLATE_AFTER_STEPS = 12
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
-    """``(node, score)`` from ``(src, dst, weight)`` edges, each score within ``tolerance`` of true."""
+    """``(node, score)`` from ``(src, dst, weight)`` edges, each right to within ``tolerance``."""
     if not (0 <= damping < 1 and 1e-12 <= tolerance < 1):
         raise ValueError("damping must be in [0, 1) and tolerance in [1e-12, 1)")
     nodes, shares = _transition_shares(materialize(edges).frame)
@@ -55,7 +55,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
 
 
 def _transition_shares(edges: DataFrame) -> tuple[Snapshot, DataFrame]:
-    """The nodes, and ``(node, dst, share)`` with an extra empty loop that carries each node along."""
+    """The nodes, and ``(node, dst, share)`` with an empty loop that carries each node along."""
     outgoing = edges.selectExpr("src AS node", "dst", "double(weight) AS weight")
     ends = outgoing.drop("dst").unionByName(edges.selectExpr("dst AS node", "0D AS weight"))
     nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("total")))

@@ -39,10 +39,10 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     corners = (
         lookup(steps, targets, ["node"])
         .selectExpr("origin", "node", "explode(array_intersect(own, targets)) AS third")
-        .selectExpr("explode(array(origin, node, third)) AS node", "0L AS degree", "1L AS triangles")
+        .selectExpr("explode(array(origin, node, third)) AS node")
     )
     return (
-        corners.unionByName(degrees.frame.selectExpr("*", "0L AS triangles"))
+        degrees.frame.unionByName(corners, allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.sum("degree").alias("degree"), F.sum("triangles").alias("triangles"))
+        .agg(F.max("degree").alias("degree"), F.count_if(F.isnull("degree")).alias("triangles"))
     )

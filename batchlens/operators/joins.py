@@ -1,10 +1,10 @@
 """Equi-joins that spread a hot key over many tasks.
 
 Adaptive execution splits a skewed join only when the join reads two plain shuffles, and it judges
-by input bytes, so it misses a small key that multiplies into billions of rows. These joins broadcast
-a side whose measured size is small, and otherwise count rows per key and salt the keys that need it.
-Salts are hashes of a row's content, so a retried task sends every row to the same place; fold
-identical rows into a count before joining.
+by input bytes, so it misses a small key that multiplies into billions of rows. These joins
+broadcast a side whose measured size is small, and otherwise count rows per key and salt the keys
+that need it. Salts are hashes of a row's content, so a retried task sends every row to the same
+place; fold identical rows into a count before joining.
 """
 
 from __future__ import annotations
@@ -68,8 +68,8 @@ def repeated_lookup(
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give an iterative job a function that inner-joins the same facts to one table after another.
 
-    The facts are cached. Pass ``broadcast`` if all those tables are known to be small. Otherwise the
-    facts are first salted, shuffled and sorted, so that each step moves only its table.
+    The facts are cached. Pass ``broadcast`` if all those tables are known to be small. Otherwise
+    the facts are first salted, shuffled and sorted, so that each step moves only its table.
     """
     hot = None if broadcast else hot_keys(facts, key, LOOKUP_SLICE_ROWS)
     placed = (facts if broadcast else _sorted_slices(facts, hot, key)).persist()
@@ -101,7 +101,7 @@ def expanding_join(
 def broadcast_expansion(
     left: Snapshot, right: Snapshot, key: Sequence[str], together: Sequence[str]
 ) -> DataFrame:
-    """Spread the left rows by ``together`` and broadcast the right, whose size the caller checked."""
+    """Spread the left rows by ``together`` and broadcast the right. Check its size first."""
     tasks = task_count(left.frame.sparkSession, left.rows * USUAL_MATCHES)
     spread = left.frame.repartition(tasks, *together).sortWithinPartitions(*together)
     return spread.join(F.broadcast(right.frame), list(key))

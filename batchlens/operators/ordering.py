@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,7 +46,7 @@ def running_totals(frame: DataFrame, order: Sequence[Column | str], **amounts: C
         listed = ", ".join(f"{offset}L" for offset in offsets)
         stored = stored.withColumn(name, F.expr(f"{name} + array({listed})[_range]"))
         totals[name] = offsets[-1]
-    return replace(snapshot, frame=stored.drop("_range", "_is_last"), metrics=totals)
+    return Snapshot(stored.drop("_range", "_is_last"), snapshot.rows, snapshot.bytes, totals)
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str = "rownum") -> DataFrame:

@@ -69,18 +69,19 @@ class PairCounts:
     def best_partners(self, members: DataFrame) -> DataFrame:
         """``(member, other, shared)`` for enough pairs to hold each member's best partners.
 
-        ``members`` has a row ``(member, depth, cost)`` for each member and is read only if there are
-        hubs. The result holds a member's best ``depth`` partners under any ranking that, other
+        ``members`` has a row ``(member, depth, cost)`` for each member and is read only if there
+        are hubs. The result holds a member's best ``depth`` partners under any ranking that, other
         things being equal, prefers more shared groups, then a lower cost, then the smaller partner.
-        Partners met in hubs alone, and in equally many, differ only in cost and name, so all but the
-        first few of them can be passed over.
+        Partners met in hubs alone, and in equally many, differ only in cost and name, so all but
+        the first few of them can be passed over.
         """
         pairs = self.listed.frame.where("member <> other")
         if self.in_hubs is None:
             return pairs
         seekers = materialize(self._masks.frame.join(members, "member")).frame
         united = pairs.unionByName(_first_in_hubs(seekers).withColumn("shared", F.lit(0)))
-        return self._add_hubs(united.groupBy("member", "other").agg(F.max("shared").alias("shared")))
+        once_each = united.groupBy("member", "other").agg(F.max("shared").alias("shared"))
+        return self._add_hubs(once_each)
 
     @cached_property
     def _masks(self) -> Snapshot:

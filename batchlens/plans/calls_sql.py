@@ -50,7 +50,9 @@ FROM degrees LEFT JOIN closed USING (a)
 
 CALL_HOP_DISTANCES = f"""
 WITH RECURSIVE {_CALLS},
-widest AS (SELECT caller FROM calls GROUP BY caller ORDER BY count(DISTINCT callee) DESC, 1 LIMIT 1),
+widest AS (
+    SELECT caller FROM calls GROUP BY caller ORDER BY count(DISTINCT callee) DESC, caller LIMIT 1
+),
 reached(phone, hops, via) USING KEY (phone) AS (
     SELECT caller, 0, NULL::VARCHAR FROM widest
     UNION ALL

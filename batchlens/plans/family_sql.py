@@ -11,7 +11,8 @@ links AS (
 
 GRANDPARENT_PAIRS = f"""
 WITH {_LINKS}
-SELECT a.child AS grandchild, b.parent AS grandparent FROM links a JOIN links b ON a.parent = b.child
+SELECT a.child AS grandchild, b.parent AS grandparent
+FROM links a JOIN links b ON a.parent = b.child
 """
 
 SIBLING_PAIRS = f"""

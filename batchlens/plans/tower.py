@@ -22,6 +22,12 @@ REPORT_DAY = date(2015, 1, 1)
 FIRST_PREDICTED_DAY = date(2015, 1, 3)
 
 
+def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscriber, position and time fields of every line of both feeds, before any check."""
+    fields = tower.union_feeds(_lines(spark, data_dir)).dropna(subset="feed")
+    return fields.select("feed", "imsi", "position", "time_text")
+
+
 def tower_ping_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pings of both feeds as one typed table."""
     return tower.ping_table(_lines(spark, data_dir))
@@ -33,7 +39,7 @@ def tower_reject_counts(spark: SparkSession, data_dir: str, day: date = REPORT_D
     return tower.outcome_counts(tower.reject_other_times(parsed, day, dwell.UNTIL_EVENING[-1]))
 
 
-def pings_on_day(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+def on_day(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The pings of one day."""
     return tower.pings_of_day(_lines(spark, data_dir), day)
 
@@ -58,9 +64,14 @@ def dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return dwell.dwell_time(ping_gaps(spark, data_dir))
 
 
+def top_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's three longest stays in each slot before 17:00, for all days at once."""
+    return dwell.top_dwell(dwell_time(spark, data_dir))
+
+
 def dwell_top_positions(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The three positions where each subscriber stayed longest in each slot of one day."""
-    minutes = dwell.dwell_minutes(pings_on_day(spark, data_dir, day), dwell.UNTIL_EVENING)
+    minutes = dwell.dwell_minutes(on_day(spark, data_dir, day), dwell.UNTIL_EVENING)
     return dwell.top_dwell(minutes).select("imsi", "slot", "rank", "position", "minutes")
 
 
@@ -74,6 +85,11 @@ def home_work_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dwell.home_and_work(tower_ping_table(spark, data_dir))
 
 
+def commuter_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many subscribers live at one position and work at another."""
+    return mobility.commuter_flows(home_work_positions(spark, data_dir))
+
+
 def position_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's pings and subscribers per hour, with its busiest hour of each day marked."""
     return mobility.hourly_load(tower_ping_table(spark, data_dir))

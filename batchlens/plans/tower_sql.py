@@ -16,6 +16,10 @@ FROM (
 )
 """
 
+UNION_FEEDS = f"""
+SELECT feed, imsi, position, stamp AS time_text FROM ({PARSED_LINES}) WHERE feed IN ('pos', 'net')
+"""
+
 TOWER_PING_TABLE = f"""
 SELECT feed, imsi, position, ts, ts::DATE AS day FROM ({PARSED_LINES})
 WHERE is_complete AND ts IS NOT NULL
@@ -32,7 +36,7 @@ SELECT feed,
 FROM ({PARSED_LINES}) WHERE feed IN ('pos', 'net') GROUP BY ALL
 """
 
-PINGS_ON_DAY = f"SELECT * FROM ({TOWER_PING_TABLE}) WHERE day = DATE '2015-01-01'"
+ON_DAY = f"SELECT * FROM ({TOWER_PING_TABLE}) WHERE day = DATE '2015-01-01'"
 
 COLLAPSE_PINGS = f"""
 SELECT imsi, max(position) AS position, ts FROM ({TOWER_PING_TABLE}) GROUP BY imsi, ts
@@ -40,7 +44,7 @@ SELECT imsi, max(position) AS position, ts FROM ({TOWER_PING_TABLE}) GROUP BY im
 
 _SLOT = """
 CASE WHEN hour(ts) < 9 THEN '00-9' WHEN hour(ts) < 17 THEN '9-17' ELSE '17-24' END AS slot,
-ts::DATE + to_hours(CASE WHEN hour(ts) < 9 THEN 9 WHEN hour(ts) < 17 THEN 17 ELSE 24 END) AS slot_end
+ts::DATE + to_hours(split_part(slot, '-', 2)::INTEGER) AS slot_end
 """
 
 TIME_SLOTS = f"SELECT *, {_SLOT} FROM ({TOWER_PING_TABLE}) WHERE hour(ts) < 17"
@@ -62,10 +66,13 @@ STREAM_DWELL_TIME = DWELL_DAILY_REFRESH
 
 DWELL_TIME = f"SELECT * FROM ({DWELL_DAILY_REFRESH}) WHERE slot <> '17-24'"
 
+TOP_DWELL = f"""
+SELECT *, row_number() OVER (PARTITION BY imsi, day, slot ORDER BY minutes DESC, position) AS rank
+FROM ({DWELL_TIME}) QUALIFY rank <= 3
+"""
+
 DWELL_TOP_POSITIONS = f"""
-SELECT imsi, slot, row_number() OVER (PARTITION BY imsi, slot ORDER BY minutes DESC, position) AS rank,
-       position, minutes
-FROM ({DWELL_TIME}) WHERE day = DATE '2015-01-01' QUALIFY rank <= 3
+SELECT imsi, slot, rank, position, minutes FROM ({TOP_DWELL}) WHERE day = DATE '2015-01-01'
 """
 
 HOME_WORK_POSITIONS = f"""
@@ -79,6 +86,11 @@ SELECT imsi,
 FROM totals GROUP BY imsi
 """
 
+COMMUTER_FLOWS = f"""
+SELECT home_position, work_position, count(*) AS commuters FROM ({HOME_WORK_POSITIONS})
+WHERE home_position <> work_position GROUP BY ALL
+"""
+
 _STEPS = f"""
 SELECT *, lag(position) OVER timeline AS before,
        date_diff('second', lag(ts) OVER timeline, ts) AS seconds

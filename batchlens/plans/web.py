@@ -27,7 +27,7 @@ def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return access_log.valid_requests(access_log_table(spark, data_dir))
 
 
-def tracked_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all requests for a tracked page, failed ones included."""
     return access_log.tracked_pages(access_log_table(spark, data_dir), _pages(spark, data_dir))
 
@@ -77,6 +77,11 @@ def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return web_visitors.sessions(_timed_views(spark, data_dir))
 
 
+def daily_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's visits, with their bounce rate, mean depth and mean length."""
+    return web_visitors.session_summary(web_sessions(spark, data_dir))
+
+
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's new visitors come back on each later day."""
     return web_visitors.retention(_timed_views(spark, data_dir))
@@ -121,7 +126,7 @@ def daily_page_views_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_page_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly views and visitors of the tracked pages after the logs have gone through the stream."""
+    """Hourly views and visitors of the tracked pages, after streaming the logs."""
     lines = _lines(spark, data_dir)
     store = HourlyPageKpis(spark, scratch_folder(spark, "hourly").uri, _pages(spark, data_dir))
     replay(lines, batches_by_arrival(lines), partial(keep_current, store))

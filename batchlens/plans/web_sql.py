@@ -4,7 +4,8 @@ from batchlens.plans.sql_parts import integer, strict_time
 
 PARSED_LINES = f"""
 SELECT line, file_name, t[1] AS remote_addr, t[2] AS remote_user, substr(t[4], 2) AS time_local,
-       t[7] AS request, {integer("t[9]")} AS status, {integer("t[10]", "BIGINT")} AS body_bytes_sent,
+       t[7] AS request, {integer("t[9]")} AS status,
+       {integer("t[10]", "BIGINT")} AS body_bytes_sent,
        t[11] AS http_referer, t[12] || coalesce(' ' || t[13], '') AS http_user_agent,
        coalesce(status < 400, false) AS valid,
        {strict_time("substr(t[4], 2)", "%d/%b/%Y:%H:%M:%S")} AS ts,
@@ -28,7 +29,7 @@ ACCESS_LOG_TABLE = f"SELECT * EXCLUDE (line) FROM ({PARSED_LINES})"
 
 VALID_REQUESTS = f"{ACCESS_LOG_TABLE} WHERE valid"
 
-TRACKED_PAGE_REQUESTS = f"{ACCESS_LOG_TABLE} WHERE {_TRACKED}"
+TRACKED_PAGES = f"{ACCESS_LOG_TABLE} WHERE {_TRACKED}"
 
 PAGE_VIEWS = f"SELECT request, count(*) AS pv FROM ({_VIEWS}) WHERE {_TRACKED} GROUP BY ALL"
 
@@ -103,6 +104,12 @@ FROM numbered GROUP BY remote_addr, visit
 
 STREAM_WEB_SESSIONS = f"SELECT remote_addr, started_at, ended_at, pv FROM ({WEB_SESSIONS})"
 
+DAILY_SESSION_SUMMARY = f"""
+SELECT started_at::DATE AS day, count(*) AS sessions, avg((pv = 1)::INTEGER) AS bounce_rate,
+       avg(pv) AS mean_pv, avg(date_diff('second', started_at, ended_at)) AS mean_seconds
+FROM ({WEB_SESSIONS}) GROUP BY day
+"""
+
 VISITOR_RETENTION = f"""
 WITH days AS (SELECT DISTINCT remote_addr, day FROM ({TIMED_VIEWS})),
 firsts AS (SELECT remote_addr, min(day) AS first_day FROM days GROUP BY ALL),

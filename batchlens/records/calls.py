@@ -9,7 +9,7 @@ from batchlens.operators.projection import compute_once
 
 
 def valid_calls(lines: DataFrame) -> DataFrame:
-    """``(caller, callee)`` of each line that has exactly one space, between two different numbers."""
+    """``(caller, callee)`` of each line that is two different numbers and one space between."""
     return (
         compute_once(lines, "_numbers", split_fields("line", " ", 2))
         .where("size(_numbers) = 2")

@@ -22,25 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from batchlens.session import task_count
 from batchlens.sources.filesystem import Location
 from batchlens.sources.scratch import materialize
 
-DEFAULT_BUCKETS = 4
-
 # A write to more partitions than this is shuffled first, lest every task leave a file in each.
-MOST_FILES_PER_TASK = 4
+MOST_FILES_PER_TASK = 8
 
 _PART = "part"
 
 
-def by_hash(columns: str, buckets: int = DEFAULT_BUCKETS) -> str:
-    """A partition expression for a table with no natural one, such as a day.
-
-    Buckets do not limit how many tasks read or write. More of them let a small batch skip more.
-    """
-    return f"pmod(xxhash64({columns}), {buckets})"
-
-
 class _Commit(NamedTuple):
     folders: dict[str, list[str]]
     written: dict[str, list[str]]
@@ -55,7 +46,7 @@ class BatchTable:
         self._data = Location(spark, f"{path}/data")
         self._commits = Location(spark, f"{path}/commits")
         self._schema = T.StructType.fromDDL(schema)
-        self._partition = F.expr(partition)
+        self.partition = partition
         self._definition = {"schema": schema, "partition": partition}
 
     @classmethod
@@ -67,6 +58,16 @@ class BatchTable:
             raise FileNotFoundError(f"no batch has been loaded into {path}")
         return cls(spark, path, **(commits / names[-1]).read_json()["definition"])
 
+    @classmethod
+    def hashed(cls, spark: SparkSession, path: str, schema: str, key: str) -> BatchTable:
+        """A table with no natural partition, such as a day, in buckets by the ``key`` columns.
+
+        A new table gets as many buckets as the session has shuffle partitions, and keeps them.
+        """
+        if Location(spark, f"{path}/commits").json_names():
+            return cls(spark, path, schema, cls.open(spark, path).partition)
+        return cls(spark, path, schema, f"pmod(xxhash64({key}), {task_count(spark)})")
+
     def batches(self) -> list[str]:
         """The ids of the batches applied so far, oldest first."""
         return list(self._commit_files())
@@ -131,7 +132,7 @@ class BatchTable:
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[tuple[DataFrame, list[str]]]:
         """The rows, computed once, and the partitions they fall in."""
-        staged = materialize(rows, touched=F.collect_set(self._partition.cast("string")))
+        staged = materialize(rows, touched=F.collect_set(F.expr(self.partition).cast("string")))
         try:
             yield staged.frame, list(staged.metrics["touched"])
         finally:
@@ -148,7 +149,7 @@ class BatchTable:
             folders.pop(part, None)
 
         attempt = uuid.uuid4().hex
-        labelled = rows.to(self._schema).withColumn(_PART, self._partition)
+        labelled = rows.to(self._schema).withColumn(_PART, F.expr(self.partition))
         if partitions_hit > MOST_FILES_PER_TASK:
             labelled = labelled.hint("rebalance", _PART)
         labelled.write.partitionBy(_PART).parquet(f"{self._data.uri}/{attempt}")

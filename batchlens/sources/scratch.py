@@ -44,18 +44,18 @@ class Snapshot:
     folder: TemporaryFolder | None = None
 
     def select(self, *names: str) -> Snapshot:
-        return replace(self, frame=self.frame.select(*names))
+        return replace(self, frame=self.frame.select(*names), folder=None)
 
     def where(self, condition: Column | str) -> Snapshot:
-        return replace(self, frame=self.frame.where(condition))
+        return replace(self, frame=self.frame.where(condition), folder=None)
 
     def rename(self, **new_names: str) -> Snapshot:
         """Rename columns, all at once."""
         names = (new_names.get(name, name) for name in self.frame.columns)
-        return replace(self, frame=self.frame.toDF(*names))
+        return replace(self, frame=self.frame.toDF(*names), folder=None)
 
     def discard(self) -> None:
-        """Free the space of a table that :func:`materialize` wrote. Nothing may read it afterwards."""
+        """Free a table that :func:`materialize` wrote. Nothing may read it afterwards."""
         if self.folder is not None:
             self.folder.remove()
 

@@ -13,7 +13,9 @@ from batchlens.streaming.runner import CONTINUOUSLY, resumable
 _SCHEMA = "line string"
 
 
-def append_new_lines(stream: DataFrame, path: str, every: str | None = CONTINUOUSLY) -> StreamingQuery:
+def append_new_lines(
+    stream: DataFrame, path: str, every: str | None = CONTINUOUSLY
+) -> StreamingQuery:
     """Append to the table below ``path`` the lines that no earlier batch held.
 
     Lines seen are kept for ever in Spark's state store, which should be RocksDB if they are many.

@@ -1,4 +1,4 @@
-"""Running a stream over a table of history, to rebuild its result or to try it before going live."""
+"""Running a stream over a table of history, to rebuild its result or to try it out."""
 
 from __future__ import annotations
 

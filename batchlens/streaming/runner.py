@@ -21,7 +21,9 @@ def watch_lines(spark: SparkSession, folder: str, max_files: int | None = None)
     return describe_lines(reader.text(folder))
 
 
-def keep_current(store: Store, stream: DataFrame, every: str | None = CONTINUOUSLY) -> StreamingQuery:
+def keep_current(
+    store: Store, stream: DataFrame, every: str | None = CONTINUOUSLY
+) -> StreamingQuery:
     """Load each batch of a stream into a store, exactly once.
 
     After a stop Spark offers the unfinished batch again with the same id and rows, and the store

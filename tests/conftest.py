@@ -17,7 +17,7 @@ from tests.odd_tables import ODD_ROWS, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving and a half-hour offset, which must change nothing."""
+    """A session in a zone with summer time and a half-hour offset, which must change nothing."""
     session = build_session(
         "batchlens-tests",
         {

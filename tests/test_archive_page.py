@@ -21,7 +21,7 @@ MESSAGE = ("ann", "hi", "now")
 
 
 def in_list(body: str) -> str:
-    return f'<table id="msglist"><thead><tr><th>Posts</th></tr></thead><tbody>{body}</tbody></table>'
+    return f'<table id="msglist"><thead><tr><th>By</th></tr></thead><tbody>{body}</tbody></table>'
 
 
 @pytest.mark.parametrize(
@@ -68,7 +68,10 @@ def test_rendered_messages_come_back_exactly(messages):
     assert list(listed_messages(page)) == messages
 
 
-@given(st.lists(st.sampled_from([*in_list(ROW).replace("><", ">|<").split("|"), "<", "<![", "&#", "<!--"])))
+PIECES = [*in_list(ROW).replace("><", ">|<").split("|"), "<", "<![", "&#", "<!--"]
+
+
+@given(st.lists(st.sampled_from(PIECES)))
 def test_no_markup_makes_the_parser_fail(pieces):
     list(listed_messages("".join(pieces)))
 

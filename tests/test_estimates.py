@@ -122,15 +122,18 @@ def test_heavy_hitters_in_logs(spark, data_dir):
     sql = f"SELECT remote_addr, request, http_referer FROM ({web_sql.VALID_REQUESTS})"
     views = rows(run_sql(data_dir, sql))
     exact = Counter(pair for view in views for pair in zip(("address", "path", "referer"), view))
-    found = {(kind, label): pv for kind, label, pv in rows(web.approx_heavy_hitters(spark, data_dir))}
+    found = {row[:2]: row[2] for row in rows(web.approx_heavy_hitters(spark, data_dir))}
     margin = len(views) / 1000
     assert {key for key, n in exact.items() if n >= 2 * margin} <= found.keys()
     assert all(exact[key] >= margin and abs(pv - exact[key]) <= margin for key, pv in found.items())
 
 
 def test_response_size_percentiles_are_sizes_of_nearly_the_right_rank(spark, data_dir):
-    sql = f"SELECT day, list(body_bytes_sent) FROM ({web_sql.TIMED_VIEWS}) WHERE body_bytes_sent NOTNULL"
-    sizes = {day: np.array(values) for day, values in rows(run_sql(data_dir, f"{sql} GROUP BY day"))}
+    sql = f"""
+        SELECT day, list(body_bytes_sent) FROM ({web_sql.TIMED_VIEWS})
+        WHERE body_bytes_sent IS NOT NULL GROUP BY day
+    """
+    sizes = {day: np.array(values) for day, values in rows(run_sql(data_dir, sql))}
     found = rows(web.approx_response_size_percentiles(spark, data_dir))
     assert [row[:2] for row in found] == [(day, p) for day in sizes for p in (50, 90, 99)]
     for day, percentile, n, size in found:
@@ -155,7 +158,8 @@ def test_similar_users_are_true_pairs_and_nearly_all_of_them(spark, data_dir):
 
 @pytest.mark.usefixtures("everything_is_large")
 def test_similar_users_right_at_the_threshold_and_in_a_group_of_copies(spark):
-    borderline = [(2 * n + side, 100 * n + 2 * side + i) for n in range(200) for side in (0, 1) for i in range(8)]
+    first_items = [100 * couple + shift for couple in range(200) for shift in (0, 2)]
+    borderline = [(user, first + n) for user, first in enumerate(first_items) for n in range(8)]
     copies = [(-user, -item) for user in range(1, 11) for item in range(1, 6)]
     found = similar_users(frame(spark, "user_id bigint, item_id bigint", borderline + copies))
     counts = dict(rows(found.groupBy("similarity").count()))

@@ -75,9 +75,8 @@ def test_integers_are_a_sign_and_ascii_digits_that_fit(spark, texts):
 
 def test_words_and_trimming_know_different_blanks(spark):
     text = lines_of(spark, "\x00\x0b a\x0bb\tc\xa0d\x0ce \x1f")
-    assert rows(text.select(words("line").alias("words"), trim_blanks("line").alias("trimmed"))) == [
-        (["\x00\x0b", "a\x0bb", "c\xa0d", "e", "\x1f"], "a\x0bb\tc\xa0d\x0ce")
-    ]
+    assert rows(text.select(words("line"))) == [(["\x00\x0b", "a\x0bb", "c\xa0d", "e", "\x1f"],)]
+    assert rows(text.select(trim_blanks("line").alias("line"))) == [("a\x0bb\tc\xa0d\x0ce",)]
 
 
 def test_fields_of_a_log_line(spark):

@@ -1,4 +1,4 @@
-"""The jobs from files to files, run through the command line. All input is made up for the tests."""
+"""The file jobs, run through the command line. All input is made up for the tests."""
 
 from __future__ import annotations
 
@@ -117,7 +117,9 @@ def test_output_never_replaces_input_or_foreign_files(run, given, tmp_path, out)
 
 
 def test_yearly_max_temperature(run, given, tmp_path, out, capsys):
-    folder = given(s=["2014 01 01 00    -8  -40", "2014 07 01 12 312", "2015 01 01 00 -9999", "2016 01"])
+    folder = given(
+        a=["2014 01 01 00    -8  -40", "2015 01 01 00 -9999"], b=["2014 07 01 12 312", "2016 01"]
+    )
     assert run("yearly-max-temperature", folder, out, "--strict") == 1
     assert not out.exists()
     assert run("yearly-max-temperature", folder, out) == 0
@@ -182,7 +184,8 @@ def test_matrix_product(run, given, out, capsys):
     assert run("matrix-product", given(cells=[*a, *b, "A,x,0,1", "B,0,0,NaN"]), out) == 0
     assert capsys.readouterr().out == "BAD_INDEX\t1\nBAD_VALUE\t1\n"
     product = [[90, 100, 110], [240, 275, 310]]
-    assert sorted(read_text(out)) == [f"{i},{j}\t{product[i][j]}.0" for i in (0, 1) for j in (0, 1, 2)]
+    expected = [f"{i},{j}\t{product[i][j]}.0" for i in range(2) for j in range(3)]
+    assert sorted(read_text(out)) == expected
 
 
 def test_matrix_product_with_a_shape_has_zero_cells(run, given, out):
@@ -262,7 +265,8 @@ def test_tower_ping_table_and_its_quarantine_add_up_to_the_input(run, given, out
 @pytest.fixture
 def logs(given):
     late = log_line("192.0.2.2", "02/Jan/2015:11:00:00")
-    return given(log=[log_line(), log_line(), late, log_line(path="/about?x"), log_line(status="400")])
+    others = [log_line(path="/about?x"), log_line(status="400")]
+    return given(log=[log_line(), log_line(), late, *others])
 
 
 def test_page_views_takes_its_pages_from_a_file_and_keeps_existing_output(run, logs, tmp_path, out):
@@ -313,7 +317,8 @@ def test_recommender_stage_by_stage(run, given, tmp_path, out, spark, capsys):
     assert rows(spark.read.parquet(counts).selectExpr("count(*)", "sum(n)")) == [(43, 93)]
     assert run("item-ratings", folder, items) == 0
     assert run("partial-scores", counts, items, partials) == 0
-    assert rows(spark.read.parquet(partials).selectExpr("count(*)", "sum(partial)")) == [(135, 1142)]
+    products = spark.read.parquet(partials)
+    assert rows(products.selectExpr("count(*)", "sum(partial)")) == [(135, 1142)]
     assert run("rank-unseen-items", partials, items, out) == 0
     assert lists_by_user(out) == RECOMMENDED
 
@@ -358,7 +363,8 @@ def test_named_queries_run_over_ingested_files(run, given, tmp_path, out, spark)
         ("a", 3, 2, 1, 1),
         ("b", 1, 1, 0, 0),
     ]
-    assert rows(spark.read.parquet(f"{quality}/quarantine")) == [("a", "NUM_FMT", "x", "number_lines")]
+    quarantine = spark.read.parquet(f"{quality}/quarantine")
+    assert rows(quarantine) == [("a", "NUM_FMT", "x", "number_lines")]
 
 
 def test_document_index_is_written_as_a_table(run, given, tmp_path, out, spark):
@@ -382,7 +388,7 @@ def test_load_and_export(run, logs, tmp_path, out, spark):
 def test_streams_take_up_where_they_stopped(run, given, tmp_path, out, spark):
     counts, lines = tmp_path / "counts", tmp_path / "lines"
     for files in ({"one": ["a b", "a"]}, {"two": ["a", "c"]}):
-        assert run("stream", "word-counts", given(**files), counts, "--buckets", 2) == 0
+        assert run("stream", "word-counts", given(**files), counts) == 0
         assert run("stream-distinct-lines", given(), lines) == 0
     assert run("export", counts / "counts", out) == 0
     assert rows(spark.read.parquet(str(out))) == [("a", 3), ("b", 1), ("c", 1)]

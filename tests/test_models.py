@@ -51,8 +51,9 @@ def test_predicted_ratings_stay_in_range_on_odd_rows(spark, odd_dir):
 
 def test_taste_model_learns_what_biases_cannot(spark):
     grid = [(u, i, 5.0 if (u + i) % 2 else 1.0) for u in range(40) for i in range(40)]
-    model = TasteModel.fit(frame(spark, RATED, [row for row in grid if row[0] % 7 != row[1] % 7]))
-    found = rows(model.predict(frame(spark, RATED, [row for row in grid if row[0] % 7 == row[1] % 7])))
+    rated = frame(spark, RATED, grid)
+    model = TasteModel.fit(rated.where("user_id % 7 <> item_id % 7"))
+    found = rows(model.predict(rated.where("user_id % 7 = item_id % 7")))
     assert rmse(rating - predicted for _, _, rating, predicted in found) < 0.5
 
 
@@ -103,7 +104,10 @@ def test_learned_lists_are_filled_up_for_loners_and_cut_short_by_a_small_catalog
 
 
 def test_segments_are_tight_and_settled(spark, sample_dir):
-    sql = f"SELECT imsi, list(hour(ts)) FROM ({tower_sql.COLLAPSE_PINGS}) GROUP BY 1 HAVING count(*) >= 20"
+    sql = f"""
+        SELECT imsi, list(hour(ts)) FROM ({tower_sql.COLLAPSE_PINGS})
+        GROUP BY imsi HAVING count(*) >= 20
+    """
     hours = dict(rows(run_sql(sample_dir, sql)))
     found = rows(tower.subscriber_segments(spark, sample_dir))
     assert [row[:2] for row in found] == [(imsi, len(times)) for imsi, times in hours.items()]
@@ -137,7 +141,8 @@ def test_next_position_learns_nothing_from_the_days_it_predicts(spark):
     visits = [("A", 2, 0), ("B", 2, 10), ("A", 3, 0), ("Z", 3, 10), ("A", 3, 20), ("Z", 3, 30)]
     pings = [("u", place, datetime(2015, 1, day, 8, minute)) for place, day, minute in visits]
     pings += [("new", "Z", datetime(2015, 1, 3, 8)), ("new", "A", datetime(2015, 1, 3, 9))]
-    found = backtest(frame(spark, "imsi string, position string, ts timestamp", pings), date(2015, 1, 3))
+    table = frame(spark, "imsi string, position string, ts timestamp", pings)
+    found = backtest(table, date(2015, 1, 3))
     assert [row[4] for row in rows(found)] == [None, "B", "A", "B"]
 
 
@@ -153,7 +158,8 @@ def test_seasonal_fit_matches_least_squares(spark, sample_dir, odd_dir):
         t = np.array([(at - datetime(2010, 1, 1)).total_seconds() / 31_557_600 for at in times])
         terms = np.column_stack([np.ones_like(t), t, np.cos(2 * np.pi * t), np.sin(2 * np.pi * t)])
         (level, trend, c, s), (squares,), *_ = np.linalg.lstsq(terms, temperatures)
-        assert fit == pytest.approx([len(t), level, trend, np.hypot(c, s), np.sqrt(squares / len(t))])
+        error = np.sqrt(squares / len(t))
+        assert fit == pytest.approx([len(t), level, trend, np.hypot(c, s), error])
     assert rows(weather.station_temperature_model(spark, odd_dir)) == []
 
 

@@ -55,7 +55,8 @@ def test_a_key_hot_on_both_sides_is_joined_by_many_tasks(spark, monkeypatch):
 def test_lookup_spreads_a_hot_key_when_the_table_is_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     monkeypatch.setattr(joins, "LOOKUP_SLICE_ROWS", 50)
-    sizes = task_sizes(lookup(skewed(spark, 9000, "a"), materialize(spark.range(9000).toDF("key")), ["key"]))
+    table = materialize(spark.range(9000).toDF("key"))
+    sizes = task_sizes(lookup(skewed(spark, 9000, "a"), table, ["key"]))
     assert sum(sizes) == 9000 and max(sizes) < 0.15 * 9000
 
 
@@ -74,7 +75,8 @@ def test_salted_lookup_equals_a_plain_join(spark, how):
     keys = [None, *"abcdefgh"]
     facts = frame(spark, "key string, n int", [(key, n // 2) for key in keys for n in range(7)])
     table = frame(spark, "key string, m int", [(key, 1) for key in keys[:6]] + [("a", 2)])
-    assert rows(lookup(facts, materialize(table), ["key"], how)) == rows(facts.join(table, "key", how))
+    salted = lookup(facts, materialize(table), ["key"], how)
+    assert rows(salted) == rows(facts.join(table, "key", how))
 
 
 @pytest.mark.parametrize("partitions", [1, 7])

@@ -41,7 +41,9 @@ def made_up_ratings(seed: int, slope: float, values: list[float], collectors: in
         chance.choices(catalogue, weights, k=chance.randrange(6)) + [0] * (chance.random() < 0.8)
         for _ in range(150)
     ]
-    return [(user, item, chance.choice(values)) for user, items in enumerate(baskets) for item in items]
+    return [
+        (user, item, chance.choice(values)) for user, items in enumerate(baskets) for item in items
+    ]
 
 
 @pytest.fixture(autouse=True)

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from batchlens.incremental import mail, ratings, text, tower, web
 from batchlens.incremental.store import batches_at_random, batches_in_order
 from batchlens.plans import mail_sql, ratings_sql, text_sql, tower_sql, web_sql
-from batchlens.sources.batch_table import BatchTable, by_hash
+from batchlens.sources.batch_table import BatchTable
 from batchlens.sources.filesystem import Location
 from batchlens.sources.tables import load_table
 from batchlens.streaming.replay import replay
@@ -125,7 +125,9 @@ def test_late_ping_corrects_its_gaps_and_rewrites_only_its_day(spark, tmp_path):
 def test_ping_archive_quarantines_unusable_lines(spark, odd_dir, tmp_path):
     store = tower.PingArchive(spark, str(tmp_path))
     store.load("all", load_table(spark, odd_dir, "tower_lines"))
-    unusable = f"SELECT file_name, line FROM ({tower_sql.PARSED_LINES}) WHERE NOT is_complete OR ts IS NULL"
+    unusable = f"""
+        SELECT file_name, line FROM ({tower_sql.PARSED_LINES}) WHERE NOT is_complete OR ts IS NULL
+    """
     assert_same(store.quarantine.read().select("file_name", "line"), run_sql(odd_dir, unusable))
 
 
@@ -157,8 +159,12 @@ def test_batch_table_keeps_untouched_partitions_and_lists_replaced_ones(spark, t
     assert Location(spark, str(tmp_path)).contains(Location(spark, unused))
 
 
-def test_batch_table_refuses_another_number_of_buckets(spark, tmp_path):
-    words = frame(spark, "word string", [("a",)])
-    BatchTable(spark, str(tmp_path), "word string", by_hash("word", 2)).append("a", words)
+def test_hashed_table_keeps_its_buckets_when_the_cluster_grows(spark, tmp_path):
+    larger = spark.newSession()
+    larger.conf.set("spark.sql.shuffle.partitions", "11")
+    for number, session in enumerate([spark, larger]):
+        counts = text.WordCounts(session, str(tmp_path))
+        counts.load(str(number), lines_of(session, "a b c d e"))
+    assert rows(counts.read()) == [(word, 2) for word in "abcde"]
     with pytest.raises(ValueError, match="the table is"):
-        BatchTable(spark, str(tmp_path), "word string", by_hash("word", 3)).append("b", words)
+        BatchTable(spark, f"{tmp_path}/counts", "word string, n bigint", "n").read()
