@@ -9,6 +9,8 @@ import traceback
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from batchlens import __doc__ as summary
 from batchlens.analytics.dwell import slot_labels
 from batchlens.jobs import JOBS
@@ -89,7 +91,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         rejects = JOBS[command](build_session(f"batchlens {command}"), **arguments)
     except Exception as error:
-        if not isinstance(error, (ValueError, OSError)):
+        if not isinstance(error, (AnalysisException, OSError, ValueError)):
             traceback.print_exc()
         print(f"batchlens {command} failed: {error}", file=sys.stderr)
         return 1

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.analytics.dwell import WHOLE_DAY, dwell_minutes
+from batchlens.analytics.dwell import WHOLE_DAY, dwell_minutes, slot_labels
 from batchlens.functions.times import HOUR, utc_day
 from batchlens.incremental.store import Store, refresh
 from batchlens.operators.quality import REASON
@@ -29,12 +29,14 @@ class DailyDwell(Store):
     def __init__(self, spark: SparkSession, path: str, cuts: Sequence[int] = WHOLE_DAY) -> None:
         self.path = path
         self._cuts = cuts
-        self._pings = BatchTable(spark, f"{path}/pings", _PING, "day")
+        rules = f"slots {', '.join(slot_labels(cuts))}"
+        self._pings = BatchTable(spark, f"{path}/pings", _PING, "day", rules)
         self.result = BatchTable(
             spark,
             f"{path}/dwell",
             "imsi string, day date, slot string, position string, minutes double",
             "day",
+            rules,
         )
 
     def load(self, batch_id: str, batch: DataFrame) -> None:

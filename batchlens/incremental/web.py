@@ -87,6 +87,7 @@ class WebSessions(Store):
             f"{path}/sessions",
             "remote_addr string, started_at timestamp, ended_at timestamp, pv bigint",
             f"date_from_unix_date(int(floor(unix_seconds(ended_at) / {DAY})))",
+            f"gaps of up to {gap_seconds} seconds",
         )
 
     def load(self, batch_id: str, batch: DataFrame) -> None:

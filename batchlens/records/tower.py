@@ -39,7 +39,7 @@ def union_feeds(lines: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> Da
     """
     widest = max(max(layout) for layout in layouts.values()) + 1
     line = F.col("line")
-    bare = F.when(line.endswith("\t"), F.rtrim(line, F.lit("\t"))).otherwise(line)
+    bare = F.when(line.endswith("\t"), F.expr(r"trim(TRAILING '\t' FROM line)")).otherwise(line)
     labelled = lines.withColumn("feed", name_prefix(layouts))
 
     def field(name: str) -> Column:

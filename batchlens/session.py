@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,27 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROWS_PER_TASK = 1_000_000
 
 
 def build_session(
     app_name: str = "batchlens", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or join the running one. Master and sizes come from ``spark-submit``."""
+    """Start a session, or join the running one. Master and sizes come from ``spark-submit``.
+
+    On a single machine, shuffles get a partition per core unless a number is configured.
+    """
     options = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def task_count(spark: SparkSession, rows: float | None = None) -> int:
@@ -35,7 +48,7 @@ def task_count(spark: SparkSession, rows: float | None = None) -> int:
     the number of ``rows`` to be made is known, it is no larger than they need.
     """
     cores = spark.sparkContext.defaultParallelism
-    most = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    most = max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
     if rows is None:
         return most
     return min(most, max(cores, math.ceil(rows / ROWS_PER_TASK)))

@@ -39,15 +39,21 @@ class _Commit(NamedTuple):
 
 
 class BatchTable:
-    """The table at ``path``. ``partition`` is SQL that gives each row a date, number or code."""
+    """The table at ``path``. ``partition`` is SQL that gives each row a date, number or code.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str) -> None:
+    ``rules`` describes any settings that the rows depend on. Like the schema and the partitioning,
+    it must be the same whenever the table is opened, so that batches cannot silently disagree.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: str, rules: str = ""
+    ) -> None:
         self._spark = spark
         self._data = Location(spark, f"{path}/data")
         self._commits = Location(spark, f"{path}/commits")
         self._schema = T.StructType.fromDDL(schema)
         self.partition = partition
-        self._definition = {"schema": schema, "partition": partition}
+        self._definition = {"schema": schema, "partition": partition, "rules": rules}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> BatchTable:

@@ -122,6 +122,14 @@ def test_late_ping_corrects_its_gaps_and_rewrites_only_its_day(spark, tmp_path):
     assert store.read().count() == 3
 
 
+def test_a_store_refuses_a_batch_under_other_rules(spark, tmp_path):
+    pings = lines_of(spark, pos_line("u", "A", "2015-01-01 08:00:00"), file_name="pos")
+    tower.DailyDwell(spark, str(tmp_path)).load("a", pings)
+    with pytest.raises(ValueError, match="slots 00-6, 6-12"):
+        tower.DailyDwell(spark, str(tmp_path), cuts=(6, 12)).load("b", pings)
+    assert BatchTable.open(spark, f"{tmp_path}/pings").batches() == ["a"]
+
+
 def test_ping_archive_quarantines_unusable_lines(spark, odd_dir, tmp_path):
     store = tower.PingArchive(spark, str(tmp_path))
     store.load("all", load_table(spark, odd_dir, "tower_lines"))
