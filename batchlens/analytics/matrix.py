@@ -56,10 +56,10 @@ def power_iteration(a: DataFrame, steps: int = 10) -> DataFrame:
     cells = materialize(sum_cells(a)).frame
     indexes = materialize(cells.selectExpr("explode(array(row_idx, col_idx)) AS idx").distinct())
     vector, stored = indexes.frame.selectExpr("idx", "1D AS weight"), None
-    with repeated_lookup(cells, ["col_idx"], can_broadcast(indexes)) as with_column_entry:
+    with repeated_lookup(cells, ["col_idx"], ["row_idx"], can_broadcast(indexes)) as with_cells:
         for _ in range(steps):
             product = (
-                with_column_entry(vector.withColumnRenamed("idx", "col_idx"))
+                with_cells(vector.withColumnRenamed("idx", "col_idx"))
                 .groupBy("row_idx")
                 .agg(F.expr("sum(cell_value * weight) AS weight"))
             )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchlens.analytics.recommend import (
+from batchlens.analytics.item_scores import (
     as_memberships,
     join_pairs,
     partial_scores,
@@ -84,8 +84,8 @@ class Recommender:
     def _all_scores(self, rated: Snapshot) -> DataFrame:
         """Every unrated candidate's score.
 
-        A user who rated thousands of items adds the same to each of them: the sum of one's own
-        ratings among those items. So that part needs no pairs.
+        A hub, someone who rated thousands of items, adds the same to a user's score for each of
+        them: the sum of the user's ratings among those items. So that part needs no pairs.
         """
         listed = self._counts.listed.rename(member="item_id", other="other_id", shared="n")
         partials = partial_scores(listed, rated)

@@ -42,8 +42,9 @@ class _Estimate(NamedTuple):
 def top_singular_values(a: DataFrame, k: int = 5, tolerance: float = 0.01) -> DataFrame:
     """``(rank, singular_value)`` for the ``k`` largest, or as many as the matrix has.
 
-    Iteration ends when each residual proves a true value within ``tolerance``. Values below about a
-    millionth of the largest cannot be told from zero and are returned as zero.
+    Iteration ends when each residual proves a true value within ``tolerance``, but not before a
+    larger one, which a random start holds only a trace of, has had time to show. Values below about
+    a millionth of the largest cannot be told from zero and are returned as zero.
     """
     cells = materialize(sum_cells(a), peak=F.expr("max(abs(cell_value))"))
     shape = cells.frame.agg(F.count_distinct("row_idx"), F.count_distinct("col_idx")).first()
@@ -71,10 +72,10 @@ def _top_eigenvalues(cells: DataFrame, length: int, k: int, tolerance: float) ->
     )
     stored = None
     with (
-        joins.repeated_lookup(cells, ["col_idx"], broadcast) as by_column,
-        joins.repeated_lookup(cells, ["row_idx"], broadcast) as by_row,
+        joins.repeated_lookup(cells, ["col_idx"], ["row_idx"], broadcast) as by_column,
+        joins.repeated_lookup(cells, ["row_idx"], ["col_idx"], broadcast) as by_row,
     ):
-        for _ in range(MAX_ITERATIONS):
+        for iteration in range(MAX_ITERATIONS):
             new = search.selectExpr("col_idx", "new AS x")
             halfway = _multiply(by_column, new, "row_idx", width)
             images = _multiply(by_row, halfway, "col_idx", width)
@@ -87,9 +88,10 @@ def _top_eigenvalues(cells: DataFrame, length: int, k: int, tolerance: float) ->
             estimate = _best_estimate(_dot_products(stored.frame), width)
             values, residuals = estimate.values[:k], estimate.residuals[:k]
             floor = NEGLIGIBLE * values[0]
-            if np.all((residuals <= tolerance * values) | (values <= floor)):
+            is_settled = np.all((residuals <= tolerance * values) | (values <= floor))
+            if is_settled and iteration >= np.log(length / width) / 2:
                 return np.where(values <= floor, 0.0, values)
-            search = _next_search(stored.frame, estimate, is_first=replaced is None)
+            search = _next_search(stored.frame, estimate, is_first=iteration == 0)
     raise ArithmeticError(f"singular values did not settle in {MAX_ITERATIONS} iterations")
 
 

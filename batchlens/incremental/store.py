@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchlens.operators.joins import lookup
 from batchlens.sources.batch_table import BatchTable
+from batchlens.sources.scratch import materialize
 
 BACKFILL_BATCHES = 3
 
+# A batch is small if it makes up no more than this share of the partitions it adds to.
+SMALL_BATCH_SHARE = 0.2
+
 
 class Store(ABC):
     """A result table in the folder ``path``, beside whatever else it needs to stay current."""
@@ -29,11 +34,28 @@ class Store(ABC):
 
 
 def refresh(
-    summary: BatchTable, source: BatchTable, batch_id: str, derive: Callable[[DataFrame], DataFrame]
+    summary: BatchTable,
+    source: BatchTable,
+    batch_id: str,
+    derive: Callable[[DataFrame], DataFrame],
+    key: Sequence[str] = (),
 ) -> None:
-    """Derive anew those partitions of a summary that a batch changed in its source table."""
+    """Bring up to date those partitions of a summary that a batch changed in its source table.
+
+    If ``derive`` works within each value of a ``key``, a small batch has only its own keys derived
+    again. For a large one, picking them out would cost more than it saves.
+    """
+    if batch_id in summary.batches():
+        return
     changed = source.changed_by(batch_id)
-    summary.replace(batch_id, derive(source.read(changed)), changed)
+    if not key or source.share_written_by(batch_id) > SMALL_BATCH_SHARE:
+        summary.replace(batch_id, derive(source.read(changed)), changed)
+        return
+    touched = materialize(source.read_written_by(batch_id).select(*key).distinct())
+    kept = lookup(summary.read(changed), touched, key, "left_anti")
+    derived = derive(lookup(source.read(changed), touched, key, "left_semi"))
+    summary.replace(batch_id, kept.unionByName(derived), changed)
+    touched.discard()
 
 
 def batches_in_order(history: DataFrame, order: Column, count: int = BACKFILL_BATCHES) -> Column:

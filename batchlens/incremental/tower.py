@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ _PING = "imsi string, position string, ts timestamp, day date"
 class DailyDwell(Store):
     """Dwell minutes per subscriber, day, slot and position.
 
-    No gap crosses midnight, so a late ping is put right by working out its own day again.
+    No gap crosses midnight, so a late ping is put right by working out its subscriber's day again.
     """
 
     def __init__(self, spark: SparkSession, path: str, cuts: Sequence[int] = WHOLE_DAY) -> None:
@@ -41,7 +42,8 @@ class DailyDwell(Store):
 
     def load(self, batch_id: str, batch: DataFrame) -> None:
         self._pings.append(batch_id, ping_table(batch))
-        refresh(self.result, self._pings, batch_id, lambda rows: dwell_minutes(rows, self._cuts))
+        minutes = partial(dwell_minutes, cuts=self._cuts)
+        refresh(self.result, self._pings, batch_id, minutes, key=["imsi", "day"])
 
 
 class PingArchive(Store):

@@ -39,7 +39,11 @@ class DailyPageViews(Store):
         digest = F.unhex(F.sha2("line", 256)).alias("digest")
         seen = timed_views(batch).select("day", "request", "remote_addr", digest)
         self._views.append(batch_id, seen)
-        refresh(self.result, self._views, batch_id, lambda rows: daily_views(rows.distinct()))
+        refresh(self.result, self._views, batch_id, self._daily, key=["day", "request"])
+
+    @staticmethod
+    def _daily(seen: DataFrame) -> DataFrame:
+        return daily_views(seen.distinct())
 
 
 class HourlyPageKpis(Store):
@@ -58,7 +62,7 @@ class HourlyPageKpis(Store):
         tracked = timed_requests(tracked_pages(views(batch), self._pages))
         visits = tracked.groupBy("day", "hour", "request", "remote_addr")
         self._visits.append(batch_id, visits.agg(F.count("*").alias("pv")))
-        refresh(self.result, self._visits, batch_id, self._hourly)
+        refresh(self.result, self._visits, batch_id, self._hourly, key=["hour"])
 
     def read(self) -> DataFrame:
         return self.result.read().drop("day")

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.analytics import recommend
+from batchlens.analytics import item_scores
 from batchlens.analytics.recommender import Recommender
 from batchlens.jobs.registry import Rejects, job
 from batchlens.models.taste import TasteModel
@@ -25,7 +25,7 @@ def user_vectors(
 ) -> Rejects:
     """Stage 1: store each user's ratings as one list."""
     ratings, rejects = _checked_ratings(spark, inputs, strict)
-    write_table(recommend.user_vectors(ratings), output, mode=REPLACE)
+    write_table(item_scores.user_vectors(ratings), output, mode=REPLACE)
     return rejects
 
 
@@ -40,10 +40,10 @@ def item_cooccurrence(
 ) -> Rejects:
     """Stage 2: store how many users rated each pair of items."""
     if from_vectors:
-        ratings, rejects = recommend.ratings_in(spark.read.parquet(*listed(inputs))), {}
+        ratings, rejects = item_scores.ratings_in(spark.read.parquet(*listed(inputs))), {}
     else:
         ratings, rejects = _checked_ratings(spark, inputs, strict)
-    write_table(recommend.item_cooccurrence(ratings), output, mode=REPLACE)
+    write_table(item_scores.item_cooccurrence(ratings), output, mode=REPLACE)
     return rejects
 
 
@@ -55,7 +55,7 @@ def item_ratings(
     ratings, rejects = _checked_ratings(spark, inputs, strict)
     # The last key is the place in the input, which lets the copies of one row span several files.
     order = ["item_id", "user_id", F.monotonically_increasing_id()]
-    write_table(recommend.item_ratings(ratings).orderBy(*order), output, mode=REPLACE)
+    write_table(item_scores.item_ratings(ratings).orderBy(*order), output, mode=REPLACE)
     return rejects
 
 
@@ -64,7 +64,7 @@ def partial_scores(spark: SparkSession, counts: str, ratings: str, output: str)
     """Stage 4: store the products of stored co-occurrence counts and item ratings."""
     rated = materialize(best_ratings(spark.read.parquet(ratings)))
     cooccurrence = measure(spark.read.parquet(counts))
-    write_table(recommend.partial_scores(cooccurrence, rated), output, mode=REPLACE)
+    write_table(item_scores.partial_scores(cooccurrence, rated), output, mode=REPLACE)
 
 
 @job
@@ -75,9 +75,9 @@ def rank_unseen_items(
 
     Writes user, tab, item:score, with each user's lines in rank order.
     """
-    scores = recommend.total_scores(spark.read.parquet(partials))
-    unseen = recommend.exclude_seen(scores, spark.read.parquet(ratings))
-    _write_lists(recommend.rank_scores(unseen, top_n), output)
+    scores = item_scores.total_scores(spark.read.parquet(partials))
+    unseen = item_scores.exclude_seen(scores, spark.read.parquet(ratings))
+    _write_lists(item_scores.rank_scores(unseen, top_n), output)
 
 
 @job
@@ -105,7 +105,7 @@ def recommend_top_items(
         return rejects
 
     def store_cooccurrence(path: str) -> None:
-        write_table(recommend.count_cooccurrence(stored("ratings")), path, mode=REPLACE)
+        write_table(item_scores.count_cooccurrence(stored("ratings")), path, mode=REPLACE)
 
     def store_recommendations(path: str) -> None:
         recommender = Recommender.from_stored(stored("ratings"), stored("cooccurrence"))

@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.analytics.recommend import as_memberships, partial_scores, rank_scores, unseen_scores
+from batchlens.analytics.item_scores import (
+    as_memberships,
+    partial_scores,
+    rank_scores,
+    unseen_scores,
+)
 from batchlens.operators.joins import lookup
 from batchlens.operators.ordering import expand_runs, running_totals
 from batchlens.operators.pairs import PairCounts

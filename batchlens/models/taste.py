@@ -24,9 +24,13 @@ _SCHEMA = "side string, id bigint, weights array<double>"
 
 @dataclass(frozen=True)
 class TasteModel:
-    """``users`` and ``items`` hold ``(id, weights)``: the bias, then the taste factors."""
+    """``users`` and ``items`` hold ``(id, weights)``: the bias, then the taste factors.
+
+    Weights are in units of the ratings' ``spread``, so the same penalties suit any rating scale.
+    """
 
     mean: float | None
+    spread: float | None
     lowest: float | None
     highest: float | None
     users: Snapshot
@@ -47,10 +51,12 @@ class TasteModel:
         data = materialize(
             rated.select("user_id", "item_id", "rating"),
             mean=F.avg("rating"),
+            spread=F.stddev_pop("rating"),
             lowest=F.min("rating"),
             highest=F.max("rating"),
         )
-        centred = data.frame.withColumn("rating", F.col("rating") - F.lit(data.metrics["mean"]))
+        mean, spread = data.metrics["mean"] or 0.0, data.metrics["spread"] or 1.0
+        centred = data.frame.withColumn("rating", (F.col("rating") - mean) / spread)
         penalties = [bias_penalty] + [factor_penalty] * factors
         start = ", ".join(["0D", *(f"xxhash64(user_id, {i}) / 1e19D" for i in range(factors))])
         known = centred.withColumn("weights", F.expr(f"array({start})"))
@@ -65,13 +71,11 @@ class TasteModel:
         """Add ``predicted`` to ``(user_id, item_id)`` rows. Unknown users and items are average."""
         both = _with_weights(pairs, self.users, "user_id", "_user", "left")
         both = _with_weights(both, self.items, "item_id", "_item", "left")
-        offset = F.expr(
-            """coalesce(get(_user, 0), 0) + coalesce(get(_item, 0), 0) + coalesce(aggregate(
-                slice(zip_with(_user, _item, (u, i) -> u * i), 2, greatest(size(_user), 0)),
-                0D, (total, term) -> total + term), 0)"""
-        )
-        mean, lowest, highest = (F.lit(x).cast("double") for x in self._scale())
-        predicted = F.least(F.greatest(mean + offset, lowest), highest)
+        tastes = "transform(_user, (weight, i) -> if(i > 0, weight * _item[i], 0))"
+        match = f"aggregate({tastes}, 0D, (total, term) -> total + term)"
+        offset = F.expr(f"coalesce(_user[0], 0) + coalesce(_item[0], 0) + coalesce({match}, 0)")
+        mean, spread, lowest, highest = (F.lit(x).cast("double") for x in self._scale())
+        predicted = F.least(F.greatest(mean + spread * offset, lowest), highest)
         return both.select(*pairs.columns, predicted.alias("predicted"))
 
     def save(self, path: str, mode: str = FAIL_IF_EXISTS) -> None:
@@ -93,7 +97,7 @@ class TasteModel:
         return cls(*table.where("side = 'scale'").first()["weights"], users, items)
 
     def _scale(self) -> list[float | None]:
-        return [self.mean, self.lowest, self.highest]
+        return [self.mean, self.spread, self.lowest, self.highest]
 
 
 def _with_weights(

@@ -36,7 +36,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
         return nodes.frame.selectExpr("node", "0D AS score")
 
     values, stored, steps = nodes.frame.selectExpr("node", "1D AS x", "0D AS last_x"), None, 0
-    with repeated_lookup(shares, ["node"], can_broadcast(nodes)) as along_edges:
+    with repeated_lookup(shares, ["node"], ["dst"], can_broadcast(nodes)) as along_edges:
         while True:
             for _ in range(STEPS_PER_TABLE):
                 values = _step(values, along_edges, damping)

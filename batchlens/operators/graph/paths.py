@@ -43,17 +43,15 @@ def breadth_first(neighbours: Snapshot, starts: DataFrame) -> DataFrame:
     """
     nowhere = F.lit(None).cast(starts.schema["node"].dataType)
     levels = [materialize(starts.select("node", F.lit(0).alias("hops"), nowhere.alias("via")))]
-    with repeated_lookup(neighbours.frame, ["src"], can_broadcast(neighbours)) as edges_from:
+    is_small = can_broadcast(neighbours)
+    with repeated_lookup(neighbours.frame, ["src"], ["dst"], is_small) as edges_from:
         while levels[-1].rows:
-            frontier = levels[-1].frame.selectExpr("node AS src", "hops")
-            reached = edges_from(frontier).selectExpr(
-                "dst AS node", "hops + 1 AS hops", "src AS via", "false AS seen"
+            reached = (
+                edges_from(levels[-1].frame.selectExpr("node AS src", "hops"))
+                .groupBy("dst")
+                .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(src) AS via"))
+                .withColumnRenamed("dst", "node")
             )
-            level = (
-                reached.unionByName(concatenate(levels[-2:]).frame.selectExpr("*", "true AS seen"))
-                .groupBy("node")
-                .agg(F.expr("min(hops) hops"), F.expr("min(via) via"), F.expr("max(seen) seen"))
-                .where("NOT seen")
-            )
-            levels.append(materialize(level.drop("seen")))
+            seen = concatenate(levels[-2:]).frame
+            levels.append(materialize(reached.join(seen, "node", "left_anti")))
     return concatenate(levels).frame

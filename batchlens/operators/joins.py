@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.session import task_count
+from batchlens.session import cores, task_count
 from batchlens.sources.scratch import Snapshot
 
 # The largest measured, uncompressed size of a table that is broadcast.
@@ -29,8 +29,8 @@ TILE_ROWS = 512
 # holds under a ten-thousandth of the work and is joined whole.
 MAX_SPLIT_KEYS = 10_000
 
-# How many matches per row to allow for when choosing a number of tasks.
-USUAL_MATCHES = 100
+# How many rows to give a task if each may meet hundreds of broadcast rows.
+EXPANDING_ROWS = 10_000
 
 
 def can_broadcast(table: Snapshot) -> bool:
@@ -64,15 +64,19 @@ def lookup(facts: DataFrame, table: Snapshot, key: Sequence[str], how: str = "in
 
 @contextmanager
 def repeated_lookup(
-    facts: DataFrame, key: Sequence[str], broadcast: bool
+    facts: DataFrame, key: Sequence[str], together: Sequence[str], broadcast: bool
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give an iterative job a function that inner-joins the same facts to one table after another.
 
-    The facts are cached. Pass ``broadcast`` if all those tables are known to be small. Otherwise
-    the facts are first salted, shuffled and sorted, so that each step moves only its table.
+    The facts are placed once and cached. Pass ``broadcast`` if all those tables are known to be
+    small: the facts are then placed by ``together``, what each result is grouped by, so no step
+    shuffles. Otherwise they are salted and sorted by the key, and the join moves only the table.
     """
-    hot = None if broadcast else hot_keys(facts, key, LOOKUP_SLICE_ROWS)
-    placed = (facts if broadcast else _sorted_slices(facts, hot, key)).persist()
+    if broadcast:
+        hot, placed = None, facts.repartition(cores(facts.sparkSession), *together).persist()
+    else:
+        hot = hot_keys(facts, key, LOOKUP_SLICE_ROWS)
+        placed = _sorted_slices(facts, hot, key).persist()
 
     def join(table: DataFrame) -> DataFrame:
         if hot is None:
@@ -102,7 +106,7 @@ def broadcast_expansion(
     left: Snapshot, right: Snapshot, key: Sequence[str], together: Sequence[str]
 ) -> DataFrame:
     """Spread the left rows by ``together`` and broadcast the right. Check its size first."""
-    tasks = task_count(left.frame.sparkSession, left.rows * USUAL_MATCHES)
+    tasks = task_count(left.frame.sparkSession, left.rows / EXPANDING_ROWS)
     spread = left.frame.repartition(tasks, *together).sortWithinPartitions(*together)
     return spread.join(F.broadcast(right.frame), list(key))
 

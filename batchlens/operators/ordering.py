@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -25,11 +26,10 @@ def running_totals(frame: DataFrame, order: Sequence[Column | str], **amounts: C
     row per task, are turned into offsets. Rows that tie in ``order`` share a range; fold them into
     a count first if they can be many.
     """
-    tasks = task_count(frame.sparkSession)
     ranged = (
-        frame.repartitionByRange(tasks, *order)
+        frame.repartitionByRange(*order)
         .withColumn("_range", F.spark_partition_id())
-        .repartitionById(tasks, "_range")
+        .repartitionById(task_count(frame.sparkSession), "_range")
     )
     in_order = Window.partitionBy("_range").orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -39,9 +39,10 @@ def running_totals(frame: DataFrame, order: Sequence[Column | str], **amounts: C
     snapshot = materialize(summed, ends=F.to_json(ends))
 
     by_range = {end["_range"]: end for end in json.loads(snapshot.metrics["ends"])}
+    ranges = range(max(by_range, default=0) + 1)
     stored, totals = snapshot.frame, {}
     for name in amounts:
-        sizes = (by_range[index][name] if index in by_range else 0 for index in range(tasks))
+        sizes = (by_range[index][name] if index in by_range else 0 for index in ranges)
         offsets = list(accumulate(sizes, initial=0))
         listed = ", ".join(f"{offset}L" for offset in offsets)
         stored = stored.withColumn(name, F.expr(f"{name} + array({listed})[_range]"))
@@ -55,9 +56,10 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str = "ro
     Only distinct rows are sorted, and the copies of a frequent row are made again by many tasks.
     """
     counted = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
-    ends = running_totals(counted, order, _end=F.col("_copies")).frame
-    runs = ends.withColumn("_start", F.expr("_end - _copies + 1"))
-    return expand_runs(runs, "_start", "_copies", name).select(name, *frame.columns)
+    ends = running_totals(counted, order, _end=F.col("_copies"))
+    runs = ends.frame.withColumn("_start", F.expr("_end - _copies + 1"))
+    numbered = expand_runs(runs, "_start", "_copies", name, total=ends.metrics["_end"])
+    return numbered.select(name, *frame.columns)
 
 
 def split_counts(frame: DataFrame, count: str, most: int) -> DataFrame:
@@ -68,10 +70,16 @@ def split_counts(frame: DataFrame, count: str, most: int) -> DataFrame:
     )
 
 
-def expand_runs(runs: DataFrame, start: str, length: str, name: str) -> DataFrame:
-    """Repeat each row ``length`` times, at least once, with ``name`` counting up from ``start``."""
+def expand_runs(
+    runs: DataFrame, start: str, length: str, name: str, total: float = math.inf
+) -> DataFrame:
+    """Repeat each row ``length`` times, at least once, with ``name`` counting up from ``start``.
+
+    The ``total`` of the lengths, if known, saves starting more tasks than are needed.
+    """
     parts = split_counts(runs, length, EXPANSION_ROWS)
-    spread = parts.repartition(task_count(runs.sparkSession), *parts.columns)
+    tasks = task_count(runs.sparkSession, total / EXPANSION_ROWS)
+    spread = parts.repartition(tasks, *parts.columns)
     first = F.col(start) + F.col("_offset")
     numbers = F.explode(F.sequence(first, first + F.col(length) - 1))
     return spread.withColumn(name, numbers).drop(start, length, "_offset")

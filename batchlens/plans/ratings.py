@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.analytics import affinity, holdout, recommend
+from batchlens.analytics import affinity, holdout, item_scores
 from batchlens.analytics.recommender import Recommender
 from batchlens.incremental.ratings import CooccurrenceCounts, LatestRatings
 from batchlens.incremental.store import backfill, batches_at_random, batches_in_order
@@ -19,33 +19,33 @@ from batchlens.sources.tables import load_table
 
 def user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ratings as one sorted list."""
-    return recommend.user_vectors(_ratings(spark, data_dir))
+    return item_scores.user_vectors(_ratings(spark, data_dir))
 
 
 def item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid ratings, laid out by item."""
-    return recommend.item_ratings(_ratings(spark, data_dir))
+    return item_scores.item_ratings(_ratings(spark, data_dir))
 
 
 def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users rated each pair of items."""
-    return recommend.item_cooccurrence(_ratings(spark, data_dir))
+    return item_scores.item_cooccurrence(_ratings(spark, data_dir))
 
 
 def partial_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rating adds to the user's score for each item, before any summing."""
     rated = materialize(best_ratings(_ratings(spark, data_dir)))
-    return recommend.partial_scores(materialize(recommend.count_cooccurrence(rated)), rated)
+    return item_scores.partial_scores(materialize(item_scores.count_cooccurrence(rated)), rated)
 
 
 def total_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's score for every item that goes with one of theirs, their own included."""
-    return recommend.total_scores(partial_scores(spark, data_dir))
+    return item_scores.total_scores(partial_scores(spark, data_dir))
 
 
 def exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's scores for the items they have not rated."""
-    return recommend.exclude_seen(total_scores(spark, data_dir), _ratings(spark, data_dir))
+    return item_scores.exclude_seen(total_scores(spark, data_dir), _ratings(spark, data_dir))
 
 
 def rank_unseen_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ DEFAULT_SETTINGS = {
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-ROWS_PER_TASK = 1_000_000
 
 
 def build_session(
@@ -40,21 +39,22 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def task_count(spark: SparkSession, rows: float | None = None) -> int:
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def task_count(spark: SparkSession, enough: float = math.inf) -> int:
     """How many tasks to ask for where a stage makes far more rows than it reads.
 
     Adaptive execution sizes a stage by its input, which would leave such a stage with too few
-    tasks. The answer lies between the number of cores and the configured shuffle partitions; if
-    the number of ``rows`` to be made is known, it is no larger than they need.
+    tasks. The answer is the configured number of shuffle partitions, or what the caller knows to be
+    ``enough`` if that is less, but at least one task per core.
     """
-    cores = spark.sparkContext.defaultParallelism
-    most = max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-    if rows is None:
-        return most
-    return min(most, max(cores, math.ceil(rows / ROWS_PER_TASK)))
+    return max(cores(spark), math.ceil(min(enough, int(spark.conf.get(SHUFFLE_PARTITIONS)))))
 
 
 def across_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread rows that are costly to process, if their files are too small to occupy every core."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    wanted = cores(scan.sparkSession)
+    return scan if scan.rdd.getNumPartitions() >= wanted else scan.repartition(wanted, key)

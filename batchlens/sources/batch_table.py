@@ -22,13 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from batchlens.session import task_count
+from batchlens.session import cores
 from batchlens.sources.filesystem import Location
 from batchlens.sources.scratch import materialize
 
 # A write to more partitions than this is shuffled first, lest every task leave a file in each.
 MOST_FILES_PER_TASK = 8
 
+# Buckets let a small batch skip part of a table. Many tasks can read or write each one.
+MAX_BUCKETS = 256
+
 _PART = "part"
 
 
@@ -68,11 +71,12 @@ class BatchTable:
     def hashed(cls, spark: SparkSession, path: str, schema: str, key: str) -> BatchTable:
         """A table with no natural partition, such as a day, in buckets by the ``key`` columns.
 
-        A new table gets as many buckets as the session has shuffle partitions, and keeps them.
+        A new table gets a bucket per core of the cluster, up to a limit, and keeps that number.
         """
         if Location(spark, f"{path}/commits").json_names():
             return cls(spark, path, schema, cls.open(spark, path).partition)
-        return cls(spark, path, schema, f"pmod(xxhash64({key}), {task_count(spark)})")
+        buckets = min(cores(spark), MAX_BUCKETS)
+        return cls(spark, path, schema, f"pmod(xxhash64({key}), {buckets})")
 
     def batches(self) -> list[str]:
         """The ids of the batches applied so far, oldest first."""
@@ -87,6 +91,15 @@ class BatchTable:
         commit = self._load(self._commit_files()[batch_id])
         return sorted({*commit.written, *commit.emptied})
 
+    def share_written_by(self, batch_id: str) -> float:
+        """The share of the bytes in the partitions a batch wrote to that came from that batch."""
+        commit = self._load(self._commit_files()[batch_id])
+        written, total = (
+            sum((self._data / name).size() for part in commit.written for name in folders[part])
+            for folders in (commit.written, commit.folders)
+        )
+        return written / total if total else 1.0
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
         return self._scan(self._latest().folders, partitions)

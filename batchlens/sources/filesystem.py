@@ -35,6 +35,10 @@ class Location:
         """The sorted names of the files published in this folder."""
         return [name for name in self.names() if name.endswith(".json")]
 
+    def size(self) -> int:
+        """The bytes in all files below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def contains(self, other: Location) -> bool:
         """Whether ``other`` is this path or lies below it."""
         return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")

@@ -15,7 +15,8 @@ ONCE = None
 
 def watch_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """A stream of ``(file_name, arrived_at, line)``, taking up to ``max_files`` files per batch."""
-    reader = spark.readStream
+    # By default Spark would pass over a file that is a week older than the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return describe_lines(reader.text(folder))

@@ -88,6 +88,15 @@ def test_singular_values_of_odd_matrices(spark, cells):
     assert values == pytest.approx(exact_singular_values(cells), rel=0.01, abs=1e-9)
 
 
+@pytest.mark.usefixtures("everything_is_large")
+def test_a_few_singular_values_just_above_very_many_equal_ones(spark):
+    diagonal = spark.range(20_000).selectExpr(
+        "id AS row_idx", "id AS col_idx", "if(id < 3, 1.05D, 1D) AS cell_value"
+    )
+    values = [value for _, value in rows(top_singular_values(diagonal))]
+    assert values == pytest.approx([1.05, 1.05, 1.05, 1, 1], rel=0.01)
+
+
 def test_unique_visitors_cover_every_page_and_period(spark, data_dir):
     exact_sql = f"""
         SELECT page, coalesce(day::VARCHAR, 'all'), count(DISTINCT remote_addr)

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from batchlens import cli
-from batchlens.analytics import recommend
+from batchlens.analytics import item_scores
 from batchlens.jobs import JOBS
 from tests.helpers import read_text, rows, write_files
 from tests.odd_tables import archive_page, log_line, net_line, pos_line
@@ -331,7 +331,7 @@ def test_recommender_chain_resumes_at_the_failed_stage(run, given, tmp_path, out
     assert run("recommend-top-items", stale, out, "--top-n", 2) == 0
     folder = given(ratings=RATING_LINES)
     with monkeypatch.context() as patch:
-        patch.setattr(recommend, "count_cooccurrence", broken)
+        patch.setattr(item_scores, "count_cooccurrence", broken)
         assert run("recommend-top-items", folder, out, "--top-n", 2) == 1
 
     given(ratings=["the first stage is stored and must not run again"])

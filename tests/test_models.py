@@ -57,6 +57,13 @@ def test_taste_model_learns_what_biases_cannot(spark):
     assert rmse(rating - predicted for _, _, rating, predicted in found) < 0.5
 
 
+@pytest.mark.parametrize("outlier", [3.0, 1e15, 1e308])
+def test_taste_model_copes_with_any_finite_rating(spark, outlier):
+    rated = frame(spark, RATED, [(1, 1, outlier), (1, 2, 3.0), (2, 1, outlier)])
+    found = rows(TasteModel.fit(rated, sweeps=1).predict(rated))
+    assert all(3.0 <= predicted <= outlier for *_, predicted in found)
+
+
 def test_taste_model_without_training_predicts_nothing(spark, tmp_path):
     TasteModel.fit(frame(spark, RATED, []), sweeps=1).save(str(tmp_path / "model"))
     model = TasteModel.load(spark, str(tmp_path / "model"))

@@ -79,10 +79,14 @@ def test_salted_lookup_equals_a_plain_join(spark, how):
     assert rows(salted) == rows(facts.join(table, "key", how))
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_running_totals_do_not_depend_on_the_partitioning(spark, partitions):
+@pytest.mark.parametrize("ranges", [1, 9])
+def test_running_totals_do_not_depend_on_the_number_of_ranges(spark, ranges):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", ranges)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
     amounts = [(n, n % 7 - 3) for n in range(500)]
-    table = frame(spark, "n int, amount int", amounts).repartition(partitions)
+    table = frame(session, "n int, amount int", amounts)
     totals = running_totals(table, [F.desc("n")], total=F.col("amount"))
     expected = list(accumulate(amount for _, amount in reversed(amounts)))
     assert [total for *_, total in reversed(rows(totals.frame))] == expected

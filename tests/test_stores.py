@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from batchlens.incremental import mail, ratings, text, tower, web
-from batchlens.incremental.store import batches_at_random, batches_in_order
+from batchlens.incremental.store import backfill, batches_at_random, batches_in_order
 from batchlens.plans import mail_sql, ratings_sql, text_sql, tower_sql, web_sql
+from batchlens.sources import batch_table
 from batchlens.sources.batch_table import BatchTable
 from batchlens.sources.filesystem import Location
 from batchlens.sources.tables import load_table
@@ -122,6 +124,31 @@ def test_late_ping_corrects_its_gaps_and_rewrites_only_its_day(spark, tmp_path):
     assert store.read().count() == 3
 
 
+@pytest.mark.parametrize(
+    ("kind", "options", "table", "sql"),
+    [s for s in STORES if s[0] in (tower.DailyDwell, web.DailyPageViews, web.HourlyPageKpis)],
+    ids=["dwell", "page views", "hourly"],
+)
+@pytest.mark.usefixtures("everything_is_large")
+def test_small_batches_derive_only_their_own_keys_again(
+    spark, odd_dir, tmp_path, monkeypatch, kind, options, table, sql
+):
+    monkeypatch.setattr("batchlens.incremental.store.SMALL_BATCH_SHARE", 0.99)
+    history = load_table(spark, odd_dir, table)
+    store = kind(spark, str(tmp_path), **options)
+    assert_same(backfill(store, history, batches_at_random(history, 2), 2), run_sql(odd_dir, sql))
+
+
+def test_a_file_that_was_written_years_ago_is_not_too_late(spark, tmp_path):
+    store = text.WordCounts(spark, str(tmp_path / "store"))
+    inbox = write_files(tmp_path / "inbox", recent=["a"])
+    keep_current(store, watch_lines(spark, inbox), ONCE).awaitTermination()
+    write_files(tmp_path / "inbox", old=["a"])
+    os.utime(f"{inbox}/old", (1e9, 1e9))
+    keep_current(store, watch_lines(spark, inbox), ONCE).awaitTermination()
+    assert rows(store.read()) == [("a", 2)]
+
+
 def test_a_store_refuses_a_batch_under_other_rules(spark, tmp_path):
     pings = lines_of(spark, pos_line("u", "A", "2015-01-01 08:00:00"), file_name="pos")
     tower.DailyDwell(spark, str(tmp_path)).load("a", pings)
@@ -167,12 +194,11 @@ def test_batch_table_keeps_untouched_partitions_and_lists_replaced_ones(spark, t
     assert Location(spark, str(tmp_path)).contains(Location(spark, unused))
 
 
-def test_hashed_table_keeps_its_buckets_when_the_cluster_grows(spark, tmp_path):
-    larger = spark.newSession()
-    larger.conf.set("spark.sql.shuffle.partitions", "11")
-    for number, session in enumerate([spark, larger]):
-        counts = text.WordCounts(session, str(tmp_path))
-        counts.load(str(number), lines_of(session, "a b c d e"))
+def test_hashed_table_keeps_the_buckets_it_began_with(spark, tmp_path, monkeypatch):
+    for most in (2, 3):
+        monkeypatch.setattr(batch_table, "MAX_BUCKETS", most)
+        counts = text.WordCounts(spark, str(tmp_path))
+        counts.load(str(most), lines_of(spark, "a b c d e"))
     assert rows(counts.read()) == [(word, 2) for word in "abcde"]
     with pytest.raises(ValueError, match="the table is"):
         BatchTable(spark, f"{tmp_path}/counts", "word string, n bigint", "n").read()
