@@ -10,7 +10,6 @@ from batchlens.operators.graph.paths import transitive_closure
 from batchlens.operators.joins import expanding_join
 from batchlens.operators.ordering import split_counts
 from batchlens.operators.pairs import shared_groups
-from batchlens.operators.projection import both_ways
 from batchlens.sources.scratch import materialize
 
 # Identical links travel through the join as one row for up to this many copies.
@@ -46,5 +45,4 @@ def ancestors(links: DataFrame) -> DataFrame:
 def families(links: DataFrame) -> DataFrame:
     """``(person, family, members)``: all whom links connect, named after the smallest name."""
     edges = links.selectExpr("child AS src", "parent AS dst", "1L AS weight")
-    components = connected_components(materialize(both_ways(edges, "src", "dst").distinct()))
-    return name_groups(components).toDF("person", "family", "members")
+    return name_groups(connected_components(edges)).toDF("person", "family", "members")

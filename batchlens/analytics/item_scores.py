@@ -12,14 +12,10 @@ from pyspark.sql import functions as F
 
 from batchlens.operators.joins import broadcast_expansion, tiled_join
 from batchlens.operators.lists import sorted_lists
-from batchlens.operators.pairs import all_pair_counts
+from batchlens.operators.pairs import all_pair_counts, can_broadcast_pairs
 from batchlens.operators.ranking import top_k
 from batchlens.sources.scratch import Snapshot, materialize
 
-# Item pairs up to this measured size are broadcast. The limit is generous because that spares
-# shuffling the products, which outnumber the ratings by hundreds to one.
-BROADCAST_PAIRS_BYTES = 192 * 2**20
-
 
 def user_vectors(ratings: DataFrame) -> DataFrame:
     """``(user_id, rated_items)`` with every ``(item_id, rating)`` of the user, sorted."""
@@ -60,7 +56,7 @@ def join_pairs(pairs: Snapshot, rated: Snapshot) -> DataFrame:
     """
     onward = pairs.rename(item_id="rated_id", other_id="item_id")
     own = rated.rename(item_id="rated_id")
-    if pairs.bytes <= BROADCAST_PAIRS_BYTES:
+    if can_broadcast_pairs(pairs):
         return broadcast_expansion(own, onward, ["rated_id"], together=["user_id"])
     return tiled_join(own.frame, onward.frame, ["rated_id"])
 

@@ -1,14 +1,16 @@
 """Exact top-n recommendations without scoring every item for every user.
 
 An item that a third of all users rated goes with the whole catalogue, so summing all products would
-take users times items. When some item has that many partners, only each item's strongest partners
-are summed at first. What the others could add is bounded by the last one kept, which for nearly
-every user proves that the best items are among a few contenders; those are then scored in full.
-Any user for whom the proof fails has all their scores worked out. Nothing is approximated.
+take users times items. When the products are many, only each item's strongest partners are summed.
+What the others could add is bounded by the last one kept, which for most users proves that the best
+items are among a few contenders; those are then scored in full. The other users are tried again
+with more partners, and any still left have all their scores worked out. Nothing is approximated.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,11 +25,18 @@ from batchlens.analytics.item_scores import (
 from batchlens.operators.joins import expanding_join, lookup
 from batchlens.operators.pairs import PairCounts
 from batchlens.operators.ranking import top_k
+from batchlens.operators.sets import union_all
 from batchlens.records.ratings import best_ratings
 from batchlens.sources.scratch import Snapshot, materialize
 
-# How many partners per item are summed at first. With at most twice as many, all are.
-HEAD_PARTNERS = 400
+# How many partners per item are summed in the first attempt and in the second.
+HEAD_PARTNERS = (50, 400)
+
+# Up to this many products are simply summed.
+DIRECT_PRODUCTS = 60_000_000
+
+# For a user of more items than this, too many contenders would be left for the bound to pay.
+MOST_BOUNDED_ITEMS = 400
 
 
 def recommend(ratings: DataFrame, top_n: int | None = None) -> DataFrame:
@@ -55,15 +64,17 @@ class Recommender:
 
     def ranked(self, top_n: int | None = None) -> DataFrame:
         """``(user_id, item_id, score, rank)`` of each user's ``top_n`` best new items, or all."""
-        if top_n is None or top_n >= HEAD_PARTNERS or not self._has_long_lists():
-            return rank_scores(self._all_scores(self._rated), top_n)
-        contenders = materialize(self._contenders(top_n))
-        proven = materialize(contenders.frame.select("user_id").distinct())
-        unproven = materialize(lookup(self._rated.frame, proven, ["user_id"], "left_anti"))
-        scores = total_scores(self._terms(contenders))
-        if unproven.rows:
-            scores = scores.unionByName(self._all_scores(unproven))
-        return rank_scores(scores, top_n)
+        pending, scores = self._rated, []
+        for head in HEAD_PARTNERS:
+            if top_n is None or top_n >= head or not self._is_worth_bounding(pending, head):
+                continue
+            contenders = materialize(self._contenders(pending, top_n, head))
+            inexact = contenders.where("NOT is_exact").select("user_id", "item_id")
+            scores.append(total_scores(self._terms(inexact)))
+            scores.append(contenders.frame.where("is_exact").drop("is_exact"))
+            proven = materialize(contenders.frame.select("user_id").distinct())
+            pending = materialize(lookup(pending.frame, proven, ["user_id"], "left_anti"))
+        return rank_scores(union_all([*scores, self._all_scores(pending)]), top_n)
 
     def explained(self, top_n: int = 3) -> DataFrame:
         """The best items, each with the rated item that added most to its score, and how much."""
@@ -76,10 +87,18 @@ class Recommender:
             .selectExpr(*offer, "largest.rated_id AS because_id", "largest.partial")
         )
 
-    def _has_long_lists(self) -> bool:
-        lengths = self._counts.listed.frame.groupBy("member").count()
-        long = lengths.where(F.col("count") > 2 * HEAD_PARTNERS)
-        return self._counts.in_hubs is not None or not long.isEmpty()
+    def _is_worth_bounding(self, rated: Snapshot, head: int) -> bool:
+        products = rated.rows * self._partners_per_rating
+        if self._counts.in_hubs is not None:
+            products += rated.frame.select("user_id").distinct().count() * self._counts.in_hubs.rows
+        return products > max(DIRECT_PRODUCTS, 2 * head * rated.rows)
+
+    @cached_property
+    def _partners_per_rating(self) -> float:
+        items = self._counts.listed.frame.groupBy("member").agg(
+            F.expr("double(count(*)) AS partners"), F.max("shared").alias("raters")
+        )
+        return items.selectExpr("sum(partners * raters) / sum(raters)").first()[0] or 0.0
 
     def _all_scores(self, rated: Snapshot) -> DataFrame:
         """Every unrated candidate's score.
@@ -111,19 +130,22 @@ class Recommender:
             .withColumnsRenamed({"member": "rated_id", "other": "item_id"})
         )
 
-    def _heads(self) -> Snapshot:
-        """Each item paired with itself and its strongest partners, as ``(item_id, other_id, n)``.
+    def _heads(self, rated: Snapshot, head: int) -> Snapshot:
+        """Each rated item with itself and its strongest partners, as ``(item_id, other_id, n)``.
 
         Any partner left out has an ``n`` below ``cut``, or equal with an id above ``cut_id``.
         """
-        items = self._rated.frame.selectExpr("item_id AS member").distinct()
-        seekers = items.selectExpr("member", f"{HEAD_PARTNERS} AS depth", "0 AS cost")
+        items = materialize(rated.frame.selectExpr("item_id AS member").distinct())
+        catalogue = self._rated.frame.selectExpr("item_id AS member").distinct()
+        depths = catalogue.join(items.frame.withColumn("depth", F.lit(head)), "member", "left")
+        seekers = depths.selectExpr("member", "coalesce(depth, 0) AS depth", "0 AS cost")
         partners = self._counts.best_partners(seekers)
-        strongest = top_k(partners, ["member"], [F.desc("shared"), "other"], HEAD_PARTNERS)
-        itself = items.selectExpr("member", "member AS other", "0L AS shared", "0L AS rank")
+        ranked = top_k(partners, ["member"], [F.desc("shared"), "other"], head)
+        strongest = ranked.join(items.frame, "member", "left_semi")
+        itself = items.frame.selectExpr("member", "member AS other", "0L AS shared", "0L AS rank")
 
         def of_last(name: str) -> Column:
-            at_cut = F.when(F.col("rank") == HEAD_PARTNERS, F.col(name))
+            at_cut = F.when(F.col("rank") == head, F.col(name))
             return F.max(at_cut).over(Window.partitionBy("member"))
 
         heads = strongest.unionByName(itself).select(
@@ -135,16 +157,15 @@ class Recommender:
         )
         return materialize(heads)
 
-    def _contenders(self, top_n: int) -> DataFrame:
-        """``(user_id, item_id)`` rows that surely hold a user's best, where that can be proven.
+    def _contenders(self, rated: Snapshot, top_n: int, head: int) -> DataFrame:
+        """``(user_id, item_id, score, is_exact)`` that hold a user's best, where that is proven.
 
         An item's ``low`` score lacks at most the user's ``slack``, the sum of rating times cut over
         their items, less the part ``covered`` by those in whose heads it was found. The ``bar`` is
-        the ``top_n``-th low score. The bound fails for a rating that is not positive, and is not
-        worth having for a user of very many items.
+        the ``top_n``-th low score. The bound fails for a rating that is not positive.
         """
         sums = (
-            join_pairs(self._heads(), self._rated)
+            join_pairs(self._heads(rated, head), rated)
             .withColumn("is_own", F.expr("rated_id = item_id"))
             .groupBy("user_id", "item_id")
             .agg(
@@ -171,7 +192,7 @@ class Recommender:
         beats_unlisted = "slack = 0 OR bar > slack OR (bar = slack AND bar_id <= last_cut_id)"
         may_pass_bar = "slack > covered AND low + slack - covered >= bar - 1e-9 * abs(bar)"
         return (
-            bounded.where(f"bound_holds AND items <= {HEAD_PARTNERS} AND ({beats_unlisted})")
+            bounded.where(f"bound_holds AND items <= {MOST_BOUNDED_ITEMS} AND ({beats_unlisted})")
             .where(f"NOT is_seen AND (place <= {top_n} OR ({may_pass_bar}))")
-            .select("user_id", "item_id")
+            .selectExpr("user_id", "item_id", "low AS score", "slack = covered AS is_exact")
         )

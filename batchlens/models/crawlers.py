@@ -1,7 +1,9 @@
 """Telling automated clients from people, without hand-made labels.
 
 Honest crawlers say what they are in their agent string. They label a classifier that sees only
-behaviour, so it also recognises the crawlers that pose as browsers.
+behaviour, so it also recognises the crawlers that pose as browsers. It sees only shares of requests
+and nothing that grows with their number, or it would take a proxy with many people behind it for a
+crawler.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ NO_REFERER = '"-"'
 # with two requests does not look extreme.
 PRIOR_REQUESTS = 20
 
-_BEHAVIOURS = ("unreferred", "assets", "pages")
+_BEHAVIOURS = ("unreferred", "assets", "failed")
 
 
 def client_behaviour(log: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def client_behaviour(log: DataFrame) -> DataFrame:
             F.count_if(whole_agent.rlike(DECLARED_AGENT)).alias("declared"),
             F.count_if(F.col("http_referer") == NO_REFERER).alias("unreferred"),
             F.count_if(F.col("page").rlike(ASSET_PAGE)).alias("assets"),
-            F.count_distinct("page").alias("pages"),
+            F.count_if(~F.col("valid")).alias("failed"),
         )
     )
 
@@ -87,7 +89,7 @@ def human_page_views(log: DataFrame, clients: DataFrame) -> DataFrame:
 def _learned_probability(clients: Snapshot) -> Column:
     """Logistic regression of ``declared`` on behaviour, with both classes weighing the same."""
     padded_requests = F.col("requests") + PRIOR_REQUESTS
-    features = [F.log("requests")] + [
+    features = [
         (F.col(name) + PRIOR_REQUESTS * clients.metrics[name]) / padded_requests
         for name in _BEHAVIOURS
     ]

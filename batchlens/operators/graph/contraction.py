@@ -1,17 +1,19 @@
 """Groups of nodes, found by merging each node with a partner and repeating on the smaller graph.
 
-Edges are ``(src, dst, weight)`` and are given in both directions. Every level shrinks the graph by
-a constant factor, so the levels are few whatever its diameter and later ones cost almost nothing.
+Edges are ``(src, dst, weight)``. Every level shrinks the graph by a constant factor, so the levels
+are few whatever its diameter, and later ones cost almost nothing.
+Both ends of an edge rate it the same, so following the chosen partners always ends in a pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.operators.joins import can_broadcast, lookup
+from batchlens.operators.projection import both_ways
 from batchlens.sources.scratch import Snapshot, materialize
 
 # How many pointers are followed in one job when that takes no shuffle.
@@ -21,20 +23,24 @@ BROADCAST_HOPS = 8
 SETTLED_SHARE = 0.01
 
 
-def connected_components(edges: Snapshot) -> DataFrame:
-    """``(node, label)``, with equal labels for nodes that any chain of edges connects."""
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, label)``, with equal labels for nodes that edges connect in either direction."""
+    graph = materialize(edges.distinct())
     levels: list[Snapshot] = []
-    while edges.rows or not levels:
-        at_random = F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst"), F.lit(len(levels)))
-        best = _best_edges(edges.frame, F.when(F.col("src") != F.col("dst"), at_random))
-        levels.append(_roots(materialize(best.selectExpr("src AS node", "dst AS label"))))
-        edges = materialize(_contract(edges.frame, levels[-1]).where("src <> dst"))
+    while graph.rows or not levels:
+        at_random = f"xxhash64(least(src, dst), greatest(src, dst), {len(levels)})"
+        partner = F.expr(f"coalesce(max_by(dst, {at_random}) FILTER (WHERE src <> dst), src)")
+        partners = both_ways(graph.frame, "src", "dst").groupBy("src").agg(partner)
+        levels.append(_roots(materialize(partners.toDF("node", "label"))))
+        graph = materialize(_contract(graph.frame, levels[-1]).where("src <> dst"))
     return _compose(levels)
 
 
 def dense_circles(edges: DataFrame, min_share: float) -> DataFrame:
     """``(node, label)``, with equal labels for nodes whose weight mostly stays among them.
 
+    Each edge must be given in both directions.
+
     A group joins the one it is most strongly tied to for their sizes, provided that the tie is at
     least ``min_share`` of its own weight and more than chance would give. Unlike modularity alone,
     that rule does not lump circles together as the graph grows. Last, each node moves to the circle
@@ -71,21 +77,17 @@ def name_groups(labels: DataFrame) -> DataFrame:
     return lookup(labels, materialize(groups), ["label"]).drop("label")
 
 
-def _best_edges(edges: DataFrame, strength: Column) -> DataFrame:
-    """Each node's strongest edge. With a symmetric strength the choices form no cycle of three."""
-    others = [name for name in edges.columns if name not in ("src", "dst")]
-    best = F.max(F.struct(strength.alias("strength"), "dst", *others))
-    return edges.groupBy("src").agg(best.alias("best")).select("src", "best.*")
-
-
 def _circle_partners(graph: DataFrame, min_share: float) -> DataFrame:
+    """``(node, label)``: each group's strongest partner, or itself if that tie is too weak."""
     volumes = materialize(
         graph.groupBy("src").agg(F.sum("weight").cast("double").alias("volume")),
         total=F.sum("volume"),
     )
     of_dst = volumes.rename(src="dst", volume="dst_volume")
     ties = lookup(lookup(graph, volumes, ["src"]), of_dst, ["dst"])
-    best = _best_edges(ties, F.expr("if(src <> dst, weight / sqrt(volume * dst_volume), NULL)"))
+    strength = "if(src <> dst, weight / sqrt(volume * dst_volume), NULL)"
+    strongest = F.expr(f"max(struct({strength}, dst, weight, volume, dst_volume)) AS tie")
+    best = ties.groupBy("src").agg(strongest).select("src", "tie.*")
     by_chance = F.col("dst_volume") / F.lit(volumes.metrics["total"])
     joins = F.col("weight") / F.col("volume") > F.greatest(by_chance, F.lit(min_share))
     label = F.when(joins, F.col("dst")).otherwise(F.col("src"))

@@ -16,7 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.operators.joins import can_broadcast, lookup, repeated_lookup
+from batchlens.operators.graph.numbering import by_name, by_number, number_nodes
+from batchlens.operators.joins import can_broadcast, repeated_lookup
 from batchlens.sources.scratch import Snapshot, materialize
 
 STEPS_PER_TABLE = 3
@@ -35,7 +36,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     if not nodes.rows:
         return nodes.frame.selectExpr("node", "0D AS score")
 
-    values, stored, steps = nodes.frame.selectExpr("node", "1D AS x", "0D AS last_x"), None, 0
+    values = nodes.frame.selectExpr("number AS node", "1D AS x", "0D AS last_x")
+    stored, steps = None, 0
     with repeated_lookup(shares, ["node"], ["dst"], can_broadcast(nodes)) as along_edges:
         while True:
             for _ in range(STEPS_PER_TABLE):
@@ -47,7 +49,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
             low, high = min(stored.metrics["low"], 0), max(stored.metrics["high"], 0)
             if 2 * (high - low) <= tolerance * (1 - 2 * high):
                 score = F.col("x") / stored.metrics["total"]
-                return stored.frame.select("node", score.alias("score"))
+                return by_name(stored.frame.select("node", score.alias("score")), nodes)
             values = stored.frame
             if steps == EXTRAPOLATE_AFTER_STEPS:
                 decay = damping**2
@@ -55,12 +57,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
 
 
 def _transition_shares(edges: DataFrame) -> tuple[Snapshot, DataFrame]:
-    """The nodes, and ``(node, dst, share)`` with an empty loop that carries each node along."""
-    outgoing = edges.selectExpr("src AS node", "dst", "double(weight) AS weight")
-    ends = outgoing.drop("dst").unionByName(edges.selectExpr("dst AS node", "0D AS weight"))
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("total")))
-    shares = lookup(outgoing, nodes, ["node"]).selectExpr("node", "dst", "weight / total AS share")
-    loops = nodes.frame.selectExpr("node", "node AS dst", "0D AS share")
+    """The numbered nodes, and ``(node, dst, share)`` with an empty loop to carry each along."""
+    ends = edges.selectExpr("stack(2, src, double(weight), dst, 0D) AS (node, weight)")
+    nodes = number_nodes(ends.groupBy("node").agg(F.sum("weight").alias("total")))
+    shares = by_number(edges, nodes).selectExpr("src AS node", "dst", "weight / total AS share")
+    loops = nodes.frame.selectExpr("number AS node", "number AS dst", "0D AS share")
     return nodes, materialize(shares.unionByName(loops)).frame
 
 

@@ -18,6 +18,14 @@ HUB_MEMBERS = 2_000
 # A member's hubs are the bits of one integer. Further large groups are counted like small ones.
 MAX_HUBS = 63
 
+# A table of pairs is broadcast up to this measured size. The limit is generous because the rows it
+# is joined to, which then need no shuffle, outnumber the memberships by tens or hundreds to one.
+BROADCAST_PAIRS_BYTES = 160 * 2**20
+
+
+def can_broadcast_pairs(pairs: Snapshot) -> bool:
+    return pairs.bytes <= BROADCAST_PAIRS_BYTES
+
 
 def shared_groups(memberships: Snapshot, diagonal: bool = False) -> DataFrame:
     """``(member, other, shared)`` for each ``member < other`` with a group in common.
@@ -63,8 +71,11 @@ class PairCounts:
 
     def add_to(self, pairs: DataFrame) -> DataFrame:
         """Add ``shared`` to rows of ``(member, other)``; it is 0 for members that never meet."""
-        counted = lookup(pairs, self.listed, ["member", "other"], "left").fillna(0, "shared")
-        return self._add_hubs(counted)
+        if can_broadcast_pairs(self.listed):
+            counted = pairs.join(F.broadcast(self.listed.frame), ["member", "other"], "left")
+        else:
+            counted = lookup(pairs, self.listed, ["member", "other"], "left")
+        return self._add_hubs(counted.fillna(0, "shared"))
 
     def best_partners(self, members: DataFrame) -> DataFrame:
         """``(member, other, shared)`` for enough pairs to hold each member's best partners.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from batchlens.analytics import family, item_scores, matrix, recommender, text
+from batchlens.analytics import family, matrix, recommender, text
 from batchlens.operators import joins, lists, ordering, pairs
 from batchlens.sources import batch_table
 from batchlens.sources.tables import SCHEMAS, table_path
@@ -71,8 +71,9 @@ def shrink_size_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(pairs, "MAX_HUBS", 4)
     monkeypatch.setattr(family, "COPIES_PER_ROW", 2)
     monkeypatch.setattr(matrix, "ZERO_FILL_COLUMNS", 2)
-    monkeypatch.setattr(item_scores, "BROADCAST_PAIRS_BYTES", -1)
-    monkeypatch.setattr(recommender, "HEAD_PARTNERS", 11)
+    monkeypatch.setattr(pairs, "BROADCAST_PAIRS_BYTES", -1)
+    monkeypatch.setattr(recommender, "HEAD_PARTNERS", (4, 11))
+    monkeypatch.setattr(recommender.Recommender, "_is_worth_bounding", lambda *_: True)
     monkeypatch.setattr(text, "POSTING_SEGMENT_BITS", 1)
 
 

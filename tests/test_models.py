@@ -195,5 +195,7 @@ def test_crawler_posing_as_a_browser_is_found_and_a_busy_proxy_is_not(spark):
 def test_few_sample_clients_are_crawlers_and_none_without_examples(spark, data_root, odd_dir):
     found = rows(web.crawler_detection(spark, str(data_root / "sf0.1")))
     declared, flagged = (sum(row[place] for row in found) for place in (2, 4))
-    assert declared < flagged < 0.01 * len(found)
+    assert declared < flagged < 0.002 * len(found)
+    proxy = max(found, key=lambda row: row[1])
+    assert not proxy[4]
     assert web.crawler_detection(spark, odd_dir).where("is_crawler").isEmpty()

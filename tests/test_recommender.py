@@ -10,6 +10,7 @@ import pytest
 from batchlens.analytics import recommender
 from batchlens.analytics.recommender import Recommender, recommend
 from batchlens.operators import pairs
+from batchlens.sources.scratch import materialize
 from tests.helpers import frame, rows
 
 RATED = "user_id bigint, item_id bigint, rating double"
@@ -48,7 +49,8 @@ def made_up_ratings(seed: int, slope: float, values: list[float], collectors: in
 
 @pytest.fixture(autouse=True)
 def short_heads(monkeypatch):
-    monkeypatch.setattr(recommender, "HEAD_PARTNERS", 12)
+    monkeypatch.setattr(recommender, "HEAD_PARTNERS", (5, 12))
+    monkeypatch.setattr(Recommender, "_is_worth_bounding", lambda *_: True)
     monkeypatch.setattr(pairs, "HUB_MEMBERS", 40)
 
 
@@ -70,7 +72,8 @@ def test_pruned_lists_equal_brute_force(spark, slope, values, collectors):
 def test_an_item_everyone_rated_leaves_only_a_few_contenders_per_user(spark):
     users = 2000
     ratings = [(user, item, 4.0) for user in range(users) for item in (-1, user)]
-    contenders = Recommender.of(frame(spark, RATED, ratings))._contenders(3)
+    rated = materialize(frame(spark, RATED, ratings))
+    contenders = Recommender(rated)._contenders(rated, top_n=3, head=12)
     assert contenders.count() == 3 * users
 
 
