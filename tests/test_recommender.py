@@ -47,7 +47,7 @@ def made_up_ratings(seed: int, slope: float, values: list[float], collectors: in
     ]
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture
 def short_heads(monkeypatch):
     monkeypatch.setattr(recommender, "HEAD_PARTNERS", (5, 12))
     monkeypatch.setattr(Recommender, "_is_worth_bounding", lambda *_: True)
@@ -64,6 +64,7 @@ def short_heads(monkeypatch):
         pytest.param(1.0, [-1.0, 3.0, 4.5], 3, id="several collectors"),
     ],
 )
+@pytest.mark.usefixtures("short_heads")
 def test_pruned_lists_equal_brute_force(spark, slope, values, collectors):
     ratings = made_up_ratings(len(values), slope, values, collectors)
     assert rows(recommend(frame(spark, RATED, ratings), 3)) == brute_force(ratings, 3)
@@ -77,6 +78,15 @@ def test_an_item_everyone_rated_leaves_only_a_few_contenders_per_user(spark):
     assert contenders.count() == 3 * users
 
 
+def test_a_catalogue_that_all_goes_with_one_item_needs_no_billion_scores(spark):
+    users = 40_000
+    ratings = spark.range(users).selectExpr(
+        "id AS user_id", "explode(array(-1L, id)) AS item_id", "4D AS rating"
+    )
+    offers = recommend(ratings, 2).groupBy("item_id", "score").count()
+    assert rows(offers) == [(0, 4.0, users - 1), (1, 4.0, users - 1), (2, 4.0, 2)]
+
+
 def test_half_a_point_decides_the_order(spark):
     ratings = [(1, 1, 10.0), (1, 2, 10.5), (2, 1, 1.0), (2, 3, 1.0), (3, 2, 1.0), (3, 4, 1.0)]
     ranked = recommend(frame(spark, RATED, ratings)).where("user_id = 1")
