@@ -8,13 +8,14 @@ Both ends of an edge rate it the same, so following the chosen partners always e
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.operators.joins import can_broadcast, lookup
 from batchlens.operators.projection import both_ways
-from batchlens.sources.scratch import Snapshot, materialize
+from batchlens.sources.scratch import Snapshot, is_cheap_to_rerun, materialize
 
 # How many pointers are followed in one job when that takes no shuffle.
 BROADCAST_HOPS = 8
@@ -25,15 +26,18 @@ SETTLED_SHARE = 0.01
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, label)``, with equal labels for nodes that edges connect in either direction."""
-    graph = materialize(edges.distinct())
+    graph = materialize(_undirected(edges))
     levels: list[Snapshot] = []
     while graph.rows or not levels:
         at_random = f"xxhash64(least(src, dst), greatest(src, dst), {len(levels)})"
         partner = F.expr(f"coalesce(max_by(dst, {at_random}) FILTER (WHERE src <> dst), src)")
         partners = both_ways(graph.frame, "src", "dst").groupBy("src").agg(partner)
         levels.append(_roots(materialize(partners.toDF("node", "label"))))
-        graph = materialize(_contract(graph.frame, levels[-1]).where("src <> dst"))
-    return _compose(levels)
+        between_groups = _relabel(graph.frame, levels[-1]).where("src <> dst")
+        spent, graph = graph, materialize(_undirected(between_groups))
+        spent.discard()
+    graph.discard()
+    return _compose(levels).frame
 
 
 def dense_circles(edges: DataFrame, min_share: float) -> DataFrame:
@@ -55,9 +59,10 @@ def dense_circles(edges: DataFrame, min_share: float) -> DataFrame:
         levels.append(_roots(partners))
         if partners.metrics["merging"] <= SETTLED_SHARE * levels[0].rows:
             break
-        graph = materialize(_contract(graph, levels[-1])).frame
+        merged = _relabel(graph, levels[-1]).groupBy("src", "dst")
+        graph = materialize(merged.agg(F.sum("weight").alias("weight"))).frame
 
-    labels = materialize(_compose(levels))
+    labels = _compose(levels)
     votes = lookup(edges, labels.rename(node="dst"), ["dst"]).selectExpr(
         "src AS node", "label", "weight", "false AS is_own"
     )
@@ -72,9 +77,9 @@ def dense_circles(edges: DataFrame, min_share: float) -> DataFrame:
 
 def name_groups(labels: DataFrame) -> DataFrame:
     """``(node, name, members)``: each label replaced by its smallest node and its size."""
-    labels = materialize(labels).frame
+    labels = labels if is_cheap_to_rerun(labels) else materialize(labels).frame
     groups = labels.groupBy("label").agg(F.min("node").alias("name"), F.count("*").alias("members"))
-    return lookup(labels, materialize(groups), ["label"]).drop("label")
+    return lookup(labels, materialize(groups), ["label"], load="members").drop("label")
 
 
 def _circle_partners(graph: DataFrame, min_share: float) -> DataFrame:
@@ -95,42 +100,56 @@ def _circle_partners(graph: DataFrame, min_share: float) -> DataFrame:
 
 
 def _roots(pointers: Snapshot) -> Snapshot:
-    """Follow ``(node, label)`` pointers to their end: a fixed point, or the lesser of a pair."""
+    """Follow ``(node, label)`` pointers to their end: a fixed point, or the lesser of a pair.
+
+    Every round at least doubles the distance covered, and moves only the nodes still on the way.
+    The table passed in is discarded.
+    """
+    arrived = pointers.frame.select("node", "label").limit(0)
+    moving = pointers.frame
     while True:
         hops = BROADCAST_HOPS if can_broadcast(pointers) else 1
         onward = pointers.select("node", "label").rename(node="here", label="next")
-        walk = pointers.frame.selectExpr("node", "node AS last", "label AS here")
+        walk = moving.selectExpr("node", "node AS last", "label AS here")
         for _ in range(hops):
             walk = lookup(walk, onward, ["here"]).selectExpr(
                 "node", "last AS before_last", "here AS last", "next AS here"
             )
-        pointers = materialize(
-            walk.selectExpr(
-                "node",
-                "if(here = before_last, least(here, last), here) AS label",
-                "here NOT IN (last, before_last) AS on_the_way",
-            ),
-            on_the_way=F.count_if("on_the_way"),
+        moved = walk.selectExpr(
+            "node",
+            "if(here = before_last, least(here, last), here) AS label",
+            "here NOT IN (last, before_last) AS on_the_way",
         )
+        everyone = moved.unionByName(arrived.withColumn("on_the_way", F.lit(False)))
+        spent, pointers = pointers, materialize(everyone, on_the_way=F.count_if("on_the_way"))
+        spent.discard()
         if not pointers.metrics["on_the_way"]:
-            return pointers.select("node", "label")
+            return replace(pointers, frame=pointers.frame.drop("on_the_way"))
+        moving = pointers.frame.where("on_the_way")
+        arrived = pointers.frame.where("NOT on_the_way")
+
 
+def _undirected(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
-def _contract(edges: DataFrame, labels: Snapshot) -> DataFrame:
+
+def _relabel(edges: DataFrame, labels: Snapshot) -> DataFrame:
     for end in ("src", "dst"):
-        edges = lookup(edges, labels.rename(node=end, label=f"{end}_label"), [end])
-    merged = edges.groupBy(F.col("src_label").alias("src"), F.col("dst_label").alias("dst"))
-    return merged.agg(F.sum("weight").alias("weight"))
-
-
-def _compose(levels: Sequence[Snapshot]) -> DataFrame:
-    """Carry the first level's nodes through all later levels that still hold their label."""
-    labels = levels[0].frame
-    for level in levels[1:]:
-        table = level.rename(node="label", label="later")
-        labels = lookup(labels, table, ["label"], "left").selectExpr(
-            "node", "coalesce(later, label) AS label"
-        )
-        if not can_broadcast(level):
-            labels = materialize(labels).frame
+        labelled = lookup(edges, labels.rename(node=end), [end])
+        edges = labelled.drop(end).withColumnRenamed("label", end)
+    return edges
+
+
+def _compose(levels: Sequence[Snapshot]) -> Snapshot:
+    """The first level's nodes with their last labels, worked out from the smallest level down.
+
+    The levels are discarded.
+    """
+    labels = levels[-1]
+    for level in reversed(levels[:-1]):
+        later = labels
+        joined = lookup(level.frame, later.rename(node="label", label="later"), ["label"], "left")
+        labels = materialize(joined.selectExpr("node", "coalesce(later, label) AS label"))
+        later.discard()
+        level.discard()
     return labels

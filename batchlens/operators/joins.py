@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.session import cores, task_count
-from batchlens.sources.scratch import Snapshot
+from batchlens.sources.scratch import Snapshot, is_cheap_to_rerun, materialize
 
 # The largest measured, uncompressed size of a table that is broadcast.
 BROADCAST_BYTES = 32 * 2**20
@@ -48,14 +48,29 @@ def gather_by_key(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     return _sorted_slices(frame, hot_keys(frame, key, LOOKUP_SLICE_ROWS), key).drop("_slice")
 
 
-def lookup(facts: DataFrame, table: Snapshot, key: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: Snapshot,
+    key: Sequence[str],
+    how: str = "inner",
+    load: str | int | None = None,
+) -> DataFrame:
     """Join facts to a table with few rows per key; ``how`` is an inner or any left join.
 
-    Unless the table can be broadcast, the facts are read once more to find their hot keys.
+    Unless the table can be broadcast, hot keys are salted. ``load`` tells about how many facts a
+    key has, as a number or as SQL over the table's columns. Without it the facts are counted, and
+    written down first if they would be costly to compute twice.
     """
     if can_broadcast(table):
         return facts.join(F.broadcast(table.frame), list(key), how)
-    hot = hot_keys(facts, key, LOOKUP_SLICE_ROWS)
+    if load is None:
+        facts = facts if is_cheap_to_rerun(facts) else materialize(facts).frame
+        hot = hot_keys(facts, key, LOOKUP_SLICE_ROWS)
+    elif isinstance(load, int) and load <= LOOKUP_SLICE_ROWS:
+        hot = None
+    else:
+        slices = table.frame.selectExpr(*key, f"ceil(({load}) / {LOOKUP_SLICE_ROWS}) AS _slices")
+        hot = _largest(slices.where("_slices > 1").dropDuplicates(list(key)), F.col("_slices"))
     if hot is None:
         return facts.join(table.frame.hint("merge"), list(key), how)
     copies = _copy_to_slices(table.frame, hot, key).hint("merge")

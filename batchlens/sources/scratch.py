@@ -6,11 +6,15 @@ what decides whether it may be broadcast.
 
 from __future__ import annotations
 
+import atexit
+import re
 import tempfile
 import threading
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cache
+from pathlib import Path
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -29,6 +33,8 @@ METRICS_WAIT_SECONDS = 30
 _application_folders = WeakKeyDictionary[SparkContext, dict[str, TemporaryFolder]]()
 _lock = threading.Lock()
 
+_COSTLY_STEP = re.compile(r"(?m)^[ :+-]*\w*(Join|Aggregate|Window|Repartition|Python|Pandas|Arrow)")
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -81,6 +87,11 @@ def measure(stored: DataFrame) -> Snapshot:
     return Snapshot(stored, rows, size, {})
 
 
+def is_cheap_to_rerun(frame: DataFrame) -> bool:
+    """Whether a DataFrame only reads and projects rows, without joins, shuffles or Python."""
+    return not _COSTLY_STEP.search(frame._jdf.queryExecution().optimizedPlan().toString())
+
+
 def concatenate(snapshots: Sequence[Snapshot]) -> Snapshot:
     """The rows of several materialized tables with the same columns, as a single scan."""
     first = snapshots[0].frame
@@ -129,8 +140,15 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="batchlens-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    """A folder for sessions that name none and run on this machine alone; it goes at exit."""
+    folder = tempfile.TemporaryDirectory(prefix="batchlens-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return Path(folder.name).as_uri()
 
 
 def _size_aggregates(frame: DataFrame) -> tuple[Column, Column]:
@@ -147,6 +165,8 @@ def _size_sql(value: str, data_type: T.DataType) -> str:
         return " + ".join(["16L", *parts])
     if isinstance(data_type, T.ArrayType):
         each = _size_sql("element", data_type.elementType)
+        if "element" not in each:
+            return f"24L + ({each}) * coalesce(array_size({value}), 0)"
         return f"24L + coalesce(aggregate({value}, 0L, (size, element) -> size + {each}), 0)"
     if isinstance(data_type, T.MapType):
         keys = _size_sql(f"map_keys({value})", T.ArrayType(data_type.keyType))
