@@ -15,12 +15,12 @@ from batchlens.operators.projection import both_ways
 from batchlens.operators.ranking import top_k
 from batchlens.sources.scratch import Snapshot, materialize
 
-# A number with this many times the mean number of neighbours is a hotline or a mass dialler.
-HUB_FACTOR = 8
-
 # A circle joins another only if at least this share of its calls are with that one.
 CIRCLE_MIN_SHARE = 0.06
 
+# A number that has less than this share of its calls with any one circle belongs to none.
+MEMBER_MIN_SHARE = 0.15
+
 
 def call_counts(calls: DataFrame) -> DataFrame:
     """``(caller, callee, calls)`` for each pair."""
@@ -84,23 +84,47 @@ def hop_distances(calls: DataFrame) -> DataFrame:
 def communities(calls: DataFrame, min_share: float = CIRCLE_MIN_SHARE) -> DataFrame:
     """``(phone, community, members)``: circles that mostly call each other, by smallest number.
 
-    Hotlines and mass diallers touch every circle and belong to none, so each is a community of one,
-    as is a number that is in touch with nothing else.
+    Every call counts, but for less the more its two ends differ in their numbers of contacts, so
+    that a hotline or a mass dialler pulls no circles together. Such a number is at home in no
+    circle and is a community of one, as is a number that is in touch with nothing else.
     """
-    ties = _ties(calls)
-    phones = materialize(ties.frame.groupBy("src").agg(F.count("*").alias("neighbours")))
-    most_neighbours = HUB_FACTOR * ties.rows / max(phones.rows, 1)
-    hubs = materialize(phones.frame.where(F.col("neighbours") > most_neighbours).select("src"))
-    personal = ties.frame
+    ties = _ties(calls).frame
+    phones = materialize(ties.groupBy(F.col("src").alias("node")).agg(F.expr("count(*) contacts")))
+    sized = ties
     for end in ("src", "dst"):
-        personal = lookup(personal, hubs.rename(src=end), [end], "left_anti")
-
-    circles = dense_circles(personal, min_share)
-    everyone = phones.frame.selectExpr("src AS node").join(circles, "node", "left")
-    labels = everyone.selectExpr("node", "coalesce(label, node) AS label")
+        of_end = phones.rename(node=end, contacts=f"of_{end}")
+        sized = lookup(sized, of_end, [end], load=f"of_{end}")
+    in_thousandths = "ceil(1000D * weight * least(of_src, of_dst) / greatest(of_src, of_dst))"
+    circles = dense_circles(sized.selectExpr("src", "dst", f"{in_thousandths} weight"), min_share)
+
+    # Moving each member to the circle that it has most calls with mends early wrong merges.
+    members = _favourite_circles(ties, circles).where(F.col("share") >= MEMBER_MIN_SHARE)
+    settled = materialize(members.select("node", "label"))
+    chosen = _favourite_circles(ties, settled).join(settled.frame, "node", "left_semi")
+    labels = phones.frame.join(chosen, "node", "left").selectExpr(
+        "node", "struct(label IS NULL AS is_alone, coalesce(label, node) AS name) AS label"
+    )
     return name_groups(labels).toDF("phone", "community", "members")
 
 
+def _favourite_circles(ties: DataFrame, circles: Snapshot) -> DataFrame:
+    """``(node, label, share)``: the circle that a number has most calls with, its own on a tie."""
+    votes = lookup(ties, circles.rename(node="dst"), ["dst"]).selectExpr(
+        "src AS node", "label", "weight", "false AS is_own"
+    )
+    return (
+        votes.unionByName(circles.frame.selectExpr("*", "0 AS weight", "true AS is_own"))
+        .groupBy("node", "label")
+        .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
+        .groupBy("node")
+        .agg(
+            F.expr("max(struct(weight, is_own, label)).label AS label"),
+            F.expr("try_divide(max(weight), sum(weight)) AS share"),
+        )
+        .dropna()
+    )
+
+
 def _ties(calls: DataFrame) -> Snapshot:
     """``(src, dst, weight)`` in both directions, weighted by the calls either way."""
     pairs = calls.groupBy(

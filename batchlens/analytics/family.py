@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.operators.graph.contraction import connected_components, name_groups
+from batchlens.operators.graph.numbering import by_name, by_number, number_nodes
 from batchlens.operators.graph.paths import transitive_closure
 from batchlens.operators.joins import expanding_join
 from batchlens.operators.ordering import split_counts
@@ -44,5 +45,8 @@ def ancestors(links: DataFrame) -> DataFrame:
 
 def families(links: DataFrame) -> DataFrame:
     """``(person, family, members)``: all whom links connect, named after the smallest name."""
-    edges = links.selectExpr("child AS src", "parent AS dst", "1L AS weight")
-    return name_groups(connected_components(edges)).toDF("person", "family", "members")
+    edges = links.selectExpr("child AS src", "parent AS dst")
+    ends = edges.selectExpr("explode(array(src, dst)) AS node")
+    people = number_nodes(ends.groupBy("node").agg(F.count("*").alias("links")))
+    labels = connected_components(by_number(edges, people, load="links")).frame
+    return name_groups(by_name(labels, people)).toDF("person", "family", "members")

@@ -1,7 +1,7 @@
 """Groups of nodes, found by merging each node with a partner and repeating on the smaller graph.
 
-Edges are ``(src, dst, weight)``. Every level shrinks the graph by a constant factor, so the levels
-are few whatever its diameter, and later ones cost almost nothing.
+Edges are ``(src, dst)``. Every level shrinks the graph by a constant factor, so the levels are
+few whatever its diameter, and later ones cost almost nothing.
 Both ends of an edge rate it the same, so following the chosen partners always ends in a pair.
 """
 
@@ -15,108 +15,101 @@ from pyspark.sql import functions as F
 
 from batchlens.operators.joins import can_broadcast, lookup
 from batchlens.operators.projection import both_ways
-from batchlens.sources.scratch import Snapshot, is_cheap_to_rerun, materialize
+from batchlens.sources.scratch import Snapshot, keep_only, materialize, rereadable
 
 # How many pointers are followed in one job when that takes no shuffle.
 BROADCAST_HOPS = 8
 
-# Circles stop growing once fewer than this share of the original nodes find a partner.
-SETTLED_SHARE = 0.01
 
-
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> Snapshot:
     """``(node, label)``, with equal labels for nodes that edges connect in either direction."""
+    return keep_only(lambda: _compose(_component_levels(edges))).select("node", "label")
+
+
+def dense_circles(edges: DataFrame, min_share: float) -> Snapshot:
+    """``(node, label)``, with equal labels for nodes whose weight mostly stays among them.
+
+    Each edge must be given in both directions, with a whole ``weight``.
+
+    A group joins the one it is most strongly tied to for their sizes, provided that the tie is at
+    least ``min_share`` of its own weight and more than chance would give. Unlike modularity alone,
+    that rule does not lump circles together as the graph grows. Merging goes on until none is left.
+    """
+    return keep_only(lambda: _compose(_circle_levels(edges, min_share))).select("node", "label")
+
+
+def name_groups(labels: DataFrame) -> DataFrame:
+    """``(node, name, members)``: each label replaced by its smallest node and its size."""
+    labels = rereadable(labels)
+    groups = labels.groupBy("label").agg(F.min("node").alias("name"), F.count("*").alias("members"))
+    return lookup(labels, materialize(groups), ["label"], load="members").drop("label")
+
+
+def _component_levels(edges: DataFrame) -> list[Snapshot]:
     graph = materialize(_undirected(edges))
     levels: list[Snapshot] = []
     while graph.rows or not levels:
         at_random = f"xxhash64(least(src, dst), greatest(src, dst), {len(levels)})"
         partner = F.expr(f"coalesce(max_by(dst, {at_random}) FILTER (WHERE src <> dst), src)")
-        partners = both_ways(graph.frame, "src", "dst").groupBy("src").agg(partner)
-        levels.append(_roots(materialize(partners.toDF("node", "label"))))
+        partners = both_ways(graph.frame, "src", "dst").groupBy("src").agg(partner, F.count("*"))
+        levels.append(_roots(materialize(partners.toDF("node", "label", "degree"))))
         between_groups = _relabel(graph.frame, levels[-1]).where("src <> dst")
         spent, graph = graph, materialize(_undirected(between_groups))
         spent.discard()
-    graph.discard()
-    return _compose(levels).frame
+    return levels
 
 
-def dense_circles(edges: DataFrame, min_share: float) -> DataFrame:
-    """``(node, label)``, with equal labels for nodes whose weight mostly stays among them.
-
-    Each edge must be given in both directions.
-
-    A group joins the one it is most strongly tied to for their sizes, provided that the tie is at
-    least ``min_share`` of its own weight and more than chance would give. Unlike modularity alone,
-    that rule does not lump circles together as the graph grows. Last, each node moves to the circle
-    it is most tied to, which mends early wrong merges.
-    """
+def _circle_levels(edges: DataFrame, min_share: float) -> list[Snapshot]:
     levels: list[Snapshot] = []
-    graph = edges
+    graph = materialize(edges)
     while True:
         partners = materialize(
-            _circle_partners(graph, min_share), merging=F.expr("count_if(node <> label)")
+            _circle_partners(graph.frame, min_share), merging=F.expr("count_if(node <> label)")
         )
+        if not partners.metrics["merging"]:
+            return [*levels, partners]
         levels.append(_roots(partners))
-        if partners.metrics["merging"] <= SETTLED_SHARE * levels[0].rows:
-            break
-        merged = _relabel(graph, levels[-1]).groupBy("src", "dst")
-        graph = materialize(merged.agg(F.sum("weight").alias("weight"))).frame
-
-    labels = _compose(levels)
-    votes = lookup(edges, labels.rename(node="dst"), ["dst"]).selectExpr(
-        "src AS node", "label", "weight", "false AS is_own"
-    )
-    return (
-        votes.unionByName(labels.frame.selectExpr("*", "0 AS weight", "true AS is_own"))
-        .groupBy("node", "label")
-        .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
-        .groupBy("node")
-        .agg(F.max(F.struct("weight", "is_own", "label"))["label"].alias("label"))
-    )
-
-
-def name_groups(labels: DataFrame) -> DataFrame:
-    """``(node, name, members)``: each label replaced by its smallest node and its size."""
-    labels = labels if is_cheap_to_rerun(labels) else materialize(labels).frame
-    groups = labels.groupBy("label").agg(F.min("node").alias("name"), F.count("*").alias("members"))
-    return lookup(labels, materialize(groups), ["label"], load="members").drop("label")
+        merged = _relabel(graph.frame, levels[-1]).groupBy("src", "dst")
+        spent, graph = graph, materialize(merged.agg(F.sum("weight").alias("weight")))
+        spent.discard()
 
 
 def _circle_partners(graph: DataFrame, min_share: float) -> DataFrame:
-    """``(node, label)``: each group's strongest partner, or itself if that tie is too weak."""
+    """``(node, label, degree)``: each group's strongest partner, or itself if that is too weak."""
     volumes = materialize(
-        graph.groupBy("src").agg(F.sum("weight").cast("double").alias("volume")),
+        graph.groupBy("src").agg(F.expr("double(sum(weight)) volume"), F.expr("count(*) degree")),
         total=F.sum("volume"),
     )
     of_dst = volumes.rename(src="dst", volume="dst_volume")
-    ties = lookup(lookup(graph, volumes, ["src"]), of_dst, ["dst"])
+    from_src = lookup(graph, volumes, ["src"], load="degree").drop("degree")
+    ties = lookup(from_src, of_dst, ["dst"], load="degree")
     strength = "if(src <> dst, weight / sqrt(volume * dst_volume), NULL)"
     strongest = F.expr(f"max(struct({strength}, dst, weight, volume, dst_volume)) AS tie")
-    best = ties.groupBy("src").agg(strongest).select("src", "tie.*")
+    best = ties.groupBy("src").agg(strongest, F.count("*").alias("degree")).select("*", "tie.*")
     by_chance = F.col("dst_volume") / F.lit(volumes.metrics["total"])
     joins = F.col("weight") / F.col("volume") > F.greatest(by_chance, F.lit(min_share))
     label = F.when(joins, F.col("dst")).otherwise(F.col("src"))
-    return best.select(F.col("src").alias("node"), label.alias("label"))
+    return best.select(F.col("src").alias("node"), label.alias("label"), "degree")
 
 
 def _roots(pointers: Snapshot) -> Snapshot:
     """Follow ``(node, label)`` pointers to their end: a fixed point, or the lesser of a pair.
 
     Every round at least doubles the distance covered, and moves only the nodes still on the way.
-    The table passed in is discarded.
+    A node keeps its ``degree``. The table passed in is discarded.
     """
-    arrived = pointers.frame.select("node", "label").limit(0)
-    moving = pointers.frame
+    moving, arrived = pointers.frame, pointers.frame.limit(0)
     while True:
         hops = BROADCAST_HOPS if can_broadcast(pointers) else 1
         onward = pointers.select("node", "label").rename(node="here", label="next")
-        walk = moving.selectExpr("node", "node AS last", "label AS here")
+        walk = moving.selectExpr("node", "degree", "node AS last", "label AS here")
         for _ in range(hops):
             walk = lookup(walk, onward, ["here"]).selectExpr(
-                "node", "last AS before_last", "here AS last", "next AS here"
+                "node", "degree", "last AS before_last", "here AS last", "next AS here"
             )
         moved = walk.selectExpr(
             "node",
+            "degree",
             "if(here = before_last, least(here, last), here) AS label",
             "here NOT IN (last, before_last) AS on_the_way",
         )
@@ -135,8 +128,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _relabel(edges: DataFrame, labels: Snapshot) -> DataFrame:
     for end in ("src", "dst"):
-        labelled = lookup(edges, labels.rename(node=end), [end])
-        edges = labelled.drop(end).withColumnRenamed("label", end)
+        labelled = lookup(edges, labels.rename(node=end), [end], load="degree")
+        edges = labelled.drop(end, "degree").withColumnRenamed("label", end)
     return edges
 
 
@@ -147,9 +140,9 @@ def _compose(levels: Sequence[Snapshot]) -> Snapshot:
     """
     labels = levels[-1]
     for level in reversed(levels[:-1]):
-        later = labels
-        joined = lookup(level.frame, later.rename(node="label", label="later"), ["label"], "left")
-        labels = materialize(joined.selectExpr("node", "coalesce(later, label) AS label"))
-        later.discard()
+        later = labels.select("node", "label").rename(node="label", label="later")
+        joined = lookup(level.frame, later, ["label"], "left")
+        spent, labels = labels, materialize(joined.selectExpr("node", "nvl(later, label) AS label"))
+        spent.discard()
         level.discard()
     return labels

@@ -14,10 +14,14 @@ def number_nodes(nodes: DataFrame) -> Snapshot:
     return materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
 
 
-def by_number(edges: DataFrame, nodes: Snapshot) -> DataFrame:
-    """The edges with numbers for ``src`` and ``dst``, and any other columns of the source node."""
-    for end, table in (("src", nodes), ("dst", nodes.select("node", "number"))):
-        joined = lookup(edges, table.rename(node=end), [end])
+def by_number(edges: DataFrame, nodes: Snapshot, load: str | None = None) -> DataFrame:
+    """The edges with numbers for ``src`` and ``dst``, and any other columns of the source node.
+
+    ``load`` names the column, if there is one, that counts each node's edges.
+    """
+    others = [name for name in nodes.frame.columns if name not in ("node", "number")]
+    for end in ("dst", "src"):
+        joined = lookup(edges.drop(*others), nodes.rename(node=end), [end], load=load)
         edges = joined.withColumn(end, F.col("number")).drop("number")
     return edges
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.session import cores, task_count
-from batchlens.sources.scratch import Snapshot, is_cheap_to_rerun, materialize
+from batchlens.sources.scratch import Snapshot, rereadable
 
 # The largest measured, uncompressed size of a table that is broadcast.
 BROADCAST_BYTES = 32 * 2**20
@@ -64,7 +64,7 @@ def lookup(
     if can_broadcast(table):
         return facts.join(F.broadcast(table.frame), list(key), how)
     if load is None:
-        facts = facts if is_cheap_to_rerun(facts) else materialize(facts).frame
+        facts = rereadable(facts)
         hot = hot_keys(facts, key, LOOKUP_SLICE_ROWS)
     elif isinstance(load, int) and load <= LOOKUP_SLICE_ROWS:
         hot = None
@@ -131,15 +131,37 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFra
 
     The matches of a large key form a rectangle, which is cut into tiles that go to different tasks.
     """
+    return _join_tiles(*_cut_into_tiles(left, right, key), key).drop("_down", "_across")
+
+
+def tiled_pairs(rows: DataFrame, key: Sequence[str], name: str, other: str) -> DataFrame:
+    """Each unordered pair of a key's ``name`` values once, as ``name <= other``.
+
+    Only the tiles on and above the diagonal are joined. Other columns must depend on the key alone.
+    """
+    left, right = (side.where("_down <= _across") for side in _cut_into_tiles(rows, rows, key))
+    partners = right.select(*key, "_down", "_across", F.col(name).alias(other))
+    return (
+        _join_tiles(left, partners, key)
+        .where(f"_down < _across OR {name} <= {other}")
+        .withColumns({name: F.least(name, other), other: F.greatest(name, other)})
+        .drop("_down", "_across")
+    )
+
+
+def _cut_into_tiles(left: DataFrame, right: DataFrame, key: Sequence[str]) -> list[DataFrame]:
     tiles = _tile_counts(left, right, key)
-    on = list(key)
-    if tiles is not None:
-        left = _place_in_tiles(left, tiles, key, own="_down", other="_across")
-        right = _place_in_tiles(right, tiles, key, own="_across", other="_down")
-        on += ["_down", "_across"]
-    tasks = task_count(left.sparkSession)
-    joined = left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("merge"), on)
-    return joined.drop("_down", "_across")
+    if tiles is None:
+        return [side.selectExpr("*", "0 AS _down", "0 AS _across") for side in (left, right)]
+    return [
+        _place_in_tiles(left, tiles, key, own="_down", other="_across"),
+        _place_in_tiles(right, tiles, key, own="_across", other="_down"),
+    ]
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    on, tasks = [*key, "_down", "_across"], task_count(left.sparkSession)
+    return left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("merge"), on)
 
 
 def _largest(keys: DataFrame, work: Column) -> DataFrame | None:

@@ -10,9 +10,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchlens.operators.joins import lookup
+from batchlens.operators.joins import EXPANDING_ROWS, lookup
 from batchlens.session import task_count
-from batchlens.sources.scratch import Snapshot, materialize
+from batchlens.sources.scratch import Snapshot, materialize, rereadable
 
 # The most rows that one task makes out of a single counted row.
 EXPANSION_ROWS = 250_000
@@ -75,14 +75,17 @@ def expand_runs(
 ) -> DataFrame:
     """Repeat each row ``length`` times, at least once, with ``name`` counting up from ``start``.
 
+    Short runs are expanded where they are, and only long ones are cut up and dealt to other tasks.
     The ``total`` of the lengths, if known, saves starting more tasks than are needed.
     """
-    parts = split_counts(runs, length, EXPANSION_ROWS)
+    runs = rereadable(runs)
+    is_short = F.col(length) <= EXPANSION_ROWS // EXPANDING_ROWS
+    parts = split_counts(runs.where(~is_short), length, EXPANSION_ROWS)
     tasks = task_count(runs.sparkSession, total / EXPANSION_ROWS)
-    spread = parts.repartition(tasks, *parts.columns)
-    first = F.col(start) + F.col("_offset")
-    numbers = F.explode(F.sequence(first, first + F.col(length) - 1))
-    return spread.withColumn(name, numbers).drop(start, length, "_offset")
+    spread = parts.withColumn(start, F.col(start) + F.col("_offset")).drop("_offset")
+    placed = runs.where(is_short).unionByName(spread.repartition(tasks, *spread.columns))
+    numbers = F.explode(F.sequence(F.col(start), F.col(start) + F.col(length) - 1))
+    return placed.withColumn(name, numbers).drop(start, length)
 
 
 def list_heads(

@@ -11,7 +11,8 @@ import re
 import tempfile
 import threading
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from functools import cache
 from pathlib import Path
@@ -33,6 +34,9 @@ METRICS_WAIT_SECONDS = 30
 _application_folders = WeakKeyDictionary[SparkContext, dict[str, TemporaryFolder]]()
 _lock = threading.Lock()
 
+# Where the tables written during a call of keep_only are noted.
+_written = ContextVar[list[TemporaryFolder]]("written")
+
 _COSTLY_STEP = re.compile(r"(?m)^[ :+-]*\w*(Join|Aggregate|Window|Repartition|Python|Pandas|Arrow)")
 
 
@@ -70,6 +74,7 @@ def materialize(frame: DataFrame, **metrics: Column) -> Snapshot:
     """Write a DataFrame to scratch space, evaluating the aggregates ``metrics`` on the way."""
     spark = frame.sparkSession
     folder = scratch_folder(spark, "table")
+    _written.get([]).append(folder)
     observation = Observation()
     aggregates = [*_size_aggregates(frame), *(value.alias(name) for name, value in metrics.items())]
     frame.observe(observation, *aggregates).write.parquet(folder.uri)
@@ -81,15 +86,30 @@ def materialize(frame: DataFrame, **metrics: Column) -> Snapshot:
     return Snapshot(stored, measured.pop("rows"), measured.pop("bytes"), measured, folder)
 
 
+def keep_only(compute: Callable[[], Snapshot]) -> Snapshot:
+    """The table that ``compute`` writes and returns. All others that it writes are then freed."""
+    outer, written = _written.get([]), []
+    noting = _written.set(written)
+    try:
+        result = compute()
+        outer.append(written.pop(written.index(result.folder)))
+        return result
+    finally:
+        _written.reset(noting)
+        for folder in written:
+            folder.remove()
+
+
 def measure(stored: DataFrame) -> Snapshot:
     """A snapshot of a DataFrame that already reads a written table, without copying it."""
     rows, size = stored.agg(*_size_aggregates(stored)).first()
     return Snapshot(stored, rows, size, {})
 
 
-def is_cheap_to_rerun(frame: DataFrame) -> bool:
-    """Whether a DataFrame only reads and projects rows, without joins, shuffles or Python."""
-    return not _COSTLY_STEP.search(frame._jdf.queryExecution().optimizedPlan().toString())
+def rereadable(frame: DataFrame) -> DataFrame:
+    """The same rows, written down unless they come without joins, shuffles or Python."""
+    is_costly = _COSTLY_STEP.search(frame._jdf.queryExecution().optimizedPlan().toString())
+    return materialize(frame).frame if is_costly else frame
 
 
 def concatenate(snapshots: Sequence[Snapshot]) -> Snapshot:
