@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,14 +78,9 @@ class Mix:
     def arrange(self, docs: DataFrame, position: str | None = None) -> DataFrame:
         """A row of ``docs`` per copy taken, range-sorted by position, which may get a column."""
         copies = self.plan.select(_key().alias("key"), F.explode("positions").alias("position"))
-        stored = materialize(copies)
         rows = docs.select(_key().alias("key"), F.struct(docs["*"]).alias("row"))
-        table = F.broadcast(stored.frame) if can_broadcast(stored) else stored.frame
-        ordered = rows.join(table, "key").orderBy("position", "key")
-        if position is None:
-            return ordered.select("row.*")
-        numbered = F.col("row").withField(f"`{position}`", F.col("position"))
-        return ordered.select(numbered.alias("row")).select("row.*")
+        placed = rows.join(_broadcast_if_small(materialize(copies)), "key")
+        return _unpack(placed.orderBy("position", "key"), position, F.col("position"))
 
 
 def mix_sources(
@@ -135,6 +131,24 @@ def mix_sources(
     return Mix(_place_copies(_with_source(laid_out, targets), listed, demands))
 
 
+def number_stored_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Add each row's place, from 0, in the range-sorted Parquet table that it is read from.
+
+    Spark reads files in no fixed order, so this is how an arranged mix keeps its order. The place
+    is null if the rows are not read from one table.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return rows.withColumn(name, F.lit(None).cast("bigint"))
+    located = rows.select(F.struct(rows["*"]), origin["file_path"], origin["row_index"])
+    located = located.toDF("row", "file", "index")
+    files = materialize(located.groupBy("file").count()).frame
+    ends = running_totals(files, ["file"], end=F.col("count"))
+    placed = located.join(_broadcast_if_small(ends), "file")
+    return _unpack(placed, name, F.expr("end - count + index"))
+
+
 def _number_schedules(sources: DataFrame, schedules: Mapping | Sequence) -> DataFrame:
     """Add the number of each source's ``schedule``, or null if it has none."""
     if isinstance(schedules, Mapping):
@@ -211,6 +225,16 @@ def _by_schedule(schedules: Sequence[Schedule], value: Callable[[Schedule], Colu
     return F.coalesce(*cases, F.lit(0.0))
 
 
+def _broadcast_if_small(table: Snapshot) -> DataFrame:
+    return F.broadcast(table.frame) if can_broadcast(table) else table.frame
+
+
+def _unpack(packed: DataFrame, name: str | None, value: Column) -> DataFrame:
+    """The columns inside ``row``, and one more if it has a name."""
+    row = F.col("row") if name is None else F.col("row").withField(f"`{name}`", value)
+    return packed.select(row.alias("row")).select("row.*")
+
+
 def _key() -> Column:
     """A document's identity as one value, in which nulls equal each other."""
     return F.struct("doc_id", "source")

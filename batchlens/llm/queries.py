@@ -56,7 +56,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled segmentation of each document, and whether it decodes to the same text."""
-    return encode_documents(_documents(spark, data_dir)).drop("source")
+    return encode_documents(_documents(spark, data_dir), "doc_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,11 +103,11 @@ def training_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, CURRICULUM, budget=1.5, max_epochs=2)
 
 
-def encode_documents(docs: DataFrame) -> DataFrame:
-    """``(doc_id, source, piece_ids, n_pieces, lossless)`` with the default vocabulary."""
+def encode_documents(docs: DataFrame, *key: str) -> DataFrame:
+    """Each row's ``key``, ``piece_ids``, ``n_pieces`` and ``lossless``, by the default model."""
     n_pieces = F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("bigint").alias("n_pieces")
-    encoded = piece_sampling.encode(docs, PieceModel.load())
-    return encoded.select("doc_id", "source", "piece_ids", n_pieces, "lossless")
+    encoded = piece_sampling.encode(docs, PieceModel.load(), key)
+    return encoded.select(*key, "piece_ids", n_pieces, "lossless")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

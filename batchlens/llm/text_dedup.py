@@ -162,7 +162,7 @@ def _merge_similar(
     needed.discard()
     if not links.rows:
         return labels
-    merged = materialize(connected_components(links.frame)).rename(node="label", label="merged")
+    merged = connected_components(links.frame).rename(node="label", label="merged")
     relabelled = lookup(labels.frame, merged, ["label"], "left")
     return materialize(relabelled.selectExpr("node", "coalesce(merged, label) AS label"))
 

@@ -67,7 +67,7 @@ def near_duplicate_vectors(
     found = materialize(_find_links(nodes, max(rows.metrics["width"] or 0, 1), threshold, filters))
     edges = found.frame.selectExpr("node AS src", "root AS dst").where("src <> dst")
     linked = found.frame.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = linked.join(name_groups(connected_components(edges)), "node")
+    linked = linked.join(name_groups(connected_components(edges).frame), "node")
     summary = nodes.frame.join(linked, "node", "left").selectExpr(
         "digest", "copies - 1 + coalesce(links, 0) AS links", "coalesce(name, node) AS name"
     )
