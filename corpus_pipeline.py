@@ -13,6 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.llm import queries
+from batchlens.llm.mixing import number_stored_rows
 from batchlens.llm.tables import load_table
 from batchlens.llm.text_dedup import drop_near_duplicates
 from batchlens.session import build_session
@@ -40,8 +41,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sampled segmentation of every row."""
-    return queries.encode_documents(docs)
+    """Every row's place in training and a sampled segmentation, another one for each repeat."""
+    return queries.encode_documents(number_stored_rows(docs, "position"), "position", "doc_id")
 
 
 STAGES = [
