@@ -10,12 +10,16 @@ scores, and a candidate's score is the sum over the lists.
 3. Those entries raise the cutoff and bound each candidate. The remaining ones are scored exactly.
 
 A list is never stored: its pieces are computed in tiles of a block of queries by a block of rows.
+
+Vectors that are much like the query would all pass the threshold in whichever range holds most of
+their length. So partial scores are *balanced*: each is shifted by how unevenly the two vectors fill
+its range. The shifts of a pair add up to nothing, which leaves every score as it is.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -66,7 +70,7 @@ def top_inner_products(
     grid = _Grid(asked, searched, lists)
 
     depth = max(head, k)
-    entries = grid.scan(asked.frame, partial(_choose_heads, depth))
+    entries = grid.scan(asked.frame, F.lit(1.0), partial(_choose_heads, depth))
     heads = top_k(entries, ["query_id", "list"], [F.desc("partial"), "vec_id"], depth)
     leaders = materialize(_rank(grid.score(heads.select("query_id", "vec_id").distinct()), k))
     cutoffs = leaders.where(f"rank = {k}").select("query_id", "vec_id", "score")
@@ -74,7 +78,8 @@ def top_inner_products(
 
     # A query with fewer than k leaders has seen every row, and needs no second look.
     informed = lookup(asked.frame, cutoffs.rename(query_id="id"), ["id"], load=1)
-    entries = grid.scan(informed, partial(_choose_above_threshold, lists))
+    likeness = F.expr("least(greatest(try_divide(cutoff, length * length), 0D), 1D)")
+    entries = grid.scan(informed, likeness, partial(_choose_above_threshold, lists))
     seen = materialize(
         entries.groupBy("query_id", "vec_id").agg(
             F.sum("partial").alias("known"), (lists - F.count("*")).alias("unseen")
@@ -103,13 +108,17 @@ class _Grid:
     def width(self) -> int:
         return max(self.queries.metrics["width"] or 0, self.rows.metrics["width"] or 0, 1)
 
-    def scan(self, queries: DataFrame, choose: Choice) -> DataFrame:
-        """The entries of all lists that ``choose`` picks from the partial scores of each tile."""
-        width = math.ceil(self.width / self.lists)
-        ranges = self._tiles(queries).withColumn("list", _each_of(self.lists))
+    def scan(self, queries: DataFrame, balance: Column, choose: Choice) -> DataFrame:
+        """The entries of all lists that ``choose`` picks from the partial scores of each tile.
+
+        ``balance``, from 0 to 1, tells how much like each query the rows of interest are.
+        """
+        width, lists = math.ceil(self.width / self.lists), self.lists
+        tiles = self._tiles(queries.withColumn("balance", balance))
+        ranges = tiles.withColumn("list", _each_of(lists))
         ranges = ranges.withColumn("vector", F.slice("vector", F.col("list") * width + 1, width))
         return self._by_tile(ranges, *_TILE, "list").applyInArrow(
-            lambda tile: _scan_tile(tile, width, choose), from_arrow_schema(_ENTRIES)
+            lambda tile: _scan_tile(tile, width, lists, choose), from_arrow_schema(_ENTRIES)
         )
 
     def score(self, pairs: DataFrame) -> DataFrame:
@@ -160,7 +169,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _store(vectors: DataFrame) -> Snapshot:
-    return materialize(vectors, width=F.max(F.size("vector")))
+    length = F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x))")
+    return materialize(vectors.withColumn("length", length), width=F.max(F.size("vector")))
 
 
 def _each_of(count: int) -> Column:
@@ -181,30 +191,33 @@ def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
     return tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
 
 
-def _scan_tile(tile: pa.Table, width: int, choose: Choice) -> pa.Table:
-    found = _entries(*_sides(tile), width, choose)
-    return pa.Table.from_batches([pa.record_batch(part, _ENTRIES) for part in found], _ENTRIES)
-
-
-def _entries(queries: pa.Table, rows: pa.Table, width: int, choose: Choice) -> Iterator[list]:
+def _scan_tile(tile: pa.Table, width: int, lists: int, choose: Choice) -> pa.Table:
+    queries, rows = _sides(tile)
     if not len(rows):
-        return
-    ids, searched = rows["id"].to_numpy(), _with_margin(rows, width)
-    step = max(MOST_SCORES // len(rows), 1)
+        return _ENTRIES.empty_table()
+    # Two more components on either side add the balance and the rounding margin to each product.
+    matrix, length, excess = _range_of(rows, width, lists)
+    searched = np.column_stack([matrix, length, excess])
+    matrix, length, excess = _range_of(queries, width, lists)
+    shift = -queries["balance"].to_numpy() / 2
+    asking = np.column_stack([matrix, ROUNDING_MARGIN * length + shift * excess, shift * length])
+
+    ids, step, found = rows["id"].to_numpy(), max(MOST_SCORES // len(rows), 1), []
     for start in range(0, len(queries), step):
         some = queries.slice(start, step)
-        query_ids = some["id"].to_numpy()
-        partials = _with_margin(some, width) @ searched.T
-        is_own = query_ids[:, None] == ids
+        partials = asking[start : start + step] @ searched.T
+        is_own = some["id"].to_numpy()[:, None] == ids
         partials[is_own] = -np.inf
         query, row = np.nonzero(choose(partials, some, ids) & ~is_own)
-        yield [query_ids[query], ids[row], some["list"].to_numpy()[query], partials[query, row]]
+        askers, numbers = (some[name].to_numpy()[query] for name in ("id", "list"))
+        found.append(pa.record_batch([askers, ids[row], numbers, partials[query, row]], _ENTRIES))
+    return pa.Table.from_batches(found, _ENTRIES)
 
 
-def _with_margin(side: pa.Table, width: int) -> np.ndarray:
-    """Vectors with one more component, which adds the rounding margin to every product."""
-    matrix = as_matrix(side["vector"], width).astype(np.float64)
-    return np.column_stack([matrix, math.sqrt(ROUNDING_MARGIN) * np.linalg.norm(matrix, axis=1)])
+def _range_of(side: pa.Table, width: int, lists: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One range of the vectors, their whole lengths, and how much more than its share it holds."""
+    matrix, length = as_matrix(side["vector"], width).astype(np.float64), side["length"].to_numpy()
+    return matrix, length, (matrix**2).sum(axis=1) / np.maximum(length, 1) - length / lists
 
 
 def _choose_heads(depth: int, partials: np.ndarray, *_: object) -> np.ndarray:

@@ -8,8 +8,9 @@ import pytest
 from batchlens.llm import threshold_search
 from batchlens.llm.threshold_search import top_inner_products
 from batchlens.llm.vectors import quantize
+from batchlens.sources.scratch import materialize
 from tests.helpers import frame, rows
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import at_cosine, with_clashing_columns
 
 SCHEMA = "vec_id bigint, vector array<bigint>"
 
@@ -41,6 +42,24 @@ def test_equals_brute_force_over_many_tiles_with_ties(spark, monkeypatch, lists)
     assert rows(found) == brute_force(queries, vectors, 4)
 
 
+def test_a_clump_of_near_copies_returns_few_entries(spark, monkeypatch):
+    written = []
+
+    def watched(table, **metrics):
+        written.append(materialize(table, **metrics))
+        return written[-1]
+
+    monkeypatch.setattr(threshold_search, "materialize", watched)
+    matrix = np.random.default_rng(1).standard_normal((6000, 64))
+    matrix[:2000] = matrix[0]
+    vectors = list(enumerate(np.floor(256 * at_cosine(matrix, 0.995, 2)).astype(int).tolist()))
+    queries = vectors[:10]
+    found = top_inner_products(frame(spark, SCHEMA, queries), frame(spark, SCHEMA, vectors), 5)
+    assert rows(found) == brute_force(queries, vectors, 5)
+    (entries,) = (table.rows for table in written if "unseen" in table.frame.columns)
+    assert entries < 0.1 * 2000 * len(queries)
+
+
 def test_odd_vectors(spark, everything_is_large):
     usable = [
         (1, [5, -5, 1]),
