@@ -23,13 +23,17 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 def text_function(
     kernel: Callable[..., pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
-    """A column function that feeds ``kernel`` bounded chunks. Its first argument is the text."""
+    """A column function that feeds ``kernel`` bounded chunks.
+
+    Its first argument is the text, in which bytes that are not UTF-8 become replacement characters.
+    """
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         parts = _chunks(columns[0], chunk_bytes)
         return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
 
-    return F.arrow_udf(in_chunks, result_type)
+    function = F.arrow_udf(in_chunks, result_type)
+    return lambda text, *others: function(F.make_valid_utf8(text), *others)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

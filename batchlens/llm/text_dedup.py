@@ -67,7 +67,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     without words links only with its exact copies, and a null text with nothing. Rows without an id
     are left out. Rows that share an id are one document, whose text is that with the least digest.
     """
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text", _digest().alias("digest"))
+    text = F.make_valid_utf8("text").alias("text")
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", text, _digest().alias("digest"))
     sketch = text_function(partial(_sketch, similarity), _SKETCH)
     signed = materialize(docs.select("doc_id", "digest", sketch("text").alias("sketch")))
     documents = materialize(signed.frame.groupBy("doc_id").agg(F.min("digest").alias("digest")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -36,3 +37,9 @@ def test_chunks_are_bounded_and_a_longer_text_goes_alone(spark):
     rows_in_chunk = text_function(lambda texts: pa.array([len(texts)] * len(texts)), "bigint", 10)
     docs = documents(spark, ["aaaa", None, "bbbbbb", "c" * 50, "d", "e"]).coalesce(1)
     assert [n for _, n in rows(docs.select("doc_id", rows_in_chunk("text")))] == [3, 3, 3, 1, 2, 2]
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # A deliberately corrupted text, made up for the test.
+    broken = spark.range(1).selectExpr("string(X'41FF') AS text")
+    assert rows(broken.select(text_function(pc.utf8_lower, "string")("text"))) == [("a\ufffd",)]
