@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.operators.joins import expanding_join, lookup
+from batchlens.operators.joins import (
+    broadcast_expansion,
+    can_broadcast,
+    expanding_join,
+    lookup,
+    tiled_pairs,
+)
 from batchlens.operators.ordering import list_heads
 from batchlens.operators.projection import both_ways
+from batchlens.operators.ranking import top_k
 from batchlens.sources.scratch import Snapshot, materialize
 
 # A group with more members than this is a hub, whose pairs are not listed.
 HUB_MEMBERS = 2_000
 
-# A member's hubs are the bits of one integer. Further large groups are counted like small ones.
-MAX_HUBS = 63
+# Groups with more members than this are paired only once if they have the very same members.
+FOLDED_MEMBERS = 256
 
 # A table of pairs is broadcast up to this measured size. The limit is generous because the rows it
 # is joined to, which then need no shuffle, outnumber the memberships by tens or hundreds to one.
@@ -27,47 +34,70 @@ def can_broadcast_pairs(pairs: Snapshot) -> bool:
     return pairs.bytes <= BROADCAST_PAIRS_BYTES
 
 
-def shared_groups(memberships: Snapshot, diagonal: bool = False) -> DataFrame:
+def shared_groups(memberships: Snapshot, diagonal: bool = False, weight: str = "1L") -> DataFrame:
     """``(member, other, shared)`` for each ``member < other`` with a group in common.
 
-    With ``diagonal``, members are also paired with themselves. Use this where every such pair is
-    part of the result: a large group is spread over many tasks, and pairs are counted in the task
-    that finds them. Where only some pairs matter, use :class:`PairCounts`.
+    With ``diagonal``, members are also paired with themselves. ``weight`` is SQL for how many
+    groups a group stands for. A large group is spread over many tasks, and pairs are counted in the
+    task that finds them. Where only some pairs matter, use :class:`PairCounts`.
     """
+    if can_broadcast(memberships):
+        others = memberships.select("group", "member").rename(member="other")
+        pairs = broadcast_expansion(memberships, others, ["group"], ["member"])
+    else:
+        pairs = tiled_pairs(memberships.frame, ["group"], "member", "other")
     return (
-        expanding_join(memberships, memberships.rename(member="other"), ["group"], ["member"])
-        .where("member <= other" if diagonal else "member < other")
+        pairs.where("member <= other" if diagonal else "member < other")
         .groupBy("member", "other")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.expr(f"sum({weight}) AS shared"))
     )
 
 
-def all_pair_counts(memberships: Snapshot) -> DataFrame:
+def all_pair_counts(memberships: Snapshot, weight: str = "1L") -> DataFrame:
     """:func:`shared_groups` in both directions and with the diagonal."""
-    return both_ways(shared_groups(memberships, diagonal=True), "member", "other")
+    return both_ways(shared_groups(memberships, True, weight), "member", "other")
 
 
 class PairCounts:
-    """Exact counts for any pair, without ever forming the pairs of a hub.
+    """Exact counts for any pair, without ever forming the pairs of a hub, however many there are.
 
-    A hub of a million members has a trillion pairs. So ``listed`` holds ``(member, other, shared)``
-    over the other groups only, and ``in_hubs`` holds ``(hub, member)`` with hubs numbered from 0.
+    A hub of a million members has a trillion pairs. So ``pairs`` are ``(member, other, shared)``
+    over the other groups only, and ``in_hubs`` holds ``(hub, member)`` with a number for each hub.
+    The pairs are written down only if they are asked for as ``listed``.
     """
 
-    def __init__(self, listed: Snapshot, in_hubs: Snapshot | None = None) -> None:
-        self.listed = listed
+    def __init__(self, pairs: DataFrame | Snapshot, in_hubs: Snapshot | None = None) -> None:
+        self._pairs = pairs
         self.in_hubs = in_hubs
 
     @classmethod
     def of(cls, memberships: Snapshot) -> PairCounts:
-        sizes = memberships.frame.groupBy("group").count().where(F.col("count") > HUB_MEMBERS)
-        hubs = [row["group"] for row in sizes.orderBy(F.desc("count"), "group").take(MAX_HUBS)]
-        if not hubs:
-            return cls(materialize(all_pair_counts(memberships)))
-        is_hub = F.col("group").isin(hubs)
-        number = (F.array_position(F.lit(hubs), F.col("group")) - 1).cast("int")
-        in_hubs = materialize(memberships.frame.where(is_hub).select(number.alias("hub"), "member"))
-        return cls(materialize(all_pair_counts(memberships.where(~is_hub))), in_hubs)
+        sized = memberships.frame.groupBy("group").agg(F.expr("count(*) size"), _digest("member"))
+        large = materialize(sized.where(F.col("size") > min(FOLDED_MEMBERS, HUB_MEMBERS)))
+        if not large.rows:
+            return cls(all_pair_counts(memberships))
+        alike = large.frame.groupBy("digest").agg(F.expr("min(group) group"), F.expr("count(*) n"))
+        roles = materialize(
+            large.frame.join(alike, "group", "left").selectExpr(
+                "group",
+                "size",
+                "coalesce(n, 0) AS weight",
+                f"if(size > {HUB_MEMBERS}, monotonically_increasing_id(), NULL) AS hub",
+            ),
+            hubs=F.count("hub"),
+        )
+        cast = materialize(lookup(memberships.frame, roles, ["group"], "left", "size").drop("size"))
+        pairs = all_pair_counts(cast.where("hub IS NULL AND nvl(weight, 1) > 0"), "nvl(weight, 1)")
+        if not roles.metrics["hubs"]:
+            return cls(pairs)
+        return cls(pairs, materialize(cast.frame.where("hub IS NOT NULL").select("hub", "member")))
+
+    @property
+    def listed(self) -> Snapshot:
+        """The pairs of all groups but the hubs, as a table."""
+        if isinstance(self._pairs, DataFrame):
+            self._pairs = materialize(self._pairs)
+        return self._pairs
 
     def add_to(self, pairs: DataFrame) -> DataFrame:
         """Add ``shared`` to rows of ``(member, other)``; it is 0 for members that never meet."""
@@ -86,50 +116,65 @@ class PairCounts:
         Partners met in hubs alone, and in equally many, differ only in cost and name, so all but
         the first few of them can be passed over.
         """
-        pairs = self.listed.frame.where("member <> other")
+        everyone = self._pairs if isinstance(self._pairs, DataFrame) else self._pairs.frame
+        pairs = everyone.where("member <> other")
         if self.in_hubs is None:
             return pairs
-        seekers = materialize(self._masks.frame.join(members, "member")).frame
+        seekers = materialize(self._hub_lists.frame.join(members, "member"), depth=F.max("depth"))
         united = pairs.unionByName(_first_in_hubs(seekers).withColumn("shared", F.lit(0)))
         once_each = united.groupBy("member", "other").agg(F.max("shared").alias("shared"))
         return self._add_hubs(once_each)
 
     @cached_property
-    def _masks(self) -> Snapshot:
-        mask = F.expr("bit_or(shiftleft(1L, hub)) AS mask")
-        return materialize(self.in_hubs.frame.groupBy("member").agg(mask))
+    def _hub_lists(self) -> Snapshot:
+        """``(member, hubs, digest)``. Hubs are large, so no member is in very many."""
+        by_member = self.in_hubs.frame.groupBy("member")
+        return materialize(by_member.agg(F.collect_list("hub").alias("hubs"), _digest("hub")))
 
     def _add_hubs(self, counted: DataFrame) -> DataFrame:
         if self.in_hubs is None:
             return counted
-        theirs = self._masks.rename(member="other", mask="other_mask")
-        masked = lookup(lookup(counted, self._masks, ["member"], "left"), theirs, ["other"], "left")
-        shared = F.expr("shared + coalesce(bit_count(mask & other_mask), 0)")
-        return masked.withColumn("shared", shared).select(*counted.columns)
+        ours = self._hub_lists.select("member", "hubs")
+        theirs = ours.rename(member="other", hubs="other_hubs")
+        both = lookup(lookup(counted, ours, ["member"], "left"), theirs, ["other"], "left")
+        shared = F.expr("shared + coalesce(array_size(array_intersect(hubs, other_hubs)), 0)")
+        return both.withColumn("shared", shared).select(*counted.columns)
 
 
-def _first_in_hubs(members: DataFrame) -> DataFrame:
+def _digest(element: str) -> Column:
+    """An aggregate that gives equal sets, and in practice only those, the same 128 bits."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), element)).alias(half) for half in ("low", "high"))
+    return F.struct(*halves).alias("digest")
+
+
+def _first_in_hubs(members: Snapshot) -> DataFrame:
     """``(member, other)``: per number of hubs in common, a member's first partners by cost.
 
-    Members with the same mask are a class and share one list, made from the heads of the classes
+    Members with the same hubs are a class and share one list, made from the heads of the classes
     they overlap. One entry more than needed is taken, since a member may meet itself.
     """
-    seekers = members.selectExpr("member", "mask", "depth + 1 AS depth")
-    hubs_of_class = f"explode(filter(sequence(0, {MAX_HUBS - 1}), hub -> getbit(mask, hub) = 1))"
-    classes = seekers.groupBy("mask").agg(F.max("depth").alias("depth"))
-    by_hub = materialize(classes.selectExpr("*", f"{hubs_of_class} AS hub"))
-    others = by_hub.select("mask", "hub").rename(mask="other_mask")
-    is_last_common_hub = "shiftright(mask & other_mask, hub) = 1"
+    seekers = members.frame.withColumn("depth", F.col("depth") + 1)
+    classes = seekers.groupBy("digest").agg(
+        F.max("depth").alias("depth"),
+        F.first("hubs").alias("hubs"),
+        F.min(F.struct("cost", "member")).alias("head"),
+    )
+    by_hub = materialize(classes.withColumn("hub", F.explode("hubs")).drop("hubs"))
+    others = by_hub.select("digest", "head", "hub").rename(digest="other_digest")
     overlapping = (
-        expanding_join(by_hub, others, ["hub"], ["mask"])
-        .where(is_last_common_hub)
-        .selectExpr("mask", "depth", "other_mask", "bit_count(mask & other_mask) AS common")
+        expanding_join(by_hub.select("digest", "depth", "hub"), others, ["hub"], ["digest"])
+        .groupBy("digest", "depth", "other_digest", "head")
+        .agg(F.count("*").alias("common"))
     )
-    partners = members.selectExpr("mask AS other_mask", "cost", "member AS other")
+    # A class whose head is not among the first can have no other member there.
+    deepest = (members.metrics["depth"] or 0) + 1
+    leading = top_k(overlapping, ["digest", "common"], ["head"], deepest).where("rank <= depth")
+    partners = seekers.selectExpr("digest AS other_digest", "cost", "member AS other")
     order = ["cost", "other"]
-    offered = list_heads(overlapping, partners, ["other_mask"], order, "depth")
-    lists = materialize(offered.select("mask", "common", *order)).frame
+    offered = list_heads(leading.drop("head", "rank"), partners, ["other_digest"], order, "depth")
+    lists = materialize(offered.select("digest", "common", *order)).frame
 
-    requests = lookup(seekers, materialize(lists.select("mask", "common").distinct()), ["mask"])
-    heads = list_heads(requests, lists, ["mask", "common"], order, "depth")
+    kinds = materialize(lists.select("digest", "common").distinct())
+    requests = lookup(seekers.select("member", "digest", "depth"), kinds, ["digest"])
+    heads = list_heads(requests, lists, ["digest", "common"], order, "depth")
     return heads.where("member <> other").select("member", "other")
