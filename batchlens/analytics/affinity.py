@@ -22,8 +22,11 @@ def similar_items(ratings: DataFrame, k: int = 10) -> DataFrame:
     rated = _memberships(ratings)
     audiences = materialize(rated.frame.groupBy("member").agg(F.count("*").alias("raters")))
     items = audiences.frame.selectExpr("member", f"{k} AS depth", "raters AS cost")
-    pairs = lookup(PairCounts.of(rated).best_partners(items), audiences, ["member"])
-    pairs = lookup(pairs, audiences.rename(member="other", raters="others"), ["other"])
+    items_per_user = rated.rows / max(rated.metrics["users"], 1)
+    pairs = PairCounts.of(rated).best_partners(items)
+    for end, raters in (("member", "raters"), ("other", "others")):
+        partners = f"least({raters} * {items_per_user}D, {audiences.rows})"
+        pairs = lookup(pairs, audiences.rename(member=end, raters=raters), [end], load=partners)
     scored = pairs.withColumn("similarity", F.expr("shared / (raters + others - shared)"))
     return top_k(scored, ["member"], [F.desc("similarity"), "other"], k).selectExpr(
         "member AS item_id", "rank", "other AS other_id", "shared AS n", "similarity"
@@ -51,9 +54,9 @@ def association_rules(
     rules = triples.selectExpr(
         "users", "stack(3, a, b, c, a, c, b, b, c, a) AS (member, other, then_id)"
     )
-    consequents = items.rename(member="then_id")
+    with_pairs = lookup(rules, pairs, ["member", "other"], load=items.rows)
     return (
-        lookup(lookup(rules, pairs, ["member", "other"]), consequents, ["then_id"])
+        lookup(with_pairs, items.rename(member="then_id"), ["then_id"], load=pairs.rows)
         .withColumn("confidence", F.expr("users / shared"))
         .where(F.col("confidence") >= min_confidence)
         .selectExpr(
@@ -68,17 +71,23 @@ def association_rules(
 
 
 def similar_users(
-    ratings: DataFrame, threshold: float = 0.6, min_items: int = 5, recall: float = 0.995
+    ratings: DataFrame,
+    threshold: float = 0.6,
+    min_items: int = 5,
+    recall: float = 0.995,
+    band_size: int = 5,
 ) -> DataFrame:
     """``(user_id, other_user_id, similarity)`` for users whose item sets overlap by ``threshold``.
 
     Candidates agree in some band of MinHash values, and each is then measured exactly. A pair right
     at the threshold is found with probability ``recall``, and a closer one more surely still.
+    A larger ``band_size`` makes chance meetings rarer, and takes more bands for the same recall.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
     rated = materialize(ratings.select("user_id", "item_id").distinct())
-    buckets = materialize(_band_buckets(rated, threshold, recall).where(f"size >= {min_items}"))
+    bands = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**band_size)))
+    buckets = materialize(_band_buckets(rated, min_items, bands, band_size))
     others = buckets.rename(
         user_id="other_user_id", size="other_size", bits="other_bits", digest="other_digest"
     )
@@ -103,13 +112,15 @@ def similar_users(
 
 
 def _memberships(ratings: DataFrame) -> Snapshot:
-    return materialize(ratings.selectExpr("user_id AS `group`", "item_id AS member").distinct())
+    rated = ratings.selectExpr("user_id AS `group`", "item_id AS member").distinct()
+    return materialize(rated, users=F.approx_count_distinct("group"))
 
 
 def _triple_counts(baskets: Snapshot, pairs: Snapshot) -> DataFrame:
     """``(a, b, c, users)`` for ``a < b < c``, where ``(a, b)`` and ``(a, c)`` are frequent."""
     both = expanding_join(baskets, baskets.rename(member="other"), ["group"], ["group", "member"])
-    frequent = lookup(both.where("member < other"), pairs, ["member", "other"], "left_semi")
+    ordered = both.where("member < other")
+    frequent = lookup(ordered, pairs, ["member", "other"], "left_semi", load="shared")
     held = materialize(frequent).rename(member="a", other="b")
     return (
         expanding_join(held, held.rename(b="c"), ["group", "a"], ["a", "b"])
@@ -119,22 +130,22 @@ def _triple_counts(baskets: Snapshot, pairs: Snapshot) -> DataFrame:
     )
 
 
-def _band_buckets(rated: Snapshot, threshold: float, recall: float) -> DataFrame:
-    """A ``bucket`` per user and band, with the ``size``, ``bits`` and ``digest`` of their items.
+def _band_buckets(rated: Snapshot, min_items: int, bands: int, band_size: int) -> DataFrame:
+    """One MinHash signature per user, cut into a ``bucket`` per ``band``.
 
-    Bands get longer as the data grows, so that chance meetings stay rare.
+    Each row also has the ``size``, ``bits`` and ``digest`` of the user's items.
     """
-    length = min(7, max(3, int(math.log10(max(rated.rows, 1))) - 1))
-    bands = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**length)))
-    minimums = ", ".join(f"min(xxhash64(item_id, band * {length} + {i}))" for i in range(length))
+    minimums = [f"min(xxhash64(item_id, {seed}))" for seed in range(bands * band_size)]
+    buckets = ", ".join(f"xxhash64({', '.join(minimums[band::bands])})" for band in range(bands))
     return (
         gather_by_key(rated.frame, ["user_id"])
-        .selectExpr("*", f"explode(sequence(0, {bands - 1})) AS band")
-        .groupBy("user_id", "band")
+        .groupBy("user_id")
         .agg(
-            F.expr(f"xxhash64({minimums}) AS bucket"),
+            F.expr(f"array({buckets}) AS buckets"),
             F.expr("count(*) AS size"),
             F.expr("bit_xor(shiftleft(1L, pmod(hash(item_id), 64))) AS bits"),
             F.expr("bit_xor(xxhash64(item_id)) AS digest"),
         )
+        .where(F.col("size") >= min_items)
+        .selectExpr("user_id", "size", "bits", "digest", "posexplode(buckets) AS (band, bucket)")
     )
