@@ -4,6 +4,9 @@ They are the roots of the eigenvalues of ``M = A'A``, found by the locally optim
 (Knyazev, "Toward the Optimal Preconditioned Eigensolver", 2001). ``M`` is never formed: it is two
 joins with the cells of ``A``. The search vectors and their images under ``M`` are a table with one
 row per column of ``A``, and only their dot products, a few thousand numbers, leave the cluster.
+
+Squaring hides values far below the largest. If such values are wanted, the vectors found so far are
+locked and projected out, and the search starts again at the scale that remains.
 """
 
 from __future__ import annotations
@@ -18,15 +21,17 @@ from pyspark.sql import functions as F
 
 from batchlens.analytics.matrix import sum_cells
 from batchlens.operators import joins
-from batchlens.sources.scratch import materialize
+from batchlens.sources.scratch import Snapshot, materialize
 
 # More vectors than wanted are tracked, which speeds convergence where values lie close together.
 EXTRA_VECTORS = 11
 MAX_ITERATIONS = 200
 
-# Below these relative sizes a search direction is dependent and an eigenvalue is zero.
+# Below these relative sizes a search direction is dependent, an eigenvalue is left to a later
+# search, and a singular value is no more than the rounding of the cells.
 DEPENDENT = 1e-11
-NEGLIGIBLE = 1e-13
+OUT_OF_SCALE = 1e-8
+ROUNDING = 1e-15
 
 Join = Callable[[DataFrame], DataFrame]
 
@@ -43,8 +48,8 @@ def top_singular_values(a: DataFrame, k: int = 5, tolerance: float = 0.01) -> Da
     """``(rank, singular_value)`` for the ``k`` largest, or as many as the matrix has.
 
     Iteration ends when each residual proves a true value within ``tolerance``, but not before a
-    larger one, which a random start holds only a trace of, has had time to show. Values below about
-    a millionth of the largest cannot be told from zero and are returned as zero.
+    larger one, which a random start holds only a trace of, has had time to show. Values are told
+    from zero as far as doubles reach, to about 1e-15 of the largest.
     """
     cells = materialize(sum_cells(a), peak=F.expr("max(abs(cell_value))"))
     shape = cells.frame.agg(F.count_distinct("row_idx"), F.count_distinct("col_idx")).first()
@@ -62,39 +67,76 @@ def top_singular_values(a: DataFrame, k: int = 5, tolerance: float = 0.01) -> Da
     )
 
 
-def _top_eigenvalues(cells: DataFrame, length: int, k: int, tolerance: float) -> np.ndarray:
-    width = k + EXTRA_VECTORS
-    broadcast = length * 8 * (width + 4) <= joins.BROADCAST_BYTES
-    noise = ", ".join(f"xxhash64(col_idx, {i}) / 1e19D" for i in range(width))
-    columns = cells.select("col_idx").distinct()
-    search = columns.selectExpr(
-        "col_idx", "array() AS kept", "array() AS kept_images", f"array({noise}) AS new"
-    )
-    stored = None
+def _top_eigenvalues(cells: DataFrame, length: int, k: int, tolerance: float) -> list[float]:
+    broadcast = length * 8 * (k + EXTRA_VECTORS + 4) <= joins.BROADCAST_BYTES
+    locked = cells.select("col_idx").distinct().selectExpr("col_idx", "array() AS locked")
+    found: list[float] = []
     with (
         joins.repeated_lookup(cells, ["col_idx"], ["row_idx"], broadcast) as by_column,
         joins.repeated_lookup(cells, ["row_idx"], ["col_idx"], broadcast) as by_row,
     ):
-        for iteration in range(MAX_ITERATIONS):
-            new = search.selectExpr("col_idx", "new AS x")
-            halfway = _multiply(by_column, new, "row_idx", width)
-            images = _multiply(by_row, halfway, "col_idx", width)
-            table = search.join(images.hint("merge"), "col_idx").selectExpr(
-                "col_idx", "concat(kept, new, kept_images, x) AS entries"
-            )
-            replaced, stored = stored, materialize(table)
-            if replaced is not None:
-                replaced.discard()
-            estimate = _best_estimate(_dot_products(stored.frame), width)
-            values, residuals = estimate.values[:k], estimate.residuals[:k]
-            floor = NEGLIGIBLE * values[0]
-            is_settled = np.all((residuals <= tolerance * values) | (values <= floor))
-            if is_settled and iteration >= np.log(length / width) / 2:
-                return np.where(values <= floor, 0.0, values)
-            search = _next_search(stored.frame, estimate, is_first=iteration == 0)
+        while True:
+            wanted, noise = k - len(found), ROUNDING**2 * max(found, default=0.0)
+            width = wanted + EXTRA_VECTORS
+            steps = _search(by_column, by_row, locked, len(found), width)
+            for iteration, (table, estimate) in enumerate(steps):
+                values, residuals = estimate.values[:wanted], estimate.residuals[:wanted]
+                sure = np.flatnonzero(values > max(OUT_OF_SCALE * values[0], noise))
+                is_settled = np.all(residuals[sure] <= tolerance * values[sure])
+                if is_settled and iteration >= np.log(length / width) / 2:
+                    break
+            found += values[sure].tolist()
+            if len(sure) in (0, wanted):
+                return found
+            # A vector's image holds far less of the smaller values than the vector itself.
+            images = estimate.combinations[:, sure] / values[sure]
+            vectors = _combine(table, more=np.vstack([np.zeros_like(images), images]))
+            joined = locked.join(vectors.hint("merge"), "col_idx")
+            locked = materialize(joined.selectExpr("col_idx", "concat(locked, more) locked")).frame
+
+
+def _search(
+    by_column: Join, by_row: Join, locked: DataFrame, locks: int, width: int
+) -> Iterator[tuple[DataFrame, _Estimate]]:
+    """Ever better estimates at right angles to the ``locks`` locked vectors, with their tables."""
+    noise = ", ".join(f"xxhash64(col_idx, {i}, {locks}) / 1e19D" for i in range(width))
+    search = locked.selectExpr(
+        "col_idx", "array() AS kept", "array() AS kept_images", f"array({noise}) AS x"
+    )
+    spent: list[Snapshot] = []
+    for iteration in range(MAX_ITERATIONS):
+        search = _project_out(search, locked, locks, spent)
+        halfway = _multiply(by_column, search.select("col_idx", "x"), "row_idx", width)
+        images = _project_out(_multiply(by_row, halfway, "col_idx", width), locked, locks, spent)
+        joined = search.withColumnRenamed("x", "new").join(images.hint("merge"), "col_idx")
+        stored = materialize(
+            joined.selectExpr("col_idx", "concat(kept, new, kept_images, x) AS entries")
+        )
+        for table in spent:
+            table.discard()
+        spent = [stored]
+        estimate = _best_estimate(_dot_products(stored.frame), width)
+        yield stored.frame, estimate
+        search = _next_search(stored.frame, estimate, is_first=iteration == 0)
     raise ArithmeticError(f"singular values did not settle in {MAX_ITERATIONS} iterations")
 
 
+def _project_out(
+    vectors: DataFrame, locked: DataFrame, locks: int, spent: list[Snapshot]
+) -> DataFrame:
+    """The vectors ``x`` without their parts along the locked ones. ``spent`` gains a table."""
+    if not locks:
+        return vectors
+    spent.append(materialize(vectors.join(locked.hint("merge"), "col_idx")))
+    dots = _dot_products(spent[-1].frame.selectExpr("concat(locked, x) AS entries"))
+    shares = np.linalg.solve(dots[:locks, :locks], dots[:locks, locks:])
+    rests = (
+        " - ".join([f"x[{j}]", *(f"locked[{i}] * {share!r}D" for i, share in enumerate(column))])
+        for j, column in enumerate(shares.T.tolist())
+    )
+    return spent[-1].frame.withColumn("x", F.expr(f"array({', '.join(rests)})")).drop("locked")
+
+
 def _multiply(with_cells: Join, vectors: DataFrame, onto: str, width: int) -> DataFrame:
     sums = ", ".join(f"sum(cell_value * get(x, {i}))" for i in range(width))
     return with_cells(vectors).groupBy(onto).agg(F.expr(f"array({sums}) AS x"))
@@ -142,11 +184,16 @@ def _next_search(table: DataFrame, estimate: _Estimate, is_first: bool) -> DataF
     moved[: best.shape[1]] = 0
     kept = best if is_first else np.hstack([best, moved])
     nothing = np.zeros_like(kept)
-    recipes = {
-        "kept": np.vstack([kept, nothing]),
-        "kept_images": np.vstack([nothing, kept]),
-        "new": np.vstack([-best * estimate.values, best]),
-    }
+    return _combine(
+        table,
+        kept=np.vstack([kept, nothing]),
+        kept_images=np.vstack([nothing, kept]),
+        x=np.vstack([-best * estimate.values, best]),
+    )
+
+
+def _combine(table: DataFrame, **recipes: np.ndarray) -> DataFrame:
+    """A column per recipe, which is a matrix that each row's ``entries`` are multiplied by."""
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

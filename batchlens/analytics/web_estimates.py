@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 # 2 ** 14 registers give a standard error of 0.8%; a summary of few visitors stays small.
 VISITOR_SKETCH_BITS = 14
 
-# The rank of an estimated percentile is off by at most one part in this many.
-PERCENTILE_ACCURACY = 2_000
+# A KLL summary of this size puts a percentile's rank within a thousandth of the true one.
+PERCENTILE_SKETCH_SIZE = 4_096
 
 # The summaries of all tasks are combined in this many groups before they meet in one.
 COMBINE_GROUPS = 512
@@ -79,12 +79,13 @@ def response_size_percentiles(
 ) -> DataFrame:
     """``(day, percentile, n, bytes)``, where ``bytes`` is one of the day's ``n`` response sizes.
 
-    The summary holds doubles, so a size beyond 2 ** 53, nine petabytes, would lose its last digits.
+    The summary keeps a choice of the sizes themselves, as 64-bit integers.
     """
     size = F.col("body_bytes_sent")
-    estimates = F.percentile_approx(size, [p / 100 for p in percentiles], PERCENTILE_ACCURACY)
-    days = views.groupBy("day").agg(F.count(size).alias("n"), estimates.alias("sizes"))
-    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "sizes")
+    sketch = F.kll_sketch_agg_bigint(size, PERCENTILE_SKETCH_SIZE)
+    days = views.groupBy("day").agg(F.count(size).alias("n"), sketch.alias("sizes"))
+    estimates = F.kll_sketch_get_quantile_bigint("sizes", F.lit([p / 100 for p in percentiles]))
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), estimates)
     return (
         days.where("n > 0")
         .select("day", "n", F.explode(by_percentile).alias("percentile", "bytes"))

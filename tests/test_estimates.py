@@ -14,6 +14,7 @@ from batchlens.analytics.singular_values import top_singular_values
 from batchlens.analytics.web_estimates import (
     daily_visitor_sketches,
     heavy_hitters,
+    response_size_percentiles,
     visitors_by_period,
 )
 from batchlens.plans import calls, matrix, ratings, ratings_sql, web, web_sql
@@ -24,6 +25,7 @@ from tests.helpers import frame, rows, run_sql
 
 CELLS = "row_idx bigint, col_idx bigint, cell_value double"
 CALLS = "caller string, callee string"
+OUTLIER = [1e8, 5.0, 4.0, 3.0, 2.0, 1.0]
 
 
 @pytest.fixture(params=["odd_dir", "sample_dir"])
@@ -50,6 +52,12 @@ def exact_singular_values(cells: list[tuple]) -> list[float]:
     return list(np.linalg.svd(dense, compute_uv=False)[:5])
 
 
+def rotated(values: list[float]) -> list[tuple]:
+    """The cells of a full matrix with the given singular values."""
+    left, right = np.linalg.qr(np.random.default_rng(0).normal(size=(2, *[len(values)] * 2))).Q
+    return [(*place, value) for place, value in np.ndenumerate(left * values @ right)]
+
+
 def test_pagerank_is_within_one_percent_for_every_number(spark, data_dir):
     scores = dict(rows(calls.call_pagerank(spark, data_dir)))
     exact = exact_pagerank(rows(valid_calls(load_table(spark, data_dir, "call_lines"))))
@@ -81,6 +89,9 @@ def test_singular_values_are_within_one_percent(spark, data_dir):
         pytest.param([(n, n, 0.0) for n in range(3)], id="stored zeros"),
         pytest.param([(n, n, 1e200 / (n + 1)) for n in range(30)], id="huge values"),
         pytest.param([(n, n, 1 / n if n else 1e4) for n in range(200)], id="one value dominates"),
+        pytest.param([(n, n, value) for n, value in enumerate(OUTLIER)], id="an outlier"),
+        pytest.param(rotated(OUTLIER), id="a rotated outlier"),
+        pytest.param(rotated([1e11, 1e6, *np.linspace(1, 3, 38)]), id="three scales"),
     ],
 )
 def test_singular_values_of_odd_matrices(spark, cells):
@@ -151,6 +162,16 @@ def test_response_size_percentiles_are_sizes_of_nearly_the_right_rank(spark, dat
         assert 100 * np.mean(sizes[day] <= size) >= percentile - 0.5
 
 
+def test_response_sizes_keep_every_digit_and_their_rank_among_a_million(spark):
+    first = 2**53 + 1
+    many = spark.range(1_000_000).selectExpr("1 AS day", f"{first} + 2 * id AS body_bytes_sent")
+    few = frame(spark, "day int, body_bytes_sent bigint", [(0, first), (2, None)])
+    found = rows(response_size_percentiles(many.union(few)))
+    assert found[:3] == [(0, p, 1, first) for p in (50, 90, 99)] and len(found) == 6
+    for _, percentile, _, size in found[3:]:
+        assert size % 2 and (size - first) / 20_000 == pytest.approx(percentile, abs=0.25)
+
+
 def test_similar_users_are_true_pairs_and_nearly_all_of_them(spark, data_dir):
     items = defaultdict(set)
     for user, item, *_ in rows(run_sql(data_dir, ratings_sql.VALID_RATINGS)):
@@ -165,6 +186,15 @@ def test_similar_users_are_true_pairs_and_nearly_all_of_them(spark, data_dir):
     assert len(found) == len(set(found)) >= 0.9 * len(true_pairs)
 
 
+def test_similar_users_when_everyone_rated_one_item(spark):
+    first_items = [100 * couple + shift for couple in range(1000) for shift in (0, 2)]
+    rated = [(user, first + n) for user, first in enumerate(first_items) for n in range(7)]
+    rated += [(user, -1) for user in range(len(first_items))]
+    found = rows(similar_users(frame(spark, "user_id bigint, item_id bigint", rated)))
+    assert set(found) <= {(user, user + 1, 0.6) for user in range(0, 2000, 2)}
+    assert len(found) >= 985
+
+
 @pytest.mark.usefixtures("everything_is_large")
 def test_similar_users_right_at_the_threshold_and_in_a_group_of_copies(spark):
     first_items = [100 * couple + shift for couple in range(200) for shift in (0, 2)]
@@ -192,6 +222,28 @@ def test_communities_keep_two_triangles_apart(spark):
     assert [community for _, community, _ in found] == list("aaaxxx")
 
 
+def couples(count: int, calls: int) -> list[tuple[str, str]]:
+    return [(f"x{n}", f"y{n}") for n in range(count)] * calls
+
+
+def test_a_clique_stays_whole_beside_many_couples(spark):
+    pairs = [*combinations("abcdefghijkl", 2), *couples(1000, 1)]
+    found = rows(communities(frame(spark, CALLS, pairs)))
+    assert found[:12] == [(phone, "a", 12) for phone in "abcdefghijkl"]
+
+
+@pytest.mark.parametrize("others", [couples(20, 100), couples(1000, 2)], ids=["few", "many"])
+def test_a_nested_circle_is_merged_to_the_end_whatever_lies_beside_it(spark, others):
+    calls_between = {1: 20, 2: 5, 3: 2}
+    circle = [
+        (f"c{a}", f"c{b}")
+        for a, b in combinations(range(8), 2)
+        for _ in range(calls_between[(a ^ b).bit_length()])
+    ]
+    found = rows(communities(frame(spark, CALLS, circle + others)))
+    assert found[:8] == [(f"c{member}", "c0", 8) for member in range(8)]
+
+
 def test_most_sample_calls_stay_within_small_communities(spark, sample_dir):
     found = rows(calls.call_communities(spark, sample_dir))
     community = {phone: name for phone, name, _ in found}
