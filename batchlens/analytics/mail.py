@@ -53,13 +53,17 @@ def threads(participants: DataFrame) -> DataFrame:
     The owner sent the earliest message, the smallest name winning a tie. Replies are the messages
     of everyone else, with or without a marker.
     """
-    return (
-        participants.groupBy("topic")
-        .agg(
-            F.min(F.struct("first_at", "sender", "messages")).alias("opener"),
-            F.sum("messages").alias("messages"),
-        )
-        .selectExpr("topic", "opener.sender AS owner", "messages - opener.messages AS replies")
+    return thread_totals(participants).drop("messages")
+
+
+def thread_totals(participants: DataFrame) -> DataFrame:
+    """The rows of :func:`threads` with the number of all their ``messages``."""
+    totals = participants.groupBy("topic").agg(
+        F.min(F.struct("first_at", "sender", "messages")).alias("opener"),
+        F.sum("messages").alias("messages"),
+    )
+    return totals.selectExpr(
+        "topic", "opener.sender AS owner", "messages - opener.messages AS replies", "messages"
     )
 
 

@@ -49,6 +49,7 @@ _ARGUMENTS: dict[str, dict] = {
     "store": {"choices": list(STORES), "help": "one of %(choices)s"},
     "table": {"choices": list(SCHEMAS), "help": "one of %(choices)s"},
     "batch_id": {"help": "a name that this batch and no other has, such as its date"},
+    "buckets": {"type": positive_integer, "help": "the hash buckets of a new store without days"},
     "cuts": {"type": hour_cuts, "help": "the hours at which time slots end, such as 9-17"},
     "day": {**_DAY, "help": "the day to report on"},
     "every": {"help": 'keep watching, at an interval such as "5 minutes"'},
@@ -58,7 +59,9 @@ _ARGUMENTS: dict[str, dict] = {
     "marker": {"help": "what marks a reply in a subject"},
     "max_files": {"type": positive_integer, "help": "the most files to take into one batch"},
     "max_gap_minutes": {"type": positive_integer, "help": "the longest silence within a stay"},
+    "max_gap_days": {"type": int, "help": "the longest run of missing days to fill in"},
     "missing": {"type": int, "help": "the value that stands for no measurement"},
+    "own_domain": {"help": "the site's own domain, which is no outside source"},
     "pages": {"nargs": "+", "metavar": "PATH", "help": "the tracked pages, or @FILE of them"},
     "resume": {"action": "store_true", "help": "keep the stages that a stopped run finished"},
     "segments": {"action": "store_true", "help": "leave very long lists in ordered segments"},

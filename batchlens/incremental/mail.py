@@ -5,20 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.analytics.mail import participation, threads
-from batchlens.incremental.store import Store, refresh
+from batchlens.analytics.mail import participation, thread_totals
+from batchlens.incremental.store import Store, upsert_changed
 from batchlens.records.mail import DEFAULT_YEAR, messages
 from batchlens.records.mail_archive import mail_archive_table
-from batchlens.sources.batch_table import BatchTable
+from batchlens.sources.batch_table import DEFAULT_BUCKETS, BatchTable
+
+_MESSAGE = ("sender", "subject", "sent_at")
 
 
 class ThreadReplies(Store):
     """Each thread's owner and replies.
 
-    Counts are kept per sender, since a late first message hands the thread to someone else.
+    Counts are kept per sender, since a late first message hands the thread to someone else. A
+    thread only ever gains messages, so its row with most of them is the current one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        year: int = DEFAULT_YEAR,
+        buckets: int = DEFAULT_BUCKETS,
+    ) -> None:
         self.path = path
         self._year = year
         self._participants = BatchTable.hashed(
@@ -26,23 +35,24 @@ class ThreadReplies(Store):
             f"{path}/participants",
             "topic string, sender string, messages bigint, first_at timestamp",
             "topic",
+            buckets,
+            {"messages": "sum(messages)", "first_at": "min(first_at)"},
         )
-        self.result = BatchTable(
+        self.result = BatchTable.hashed(
             spark,
             f"{path}/threads",
-            "topic string, owner string, replies bigint",
-            self._participants.partition,
+            "topic string, owner string, replies bigint, messages bigint",
+            "topic",
+            self._participants.buckets,
+            {name: f"max_by({name}, messages)" for name in ("owner", "replies", "messages")},
         )
 
     def load(self, batch_id: str, batch: DataFrame) -> None:
-        self._participants.upsert(batch_id, participation(messages(batch, self._year)), self._merge)
-        refresh(self.result, self._participants, batch_id, threads)
+        self._participants.append(batch_id, participation(messages(batch, self._year)))
+        upsert_changed(self.result, self._participants, batch_id, thread_totals, ["topic"])
 
-    @staticmethod
-    def _merge(participants: DataFrame) -> DataFrame:
-        return participants.groupBy("topic", "sender").agg(
-            F.sum("messages").alias("messages"), F.min("first_at").alias("first_at")
-        )
+    def read(self) -> DataFrame:
+        return self.result.read().drop("messages")
 
 
 class ArchivedMessages(Store):
@@ -51,27 +61,39 @@ class ArchivedMessages(Store):
     Which page lists what is kept too, so a page that comes again in another batch counts once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        year: int = DEFAULT_YEAR,
+        buckets: int = DEFAULT_BUCKETS,
+    ) -> None:
         self.path = path
         self._year = year
-        message = "sender string, subject string, sent_at timestamp"
+        message, key = "sender string, subject string, sent_at timestamp", ", ".join(_MESSAGE)
         self._listings = BatchTable.hashed(
-            spark, f"{path}/listings", f"{message}, page_id bigint", "sender, subject, sent_at"
+            spark, f"{path}/listings", f"{message}, page_id bigint", key, buckets
         )
-        self.result = BatchTable(
+        self.result = BatchTable.hashed(
             spark,
             f"{path}/messages",
             f"{message}, first_page_id bigint, last_page_id bigint, pages bigint",
-            self._listings.partition,
+            key,
+            self._listings.buckets,
+            {
+                "first_page_id": "min(first_page_id)",
+                "last_page_id": "max(last_page_id)",
+                "pages": "max(pages)",
+            },
         )
 
     def load(self, batch_id: str, batch: DataFrame) -> None:
-        self._listings.upsert(batch_id, mail_archive_table(batch, self._year), DataFrame.distinct)
-        refresh(self.result, self._listings, batch_id, self._messages)
+        self._listings.append_new(batch_id, mail_archive_table(batch, self._year))
+        upsert_changed(self.result, self._listings, batch_id, self._messages, _MESSAGE)
 
     @staticmethod
     def _messages(listings: DataFrame) -> DataFrame:
-        return listings.groupBy("sender", "subject", "sent_at").agg(
+        return listings.groupBy(*_MESSAGE).agg(
             F.min("page_id").alias("first_page_id"),
             F.max("page_id").alias("last_page_id"),
             F.count("*").alias("pages"),

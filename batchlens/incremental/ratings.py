@@ -9,7 +9,7 @@ from batchlens.incremental.store import Store
 from batchlens.operators.joins import expanding_join
 from batchlens.operators.projection import both_ways
 from batchlens.records.ratings import valid_ratings
-from batchlens.sources.batch_table import BatchTable
+from batchlens.sources.batch_table import DEFAULT_BUCKETS, BatchTable
 from batchlens.sources.scratch import measure
 from batchlens.sources.tables import SCHEMAS
 
@@ -17,33 +17,35 @@ from batchlens.sources.tables import SCHEMAS
 class LatestRatings(Store):
     """Each user's current rating of each item: the latest, and of equally late ones the highest."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self.path = path
-        self.result = BatchTable.hashed(spark, f"{path}/ratings", SCHEMAS["ratings"], "user_id")
+        latest = {
+            "rating": "max(struct(rated_epoch, rating)).rating",
+            "rated_epoch": "max(rated_epoch)",
+        }
+        self.result = BatchTable.hashed(
+            spark, f"{path}/ratings", SCHEMAS["ratings"], "user_id", buckets, latest
+        )
 
     def load(self, batch_id: str, batch: DataFrame) -> None:
-        self.result.upsert(batch_id, valid_ratings(batch), self._latest)
-
-    @staticmethod
-    def _latest(ratings: DataFrame) -> DataFrame:
-        winner = F.max(F.struct("rated_epoch", "rating")).alias("winner")
-        return ratings.groupBy("user_id", "item_id").agg(winner).select("*", "winner.*")
+        self.result.append(batch_id, valid_ratings(batch))
 
 
 class CooccurrenceCounts(Store):
     """How many users rated each pair of items. A batch forms only the pairs that are new."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self.path = path
         self._rated = BatchTable.hashed(
-            spark, f"{path}/rated", "user_id bigint, item_id bigint", "user_id"
+            spark, f"{path}/rated", "user_id bigint, item_id bigint", "user_id", buckets
         )
+        schema = "item_id bigint, other_id bigint, n bigint"
         self.result = BatchTable.hashed(
-            spark, f"{path}/counts", "item_id bigint, other_id bigint, n bigint", "item_id"
+            spark, f"{path}/counts", schema, "item_id", buckets, {"n": "sum(n)"}
         )
 
     def load(self, batch_id: str, batch: DataFrame) -> None:
-        if batch_id in self.result.batches():
+        if self.result.has(batch_id):
             return
         self._rated.append_new(batch_id, valid_ratings(batch))
         new = self._rated.read_written_by(batch_id)
@@ -57,8 +59,4 @@ class CooccurrenceCounts(Store):
             .groupBy("item_id", "other_id")
             .agg(F.count("*").alias("n"))
         )
-        self.result.upsert(batch_id, both_ways(added, "item_id", "other_id"), self._sum)
-
-    @staticmethod
-    def _sum(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("item_id", "other_id").agg(F.sum("n").alias("n"))
+        self.result.append(batch_id, both_ways(added, "item_id", "other_id"))

@@ -45,7 +45,7 @@ def refresh(
     If ``derive`` works within each value of a ``key``, a small batch has only its own keys derived
     again. For a large one, picking them out would cost more than it saves.
     """
-    if batch_id in summary.batches():
+    if summary.has(batch_id):
         return
     changed = source.changed_by(batch_id)
     if not key or source.share_written_by(batch_id) > SMALL_BATCH_SHARE:
@@ -58,14 +58,37 @@ def refresh(
     touched.discard()
 
 
+def upsert_changed(
+    summary: BatchTable,
+    source: BatchTable,
+    batch_id: str,
+    derive: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+) -> None:
+    """Append a summary's rows for the keys that a batch wrote to its source table, and no others.
+
+    The summary's merge rule must let such a row prevail over the earlier ones of its key.
+    """
+    if summary.has(batch_id):
+        return
+    touched = materialize(source.read_written_by(batch_id).select(*key).distinct())
+    current = source.read(source.changed_by(batch_id))
+    summary.append(batch_id, derive(lookup(current, touched, key, "left_semi")))
+    touched.discard()
+
+
 def batches_in_order(history: DataFrame, order: Column, count: int = BACKFILL_BATCHES) -> Column:
-    """Batch numbers that rise with the numeric ``order``, nulls first.
+    """Batch numbers that rise with the whole-numbered ``order``, nulls first.
 
     Each batch gets about the same number of distinct values, so one frequent value empties none.
+    If there are fewer values than batches, the rows of each are parted by their content.
     """
-    values = history.select(order.alias("value")).distinct()
-    cuts = values.approxQuantile("value", [i / count for i in range(1, count)], 0.01)
-    return sum((F.when(order > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    shares = [(i + 1) / count for i in range(count)]
+    for place in (order, order + batches_at_random(history, count) / count):
+        ends = history.select(place.alias("value")).distinct().approxQuantile("value", shares, 0.01)
+        if len(set(ends)) == count:
+            return sum((F.when(place > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+    return batches_at_random(history, count)
 
 
 def batches_by_arrival(lines: DataFrame, count: int = BACKFILL_BATCHES) -> Column:

@@ -3,23 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from batchlens.analytics.text import word_count
 from batchlens.incremental.store import Store
-from batchlens.sources.batch_table import BatchTable
+from batchlens.sources.batch_table import DEFAULT_BUCKETS, BatchTable
 
 
 class WordCounts(Store):
     """How often each word has occurred in all text lines so far."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self.path = path
-        self.result = BatchTable.hashed(spark, f"{path}/counts", "word string, n bigint", "word")
+        self.result = BatchTable.hashed(
+            spark, f"{path}/counts", "word string, n bigint", "word", buckets, {"n": "sum(n)"}
+        )
 
     def load(self, batch_id: str, batch: DataFrame) -> None:
-        self.result.upsert(batch_id, word_count(batch), self._sum)
-
-    @staticmethod
-    def _sum(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("word").agg(F.sum("n").alias("n"))
+        self.result.append(batch_id, word_count(batch))

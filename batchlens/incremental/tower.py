@@ -13,7 +13,7 @@ from batchlens.functions.times import HOUR, utc_day
 from batchlens.incremental.store import Store, refresh
 from batchlens.operators.quality import REASON
 from batchlens.records.tower import parse_pings, ping_table
-from batchlens.sources.batch_table import BatchTable
+from batchlens.sources.batch_table import DEFAULT_BUCKETS, BatchTable
 from batchlens.sources.scratch import materialize
 
 LATE_AFTER_HOURS = 12
@@ -56,6 +56,7 @@ class PingArchive(Store):
             f"{path}/pings",
             f"feed string, {_PING}, arrived_at timestamp",
             "day",
+            merge={"arrived_at": "min(arrived_at)"},
         )
         self.quarantine = BatchTable(
             spark,
@@ -65,20 +66,14 @@ class PingArchive(Store):
         )
 
     def load(self, batch_id: str, batch: DataFrame) -> None:
-        if batch_id in self.result.batches():
+        if self.result.has(batch_id):
             return
         is_ping = F.isnull(REASON)
         slim = parse_pings(batch).withColumn("line", F.when(~is_ping, F.col("line")))
-        days = F.collect_set(F.when(is_ping, F.col("day").cast("string")))
-        parsed = materialize(slim.drop("time_text"), days=days)
-
+        parsed = materialize(slim.drop("time_text"))
         skipped = parsed.frame.where(~is_ping).withColumn("arrival_day", utc_day("arrived_at"))
         self.quarantine.append(batch_id, skipped)
-        stored = self.result.read(parsed.metrics["days"])
-        copies = stored.unionByName(parsed.frame.where(is_ping).select(*stored.columns))
-        pings = copies.groupBy("feed", "imsi", "position", "ts", "day")
-        first_arrivals = pings.agg(F.min("arrived_at").alias("arrived_at"))
-        self.result.replace(batch_id, first_arrivals, parsed.metrics["days"])
+        self.result.append(batch_id, parsed.frame.where(is_ping))
         parsed.discard()
 
     def lateness(self, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
@@ -95,25 +90,23 @@ class PingArchive(Store):
 class LastPositions(Store):
     """Each subscriber's latest position, and when they were first and last seen."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self.path = path
         self.result = BatchTable.hashed(
             spark,
             f"{path}/positions",
             "imsi string, position string, first_seen_at timestamp, last_seen_at timestamp",
             "imsi",
+            buckets,
+            {
+                "position": "max(struct(last_seen_at, position)).position",
+                "first_seen_at": "min(first_seen_at)",
+                "last_seen_at": "max(last_seen_at)",
+            },
         )
 
     def load(self, batch_id: str, batch: DataFrame) -> None:
         sightings = ping_table(batch).selectExpr(
             "imsi", "position", "ts AS first_seen_at", "ts AS last_seen_at"
         )
-        self.result.upsert(batch_id, self._latest(sightings), self._latest)
-
-    @staticmethod
-    def _latest(sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy("imsi").agg(
-            F.max(F.struct("last_seen_at", "position"))["position"].alias("position"),
-            F.min("first_seen_at").alias("first_seen_at"),
-            F.max("last_seen_at").alias("last_seen_at"),
-        )
+        self.result.append(batch_id, sightings)

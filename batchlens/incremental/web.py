@@ -11,6 +11,7 @@ from batchlens.analytics.web_traffic import daily_views
 from batchlens.analytics.web_visitors import SESSION_GAP_SECONDS, bursts, join_bursts
 from batchlens.functions.times import DAY, utc_day
 from batchlens.incremental.store import Store, refresh
+from batchlens.operators.joins import lookup
 from batchlens.records.access_log import Pages, timed_requests, timed_views, tracked_pages, views
 from batchlens.sources.batch_table import BatchTable
 from batchlens.sources.scratch import materialize
@@ -52,11 +53,13 @@ class HourlyPageKpis(Store):
     def __init__(self, spark: SparkSession, path: str, pages: Pages) -> None:
         self.path = path
         self._pages = pages
-        key = "day date, hour string, request string"
+        key, rules = "day date, hour string, request string", _describe(spark, pages)
         self._visits = BatchTable(
-            spark, f"{path}/visits", f"{key}, remote_addr string, pv bigint", "day"
+            spark, f"{path}/visits", f"{key}, remote_addr string, pv bigint", "day", rules
+        )
+        self.result = BatchTable(
+            spark, f"{path}/hourly", f"{key}, pv bigint, ips bigint", "day", rules
         )
-        self.result = BatchTable(spark, f"{path}/hourly", f"{key}, pv bigint, ips bigint", "day")
 
     def load(self, batch_id: str, batch: DataFrame) -> None:
         tracked = timed_requests(tracked_pages(views(batch), self._pages))
@@ -77,8 +80,8 @@ class HourlyPageKpis(Store):
 class WebSessions(Store):
     """Visits per address, extended and joined when late views fall beside or between them.
 
-    Sessions are filed under the day they end. One that ended more than a gap before a batch's
-    earliest view cannot change, so only the days from there on are rewritten.
+    Sessions are filed under the day they end. A batch writes only the sessions that it makes, with
+    a ``balance`` of 1, and those that they supersede, with a balance of -1 that cancels them.
     """
 
     def __init__(
@@ -89,18 +92,49 @@ class WebSessions(Store):
         self.result = BatchTable(
             spark,
             f"{path}/sessions",
-            "remote_addr string, started_at timestamp, ended_at timestamp, pv bigint",
+            "remote_addr string, started_at timestamp, ended_at timestamp, pv bigint, "
+            "balance bigint",
             f"date_from_unix_date(int(floor(unix_seconds(ended_at) / {DAY})))",
             f"gaps of up to {gap_seconds} seconds",
+            merge={"balance": "sum(balance)"},
+            keep="balance <> 0",
         )
 
     def load(self, batch_id: str, batch: DataFrame) -> None:
-        if batch_id in self.result.batches():
+        if self.result.has(batch_id):
             return
-        reach = utc_day(F.timestamp_seconds(F.unix_seconds("started_at") - self._gap_seconds))
-        new = materialize(bursts(timed_views(batch), self._gap_seconds), first_day=F.min(reach))
-        first_day = str(new.metrics["first_day"] or date.max)
-        days = [day for day in self.result.partitions() if day >= first_day]
-        parts = self.result.read(days).unionByName(new.frame)
-        self.result.replace(batch_id, join_bursts(parts, self._gap_seconds), days)
+        gap = self._gap_seconds
+        new = materialize(bursts(timed_views(batch), gap))
+        reach = materialize(
+            new.frame.groupBy("remote_addr").agg(
+                F.expr(f"unix_seconds(min(started_at)) - {gap} AS since"),
+                F.expr(f"unix_seconds(max(ended_at)) + {gap} AS until"),
+            ),
+            first_day=F.min(utc_day(F.timestamp_seconds("since"))),
+            until=F.coalesce(F.max("until"), F.lit(0)),
+        )
+        first_day = str(reach.metrics["first_day"] or date.max)
+        stored = self.result.read(day for day in self.result.partitions() if day >= first_day)
+        begun = stored.where(f"started_at <= timestamp_seconds({reach.metrics['until']})")
+        near = (
+            lookup(begun, reach, ["remote_addr"], load=1)
+            .where("unix_seconds(ended_at) >= since AND unix_seconds(started_at) <= until")
+            .select(*new.frame.columns)
+        )
+        joined = join_bursts(near.unionByName(new.frame), gap).withColumn("balance", F.lit(1))
+        self.result.append(batch_id, joined.unionByName(near.withColumn("balance", F.lit(-1))))
         new.discard()
+        reach.discard()
+
+    def read(self) -> DataFrame:
+        return self.result.read().drop("balance")
+
+
+def _describe(spark: SparkSession, pages: Pages) -> str:
+    """A short text that is the same for equal sets of pages, be they lists or tables."""
+    if not isinstance(pages, DataFrame):
+        listed = F.lit(list(pages)).cast("array<string>")
+        pages = spark.range(1).select(F.explode(listed).alias("page_path"))
+    distinct = pages.select("page_path").distinct()
+    count, digest = distinct.selectExpr("count(*)", "bit_xor(xxhash64(page_path))").first()
+    return f"{count} tracked pages with digest {digest}"

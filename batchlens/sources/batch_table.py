@@ -4,7 +4,8 @@ Overwriting partitions in place loses them if a run stops halfway, so a batch wr
 to a new folder and then publishes a small JSON file naming the folders that now form the table::
 
     <table>/data/<unique name>/part=<value>/*.parquet
-    <table>/commits/<sequence number>-<batch id>.json
+    <table>/commits/<number>.json
+    <table>/batches/id-<batch id>/<number>.json    (finds a batch's commit without listing them all)
 
 A run that stops before publishing has changed nothing, and a published batch id is skipped when it
 comes again. One process may write a table at a time; any number may read it.
@@ -13,8 +14,7 @@ comes again. One process may write a table at a time; any number may read it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -22,78 +22,118 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from batchlens.session import cores
 from batchlens.sources.filesystem import Location
 from batchlens.sources.scratch import materialize
 
 # A write to more partitions than this is shuffled first, lest every task leave a file in each.
 MOST_FILES_PER_TASK = 8
 
+# A partition with this many folders has its newer ones combined before it gets another.
+MOST_FOLDERS = 16
+
 # Buckets let a small batch skip part of a table. Many tasks can read or write each one.
-MAX_BUCKETS = 256
+DEFAULT_BUCKETS = 8
 
 _PART = "part"
 
+Folders = dict[str, list[str]]
+
 
 class _Commit(NamedTuple):
-    folders: dict[str, list[str]]
-    written: dict[str, list[str]]
+    batch_id: str | None
+    folders: Folders
+    written: Folders
     emptied: list[str]
 
 
 class BatchTable:
     """The table at ``path``. ``partition`` is SQL that gives each row a date, number or code.
 
-    ``rules`` describes any settings that the rows depend on. Like the schema and the partitioning,
-    it must be the same whenever the table is opened, so that batches cannot silently disagree.
+    ``merge`` gives some columns an associative SQL aggregate. Rows that agree in all other columns
+    are then read as one, if that meets the condition ``keep``, so a batch appends only its changes.
+
+    ``rules`` describes any settings that the rows depend on. Like all of the above, it must be the
+    same whenever the table is opened, so that batches cannot silently disagree.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: str, rules: str = ""
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: str,
+        rules: str = "",
+        merge: Mapping[str, str] | None = None,
+        keep: str = "true",
+        buckets: int = 1,
     ) -> None:
         self._spark = spark
         self._data = Location(spark, f"{path}/data")
         self._commits = Location(spark, f"{path}/commits")
+        self._claims = Location(spark, f"{path}/batches")
         self._schema = T.StructType.fromDDL(schema)
+        self._known_commits = 0
         self.partition = partition
-        self._definition = {"schema": schema, "partition": partition, "rules": rules}
+        self._definition = {
+            "schema": schema,
+            "partition": partition,
+            "rules": rules,
+            "merge": dict(merge or {}),
+            "keep": keep,
+            "buckets": buckets,
+        }
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> BatchTable:
-        """An existing table, with the columns and partitioning it was written with."""
-        commits = Location(spark, f"{path}/commits")
-        names = commits.json_names()
-        if not names:
+        """An existing table, as it was defined when it was first written."""
+        first = Location(spark, f"{path}/commits/{_file_name(0)}")
+        if not first.exists():
             raise FileNotFoundError(f"no batch has been loaded into {path}")
-        return cls(spark, path, **(commits / names[-1]).read_json()["definition"])
+        return cls(spark, path, **first.read_json()["definition"])
 
     @classmethod
-    def hashed(cls, spark: SparkSession, path: str, schema: str, key: str) -> BatchTable:
+    def hashed(
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        buckets: int = DEFAULT_BUCKETS,
+        merge: Mapping[str, str] | None = None,
+    ) -> BatchTable:
         """A table with no natural partition, such as a day, in buckets by the ``key`` columns.
 
-        A new table gets a bucket per core of the cluster, up to a limit, and keeps that number.
+        An existing table keeps the number of buckets that it began with.
         """
-        if Location(spark, f"{path}/commits").json_names():
-            return cls(spark, path, schema, cls.open(spark, path).partition)
-        buckets = min(cores(spark), MAX_BUCKETS)
-        return cls(spark, path, schema, f"pmod(xxhash64({key}), {buckets})")
+        if Location(spark, f"{path}/commits/{_file_name(0)}").exists():
+            buckets = cls.open(spark, path).buckets
+        partition = f"pmod(xxhash64({key}), {buckets})"
+        return cls(spark, path, schema, partition, merge=merge, buckets=buckets)
+
+    @property
+    def buckets(self) -> int:
+        return self._definition["buckets"]
+
+    def has(self, batch_id: str) -> bool:
+        """Whether a batch has been applied."""
+        return self._number_of(batch_id) is not None
 
     def batches(self) -> list[str]:
-        """The ids of the batches applied so far, oldest first."""
-        return list(self._commit_files())
+        """The ids of all batches applied so far, oldest first."""
+        return [self._load(number).batch_id for number in range(self._count())]
 
     def partitions(self) -> list[str]:
-        """The partitions that hold rows, as text."""
+        """The partitions that hold files, as text."""
         return sorted(self._latest().folders)
 
     def changed_by(self, batch_id: str) -> list[str]:
         """The partitions that an applied batch changed."""
-        commit = self._load(self._commit_files()[batch_id])
+        commit = self._load(self._number_of(batch_id))
         return sorted({*commit.written, *commit.emptied})
 
     def share_written_by(self, batch_id: str) -> float:
         """The share of the bytes in the partitions a batch wrote to that came from that batch."""
-        commit = self._load(self._commit_files()[batch_id])
+        commit = self._load(self._number_of(batch_id))
         written, total = (
             sum((self._data / name).size() for part in commit.written for name in folders[part])
             for folders in (commit.written, commit.folders)
@@ -106,32 +146,26 @@ class BatchTable:
 
     def read_before(self, batch_id: str, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows as they were just before a batch was applied."""
-        files = self._commit_files()
-        earlier = (name for name in files.values() if name < files[batch_id])
-        return self._scan(self._load(max(earlier, default=None)).folders, partitions)
+        return self._scan(self._load(self._number_of(batch_id) - 1).folders, partitions)
 
     def read_written_by(self, batch_id: str) -> DataFrame:
         """The rows that an applied batch wrote."""
-        return self._scan(self._load(self._commit_files()[batch_id]).written)
+        return self._scan(self._load(self._number_of(batch_id)).written)
 
     def append(self, batch_id: str, rows: DataFrame) -> None:
-        """Add rows, leaving the stored ones as they are. Meant for rows of a few partitions."""
-        self._commit(batch_id, rows, emptied=[], partitions_hit=1)
+        """Add rows, leaving the stored ones as they are."""
+        self._commit(batch_id, rows, emptied=[], partitions_hit=self.buckets)
 
     def append_new(self, batch_id: str, rows: DataFrame) -> None:
         """Add, once each, those of the null-free ``rows`` that the table does not hold yet."""
-        if batch_id not in self.batches():
-            with self._staged(rows.to(self._schema).distinct()) as (staged, touched):
-                unseen = staged.join(self.read(touched), self._schema.names, "left_anti")
-                self._commit(batch_id, unseen, emptied=[], partitions_hit=len(touched))
-
-    def upsert(
-        self, batch_id: str, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``merge`` of their old and new rows."""
-        if batch_id not in self.batches():
-            with self._staged(changes.to(self._schema)) as (staged, touched):
-                self.replace(batch_id, merge(self.read(touched).unionByName(staged)), touched)
+        if self.has(batch_id):
+            return
+        parts = F.collect_set(F.expr(self.partition).cast("string"))
+        staged = materialize(rows.to(self._schema).distinct(), touched=parts)
+        touched = list(staged.metrics["touched"])
+        unseen = staged.frame.join(self.read(touched), self._schema.names, "left_anti")
+        self._commit(batch_id, unseen, emptied=[], partitions_hit=len(touched))
+        staged.discard()
 
     def replace(self, batch_id: str, rows: DataFrame, partitions: Iterable[object]) -> None:
         """Empty the given partitions and add rows, in one step."""
@@ -148,67 +182,101 @@ class BatchTable:
             if name not in used
         ]
 
-    @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[tuple[DataFrame, list[str]]]:
-        """The rows, computed once, and the partitions they fall in."""
-        staged = materialize(rows, touched=F.collect_set(F.expr(self.partition).cast("string")))
-        try:
-            yield staged.frame, list(staged.metrics["touched"])
-        finally:
-            staged.discard()
-
     def _commit(
         self, batch_id: str, rows: DataFrame, emptied: list[str], partitions_hit: int
     ) -> None:
-        files = self._commit_files()
-        if batch_id in files:
+        if self.has(batch_id):
             return
-        folders = self._load(max(files.values(), default=None)).folders
-        for part in emptied:
-            folders.pop(part, None)
+        before = self._latest().folders
+        folders = self._compacted({part: before[part] for part in before.keys() - emptied})
+        written = self._write(self._merged(rows.to(self._schema)), partitions_hit)
+        for part, names in written.items():
+            folders[part] = folders.get(part, []) + names
 
+        name, claims = _file_name(self._count()), self._claims_of(batch_id)
+        if not (claims / name).exists():
+            claims.publish_json(name, batch_id)
+        commit = _Commit(batch_id, folders, written, emptied)
+        self._commits.publish_json(name, {"definition": self._definition, **commit._asdict()})
+
+    def _compacted(self, folders: Folders) -> Folders:
+        """Combine the folders of crowded partitions, but for any that outweigh all later ones."""
+        kept, combined = dict(folders), {}
+        for part, names in folders.items():
+            if len(names) >= MOST_FOLDERS:
+                sizes, first = [(self._data / name).size() for name in names], 0
+                while first < len(names) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+                    first += 1
+                kept[part], combined[part] = names[:first], names[first:]
+        if combined:
+            for part, names in self._write(self._scan(combined), len(combined)).items():
+                kept[part] += names
+        return {part: names for part, names in kept.items() if names}
+
+    def _write(self, rows: DataFrame, partitions_hit: int) -> Folders:
         attempt = uuid.uuid4().hex
-        labelled = rows.to(self._schema).withColumn(_PART, F.expr(self.partition))
+        labelled = rows.withColumn(_PART, F.expr(self.partition))
         if partitions_hit > MOST_FILES_PER_TASK:
             labelled = labelled.hint("rebalance", _PART)
         labelled.write.partitionBy(_PART).parquet(f"{self._data.uri}/{attempt}")
-        written = self._folders_of(attempt)
-        for part, names in written.items():
-            folders[part] = folders.get(part, []) + names
+        return self._folders_of(attempt)
 
-        self._commits.publish_json(
-            f"{len(files):010d}-{quote(batch_id, safe='')}.json",
-            {"definition": self._definition, **_Commit(folders, written, emptied)._asdict()},
-        )
-
-    def _folders_of(self, attempt: str) -> dict[str, list[str]]:
+    def _folders_of(self, attempt: str) -> Folders:
         return {
             unquote(name.removeprefix(f"{_PART}=")): [f"{attempt}/{name}"]
             for name in (self._data / attempt).names()
             if name.startswith(f"{_PART}=")
         }
 
-    def _scan(
-        self, folders: dict[str, list[str]], partitions: Iterable[object] | None = None
-    ) -> DataFrame:
-        wanted = sorted(folders if partitions is None else set(map(str, partitions)))
-        paths = [f"{self._data.uri}/{name}" for part in wanted for name in folders.get(part, [])]
+    def _scan(self, folders: Folders, partitions: Iterable[object] | None = None) -> DataFrame:
+        wanted = sorted(folders if partitions is None else folders.keys() & map(str, partitions))
+        paths = [f"{self._data.uri}/{name}" for part in wanted for name in folders[part]]
         if not paths:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _commit_files(self) -> dict[str, str]:
-        names = self._commits.json_names()
-        return {unquote(name.removesuffix(".json").partition("-")[2]): name for name in names}
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        return self._merged(rows) if len(paths) > len(wanted) else rows
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        merge = self._definition["merge"]
+        if not merge:
+            return rows
+        by_key = rows.groupBy(*(name for name in rows.columns if name not in merge))
+        merged = by_key.agg(*(F.expr(aggregate).alias(name) for name, aggregate in merge.items()))
+        return merged.where(self._definition["keep"]).select(*rows.columns)
+
+    def _claims_of(self, batch_id: str) -> Location:
+        return self._claims / f"id-{quote(batch_id, safe='')}"
+
+    def _number_of(self, batch_id: str) -> int | None:
+        """A claim is made before its commit, so it counts only if that commit names the batch."""
+        for name in self._claims_of(batch_id).json_names():
+            number = int(name.removesuffix(".json"))
+            if number < self._count() and self._load(number).batch_id == batch_id:
+                return number
+        return None
+
+    def _count(self) -> int:
+        """The number of commits, found by probing ahead of the last known one in growing steps."""
+        step = 1
+        while step:
+            if (self._commits / _file_name(self._known_commits + step - 1)).exists():
+                self._known_commits, step = self._known_commits + step, step * 2
+            else:
+                step //= 2
+        return self._known_commits
 
     def _latest(self) -> _Commit:
-        return self._load(max(self._commits.json_names(), default=None))
+        return self._load(self._count() - 1)
 
-    def _load(self, file_name: str | None) -> _Commit:
-        if file_name is None:
-            return _Commit({}, {}, [])
-        content = (self._commits / file_name).read_json()
+    def _load(self, number: int) -> _Commit:
+        if number < 0:
+            return _Commit(None, {}, {}, [])
+        content = (self._commits / _file_name(number)).read_json()
         definition = content.pop("definition")
         if definition != self._definition:
             raise ValueError(f"the table is {definition}, not {self._definition}")
         return _Commit(**content)
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"

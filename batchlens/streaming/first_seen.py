@@ -8,8 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from batchlens.session import setting
 from batchlens.streaming.runner import CONTINUOUSLY, resumable
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _SCHEMA = "line string"
 
 
@@ -18,9 +22,9 @@ def append_new_lines(
 ) -> StreamingQuery:
     """Append to the table below ``path`` the lines that no earlier batch held.
 
-    Lines seen are kept for ever in Spark's state store, which should be RocksDB if they are many.
-    Streaming de-duplication shuffles every copy of a line to one task, so copies that lie close
-    together are dropped beforehand.
+    Lines seen are kept for ever in Spark's state store, which is RocksDB, off the heap, unless the
+    session names another. Streaming de-duplication shuffles every copy of a line to one task, so
+    copies that lie close together are dropped beforehand.
     """
 
     def drop_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -28,7 +32,9 @@ def append_new_lines(
             yield pa.record_batch({"line": batch["line"].unique()})
 
     new_lines = stream.select("line").mapInArrow(drop_near_copies, _SCHEMA).dropDuplicates()
-    return resumable(new_lines.writeStream, path, every).format("parquet").start(f"{path}/lines")
+    writer, spark = resumable(new_lines.writeStream, path, every), stream.sparkSession
+    with setting(spark, STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB)):
+        return writer.format("parquet").start(f"{path}/lines")
 
 
 def read_new_lines(spark: SparkSession, path: str) -> DataFrame:

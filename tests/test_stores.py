@@ -3,22 +3,30 @@
 from __future__ import annotations
 
 import os
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from batchlens.incremental import mail, ratings, text, tower, web
-from batchlens.incremental.store import backfill, batches_at_random, batches_in_order
+from batchlens.incremental.store import (
+    backfill,
+    batches_at_random,
+    batches_by_arrival,
+    batches_in_order,
+)
 from batchlens.plans import mail_sql, ratings_sql, text_sql, tower_sql, web_sql
 from batchlens.sources import batch_table
 from batchlens.sources.batch_table import BatchTable
 from batchlens.sources.filesystem import Location
-from batchlens.sources.tables import load_table
+from batchlens.sources.tables import SCHEMAS, load_table
+from batchlens.streaming.first_seen import append_new_lines
 from batchlens.streaming.replay import replay
 from batchlens.streaming.runner import ONCE, keep_current, watch_lines
 from tests.helpers import assert_same, frame, lines_of, rows, run_sql, write_files
-from tests.odd_tables import ODD_ROWS, log_line, pos_line
+from tests.odd_tables import ODD_ROWS, archive_page, log_line, pos_line
 
 PAGES = [page for (page,) in ODD_ROWS["tracked_pages"]]
 
@@ -36,6 +44,22 @@ STORES = [
     (web.WebSessions, {}, "access_log", web_sql.STREAM_WEB_SESSIONS),
 ]
 
+NOON = datetime(2015, 1, 1, 12)
+
+# One made-up row for each table. The view is far older than all others.
+ONE_ROW = {
+    "access_log": ("log", NOON, log_line("192.0.2.77", "01/Jan/2001:00:00:00")),
+    "mail_lines": ("list", NOON, "ann$$Re: x$$1000"),
+    "mail_pages": (-1, archive_page(("ann", "x", "Mon, 01 Dec, 03:28"))),
+    "ratings": (-1, 1, 5.0, 0),
+    "text_lines": ("book", "a b"),
+    "tower_lines": ("pos", NOON, pos_line("u", "A", "2015-01-01 08:00:00")),
+}
+
+
+def stored_rows(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
 
 def stop_before_publishing(patch: pytest.MonkeyPatch, table: BatchTable) -> None:
     """Make a run stop after it has written a batch's files for the table, and before they count."""
@@ -73,6 +97,73 @@ def test_store_survives_a_stop_and_ignores_repeats(
         assert rows(restarted.read()) == rows(at_once.read())
 
 
+@pytest.mark.parametrize(
+    ("kind", "table"),
+    [
+        (kind, table)
+        for kind, _, table, _ in STORES
+        if kind not in (tower.DailyDwell, web.DailyPageViews, web.HourlyPageKpis)
+    ],
+)
+def test_a_batch_of_one_row_writes_only_what_it_changes(spark, sample_dir, tmp_path, kind, table):
+    store = kind(spark, str(tmp_path))
+    store.load("history", load_table(spark, sample_dir, table))
+    before = stored_rows(tmp_path)
+    store.load("one", frame(spark, SCHEMAS[table], [ONE_ROW[table]]))
+    assert before > 100 and 1 <= stored_rows(tmp_path) - before <= 2
+
+
+def test_small_batches_are_compacted_without_rewriting_the_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "MOST_FOLDERS", 3)
+    counts = text.WordCounts(spark, str(tmp_path), buckets=1)
+    counts.load("large", lines_of(spark, " ".join(map(str, range(5000)))))
+    for number in range(5):
+        counts.load(str(number), lines_of(spark, "7"))
+    assert rows(counts.read().where("n > 1")) == [("7", 6)]
+    assert len({Path(file).parent for file in counts.read().inputFiles()}) <= 3
+    assert stored_rows(tmp_path) < 5010
+
+
+def test_a_load_does_not_list_the_earlier_batches(spark, tmp_path, monkeypatch):
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda self: listed.append(names(self)) or listed[-1])
+    for batch_id in "abcda":
+        text.WordCounts(spark, str(tmp_path)).load(batch_id, lines_of(spark, "w"))
+    assert max(sum(name.endswith(".json") for name in listing) for listing in listed) == 1
+    assert rows(BatchTable.open(spark, f"{tmp_path}/counts").read()) == [("w", 4)]
+
+
+def test_a_stopped_batch_can_be_repeated_after_another_took_its_turn(spark, tmp_path, monkeypatch):
+    counts = text.WordCounts(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_before_publishing(patch, counts.result)
+        counts.load("a", lines_of(spark, "a"))
+    for batch_id in "ba":
+        counts.load(batch_id, lines_of(spark, batch_id))
+    assert rows(counts.read()) == [("a", 1), ("b", 1)]
+
+
+def test_files_that_all_arrived_at_once_still_make_three_batches(spark):
+    lines = frame(spark, SCHEMAS["mail_lines"], [("list", NOON, str(n)) for n in range(30)])
+    assert rows(lines.select(batches_by_arrival(lines)).distinct()) == [(0,), (1,), (2,)]
+
+
+def test_hourly_counts_refuse_other_pages_but_not_another_order(spark, tmp_path):
+    lines = lines_of(spark, log_line())
+    web.HourlyPageKpis(spark, str(tmp_path), ["/about", "/faq"]).load("a", lines)
+    same_pages = frame(spark, "page_path string", [("/faq",), ("/about",)])
+    web.HourlyPageKpis(spark, str(tmp_path), same_pages).load("b", lines)
+    with pytest.raises(ValueError, match="1 tracked pages"):
+        web.HourlyPageKpis(spark, str(tmp_path), ["/about"]).load("c", lines)
+
+
+def test_lines_seen_are_kept_off_the_heap(spark, tmp_path):
+    stream = watch_lines(spark, write_files(tmp_path / "inbox", one=["a"]))
+    query = append_new_lines(stream, str(tmp_path / "out"), ONCE)
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
+
+
 def test_stream_resumes_after_a_stop_without_counting_twice(spark, tmp_path, monkeypatch):
     inbox = write_files(tmp_path / "inbox", one=["bob$$Re: x$$2000", "bob$$Re: x$$3000"])
     store = mail.ThreadReplies(spark, str(tmp_path / "store"))
@@ -106,7 +197,7 @@ def test_late_view_joins_two_sessions_and_empties_the_earlier_day(spark, tmp_pat
     store.load("b", lines_of(spark, log_line(time="03/Jan/2015:00:10:00")))
     assert rows(store.read().select("pv")) == [(1,), (3,)]
     assert store.result.changed_by("b") == ["2015-01-02", "2015-01-03"]
-    assert store.result.partitions() == ["2015-01-01", "2015-01-03"]
+    assert [store.result.read([date(2015, 1, day)]).count() for day in (1, 2, 3)] == [1, 0, 1]
 
 
 def test_late_ping_corrects_its_gaps_and_rewrites_only_its_day(spark, tmp_path):
@@ -194,11 +285,11 @@ def test_batch_table_keeps_untouched_partitions_and_lists_replaced_ones(spark, t
     assert Location(spark, str(tmp_path)).contains(Location(spark, unused))
 
 
-def test_hashed_table_keeps_the_buckets_it_began_with(spark, tmp_path, monkeypatch):
-    for most in (2, 3):
-        monkeypatch.setattr(batch_table, "MAX_BUCKETS", most)
-        counts = text.WordCounts(spark, str(tmp_path))
-        counts.load(str(most), lines_of(spark, "a b c d e"))
+def test_hashed_table_keeps_the_buckets_it_began_with(spark, tmp_path):
+    for buckets in (2, 3):
+        counts = text.WordCounts(spark, str(tmp_path), buckets)
+        counts.load(str(buckets), lines_of(spark, "a b c d e"))
+    assert counts.result.partitions() == ["0", "1"]
     assert rows(counts.read()) == [(word, 2) for word in "abcde"]
     with pytest.raises(ValueError, match="the table is"):
         BatchTable(spark, f"{tmp_path}/counts", "word string, n bigint", "n").read()
