@@ -64,12 +64,13 @@ def posting_segments(documents: DataFrame) -> DataFrame:
 
 def document_index(documents: DataFrame) -> DataFrame:
     """``(word, docs, n, postings)`` with ``doc_id:occurrences`` per document holding the word."""
-    return (
-        posting_segments(documents)
-        .groupBy("word")
-        .agg(
-            F.sum("docs").alias("docs"),
-            F.sum("n").alias("n"),
-            end_to_end("postings", ",").alias("postings"),
-        )
+    return join_segments(posting_segments(documents))
+
+
+def join_segments(segments: DataFrame) -> DataFrame:
+    """The document index, from its :func:`posting_segments`."""
+    return segments.groupBy("word").agg(
+        F.sum("docs").alias("docs"),
+        F.sum("n").alias("n"),
+        end_to_end("postings", ",").alias("postings"),
     )

@@ -6,7 +6,9 @@ from pyspark.sql import SparkSession
 
 from batchlens.analytics import text
 from batchlens.jobs.registry import job
+from batchlens.operators.lists import require_short_lists
 from batchlens.operators.sets import deduplicate
+from batchlens.sources.scratch import materialize
 from batchlens.sources.sinks import FAIL_IF_EXISTS, REPLACE, write_delimited, write_table
 from batchlens.sources.tables import SCHEMAS
 from batchlens.sources.text import Paths, listed, scan_key_value, scan_lines
@@ -33,17 +35,27 @@ def caller_index(
 ) -> None:
     """List everyone who called each number, from "caller callee" lines.
 
-    Writes callee, tab, callers. With segments, a segment number stands between the two.
+    Writes callee, tab, callers. With segments, a segment number stands between the two. Without,
+    a list too long for one line is refused before anything is written.
     """
-    index = text.inverted_index(scan_key_value(spark, inputs, sep), segments=segments)
-    write_delimited(index, output, mode=REPLACE)
+    calls = scan_key_value(spark, inputs, sep)
+    if not segments:
+        require_short_lists(calls, "value", "key")
+    write_delimited(text.inverted_index(calls, segments=segments), output, mode=REPLACE)
 
 
 @job
 def word_document_index(
     spark: SparkSession, inputs: Paths, output: str, *, segments: bool = False
 ) -> None:
-    """Index Parquet documents of doc_id and text by word, as a Parquet table."""
+    """Index Parquet documents of doc_id and text by word, as a Parquet table.
+
+    Without segments, a list too long for one row is refused before anything is written.
+    """
     documents = spark.read.schema(SCHEMAS["documents"]).parquet(*listed(inputs))
-    index = text.posting_segments(documents) if segments else text.document_index(documents)
+    index = text.posting_segments(documents)
+    if not segments:
+        stored = materialize(index).frame
+        require_short_lists(stored, "word", "postings")
+        index = text.join_segments(stored)
     write_table(index, output, mode=REPLACE)

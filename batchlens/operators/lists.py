@@ -11,11 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.operators.joins import hot_keys
+from batchlens.operators.ordering import running_totals, split_counts
 from batchlens.session import task_count
 
 # A list with more entries than this is built in segments.
 SEGMENT_ROWS = 100_000
 
+# The longest list that a job writes as one row. A task holds several copies while it joins one up.
+WHOLE_LIST_BYTES = 256 * 2**20
+
+
+def require_short_lists(entries: DataFrame, key: str, text: str) -> None:
+    """Fail before any list is built if the ``text`` of one key's entries is too long for a row."""
+    sizes = entries.groupBy(key).agg(F.sum(F.octet_length(text) + 1).alias("bytes"))
+    for name, size in sizes.where(F.col("bytes") > WHOLE_LIST_BYTES).take(1):
+        raise ValueError(f"the list of {name!r} takes {size:,} bytes; write it with --segments")
+
 
 def sorted_lists(
     rows: DataFrame, key: str, entry: Column, sep: str | None = None, segments: bool = False
@@ -40,12 +51,12 @@ def sorted_lists(
 
     ordered = F.sort_array(F.collect_list(F.struct("entry", "copies")))
     repeated = F.flatten(F.transform(ordered, lambda x: F.array_repeat(x["entry"], x["copies"])))
+    counted = rows.join(hot, key, "left_semi").groupBy(key, "entry").agg(F.expr("count(*) copies"))
+    parts = split_counts(counted, "copies", SEGMENT_ROWS)
+    ends = running_totals(parts, [key, "entry", "_offset"], end=F.col("copies")).frame
     long = (
-        rows.join(hot, key, "left_semi")
-        .groupBy(key, "entry")
-        .agg(F.count("*").cast("int").alias("copies"))
-        .repartitionByRange(task_count(rows.sparkSession), key, "entry")
-        .withColumn("segment", F.spark_partition_id())
+        ends.selectExpr(key, "entry", "int(copies) copies", f"int(end DIV {SEGMENT_ROWS}) segment")
+        .repartition(task_count(rows.sparkSession), key, "segment")
         .groupBy(key, "segment")
         .agg(rendered(repeated))
     )
