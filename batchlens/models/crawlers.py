@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.operators.joins import lookup
+from batchlens.operators.ordering import running_totals
 from batchlens.sources.scratch import Snapshot, materialize
 
 # An agent that names a robot or a script library, links to its operator, or is one bare product.
@@ -56,20 +57,26 @@ def detect_crawlers(log: DataFrame, threshold: float = 0.5) -> DataFrame:
     An address is ``declared`` if most of its requests are. If all are or none is, there is nothing
     to learn from and that alone decides.
     """
-    clients = materialize(
-        client_behaviour(log).withColumn("declared", F.expr("declared * 2 > requests")),
-        declared=F.count_if("declared"),
-        **{name: F.expr(f"avg({name} / requests)") for name in _BEHAVIOURS},
-    )
-    if clients.metrics["declared"] in (0, clients.rows):
-        probability = F.col("declared").cast("double")
-    else:
-        probability = _learned_probability(clients)
-    scored = clients.frame.withColumn("probability", probability)
-    is_crawler = F.col("declared") | (F.col("probability") >= threshold)
-    return scored.select(
-        "remote_addr", "requests", "declared", "probability", is_crawler.alias("is_crawler")
-    )
+    return _classify(_clients(log), threshold)
+
+
+def held_out_recall(log: DataFrame, folds: int = 5, threshold: float = 0.5) -> float | None:
+    """The share of the declared crawlers that are still found when they pose as browsers.
+
+    Fold by fold, they are passed off as undeclared and the model is fitted anew. None if no address
+    is declared.
+    """
+    clients = materialize(_clients(log)).frame
+    order = [F.xxhash64("remote_addr"), "remote_addr"]
+    declared = running_totals(clients.where("declared").select("remote_addr"), order, n=F.lit(1))
+    found = 0
+    for fold in range(min(folds, declared.rows)):
+        hidden = declared.where(f"(n - 1) % {folds} = {fold}")
+        marked = lookup(clients, hidden, ["remote_addr"], "left", load=1)
+        posing = marked.withColumn("declared", F.expr("declared AND n IS NULL"))
+        judged = _classify(posing, threshold)
+        found += lookup(judged.where("is_crawler"), hidden, ["remote_addr"], load=1).count()
+    return found / declared.rows if declared.rows else None
 
 
 def human_page_views(log: DataFrame, clients: DataFrame) -> DataFrame:
@@ -86,6 +93,27 @@ def human_page_views(log: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
+def _clients(log: DataFrame) -> DataFrame:
+    return client_behaviour(log).withColumn("declared", F.expr("declared * 2 > requests"))
+
+
+def _classify(behaviour: DataFrame, threshold: float) -> DataFrame:
+    clients = materialize(
+        behaviour,
+        declared=F.count_if("declared"),
+        **{name: F.expr(f"avg({name} / requests)") for name in _BEHAVIOURS},
+    )
+    if clients.metrics["declared"] in (0, clients.rows):
+        probability = F.col("declared").cast("double")
+    else:
+        probability = _learned_probability(clients)
+    scored = clients.frame.withColumn("probability", probability)
+    is_crawler = F.col("declared") | (F.col("probability") >= threshold)
+    return scored.select(
+        "remote_addr", "requests", "declared", "probability", is_crawler.alias("is_crawler")
+    )
+
+
 def _learned_probability(clients: Snapshot) -> Column:
     """Logistic regression of ``declared`` on behaviour, with both classes weighing the same."""
     padded_requests = F.col("requests") + PRIOR_REQUESTS

@@ -8,12 +8,13 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from batchlens.models.crawlers import detect_crawlers, human_page_views
+from batchlens.models.crawlers import detect_crawlers, held_out_recall, human_page_views
 from batchlens.models.item_neighbours import top_items
 from batchlens.models.next_position import backtest
 from batchlens.models.taste import TasteModel
 from batchlens.plans import ratings, ratings_sql, tower, tower_sql, weather, weather_sql, web
 from batchlens.records.access_log import parse_access_log
+from batchlens.sources.tables import load_table
 from tests.helpers import frame, lines_of, rows, run_sql
 from tests.odd_tables import log_line
 
@@ -190,6 +191,7 @@ def test_crawler_posing_as_a_browser_is_found_and_a_busy_proxy_is_not(spark):
         ("script", True),
     ]
     assert rows(human_page_views(log, clients).where("page = '/p5'")) == [("/p5", 0, 3)]
+    assert held_out_recall(log) == 1
 
 
 def test_few_sample_clients_are_crawlers_and_none_without_examples(spark, data_root, odd_dir):
@@ -199,3 +201,8 @@ def test_few_sample_clients_are_crawlers_and_none_without_examples(spark, data_r
     proxy = max(found, key=lambda row: row[1])
     assert not proxy[4]
     assert web.crawler_detection(spark, odd_dir).where("is_crawler").isEmpty()
+
+
+def test_declared_sample_crawlers_are_found_when_held_out(spark, data_root):
+    log = parse_access_log(load_table(spark, str(data_root / "sf0.1"), "access_log"))
+    assert held_out_recall(log) == 1
