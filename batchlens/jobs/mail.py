@@ -10,6 +10,7 @@ from batchlens.jobs.registry import Rejects, job
 from batchlens.operators.quality import accepted, audit
 from batchlens.records.mail import DEFAULT_YEAR, SEPARATOR, parse_mail, parse_undated_mail
 from batchlens.records.mail_archive import mail_archive_table, read_pages
+from batchlens.sources.scratch import materialize
 from batchlens.sources.sinks import REPLACE, write_delimited
 from batchlens.sources.text import Paths, scan_lines
 
@@ -17,15 +18,21 @@ from batchlens.sources.text import Paths, scan_lines
 @job
 def mail_archive_extract(
     spark: SparkSession, inputs: Paths, output: str, *, year: int = DEFAULT_YEAR
-) -> None:
+) -> Rejects:
     """Turn the HTML pages of an archive into the lines that the other mail jobs read.
 
     Writes sender$$subject$$epoch milliseconds. That format has no escapes, so the other jobs will
-    reject a message whose sender or subject itself holds "$$".
+    reject or misread a message whose sender or subject holds "$$" or ends in "$". Such messages
+    are written all the same, and their number is reported.
     """
-    messages = mail_archive_table(read_pages(spark, inputs), year)
-    lines = messages.select("sender", "subject", F.unix_millis("sent_at").alias("date"))
+    fields = F.concat("sender", F.lit("$ "), "subject", F.lit("$"))
+    messages = materialize(
+        mail_archive_table(read_pages(spark, inputs), year),
+        HOLDS_SEPARATOR=F.count_if(fields.contains(SEPARATOR)),
+    )
+    lines = messages.frame.select("sender", "subject", F.unix_millis("sent_at").alias("date"))
     write_delimited(lines, output, SEPARATOR, REPLACE)
+    return messages.metrics
 
 
 @job

@@ -158,6 +158,7 @@ def _run_stages(
     """Run each stage into the subfolder of its name, noting after each what is done.
 
     A fresh run first notes that nothing is, so what an older run left behind is never resumed from.
+    An older final result is kept under another name, lest it pass for this run's should that fail.
     """
     notes = folder / "progress"
     earlier = notes.json_names()
@@ -173,6 +174,9 @@ def _run_stages(
         notes.publish_json(name, {"settings": settings, "done": done})
 
     note()
+    *_, final = stages
+    if not done and (folder / final).exists():
+        (folder / final).move_to(folder / f"superseded-{final}-{len(earlier)}")
     for name, run in stages.items():
         if name not in done:
             done[name] = run((folder / name).uri)
