@@ -1,4 +1,4 @@
-"""Temperature records and monthly climate."""
+"""Temperature records, daily series and monthly climate."""
 
 from __future__ import annotations
 
@@ -8,12 +8,39 @@ from pyspark.sql import functions as F
 from batchlens.functions.times import utc_day
 from batchlens.operators.ranking import top_k
 
+# The longest run of days without readings that a daily series fills in.
+MAX_GAP_DAYS = 7
+
 
 def yearly_max(temperatures: DataFrame) -> DataFrame:
     """``(year, max_temp)`` from ``(year, temp)`` rows."""
     return temperatures.groupBy("year").agg(F.max("temp").alias("max_temp"))
 
 
+def daily_series(readings: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
+    """``(station, day, readings, temp)``: each day's mean, with short gaps filled in.
+
+    A day in a gap has no readings, and lies on the straight line between the means around it.
+    """
+    days = readings.groupBy("station", utc_day("observed_at").alias("day")).agg(
+        F.count("*").alias("readings"), F.avg("temp").alias("temp")
+    )
+    in_order = Window.partitionBy("station").orderBy("day")
+    ahead = days.withColumns(
+        {
+            "span": F.datediff(F.lead("day").over(in_order), "day"),
+            "rise": F.lead("temp").over(in_order) - F.col("temp"),
+        }
+    )
+    filled = f"explode(sequence(0, if(span - 1 <= {max_gap_days}, span - 1, 0))) AS step"
+    return ahead.selectExpr("*", filled).selectExpr(
+        "station",
+        "date_add(day, step) AS day",
+        "if(step = 0, readings, 0) AS readings",
+        "if(step = 0, temp, temp + rise * step / span) AS temp",
+    )
+
+
 def monthly_climate(readings: DataFrame) -> DataFrame:
     """Each station's months, beside the mean of all its readings in that calendar month."""
     day = utc_day("observed_at")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from batchlens.analytics.weather import yearly_max
+from batchlens.analytics.weather import MAX_GAP_DAYS, daily_series, yearly_max
 from batchlens.jobs.registry import Rejects, job, require_new
 from batchlens.operators.quality import accepted, audit
 from batchlens.records import weather
@@ -46,3 +46,20 @@ def weather_reading_table(
     rejects = audit(parsed, strict)
     write_table(weather.reading_table(parsed), output, mode=REPLACE)
     return rejects
+
+
+@job
+def station_daily_series(
+    spark: SparkSession,
+    inputs: Paths,
+    output: str,
+    *,
+    max_gap_days: int = MAX_GAP_DAYS,
+    missing: int = weather.MISSING_VALUE,
+    strict: bool = False,
+) -> Rejects:
+    """Write each station's daily mean temperature, short gaps filled in, as a Parquet table."""
+    parsed = weather.parse_observations(scan_lines(spark, inputs), missing)
+    rejects = audit(parsed, strict)
+    write_table(daily_series(weather.reading_table(parsed), max_gap_days), output, mode=REPLACE)
+    return rejects

@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchlens.analytics import web_estimates, web_traffic
+from batchlens.analytics import web_estimates, web_journeys, web_traffic
 from batchlens.jobs.registry import job
 from batchlens.operators.sets import union_all
 from batchlens.records import access_log
 from batchlens.records.access_log import Pages
-from batchlens.sources.sinks import FAIL_IF_EXISTS, REPLACE, write_delimited, write_table
+from batchlens.sources.sinks import APPEND, FAIL_IF_EXISTS, REPLACE, write_delimited, write_table
 from batchlens.sources.text import Paths, listed, scan_lines
 
 
@@ -62,11 +62,25 @@ def web_kpi_daily_report(spark: SparkSession, inputs: Paths, output: str, *, pag
     write_table(report, output, ["day", "metric"], REPLACE)
 
 
+@job
+def referrer_attribution(
+    spark: SparkSession, inputs: Paths, output: str, *, pages: Pages, own_domain: str
+) -> None:
+    """Write tracked page, outside site, and the views that it brought first and last."""
+    views = access_log.timed_requests(_views(spark, inputs))
+    credits = web_journeys.referrer_attribution(views, pages, own_domain)
+    write_delimited(credits, output, mode=REPLACE)
+
+
 @job
 def visitor_summaries(spark: SparkSession, inputs: Paths, output: str) -> None:
-    """Store a small summary of each page's visitors per day, partitioned by day."""
+    """Add small summaries of each page's visitors per day to a folder partitioned by day.
+
+    Earlier summaries stay. Those of one page and day are united when they are read, so late logs
+    can be added, and logs that are added twice count once.
+    """
     views = access_log.timed_requests(_views(spark, inputs))
-    write_table(web_estimates.daily_visitor_sketches(views), output, ["day"], REPLACE)
+    write_table(web_estimates.daily_visitor_sketches(views), output, ["day"], APPEND)
 
 
 @job

@@ -26,6 +26,11 @@ def weather_reading_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.reading_table(_observations(spark, data_dir))
 
 
+def station_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's mean temperature per day, with gaps of up to a week filled in."""
+    return weather.daily_series(weather_reading_table(spark, data_dir))
+
+
 def station_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's months beside its long-run normal for that calendar month."""
     return weather.monthly_climate(weather_reading_table(spark, data_dir))

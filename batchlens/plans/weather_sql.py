@@ -19,6 +19,24 @@ SELECT DISTINCT file_name AS station, observed_at, temp FROM ({PARSED_LINES})
 WHERE observed_at IS NOT NULL AND temp <> -9999
 """
 
+STATION_DAILY_SERIES = f"""
+WITH days AS (
+    SELECT station, observed_at::DATE AS day, count(*) AS readings, avg(temp) AS temp
+    FROM ({WEATHER_READING_TABLE}) GROUP BY ALL
+),
+missing AS (
+    SELECT station, day + n::INTEGER AS day FROM days, range(1, 8) AS steps(n)
+    EXCEPT SELECT station, day FROM days
+)
+SELECT * FROM days
+UNION ALL
+SELECT m.station, m.day, 0, (a.temp * (b.day - m.day) + b.temp * (m.day - a.day)) / (b.day - a.day)
+FROM missing m
+ASOF JOIN days a ON m.station = a.station AND m.day > a.day
+ASOF JOIN days b ON m.station = b.station AND m.day < b.day
+WHERE b.day - a.day <= 8
+"""
+
 STATION_MONTHLY_CLIMATE = f"""
 WITH readings AS (
     SELECT *, year(observed_at)::INTEGER AS year, month(observed_at)::INTEGER AS month,

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchlens.analytics import web_estimates, web_traffic, web_visitors
+from batchlens.analytics import web_estimates, web_journeys, web_traffic, web_visitors
 from batchlens.incremental.store import backfill, batches_by_arrival
 from batchlens.incremental.web import DailyPageViews, HourlyPageKpis, WebSessions
 from batchlens.models import crawlers
@@ -16,6 +16,9 @@ from batchlens.sources.tables import load_table
 from batchlens.streaming.replay import replay
 from batchlens.streaming.runner import keep_current
 
+# The domain of the site whose logs a data folder holds.
+OWN_DOMAIN = "blog.example"
+
 
 def access_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line as a typed row with a validity flag, hour and referring domain."""
@@ -92,6 +95,17 @@ def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return web_visitors.related_pages(_views(spark, data_dir))
 
 
+def referrer_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views of each tracked page, by the outside sites that first and last led to them."""
+    views = _timed_views(spark, data_dir)
+    return web_journeys.referrer_attribution(views, _pages(spark, data_dir), OWN_DOMAIN)
+
+
+def frequent_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes through the site, of any length, that many visits follow page by page."""
+    return web_journeys.frequent_routes(_timed_views(spark, data_dir))
+
+
 def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated visitors of each page per day and overall, from stored daily summaries."""
     sketches = web_estimates.daily_visitor_sketches(_timed_views(spark, data_dir))

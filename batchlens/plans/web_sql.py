@@ -86,20 +86,20 @@ WINDOW earlier AS (
     ORDER BY start RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING)
 """
 
-WEB_SESSIONS = f"""
+_VISIT_VIEWS = f"""
 WITH marked AS (
-    SELECT remote_addr, ts, request,
+    SELECT remote_addr, ts, request, page,
            ts - lag(ts) OVER (PARTITION BY remote_addr ORDER BY ts) > INTERVAL 1800 SECONDS AS opens
     FROM ({TIMED_VIEWS})
-),
-numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY remote_addr ORDER BY ts) AS visit
-    FROM marked
 )
+SELECT *, count(*) FILTER (opens) OVER (PARTITION BY remote_addr ORDER BY ts) AS visit FROM marked
+"""
+
+WEB_SESSIONS = f"""
 SELECT remote_addr, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS pv,
        first(request ORDER BY ts, request) AS entry_path,
        last(request ORDER BY ts, request) AS exit_path
-FROM numbered GROUP BY remote_addr, visit
+FROM ({_VISIT_VIEWS}) GROUP BY remote_addr, visit
 """
 
 STREAM_WEB_SESSIONS = f"SELECT remote_addr, started_at, ended_at, pv FROM ({WEB_SESSIONS})"
@@ -129,3 +129,50 @@ SELECT page, row_number() OVER (PARTITION BY page ORDER BY visitors DESC, other_
        other_page, visitors
 FROM pairs QUALIFY rank <= 5
 """
+
+REFERRER_ATTRIBUTION = f"""
+WITH views AS ({TIMED_VIEWS}),
+referrals AS (
+    SELECT remote_addr, ts, referer_domain AS source FROM views
+    WHERE regexp_matches(http_referer, '^"https?://') AND referer_domain <> 'blog.example'
+),
+tracked AS (SELECT remote_addr, ts, request, count(*) pv FROM views WHERE {_TRACKED} GROUP BY ALL),
+credited AS (
+    SELECT request, pv, first(source ORDER BY r.ts, source) AS first_source,
+           first(source ORDER BY r.ts DESC, source) AS last_source
+    FROM tracked v LEFT JOIN referrals r ON r.remote_addr = v.remote_addr AND r.ts <= v.ts
+    GROUP BY v.remote_addr, v.ts, request, pv
+)
+SELECT request, coalesce(source, '(none)') AS source, sum(as_first)::BIGINT AS first_pv,
+       sum(as_last)::BIGINT AS last_pv
+FROM (
+    SELECT request, first_source AS source, pv AS as_first, 0 AS as_last FROM credited
+    UNION ALL SELECT request, last_source, 0, pv FROM credited
+)
+GROUP BY ALL
+"""
+
+FREQUENT_CLICK_PATHS = f"""
+WITH RECURSIVE runs AS (
+    SELECT * FROM ({_VISIT_VIEWS})
+    QUALIFY page IS DISTINCT FROM lag(page) OVER (PARTITION BY remote_addr, visit ORDER BY ts, page)
+),
+steps AS MATERIALIZED (
+    SELECT dense_rank() OVER (ORDER BY remote_addr, visit) AS session, page,
+           row_number() OVER (PARTITION BY remote_addr, visit ORDER BY ts, page) AS step
+    FROM runs
+),
+needed AS (SELECT greatest(3, max(session) / 5000) AS least FROM steps),
+routes AS (
+    SELECT session, step, page AS route, 1 AS pages, NULL::BIGINT AS started,
+           count(DISTINCT session) OVER (PARTITION BY page) AS sessions
+    FROM steps
+    UNION ALL
+    SELECT s.session, s.step, route || ' ' || page, pages + 1, sessions,
+           count(DISTINCT s.session) OVER (PARTITION BY route, page)
+    FROM routes r JOIN steps s ON s.session = r.session AND s.step = r.step + 1
+    WHERE sessions >= (FROM needed)
+)
+SELECT DISTINCT route, pages, sessions, sessions / started AS follow_rate
+FROM routes WHERE pages > 1 AND sessions >= (FROM needed)
+"""

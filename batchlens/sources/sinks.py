@@ -1,8 +1,8 @@
 """Writers of result folders.
 
-``mode`` is Spark's: ``errorifexists`` leaves an existing folder untouched and fails, and
-``overwrite`` replaces it. Only a folder that holds nothing but Spark output is ever replaced, so a
-mistyped path cannot cost anyone their files.
+``mode`` is Spark's: ``errorifexists`` leaves an existing folder untouched and fails, ``append``
+adds to it and ``overwrite`` replaces it. Only a folder that holds nothing but Spark output is ever
+changed, so a mistyped path cannot cost anyone their files.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from batchlens.sources.filesystem import Location
 
 REPLACE = "overwrite"
+APPEND = "append"
 FAIL_IF_EXISTS = "errorifexists"
 
 # How the names in a folder written by Spark begin, partition folders aside.
@@ -54,7 +55,7 @@ def write_table(
 def _check_replaceable(
     frame: DataFrame, path: str, mode: str, partition_by: Sequence[str] = ()
 ) -> None:
-    if mode.lower() != REPLACE:
+    if mode.lower() not in (REPLACE, APPEND):
         return
     expected = _OUTPUT_PREFIXES + tuple(f"{name}=" for name in partition_by)
     for name in Location(frame.sparkSession, path).names():

@@ -161,6 +161,8 @@ def _random_view() -> str:
     return log_line(f"10.0.0.{_below(6)}", time, f"/p{_below(12)}")
 
 
+_TOUR = "/a /b /b?x /a /b ? /c /c /c /a /b /d /e /f".split()
+
 _LOG = [
     *[log_line()] * 5,
     *[log_line(status=status) for status in ("399", "400", "503", "x", "+200", "-1", "9" * 11)],
@@ -176,6 +178,12 @@ _LOG = [
     *[log_line(""), " " + log_line(), "", "cut short", log_line().replace("[", " ")],
     *[log_line("192.0.2.77", f"03/Jan/2015:0{n}:00:00", f"/p{n}") for n in range(10)],
     *[_random_view() for _ in range(60)],
+    # Visits that start at different times along one long route, with repeated and empty pages.
+    *[
+        log_line(f"tour{late}", f"04/Jan/2015:0{minute // 60}:{minute % 60:02d}:00", path)
+        for late in range(4)
+        for minute, path in zip(range(4 * late, 150 - 9 * late, 11), _TOUR)
+    ],
 ]
 
 # Each subscriber's pings in January 2015, as position, day and time.

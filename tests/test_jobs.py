@@ -10,6 +10,7 @@ import pytest
 from batchlens import cli
 from batchlens.analytics import item_scores
 from batchlens.jobs import JOBS
+from batchlens.operators import lists
 from tests.helpers import read_text, rows, write_files
 from tests.odd_tables import archive_page, log_line, net_line, pos_line
 
@@ -137,6 +138,24 @@ def test_weather_reading_table(run, given, out, spark, capsys):
     assert rows(spark.read.parquet(str(out))) == [("a b+c", datetime(2014, 7, 1, 12), 312)]
 
 
+def test_station_daily_series_fills_only_short_gaps(run, given, out, spark):
+    folder = given(s=["2014 07 01 00 10", "2014 07 01 12 20", "2014 07 03 00 5", "2014 07 06 00 0"])
+    assert run("station-daily-series", folder, out, "--max-gap-days", 1) == 0
+    series = rows(spark.read.parquet(str(out)).selectExpr("day(day)", "readings", "temp"))
+    assert series == [(1, 2, 15.0), (2, 0, 10.0), (3, 1, 5.0), (6, 1, 0.0)]
+
+
+def test_a_list_too_long_for_one_row_is_refused(run, given, tmp_path, out, monkeypatch, capsys):
+    monkeypatch.setattr(lists, "WHOLE_LIST_BYTES", 5)
+    folder, data = given(a=["1 9", "2 9"], b=["3 9"]), tmp_path / "data"
+    assert run("ingest", "documents", folder, data) == 0
+    indexes = {"caller-index": folder, "word-document-index": data / "documents.parquet"}
+    for command, source in indexes.items():
+        assert run(command, source, out / command) == 1
+        assert "--segments" in capsys.readouterr().err and not (out / command).exists()
+        assert run(command, source, out / command, "--segments") == 0
+
+
 def test_caller_index(run, given, out):
     folder = given(calls=["c2|110", "c1|110", "c2|110", "c1|120|x", "alone"])
     assert run("caller-index", folder, out, "--sep", "|") == 0
@@ -204,6 +223,13 @@ def test_archive_pages_feed_the_mail_jobs(run, given, tmp_path, out):
     assert read_text(out) == ["Q & A\tann\t1"]
 
 
+def test_messages_that_hold_the_separator_are_counted(run, given, out, capsys):
+    fields = [("a", "$$ fast"), ("b$", "x"), ("c", "5$"), ("d", "$5")]
+    page = archive_page(*((*pair, "Mon, 01 Dec, 03:28") for pair in fields))
+    assert run("mail-archive-extract", given(page=[page]), out) == 0
+    assert capsys.readouterr().out == "HOLDS_SEPARATOR\t3\n" and len(read_text(out)) == 4
+
+
 @pytest.mark.parametrize(
     ("command", "expected", "report"),
     [
@@ -308,6 +334,27 @@ def test_stored_visitor_summaries_answer_any_range(run, logs, tmp_path, out):
         assert read_text(out) == [f"/about\t{visitors}"]
 
 
+def test_visitor_summaries_keep_earlier_days_and_unite_late_logs(run, logs, tmp_path, out):
+    summaries = tmp_path / "summaries"
+    late = write_files(tmp_path / "late", log=[log_line(), log_line("192.0.2.3")])
+    for folder in (logs, late):
+        assert run("visitor-summaries", folder, summaries) == 0
+    days = ["--first-day", "2015-01-01", "--last-day", "2015-01-02"]
+    assert run("visitors-between", summaries, out, *days) == 0
+    assert read_text(out) == ["/about\t3"]
+
+
+def test_referrer_attribution_carries_sources_over_days(run, given, out):
+    def view(day, path, site):
+        return log_line(time=f"0{day}/Jan/2015:10:00:00", path=path, referer=f'"http://{site}/"')
+
+    lines = [view(1, "/a", "own.test"), view(2, "/b", "z.test"), view(2, "/c", "y.test")]
+    lines += [view(3, "/a", "own.test"), view(4, "/a", "x.test"), view(5, "/a", "own.test")]
+    options = ["--pages", "/a", "--own-domain", "own.test"]
+    assert run("referrer-attribution", given(log=lines), out, *options) == 0
+    assert sorted(read_text(out)) == ["/a\t(none)\t1\t1", "/a\tx.test\t0\t2", "/a\ty.test\t3\t1"]
+
+
 def test_recommender_stage_by_stage(run, given, tmp_path, out, spark, capsys):
     folder = given(ratings=[*RATING_LINES, "x\t101\t1", "6\t101"])
     vectors, counts, items, partials = (str(tmp_path / name) for name in "vcip")
@@ -333,6 +380,7 @@ def test_recommender_chain_resumes_at_the_failed_stage(run, given, tmp_path, out
     with monkeypatch.context() as patch:
         patch.setattr(item_scores, "count_cooccurrence", broken)
         assert run("recommend-top-items", folder, out, "--top-n", 2) == 1
+    assert not (out / "recommendations").exists()
 
     given(ratings=["the first stage is stored and must not run again"])
     assert run("recommend-top-items", folder, out, "--top-n", 3, "--resume") == 1
