@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -41,6 +42,17 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def watch_writes(monkeypatch: pytest.MonkeyPatch, on_plan: Callable[[str], object]) -> None:
+    """Report the physical plan of every table that is written, scratch tables included."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        on_plan(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -61,6 +73,7 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
 def shrink_size_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make a few rows take the paths that are meant for hot keys and for large tables."""
     monkeypatch.setattr(batch_table, "MOST_FILES_PER_TASK", 1)
+    monkeypatch.setattr(batch_table, "MOST_FOLDERS", 2)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "LOOKUP_SLICE_ROWS", 2)
     monkeypatch.setattr(joins, "TILE_ROWS", 2)
@@ -68,7 +81,7 @@ def shrink_size_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(lists, "SEGMENT_ROWS", 2)
     monkeypatch.setattr(ordering, "EXPANSION_ROWS", 2)
     monkeypatch.setattr(pairs, "HUB_MEMBERS", 3)
-    monkeypatch.setattr(pairs, "MAX_HUBS", 4)
+    monkeypatch.setattr(pairs, "FOLDED_MEMBERS", 1)
     monkeypatch.setattr(family, "COPIES_PER_ROW", 2)
     monkeypatch.setattr(matrix, "ZERO_FILL_COLUMNS", 2)
     monkeypatch.setattr(pairs, "BROADCAST_PAIRS_BYTES", -1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import accumulate, permutations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from batchlens.analytics.family import ancestors, families
 from batchlens.analytics.web_visitors import related_pages
 from batchlens.operators import joins, ordering, pairs
+from batchlens.operators.graph.contraction import connected_components
 from batchlens.operators.joins import lookup, tiled_join
 from batchlens.operators.lists import sorted_lists
 from batchlens.operators.ordering import list_heads, number_rows, running_totals
 from batchlens.operators.pairs import PairCounts
-from batchlens.sources.scratch import materialize
+from batchlens.operators.ranking import top_k
+from batchlens.sources.scratch import materialize, scratch_folder
 from tests.helpers import frame, rows
 
 
@@ -109,10 +112,20 @@ def test_segments_of_a_long_list_join_up_in_order(spark):
     assert ",".join(piece for _, _, piece in long) == ",".join(sorted(entries))
 
 
-def test_pair_counts_are_exact_with_overlapping_hubs(spark, monkeypatch):
+@pytest.mark.usefixtures("everything_is_large")
+def test_the_copies_of_one_entry_are_spread_over_segments(spark):
+    table = frame(spark, "key int, text string", [(1, "a")] * 9)
+    segments = rows(sorted_lists(table, "key", F.col("text"), "", segments=True))
+    assert [piece for _, _, piece in segments] == ["aa", "aa", "aa", "aaa"]
+
+
+@pytest.mark.parametrize("hub_sizes", [[40, 30, 25, 12], [11] * 90], ids=["few hubs", "many hubs"])
+def test_pair_counts_are_exact_with_overlapping_hubs(spark, monkeypatch, hub_sizes):
     monkeypatch.setattr(pairs, "HUB_MEMBERS", 10)
+    monkeypatch.setattr(pairs, "FOLDED_MEMBERS", 4)
     chance = random.Random(1)
-    groups = [chance.sample(range(60), size) for size in [40, 30, 25, 12] + [3] * 30]
+    groups = [chance.sample(range(60), size) for size in hub_sizes + [3] * 30 + [6]]
+    groups += [groups[0], groups[-1], groups[-1]]
     exact = Counter(pair for members in groups for pair in permutations(members, 2))
     memberships = [(group, member) for group, members in enumerate(groups) for member in members]
     table = materialize(frame(spark, "group int, member int", memberships))
@@ -131,6 +144,24 @@ def test_pair_counts_are_exact_with_overlapping_hubs(spark, monkeypatch):
         assert set(partners[: 1 + member % 4]) <= found.keys()
 
 
+def test_two_hundred_overlapping_hubs_form_no_pairs(spark):
+    table = spark.range(200 * 5000).selectExpr("id DIV 5000 AS group", "id % 5000 AS place")
+    counts = PairCounts.of(materialize(table.selectExpr("group", "group * 100 + place AS member")))
+    assert counts.listed.rows == 0
+    seekers = spark.range(24_900).selectExpr("id AS member", "1 AS depth", "0 AS cost")
+    best = top_k(counts.best_partners(seekers), ["member"], [F.desc("shared"), "other"], 1)
+    assert rows(best.where("member IN (0, 12345)")) == [(0, 1, 1, 1), (12_345, 12_300, 50, 1)]
+
+
+@pytest.mark.usefixtures("everything_is_large")
+def test_components_leave_only_their_result_in_scratch_space(spark):
+    scratch = Path(scratch_folder(spark, "probe").uri.removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    labels = connected_components(spark.range(60).selectExpr("id AS src", "id + 2 AS dst"))
+    assert len(set(scratch.iterdir()) - before) == 1
+    assert rows(labels.frame.groupBy("label").count().select("count")) == [(31,), (31,)]
+
+
 def test_a_crawler_of_fifty_thousand_pages_needs_no_billion_pairs(spark):
     crawled = spark.range(50_000).selectExpr("'crawler' AS remote_addr", "id AS page")
     read = frame(spark, "remote_addr string, page bigint", [("person", 777), ("person", 40_000)])

@@ -7,17 +7,27 @@ from datetime import date
 
 import pytest
 
+from batchlens.operators import joins
 from batchlens.plans import all_queries
 from batchlens.records.tower import on_day
 from batchlens.sources.scratch import materialize
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, watch_writes
 
 QUERIES = all_queries()
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir):
-    return lambda name: physical_plan(QUERIES[name](spark, sample_dir))
+def plan_of(spark, sample_dir, monkeypatch):
+    """All plans of a query: those of the tables that it writes on the way, and its last."""
+    plans: list[str] = []
+    watch_writes(monkeypatch, plans.append)
+
+    def whole_plan(name: str, data_dir: str = sample_dir) -> str:
+        plans.clear()
+        plans.append(physical_plan(QUERIES[name](spark, data_dir)))
+        return "\n".join(plans)
+
+    return whole_plan
 
 
 @pytest.mark.parametrize(
@@ -28,7 +38,7 @@ def plan_of(spark, sample_dir):
         ("word_count", 1),
         ("yearly_max_temperature", 1),
         ("page_views", 1),
-        ("recommend_top_items", 1),
+        ("recommend_top_items", 4),
         ("dwell_top_positions", 2),
         ("thread_replies", 2),
         ("web_kpi_daily_report", 2),
@@ -60,3 +70,28 @@ def test_tracked_pages_are_picked_before_counting(plan_of):
 @pytest.mark.parametrize("name", ["hottest_stations_by_year", "top_callers_per_callee"])
 def test_top_k_is_trimmed_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["similar_items", "related_pages"])
+@pytest.mark.usefixtures("everything_is_large")
+def test_the_join_that_forms_pairs_runs_once(plan_of, odd_dir, monkeypatch, name):
+    counted, count_keys = [], joins.hot_keys
+
+    def watched(facts, *arguments):
+        counted.append(physical_plan(facts))
+        return count_keys(facts, *arguments)
+
+    monkeypatch.setattr(joins, "hot_keys", watched)
+    assert len(re.findall(r"Join \[group.*member#\d+L? <= other", plan_of(name, odd_dir))) == 1
+    assert counted and not any("Join" in plan for plan in counted)
+
+
+def test_top_partners_are_ranked_without_storing_the_pairs(spark, sample_dir):
+    last_plan = physical_plan(QUERIES["related_pages"](spark, sample_dir))
+    assert "BroadcastHashJoin [group" in last_plan and "WindowGroupLimit" in last_plan
+
+
+def test_only_frequent_values_are_shuffled_to_be_numbered(spark, sample_dir):
+    last_plan = physical_plan(QUERIES["number_ascending"](spark, sample_dir))
+    _, shuffled = last_plan.split("Exchange")
+    assert re.search(r"_copies#\d+L > \d+", shuffled)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from batchlens.plans import all_queries, sql_of
-from tests.helpers import assert_same, physical_plan, run_sql, shrink_size_limits
+from tests.helpers import assert_same, physical_plan, run_sql, shrink_size_limits, watch_writes
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -26,6 +26,7 @@ SIZE_DEPENDENT = [
     "contact_suggestions",
     "cooccurrence_incremental_update",
     "family_groups",
+    "frequent_click_paths",
     "grandparent_pairs",
     "item_association_rules",
     "mail_reply_graph",
@@ -45,9 +46,13 @@ SIZE_DEPENDENT = [
 ]
 
 
+def assert_scales(plan: str) -> None:
+    assert not re.findall(STEPS_THAT_DO_NOT_SCALE, plan), plan
+
+
 def run(spark, name: str, data_dir: str) -> pa.Table:
     result = QUERIES[name](spark, data_dir)
-    assert not re.findall(STEPS_THAT_DO_NOT_SCALE, physical_plan(result))
+    assert_scales(physical_plan(result))
     return result.toArrow()
 
 
@@ -60,6 +65,7 @@ def results(request, spark) -> Iterator[dict[str, Future]]:
     data_dir = request.getfixturevalue(request.cls.folder)
     tests = (test for test in request.session.items if test.cls is request.cls)
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        watch_writes(patch, assert_scales)
         if getattr(request.cls, "everything_is_large", False):
             shrink_size_limits(patch)
         yield {
