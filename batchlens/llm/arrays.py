@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # How much text is worked on at once, and the most rows. A longer text is taken whole, on its own.
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 2**20
 CHUNK_ROW_BITS = 12
 
 # The increment and the multipliers of the SplitMix64 generator.

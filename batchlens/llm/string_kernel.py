@@ -70,8 +70,7 @@ class Landmarks:
 
     def fit_svm(self, strings: pa.Array, signs: np.ndarray, costs: np.ndarray) -> KernelMachine:
         """Minimise the squared hinge loss, weighted by ``costs``, with Newton's method."""
-        mapped = self.kernel(strings) @ self._whitening
-        signed = np.column_stack([mapped, np.ones(len(strings), np.float32)])
+        signed = np.pad(self.kernel(strings) @ self._whitening, ((0, 0), (0, 1)), constant_values=1)
         signed *= signs[:, None]
 
         def loss(weights: np.ndarray) -> float:
@@ -80,8 +79,9 @@ class Landmarks:
         weights = np.zeros(signed.shape[1], np.float32)
         for _ in range(30):
             inside = signed @ weights < 1
-            pull = signed[inside].T * costs[inside].astype(np.float32)
-            best = np.linalg.solve(pull @ signed[inside] + np.eye(len(weights)), pull.sum(axis=1))
+            rows, roots = signed[inside], np.sqrt(costs[inside]).astype(np.float32)
+            rows *= roots[:, None]
+            best = np.linalg.solve(rows.T @ rows + np.eye(len(weights)), roots @ rows)
             step, before = best.astype(np.float32) - weights, loss(weights)
             while loss(weights + step) > before:
                 step /= 2

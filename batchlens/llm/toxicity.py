@@ -66,7 +66,9 @@ ROUNDS = 4
 NEGATIVES_PER_ROUND = 2_000
 COST = 3.0
 
-_CHUNK_BYTES = 4 * 2**20
+# A span is scored once per chunk, so chunks are larger than usual.
+_CHUNK_BYTES = 2 * 2**20
+
 _SENTENCE = ["doc_id", "sentence"]
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 
