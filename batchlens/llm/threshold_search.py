@@ -33,18 +33,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from batchlens.llm.arrays import as_matrix
 from batchlens.operators.joins import lookup
 from batchlens.operators.ranking import top_k
-from batchlens.session import task_count
+from batchlens.session import cores, task_count
 from batchlens.sources.scratch import Snapshot, materialize
 
 # About how many components a block of queries or of rows holds, and the most scores held at once.
-BLOCK_COMPONENTS = 2**19
+BLOCK_COMPONENTS = 2**21
 MOST_SCORES = 2**20
 
 # Partial scores are doubles, raised by this share of the vectors' lengths to cover any rounding.
 ROUNDING_MARGIN = 1e-11
 
 _TILE = ("query_block", "row_block")
-_ENTRIES = pa.schema({"query_id": "int64", "vec_id": "int64", "list": "int32", "partial": "double"})
+_ENTRIES = pa.schema(
+    dict(query_id="int64", vec_id="int64", list="int32", partial="double", margin="double")
+)
 _LONG = np.iinfo(np.int64)
 
 Choice = Callable[[np.ndarray, pa.Table, np.ndarray], np.ndarray]
@@ -82,17 +84,13 @@ def top_inner_products(
     entries = grid.scan(informed, likeness, partial(_choose_above_threshold, lists))
     seen = materialize(
         entries.groupBy("query_id", "vec_id").agg(
-            F.sum("partial").alias("known"), (lists - F.count("*")).alias("unseen")
+            F.sum("partial").alias("known"),
+            F.sum(F.col("partial") - 2 * F.col("margin")).alias("least"),
+            (lists - F.count("*")).alias("unseen"),
         )
     )
-    bounded = lookup(seen.frame, cutoffs, ["query_id"]).withColumn(
-        "most", F.expr(f"known + unseen * (cutoff / {lists})")
-    )
-    complete = top_k(seen.frame.where("unseen = 0"), ["query_id"], [F.desc("known"), "vec_id"], k)
-    leaders = materialize(_rank(_with_scores(leaders, complete, grid), k))
-    raised = leaders.where(f"rank = {k}").select("query_id", "score")
-    remaining = lookup(bounded, raised, ["query_id"]).where("most >= score")
-    best = _rank(_with_scores(leaders, remaining, grid), k)
+    resolved = grid.score(_within_reach(seen.frame, cutoffs.frame, k, lists))
+    best = _rank(leaders.frame.drop("rank").unionByName(resolved).distinct(), k)
     return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
@@ -156,7 +154,8 @@ class _Grid:
         return frame.repartition(task_count(frame.sparkSession, tiles), *key).groupBy(*key)
 
     def _blocks(self, side: Snapshot) -> int:
-        return max(math.ceil(side.rows * self.width / BLOCK_COMPONENTS), 1)
+        least = cores(side.frame.sparkSession) if side is self.rows else 1
+        return max(math.ceil(side.rows * self.width / BLOCK_COMPONENTS), least)
 
     def _block_of(self, id_column: str, side: Snapshot) -> Column:
         return F.pmod(F.xxhash64(id_column), F.lit(self._blocks(side))).cast("int")
@@ -181,8 +180,13 @@ def _rank(scored: DataFrame, k: int) -> DataFrame:
     return top_k(scored, ["query_id"], [F.desc("score"), "vec_id"], k)
 
 
-def _with_scores(leaders: Snapshot, candidates: DataFrame, grid: _Grid) -> DataFrame:
-    return leaders.frame.drop("rank").unionByName(grid.score(candidates)).distinct()
+def _within_reach(seen: DataFrame, cutoffs: DataFrame, k: int, lists: int) -> DataFrame:
+    """The candidates that may reach the cutoff, once those seen in every list have raised it."""
+    complete = top_k(seen.where("unseen = 0"), ["query_id"], [F.desc("least"), "vec_id"], k)
+    bars = cutoffs.join(complete.where(f"rank = {k}"), "query_id", "left").selectExpr(
+        "query_id", f"cutoff / {lists} AS threshold", "greatest(cutoff, least) AS bar"
+    )
+    return lookup(seen, materialize(bars), ["query_id"]).where("known + unseen * threshold >= bar")
 
 
 def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
@@ -196,11 +200,11 @@ def _scan_tile(tile: pa.Table, width: int, lists: int, choose: Choice) -> pa.Tab
     if not len(rows):
         return _ENTRIES.empty_table()
     # Two more components on either side add the balance and the rounding margin to each product.
-    matrix, length, excess = _range_of(rows, width, lists)
-    searched = np.column_stack([matrix, length, excess])
-    matrix, length, excess = _range_of(queries, width, lists)
-    shift = -queries["balance"].to_numpy() / 2
-    asking = np.column_stack([matrix, ROUNDING_MARGIN * length + shift * excess, shift * length])
+    matrix, row_lengths, excess = _range_of(rows, width, lists)
+    searched = np.column_stack([matrix, row_lengths, excess])
+    matrix, lengths, excess = _range_of(queries, width, lists)
+    shift, margins = -queries["balance"].to_numpy() / 2, ROUNDING_MARGIN * lengths
+    asking = np.column_stack([matrix, margins + shift * excess, shift * lengths])
 
     ids, step, found = rows["id"].to_numpy(), max(MOST_SCORES // len(rows), 1), []
     for start in range(0, len(queries), step):
@@ -209,8 +213,9 @@ def _scan_tile(tile: pa.Table, width: int, lists: int, choose: Choice) -> pa.Tab
         is_own = some["id"].to_numpy()[:, None] == ids
         partials[is_own] = -np.inf
         query, row = np.nonzero(choose(partials, some, ids) & ~is_own)
-        askers, numbers = (some[name].to_numpy()[query] for name in ("id", "list"))
-        found.append(pa.record_batch([askers, ids[row], numbers, partials[query, row]], _ENTRIES))
+        query_ids, numbers = (some[name].to_numpy()[query] for name in ("id", "list"))
+        scores = partials[query, row], margins[start + query] * row_lengths[row]
+        found.append(pa.record_batch([query_ids, ids[row], numbers, *scores], _ENTRIES))
     return pa.Table.from_batches(found, _ENTRIES)
 
 
