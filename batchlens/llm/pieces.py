@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from batchlens.llm.arrays import binary_array, offsets_of, string_bytes
+from batchlens.llm.arrays import binary_array, offsets_of, string_bytes, unroll
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -28,6 +28,9 @@ SPACE_MARK = "▁"
 # So low a score that a byte stands alone only where no piece can cover it.
 BYTE_SCORE = -1000.0
 
+# A longer run of joinable bytes, such as one letter repeated without end, is several pre-tokens.
+PRE_TOKEN_BYTES = 4096
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -104,6 +107,7 @@ class PieceModel:
 class PreTokens:
     """Texts cut between any two bytes that no piece holds side by side, which loses no choice.
 
+    Only a run of over ``PRE_TOKEN_BYTES`` is also cut between characters that a piece could span.
     ``offsets`` lie between the occurrences and ``text_offsets`` between the texts, in bytes.
     """
 
@@ -120,6 +124,7 @@ class PreTokens:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~model.joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[text_offsets] = True
+        is_cut[_cuts_in_long_runs(data, np.flatnonzero(is_cut))] = True
         offsets = np.flatnonzero(is_cut)
         encoded = binary_array(data, offsets).dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets, text_offsets)
@@ -180,3 +185,13 @@ class Lattice:
             first = self.first_edge[low : high + 1]
             edges = slice(first[0], first[-1])
             yield slice(low, high), edges, first[:-1] - edges.start, np.diff(first)
+
+
+def _cuts_in_long_runs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    lengths = np.diff(offsets)
+    long = np.flatnonzero(lengths > PRE_TOKEN_BYTES)
+    run, part = unroll((lengths[long] - 1) // PRE_TOKEN_BYTES)
+    cuts = offsets[long[run]] + (part + 1) * PRE_TOKEN_BYTES
+    while (inside_character := data[cuts] >> 6 == 2).any():
+        cuts -= inside_character
+    return cuts

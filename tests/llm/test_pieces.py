@@ -61,6 +61,15 @@ def test_counts_equal_those_of_another_unigram_tokenizer(spark, model):
     assert rows(counted) == sorted(2 * list(enumerate(expected)))
 
 
+def test_an_endless_run_is_counted_and_encoded_whole(spark, model):
+    docs = documents(spark, ["x" * 10**6, "é" + "—" * 10**5])
+    result = encode(count_tokens(docs, model), model).select("n_tokens", "lossless", "piece_ids")
+    dashes, letters = rows(result)
+    # The longest piece of that letter holds it three times.
+    assert dashes[1] and letters[1] and letters[0] == pytest.approx(10**6 / 3, rel=0.01)
+    assert model.scores[dashes[2]].min() > BYTE_SCORE
+
+
 def test_segmentations_are_drawn_with_their_exact_probabilities(spark, toy):
     text, draws, alpha = "abab aba", 20_000, 0.5
     weights = {s: math.exp(alpha * sum(map(TOY.get, s))) for s in segmentations(f" {text}")}
