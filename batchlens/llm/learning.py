@@ -30,17 +30,16 @@ def sigmoid(value: Column) -> Column:
     return 1 / (1 + F.exp(-value))
 
 
-def fit_logistic(signed: np.ndarray, penalty: float | np.ndarray) -> np.ndarray:
-    """The weights that minimise ``sum(log(1 + exp(-signed @ w))) + sum(penalty * w**2) / 2``."""
+def fit_logistic(signed: np.ndarray, penalty: float) -> np.ndarray:
+    """The weights that minimise ``sum(log(1 + exp(-signed @ w))) + penalty * sum(w**2) / 2``."""
     weights = np.zeros(signed.shape[1])
-    penalty = np.broadcast_to(penalty, weights.shape)
 
     def loss(candidate: np.ndarray) -> float:
-        return np.logaddexp(0, -signed @ candidate).sum() + penalty @ candidate**2 / 2
+        return np.logaddexp(0, -signed @ candidate).sum() + penalty * candidate @ candidate / 2
 
     for _ in range(100):
         wrong = np.exp(-np.logaddexp(0, signed @ weights))
-        curvature = signed.T * (wrong * (1 - wrong)) @ signed + np.diag(penalty)
+        curvature = signed.T * (wrong * (1 - wrong)) @ signed + penalty * np.eye(len(weights))
         step = np.linalg.solve(curvature, wrong @ signed - penalty * weights)
         before = loss(weights)
         while loss(weights + step) > before:

@@ -1,0 +1,59 @@
+"""Spans: the words of a text, stripped of what people add to slip an insult past a filter."""
+
+from __future__ import annotations
+
+import unicodedata
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+
+from batchlens.llm.arrays import code_points, list_array, string_array, text_function, unroll
+from batchlens.llm.words import Words
+
+# A longer run of letters is cut into spans of this many.
+SPAN_LETTERS = 20
+
+
+def spans_of(texts: pa.Array) -> Words:
+    """Each text's words in lower case, with only their letters.
+
+    Three or more single letters in a row are joined into one span.
+    """
+    points, text_offsets = code_points(pc.utf8_lower(texts.fill_null("")))
+    is_letter, is_break = _letters_and_spaces(points)
+    is_break[text_offsets[text_offsets < len(points)]] = True
+    letters = np.flatnonzero(is_letter)
+    starts = np.flatnonzero(np.diff(is_break.cumsum(dtype=np.int32)[letters], prepend=-1))
+    owners = np.searchsorted(text_offsets, letters[starts], "right") - 1
+
+    is_single = np.diff(starts, append=len(letters)) == 1
+    continues = is_single & np.roll(is_single, 1) & (np.diff(owners, prepend=-1) == 0)
+    is_joined = continues & (np.roll(continues, 1) | np.roll(continues, -1))
+    starts, owners = starts[~is_joined], owners[~is_joined]
+
+    run, part = unroll(-(-np.diff(starts, append=len(letters)) // SPAN_LETTERS))
+    offsets = np.append(starts[run] + part * SPAN_LETTERS, len(letters))
+    encoded = string_array(points[letters], offsets).dictionary_encode()
+    lengths = np.bincount(owners[run], minlength=len(texts))
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), lengths)
+
+
+def span_list(text: Column | str) -> Column:
+    """The spans of a text, in order."""
+
+    def listed(texts: pa.Array) -> pa.Array:
+        spans = spans_of(texts)
+        return list_array(spans.distinct.take(spans.index).cast(pa.string()), spans.lengths)
+
+    return text_function(listed, "array<string>")(text)
+
+
+def _letters_and_spaces(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which code points are letters, or marks on letters, and which are white space."""
+    is_letter, is_space = np.zeros((2, points.max(initial=0) + 1), bool)
+    for point in np.flatnonzero(np.bincount(points)):
+        is_letter[point] = unicodedata.category(chr(point))[0] in "LM"
+        is_space[point] = chr(point).isspace()
+    return is_letter[points], is_space[points]

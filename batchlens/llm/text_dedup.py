@@ -11,7 +11,7 @@ its closest bucket mate, and last with every bucket mate that a bound cannot rul
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.arrays import binary_array, list_array, mix, offsets_of, text_function, unroll
+from batchlens.llm.arrays import list_array, mix, text_function
 from batchlens.llm.bag_minhash import signatures
 from batchlens.llm.buckets import Rows, compare_across_groups, shared_members
+from batchlens.llm.parity import parity_sketches, similarity_bounds
 from batchlens.llm.words import Bags, Words
 from batchlens.operators.graph.contraction import connected_components, name_groups
 from batchlens.operators.joins import lookup
 from batchlens.operators.projection import both_ways
 from batchlens.session import task_count
-from batchlens.sources.scratch import Snapshot, materialize
-
-# The least number of bits per shingle in a parity sketch.
-PARITY_BITS = 4
+from batchlens.sources.scratch import Snapshot, keep_only, materialize
 
 # How many pairs of texts are worth a task of their own.
 PAIRS_PER_TASK = 2_000
@@ -83,7 +81,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         .dropDuplicates(["node", "digest"])
     )
     signed.discard()
-    classes = materialize(name_groups(_link(nodes.frame, docs, similarity)))
+    classes = keep_only(lambda: materialize(name_groups(_link(nodes.frame, docs, similarity))))
     nodes.discard()
 
     placed = lookup(originals.frame, classes, ["node"], "left", load=1)
@@ -132,7 +130,6 @@ def _link(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFram
         if closest_only:
             pairs = _best_pairs(both_ways(pairs, "node", "other"))
         labels = merge(labels, pairs)
-    texts.discard()
     return labels.frame
 
 
@@ -182,42 +179,17 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
     signed = signatures(bags, components)[sizes > 0].view(np.uint32)
     placed = mix(np.arange(components) << 32 | signed)
     buckets = placed.reshape(-1, similarity.band_size).sum(axis=1).view(np.int64)
-    columns = sizes, list_array(buckets, (sizes > 0) * similarity.bands), _parity_sketches(bags)
+    columns = sizes, list_array(buckets, (sizes > 0) * similarity.bands), parity_sketches(bags)
     return pa.StructArray.from_arrays(columns, ["size", "buckets", "parity"])
 
 
-def _parity_sketches(bags: Bags) -> pa.Array:
-    """A bitmap per bag, a power of two long, in which each copy of each element flips one bit.
-
-    What two bags share flips the same bits in both, so they differ in at least as many elements as
-    their bitmaps differ in bits.
-    """
-    bits = 1 << np.frexp(np.maximum(PARITY_BITS * bags.sizes, 256) - 1)[1].astype(np.int64)
-    starts = offsets_of(bits)
-    element, copy = unroll(bags.weights)
-    owners = bags.owners[element]
-    hashes = mix(mix(bags.elements)[element] + copy.view(np.uint64)).view(np.int64)
-    flips = np.zeros(starts[-1], np.uint8)
-    np.add.at(flips, starts[owners] + (hashes & bits[owners] - 1), np.uint8(1))
-    return binary_array(np.packbits(flips & 1), starts // 8).cast(pa.binary())
-
-
 def _plausible_pairs(
     threshold: float, closest_only: bool, left: Rows, right: Rows, wanted: np.ndarray
 ) -> Rows | None:
     """The pairs of a tile whose sizes and parity sketches allow a similarity of ``threshold``."""
     ours, theirs = left["size"][:, None], right["size"]
     wanted = wanted & (np.minimum(ours, theirs) / np.maximum(ours, theirs) >= threshold)
-    lengths = np.array([len(sketch) for sketch in right["parity"]])
-    folded_right = cache(partial(_fold, right["parity"]))
-    bounds = np.zeros(wanted.shape)
-    for row in np.flatnonzero(wanted.any(axis=1)):
-        mates = np.flatnonzero(wanted[row])
-        length = min(len(left["parity"][row]), lengths[mates].min())
-        differing = _fold(left["parity"][row : row + 1], length) ^ folded_right(length)[mates]
-        distance = np.bitwise_count(differing).sum(axis=1, dtype=np.int64)
-        total = ours[row] + theirs[mates]
-        bounds[row, mates] = (total - distance) / (total + distance)
+    bounds = similarity_bounds(left, right, wanted)
     plausible = bounds >= threshold
     if not plausible.any():
         return None
@@ -228,12 +200,3 @@ def _plausible_pairs(
         plausible &= is_closest
     rows, mates = np.nonzero(plausible)
     return {"node": left["node"][rows], "other": right["node"][mates], "bound": bounds[plausible]}
-
-
-def _fold(sketches: np.ndarray, length: int) -> np.ndarray:
-    """Parity sketches as they would be at ``length`` bytes. Shorter ones are left blank."""
-    folded = np.zeros((len(sketches), length // 8), np.uint64)
-    for row, sketch in zip(folded, sketches):
-        if len(sketch) >= length:
-            np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, len(row)), out=row)
-    return folded

@@ -1,43 +1,31 @@
 """Toxicity from a subsequence-kernel SVM that is trained on labelled sentences.
 
-A sentence is a bag of *spans*: its words in lower case, with everything but letters removed and
-spaced-out letters joined up. It is as toxic as its worst span, so the SVM is a multiple-instance
+A sentence is a bag of spans and as toxic as the worst of them, so the SVM is a multiple-instance
 one (Andrews et al., 2002): all spans of clean sentences are negative, and each toxic sentence gives
-one positive, its witness. Witnesses, hard negatives and landmarks are chosen anew in every round.
+one positive, its witness. Witnesses, hard negatives and landmarks are chosen anew for every fit.
 
-Where a labelled text is longer than a sentence, all sentences of a clean one are clean, and those
-of a toxic one that hold its most telling words are toxic. A text's score is a logistic function of
-the margins of its two worst spans, wherever in it they stand.
+A text's score is a logistic function of the margins of its two worst spans, wherever they stand.
 """
 
 from __future__ import annotations
 
 import math
-import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.arrays import (
-    as_matrix,
-    code_points,
-    list_array,
-    string_array,
-    text_function,
-    unroll,
-)
+from batchlens.llm.arrays import as_matrix, list_array, text_function, unroll
 from batchlens.llm.learning import bounded_sample, clean_labels, fit_logistic, sigmoid
+from batchlens.llm.sentence_labels import SENTENCE_KEY, label_sentences
+from batchlens.llm.spans import spans_of
 from batchlens.llm.string_kernel import KernelMachine, Landmarks
-from batchlens.llm.words import Words
 from batchlens.operators.joins import lookup
-from batchlens.operators.ranking import top_k
-from batchlens.session import task_count
-from batchlens.sources.scratch import Snapshot, materialize
+from batchlens.session import cores
+from batchlens.sources.scratch import materialize
 
 # A text is toxic from this score up.
 TOXIC_SCORE = 0.5
@@ -45,33 +33,17 @@ TOXIC_SCORE = 0.5
 # The most labelled texts of each kind that a model is fitted on.
 MAX_TEXTS = 3_000
 
-# A longer run of letters is cut into spans of this many.
-SPAN_LETTERS = 20
-
-# Per toxic text, the most sentences taken as toxic; per sentence, the candidates for witness.
-TOXIC_SENTENCES = 4
-SUSPECTS = 3
-
-# Beyond a text's most telling sentence, another is toxic only with this much evidence, from 0 to 1.
-LEAST_EVIDENCE = 0.3
+# How often the SVM is fitted, how many hard negatives each fit adds, and the price of an error.
+FITS = 4
+NEGATIVES_PER_FIT = 2_000
+COST = 3.0
 
 # How much a suspect's margin adds to its evidence when witnesses are chosen anew.
 MARGIN_WEIGHT = 0.25
 
-# Words that begin with the same letters, this many of them, pool their evidence.
-STEM_LETTERS = (4, 5, 6, 7, 8)
-
-# How often the SVM is fitted, how many hard negatives each round adds, and the price of an error.
-ROUNDS = 4
-NEGATIVES_PER_ROUND = 2_000
-COST = 3.0
-
 # A span is scored once per chunk, so chunks are larger than usual.
 _CHUNK_BYTES = 2 * 2**20
 
-_SENTENCE = ["doc_id", "sentence"]
-_SENTENCE_END = r"(?<=[.!?])\s+|\n"
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -81,20 +53,19 @@ class ToxicityModel:
     calibration: tuple[float, float, float]
 
     def score(self, text: Column | str = "text") -> Column:
-        """From 0 to 1. A null text, or one without letters, gets the least score there is."""
-
-        def log_odds(texts: pa.Array) -> pa.Array:
-            worst, second = _worst_margins(self.machine, texts).T
-            first_weight, second_weight, constant = self.calibration
-            return pa.array(first_weight * worst + second_weight * second + constant)
-
-        return sigmoid(text_function(log_odds, "double", _CHUNK_BYTES)(text))
+        """From 0 to 1. A null text, or one without letters, scores as one of only clean words."""
+        margins = _worst_margins(self.machine, text)
+        worst, second, constant = self.calibration
+        return sigmoid(worst * margins[0] + second * margins[1] + constant)
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows, unchanged, whose ``text`` is not toxic."""
         return docs.where(self.score() < TOXIC_SCORE)
 
 
+_NOTHING_IS_TOXIC = ToxicityModel(KernelMachine(np.zeros(0, int), np.zeros(0), -1), (0, 0, -10))
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, landmarks: int = 768, max_texts: int = MAX_TEXTS
 ) -> ToxicityModel:
@@ -103,134 +74,59 @@ def fit_toxicity(
     Label 1 is toxic. Null and contradictory labels are ignored, and so are texts without letters.
     Of rows that share an id, the least text is used. Unless both kinds occur, nothing is toxic.
     """
-    examples = _examples(docs, labels, max_texts)
-    suspects, clean = _labelled_sentences(examples.frame)
-    if suspects.empty or not clean.rows:
-        return ToxicityModel(KernelMachine(np.zeros(0, int), np.zeros(0), -1.0), (0.0, 0.0, -10.0))
-
-    negatives = _worst_spans(clean.frame, F.col("contexts"))
-    machine = _fit_round(suspects, suspects["evidence"], negatives, landmarks)
-    for _ in range(ROUNDS - 1):
-        harder = _worst_spans(clean.frame, _margin(machine))
-        negatives = pd.concat([negatives, harder]).drop_duplicates("span")
-        hardness = machine.margins(pa.array(negatives["span"]))
-        negatives = negatives.iloc[np.argsort(-hardness, kind="stable")]
-        guilt = suspects["evidence"] + MARGIN_WEIGHT * machine.margins(pa.array(suspects["span"]))
-        machine = _fit_round(suspects, guilt, negatives, landmarks)
-    return ToxicityModel(machine, _calibrate(machine, examples.frame))
-
-
-def spans_of(texts: pa.Array) -> Words:
-    """The spans of each text. Three or more single letters in a row are one span."""
-    points, text_offsets = code_points(pc.utf8_lower(texts.fill_null("")))
-    kinds = np.zeros(points.max(initial=0) + 1, np.int8)
-    for point in np.flatnonzero(np.bincount(points)):
-        kinds[point] = 2 if chr(point).isspace() else unicodedata.category(chr(point))[0] in "LM"
-    kind = kinds[points]
-    at = np.flatnonzero(kind == 1)
-    breaks = kind == 2
-    breaks[text_offsets[text_offsets < len(points)]] = True
-    starts = np.flatnonzero(np.diff(breaks.cumsum(dtype=np.int32)[at], prepend=-1))
-    owners = np.searchsorted(text_offsets, at[starts], "right") - 1
-
-    is_single = np.diff(starts, append=len(at)) == 1
-    continues = is_single & np.roll(is_single, 1) & (np.diff(owners, prepend=-1) == 0)
-    is_joined = continues & (np.roll(continues, 1) | np.roll(continues, -1))
-    starts, owners = starts[~is_joined], owners[~is_joined]
-    run, part = unroll(-(-np.diff(starts, append=len(at)) // SPAN_LETTERS))
-    encoded = string_array(points[at], np.append(starts[run] + part * SPAN_LETTERS, len(at)))
-    encoded = encoded.dictionary_encode()
-    lengths = np.bincount(owners[run], minlength=len(texts))
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), lengths)
-
-
-def _examples(docs: DataFrame, labels: DataFrame, max_texts: int) -> Snapshot:
     texts = docs.select("doc_id", "text")
-    known = materialize(clean_labels(labels).join(texts, "doc_id", "left_semi")).frame
+    known = materialize(clean_labels(labels).join(texts, "doc_id", "semi"), toxic=F.sum("label"))
+    examples = _sample(texts, known.frame, max_texts)
+    machine = _fit_machine(examples, landmarks)
+    if machine is None:
+        return _NOTHING_IS_TOXIC
+    worst, second, constant = _calibrate(machine, examples)
+    # The sample thins the two kinds unequally, which shifts the odds by a known amount.
+    toxic, clean = known.metrics["toxic"], known.rows - known.metrics["toxic"]
+    constant += math.log(max(toxic, max_texts) / max(clean, max_texts))
+    return ToxicityModel(machine, (worst, second, constant))
+
+
+def _sample(texts: DataFrame, labels: DataFrame, max_texts: int) -> DataFrame:
     clean, toxic = (
-        bounded_sample(known.where(F.col("label") == label), ["doc_id"], max_texts)
+        bounded_sample(labels.where(F.col("label") == label), ["doc_id"], max_texts)
         for label in (0, 1)
     )
     chosen = lookup(texts, materialize(clean.union(toxic)), ["doc_id"], load=1)
-    spread = chosen.repartition(task_count(docs.sparkSession, 1), "doc_id")
+    spread = chosen.repartition(cores(texts.sparkSession), "doc_id")
     examples = spread.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    return materialize(examples.where(F.col("text").rlike(r"\p{L}")))
-
-
-def _labelled_sentences(examples: DataFrame) -> tuple[pd.DataFrame, Snapshot]:
-    """The suspect spans of the toxic sentences, and the distinct spans of the clean ones."""
-
-    def listed(texts: pa.Array) -> pa.Array:
-        spans = spans_of(texts)
-        return list_array(spans.distinct.take(spans.index).cast(pa.string()), spans.lengths)
-
-    parts = F.posexplode(F.split("text", _SENTENCE_END)).alias("sentence", "text")
-    split = examples.select("doc_id", "label", parts)
-    sentences = materialize(
-        split.withColumn("spans", text_function(listed, "array<string>")("text")).drop("text")
-    )
-    # A span counts once per pair of neighbours, so the many copies of one text count as one.
-    neighbours = "xxhash64(get(spans, place - 1), get(spans, place + 1)) AS context"
-    occurrences = sentences.frame.selectExpr("*", "posexplode(spans) AS (place, span)")
-    contexts = occurrences.selectExpr("span", "label", neighbours).distinct()
-    counts = materialize(
-        contexts.groupBy("span").agg(F.sum("label").alias("toxic"), F.count("*").alias("seen")),
-        base_rate=F.try_divide(F.sum("toxic"), F.sum("seen")),
-    )
-    accused = lookup(occurrences.where("label = 1").drop("spans"), _evidence(counts), ["span"])
-    suspects = _suspects(accused).toPandas().sort_values([*_SENTENCE, "span"], ignore_index=True)
-    sentences.discard()
-    clean = counts.frame.selectExpr("span", "seen - toxic AS contexts").where("contexts > 0")
-    spread = clean.repartition(task_count(examples.sparkSession, 1), "span")
-    return suspects, materialize(spread)
-
-
-def _suspects(accused: DataFrame) -> DataFrame:
-    """The most telling spans of each toxic text's most telling sentences."""
-    spans = accused.select(*_SENTENCE, "span", "evidence").repartition("doc_id").distinct()
-    sentences = (
-        top_k(spans, _SENTENCE, [F.desc("evidence"), "span"], SUSPECTS)
-        .groupBy(*_SENTENCE)
-        .agg(F.expr("max(evidence) AS most"), F.expr("collect_list(struct(span, evidence)) spans"))
-    )
-    return (
-        top_k(sentences, ["doc_id"], [F.desc("most"), "sentence"], TOXIC_SENTENCES)
-        .where(f"rank = 1 OR most >= {LEAST_EVIDENCE}")
-        .select(*_SENTENCE, F.inline("spans"))
-    )
+    return materialize(examples.where(F.col("text").rlike(r"\p{L}"))).frame
 
 
-def _evidence(counts: Snapshot) -> Snapshot:
-    """How far beyond chance each span, or a stem of it, keeps to toxic texts: at most 1."""
-    base_rate = min(counts.metrics["base_rate"] or 0.5, 0.99)
-    # As many sightings as make a run of toxic ones unlikely to be chance in any vocabulary.
-    doubt = 20 / -math.log(base_rate)
-    beginnings = (F.substring("span", 1, letters) for letters in STEM_LETTERS)
-    stems = F.array_distinct(F.array(F.concat("span", F.lit(" ")), *beginnings))
-    stemmed = counts.frame.withColumn("stem", F.explode(stems))
-    excess = F.sum("toxic") - base_rate * F.sum("seen")
-    pooled = stemmed.groupBy("stem").agg(
-        (excess / (1 - base_rate) / (F.sum("seen") + doubt)).alias("evidence")
-    )
-    telling = materialize(pooled.where("evidence > 0"))
-    accused = lookup(stemmed.where("toxic > 0"), telling, ["stem"])
-    return materialize(accused.groupBy("span").agg(F.max("evidence").alias("evidence")))
-
+def _fit_machine(examples: DataFrame, landmarks: int) -> KernelMachine | None:
+    sentences = label_sentences(examples)
+    suspects = sentences.suspects.toPandas().sort_values([*SENTENCE_KEY, "span"], ignore_index=True)
+    clean = materialize(sentences.clean_spans.repartition(cores(examples.sparkSession), "span"))
+    if suspects.empty or not clean.rows:
+        return None
 
-def _worst_spans(clean: DataFrame, badness: Column) -> pd.DataFrame:
-    ranked = clean.withColumn("badness", badness).orderBy(F.desc("badness"), "span")
-    return ranked.limit(NEGATIVES_PER_ROUND).toPandas()
+    negatives = _top_spans(clean.frame, F.col("contexts"))
+    machine = _fit_once(suspects, suspects["evidence"], negatives, landmarks)
+    for _ in range(FITS - 1):
+        harder = _top_spans(clean.frame, _margin(machine, "span"))
+        negatives = pd.concat([negatives, harder]).drop_duplicates("span")
+        hardness = machine.margins(pa.array(negatives["span"]))
+        negatives = negatives.iloc[np.argsort(-hardness, kind="stable")]
+        guilt = suspects["evidence"] + MARGIN_WEIGHT * machine.margins(pa.array(suspects["span"]))
+        machine = _fit_once(suspects, guilt, negatives, landmarks)
+    return machine
 
 
-def _margin(machine: KernelMachine) -> Column:
-    return text_function(lambda spans: pa.array(machine.margins(spans)), "double")("span")
+def _top_spans(spans: DataFrame, by: Column) -> pd.DataFrame:
+    ranked = spans.withColumn("standing", by).orderBy(F.desc("standing"), "span")
+    return ranked.limit(NEGATIVES_PER_FIT).toPandas()
 
 
-def _fit_round(
+def _fit_once(
     suspects: pd.DataFrame, guilt: pd.Series, negatives: pd.DataFrame, landmarks: int
 ) -> KernelMachine:
     """Landmarks are the commonest witnesses, and then the first negatives."""
-    witnesses = suspects.loc[suspects.assign(guilt=guilt).groupby(_SENTENCE)["guilt"].idxmax()]
+    witnesses = suspects.loc[suspects.assign(guilt=guilt).groupby(SENTENCE_KEY)["guilt"].idxmax()]
     positives = witnesses.groupby("span").size().sort_values(ascending=False, kind="stable")
     chosen = [*positives.index[: max(landmarks // 2, 1)], *negatives["span"]][:landmarks]
     signs = np.repeat([1, -1], [len(positives), len(negatives)])
@@ -239,24 +135,29 @@ def _fit_round(
     return Landmarks(pa.array(chosen)).fit_svm(spans, signs, costs)
 
 
-def _worst_margins(machine: KernelMachine, texts: pa.Array) -> np.ndarray:
-    """Each text's two greatest margins. Anything safely clean, or missing, counts as -1."""
-    spans = spans_of(texts)
-    margins = machine.margins(spans.distinct)[spans.index]
-    notable = np.flatnonzero(margins > -1)
-    notable = notable[np.lexsort((-margins[notable], spans.owners[notable]))]
-    owners, places = unroll(np.bincount(spans.owners[notable], minlength=len(texts)))
-    worst = np.full((len(texts), 2), -1.0)
-    worst[owners[places < 2], places[places < 2]] = margins[notable[places < 2]]
-    return worst
-
-
-def _calibrate(machine: KernelMachine, examples: DataFrame) -> tuple[float, float, float]:
-    def worst(texts: pa.Array) -> pa.Array:
-        return list_array(_worst_margins(machine, texts).ravel(), np.full(len(texts), 2))
-
-    margins = text_function(worst, "array<double>", _CHUNK_BYTES)("text").alias("margins")
+def _calibrate(machine: KernelMachine, examples: DataFrame) -> list[float]:
+    margins = _worst_margins(machine, "text").alias("margins")
     rows = examples.select("doc_id", "label", margins).toArrow().sort_by("doc_id")
     inputs = np.column_stack([as_matrix(rows["margins"], 2), np.ones(len(rows))])
     signs = 2 * rows["label"].to_numpy()[:, None] - 1
-    return tuple(fit_logistic(signs * inputs, 0.1).tolist())
+    return fit_logistic(signs * inputs, penalty=0.1).tolist()
+
+
+def _margin(machine: KernelMachine, span: str) -> Column:
+    return text_function(lambda spans: pa.array(machine.margins(spans)), "double")(span)
+
+
+def _worst_margins(machine: KernelMachine, text: Column | str) -> Column:
+    """A text's two greatest margins. Anything safely clean, or missing, counts as -1."""
+
+    def of_chunk(texts: pa.Array) -> pa.Array:
+        spans = spans_of(texts)
+        margins = machine.margins(spans.distinct)[spans.index]
+        notable = np.flatnonzero(margins > -1)
+        notable = notable[np.lexsort((-margins[notable], spans.owners[notable]))]
+        owners, places = unroll(np.bincount(spans.owners[notable], minlength=len(texts)))
+        worst, is_top = np.full((len(texts), 2), -1.0), places < 2
+        worst[owners[is_top], places[is_top]] = margins[notable[is_top]]
+        return list_array(worst.ravel(), np.full(len(texts), 2))
+
+    return text_function(of_chunk, "array<double>", _CHUNK_BYTES)(text)

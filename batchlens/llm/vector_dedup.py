@@ -23,7 +23,7 @@ from batchlens.llm.vectors import is_finite
 from batchlens.operators.graph.contraction import connected_components, name_groups
 from batchlens.operators.joins import lookup
 from batchlens.session import task_count
-from batchlens.sources.scratch import Snapshot, materialize
+from batchlens.sources.scratch import Snapshot, keep_only, materialize
 
 # How many vectors are decoded at once.
 DECODE_ROWS = 1024
@@ -64,7 +64,8 @@ def near_duplicate_vectors(
             F.first("embedding").alias("embedding"),
         )
     )
-    found = materialize(_find_links(nodes, max(rows.metrics["width"] or 0, 1), threshold, filters))
+    width = max(rows.metrics["width"] or 0, 1)
+    found = keep_only(lambda: materialize(_find_links(nodes, width, threshold, filters)))
     edges = found.frame.selectExpr("node AS src", "root AS dst").where("src <> dst")
     linked = found.frame.groupBy("node").agg(F.sum("links").alias("links"))
     linked = linked.join(name_groups(connected_components(edges).frame), "node")

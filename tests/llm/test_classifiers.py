@@ -12,8 +12,9 @@ import pytest
 
 from batchlens.llm import quality
 from batchlens.llm.learning import bounded_sample
+from batchlens.llm.spans import spans_of
 from batchlens.llm.string_kernel import GAP_DECAY, Landmarks
-from batchlens.llm.toxicity import TOXIC_SCORE, fit_toxicity, spans_of
+from batchlens.llm.toxicity import TOXIC_SCORE, fit_toxicity
 from tests.helpers import frame, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 

@@ -11,6 +11,7 @@ import pytest
 
 from batchlens.llm import buckets
 from batchlens.llm.bag_minhash import signatures
+from batchlens.llm.parity import parity_sketches, similarity_bounds
 from batchlens.llm.text_dedup import drop_near_duplicates, near_duplicate_classes
 from batchlens.llm.words import Words
 from tests.helpers import frame, rows
@@ -68,6 +69,18 @@ def test_a_signature_does_not_depend_on_the_texts_beside_it():
     assert np.array_equal(sign(texts, 160), np.vstack([sign([text], 160) for text in texts]))
 
 
+def test_parity_sketches_never_understate_a_similarity_and_come_close_to_a_high_one():
+    words = prose(1, 1100).split()
+    texts = [edited(" ".join(words[: 950 + 5 * seed]), seed, seed) for seed in range(30)]
+    texts += ["la " * 20, "la " * 23]
+    bags = Words.of(pa.array(texts)).shingles(5)
+    sketches = {"size": bags.sizes, "parity": parity_sketches(bags).to_numpy(zero_copy_only=False)}
+    bounds = similarity_bounds(sketches, sketches, np.ones((32, 32), bool))
+    counted = list(map(bag, texts))
+    exact = np.array([[weighted_jaccard(ours, theirs) for theirs in counted] for ours in counted])
+    assert (bounds >= exact).all() and (bounds - exact)[exact > 0.75].max() < 0.04
+
+
 def test_classes_equal_brute_force_when_copies_scatter_around_the_threshold(spark, monkeypatch):
     monkeypatch.setattr(buckets, "TILE_ROWS", 16)
     passage = prose(0, 120)
