@@ -73,7 +73,7 @@ def frequent_routes(
     A route needs ``min_sessions`` and ``min_share`` of all visits. ``follow_rate`` is its visits
     over those of the route without its last page.
 
-    A route is frequent only if its parts are, so each round joins the places where the longest
+    A route is frequent only if its parts are, so each pass joins the places where the longest
     routes so far occur to the routes that follow them. That doubles the length covered, and no
     visit is ever gathered in one task. Routes travel as numbers.
     """
@@ -169,7 +169,7 @@ def _count_visits(candidates: DataFrame, key: list[str], needed: int) -> DataFra
 
 
 def _numbered(routes: DataFrame) -> Snapshot:
-    """Give routes an ``id``. No two rounds find routes of one length, so no ids clash."""
+    """Give routes an ``id``. No two passes find routes of one length, so no ids clash."""
     numbered = routes.withColumn("id", F.monotonically_increasing_id())
     return materialize(numbered.withColumn("id", F.struct("pages", "id")), longest=F.max("pages"))
 

@@ -95,7 +95,7 @@ def _circle_partners(graph: DataFrame, min_share: float) -> DataFrame:
 def _roots(pointers: Snapshot) -> Snapshot:
     """Follow ``(node, label)`` pointers to their end: a fixed point, or the lesser of a pair.
 
-    Every round at least doubles the distance covered, and moves only the nodes still on the way.
+    Every pass at least doubles the distance covered, and moves only the nodes still on the way.
     A node keeps its ``degree``. The table passed in is discarded.
     """
     moving, arrived = pointers.frame, pointers.frame.limit(0)
