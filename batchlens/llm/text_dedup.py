@@ -119,18 +119,22 @@ def _link(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFram
     )
     merge = partial(_merge_similar, texts=texts, similarity=similarity)
 
+    def plausible(among: Snapshot, closest_only: bool) -> DataFrame:
+        grouped = lookup(members, among.rename(label="group"), ["node"], load=similarity.bands)
+        details = sketches.frame.select("node", "size", "parity")
+        compare = partial(_plausible_pairs, similarity.threshold, closest_only)
+        return compare_across_groups(grouped, details, compare, _PAIRS)
+
     led = members.where("node <> leader").groupBy("node", F.col("leader").alias("other"))
     labels = materialize(sketches.frame.selectExpr("node", "node AS label"))
     labels = merge(labels, _best_pairs(led.agg(F.count("*").alias("bound"))))
-    for closest_only in (True, False):
-        grouped = lookup(members, labels.rename(label="group"), ["node"], load=similarity.bands)
-        compare = partial(_plausible_pairs, similarity.threshold, closest_only)
-        details = sketches.frame.select("node", "size", "parity")
-        pairs = compare_across_groups(grouped, details, compare, _PAIRS)
-        if closest_only:
-            pairs = _best_pairs(both_ways(pairs, "node", "other"))
-        labels = merge(labels, pairs)
-    return labels.frame
+    closest = materialize(_best_pairs(both_ways(plausible(labels, True), "node", "other")))
+    if not closest.rows:
+        return labels.frame
+    labels = merge(labels, closest.frame)
+    # A text that had no plausible mate in the second pass can have none in the third.
+    hopeful = materialize(lookup(labels.frame, closest, ["node"], "left_semi", load=1))
+    return merge(labels, plausible(hopeful, False)).frame
 
 
 def _best_pairs(pairs: DataFrame) -> DataFrame:
