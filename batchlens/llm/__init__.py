@@ -3,3 +3,10 @@
 Each operator is a module of its own; ``queries`` applies them to the tables of a data folder.
 Nothing else in the library depends on this package.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

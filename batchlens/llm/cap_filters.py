@@ -9,7 +9,6 @@ from its products with the words alone.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 
@@ -34,18 +33,41 @@ class CapFilters:
         if not 0 < self.codes * self.words**self.blocks < 2**63 or self.passes <= 0:
             raise ValueError(f"sizes must be positive, and filter numbers fit 63 bits: {self}")
 
+    def draw(self, width: int) -> ProductCodes:
+        """The codes for vectors of ``width`` components. Every task draws the same ones."""
+        random = np.random.default_rng(self.seed)
+        block_width = -(-max(width, LEAST_DIMENSIONS) // self.blocks)
+        dimensions = block_width * self.blocks
+        rotations = [
+            np.linalg.qr(random.standard_normal((dimensions, width))).Q.T.astype(np.float32)
+            for _ in range(self.codes)
+        ]
+        shape = self.codes, self.blocks, block_width, self.words
+        words = random.standard_normal(shape, np.float32)
+        words /= np.linalg.norm(words, axis=2, keepdims=True) * self.blocks**0.5
+        height = cap_height(dimensions, self.passes / self.words**self.blocks)
+        return ProductCodes(rotations, words, height)
+
+
+@dataclass(frozen=True)
+class ProductCodes:
+    """Each code's rotation and words, and the inner product from which a filter passes a vector."""
+
+    rotations: list[np.ndarray]
+    words: np.ndarray
+    height: float
+
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every ``(row, filter)`` whose cap holds that unit vector.
 
         A vector that lies in no cap of some code takes that code's nearest filter.
         """
-        height, codes = _draw(self, units.shape[1])
         rows, filters = [], []
-        for number, (rotation, words) in enumerate(codes):
-            parts = (units.astype(np.float32) @ rotation).reshape(len(units), self.blocks, -1)
-            row, word = list_decode(parts.transpose(1, 0, 2) @ words, height)
+        for number, (rotation, words) in enumerate(zip(self.rotations, self.words)):
+            parts = (units.astype(np.float32) @ rotation).reshape(len(units), len(words), -1)
+            row, choice = list_decode(parts.transpose(1, 0, 2) @ words, self.height)
             rows.append(row)
-            filters.append(word * self.codes + number)
+            filters.append(choice * len(self.words) + number)
         return np.concatenate(rows), np.concatenate(filters)
 
 
@@ -72,18 +94,3 @@ def cap_height(dimensions: int, share: float) -> float:
     heights = np.linspace(1, -1, 20_001)
     above = np.cumsum((1 - heights**2) ** ((dimensions - 3) / 2))
     return float(np.interp(share, above / above[-1], heights))
-
-
-@lru_cache(maxsize=1)
-def _draw(filters: CapFilters, width: int) -> tuple[float, list[tuple[np.ndarray, np.ndarray]]]:
-    """The caps' height, and each code's rotation and words. Every task draws the same ones."""
-    random = np.random.default_rng(filters.seed)
-    block_width = -(-max(width, LEAST_DIMENSIONS) // filters.blocks)
-    dimensions = block_width * filters.blocks
-    codes = []
-    for _ in range(filters.codes):
-        rotation = np.linalg.qr(random.standard_normal((dimensions, width))).Q.T
-        words = random.standard_normal((filters.blocks, block_width, filters.words))
-        words /= np.linalg.norm(words, axis=1, keepdims=True) * np.sqrt(filters.blocks)
-        codes.append((rotation.astype(np.float32), words.astype(np.float32)))
-    return cap_height(dimensions, filters.passes / filters.words**filters.blocks), codes

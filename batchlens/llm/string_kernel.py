@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -112,11 +110,10 @@ def _subsequences(
             yield rows, codes, decays, _norms(marked, between)
 
 
-@cache
 def _patterns(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places of every subsequence, their weights, and the weight between any two places."""
-    places = np.array(list(combinations(range(length), 3))).T
     gaps = np.arange(length) - np.arange(length)[:, None] - 1
+    places = np.array(np.nonzero((gaps[:, :, None] >= 0) & (gaps >= 0)))
     decays = GAP_DECAY ** (places[2] - places[0] - 2)
     return places, decays.astype(np.float32), np.triu(GAP_DECAY**gaps, 1)
 

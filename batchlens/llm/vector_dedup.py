@@ -112,11 +112,12 @@ def _find_links(nodes: Snapshot, width: int, threshold: float, filters: CapFilte
 def _decode(
     filters: CapFilters, width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    codes = filters.draw(width)
     for batch in batches:
         for start in range(0, len(batch), DECODE_ROWS):
             part = batch.slice(start, DECODE_ROWS)
             scaled, lengths = _with_lengths(as_matrix(part["embedding"], width))
-            rows, passed = filters.decode(scaled / lengths[:, None])
+            rows, passed = codes.decode(scaled / lengths[:, None])
             yield pa.record_batch({"node": part["node"].take(rows), "bucket": passed})
 
 

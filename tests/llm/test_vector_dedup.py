@@ -26,9 +26,10 @@ def test_list_decoding_finds_exactly_the_choices_above_the_height():
 @pytest.mark.parametrize("dimensions", [3, 64, 256])
 def test_nearly_all_pairs_at_the_threshold_share_a_filter(dimensions):
     ours = at_cosine(np.random.default_rng(0).standard_normal((1000, dimensions)), 1.0, 1)
+    codes = CapFilters().draw(dimensions)
 
     def share_meeting(cosine):
-        decoded = (CapFilters().decode(side) for side in (ours, at_cosine(ours, cosine, 2)))
+        decoded = (codes.decode(side) for side in (ours, at_cosine(ours, cosine, 2)))
         met = np.intersect1d(*(row << 40 | passed for row, passed in decoded))
         return len(np.unique(met >> 40)) / len(ours)
 
