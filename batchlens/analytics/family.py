@@ -46,7 +46,6 @@ def ancestors(links: DataFrame) -> DataFrame:
 def families(links: DataFrame) -> DataFrame:
     """``(person, family, members)``: all whom links connect, named after the smallest name."""
     edges = links.selectExpr("child AS src", "parent AS dst")
-    ends = edges.selectExpr("explode(array(src, dst)) AS node")
-    people = number_nodes(ends.groupBy("node").agg(F.count("*").alias("links")))
-    labels = connected_components(by_number(edges, people, load="links")).frame
+    people = number_nodes(edges.selectExpr("explode(array(src, dst)) AS node"))
+    labels = connected_components(by_number(edges, people)).frame
     return name_groups(by_name(labels, people)).toDF("person", "family", "members")

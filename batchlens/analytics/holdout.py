@@ -47,8 +47,7 @@ def _popularity_ranks(hidden: DataFrame, remaining: DataFrame) -> DataFrame:
     """
     raters = remaining.groupBy("item_id").agg(F.count("*").alias("raters"))
     places = running_totals(raters, [F.desc("raters"), "item_id"], place=F.lit(1))
-    targets = materialize(
-        lookup(hidden, places, ["item_id"], "left").selectExpr("user_id", "place AS target")
-    )
-    own = lookup(lookup(remaining, places, ["item_id"]), targets, ["user_id"])
+    placed = lookup(hidden, places, ["item_id"], "left", load="raters")
+    targets = materialize(placed.selectExpr("user_id", "place AS target"))
+    own = lookup(lookup(remaining, targets, ["user_id"]), places, ["item_id"], load="raters")
     return own.groupBy("user_id", "target").agg(F.expr("target - count_if(place < target) AS rank"))

@@ -94,8 +94,8 @@ def _zeros(with_rows: DataFrame, with_columns: DataFrame) -> DataFrame:
     strips = columns.frame.groupBy(F.pmod(F.hash("col_idx"), count).alias("strip")).agg(
         F.collect_list("col_idx").alias("columns")
     )
-    rows = with_rows.select("row_idx").distinct()
-    wanted = rows.selectExpr("row_idx", f"explode(sequence(0, {count - 1})) AS strip")
-    return lookup(wanted, materialize(strips), ["strip"]).selectExpr(
+    rows = materialize(with_rows.select("row_idx").distinct())
+    wanted = rows.frame.selectExpr("row_idx", f"explode(sequence(0, {count - 1})) AS strip")
+    return lookup(wanted, materialize(strips), ["strip"], load=rows.rows).selectExpr(
         "row_idx", "explode(columns) AS col_idx", "0D AS cell_value"
     )

@@ -38,6 +38,9 @@ DIRECT_PRODUCTS = 60_000_000
 # For a user of more items than this, too many contenders would be left for the bound to pay.
 MOST_BOUNDED_ITEMS = 400
 
+# Roughly how many users are offered an item beside another, for each user who rated both.
+OFFERS_PER_RATER = 16
+
 
 def recommend(ratings: DataFrame, top_n: int | None = None) -> DataFrame:
     """``(user_id, item_id, score, rank)`` for each user's best ``top_n`` unrated items, or all."""
@@ -124,7 +127,7 @@ class Recommender:
         own = self._rated.rename(item_id="member")
         pairs = expanding_join(offers.rename(item_id="other"), own, ["user_id"], ["user_id"])
         return (
-            self._counts.add_to(pairs)
+            self._counts.add_to(pairs, load=f"shared * {OFFERS_PER_RATER}")
             .where("shared > 0")
             .withColumn("partial", F.expr("shared * rating"))
             .withColumnsRenamed({"member": "rated_id", "other": "item_id"})

@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.operators.joins import lookup
 from batchlens.sources.scratch import Snapshot, materialize
 
 
-def number_nodes(nodes: DataFrame) -> Snapshot:
-    """Add a unique ``number`` to each row. Numbers are arbitrary, so they are written down."""
-    return materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
+def number_nodes(ends: DataFrame, *aggregates: Column) -> Snapshot:
+    """Each ``node`` among the ends of edges, with its ``degree``, aggregates and a ``number``.
 
+    Numbers are unique but arbitrary, so they are written down.
+    """
+    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), *aggregates)
+    return materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
 
-def by_number(edges: DataFrame, nodes: Snapshot, load: str | None = None) -> DataFrame:
-    """The edges with numbers for ``src`` and ``dst``, and any other columns of the source node.
 
-    ``load`` names the column, if there is one, that counts each node's edges.
-    """
-    others = [name for name in nodes.frame.columns if name not in ("node", "number")]
-    for end in ("dst", "src"):
-        joined = lookup(edges.drop(*others), nodes.rename(node=end), [end], load=load)
-        edges = joined.withColumn(end, F.col("number")).drop("number")
+def by_number(edges: DataFrame, nodes: Snapshot) -> DataFrame:
+    """The edges with numbers for ``src`` and ``dst``, and any aggregates of the source node."""
+    for end, table in (("src", nodes), ("dst", nodes.select("node", "number", "degree"))):
+        joined = lookup(edges, table.rename(node=end), [end], load="degree")
+        edges = joined.withColumn(end, F.col("number")).drop("number", "degree")
     return edges
 
 

@@ -59,7 +59,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
 def _transition_shares(edges: DataFrame) -> tuple[Snapshot, DataFrame]:
     """The numbered nodes, and ``(node, dst, share)`` with an empty loop to carry each along."""
     ends = edges.selectExpr("stack(2, src, double(weight), dst, 0D) AS (node, weight)")
-    nodes = number_nodes(ends.groupBy("node").agg(F.sum("weight").alias("total")))
+    nodes = number_nodes(ends, F.sum("weight").alias("total"))
     shares = by_number(edges, nodes).selectExpr("src AS node", "dst", "weight / total AS share")
     loops = nodes.frame.selectExpr("number AS node", "number AS dst", "0D AS share")
     return nodes, materialize(shares.unionByName(loops)).frame

@@ -27,17 +27,20 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 
     with_degrees = simple.frame
     for end in ("low", "high"):
-        with_degrees = lookup(with_degrees, degrees.rename(node=end, degree=f"{end}_degree"), [end])
+        of_end = degrees.rename(node=end, degree=f"{end}_degree")
+        with_degrees = lookup(with_degrees, of_end, [end], load=f"{end}_degree")
     turned = with_degrees.selectExpr(
         "if(low_degree <= high_degree, low, high) AS node",
         "if(low_degree <= high_degree, high, low) AS target",
+        "least(low_degree, high_degree) AS degree",
     )
-    targets = materialize(turned.groupBy("node").agg(F.collect_list("target").alias("targets")))
+    by_node = turned.groupBy("node", "degree")
+    targets = materialize(by_node.agg(F.collect_list("target").alias("targets")))
 
     spread = targets.frame.repartition(task_count(edges.sparkSession, simple.rows), "node")
     steps = spread.selectExpr("node AS origin", "targets AS own", "explode(targets) AS node")
     corners = (
-        lookup(steps, targets, ["node"])
+        lookup(steps, targets, ["node"], load="degree")
         .selectExpr("origin", "node", "explode(array_intersect(own, targets)) AS third")
         .selectExpr("explode(array(origin, node, third)) AS node")
     )

@@ -99,12 +99,15 @@ class PairCounts:
             self._pairs = materialize(self._pairs)
         return self._pairs
 
-    def add_to(self, pairs: DataFrame) -> DataFrame:
-        """Add ``shared`` to rows of ``(member, other)``; it is 0 for members that never meet."""
+    def add_to(self, pairs: DataFrame, load: str | None = None) -> DataFrame:
+        """Add ``shared`` to rows of ``(member, other)``; it is 0 for members that never meet.
+
+        ``load`` is SQL that tells from ``shared`` about how many rows a pair has.
+        """
         if can_broadcast_pairs(self.listed):
             counted = pairs.join(F.broadcast(self.listed.frame), ["member", "other"], "left")
         else:
-            counted = lookup(pairs, self.listed, ["member", "other"], "left")
+            counted = lookup(pairs, self.listed, ["member", "other"], "left", load)
         return self._add_hubs(counted.fillna(0, "shared"))
 
     def best_partners(self, members: DataFrame) -> DataFrame:
