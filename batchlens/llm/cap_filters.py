@@ -15,6 +15,9 @@ import numpy as np
 # Shorter vectors are padded, as in few dimensions the caps would be too narrow for a close pair.
 LEAST_DIMENSIONS = 48
 
+# Longer vectors are projected at random, which keeps the codes small and hardly changes an angle.
+MOST_DIMENSIONS = 384
+
 
 @dataclass(frozen=True)
 class CapFilters:
@@ -36,6 +39,9 @@ class CapFilters:
     def draw(self, width: int) -> ProductCodes:
         """The codes for vectors of ``width`` components. Every task draws the same ones."""
         random = np.random.default_rng(self.seed)
+        projection = None
+        if width > MOST_DIMENSIONS:
+            projection, width = random.standard_normal((width, MOST_DIMENSIONS)), MOST_DIMENSIONS
         block_width = -(-max(width, LEAST_DIMENSIONS) // self.blocks)
         dimensions = block_width * self.blocks
         rotations = [
@@ -46,13 +52,14 @@ class CapFilters:
         words = random.standard_normal(shape, np.float32)
         words /= np.linalg.norm(words, axis=2, keepdims=True) * self.blocks**0.5
         height = cap_height(dimensions, self.passes / self.words**self.blocks)
-        return ProductCodes(rotations, words, height)
+        return ProductCodes(projection, rotations, words, height)
 
 
 @dataclass(frozen=True)
 class ProductCodes:
     """Each code's rotation and words, and the inner product from which a filter passes a vector."""
 
+    projection: np.ndarray | None
     rotations: list[np.ndarray]
     words: np.ndarray
     height: float
@@ -62,6 +69,9 @@ class ProductCodes:
 
         A vector that lies in no cap of some code takes that code's nearest filter.
         """
+        if self.projection is not None:
+            units = units @ self.projection
+            units /= np.linalg.norm(units, axis=1, keepdims=True)
         rows, filters = [], []
         for number, (rotation, words) in enumerate(zip(self.rotations, self.words)):
             parts = (units.astype(np.float32) @ rotation).reshape(len(units), len(words), -1)

@@ -23,7 +23,7 @@ def test_list_decoding_finds_exactly_the_choices_above_the_height():
     assert np.array_equal(list_decode(products, 3.0), np.nonzero(wanted))
 
 
-@pytest.mark.parametrize("dimensions", [3, 64, 256])
+@pytest.mark.parametrize("dimensions", [3, 64, 256, 4096])
 def test_nearly_all_pairs_at_the_threshold_share_a_filter(dimensions):
     ours = at_cosine(np.random.default_rng(0).standard_normal((1000, dimensions)), 1.0, 1)
     codes = CapFilters().draw(dimensions)
