@@ -8,13 +8,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # How much text is worked on at once, and the most rows. A longer text is taken whole, on its own.
 CHUNK_BYTES = 2**20
 CHUNK_ROW_BITS = 12
 
+# A batch and its result lie in memory several times over, on both sides of the Python boundary.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * CHUNK_BYTES
+
 # The increment and the multipliers of the SplitMix64 generator.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -26,12 +30,15 @@ def text_function(
     """A column function that feeds ``kernel`` bounded chunks.
 
     Its first argument is the text, in which bytes that are not UTF-8 become replacement characters.
+    A session that does not limit the bytes of its Arrow batches is given a limit of a few chunks.
     """
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         parts = _chunks(columns[0], chunk_bytes)
         return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
 
+    settings = SparkSession.active().conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
     function = F.arrow_udf(in_chunks, result_type)
     return lambda text, *others: function(F.make_valid_utf8(text), *others)
 
