@@ -12,6 +12,7 @@ takes about half the bytes of a row each. N-grams are told apart by 64-bit hashe
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from batchlens.llm.arrays import list_array, text_function
 from batchlens.llm.words import Words
+from batchlens.operators.ordering import expand_runs
 from batchlens.session import cores, setting, task_count
 from batchlens.sources.scratch import Snapshot, concatenate, materialize
 
@@ -32,6 +34,15 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_BYTES = 16
 
 
+class _Blocks(NamedTuple):
+    """``(doc_id, text, copies)`` grouped by block. A row has several copies only if ``folded``."""
+
+    rows: GroupedData
+    blocks: int
+    words: int
+    folded: bool
+
+
 def stupid_backoff_scores(
     docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, backoff: float = 0.4
 ) -> DataFrame:
@@ -50,32 +61,48 @@ def stupid_backoff_scores(
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be at least 1 and the backoff lie in (0, 1]")
     leave_out = corpus is None
-    scored, shards, words = _in_blocks(docs.select(F.col("doc_id").cast("bigint"), "text"))
-    counted = scored
-    if not leave_out:
-        counted, corpus_blocks, words = _in_blocks(corpus.select("doc_id", "text"))
-        shards += corpus_blocks
+    scored = _in_blocks(docs.select(F.col("doc_id").cast("bigint"), "text"))
+    counted = scored if leave_out else _in_blocks(corpus.select("doc_id", "text"))
+    shards, words = scored.blocks + (0 if leave_out else counted.blocks), counted.words
 
     # One order at a time, so that only one order's shuffle is on disk.
     with setting(docs.sparkSession, _FREE_SHUFFLE_FILES, "true"):
-        found = [_look_up(scored, counted, n, shards) for n in range(order, 0, -1)]
+        found = [_look_up(scored.rows, counted.rows, n, shards) for n in range(order, 0, -1)]
     by_block = _grouped(concatenate(found).frame, "block", shards)
-    sums = scored.cogroup(by_block).applyInArrow(
+    sums = scored.rows.cogroup(by_block).applyInArrow(
         lambda block, counts: _score(block, counts, order, backoff, words, leave_out),
-        "doc_id bigint, n_words bigint, n_backoffs bigint, log_score double",
+        "doc_id bigint, n_words bigint, n_backoffs bigint, log_score double, copies bigint",
     )
-    return sums.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
+    if scored.folded:
+        sums = expand_runs(sums.withColumn("first", F.lit(0)), "first", "copies", "copy")
+    perplexity = F.exp(-F.try_divide("log_score", "n_words")).alias("perplexity")
+    return sums.select("doc_id", "n_words", "n_backoffs", "log_score", perplexity)
 
 
-def _in_blocks(docs: DataFrame) -> tuple[GroupedData, int, int]:
-    """The rows grouped by block, the number of blocks, and the number of words."""
+def _in_blocks(docs: DataFrame) -> _Blocks:
+    """Deal rows to blocks by hash. Equal rows are folded if they would overfill their block."""
     length = text_function(lambda texts: pa.array(Words.of(texts).lengths), "bigint")
-    size, words = docs.agg(
-        F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES), F.sum(length("text"))
-    ).first()
-    blocks = max(math.ceil((size or 0) / BLOCK_BYTES), cores(docs.sparkSession))
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
-    return _grouped(docs.withColumn("block", block), "block", blocks), blocks, words or 0
+    digest = F.xxhash64("doc_id", "text")
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    distinct = docs.groupBy(digest).agg(
+        F.max(row_bytes).alias("size"),
+        (F.sum(row_bytes) - F.max(row_bytes)).alias("repeated"),
+        F.sum(length("text")).alias("words"),
+    )
+    size, repeated, most_repeated, words = (
+        total or 0
+        for total in distinct.agg(
+            F.sum("size"), F.sum("repeated"), F.max("repeated"), F.sum("words")
+        ).first()
+    )
+    folded = most_repeated > BLOCK_BYTES
+    if folded:
+        docs = materialize(docs.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))).frame
+    else:
+        docs, size = docs.withColumn("copies", F.lit(1).cast("bigint")), size + repeated
+    blocks = max(math.ceil(size / BLOCK_BYTES), cores(docs.sparkSession))
+    placed = docs.withColumn("block", F.pmod(digest, F.lit(blocks)).cast("int"))
+    return _Blocks(_grouped(placed, "block", blocks), blocks, words, folded)
 
 
 def _grouped(frame: DataFrame, key: str, groups: int) -> GroupedData:
@@ -109,7 +136,11 @@ def _exploded(blocks: GroupedData, n: int, shards: int) -> GroupedData:
 def _explode(block: pa.Table, n: int, shards: int) -> pa.Table:
     """A block's distinct n-grams and their counts in order of hash, a row per range of hashes."""
     words = Words.of(block["text"].combine_chunks())
-    ngrams, counts = np.unique(words.ngrams(n)[words.places >= n - 1], return_counts=True)
+    hashes, has_ngram = words.ngrams(n), words.places >= n - 1
+    ngrams, counts = np.unique(hashes[has_ngram], return_counts=True)
+    repeats = (block["copies"].to_numpy() - 1)[words.owners]
+    is_repeated = has_ngram & (repeats > 0)
+    np.add.at(counts, np.searchsorted(ngrams, hashes[is_repeated]), repeats[is_repeated])
     shard, lengths = np.unique((ngrams >> 32) * np.uint64(shards) >> 32, return_counts=True)
     return pa.table(
         {
@@ -165,5 +196,6 @@ def _score(
             "n_words": words.lengths,
             "n_backoffs": np.bincount(owners, steps, len(block)).astype(np.int64),
             "log_score": np.bincount(owners, log_scores, len(block)).astype(np.float64),
+            "copies": block["copies"],
         }
     )

@@ -71,6 +71,23 @@ def test_repeated_rows_predict_each_other(spark):
     assert rows(stupid_backoff_scores(docs).drop("perplexity")) == [(None, 2, 0, math.log(0.5))] * 2
 
 
+@pytest.mark.parametrize("leave_out", [True, False])
+def test_a_row_that_fills_most_of_the_table_counts_as_often_as_it_occurs(
+    spark, monkeypatch, leave_out
+):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 5_000)
+    given = [(0, prose(0))] * 300 + [(1, edited(prose(0), 1, 5))] * 2 + [(2, None)] * 40
+    given += [(seed, prose(seed)) for seed in range(3, 30)]
+    docs = frame(spark, "doc_id bigint, text string", given)
+    assert max(size for _, size in rows(language_model._in_blocks(docs).rows.count())) < 30
+
+    scored = rows(stupid_backoff_scores(docs, None if leave_out else docs))
+    corpus = all_counts([text for _, text in given], 3)
+    assert [row[0] for row in scored] == [doc_id for doc_id, _ in given]
+    expected = [brute_force(text, corpus, 3, leave_out) for _, text in given]
+    assert [row[3] for row in scored] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_no_words(spark, texts):
     scored = stupid_backoff_scores(documents(spark, texts))
