@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.operators.joins import broadcast_expansion, tiled_join
+from batchlens.operators.joins import broadcast_expansion, packed_join, tiled_join
 from batchlens.operators.lists import sorted_lists
 from batchlens.operators.pairs import all_pair_counts, can_broadcast_pairs
 from batchlens.operators.ranking import top_k
@@ -48,22 +48,21 @@ def count_cooccurrence(rated: Snapshot) -> DataFrame:
     return all_pair_counts(as_memberships(rated)).toDF("item_id", "other_id", "n")
 
 
-def join_pairs(pairs: Snapshot, rated: Snapshot) -> DataFrame:
-    """Each rating of an item ``rated_id`` beside every pair that leads from it to an ``item_id``.
+def partial_scores(cooccurrence: Snapshot, rated: Snapshot, to_sum: bool = False) -> DataFrame:
+    """``(user_id, rated_id, item_id, partial)``; ``rated`` must have each user and item once.
 
     When the pairs can be broadcast, a user's rows stay in one task and cannot outnumber the pairs.
-    Otherwise the join is by item, with popular items spread over many tasks.
+    Otherwise the join is by item, with popular items spread over many tasks. Rows that are wanted
+    only ``to_sum`` are then gathered by user before they are multiplied out.
     """
-    onward = pairs.rename(item_id="rated_id", other_id="item_id")
+    onward = cooccurrence.rename(item_id="rated_id", other_id="item_id")
     own = rated.rename(item_id="rated_id")
-    if can_broadcast_pairs(pairs):
-        return broadcast_expansion(own, onward, ["rated_id"], together=["user_id"])
-    return tiled_join(own.frame, onward.frame, ["rated_id"])
-
-
-def partial_scores(cooccurrence: Snapshot, rated: Snapshot) -> DataFrame:
-    """``(user_id, rated_id, item_id, partial)``; ``rated`` must have each user and item once."""
-    joined = join_pairs(cooccurrence, rated)
+    if can_broadcast_pairs(cooccurrence):
+        joined = broadcast_expansion(own, onward, ["rated_id"], together=["user_id"])
+    elif to_sum:
+        joined = packed_join(own.frame, onward.frame, ["rated_id"], together=["user_id"])
+    else:
+        joined = tiled_join(own.frame, onward.frame, ["rated_id"])
     return joined.selectExpr("user_id", "rated_id", "item_id", "n * rating AS partial")
 
 

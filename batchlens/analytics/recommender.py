@@ -11,22 +11,22 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.analytics.item_scores import (
     as_memberships,
-    join_pairs,
     partial_scores,
     rank_scores,
     total_scores,
     unseen_scores,
 )
 from batchlens.operators.joins import expanding_join, lookup
-from batchlens.operators.pairs import PairCounts
+from batchlens.operators.pairs import PairCounts, can_broadcast_pairs
 from batchlens.operators.ranking import top_k
 from batchlens.operators.sets import union_all
 from batchlens.records.ratings import best_ratings
+from batchlens.session import cores
 from batchlens.sources.scratch import Snapshot, materialize
 
 # How many partners per item are summed in the first attempt and in the second.
@@ -35,6 +35,9 @@ HEAD_PARTNERS = (50, 400)
 # Up to this many products are simply summed.
 DIRECT_PRODUCTS = 60_000_000
 
+# About how many products of ratings and strongest partners one task sums.
+PRODUCTS_PER_TASK = 1_000_000
+
 # For a user of more items than this, too many contenders would be left for the bound to pay.
 MOST_BOUNDED_ITEMS = 400
 
@@ -110,7 +113,7 @@ class Recommender:
         them: the sum of the user's ratings among those items. So that part needs no pairs.
         """
         listed = self._counts.listed.rename(member="item_id", other="other_id", shared="n")
-        partials = partial_scores(listed, rated)
+        partials = partial_scores(listed, rated, to_sum=True)
         if self._counts.in_hubs is None:
             return unseen_scores(partials)
         in_hubs = self._counts.in_hubs.rename(member="item_id")
@@ -134,32 +137,48 @@ class Recommender:
         )
 
     def _heads(self, rated: Snapshot, head: int) -> Snapshot:
-        """Each rated item with itself and its strongest partners, as ``(item_id, other_id, n)``.
+        """A row per ``rated_id``: its ``raters``, and its strongest ``partners`` and ``counts``.
 
-        Any partner left out has an ``n`` below ``cut``, or equal with an id above ``cut_id``.
+        The item itself comes first, with a count of 0. Any partner left out has a count below
+        ``cut``, or an equal one and an id above ``cut_id``.
         """
-        items = materialize(rated.frame.selectExpr("item_id AS member").distinct())
+        by_item = rated.frame.groupBy(F.col("item_id").alias("member"))
+        items = materialize(by_item.agg(F.count("*").alias("raters")))
         catalogue = self._rated.frame.selectExpr("item_id AS member").distinct()
         depths = catalogue.join(items.frame.withColumn("depth", F.lit(head)), "member", "left")
         seekers = depths.selectExpr("member", "coalesce(depth, 0) AS depth", "0 AS cost")
         partners = self._counts.best_partners(seekers)
         ranked = top_k(partners, ["member"], [F.desc("shared"), "other"], head)
-        strongest = ranked.join(items.frame, "member", "left_semi")
-        itself = items.frame.selectExpr("member", "member AS other", "0L AS shared", "0L AS rank")
-
-        def of_last(name: str) -> Column:
-            at_cut = F.when(F.col("rank") == head, F.col(name))
-            return F.max(at_cut).over(Window.partitionBy("member"))
-
-        heads = strongest.unionByName(itself).select(
-            F.col("member").alias("item_id"),
-            F.col("other").alias("other_id"),
-            F.col("shared").alias("n"),
-            F.coalesce(of_last("shared"), F.lit(0)).alias("cut"),
-            of_last("other").alias("cut_id"),
+        lists = ranked.groupBy("member").agg(
+            F.expr("collect_list(struct(other, shared)) AS strongest"),
+            F.expr(f"max(shared) FILTER (WHERE rank = {head}) AS cut"),
+            F.expr(f"max(other) FILTER (WHERE rank = {head}) AS cut_id"),
+        )
+        heads = items.frame.join(lists, "member", "left").selectExpr(
+            "member AS rated_id",
+            "raters",
+            "concat(array(member), coalesce(strongest.other, array())) AS partners",
+            "concat(array(0L), coalesce(strongest.shared, array())) AS counts",
+            "coalesce(cut, 0) AS cut",
+            "cut_id",
         )
         return materialize(heads)
 
+    def _head_products(self, rated: Snapshot, head: int) -> DataFrame:
+        """Each rating beside every ``(item_id, n)`` of its item's head, gathered by user.
+
+        A head travels as one row and is unpacked in its user's task, so products never shuffle.
+        """
+        heads, own = self._heads(rated, head), rated.rename(item_id="rated_id").frame
+        tasks = max(cores(own.sparkSession), rated.rows * head // PRODUCTS_PER_TASK)
+        if can_broadcast_pairs(heads):
+            by_user = own.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+            joined = by_user.join(F.broadcast(heads.frame), "rated_id")
+        else:
+            joined = lookup(own, heads, ["rated_id"], load="raters").repartition(tasks, "user_id")
+        unpacked = joined.select("*", F.posexplode("partners").alias("entry", "item_id"))
+        return unpacked.withColumn("n", F.expr("counts[entry]"))
+
     def _contenders(self, rated: Snapshot, top_n: int, head: int) -> DataFrame:
         """``(user_id, item_id, score, is_exact)`` that hold a user's best, where that is proven.
 
@@ -168,7 +187,7 @@ class Recommender:
         the ``top_n``-th low score. The bound fails for a rating that is not positive.
         """
         sums = (
-            join_pairs(self._heads(rated, head), rated)
+            self._head_products(rated, head)
             .withColumn("is_own", F.expr("rated_id = item_id"))
             .groupBy("user_id", "item_id")
             .agg(

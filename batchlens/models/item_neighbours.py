@@ -52,7 +52,7 @@ def top_items(rated: DataFrame, top_n: int = 10, neighbours: int = NEIGHBOURS) -
     """
     rated = materialize(rated.selectExpr("user_id", "item_id", "1D AS rating"))
     model = materialize(learn_neighbours(rated, neighbours)).rename(chance="n")
-    scores = unseen_scores(partial_scores(model, rated))
+    scores = unseen_scores(partial_scores(model, rated, to_sum=True))
     learned = materialize(rank_scores(scores, top_n).drop("rank")).frame
     lists = learned.unionByName(_popular_fillers(rated.frame, learned, top_n))
     return rank_scores(lists, top_n).select("user_id", "rank", "item_id", "score")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.session import cores, task_count
-from batchlens.sources.scratch import Snapshot, rereadable
+from batchlens.sources.scratch import Snapshot, materialize, rereadable
 
 # The largest measured, uncompressed size of a table that is broadcast.
 BROADCAST_BYTES = 32 * 2**20
@@ -134,6 +134,31 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFra
     return _join_tiles(*_cut_into_tiles(left, right, key), key).drop("_down", "_across")
 
 
+def packed_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], together: Sequence[str]
+) -> DataFrame:
+    """:func:`tiled_join` for matches that are then summed within ``together``, of the left side.
+
+    A key's right rows travel as arrays of about ``TILE_ROWS``. They are unpacked only once all rows
+    of a ``together`` are in one task, or in several if it is hot, so matches fold before a shuffle.
+    """
+    payload = [name for name in right.columns if name not in key]
+    sizes = materialize(right.groupBy(*key).agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS _packs")))
+    packs = materialize(
+        lookup(right, sizes, key, load=f"_packs * {TILE_ROWS}")
+        .groupBy(*key, _one_slice(right, "_packs"))
+        .agg(F.collect_list(F.struct(*payload)).alias("_rows"))
+        .select(*key, *(F.col("_rows")[name].alias(name) for name in payload))
+    )
+    hot = hot_keys(left, together, EXPANDING_ROWS)
+    dealt, on = left, list(together)
+    if hot is not None:
+        dealt, on = _deal_to_slices(left, hot, together), [*together, "_slice"]
+    gathered = tiled_join(dealt, packs.frame, key).repartition(task_count(left.sparkSession), *on)
+    entries = gathered.select("*", F.posexplode(payload[0]).alias("_entry", "_first"))
+    return entries.select(*left.columns, *(F.get(name, "_entry").alias(name) for name in payload))
+
+
 def tiled_pairs(rows: DataFrame, key: Sequence[str], name: str, other: str) -> DataFrame:
     """Each unordered pair of a key's ``name`` values once, as ``name <= other``.
 

@@ -32,15 +32,16 @@ def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_scores.item_cooccurrence(_ratings(spark, data_dir))
 
 
-def partial_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def partial_scores(spark: SparkSession, data_dir: str, to_sum: bool = False) -> DataFrame:
     """What each rating adds to the user's score for each item, before any summing."""
     rated = materialize(best_ratings(_ratings(spark, data_dir)))
-    return item_scores.partial_scores(materialize(item_scores.count_cooccurrence(rated)), rated)
+    counts = materialize(item_scores.count_cooccurrence(rated))
+    return item_scores.partial_scores(counts, rated, to_sum)
 
 
 def total_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's score for every item that goes with one of theirs, their own included."""
-    return item_scores.total_scores(partial_scores(spark, data_dir))
+    return item_scores.total_scores(partial_scores(spark, data_dir, to_sum=True))
 
 
 def exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from batchlens.analytics.family import ancestors, families
 from batchlens.analytics.web_visitors import related_pages
 from batchlens.operators import joins, ordering, pairs
 from batchlens.operators.graph.contraction import connected_components
-from batchlens.operators.joins import lookup, tiled_join
+from batchlens.operators.joins import lookup, packed_join, tiled_join
 from batchlens.operators.lists import sorted_lists
 from batchlens.operators.ordering import list_heads, number_rows, running_totals
 from batchlens.operators.pairs import PairCounts
@@ -54,6 +54,19 @@ def test_a_key_hot_on_both_sides_is_joined_by_many_tasks(spark, monkeypatch):
     assert max(sizes) < 0.15 * sum(sizes)
 
 
+@pytest.mark.usefixtures("sixteen_tasks")
+def test_packed_matches_are_gathered_by_owner_unless_the_owner_is_hot(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 16)
+    monkeypatch.setattr(joins, "EXPANDING_ROWS", 20)
+    left = skewed(spark, 900, "a").withColumn("owner", F.expr("if(a < 300, 0, a DIV 10)"))
+    right = skewed(spark, 600, "b").withColumn("note", F.expr("if(b % 2 = 0, string(b), NULL)"))
+    joined = packed_join(left, right, ["key"], together=["owner"])
+    assert rows(joined) == rows(left.join(right, "key"))
+    placed = joined.select("owner", F.spark_partition_id()).distinct()
+    tasks = dict(rows(placed.groupBy("owner").count()))
+    assert tasks.pop(0) > 4 and set(tasks.values()) == {1}
+
+
 @pytest.mark.usefixtures("sixteen_tasks")
 def test_lookup_spreads_a_hot_key_when_the_table_is_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
