@@ -30,19 +30,33 @@ def text_function(
     """A column function that feeds ``kernel`` bounded chunks.
 
     Its first argument is the text, in which bytes that are not UTF-8 become replacement characters.
-    A session that does not limit the bytes of its Arrow batches is given a limit of a few chunks.
     """
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         parts = _chunks(columns[0], chunk_bytes)
         return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
 
-    settings = SparkSession.active().conf
-    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
+    limit_batches(SparkSession.active())
     function = F.arrow_udf(in_chunks, result_type)
     return lambda text, *others: function(F.make_valid_utf8(text), *others)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Limit the bytes of Arrow batches to a few chunks, unless the session has its own limit."""
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Integers as one compressed value, which Spark moves without touching each of them."""
+    return pa.compress(values.astype("<i8").tobytes(), "zstd", asbytes=True)
+
+
+def unpack(*packed: bytes) -> np.ndarray:
+    """The integers of any number of values made by :func:`pack`, end to end."""
+    stream = pa.input_stream(pa.py_buffer(b"".join(packed)), compression="zstd")
+    return np.frombuffer(stream.read(), "<i8")
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers, so that related inputs give unrelated outputs."""
     mixed = values.astype(np.uint64, copy=False) + STEP

@@ -4,25 +4,26 @@ For each order, documents are exploded into n-grams, these are summed into a cou
 table is joined back to them. Then every word takes the longest n-gram that has a count, and the log
 scores are summed per document. No table is broadcast, pruned or held whole anywhere.
 
-Documents travel in blocks, and a block sends each distinct n-gram once, so even the commonest word
-is not a hot key. The n-grams of one block and one hash partition share a row, as arrays, which
-takes about half the bytes of a row each. N-grams are told apart by 64-bit hashes.
+Documents are split into words once and stored in blocks. A block sends each distinct n-gram once,
+so even the commonest word has only a row per block. The n-grams of one block and one hash partition
+share a row, which takes about half the bytes of a row each. They are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from batchlens.llm.arrays import list_array, text_function
-from batchlens.llm.words import Words
+from batchlens.llm.arrays import limit_batches, list_array, offsets_of, pack, unpack
+from batchlens.llm.words import HashedWords, Words
 from batchlens.operators.ordering import expand_runs
 from batchlens.session import cores, setting, task_count
 from batchlens.sources.scratch import Snapshot, concatenate, materialize
@@ -30,14 +31,20 @@ from batchlens.sources.scratch import Snapshot, concatenate, materialize
 # About how many bytes of text make a block, and fill a partition of a count table.
 BLOCK_BYTES = 4 * 2**20
 
+# A stored block is one large row, so few of them share a file, which a reader may hold whole.
+BLOCKS_PER_FILE = 8
+
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROWS_PER_FILE = "spark.sql.files.maxRecordsPerFile"
 _ROW_BYTES = 16
+_BLOCK = """block int, doc_ids array<bigint>, copies binary, lengths binary,
+            vocabulary binary, words binary, n_words bigint"""
 
 
 class _Blocks(NamedTuple):
-    """``(doc_id, text, copies)`` grouped by block. A row has several copies only if ``folded``."""
+    """A stored row per block. A document in it has several copies only if ``folded``."""
 
-    rows: GroupedData
+    rows: DataFrame
     blocks: int
     words: int
     folded: bool
@@ -61,15 +68,16 @@ def stupid_backoff_scores(
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be at least 1 and the backoff lie in (0, 1]")
     leave_out = corpus is None
-    scored = _in_blocks(docs.select(F.col("doc_id").cast("bigint"), "text"))
-    counted = scored if leave_out else _in_blocks(corpus.select("doc_id", "text"))
-    shards, words = scored.blocks + (0 if leave_out else counted.blocks), counted.words
-
+    limit_batches(docs.sparkSession)
     # One order at a time, so that only one order's shuffle is on disk.
     with setting(docs.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        scored = _in_blocks(docs)
+        counted = scored if leave_out else _in_blocks(corpus)
+        shards, words = scored.blocks + (0 if leave_out else counted.blocks), counted.words
         found = [_look_up(scored.rows, counted.rows, n, shards) for n in range(order, 0, -1)]
     by_block = _grouped(concatenate(found).frame, "block", shards)
-    sums = scored.rows.cogroup(by_block).applyInArrow(
+    with_counts = _grouped(scored.rows, "block", shards).cogroup(by_block)
+    sums = with_counts.applyInArrow(
         lambda block, counts: _score(block, counts, order, backoff, words, leave_out),
         "doc_id bigint, n_words bigint, n_backoffs bigint, log_score double, copies bigint",
     )
@@ -81,20 +89,14 @@ def stupid_backoff_scores(
 
 def _in_blocks(docs: DataFrame) -> _Blocks:
     """Deal rows to blocks by hash. Equal rows are folded if they would overfill their block."""
-    length = text_function(lambda texts: pa.array(Words.of(texts).lengths), "bigint")
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     digest = F.xxhash64("doc_id", "text")
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
     distinct = docs.groupBy(digest).agg(
-        F.max(row_bytes).alias("size"),
-        (F.sum(row_bytes) - F.max(row_bytes)).alias("repeated"),
-        F.sum(length("text")).alias("words"),
-    )
-    size, repeated, most_repeated, words = (
-        total or 0
-        for total in distinct.agg(
-            F.sum("size"), F.sum("repeated"), F.max("repeated"), F.sum("words")
-        ).first()
+        F.max(row_bytes).alias("size"), (F.sum(row_bytes) - F.max(row_bytes)).alias("repeated")
     )
+    totals = distinct.agg(F.sum("size"), F.sum("repeated"), F.max("repeated")).first()
+    size, repeated, most_repeated = (total or 0 for total in totals)
     folded = most_repeated > BLOCK_BYTES
     if folded:
         docs = materialize(docs.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))).frame
@@ -102,14 +104,41 @@ def _in_blocks(docs: DataFrame) -> _Blocks:
         docs, size = docs.withColumn("copies", F.lit(1).cast("bigint")), size + repeated
     blocks = max(math.ceil(size / BLOCK_BYTES), cores(docs.sparkSession))
     placed = docs.withColumn("block", F.pmod(digest, F.lit(blocks)).cast("int"))
-    return _Blocks(_grouped(placed, "block", blocks), blocks, words, folded)
+    split = _grouped(placed, "block", blocks).applyInArrow(_split, _BLOCK)
+    with setting(docs.sparkSession, _ROWS_PER_FILE, str(BLOCKS_PER_FILE)):
+        stored = materialize(split, total=F.sum("n_words"))
+    return _Blocks(stored.frame, blocks, stored.metrics["total"] or 0, folded)
+
+
+def _split(rows: pa.Table) -> pa.Table:
+    """A block's documents as one row, with each word as its place in the block's vocabulary."""
+    words, copies = Words.of(rows["text"].combine_chunks()), rows["copies"].to_numpy()
+    return pa.table(
+        {
+            "block": rows["block"][:1],
+            "doc_ids": list_array(rows["doc_id"].combine_chunks(), np.array([len(rows)])),
+            "copies": [pack(copies)],
+            "lengths": [pack(words.lengths)],
+            "vocabulary": [pack(words.distinct_hashes)],
+            "words": [pack(words.index)],
+            "n_words": [words.lengths @ copies],
+        }
+    )
+
+
+def _contents(block: pa.Table | pa.RecordBatch) -> tuple[Words, np.ndarray]:
+    """The words of a stored block, and how many copies each of its documents has."""
+    vocabulary, index, lengths, copies = (
+        unpack(block[name][0].as_py()) for name in ("vocabulary", "words", "lengths", "copies")
+    )
+    return HashedWords(pa.array(vocabulary), index, lengths), copies
 
 
 def _grouped(frame: DataFrame, key: str, groups: int) -> GroupedData:
     return frame.repartition(task_count(frame.sparkSession, groups), key).groupBy(key)
 
 
-def _look_up(scored: GroupedData, counted: GroupedData, n: int, shards: int) -> Snapshot:
+def _look_up(scored: DataFrame, counted: DataFrame, n: int, shards: int) -> Snapshot:
     """``(block, shard, counts, n)``: the corpus count of each distinct n-gram of every block."""
     ngrams = _exploded(scored, n, shards)
     # A corpus that scores itself holds all its n-grams, so one that the table lacks occurs once.
@@ -120,41 +149,45 @@ def _look_up(scored: GroupedData, counted: GroupedData, n: int, shards: int) ->
     )
     joined = ngrams.cogroup(_grouped(table, "shard", shards)).applyInArrow(
         lambda rows, counts: _join(rows, counts, unlisted),
-        "block int, shard int, counts array<bigint>",
+        "block int, shard int, counts binary",
     )
     return materialize(joined.withColumn("n", F.lit(n)))
 
 
-def _exploded(blocks: GroupedData, n: int, shards: int) -> GroupedData:
-    rows = blocks.applyInArrow(
-        lambda block: _explode(block, n, shards),
-        "block int, shard int, ngrams array<bigint>, counts array<bigint>",
-    )
-    return _grouped(rows, "shard", shards)
-
-
-def _explode(block: pa.Table, n: int, shards: int) -> pa.Table:
-    """A block's distinct n-grams and their counts in order of hash, a row per range of hashes."""
-    words = Words.of(block["text"].combine_chunks())
-    hashes, has_ngram = words.ngrams(n), words.places >= n - 1
-    ngrams, counts = np.unique(hashes[has_ngram], return_counts=True)
-    repeats = (block["copies"].to_numpy() - 1)[words.owners]
-    is_repeated = has_ngram & (repeats > 0)
-    np.add.at(counts, np.searchsorted(ngrams, hashes[is_repeated]), repeats[is_repeated])
-    shard, lengths = np.unique((ngrams >> 32) * np.uint64(shards) >> 32, return_counts=True)
-    return pa.table(
-        {
-            "block": pa.repeat(block["block"][0], len(shard)),
-            "shard": shard.astype(np.int32),
-            "ngrams": list_array(ngrams.view(np.int64), lengths),
-            "counts": list_array(counts, lengths),
-        }
-    )
+def _exploded(blocks: DataFrame, n: int, shards: int) -> GroupedData:
+    schema = "block int, shard int, ngrams array<bigint>, counts binary"
+    return _grouped(blocks.mapInArrow(partial(_explode, n, shards), schema), "shard", shards)
+
+
+def _explode(n: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams and their counts in hash order, a row per range of hashes."""
+    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        words, copies = _contents(block)
+        hashes, has_ngram = words.ngrams(n), words.places >= n - 1
+        ngrams, counts = np.unique(hashes[has_ngram], return_counts=True)
+        repeated = np.flatnonzero(has_ngram & np.repeat(copies > 1, words.lengths))
+        further = copies[words.owners[repeated]] - 1
+        np.add.at(counts, np.searchsorted(ngrams, hashes[repeated]), further)
+        shard, lengths = np.unique((ngrams >> 32) * np.uint64(shards) >> 32, return_counts=True)
+        yield pa.record_batch(
+            {
+                "block": pa.repeat(block["block"][0], len(shard)),
+                "shard": shard.astype(np.int32),
+                "ngrams": list_array(ngrams.view(np.int64), lengths),
+                "counts": _packed_runs(counts, lengths),
+            }
+        )
+
+
+def _packed_runs(counts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    runs = np.split(counts, offsets_of(lengths))[1:-1]
+    return pa.array([pack(run) for run in runs], pa.binary())
 
 
 def _sum_counts(exploded: pa.Table, unlisted: int) -> pa.Table:
     """One partition of a count table."""
-    rows = pa.table({name: pc.list_flatten(exploded[f"{name}s"]) for name in ("ngram", "count")})
+    counts = unpack(*exploded["counts"].to_pylist())
+    rows = pa.table({"ngram": pc.list_flatten(exploded["ngrams"]), "count": counts})
     sums = rows.group_by("ngram", use_threads=False).aggregate([("count", "sum")])
     listed = sums.filter(pc.greater(sums["count_sum"], unlisted))
     shard = pa.repeat(exploded["shard"][0], len(listed))
@@ -165,37 +198,56 @@ def _join(exploded: pa.Table, table: pa.Table, unlisted: int) -> pa.Table:
     """One partition's rows with each n-gram replaced by its count."""
     matches = pc.index_in(pc.list_flatten(exploded["ngrams"]), table["ngram"])
     counts = table["count"].take(matches).fill_null(unlisted).to_numpy()
-    lists = list_array(counts, pc.list_value_length(exploded["ngrams"]).to_numpy())
+    lists = _packed_runs(counts, pc.list_value_length(exploded["ngrams"]).to_numpy())
     return exploded.select(["block", "shard"]).append_column("counts", lists)
 
 
 def _score(
     block: pa.Table, found: pa.Table, order: int, backoff: float, total: int, leave_out: bool
 ) -> pa.Table:
-    words = Words.of(block["text"].combine_chunks())
+    words, copies = _contents(block)
     owners, places = words.owners, words.places
     context = np.maximum(total - leave_out * words.lengths, 1)[owners]
     ratio, matched = 1 / context, np.zeros(len(owners), np.int64)
     for n in range(1, order + 1):
         rows = found.filter(pc.equal(found["n"], n)).sort_by("shard")
-        has_ngram = places >= n - 1
-        _, index = np.unique(words.ngrams(n)[has_ngram], return_inverse=True)
-        counts = np.zeros(len(owners), np.int64)
-        counts[has_ngram] = pc.list_flatten(rows["counts"]).to_numpy()[index]
-        if leave_out:
-            own, _ = pd.factorize(index * len(block) + owners[has_ngram])
-            counts[has_ngram] -= np.bincount(own)[own]
+        counts = _counts_at_words(words, n, unpack(*rows["counts"].to_pylist()), leave_out)
         seen = counts > 0
-        ratio[seen], matched[seen] = counts[seen] / context[seen], n
+        np.divide(counts, context, out=ratio, where=seen)
+        matched[seen] = n
         context = np.roll(counts, 1)
     steps = np.minimum(places + 1, order) - matched
     log_scores = np.log(ratio) + steps * math.log(backoff)
     return pa.table(
         {
-            "doc_id": block["doc_id"],
+            "doc_id": pc.list_flatten(block["doc_ids"]),
             "n_words": words.lengths,
-            "n_backoffs": np.bincount(owners, steps, len(block)).astype(np.int64),
-            "log_score": np.bincount(owners, log_scores, len(block)).astype(np.float64),
-            "copies": block["copies"],
+            "n_backoffs": np.bincount(owners, steps, len(copies)).astype(np.int64),
+            "log_score": np.bincount(owners, log_scores, len(copies)).astype(np.float64),
+            "copies": copies,
         }
     )
+
+
+def _counts_at_words(words: Words, n: int, distinct: np.ndarray, leave_out: bool) -> np.ndarray:
+    """The count of the n-gram that ends at each word, from those of the ``distinct`` n-grams."""
+    hashes, ends = words.ngrams(n), np.flatnonzero(words.places >= n - 1)
+    ends = ends[np.argsort(hashes[ends])]
+    is_new = _run_starts(hashes[ends])
+    index = np.cumsum(is_new) - 1
+    found = distinct[index]
+    if leave_out:
+        # Equal n-grams are put in text order, so that those of one document lie side by side.
+        ends = np.sort(index << 32 | ends) & 2**32 - 1
+        starts = np.flatnonzero(is_new | _run_starts(words.owners[ends]))
+        own = np.diff(starts, append=len(ends))
+        found -= np.repeat(own, own)
+    counts = np.zeros(len(hashes), np.int64)
+    counts[ends] = found
+    return counts
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    starts = np.ones(len(values), bool)
+    starts[1:] = values[1:] != values[:-1]
+    return starts

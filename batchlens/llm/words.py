@@ -71,12 +71,17 @@ class Words:
         """How many words come before every occurrence in its text."""
         return self._unrolled[1]
 
-    @cached_property
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every occurrence, the same in any chunk."""
+    @property
+    def distinct_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each different word, the same in any chunk."""
         data, offsets = string_bytes(self.distinct)
         _, places = unroll(np.diff(offsets))
-        return mix(np.add.reduceat(mix(places << 8 | data), offsets[:-1]))[self.index]
+        return mix(np.add.reduceat(mix(places << 8 | data), offsets[:-1]))
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """The hash of every occurrence."""
+        return self.distinct_hashes[self.index]
 
     def ngrams(self, n: int) -> np.ndarray:
         """A hash of the ``n`` words that end at every occurrence, or fewer at a text's start."""
@@ -92,3 +97,11 @@ class Words:
         is_whole = self.places >= np.minimum(self.lengths, n)[self.owners] - 1
         keys = self.owners.view(np.uint64) << _ELEMENT_BITS | self.ngrams(n) >> CHUNK_ROW_BITS
         return Bags(*np.unique(keys[is_whole], return_counts=True), len(self.lengths))
+
+
+class HashedWords(Words):
+    """Words that were stored without their spelling: ``distinct`` holds their hashes."""
+
+    @property
+    def distinct_hashes(self) -> np.ndarray:
+        return self.distinct.to_numpy().view(np.uint64)

@@ -79,7 +79,8 @@ def test_a_row_that_fills_most_of_the_table_counts_as_often_as_it_occurs(
     given = [(0, prose(0))] * 300 + [(1, edited(prose(0), 1, 5))] * 2 + [(2, None)] * 40
     given += [(seed, prose(seed)) for seed in range(3, 30)]
     docs = frame(spark, "doc_id bigint, text string", given)
-    assert max(size for _, size in rows(language_model._in_blocks(docs).rows.count())) < 30
+    blocks = language_model._in_blocks(docs).rows
+    assert blocks.selectExpr("max(size(doc_ids))").first()[0] < 30
 
     scored = rows(stupid_backoff_scores(docs, None if leave_out else docs))
     corpus = all_counts([text for _, text in given], 3)
