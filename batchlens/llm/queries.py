@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.llm import piece_sampling, quality, toxicity
+from batchlens.llm.detectors import PLAIN_DETECTORS
 from batchlens.llm.language_model import stupid_backoff_scores
 from batchlens.llm.mixing import Mix, Schedule, mix_sources
+from batchlens.llm.personal_data import find_personal_data
 from batchlens.llm.pieces import PieceModel
 from batchlens.llm.tables import load_table
 from batchlens.llm.text_dedup import near_duplicate_classes
@@ -86,6 +88,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(_documents(spark, data_dir), score, toxicity.TOXIC_SCORE)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the four plain kinds."""
+    plain = [detector.kind for detector in PLAIN_DETECTORS]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    return find_personal_data(load_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in plain),
+        F.sha2(listed(of_kinds(*plain)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The quality model of a data folder's training labels."""
     measured = quality.measure(_documents(spark, data_dir))
