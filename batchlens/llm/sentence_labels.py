@@ -1,72 +1,67 @@
 """Labelled sentences from labelled texts of any length.
 
-All sentences of a clean text are clean. Those of a toxic text that hold its most telling spans are
-toxic, where a span is the more telling the more it keeps to toxic texts.
+All sentences of a clean text are clean. Those of a toxic text that hold its most telling words are
+toxic, where a word is the more telling the more it keeps to toxic texts.
 """
 
 from __future__ import annotations
 
 import math
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.spans import span_list
 from batchlens.operators.joins import lookup
 from batchlens.operators.ranking import top_k
 from batchlens.sources.scratch import Snapshot, materialize
 
-# Per toxic text, the most sentences taken as toxic; per sentence, the most spans suspected.
-TOXIC_SENTENCES = 4
-SUSPECTS = 3
-
 # Beyond a text's most telling sentence, another is toxic only with this much evidence, from 0 to 1.
 LEAST_EVIDENCE = 0.3
 
-# Spans that begin with the same letters, this many of them, pool their evidence.
-STEM_LETTERS = (4, 5, 6, 7, 8)
-
 # Evidence is one half for as many toxic sightings in a row as have this probability by chance.
 HALF_EVIDENCE_CHANCE = 2e-9
 
-SENTENCE_KEY = ["doc_id", "sentence"]
-
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
+_WORD = r"[\p{L}\p{M}]+"
 
 
-class LabelledSentences(NamedTuple):
-    """The ``(doc_id, sentence, span, evidence)`` of toxic sentences, and ``(span, contexts)``."""
-
-    suspects: DataFrame
-    clean_spans: DataFrame
-
+def label_sentences(examples: DataFrame, per_text: int, stem_letters: Sequence[int]) -> DataFrame:
+    """``(label, text, evidence, stem)`` for the sentences of ``(doc_id, label, text)``.
 
-def label_sentences(examples: DataFrame) -> LabelledSentences:
-    """Split ``(doc_id, label, text)``, where label 1 is toxic, into labelled sentences."""
+    Label 1 is toxic, and goes to at most ``per_text`` sentences of a text. Those come with their
+    most telling ``stem``: a word, or a beginning of any of ``stem_letters`` that words share.
+    """
     parts = F.posexplode(F.split("text", _SENTENCE_END)).alias("sentence", "text")
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     split = examples.select("doc_id", "label", parts)
-    sentences = materialize(split.withColumn("spans", span_list("text")).drop("text")).frame
-    occurrences = sentences.selectExpr("*", "posexplode(spans) AS (place, span)")
+    sentences = materialize(split.withColumn("words", words)).frame
+    occurrences = sentences.drop("text").selectExpr("*", "posexplode(words) AS (place, word)")
 
-    # A span counts once per pair of neighbours, so the many copies of one text count as one.
-    neighbours = "xxhash64(get(spans, place - 1), get(spans, place + 1)) AS context"
-    contexts = occurrences.selectExpr("span", "label", neighbours).distinct()
+    # A word counts once per pair of neighbours, so the many copies of one text count as one.
+    neighbours = "xxhash64(get(words, place - 1), get(words, place + 1)) AS context"
+    contexts = occurrences.selectExpr("word", "label", neighbours).distinct()
     counts = materialize(
-        contexts.groupBy("span").agg(F.sum("label").alias("toxic"), F.count("*").alias("seen")),
+        contexts.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("seen")),
         base_rate=F.try_divide(F.sum("toxic"), F.sum("seen")),
     )
-    accused = lookup(occurrences.where("label = 1").drop("spans"), _evidence(counts), ["span"])
-    clean = counts.frame.selectExpr("span", "seen - toxic AS contexts").where("contexts > 0")
-    return LabelledSentences(_suspects(accused), clean)
+    evidence = _evidence(counts, stem_letters)
+    accused = lookup(occurrences.where("label = 1").drop("words"), evidence, ["word"])
+    ranked = accused.groupBy("doc_id", "sentence").agg(F.max("most").alias("most"))
+    chosen = top_k(ranked, ["doc_id"], [F.desc("most.evidence"), "sentence"], per_text).where(
+        f"rank = 1 OR most.evidence >= {LEAST_EVIDENCE}"
+    )
+    toxic = sentences.where("label = 1").join(chosen, ["doc_id", "sentence"])
+    clean = sentences.where("label = 0").select("label", "text")
+    return toxic.select("label", "text", "most.evidence", "most.stem").unionByName(clean, True)
 
 
-def _evidence(counts: Snapshot) -> Snapshot:
-    """How far beyond chance each span, or a stem of it, keeps to toxic texts: at most 1."""
+def _evidence(counts: Snapshot, stem_letters: Sequence[int]) -> Snapshot:
+    """Each word's ``most`` telling stem, and how far beyond chance that keeps to toxic texts."""
     base_rate = min(counts.metrics["base_rate"] or 0.5, 0.99)
     doubt = math.log(HALF_EVIDENCE_CHANCE, base_rate)
-    beginnings = (F.substring("span", 1, letters) for letters in STEM_LETTERS)
-    stems = F.array_distinct(F.array(F.concat("span", F.lit(" ")), *beginnings))
+    beginnings = (F.substring("word", 1, letters) for letters in stem_letters)
+    stems = F.array_distinct(F.array(F.concat("word", F.lit(" ")), *beginnings))
     stemmed = counts.frame.withColumn("stem", F.explode(stems))
     excess = F.sum("toxic") - base_rate * F.sum("seen")
     pooled = stemmed.groupBy("stem").agg(
@@ -74,19 +69,5 @@ def _evidence(counts: Snapshot) -> Snapshot:
     )
     telling = materialize(pooled.where("evidence > 0"))
     accused = lookup(stemmed.where("toxic > 0"), telling, ["stem"])
-    return materialize(accused.groupBy("span").agg(F.max("evidence").alias("evidence")))
-
-
-def _suspects(accused: DataFrame) -> DataFrame:
-    """The most telling spans of each toxic text's most telling sentences."""
-    spans = accused.select(*SENTENCE_KEY, "span", "evidence").repartition("doc_id").distinct()
-    sentences = (
-        top_k(spans, SENTENCE_KEY, [F.desc("evidence"), "span"], SUSPECTS)
-        .groupBy(*SENTENCE_KEY)
-        .agg(F.expr("max(evidence) AS most"), F.expr("collect_list(struct(span, evidence)) spans"))
-    )
-    return (
-        top_k(sentences, ["doc_id"], [F.desc("most"), "sentence"], TOXIC_SENTENCES)
-        .where(f"rank = 1 OR most >= {LEAST_EVIDENCE}")
-        .select(*SENTENCE_KEY, F.inline("spans"))
-    )
+    most = F.expr("max(struct(evidence, length(stem), stem)) AS most")
+    return materialize(accused.groupBy("word").agg(most))

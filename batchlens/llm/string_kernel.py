@@ -1,132 +1,178 @@
-"""The gap-weighted subsequence kernel (Lodhi et al., 2002), and a Nyström SVM over it.
+"""A gap-weighted subsequence kernel (Lodhi et al., 2002), and a Nyström SVM over it.
 
-Two strings are alike by the sequences of three letters that both hold in order, each weighted down
-for every letter skipped within it. A mark at either end counts as a letter. Inserting letters in a
-word thus weakens its subsequences but removes none.
+The strings compared are *windows* of a letter stream, which run across words. Two are alike by the
+sequences of four letters that both hold in order, each weighted down for every letter skipped
+within it. Spaces, digits and punctuation are skipped for free, though a subsequence counts for a
+little more if it lies within one word in both strings, and again if it opens that word. Breaking a
+word up or padding it thus weakens its subsequences, but leaves them there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 
-from batchlens.llm.arrays import code_points
+from batchlens.llm.arrays import unroll
+from batchlens.llm.letters import ALPHABET, OPENS_WORD
+
+# The letters in a window, and the most that a subsequence may stretch over.
+WINDOW = 12
+STRETCH = 6
 
 # The weight that a subsequence keeps for each letter it skips.
-GAP_DECAY = 0.5
+GAP_DECAY = 0.7
+
+# The weights of a subsequence as such, as part of one word, and as the beginning of that word.
+ROLE_WEIGHTS = np.array([1.0, 0.3, 0.3])
+
+_ROLES = len(ROLE_WEIGHTS)
+_PLACES = np.array([at for at in combinations(range(WINDOW), 4) if at[3] - at[0] < STRETCH]).T
+_SKIPPED = _PLACES[3] - _PLACES[0] - 3
 
-# Letters are numbered: the end mark, a to z, and all others by their code point modulo a prime,
-# which keeps the letters of any one alphabet apart.
-_OTHER_LETTERS = 97
-_ALPHABET = 1 + 26 + _OTHER_LETTERS
+# Sliding sums are made of whole multiples of this, so they do not depend on what came before.
+_GRAIN = 2.0**-20
 
-# About how many numbers are worked on at once.
-_BATCH = 2**17
+# How many letters are scanned at once, and how many windows are compared with the landmarks.
+_SCAN_LETTERS = 2**15
+_KERNEL_ROWS = 512
 
 
 @dataclass(frozen=True)
 class KernelMachine:
-    """A weighted sum of kernel values against landmarks, folded into a weight per subsequence."""
+    """A weighted sum of kernel values against landmarks, folded into weights per subsequence.
+
+    ``weights[i, r]`` is what subsequence ``codes[i]`` adds where it has the roles up to ``r``.
+    """
 
-    subsequences: np.ndarray
+    codes: np.ndarray
     weights: np.ndarray
     bias: float
 
-    def margins(self, strings: pa.Array) -> np.ndarray:
-        table = np.zeros(_ALPHABET**3, np.float32)
-        table[self.subsequences] = self.weights
-        margins = np.empty(len(strings))
-        for rows, codes, decays, norms in _subsequences(strings, _BATCH):
-            margins[rows] = (table[codes] * decays).sum(axis=1) / norms + self.bias
+    def scan(self, stream: np.ndarray) -> np.ndarray:
+        """The margin of the window that starts at each place of a letter stream."""
+        triples, row = np.unique(self.codes // ALPHABET, return_inverse=True)
+        row_of_triple = np.zeros(ALPHABET**3, np.int32)
+        row_of_triple[triples] = np.arange(1, len(triples) + 1) * ALPHABET * _ROLES
+        table = np.zeros((len(triples) + 1, ALPHABET, _ROLES), np.int32)
+        table[row + 1, self.codes % ALPHABET] = np.round(self.weights / _GRAIN)
+
+        padded, margins = np.pad(stream, (0, WINDOW + STRETCH)), np.empty(len(stream), np.float32)
+        for start in range(0, len(stream), _SCAN_LETTERS):
+            part = padded[start : start + _SCAN_LETTERS + WINDOW + STRETCH]
+            sums = _sliding_sums(part, row_of_triple, table.ravel())
+            margins[start : start + _SCAN_LETTERS] = sums * _GRAIN + self.bias
         return margins
 
+    def cores(self, windows: np.ndarray) -> np.ndarray:
+        """The shortest stretch of each window that holds all that speaks against it."""
+        codes, roles = _subsequences(windows)
+        found = np.searchsorted(self.codes, codes).clip(max=len(self.codes) - 1)
+        parts = self.weights[found, roles - 1] * (self.codes[found] == codes) * GAP_DECAY**_SKIPPED
+        stretches = [(at, n) for n in range(4, WINDOW + 1) for at in range(WINDOW - n + 1)]
+        start, length = np.array(stretches).T
+        held = parts @ ((_PLACES[0, :, None] >= start) & (_PLACES[3, :, None] < start + length))
+        chosen = (held >= held.max(axis=1, keepdims=True) - 1e-6).argmax(axis=1)[:, None]
+        moved = np.take_along_axis(windows, (start[chosen] + np.arange(WINDOW)) % WINDOW, axis=1)
+        return moved * (np.arange(WINDOW) < length[chosen])
+
 
 class Landmarks:
-    """The Nyström map: kernel values against a few strings, whitened by their own kernel matrix."""
-
-    def __init__(self, strings: pa.Array) -> None:
-        groups = list(_subsequences(strings, _BATCH))
-        self._codes = np.unique(np.concatenate([codes.ravel() for _, codes, _, _ in groups]))
-        self._row_of = np.full(_ALPHABET**3, len(self._codes), np.int32)
-        self._row_of[self._codes] = np.arange(len(self._codes))
-        self._held = np.zeros((len(self._codes) + 1, len(strings)), np.float32)
-        for rows, codes, decays, norms in groups:
-            np.add.at(self._held, (self._row_of[codes], rows[:, None]), decays / norms[:, None])
-        values, vectors = np.linalg.eigh(self.kernel(strings).astype(np.float64))
-        useful = values > 1e-4
-        self._whitening = (vectors[:, useful] / np.sqrt(values[useful])).astype(np.float32)
-
-    def kernel(self, strings: pa.Array) -> np.ndarray:
-        """The normalised kernel between each string and each landmark."""
-        values = np.empty((len(strings), self._held.shape[1]), np.float32)
-        for rows, codes, decays, norms in _subsequences(strings, _BATCH // 64):
-            values[rows] = decays @ self._held[self._row_of[codes]] / norms[:, None]
-        return values
-
-    def fit_svm(self, strings: pa.Array, signs: np.ndarray, costs: np.ndarray) -> KernelMachine:
-        """Minimise the squared hinge loss, weighted by ``costs``, with Newton's method."""
-        signed = np.pad(self.kernel(strings) @ self._whitening, ((0, 0), (0, 1)), constant_values=1)
+    """The Nyström map: kernel values against a few windows, whitened by their own kernel matrix."""
+
+    def __init__(self, windows: np.ndarray) -> None:
+        owners, features, values = _features(windows)
+        order = np.argsort(features, kind="stable")
+        self._owners, self._features, self._values = owners[order], features[order], values[order]
+        self._count = len(windows)
+        scales, vectors = np.linalg.eigh(self.kernel(windows).astype(np.float64))
+        useful = scales > 1e-3
+        self._whitening = (vectors[:, useful] / np.sqrt(scales[useful])).astype(np.float32)
+
+    def kernel(self, windows: np.ndarray) -> np.ndarray:
+        """The kernel between each window and each landmark."""
+        matrix = np.empty((len(windows), self._count), np.float32)
+        for start in range(0, len(windows), _KERNEL_ROWS):
+            part = matrix[start : start + _KERNEL_ROWS]
+            owners, features, values = _features(windows[start : start + _KERNEL_ROWS])
+            first = np.searchsorted(self._features, features)
+            ours, match = unroll(np.searchsorted(self._features, features, "right") - first)
+            theirs = first[ours] + match
+            cells = owners[ours] * self._count + self._owners[theirs]
+            part.flat = np.bincount(cells, values[ours] * self._values[theirs], part.size)
+        return matrix
+
+    def fit_svm(self, windows: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> KernelMachine:
+        """Minimise the squared hinge loss, weighted by ``costs``, with Newton's method.
+
+        The bias is fixed at -1, so that what resembles no landmark is safely clean.
+        """
+        signed = self.kernel(windows) @ self._whitening
         signed *= signs[:, None]
+        needed = (1 + signs).astype(np.float32)
 
         def loss(weights: np.ndarray) -> float:
-            return costs @ np.maximum(1 - signed @ weights, 0) ** 2 + weights @ weights
+            return costs @ np.maximum(needed - signed @ weights, 0) ** 2 + weights @ weights
 
         weights = np.zeros(signed.shape[1], np.float32)
         for _ in range(30):
-            inside = signed @ weights < 1
+            inside = signed @ weights <= needed
             rows, roots = signed[inside], np.sqrt(costs[inside]).astype(np.float32)
             rows *= roots[:, None]
-            best = np.linalg.solve(rows.T @ rows + np.eye(len(weights)), roots @ rows)
+            pull = roots * needed[inside] @ rows
+            best = np.linalg.solve(rows.T @ rows + np.eye(len(weights)), pull)
             step, before = best.astype(np.float32) - weights, loss(weights)
             while loss(weights + step) > before:
                 step /= 2
             weights += step
             if loss(weights) > before * (1 - 1e-4):
                 break
-        per_landmark = self._whitening @ weights[:-1]
-        return KernelMachine(self._codes, self._held[:-1] @ per_landmark, float(weights[-1]))
-
-
-def _subsequences(
-    strings: pa.Array, batch: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For groups of equally long strings: their rows, subsequences, gap weights and norms."""
-    points, offsets = code_points(strings)
-    is_plain = (points >= ord("a")) & (points <= ord("z"))
-    letters = np.where(is_plain, points - ord("a") + 1, 27 + points % _OTHER_LETTERS)
-    lengths = np.diff(offsets)
-    for length in np.unique(lengths):
-        (first, second, third), decays, between = _patterns(length + 2)
-        alike = np.flatnonzero(lengths == length)
-        for rows in np.array_split(alike, min(len(alike) * len(decays) // batch + 1, len(alike))):
-            marked = np.zeros((len(rows), length + 2), np.int32)
-            marked[:, 1:-1] = letters[offsets[rows, None] + np.arange(length)]
-            codes = (marked * _ALPHABET**2).take(first, axis=1)
-            codes += (marked * _ALPHABET).take(second, axis=1)
-            codes += marked.take(third, axis=1)
-            yield rows, codes, decays, _norms(marked, between)
-
-
-def _patterns(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The places of every subsequence, their weights, and the weight between any two places."""
-    gaps = np.arange(length) - np.arange(length)[:, None] - 1
-    places = np.array(np.nonzero((gaps[:, :, None] >= 0) & (gaps >= 0)))
-    decays = GAP_DECAY ** (places[2] - places[0] - 2)
-    return places, decays.astype(np.float32), np.triu(GAP_DECAY**gaps, 1)
-
-
-def _norms(marked: np.ndarray, between: np.ndarray) -> np.ndarray:
-    """The root of each string's kernel with itself.
-
-    A common subsequence is a match of letters with one match before it and one after it.
-    """
-    matches = (marked[:, :, None] == marked[:, None, :]).astype(np.float64)
-
-    def spread(weights: np.ndarray) -> np.ndarray:
-        along_rows = np.tensordot(matches, weights, 1)
-        return np.tensordot(along_rows.transpose(0, 2, 1), weights, 1)
-
-    return np.sqrt(np.einsum("nij,nij,nij->n", spread(between), matches, spread(between.T)))
+        return self._fold(self._whitening @ weights)
+
+    def _fold(self, per_landmark: np.ndarray) -> KernelMachine:
+        codes, row = np.unique(self._features // _ROLES, return_inverse=True)
+        weights = np.zeros((len(codes), _ROLES))
+        shares = self._values * per_landmark[self._owners]
+        np.add.at(weights, (row, self._features % _ROLES), shares)
+        return KernelMachine(codes, (weights * ROLE_WEIGHTS).cumsum(axis=1), -1.0)
+
+
+def _subsequences(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each subsequence of each window as a number, and how many roles it has: 0 with a blank."""
+    opens, letters = np.divmod(windows.astype(np.int32), OPENS_WORD)
+    codes = sum(letters[:, at] * ALPHABET ** (3 - i) for i, at in enumerate(_PLACES))
+    word, first, last = opens.cumsum(axis=1), _PLACES[0], _PLACES[3]
+    roles = 1 + (word[:, first] == word[:, last]) * (1 + opens[:, first])
+    return codes, roles * (letters[:, _PLACES] > 0).all(axis=1)
+
+
+def _features(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The kernel's feature map as sparse ``(window, feature, value)``; repeats add up."""
+    codes, roles = _subsequences(windows)
+    owner, place, role = np.nonzero(roles[:, :, None] > np.arange(_ROLES))
+    values = GAP_DECAY ** _SKIPPED[place] * ROLE_WEIGHTS[role]
+    return owner, codes[owner, place] * _ROLES + role, values
+
+
+def _sliding_sums(stream: np.ndarray, row_of_triple: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The weights within each window. A subsequence is looked up once, for all that hold it."""
+    opens, letters = np.divmod(stream.astype(np.int32), OPENS_WORD)
+    word, size = opens.cumsum(), len(stream) - STRETCH
+
+    def ahead(values: np.ndarray, by: int) -> np.ndarray:
+        return values[by : by + size]
+
+    rows = []
+    for second, third in combinations(range(1, STRETCH - 1), 2):
+        pair = ahead(letters, 0) * ALPHABET + ahead(letters, second)
+        rows.append((third, row_of_triple.take(pair * ALPHABET + ahead(letters, third))))
+    sums = np.zeros(size - WINDOW)
+    for last in range(3, STRETCH):
+        role = (ahead(word, 0) == ahead(word, last)) * (1 + ahead(opens, 0))
+        column = ahead(letters, last) * _ROLES + role
+        found = sum(table.take(row + column) for third, row in rows if third < last)
+        running = np.append(0, found.cumsum(dtype=np.int64))
+        within = running[WINDOW - last :] - running[: last - WINDOW]
+        sums += GAP_DECAY ** (last - 3) * within[: len(sums)]
+    return sums

@@ -1,28 +1,32 @@
 """Toxicity from a subsequence-kernel SVM that is trained on labelled sentences.
 
-A sentence is a bag of spans and as toxic as the worst of them, so the SVM is a multiple-instance
-one (Andrews et al., 2002): all spans of clean sentences are negative, and each toxic sentence gives
-one positive, its witness. Witnesses, hard negatives and landmarks are chosen anew for every fit.
+A sentence is a bag of overlapping windows of its letters, and as toxic as the worst of them. The
+SVM is thus a multiple-instance one (Andrews et al., 2002): each toxic sentence gives one positive,
+its most telling stem, and all windows of clean sentences are negative. Those are far too many to
+list, so the clean sentences are searched for the hardest ones again after every fit.
 
-A text's score is a logistic function of the margins of its two worst spans, wherever they stand.
+A text is toxic if it has one clear insult, a window worse than those found in clean texts, or more
+doubtful ones than chance would put in a text of its length.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.arrays import as_matrix, list_array, text_function, unroll
-from batchlens.llm.learning import bounded_sample, clean_labels, fit_logistic, sigmoid
-from batchlens.llm.sentence_labels import SENTENCE_KEY, label_sentences
-from batchlens.llm.spans import spans_of
-from batchlens.llm.string_kernel import KernelMachine, Landmarks
+from batchlens.llm.learning import bounded_sample, clean_labels, fit_logistic
+from batchlens.llm.letters import letter_stream
+from batchlens.llm.sentence_labels import label_sentences
+from batchlens.llm.string_kernel import WINDOW, KernelMachine, Landmarks
 from batchlens.operators.joins import lookup
 from batchlens.session import cores
 from batchlens.sources.scratch import materialize
@@ -30,61 +34,96 @@ from batchlens.sources.scratch import materialize
 # A text is toxic from this score up.
 TOXIC_SCORE = 0.5
 
-# The most labelled texts of each kind that a model is fitted on.
-MAX_TEXTS = 3_000
+# Windows below this margin are plainly clean. A stretch of windows above it is one *hit*.
+HIT_MARGIN = -0.75
 
-# How often the SVM is fitted, how many hard negatives each fit adds, and the price of an error.
-FITS = 4
-NEGATIVES_PER_FIT = 2_000
-COST = 3.0
+# How many log-odds a unit of margin is worth in a single clear insult.
+CLEAR_SLOPE = 8.0
 
-# How much a suspect's margin adds to its evidence when witnesses are chosen anew.
-MARGIN_WEIGHT = 0.25
+_WORST_WINDOW = "struct<margin: float, letters: array<smallint>>"
+_WORST_HITS = 3
+_SUMMARY = _WORST_HITS + 3
 
-# A span is scored once per chunk, so chunks are larger than usual.
-_CHUNK_BYTES = 2 * 2**20
+
+@dataclass(frozen=True)
+class Training:
+    """What a model is fitted on. None of these bounds applies when texts are scored."""
+
+    # The most labelled texts of each kind, and the most sentences of a text that count as toxic.
+    max_texts: int = 3_000
+    toxic_sentences: int = 6
+    # Words that begin with the same letters, any of these many, pool their evidence.
+    stem_letters: Sequence[int] = (4, 5, 6, 7, 8)
+    landmarks: int = 768
+    # How often the clean sentences are searched, and how many hard negatives each search adds.
+    searches: int = 6
+    negatives_per_search: int = 2_000
+    # The price of an error on a toxic sentence with full evidence, and on a clean one.
+    toxic_cost: float = 0.5
+    clean_cost: float = 0.5
+    # The share of clean texts that may hold something as bad as a clear insult.
+    false_alarms: float = 0.001
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The SVM, and the weights of the worst margin, the second worst and a constant."""
+    """The SVM, the margin of a clear insult, and the weights of a text's summary."""
 
     machine: KernelMachine
-    calibration: tuple[float, float, float]
+    clear_margin: float
+    calibration: np.ndarray
 
     def score(self, text: Column | str = "text") -> Column:
-        """From 0 to 1. A null text, or one without letters, scores as one of only clean words."""
-        margins = _worst_margins(self.machine, text)
-        worst, second, constant = self.calibration
-        return sigmoid(worst * margins[0] + second * margins[1] + constant)
+        """From 0 to 1, for the whole of a text of any length.
+
+        A null text, or one without letters, scores as an empty one. A score depends on nothing but
+        the text, so repeated rows score alike.
+        """
+        return text_function(self._scores, "double")(text)
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        """The rows, unchanged, whose ``text`` is not toxic."""
+        """The rows, with all their columns, whose ``text`` is not toxic; none of an empty table."""
         return docs.where(self.score() < TOXIC_SCORE)
 
+    def _scores(self, texts: pa.Array) -> pa.Array:
+        summaries = _summaries(self.machine, texts)
+        clear = CLEAR_SLOPE * (summaries[:, 0] - self.clear_margin)
+        odds = np.maximum(clear, (summaries * self.calibration).sum(axis=1))
+        return pa.array(np.exp(-np.logaddexp(0, -odds)))
 
-_NOTHING_IS_TOXIC = ToxicityModel(KernelMachine(np.zeros(0, int), np.zeros(0), -1), (0, 0, -10))
+
+_NOTHING_IS_TOXIC = ToxicityModel(
+    KernelMachine(np.zeros(0, int), np.zeros((0, 1)), -1), 0.0, -10 * np.eye(_SUMMARY)[-1]
+)
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, landmarks: int = 768, max_texts: int = MAX_TEXTS
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
     """Learn from ``(doc_id, text)``, be they sentences or documents, and ``(doc_id, label)``.
 
-    Label 1 is toxic. Null and contradictory labels are ignored, and so are texts without letters.
-    Of rows that share an id, the least text is used. Unless both kinds occur, nothing is toxic.
+    Label 1 is toxic. Null and contradictory labels are ignored, and so are texts without letters
+    and other columns. Of rows that share an id, the least text is used. Unless both kinds occur, as
+    in an empty table, nothing is toxic.
     """
-    texts = docs.select("doc_id", "text")
+    texts, most = docs.select("doc_id", "text"), training.max_texts
     known = materialize(clean_labels(labels).join(texts, "doc_id", "semi"), toxic=F.sum("label"))
-    examples = _sample(texts, known.frame, max_texts)
-    machine = _fit_machine(examples, landmarks)
+    examples = _sample(texts, known.frame, most)
+    machine = _fit_machine(examples, training)
     if machine is None:
         return _NOTHING_IS_TOXIC
-    worst, second, constant = _calibrate(machine, examples)
+
+    def summarise(chunk: pa.Array) -> pa.Array:
+        return list_array(_summaries(machine, chunk).ravel(), np.full(len(chunk), _SUMMARY))
+
+    summary = text_function(summarise, "array<double>")("text").alias("summary")
+    rows = examples.select("doc_id", "label", summary).toArrow().sort_by("doc_id")
+    summaries, is_toxic = as_matrix(rows["summary"], _SUMMARY), rows["label"].to_numpy() == 1
+    clear_margin, calibration = _calibrate(summaries, is_toxic, training)
     # The sample thins the two kinds unequally, which shifts the odds by a known amount.
     toxic, clean = known.metrics["toxic"], known.rows - known.metrics["toxic"]
-    constant += math.log(max(toxic, max_texts) / max(clean, max_texts))
-    return ToxicityModel(machine, (worst, second, constant))
+    calibration[-1] += math.log(max(toxic, most) / max(clean, most))
+    return ToxicityModel(machine, clear_margin, calibration)
 
 
 def _sample(texts: DataFrame, labels: DataFrame, max_texts: int) -> DataFrame:
@@ -98,66 +137,94 @@ def _sample(texts: DataFrame, labels: DataFrame, max_texts: int) -> DataFrame:
     return materialize(examples.where(F.col("text").rlike(r"\p{L}"))).frame
 
 
-def _fit_machine(examples: DataFrame, landmarks: int) -> KernelMachine | None:
-    sentences = label_sentences(examples)
-    suspects = sentences.suspects.toPandas().sort_values([*SENTENCE_KEY, "span"], ignore_index=True)
-    clean = materialize(sentences.clean_spans.repartition(cores(examples.sparkSession), "span"))
-    if suspects.empty or not clean.rows:
+def _fit_machine(examples: DataFrame, training: Training) -> KernelMachine | None:
+    """Start from the toxic sentences alone, then search the clean ones and fit again, in turns."""
+    labelled = label_sentences(examples, training.toxic_sentences, training.stem_letters)
+    spread = labelled.repartition(cores(examples.sparkSession), "text").distinct()
+    sentences = materialize(spread)
+    toxic = sentences.frame.where("label = 1").select("stem", "evidence").toArrow().sort_by("stem")
+    if len(toxic) in (0, sentences.rows):
         return None
-
-    negatives = _top_spans(clean.frame, F.col("contexts"))
-    machine = _fit_once(suspects, suspects["evidence"], negatives, landmarks)
-    for _ in range(FITS - 1):
-        harder = _top_spans(clean.frame, _margin(machine, "span"))
-        negatives = pd.concat([negatives, harder]).drop_duplicates("span")
-        hardness = machine.margins(pa.array(negatives["span"]))
-        negatives = negatives.iloc[np.argsort(-hardness, kind="stable")]
-        guilt = suspects["evidence"] + MARGIN_WEIGHT * machine.margins(pa.array(suspects["span"]))
-        machine = _fit_once(suspects, guilt, negatives, landmarks)
+    stream, offsets = letter_stream(toxic["stem"].combine_chunks(), WINDOW)
+    stems, evidence = _windows_at(stream, offsets[:-1]), toxic["evidence"].to_numpy()
+
+    negatives: Counter[bytes] = Counter()
+    machine = _fit_once(stems, evidence, negatives, training)
+    for _ in range(training.searches):
+        worst = text_function(partial(_worst_windows, machine), _WORST_WINDOW)("text")
+        searched = sentences.frame.where("label = 0").select(worst.alias("worst")).select("worst.*")
+        hardest = searched.orderBy(F.desc("margin"), "letters").limit(training.negatives_per_search)
+        windows = as_matrix(hardest.toArrow()["letters"], WINDOW).astype(np.uint8)
+        # Cut to its core, a window cannot be judged by the letters that happen to surround it.
+        negatives |= Counter(map(bytes, machine.cores(windows)))
+        machine = _fit_once(stems, evidence, negatives, training)
     return machine
 
 
-def _top_spans(spans: DataFrame, by: Column) -> pd.DataFrame:
-    ranked = spans.withColumn("standing", by).orderBy(F.desc("standing"), "span")
-    return ranked.limit(NEGATIVES_PER_FIT).toPandas()
-
-
 def _fit_once(
-    suspects: pd.DataFrame, guilt: pd.Series, negatives: pd.DataFrame, landmarks: int
+    stems: np.ndarray, evidence: np.ndarray, negatives: Counter[bytes], training: Training
 ) -> KernelMachine:
-    """Landmarks are the commonest witnesses, and then the first negatives."""
-    witnesses = suspects.loc[suspects.assign(guilt=guilt).groupby(SENTENCE_KEY)["guilt"].idxmax()]
-    positives = witnesses.groupby("span").size().sort_values(ascending=False, kind="stable")
-    chosen = [*positives.index[: max(landmarks // 2, 1)], *negatives["span"]][:landmarks]
-    signs = np.repeat([1, -1], [len(positives), len(negatives)])
-    costs = COST * np.sqrt(np.concatenate([positives, negatives["contexts"]]))
-    spans = pa.array([*positives.index, *negatives["span"]])
-    return Landmarks(pa.array(chosen)).fit_svm(spans, signs, costs)
-
-
-def _calibrate(machine: KernelMachine, examples: DataFrame) -> list[float]:
-    margins = _worst_margins(machine, "text").alias("margins")
-    rows = examples.select("doc_id", "label", margins).toArrow().sort_by("doc_id")
-    inputs = np.column_stack([as_matrix(rows["margins"], 2), np.ones(len(rows))])
-    signs = 2 * rows["label"].to_numpy()[:, None] - 1
-    return fit_logistic(signs * inputs, penalty=0.1).tolist()
-
-
-def _margin(machine: KernelMachine, span: str) -> Column:
-    return text_function(lambda spans: pa.array(machine.margins(spans)), "double")(span)
-
-
-def _worst_margins(machine: KernelMachine, text: Column | str) -> Column:
-    """A text's two greatest margins. Anything safely clean, or missing, counts as -1."""
-
-    def of_chunk(texts: pa.Array) -> pa.Array:
-        spans = spans_of(texts)
-        margins = machine.margins(spans.distinct)[spans.index]
-        notable = np.flatnonzero(margins > -1)
-        notable = notable[np.lexsort((-margins[notable], spans.owners[notable]))]
-        owners, places = unroll(np.bincount(spans.owners[notable], minlength=len(texts)))
-        worst, is_top = np.full((len(texts), 2), -1.0), places < 2
-        worst[owners[is_top], places[is_top]] = margins[notable[is_top]]
-        return list_array(worst.ravel(), np.full(len(texts), 2))
-
-    return text_function(of_chunk, "array<double>", _CHUNK_BYTES)(text)
+    """Landmarks are the commonest stems and the commonest negatives.
+
+    A sentence with little evidence may well be clean, so an error on it costs little.
+    """
+    clean = np.frombuffer(b"".join(negatives), np.uint8).reshape(-1, WINDOW)
+    sightings = np.fromiter(negatives.values(), float)
+    insults = _commonest(stems, evidence, math.ceil(training.landmarks / 2))
+    lookalikes = _commonest(clean, sightings, training.landmarks - len(insults))
+    signs = np.repeat([1, -1], [len(stems), len(clean)])
+    costs = np.append(training.toxic_cost * evidence**2, training.clean_cost * sightings)
+    landmarks = Landmarks(np.vstack([insults, lookalikes]))
+    return landmarks.fit_svm(np.vstack([stems, clean]), signs, costs)
+
+
+def _commonest(windows: np.ndarray, weights: np.ndarray, most: int) -> np.ndarray:
+    distinct, index = np.unique(windows, axis=0, return_inverse=True)
+    return distinct[np.argsort(-np.bincount(index, weights), kind="stable")[:most]]
+
+
+def _calibrate(
+    summaries: np.ndarray, is_toxic: np.ndarray, training: Training
+) -> tuple[float, np.ndarray]:
+    """An insult is clear a quarter of the way from the worst clean texts to a usual toxic one."""
+    innocent = np.quantile(summaries[~is_toxic, 0], 1 - training.false_alarms)
+    clear_margin = max(0.0, innocent, (3 * innocent + np.median(summaries[is_toxic, 0])) / 4)
+    signed = np.where(is_toxic, 1, -1)[:, None] * summaries
+    return float(clear_margin), fit_logistic(signed, penalty=0.1)
+
+
+def _windows_at(stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return stream[starts[:, None] + np.arange(WINDOW)]
+
+
+def _scan(machine: KernelMachine, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The letter stream, the margin at each of its places, and where each text's windows begin.
+
+    Windows slide onto a text and off it again, so its first and last letters are in as many as any.
+    """
+    stream, offsets = letter_stream(texts, WINDOW)
+    stream = np.pad(stream, (WINDOW, 0))
+    return stream, machine.scan(stream)[: offsets[-1]], offsets
+
+
+def _worst_windows(machine: KernelMachine, texts: pa.Array) -> pa.Array:
+    stream, margins, offsets = _scan(machine, texts)
+    worst = np.maximum.reduceat(margins, offsets[:-1])
+    places = np.flatnonzero(margins == np.repeat(worst, np.diff(offsets)))
+    first, beyond = (np.searchsorted(places, ends) for ends in (offsets[:-1], offsets[1:]))
+    windows = _windows_at(stream, places[(first + beyond) // 2]).astype(np.int16)
+    letters = list_array(windows.ravel(), np.full(len(texts), WINDOW))
+    return pa.StructArray.from_arrays([worst, letters], ["margin", "letters"])
+
+
+def _summaries(machine: KernelMachine, texts: pa.Array) -> np.ndarray:
+    """Per text: the margins of its worst hits, the mass of all, its length, and a constant."""
+    _, margins, offsets = _scan(machine, texts)
+    starts = np.flatnonzero(np.diff(margins > HIT_MARGIN, prepend=False))[::2]
+    peaks, owners = np.maximum.reduceat(margins, starts), np.searchsorted(offsets, starts) - 1
+    peaks = peaks[np.lexsort((-peaks, owners))].astype(np.float64)
+    _, places = unroll(np.bincount(owners, minlength=len(texts)))
+    worst, is_top = np.full((len(texts), _WORST_HITS), HIT_MARGIN), places < _WORST_HITS
+    worst[owners[is_top], places[is_top]] = peaks[is_top]
+    mass = np.bincount(owners, (peaks - HIT_MARGIN) ** 2, len(texts))
+    return np.column_stack([worst, np.log1p(mass), np.log(np.diff(offsets)), np.ones(len(texts))])
