@@ -8,8 +8,12 @@ task changes the result.
 
 from __future__ import annotations
 
+import math
+from array import array
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.arrays import STEP, list_array, mix, text_function, uniform
-from batchlens.llm.pieces import Lattice, PieceModel, PreTokens
+from batchlens.llm.pieces import Endings, Lattice, PieceModel, PreTokens
 
 _ENCODED = "struct<piece_ids: array<int>, lossless: boolean>"
 
@@ -34,8 +38,9 @@ def encode(
 
     A segmentation is drawn in proportion to its probability to the power ``alpha``, so a larger
     ``alpha`` stays closer to the likeliest one. Rows with equal keys and texts get equal pieces,
-    also if the key is null. An empty text gives no pieces and a null text null. Columns that have
-    the result's names are replaced.
+    also if the key is null. An empty text gives no pieces and a null text null; a long one is
+    sampled from its whole lattice. Columns that have the result's names are replaced, others are
+    kept, and an empty table stays empty.
     """
     if not alpha > 0:
         raise ValueError(f"alpha must be positive, not {alpha}")
@@ -61,7 +66,20 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
 def _encode(model: PieceModel, alpha: float, texts: pa.Array, seeds: pa.Array) -> pa.Array:
     pre_tokens = PreTokens.of(model, texts)
     lattice = Lattice.of(model, pre_tokens.distinct)
-    ids = _sample_backward(pre_tokens, lattice, _filter_forward(model, lattice, alpha), seeds)
+    text_offsets, offsets, walk = pre_tokens.text_offsets, pre_tokens.offsets, model.walker()
+    by_text = seeds.to_numpy().view(np.uint64) - STEP * text_offsets[:-1].view(np.uint64)
+    streams = np.repeat(by_text, np.diff(pre_tokens.first_of_text))
+    terminals = lattice.terminals[pre_tokens.index]
+
+    chance = _filter_forward(model, lattice, alpha)
+    piece_ending_at = _sample_backward(lattice, chance, terminals, offsets, streams)
+    for run in np.flatnonzero(terminals == 0):
+        ends = np.arange(offsets[run], offsets[run + 1]) + 1
+        endings = list(walk(pre_tokens.distinct[pre_tokens.index[run]].as_py()))
+        piece_ending_at[ends] = _sample_along(endings, alpha, _draws(streams[run], ends))
+
+    ends = np.flatnonzero(piece_ending_at >= 0)
+    ids = list_array(piece_ending_at[ends], np.diff(np.searchsorted(ends, text_offsets, "right")))
     ids = pc.if_else(texts.is_valid(), ids, None)
     lossless = pc.equal(_decode(model, ids), texts.cast(pa.binary())).fill_null(True)
     return pa.StructArray.from_arrays([ids, lossless], ["piece_ids", "lossless"])
@@ -84,16 +102,22 @@ def _filter_forward(model: PieceModel, lattice: Lattice, alpha: float) -> np.nda
     return chance
 
 
+def _draws(streams: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return uniform(mix(streams + STEP * ends.view(np.uint64)))
+
+
 def _sample_backward(
-    pre_tokens: PreTokens, lattice: Lattice, chance: np.ndarray, seeds: pa.Array
-) -> pa.Array:
-    text_offsets = pre_tokens.text_offsets
-    streams = seeds.to_numpy().view(np.uint64) - STEP * text_offsets[:-1].view(np.uint64)
-    stream = np.repeat(streams, np.diff(pre_tokens.first_of_text))
-    node, end = lattice.terminals[pre_tokens.index], pre_tokens.offsets[1:]
-    piece_ending_at = np.full(text_offsets[-1] + 1, -1, np.int32)
+    lattice: Lattice,
+    chance: np.ndarray,
+    terminals: np.ndarray,
+    offsets: np.ndarray,
+    streams: np.ndarray,
+) -> np.ndarray:
+    """The piece that ends at each offset, or -1, for all occurrences that are in the trie."""
+    node, end, stream = (column[terminals > 0] for column in (terminals, offsets[1:], streams))
+    piece_ending_at = np.full(offsets[-1] + 1, -1, np.int32)
     while len(node):
-        draw = uniform(mix(stream + STEP * end.view(np.uint64)))
+        draw = _draws(stream, end)
         edge = lattice.first_edge[node]
         passing = np.flatnonzero(chance[edge] < draw)
         while len(passing):
@@ -104,8 +128,28 @@ def _sample_backward(
         goes_on = np.flatnonzero(node)
         end = end[goes_on] - lattice.edge_length[edge[goes_on]]
         node, stream = node[goes_on], stream[goes_on]
-    ends = np.flatnonzero(piece_ending_at >= 0)
-    return list_array(piece_ending_at[ends], np.diff(np.searchsorted(ends, text_offsets, "right")))
+    return piece_ending_at
+
+
+def _sample_along(run: list[Endings], alpha: float, draws: np.ndarray) -> np.ndarray:
+    """Filter and sample one long run: the piece that ends with each of its bytes, or -1."""
+    forward = array("d", [0.0])
+
+    def ways_to(end: int) -> tuple[float, list[float]]:
+        scores = [forward[end - length] + alpha * score for length, score, _ in run[end - 1]]
+        peak = max(scores)
+        return peak, list(accumulate([math.exp(score - peak) for score in scores]))
+
+    for end in range(1, len(run) + 1):
+        peak, running = ways_to(end)
+        forward.append(peak + math.log(running[-1]))
+    pieces, end = np.full(len(run), -1, np.int32), len(run)
+    while end:
+        _, running = ways_to(end)
+        length, _, piece = run[end - 1][bisect_left(running, draws[end - 1] * running[-1])]
+        pieces[end - 1] = piece
+        end -= length
+    return pieces
 
 
 def _decode(model: PieceModel, ids: pa.Array) -> pa.Array:

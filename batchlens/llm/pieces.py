@@ -7,18 +7,18 @@ SentencePiece, a space is put before each non-empty text.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cache
+from itertools import accumulate, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 
-from batchlens.llm.arrays import binary_array, offsets_of, string_bytes, unroll
+from batchlens.llm.arrays import binary_array, offsets_of, string_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -28,8 +28,12 @@ SPACE_MARK = "▁"
 # So low a score that a byte stands alone only where no piece can cover it.
 BYTE_SCORE = -1000.0
 
-# A longer run of joinable bytes, such as one letter repeated without end, is several pre-tokens.
-PRE_TOKEN_BYTES = 4096
+# The trie is worked on a level at a time, which pays only while many pre-tokens reach that level.
+# A longer pre-token, such as one letter repeated without end, is walked alone, to the same result.
+TRIE_DEPTH = 256
+
+# The length, score and id of each piece that ends at some byte.
+Endings = list[tuple[int, float, int]]
 
 
 @dataclass(frozen=True)
@@ -54,6 +58,10 @@ class PieceModel:
         A BPE model holds merge ranks instead of log-probabilities. Merges come in order of
         frequency, so its pieces get the probabilities that Zipf's law gives their ranks.
         """
+        import sentencepiece
+
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"name a model file, or set TOKENIZER_DIR to where {DEFAULT_MODEL} is")
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         model = sentencepiece.SentencePieceProcessor(model_proto=file.read_bytes())
         ids = range(model.get_piece_size())
@@ -102,12 +110,25 @@ class PieceModel:
             reached[stuck] = self.advance(self.shorter[states[stuck]], next_bytes[stuck])
         return reached
 
+    def walker(self) -> Callable[[bytes], Iterator[Endings]]:
+        """A function that gives, byte by byte, the pieces that end there, the longest first."""
+
+        @cache
+        def step(state: int, byte: int) -> int:
+            return int(self.advance(np.array([state]), np.array([byte]))[0])
+
+        @cache
+        def endings(state: int) -> Endings:
+            ids = self.endings[state].as_py()
+            return [(len(self.pieces[i].as_py()), float(self.scores[i]), i) for i in ids]
+
+        return lambda run: map(endings, islice(accumulate(run, step, initial=0), 1, None))
+
 
 @dataclass(frozen=True)
 class PreTokens:
     """Texts cut between any two bytes that no piece holds side by side, which loses no choice.
 
-    Only a run of over ``PRE_TOKEN_BYTES`` is also cut between characters that a piece could span.
     ``offsets`` lie between the occurrences and ``text_offsets`` between the texts, in bytes.
     """
 
@@ -124,7 +145,6 @@ class PreTokens:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~model.joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[text_offsets] = True
-        is_cut[_cuts_in_long_runs(data, np.flatnonzero(is_cut))] = True
         offsets = np.flatnonzero(is_cut)
         encoded = binary_array(data, offsets).dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets, text_offsets)
@@ -141,7 +161,8 @@ class Lattice:
 
     Node 0 is the root, and nodes are numbered by depth. A node's edges lie between its
     ``first_edge`` and the next node's; each names its piece and the ancestor where that begins.
-    Whatever is computed for a node serves all pre-tokens with that prefix.
+    Whatever is computed for a node serves all pre-tokens with that prefix. One that is too long for
+    the trie has the root as its terminal.
     """
 
     terminals: np.ndarray
@@ -157,7 +178,8 @@ class Lattice:
         node_before, terminals = np.zeros(len(data), np.int64), np.zeros(len(pre_tokens), np.int64)
         level_starts, states, last_bytes = [0, 1], [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
         # All pre-tokens are inserted together, a byte at a time.
-        token, at, parent = np.arange(len(pre_tokens)), offsets[:-1], terminals.copy()
+        token = np.flatnonzero(np.diff(offsets) <= TRIE_DEPTH)
+        at, parent = offsets[token], terminals[token]
         while len(token):
             node_before[at] = level_starts[-2] + parent
             child, steps = pd.factorize(parent << 8 | data[at])
@@ -185,13 +207,3 @@ class Lattice:
             first = self.first_edge[low : high + 1]
             edges = slice(first[0], first[-1])
             yield slice(low, high), edges, first[:-1] - edges.start, np.diff(first)
-
-
-def _cuts_in_long_runs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    lengths = np.diff(offsets)
-    long = np.flatnonzero(lengths > PRE_TOKEN_BYTES)
-    run, part = unroll((lengths[long] - 1) // PRE_TOKEN_BYTES)
-    cuts = offsets[long[run]] + (part + 1) * PRE_TOKEN_BYTES
-    while (inside_character := data[cuts] >> 6 == 2).any():
-        cuts -= inside_character
-    return cuts

@@ -7,18 +7,25 @@ No rows are shuffled, and no piece ids are written out.
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from batchlens.llm.arrays import offsets_of, text_function
-from batchlens.llm.pieces import Lattice, PieceModel, PreTokens
+from batchlens.llm.pieces import Endings, Lattice, PieceModel, PreTokens
 
 
 def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Every row with ``n_tokens``, which replaces any such column; 0 for a null or empty text."""
+    """Every row with ``n_tokens``, which replaces any such column; 0 for a null or empty text.
+
+    The count is exact however long the text or any run in it. Repeated rows are each counted, other
+    columns are kept, and an empty table stays empty.
+    """
     return docs.withColumn("n_tokens", token_count("text", model))
 
 
@@ -29,7 +36,10 @@ def token_count(text: Column | str, model: PieceModel) -> Column:
 
 def _count(model: PieceModel, texts: pa.Array) -> pa.Array:
     pre_tokens = PreTokens.of(model, texts)
-    counts = _terminal_counts(model, Lattice.of(model, pre_tokens.distinct))
+    lattice, walk = Lattice.of(model, pre_tokens.distinct), model.walker()
+    counts, reach = _terminal_counts(model, lattice), pc.max(pc.binary_length(model.pieces)).as_py()
+    for run in np.flatnonzero(lattice.terminals == 0):
+        counts[run] = _count_along(walk(pre_tokens.distinct[run].as_py()), reach)
     return pa.array(np.diff(offsets_of(counts[pre_tokens.index])[pre_tokens.first_of_text]))
 
 
@@ -43,3 +53,12 @@ def _terminal_counts(model: PieceModel, lattice: Lattice) -> np.ndarray:
         lengths = np.where(is_best, pieces[starts] + 1, lattice.nodes)
         pieces[nodes] = np.minimum.reduceat(lengths, firsts)
     return pieces[lattice.terminals]
+
+
+def _count_along(run: Iterable[Endings], reach: int) -> int:
+    """Carry the least cost and its count through a run, keeping only what a piece can reach."""
+    behind = deque([(0.0, 0)], reach)
+    for endings in run:
+        cost, pieces = min([(behind[-n][0] - score, behind[-n][1]) for n, score, _ in endings])
+        behind.append((cost, pieces + 1))
+    return behind[-1][1]

@@ -61,13 +61,36 @@ def test_counts_equal_those_of_another_unigram_tokenizer(spark, model):
     assert rows(counted) == sorted(2 * list(enumerate(expected)))
 
 
-def test_an_endless_run_is_counted_and_encoded_whole(spark, model):
-    docs = documents(spark, ["x" * 10**6, "é" + "—" * 10**5])
-    result = encode(count_tokens(docs, model), model).select("n_tokens", "lossless", "piece_ids")
-    dashes, letters = rows(result)
-    # The longest piece of that letter holds it three times.
-    assert dashes[1] and letters[1] and letters[0] == pytest.approx(10**6 / 3, rel=0.01)
-    assert model.scores[dashes[2]].min() > BYTE_SCORE
+def plain_viterbi(model, text):
+    data = f" {text}".encode()
+    pieces = {p: s for p, s in zip(model.pieces.to_pylist(), model.scores.tolist()) if p in data[:99]}
+    lengths, best = {*map(len, pieces)} - {0}, [(0.0, 0)]
+    for end in range(1, len(data) + 1):
+        found = (data[end - n : end] for n in lengths if n <= end)
+        ways = ((best[end - len(piece)], pieces[piece]) for piece in found if piece in pieces)
+        best.append(min((cost - score, count + 1) for (cost, count), score in ways))
+    return best[-1][1]
+
+
+def test_an_endless_run_is_counted_exactly_and_encoded_whole(spark, model):
+    texts = ["x" * 10**6, "é" + "—" * 10**5, "=" * 30_000, "x" * 30_000]
+    result = encode(count_tokens(documents(spark, texts), model), model)
+    found = rows(result.select("doc_id", "n_tokens", "lossless", "piece_ids"))
+    assert [row[1:3] for row in found] == [(plain_viterbi(model, text), True) for text in texts]
+    assert model.scores[found[1][3]].min() > BYTE_SCORE
+
+
+def test_pre_tokens_walked_alone_give_what_the_trie_gives(spark, model, monkeypatch):
+    docs = documents(spark, [*ODD_TEXTS, *map(prose, range(30)), "ab" * 100, " " * 200] * 2)
+    in_the_trie = rows(encode(count_tokens(docs, model), model))
+    monkeypatch.setattr("batchlens.llm.pieces.TRIE_DEPTH", 3)
+    assert rows(encode(count_tokens(docs, model), model)) == in_the_trie
+
+
+def test_a_model_must_be_named(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        PieceModel.load()
 
 
 def test_segmentations_are_drawn_with_their_exact_probabilities(spark, toy):
