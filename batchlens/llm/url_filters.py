@@ -4,6 +4,7 @@ The tree grows one path segment at a time, for all hosts at once. Numbers, long
 segments that few URLs have become the wildcard ``*``. Sibling branches whose labels are
 statistically alike are merged, so that their subtrees pool their labels. A template's *purity* is
 its share of blocked labels, smoothed towards its parent's, and a pure enough template is rejected.
+The parent never counts for more labels than the template has itself, so one without any is allowed.
 
 Every step is a grouping or a join of counted rows, so a host with most of the URLs is no burden.
 """
@@ -52,7 +53,7 @@ class TreeSettings:
     # further than so many standard errors from the band's share.
     bands: int = 5
     standard_errors: float = 2.0
-    # How many labels the parent's purity is worth, and from what purity a template is rejected.
+    # The most labels that the parent's purity is worth, and the purity that rejects a template.
     smoothing: float = 4.0
     reject_purity: float = 0.8
     # What lies deeper than this many segments is read as one last segment.
@@ -72,8 +73,8 @@ def filter_urls(
     for a good one and otherwise null; where it is null, a rule's verdict is the label.
 
     The host follows the first ``://``, with A-Z in lower case. A URL that is null or lacks ``://``
-    has an empty host and path. A host without labels is allowed. Repeated rows each count and are
-    each judged, and other columns are ignored.
+    has an empty host and path. A template without labels is allowed. Repeated rows each count and
+    are each judged, other columns are ignored, and an empty table gives no rows.
     """
     parts = [F.coalesce(F.regexp_extract("url", _AFTER_SCHEME, i), F.lit("")) for i in (1, 2)]
     parsed = pages.select(
@@ -116,26 +117,33 @@ def _grow_tree(shapes: DataFrame, settings: TreeSettings) -> Snapshot:
     segments = F.array_remove(F.split("shape", "/", settings.depth + 1), "")
     paths = materialize(shapes.withColumn("segments", segments), depth=F.max(F.size("segments")))
     # A host starts out clean, so that only its own labels can condemn it.
-    hosts = paths.frame.groupBy("host").agg(*_sums()).withColumn("purity", F.lit(0.0))
-    roots = hosts.select("host", F.col("urls").alias("load"), _purity(settings).alias("purity"))
-    placed = lookup(paths.frame, materialize(roots), ["host"], load="load").drop("load")
-    placed = placed.withColumn("template", F.col("host"))
+    unknown = F.expr("struct(0D AS purity, 0L AS labelled)")
+    placed = _judge(paths.frame.withColumns({"template": F.col("host"), "node": unknown}), settings)
     for depth in range(paths.metrics["depth"] or 0):
         level = materialize(placed.withColumn("segment", F.get("segments", depth))).frame
         children = _children(level.where("segment IS NOT NULL"), settings)
         placed = lookup(level, children, ["template", "segment"], "left", load="load")
         placed = placed.withColumns(
-            {name: F.coalesce(f"child_{name}", name) for name in ("template", "purity")}
-        ).drop("child_template", "child_purity", "load")
-    return materialize(placed.select("host", "shape", "urls", "template", "purity"))
+            {name: F.coalesce(f"child_{name}", name) for name in ("template", "node")}
+        ).drop("child_template", "child_node", "load")
+    # Paths that end at a template are a branch of their own, beside those that go on below it.
+    ends = _judge(materialize(placed).frame, settings)
+    return materialize(ends.select("host", "shape", "urls", "template", "node.purity"))
+
+
+def _judge(paths: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Replace each path's ``node`` by a child that holds the paths of its ``template``."""
+    branches = paths.groupBy("template", "node").agg(*_sums())
+    nodes = branches.select("template", F.col("urls").alias("load"), _child(settings).alias("node"))
+    return lookup(paths.drop("node"), materialize(nodes), ["template"], load="load").drop("load")
 
 
 def _children(paths: DataFrame, settings: TreeSettings) -> Snapshot:
-    """For each ``template`` and next ``segment``, the ``child_template`` and ``child_purity``."""
+    """For each ``template`` and next ``segment``, the ``child_template`` and ``child_node``."""
     share = F.try_divide("blocked", "labelled")
     is_variable = (F.col("urls") < settings.least_urls) | (F.col("segment") == "*")
     band = F.when(~is_variable, F.floor(share * (settings.bands - 1) + 0.5))
-    branches = paths.groupBy("template", "purity", "segment").agg(*_sums())
+    branches = paths.groupBy("template", "node", "segment").agg(*_sums())
     branches = materialize(branches.withColumn("band", band)).frame
 
     pools = branches.where("band IS NOT NULL").groupBy("template", "band").agg(
@@ -151,9 +159,9 @@ def _children(paths: DataFrame, settings: TreeSettings) -> Snapshot:
     name = F.when(is_variable, "*").when(is_alike, F.col("merged")).otherwise(F.col("segment"))
     named = pooled.withColumn("child_template", F.concat_ws("/", "template", name))
 
-    nodes = named.groupBy("child_template", "purity").agg(*_sums())
+    nodes = named.groupBy("child_template", "node").agg(*_sums())
     purities = nodes.select(
-        "child_template", F.col("urls").alias("load"), _purity(settings).alias("child_purity")
+        "child_template", F.col("urls").alias("load"), _child(settings).alias("child_node")
     )
     edges = named.select("template", "segment", "child_template", "urls")
     joined = lookup(edges, materialize(purities), ["child_template"], load="load")
@@ -164,7 +172,10 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _COUNTS]
 
 
-def _purity(settings: TreeSettings) -> Column:
-    """A node's blocked share, drawn towards the ``purity`` of its parent."""
-    prior = settings.smoothing
-    return (F.col("blocked") + prior * F.col("purity")) / (F.col("labelled") + prior)
+def _child(settings: TreeSettings) -> Column:
+    """``(purity, labelled)`` of a branch below ``node``. The same labels do not count twice."""
+    prior, labelled, inherited = settings.smoothing, F.col("labelled"), F.col("node.purity")
+    borrowed = F.least(labelled, F.lit(prior)) * inherited
+    smoothed = F.coalesce(F.try_divide(F.col("blocked") + borrowed, labelled + prior), F.lit(0.0))
+    purity = F.when(labelled == F.col("node.labelled"), inherited).otherwise(smoothed)
+    return F.struct(purity.alias("purity"), labelled)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,5 +76,64 @@ def test_templates_carry_labels_to_unlabelled_urls(spark, request, large):
     assert [row[1:] for row in found[: len(expected)]] == list(expected.values())
 
 
+def test_a_blocked_branch_does_not_condemn_its_unlabelled_siblings(spark):
+    urls = [f"http://shop.com/de/{i}" for i in range(20)]
+    urls += [*(f"http://shop.com/en/{i}" for i in range(1000)), "http://shop.com/"]
+    judged = filter_urls(pages(spark, [(url, None) for url in urls]), URL_RULES)
+    assert rows(judged.groupBy("rule", "verdict").count()) == [
+        (None, "allow", 1001),
+        ("com/de/", "block", 20),
+    ]
+
+
+def grouped(paths, key):
+    groups = defaultdict(list)
+    for path in paths:
+        groups[key(path)].append(path)
+    return groups
+
+
+def plain_tree(paths, template, parent=(0.0, 0)):
+    """``(id, template, purity)`` for ``(id, segments, label)``, one branch after another."""
+
+    def labels(some):
+        return [label for _, _, label in some if label is not None]
+
+    def share(some):
+        return sum(labels(some)) / len(labels(some))
+
+    def child(some, purity, labelled):
+        n = len(labels(some))
+        return purity if n == labelled else (sum(labels(some)) + min(n, 4) * purity) / (n + 4), n
+
+    node, branches = child(paths, *parent), grouped(paths, lambda path: "".join(path[1][:1]))
+    ending = branches.pop("", [])
+    yield from ((i, template, pytest.approx(child(ending, *node)[0])) for i, _, _ in ending)
+    names = {segment: segment if len(below) >= 5 else "*" for segment, below in branches.items()}
+    judged = [segment for segment in branches if names[segment] != "*" and labels(branches[segment])]
+    for band in grouped(judged, lambda s: math.floor(4 * share(branches[s]) + 0.5)).values():
+        pooled = share([path for segment in band for path in branches[segment]])
+        for segment in band if len(band) > 1 else []:
+            error = math.sqrt(pooled * (1 - pooled) / len(labels(branches[segment])))
+            if abs(share(branches[segment]) - pooled) <= 2 * error:
+                names[segment] = f"{{{min(band)}..{max(band)}}}"
+    for name, below in grouped((p for p in paths if p[1]), lambda p: names[p[1][0]]).items():
+        yield from plain_tree([(i, s[1:], bad) for i, s, bad in below], f"{template}/{name}", node)
+
+
+def test_templates_and_purities_equal_a_plain_tree(spark):
+    draw, badness = random.Random(0), {"g": 0.0, "h": 0.1, "k": 0.5, "m": 0.9, "n": 1.0, "z": None}
+    paths = []
+    for i in range(900):
+        segments = draw.choices(list(badness), k=draw.randrange(4))
+        chance = badness[segments[0]] if segments and draw.random() < 0.6 else None
+        paths.append((i, segments, None if chance is None else draw.random() < chance))
+    table = pages(spark, [(f"http://h{i % 2}/{'/'.join(s)}", bad) for i, s, bad in paths])
+    judged = filter_urls(table, label=F.col("is_bad"))
+    expected = [row for host in (0, 1) for row in plain_tree(paths[host::2], f"h{host}")]
+    assert rows(judged.select("page_id", "template", "purity")) == sorted(expected)
+    assert judged.where("verdict = 'block'").count() > 100
+
+
 def test_no_pages(spark):
     assert rows(filter_urls(pages(spark, []))) == []
