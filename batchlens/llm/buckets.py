@@ -37,15 +37,18 @@ def shared_members(members: DataFrame, **aggregates: Column) -> Snapshot:
 
 
 def compare_across_groups(
-    members: DataFrame, details: DataFrame, compare: Comparison, schema: str
+    members: DataFrame, details: DataFrame, compare: Comparison, schema: str, bulk: str = "1"
 ) -> DataFrame:
     """Offer ``compare`` every pair that shares a bucket but not a ``group``, once per bucket.
 
     It gets two sets of rows, with the columns of their node's ``details``, and a matrix that marks
     those pairs. A bucket's largest group is never set against itself, so a bucket costs its strays
     times its members, and nothing if it has no strays. ``members`` is read twice.
+
+    ``bulk`` is SQL for how many rows of a tile a member takes up, if its details are large.
     """
-    groups = members.groupBy("bucket", "group").count()
+    places = F.expr(f"sum(least({bulk}, {TILE_ROWS})) AS count")
+    groups = members.groupBy("bucket", "group").agg(places)
     buckets = groups.groupBy("bucket").agg(
         F.expr("max(struct(count, group)).group AS main"),
         F.expr("sum(count) AS total"),
@@ -65,6 +68,18 @@ def compare_across_groups(
     return tiles.sortWithinPartitions(*_TILE).mapInArrow(compare_tiles, schema)
 
 
+def connect(linked: np.ndarray) -> np.ndarray:
+    """For the rows and then the columns of a matrix of links, the first one that links reach."""
+    rows, columns = np.nonzero(linked)
+    columns += len(linked)
+    roots = np.arange(sum(linked.shape))
+    while not np.array_equal(ours := roots[rows], theirs := roots[columns]):
+        np.minimum.at(roots, np.maximum(ours, theirs), np.minimum(ours, theirs))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+    return roots
+
+
 def _place_in_tiles(members: DataFrame) -> DataFrame:
     """Cut a large bucket into slices, strays first; a tile pairs a stray slice with any slice."""
     is_main = f"total > {TILE_ROWS} AND group = main"
@@ -103,8 +118,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Rows]]:
 
 def _sides(tile: Rows) -> tuple[Rows, Rows, np.ndarray]:
     if tile["down"][0] == tile["across"][0]:
-        group, node = tile["group"], tile["node"]
-        return tile, tile, (group[:, None] != group) & (node[:, None] < node)
+        return tile, tile, tile["group"][:, None] < tile["group"]
     is_left = tile["slice"] == tile["down"]
     left, right = _take(tile, is_left), _take(tile, ~is_left)
     return left, right, left["group"][:, None] != right["group"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from batchlens.llm.arrays import binary_array, mix, offsets_of, unroll
+from batchlens.llm.arrays import binary_array, offsets_of
 from batchlens.llm.buckets import Rows
 from batchlens.llm.words import Bags
 
@@ -24,11 +24,9 @@ def parity_sketches(bags: Bags) -> pa.Array:
     wanted = np.maximum(BITS_PER_ELEMENT * bags.sizes, LEAST_BITS)
     bits = 1 << np.frexp(wanted - 1)[1].astype(np.int64)
     starts = offsets_of(bits)
-    element, copy = unroll(bags.weights)
-    owners = bags.owners[element]
-    hashes = mix(mix(bags.elements)[element] + copy.view(np.uint64)).view(np.int64)
+    owners = np.repeat(bags.owners, bags.weights)
     flips = np.zeros(starts[-1], np.uint8)
-    np.add.at(flips, starts[owners] + (hashes & bits[owners] - 1), np.uint8(1))
+    np.add.at(flips, starts[owners] + (bags.units & bits[owners] - 1), np.uint8(1))
     return binary_array(np.packbits(flips & 1), starts // 8).cast(pa.binary())
 
 

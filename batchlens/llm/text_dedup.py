@@ -3,9 +3,10 @@
 Exact copies are folded first. The rest meet in buckets, one per band of their BagMinHash signature,
 and a link counts only once the overlap of the two bags has been worked out from the texts.
 
-Classes need far fewer links than there are similar pairs, so links are sought in three passes, each
-only between texts that are still in different classes: with the leader of a text's buckets, with
-its closest bucket mate, and last with every bucket mate that a bound cannot rule out.
+Classes need far fewer links than there are similar pairs, so each text is first checked against the
+leader of its buckets. Bucket mates that are then still in different classes meet in tiles, where
+small sketches tell which of them could link at all. Only those send their bags, once per tile, and
+a tile returns just enough links to connect what it found. No table of pairs is ever made.
 """
 
 from __future__ import annotations
@@ -19,22 +20,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.arrays import list_array, mix, text_function
+from batchlens.llm.arrays import binary_array, list_array, mix, offsets_of, text_function
 from batchlens.llm.bag_minhash import signatures
-from batchlens.llm.buckets import Rows, compare_across_groups, shared_members
+from batchlens.llm.buckets import Rows, compare_across_groups, connect, shared_members
+from batchlens.llm.overlaps import overlaps
 from batchlens.llm.parity import parity_sketches, similarity_bounds
 from batchlens.llm.words import Bags, Words
 from batchlens.operators.graph.contraction import connected_components, name_groups
 from batchlens.operators.joins import lookup
-from batchlens.operators.projection import both_ways
-from batchlens.session import task_count
 from batchlens.sources.scratch import Snapshot, keep_only, materialize
 
-# How many pairs of texts are worth a task of their own.
-PAIRS_PER_TASK = 2_000
+# A bag takes up one row of a tile for every so many shingles, which bounds the bytes of a tile.
+SHINGLES_PER_ROW = 512
 
 _SKETCH = "struct<size: bigint, buckets: array<bigint>, parity: binary>"
-_PAIRS = "node bigint, other bigint, bound double"
 
 
 @dataclass(frozen=True)
@@ -64,6 +63,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Only ``doc_id`` and ``text`` are read. A text shorter than a shingle is one shingle, a text
     without words links only with its exact copies, and a null text with nothing. Rows without an id
     are left out. Rows that share an id are one document, whose text is that with the least digest.
+    Long texts are compared whole, and an empty table gives no rows.
     """
     text = F.make_valid_utf8("text").alias("text")
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", text, _digest().alias("digest"))
@@ -93,10 +93,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, for each class of :func:`near_duplicate_classes`."""
-    kept = near_duplicate_classes(docs, similarity).where("kept")
-    first = F.min_by(F.struct(docs["*"]), F.struct(F.isnull("text"), _digest()))
-    rows = docs.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(first.alias("first"))
-    return rows.select("first.*")
+    copies = near_duplicate_classes(docs, similarity).where("NOT kept").select("doc_id", "kept")
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    special = materialize(copies.join(repeated, "doc_id", "full"), repeated=F.count("count"))
+    order = F.struct(F.isnull("text"), _digest()).alias("order")
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct(docs["*"]).alias("row"), order)
+    kept = lookup(rows.drop("order"), special, ["doc_id"], "left_anti", load="nvl(count, 1)")
+    if special.metrics["repeated"]:
+        several = lookup(rows, special.where("kept IS NULL"), ["doc_id"], "left_semi", load="count")
+        kept = kept.union(several.groupBy("doc_id").agg(F.min_by("row", "order")))
+    return kept.select("row.*")
 
 
 def _digest() -> Column:
@@ -114,67 +120,59 @@ def _link(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFram
     sketches = materialize(nodes.drop("buckets").join(members, "node", "left_semi"))
     key = ["node", "digest"]
     candidates = docs.withColumnRenamed("doc_id", "node")
-    texts = materialize(
-        lookup(candidates, sketches.select(*key), key, load=1).dropDuplicates(key).drop("digest")
+    texts = lookup(candidates, sketches.select(*key), key, load=1).dropDuplicates(key)
+    bag = text_function(partial(_bag, similarity), "binary")("text").alias("bag")
+    bags = materialize(texts.select("node", bag)).frame
+    merge = partial(_merge_similar, bags=bags, threshold=similarity.threshold)
+
+    def labelled(rows: DataFrame, labels: Snapshot) -> DataFrame:
+        return lookup(rows, labels, ["node"], load=similarity.bands)
+
+    labels = materialize(sketches.frame.selectExpr("node", "size", "node AS label"))
+    labels = merge(labels, labelled(_beside_leaders(members), labels))
+    hopeful = compare_across_groups(
+        labelled(members, labels.rename(label="group")),
+        sketches.frame.select("node", "size", "parity"),
+        partial(_plausible_members, similarity.threshold),
+        "bucket bigint, node bigint, group bigint, size bigint",
     )
-    merge = partial(_merge_similar, texts=texts, similarity=similarity)
+    return merge(labels, hopeful.distinct()).frame.drop("size")
 
-    def plausible(among: Snapshot, closest_only: bool) -> DataFrame:
-        grouped = lookup(members, among.rename(label="group"), ["node"], load=similarity.bands)
-        details = sketches.frame.select("node", "size", "parity")
-        compare = partial(_plausible_pairs, similarity.threshold, closest_only)
-        return compare_across_groups(grouped, details, compare, _PAIRS)
 
-    led = members.where("node <> leader").groupBy("node", F.col("leader").alias("other"))
-    labels = materialize(sketches.frame.selectExpr("node", "node AS label"))
-    labels = merge(labels, _best_pairs(led.agg(F.count("*").alias("bound"))))
-    closest = materialize(_best_pairs(both_ways(plausible(labels, True), "node", "other")))
-    if not closest.rows:
-        return labels.frame
-    labels = merge(labels, closest.frame)
-    # A text that had no plausible mate in the second pass can have none in the third.
-    hopeful = materialize(lookup(labels.frame, closest, ["node"], "left_semi", load=1))
-    return merge(labels, plausible(hopeful, False)).frame
-
-
-def _best_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("node").agg(F.expr("max(struct(bound, other)).other AS other"))
+def _beside_leaders(members: DataFrame) -> DataFrame:
+    """A bucket for each leader, in which the texts that it leads most often are one ``group``."""
+    votes = members.where("node <> leader").groupBy("node", "leader").count()
+    followers = votes.groupBy("node").agg(F.expr("max(struct(count, leader)).leader AS bucket"))
+    both = F.posexplode(F.array("bucket", "node")).alias("group", "node")
+    return followers.select("bucket", both).distinct()
 
 
 def _merge_similar(
-    labels: Snapshot, pairs: DataFrame, texts: Snapshot, similarity: Similarity
+    labels: Snapshot, members: DataFrame, bags: DataFrame, threshold: float
 ) -> Snapshot:
-    """Verify ``(node, other)`` pairs on their texts, and unite the classes of those that hold."""
-    ordered = pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    stored = materialize(ordered.distinct())
+    """Verify bucket mates of different groups on their bags, and unite the classes that link."""
+    stored = materialize(members)
     if not stored.rows:
         return labels
-    ends = stored.frame.selectExpr("struct(node, other) pair", "explode(array(node, other)) node")
-    uses = materialize(ends.groupBy("node").count().join(labels.frame, "node"))
-    needed = materialize(lookup(texts.frame, uses, ["node"], load=1))
-    jaccard = text_function(partial(_weighted_jaccard, similarity), "double")
     links = materialize(
-        lookup(ends, needed, ["node"], load="count")
-        .repartition(task_count(pairs.sparkSession, stored.rows / PAIRS_PER_TASK), "pair")
-        .groupBy("pair")
-        .agg(F.collect_list(F.struct("label", "text")).alias("ends"))
-        .where(jaccard(F.expr("ends[0].text"), F.expr("ends[1].text")) >= similarity.threshold)
-        .selectExpr("ends[0].label AS src", "ends[1].label AS dst")
+        compare_across_groups(
+            stored.frame,
+            lookup(bags, labels, ["node"], load=1),
+            partial(_spanning_links, threshold),
+            "src bigint, dst bigint",
+            bulk=f"ceil(size / {SHINGLES_PER_ROW})",
+        ).distinct()
     )
-    needed.discard()
     if not links.rows:
         return labels
     merged = connected_components(links.frame).rename(node="label", label="merged")
     relabelled = lookup(labels.frame, merged, ["label"], "left")
-    return materialize(relabelled.selectExpr("node", "coalesce(merged, label) AS label"))
+    return materialize(relabelled.selectExpr("node", "size", "coalesce(merged, label) AS label"))
 
 
-def _weighted_jaccard(similarity: Similarity, texts: pa.Array, others: pa.Array) -> pa.Array:
-    ours, theirs = similarity.bags(texts), similarity.bags(others)
-    _, here, there = np.intersect1d(ours.keys, theirs.keys, assume_unique=True, return_indices=True)
-    least = np.minimum(ours.weights[here], theirs.weights[there])
-    overlap = np.bincount(ours.owners[here], least, ours.texts)
-    return pa.array(overlap / np.maximum(ours.sizes + theirs.sizes - overlap, 1))
+def _bag(similarity: Similarity, texts: pa.Array) -> pa.Array:
+    bags = similarity.bags(texts)
+    return binary_array(bags.units.view(np.uint8), 8 * offsets_of(bags.sizes)).cast(pa.binary())
 
 
 def _sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
@@ -187,20 +185,26 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["size", "buckets", "parity"])
 
 
-def _plausible_pairs(
-    threshold: float, closest_only: bool, left: Rows, right: Rows, wanted: np.ndarray
-) -> Rows | None:
-    """The pairs of a tile whose sizes and parity sketches allow a similarity of ``threshold``."""
+def _plausible_members(threshold: float, left: Rows, right: Rows, wanted: np.ndarray) -> Rows | None:
+    """Those of a tile whose size and parity sketch allow ``threshold`` with some wanted mate."""
     ours, theirs = left["size"][:, None], right["size"]
     wanted = wanted & (np.minimum(ours, theirs) / np.maximum(ours, theirs) >= threshold)
-    bounds = similarity_bounds(left, right, wanted)
-    plausible = bounds >= threshold
+    plausible = similarity_bounds(left, right, wanted) >= threshold
     if not plausible.any():
         return None
-    if closest_only:
-        is_closest = np.zeros_like(plausible)
-        for axis in (0, 1):
-            np.put_along_axis(is_closest, bounds.argmax(axis, keepdims=True), True, axis)
-        plausible &= is_closest
-    rows, mates = np.nonzero(plausible)
-    return {"node": left["node"][rows], "other": right["node"][mates], "bound": bounds[plausible]}
+    rows, columns = plausible.any(axis=1), plausible.any(axis=0)
+    names = "bucket", "node", "group", "size"
+    return {name: np.append(left[name][rows], right[name][columns]) for name in names}
+
+
+def _spanning_links(threshold: float, left: Rows, right: Rows, wanted: np.ndarray) -> Rows | None:
+    """Links between labels that connect whatever the exact similarities of a tile connect."""
+    rows, columns = wanted.any(axis=1), wanted.any(axis=0)
+    if not rows.any():
+        return None
+    sides = left["bag"][rows], right["bag"][columns]
+    shared = overlaps(*([np.frombuffer(bag, np.int64) for bag in side] for side in sides))
+    linked = shared / (left["size"][rows, None] + right["size"][columns] - shared) >= threshold
+    labels = np.append(left["label"][rows], right["label"][columns])
+    roots = labels[connect(linked)]
+    return {"src": labels[labels != roots], "dst": roots[labels != roots]}

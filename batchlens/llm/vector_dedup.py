@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.arrays import as_matrix
-from batchlens.llm.buckets import Rows, compare_across_groups, shared_members
+from batchlens.llm.buckets import Rows, compare_across_groups, connect, shared_members
 from batchlens.llm.cap_filters import CapFilters
 from batchlens.llm.vectors import is_finite
 from batchlens.operators.graph.contraction import connected_components, name_groups
@@ -141,7 +141,7 @@ def _link_tile(threshold: float, left: Rows, right: Rows, wanted: np.ndarray) ->
         return None
     nodes = np.concatenate([left["node"], right["node"]])
     links = np.concatenate([linked @ right["copies"], left["copies"] @ linked])
-    roots = nodes[_connect(linked)]
+    roots = nodes[connect(linked)]
     return {"node": nodes[links > 0], "links": links[links > 0], "root": roots[links > 0]}
 
 
@@ -159,15 +159,3 @@ def _share_an_earlier_filter(left: Rows, right: Rows) -> np.ndarray:
             met |= holders.get(earlier, 0)
         rows.append(np.frombuffer(met.to_bytes(columns // 8 + 1, "little"), np.uint8))
     return np.unpackbits(np.stack(rows), axis=1, count=columns, bitorder="little").astype(bool)
-
-
-def _connect(linked: np.ndarray) -> np.ndarray:
-    """For the rows and then the columns of a matrix of links, the first one that links reach."""
-    rows, columns = np.nonzero(linked)
-    columns += len(linked)
-    roots = np.arange(sum(linked.shape))
-    while not np.array_equal(ours := roots[rows], theirs := roots[columns]):
-        np.minimum.at(roots, np.maximum(ours, theirs), np.minimum(ours, theirs))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-    return roots

@@ -37,6 +37,12 @@ class Bags(NamedTuple):
     def sizes(self) -> np.ndarray:
         return np.bincount(self.owners, self.weights, self.texts).astype(np.int64)
 
+    @property
+    def units(self) -> np.ndarray:
+        """A hash for each copy of each element, bag after bag. Bags overlap as these sets do."""
+        element, copy = unroll(self.weights)
+        return mix(mix(self.elements)[element] + copy.view(np.uint64)).view(np.int64)
+
 
 @dataclass(frozen=True)
 class Words:

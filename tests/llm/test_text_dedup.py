@@ -9,11 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from batchlens.llm import buckets
+from batchlens.llm import buckets, text_dedup
 from batchlens.llm.bag_minhash import signatures
+from batchlens.llm.overlaps import overlaps
 from batchlens.llm.parity import parity_sketches, similarity_bounds
 from batchlens.llm.text_dedup import drop_near_duplicates, near_duplicate_classes
 from batchlens.llm.words import Words
+from batchlens.sources.scratch import materialize
 from tests.helpers import frame, rows
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -94,6 +96,32 @@ def test_classes_equal_brute_force_when_copies_scatter_around_the_threshold(spar
     assert rows(near_duplicate_classes(documents(spark, texts).repartition(3))) == expected
 
 
+@pytest.mark.parametrize("shape", [(1, 1), (1, 300), (40, 70)])
+def test_overlaps_are_exact_for_rare_and_common_elements(monkeypatch, shape):
+    monkeypatch.setattr("batchlens.llm.overlaps._BATCH", 500)
+    draw = np.random.default_rng(0)
+    ours, theirs = ([np.unique(draw.zipf(1.2, 200)) for _ in range(n)] for n in shape)
+    expected = [[len(np.intersect1d(a, b)) for b in theirs] for a in ours]
+    assert overlaps(ours, theirs).tolist() == expected
+
+
+def test_pages_of_boilerplate_just_below_the_threshold_make_no_table_of_pairs(spark, monkeypatch):
+    written = []
+
+    def watched(table, **metrics):
+        written.append(materialize(table, **metrics))
+        return written[-1]
+
+    monkeypatch.setattr(text_dedup, "materialize", watched)
+    pages, boilerplate = 1500, prose(0, 227)
+    texts = [" ".join([boilerplate, *(f"p{i}w{k}" for k in range(28))]) for i in range(pages)]
+    texts.append(texts[700].replace("p700w27", "other"))
+    assert 0.79 < weighted_jaccard(bag(texts[0]), bag(texts[1])) < 0.8
+    classes = near_duplicate_classes(documents(spark, texts))
+    assert rows(classes.where("NOT kept")) == [(pages, 700, False)]
+    assert max(table.rows for table in written) <= text_dedup.Similarity().bands * len(texts)
+
+
 def test_odd_texts_on_the_paths_for_large_tables(spark, everything_is_large):
     long, chorus = prose(3, 60_000), "row row row your boat "
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, edited(long, 0, 50), "Two  Words", "two words"]
