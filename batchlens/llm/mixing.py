@@ -3,7 +3,8 @@
 Training runs from time 0 to time 1. The integral of a source's weight decides how many words it
 supplies, and the integral up to some time how many of those are due by then. A source's documents
 are laid end to end in a shuffled order, again and again; each copy is placed at the time when its
-middle word is due, and its position is the number of words then due from all sources.
+middle word is due, and its position is the number of words then due from all sources. Where the
+last lap has to stop, the documents on either side are combined to fit the target best.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ from batchlens.sources.scratch import Snapshot, materialize
 # How many documents of one source meet that source's row in one task.
 SLICE_ROWS = 100_000
 
+# How many documents on either side of the last lap's end are taken or left one by one.
+SINGLE_LOTS = 5
+
+_FILE_NUMBERS = r"/part-([0-9]+)[^/]*$", r"[.-]c([0-9]+)\.[^/-]*$"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -67,18 +73,18 @@ class Schedule:
 
 @dataclass(frozen=True)
 class Mix:
-    """``plan`` is ``(doc_id, source, size, source_size, target, taken, positions)``.
+    """``plan`` is ``(doc_id, source, digest, rows, size, source_size, target, taken, positions)``.
 
-    ``target`` is the number of words wanted of the source, ``taken`` what the document supplies,
-    and ``positions`` holds the training position of each of its copies.
+    It stands for so many equal ``rows``. ``target`` is the number of words wanted of the source,
+    ``taken`` what each of the rows supplies, and ``positions`` where in training its copies come.
     """
 
     plan: DataFrame
 
     def arrange(self, docs: DataFrame, position: str | None = None) -> DataFrame:
         """A row of ``docs`` per copy taken, range-sorted by position, which may get a column."""
-        copies = self.plan.select(_key().alias("key"), F.explode("positions").alias("position"))
-        rows = docs.select(_key().alias("key"), F.struct(docs["*"]).alias("row"))
+        copies = self.plan.select(_key(F.col("digest")), F.explode("positions").alias("position"))
+        rows = docs.select(_key(F.xxhash64("text")), F.struct(docs["*"]).alias("row"))
         placed = rows.join(_broadcast_if_small(materialize(copies)), "key")
         return _unpack(placed.orderBy("position", "key"), position, F.col("position"))
 
@@ -95,23 +101,27 @@ def mix_sources(
     Schedules are given by source, where a source without one supplies nothing, or as a list that is
     dealt in turn to the sources in order of code points, null last. No source is asked for more
     than ``max_epochs`` times its words; the others make up for that by weight. Documents are taken
-    whole, so a source meets its target to within half a document.
+    whole, however long, and those of a source equally often but for one lap.
 
-    A null or blank text has size 0 and is never taken. Rows that share both id and source, null or
-    not, are one document: their sizes add up and they are taken together. Other columns are
-    ignored.
+    A null or blank text has size 0 and is never taken. Rows that share id, source and text, null or
+    not, each count and are taken together. Other columns are ignored, and an empty table gives an
+    empty plan.
     """
     if not (0 <= budget < math.inf and 0 < max_epochs < math.inf and schedules):
         raise ValueError("there must be a schedule, a finite budget and a positive max_epochs")
     listed = list(schedules.values() if isinstance(schedules, Mapping) else schedules)
     words = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0))
-    sized = materialize(docs.groupBy("doc_id", "source").agg(F.sum(words).alias("size")))
-    shuffled = ["source", F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
-    laid_out = running_totals(sized.frame, shuffled, end=F.col("size"), row=F.lit(1)).frame
+    equal_rows = docs.groupBy("doc_id", "source", F.xxhash64("text").alias("digest"))
+    sized = equal_rows.agg(F.count("*").alias("rows"), F.sum(words).alias("words"))
+    shuffled = ["source", F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "digest"]
+    amounts = {"end": F.col("words"), "row": F.lit(1)}
+    laid_out = running_totals(materialize(sized).frame, shuffled, **amounts).frame
 
     totals = laid_out.groupBy("source").agg(
-        F.sum("size").alias("source_size"),
-        F.min(F.col("end") - F.col("size")).alias("source_start"),
+        F.sum("words").alias("source_size"),
+        F.min("row").alias("first_row"),
+        F.max("row").alias("last_row"),
+        F.min(F.col("end") - F.col("words")).alias("source_start"),
         F.expr(f"sequence(min(row) DIV {SLICE_ROWS}, max(row) DIV {SLICE_ROWS}) AS slices"),
     )
     sources = _number_schedules(materialize(totals).frame, schedules)
@@ -128,23 +138,25 @@ def mix_sources(
         **{f"due_{i}": words for i, words in enumerate(due)},
     )
     demands = [targets.metrics[f"due_{i}"] or 0.0 for i in range(len(listed))]
-    return Mix(_place_copies(_with_source(laid_out, targets), listed, demands))
+    return Mix(_place_copies(_with_last_lap(laid_out, targets), listed, demands))
 
 
 def number_stored_rows(rows: DataFrame, name: str) -> DataFrame:
     """Add each row's place, from 0, in the range-sorted Parquet table that it is read from.
 
-    Spark reads files in no fixed order, so this is how an arranged mix keeps its order. The place
-    is null if the rows are not read from one table.
+    Spark reads files in no fixed order, so this is how a mix that was stored without its positions
+    keeps its order. Files go by the numbers of the task that wrote them and of the file within that
+    task. Rows that are not read from one table are first stored in the order that they have.
     """
     try:
         origin = rows.metadataColumn("_metadata")
     except AnalysisException:
-        return rows.withColumn(name, F.lit(None).cast("bigint"))
+        return number_stored_rows(materialize(rows).frame, name)
     located = rows.select(F.struct(rows["*"]), origin["file_path"], origin["row_index"])
     located = located.toDF("row", "file", "index")
     files = materialize(located.groupBy("file").count()).frame
-    ends = running_totals(files, ["file"], end=F.col("count"))
+    numbers = (F.regexp_extract("file", part, 1).try_cast("bigint") for part in _FILE_NUMBERS)
+    ends = running_totals(files, [*numbers, "file"], end=F.col("count"))
     placed = located.join(_broadcast_if_small(ends), "file")
     return _unpack(placed, name, F.expr("end - count + index"))
 
@@ -184,13 +196,61 @@ def _with_source(laid_out: DataFrame, sources: Snapshot) -> DataFrame:
     return sliced.join(table.withColumn("slice", F.explode("slices")), ["key", "slice"])
 
 
+def _with_last_lap(laid_out: DataFrame, targets: Snapshot) -> DataFrame:
+    """Add the source's full ``laps``, and if a document is ``in_last_lap``, its ``last_end``."""
+    source = [*targets.frame.columns, "laps", "rest"]
+    laps = F.expr("coalesce(floor(try_divide(target, source_size)), 0)")
+    cuts = materialize(
+        _with_source(laid_out, targets)
+        .withColumns({"laps": laps, "rest": F.col("target") - laps * F.col("source_size")})
+        .groupBy(*source)
+        .agg(F.expr("min(struct(end - source_start <= rest, row, words)) AS cut"))
+    )
+    lots = _with_source(laid_out, cuts).withColumn("lot", _lot()).groupBy(*source, "cut", "lot")
+    choices = (
+        lots.agg(F.expr("sum(if(lot IS NOT NULL OR row < cut.row, words, 0)) AS words"))
+        .groupBy(*source, "cut")
+        .agg(
+            F.expr("sum(nvl2(lot, 0, words)) AS settled"),
+            F.expr("sort_array(collect_list(nvl2(lot, struct(lot, words), NULL))) AS lots"),
+        )
+    )
+    # The place of a sum among all sums has a bit set for each lot that it holds.
+    sums = "aggregate(lots.words, array(settled), (s, lot) -> s || transform(s, n -> n + lot))"
+    nearest = "array_min(transform(sums, (n, choice) -> struct(abs(n - rest), choice, n)))"
+    fitted = choices.withColumn("sums", F.expr(sums)).withColumn("best", F.expr(nearest))
+    chosen = "filter(lots.lot, (lot, i) -> getbit(best.choice, i) = 1) AS chosen"
+    fitted = materialize(fitted.selectExpr(*source, "cut", chosen, "best.n AS last_words"))
+
+    ends = running_totals(fitted.frame, ["first_row"], last_laps_end=F.col("last_words"))
+    is_in = F.coalesce(F.array_contains("chosen", _lot()), F.expr("row < cut.row"))
+    documents = _with_source(laid_out, ends).withColumn("in_last_lap", is_in)
+    supplied = F.expr("if(in_last_lap, words, 0)")
+    placed = running_totals(documents.drop("slices", "chosen"), ["row"], last_end=supplied).frame
+    return placed.withColumn("last_end", F.expr("last_end - last_laps_end + last_words"))
+
+
+def _lot() -> Column:
+    """Which documents are taken or left together in the last lap; null for those that are settled.
+
+    Those near the ``cut``, the document in which the lap would end, are a lot each. Beyond them, one
+    lot on either side is just large enough to make up for taking or leaving that document whole.
+    """
+    first, last = f"first_row + {SINGLE_LOTS}", f"last_row - {SINGLE_LOTS}"
+    away = F.expr(f"row - least(greatest(cut.row, {first}), {last})")
+    start, stop = F.expr("end - words"), F.expr("source_start + rest")
+    return (
+        F.when(F.abs(away) <= SINGLE_LOTS, away)
+        .when((away < 0) & (F.col("end") > stop - F.col("cut.words")), -SINGLE_LOTS - 1)
+        .when((away > 0) & (start < stop + F.col("cut.words")), SINGLE_LOTS + 1)
+    )
+
+
 def _place_copies(
     documents: DataFrame, schedules: Sequence[Schedule], demands: Sequence[float]
 ) -> DataFrame:
     """The plan, given the words that all sources of each schedule supply."""
-    size, source_size, target = F.col("size"), F.col("source_size"), F.col("target")
-    middle = F.col("end") - F.col("source_start") - size / 2
-    copies = F.when(size > 0, F.ceil((target - middle) / source_size)).otherwise(0)
+    size, copies = F.expr("words DIV rows"), F.expr("if(words > 0, laps + int(in_last_lap), 0)")
 
     def time_of(share: Column) -> Column:
         return _by_schedule(schedules, lambda schedule: schedule.time_due(share))
@@ -200,14 +260,17 @@ def _place_copies(
         due = (round(words) * s.share_due(time) for words, s in zip(demands, schedules) if words)
         return F.floor(sum(due, F.lit(0.5)))
 
-    shares = F.transform(
-        F.array_repeat(middle, copies.cast("int")),
-        lambda first, epoch: (first + epoch * source_size) / target,
-    )
+    def share_at(half: Column, lap: Column) -> Column:
+        end = F.when(lap < F.col("laps"), F.expr("end - source_start")).otherwise(F.col("last_end"))
+        return (lap * F.col("source_size") + end - half) / F.col("target")
+
+    shares = F.transform(F.array_repeat(F.col("words") / 2, copies.cast("int")), share_at)
     return documents.select(
         "doc_id",
         "source",
-        "size",
+        "digest",
+        "rows",
+        size.alias("size"),
         "source_size",
         "target",
         (size * copies).alias("taken"),
@@ -235,9 +298,9 @@ def _unpack(packed: DataFrame, name: str | None, value: Column) -> DataFrame:
     return packed.select(row.alias("row")).select("row.*")
 
 
-def _key() -> Column:
+def _key(digest: Column) -> Column:
     """A document's identity as one value, in which nulls equal each other."""
-    return F.struct("doc_id", "source")
+    return F.struct("doc_id", "source", digest.alias("digest")).alias("key")
 
 
 def _clamp(value: Column, most: float) -> Column:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from batchlens.llm import mixing
-from batchlens.llm.mixing import Schedule, mix_sources
+from batchlens.llm.mixing import Schedule, mix_sources, number_stored_rows
 from tests.helpers import frame, physical_plan, rows, rows_in_order
 from tests.llm.corpus import with_clashing_columns
 
@@ -69,6 +72,29 @@ def test_the_order_follows_the_curriculum_and_no_partitioning(spark):
     assert late_by_quarter == pytest.approx([0.125, 0.375, 0.625, 0.875], abs=0.03)
 
 
+def test_sources_come_as_near_their_targets_as_any_choice_of_documents(spark):
+    draw = np.random.default_rng(0)
+    sizes = {f"s{i:02d}": draw.lognormal(4, 1.5, 1 + i % 11).astype(int) + 1 for i in range(44)}
+    sizes |= {f"huge{i}": np.array([3000] + [10] * 400) for i in range(8)}
+    texts = [(source, "w " * size) for source, listed in sizes.items() for size in listed]
+    docs = frame(spark, SCHEMA, [(i, *row) for i, row in enumerate(texts)])
+    plan = mix_sources(docs, [level(1)], budget=1.37, max_epochs=50).plan
+    for source, target, taken in rows(plan.groupBy("source", "target").sum("taken")):
+        laps, least_error = target // sizes[source].sum(), abs(round(target, -1) - target)
+        if len(sizes[source]) <= 11:
+            choices = np.array(list(product((laps, laps + 1), repeat=len(sizes[source]))))
+            least_error = np.abs(choices @ sizes[source] - target).min()
+        assert abs(taken - target) == pytest.approx(least_error)
+
+
+def test_stored_rows_are_numbered_by_task_and_file_beyond_any_padding(spark, tmp_path):
+    names = ["00002-b-c000", "10001-a-c999", "10001-a-c1000", "100000-a-c000"]
+    for i, name in enumerate(names):
+        pq.write_table(pa.table({"n": [2 * i, 2 * i + 1]}), tmp_path / f"part-{name}.snappy.parquet")
+    for given in (spark.read.parquet(str(tmp_path)), spark.range(8, numPartitions=3)):
+        assert rows(number_stored_rows(given, "place")) == [(n, n) for n in range(8)]
+
+
 def test_odd_rows(spark):
     given = [
         (1, None, "a b"),
@@ -81,8 +107,9 @@ def test_odd_rows(spark):
     ]
     docs = with_clashing_columns(frame(spark, SCHEMA, given))
     mix = mix_sources(docs, [level(1)], budget=5, max_epochs=2)
-    sizes = [(None, 2), (1, 2), (2, 0), (3, 200_000), (4, 6), (5, 0)]
+    sizes = [(None, 2), (1, 2), (2, 0), (3, 200_000), (4, 3), (5, 0)]
     assert rows(mix.plan.select("doc_id", "size", "taken")) == [(i, n, 2 * n) for i, n in sizes]
+    assert rows(mix.plan.where("doc_id = 4").select("rows", "source_size")) == [(2, 6)]
     arranged = mix.arrange(docs)
     assert arranged.columns == docs.columns
     assert [i for (i,) in rows(arranged.select("doc_id"))] == [None, None, 1, 1, 3, 3, 4, 4, 4, 4]
