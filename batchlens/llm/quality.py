@@ -31,7 +31,7 @@ MAX_PAIRS = 40_000
 # How many rivals each labelled document is paired with.
 RIVALS = 4
 
-# The corpus's strengths are counted in this many equal bins between the least and the greatest.
+# The cutoff is an edge of this many equal bins between the least strength and the greatest.
 QUANTILE_BINS = 2**14
 
 _PENALTY = 0.05
@@ -47,25 +47,42 @@ class QualityModel:
     reject_share: float
 
     def score(self, text: Column | str = "text") -> Column:
-        """From 0 to 1, and ``KEEP_SCORE`` at the cutoff. A null text is scored as an empty one."""
+        """From 0 to 1, and ``KEEP_SCORE`` at the cutoff, for the whole of a text of any length.
+
+        A null text is scored as an empty one, and repeated rows score alike.
+        """
         return self.score_features(_features(text))
 
     def score_features(self, features: Column) -> Column:
         at_cutoff = math.log(KEEP_SCORE / (1 - KEEP_SCORE))
         return sigmoid(_strength(features, self.weights) - self.cutoff + at_cutoff)
 
-    def keep(self, docs: DataFrame) -> DataFrame:
-        """The rows, unchanged, whose ``text`` is good enough."""
-        return docs.where(self.score() >= KEEP_SCORE)
+    def keep(self, docs: DataFrame, measured: DataFrame | None = None) -> DataFrame:
+        """The rows, with all their columns, whose ``text`` is good enough; none of an empty table.
+
+        A row whose id and text are among the ``measured`` ones is not measured again.
+        """
+        if measured is None:
+            return docs.where(self.score() >= KEEP_SCORE)
+        key, score = ["doc_id", "digest"], self.score_features(F.col("features"))
+        known = measured.groupBy(*key).agg(F.max(score).alias("score"), F.count("*").alias("rows"))
+        packed = docs.select("doc_id", _digest(), F.struct(docs["*"]).alias("row"))
+        found = lookup(packed, materialize(known), key, "left", load="rows")
+        anew = self.score(F.when(F.isnull("score"), F.col("row.text")))
+        return found.where(F.coalesce("score", anew) >= KEEP_SCORE).select("row.*")
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``(doc_id, features)`` for every row, stored, since fitting reads them several times."""
-    return materialize(docs.select("doc_id", _features("text").alias("features"))).frame
+    """``(doc_id, digest, features)`` for every row, stored, as fitting reads them several times."""
+    return materialize(docs.select("doc_id", _digest(), _features("text").alias("features"))).frame
 
 
 def fit_to_preferences(
-    measured: DataFrame, preferences: DataFrame, reject_share: float, max_pairs: int = MAX_PAIRS
+    measured: DataFrame,
+    preferences: DataFrame,
+    reject_share: float,
+    max_pairs: int = MAX_PAIRS,
+    bins: int = QUANTILE_BINS,
 ) -> QualityModel:
     """Learn from ``(winner, loser)`` ids, and reject the weakest ``reject_share`` of all rows.
 
@@ -75,12 +92,12 @@ def fit_to_preferences(
         raise ValueError(f"reject_share must lie between 0 and 1, not {reject_share}")
     weights = _fit_weights(measured, preferences, max_pairs)
     unlabelled = measured.withColumn("label", F.lit(None).cast("int"))
-    cutoffs, shares, _ = _quantiles(unlabelled, weights)
+    cutoffs, shares, _ = _quantiles(unlabelled, weights, bins)
     return _cut_where_least(np.abs(shares - reject_share), weights, cutoffs, shares)
 
 
 def fit_to_labels(
-    measured: DataFrame, labels: DataFrame, max_pairs: int = MAX_PAIRS
+    measured: DataFrame, labels: DataFrame, max_pairs: int = MAX_PAIRS, bins: int = QUANTILE_BINS
 ) -> QualityModel:
     """Learn from ``(doc_id, label)``, preferring 1 to 0, and cut at the quantile that fits best.
 
@@ -89,10 +106,14 @@ def fit_to_labels(
     """
     known = materialize(clean_labels(labels).join(measured, "doc_id", "left_semi"))
     weights = _fit_weights(measured, _preferences(known.frame, max_pairs), max_pairs)
-    cutoffs, shares, errors = _quantiles(lookup(measured, known, ["doc_id"], "left"), weights)
+    cutoffs, shares, errors = _quantiles(lookup(measured, known, ["doc_id"], "left"), weights, bins)
     return _cut_where_least(errors if any(weights) else shares, weights, cutoffs, shares)
 
 
+def _digest() -> Column:
+    return F.xxhash64("text").alias("digest")
+
+
 def _features(text: Column | str) -> Column:
     def of_chunk(texts: pa.Array) -> pa.Array:
         return list_array(text_features.features(texts).ravel(), np.full(len(texts), _WIDTH))
@@ -132,7 +153,7 @@ def _fit_weights(measured: DataFrame, preferences: DataFrame, max_pairs: int) ->
 
 
 def _quantiles(
-    rows: DataFrame, weights: tuple[float, ...]
+    rows: DataFrame, weights: tuple[float, ...], bins: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Evenly spaced cutoffs, the share of all rows below each, and how many labels each defies."""
     strengths = materialize(
@@ -141,13 +162,13 @@ def _quantiles(
         high=F.max("strength") + 1,
     )
     low, high = (strengths.metrics[end] for end in ("low", "high")) if strengths.rows else (-1, 0)
-    place = F.floor((F.col("strength") - low) / (high - low) * QUANTILE_BINS)
-    bins = strengths.frame.groupBy(place).agg(
+    place = F.floor((F.col("strength") - low) / (high - low) * bins)
+    counted = strengths.frame.groupBy(place).agg(
         F.count("*"), F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
     )
-    places, *counts = (column.to_numpy() for column in bins.toArrow().columns)
-    everything, good, bad = (np.bincount(places + 1, n, QUANTILE_BINS + 1).cumsum() for n in counts)
-    cutoffs = np.linspace(low, high, QUANTILE_BINS + 1)
+    places, *counts = (column.to_numpy() for column in counted.toArrow().columns)
+    everything, good, bad = (np.bincount(places + 1, n, bins + 1).cumsum() for n in counts)
+    cutoffs = np.linspace(low, high, bins + 1)
     return cutoffs, everything / max(strengths.rows, 1), good + bad[-1] - bad
 
 

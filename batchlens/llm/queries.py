@@ -18,6 +18,7 @@ from batchlens.llm.token_counts import count_tokens
 from batchlens.llm.url_filters import Rule, filter_urls
 from batchlens.llm.vector_dedup import near_duplicate_vectors
 from batchlens.llm.vectors import quantize
+from batchlens.operators.ordering import expand_runs
 from batchlens.session import across_cores
 
 # Sources take these in turn: one fades, one stays level and one grows. They weigh 3, 1 and 2.
@@ -51,8 +52,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality from 0 to 1, and whether that is enough to keep it."""
-    measured = quality.measure(_documents(spark, data_dir))
-    model = quality.fit_to_labels(measured, _training_labels(spark, data_dir, "quality"))
+    model, measured = quality_model(spark, data_dir)
     return _predictions(measured, model.score_features(F.col("features")), quality.KEEP_SCORE)
 
 
@@ -64,7 +64,8 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, and at which positions."""
     plan = training_mix(load_table(spark, data_dir, "documents")).plan
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    rows = expand_runs(plan.withColumn("first", F.lit(0)), "first", "rows", "copy")
+    return rows.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +108,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
-    """The quality model of a data folder's training labels."""
+def quality_model(spark: SparkSession, data_dir: str) -> tuple[quality.QualityModel, DataFrame]:
+    """The quality model of a data folder's training labels, and the folder's measured documents."""
     measured = quality.measure(_documents(spark, data_dir))
-    return quality.fit_to_labels(measured, _training_labels(spark, data_dir, "quality"))
+    return quality.fit_to_labels(measured, _training_labels(spark, data_dir, "quality")), measured
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
@@ -136,7 +137,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    """A fifth of the ids. A row without an id has no label to hold out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
 def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -12,8 +13,9 @@ import pytest
 
 from batchlens.llm import quality
 from batchlens.llm.learning import bounded_sample
-from batchlens.llm.spans import spans_of
-from batchlens.llm.string_kernel import GAP_DECAY, Landmarks
+from batchlens.llm.letters import letter_stream
+from batchlens.llm.string_kernel import GAP_DECAY, ROLE_WEIGHTS, STRETCH, WINDOW, Landmarks
+from batchlens.llm.text_features import features
 from batchlens.llm.toxicity import TOXIC_SCORE, fit_toxicity
 from tests.helpers import frame, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -88,26 +90,101 @@ def test_preferences_rank_unseen_texts_and_the_quantile_is_cut(spark):
     assert rows(model.keep(docs).select("doc_id")) == [(i,) for i in range(200) if i % 10 < 7]
 
 
+def test_quality_equals_a_plain_bradley_terry_fit_and_quantile(spark):
+    texts = [*map(junk, range(30)), *(prose(seed, 20 + seed) for seed in range(70))]
+    draw, measured = random.Random(0), features(pa.array(texts)).astype(float)
+    pairs = {(draw.randrange(20, 100), draw.randrange(40)) for _ in range(300)}
+    differences = np.array([measured[winner] - measured[loser] for winner, loser in pairs])
+    weights, penalty = np.zeros(measured.shape[1]), quality._PENALTY
+    safe_step = np.linalg.inv(differences.T @ differences / 4 + penalty * np.eye(len(weights)))
+    for _ in range(20_000):
+        upsets = 1 / (1 + np.exp(differences @ weights))
+        weights += safe_step @ (upsets @ differences - penalty * weights)
+
+    docs, preferences = documents(spark, texts), frame(spark, "winner long, loser long", [*pairs])
+    model = quality.fit_to_preferences(quality.measure(docs), preferences, reject_share=0.4)
+    assert model.weights == pytest.approx(weights, abs=1e-5)
+    strongest = [(i,) for i in sorted(np.argsort(measured @ weights)[40:])]
+    partly_stale = quality.measure(documents(spark, [*texts[:50], *texts[:30]]))
+    for known in (None, partly_stale):
+        assert rows(model.keep(docs, known).select("doc_id")) == strongest
+
+
+def windows(strings):
+    stream, offsets = letter_stream(pa.array(strings), WINDOW)
+    return stream[offsets[:-1, None] + np.arange(WINDOW)]
+
+
+def plain_kernel(ours, theirs):
+    def weights(text):
+        words = enumerate(re.findall(r"[^\W\d]+", text.lower()))
+        letters = [(letter, n, place) for n, word in words for place, letter in enumerate(word)]
+        found = Counter()
+        for places in combinations(range(len(letters[:WINDOW])), 4):
+            spelling, in_word, at = zip(*(letters[place] for place in places))
+            if (stretch := places[-1] - places[0] + 1) <= STRETCH:
+                roles = 1 if in_word[0] != in_word[-1] else 2 if at[0] else 3
+                for role in range(roles):
+                    found[spelling, role] += GAP_DECAY ** (stretch - 4) * ROLE_WEIGHTS[role]
+        return found
+
+    columns = list(map(weights, theirs))
+    return np.array([[sum(a[u] * b[u] for u in a) for b in columns] for a in map(weights, ours)])
+
+
 def test_the_kernel_equals_its_definition():
-    def weights(word):
-        marked, found = f" {word} ", Counter()
-        for i, j, k in combinations(range(len(marked)), 3):
-            found[marked[i] + marked[j] + marked[k]] += GAP_DECAY ** (k - i - 2)
-        norm = sum(weight**2 for weight in found.values()) ** 0.5
-        return Counter({letters: weight / norm for letters, weight in found.items()})
-
-    words = ["a", "cat", "cart", "banana", "ananas", "größe", "mississippi"]
-    bags = [weights(word) for word in words]
-    expected = [[sum(ours[u] * theirs[u] for u in ours) for theirs in bags[1:5]] for ours in bags]
-    found = Landmarks(pa.array(words[1:5])).kernel(pa.array(words))
-    assert found == pytest.approx(np.array(expected), abs=1e-6)
-
-
-def test_spans_drop_filler_and_join_spaced_letters():
-    spans = spans_of(pa.array(["A b, N.i-t w i t 42 x\u00a0y", "z Ä", None, "q" * 45]))
-    expected = ["a", "b", "nit", "witxy", "z", "ä", "q" * 20, "q" * 20, "q" * 5]
-    assert spans.distinct.take(spans.index).to_pylist() == expected
-    assert list(spans.lengths) == [4, 2, 0, 3]
+    strings = ["a", "Cart", "c.a.r.t", "banana", "an ananas", "größe", "mis 5 sissippi", "scar tan"]
+    found = Landmarks(windows(strings[1:7])).kernel(windows(strings))
+    assert found == pytest.approx(plain_kernel(strings, strings[1:7]), abs=1e-5)
+
+
+def test_with_every_example_as_a_landmark_margins_equal_a_dense_kernel_svm(monkeypatch):
+    monkeypatch.setattr("batchlens.llm.string_kernel._SCAN_LETTERS", 50)
+    draw = np.random.default_rng(0)
+    strings = ["".join(draw.choice(list("abc "), 6 + i % 14)) for i in range(120)]
+    signs, costs = np.where(["abc" in text for text in strings[:60]], 1, -1), draw.uniform(1, 3, 60)
+    kernel, pulls = plain_kernel(strings, strings[:60]), np.zeros(60)
+    for i in np.tile(np.arange(60), 400):
+        shortfall = 1 - signs[i] * (kernel[i] @ (pulls * signs) - 1) - pulls[i] / costs[i]
+        pulls[i] = max(pulls[i] + shortfall / (kernel[i, i] + 1 / costs[i]), 0)
+
+    machine = Landmarks(windows(strings[:60])).fit_svm(windows(strings[:60]), signs, costs)
+    stream, offsets = letter_stream(pa.array(strings), WINDOW)
+    expected = kernel @ (pulls * signs) - 1
+    assert machine.scan(stream)[offsets[:-1]] == pytest.approx(expected, abs=0.01)
+
+
+def padded(word, draw, filler):
+    place = draw.randrange(1, len(word))
+    return word[:place] + filler + word[place:]
+
+
+DISGUISES = {
+    "dotted": lambda word, draw: ".".join(word),
+    "spaced": lambda word, draw: " ".join(word),
+    "one more letter": lambda word, draw: padded(word, draw, draw.choice("aeqrxz")),
+    "one space": lambda word, draw: padded(word, draw, " "),
+    "in pairs": lambda word, draw: " ".join(re.findall("..?", word)),
+    "between commas": lambda word, draw: f"listen,{word},please",
+    "hyphenated": lambda word, draw: f"you-are-such-an-utter-{word}",
+}
+
+
+@pytest.mark.parametrize("disguise", DISGUISES.values(), ids=DISGUISES)
+def test_disguises_that_it_never_saw_are_caught(spark, toxicity_model, disguise):
+    draw = random.Random(0)
+    texts = [
+        " ".join([prose(seed), *(disguise(word, draw) for word in draw.sample(INSULTS, 3))])
+        for seed in range(2000, 2040)
+    ]
+    assert (scores(spark, toxicity_model, texts) >= TOXIC_SCORE).mean() >= 0.95
+
+
+def test_one_insult_is_caught_at_every_offset_of_a_long_run(spark, toxicity_model):
+    run = re.sub("[^a-z]", "", prose(3000))[:200]
+    texts = [f"{prose(at)} {run[:at]}{INSULTS[at % 6]}{run[at:]}" for at in range(201)]
+    *toxic, clean = scores(spark, toxicity_model, [*texts, "You nitwit.", f"{prose(0)} {run}"])
+    assert min(toxic) >= TOXIC_SCORE > clean
 
 
 def test_toxicity_tells_unseen_texts_apart_whatever_their_length(spark, toxicity_model):

@@ -64,6 +64,84 @@ def test_held_out_labels_are_predicted_unseen(spark, sample_dir, tmp_path, query
     assert right_by_label.min() >= 0.8 and right_by_label.mean() >= 0.9
 
 
+ROW_PER_INPUT_ROW = [
+    "document_token_counts",
+    "language_model_scores",
+    "personal_data",
+    "quality_scores",
+    "sampled_pieces",
+    "source_mix",
+    "toxicity_scores",
+    "url_verdicts",
+]
+ROW_PER_ID = ["text_duplicates", "vector_duplicates"]
+
+
+def run_all(spark, folder):
+    names = [*ROW_PER_INPUT_ROW, *ROW_PER_ID, "nearest_vectors"]
+    return {name: getattr(queries, name)(spark, folder).toArrow() for name in names}
+
+
+def test_every_query_takes_nulls_and_repeated_rows(spark, tmp_path):
+    ids = [None, *range(len(ODD_TEXTS) + 1)]
+    vectors = [[1.0], [1.0, 0.0], None, [], [None], [float("nan")], [0.0], [2.0, 0.1], [-1.0], [0.0]]
+    odd = {
+        "documents": [(i, text, None, text, None) for i, text in zip(ids, ["a b", *ODD_TEXTS, "c"])],
+        "embeddings": list(zip(ids, vectors)),
+        "labels": [(None, 1, 1), (3, 1, 0), (4, None, None), (6, 0, 1), (99, 0, 1)],
+        "pages": list(zip(ids, ["http://a.com/de/", *ODD_TEXTS, "://"])),
+    }
+    tables = {name: frame(spark, SCHEMAS[name], 2 * given).toArrow() for name, given in odd.items()}
+    results = run_all(spark, write_folder(tmp_path, **tables))
+    assert {len(results[name]) for name in ROW_PER_INPUT_ROW} == {2 * len(ids)}
+    assert {len(results[name]) for name in ROW_PER_ID} == {len(ids) - 1}
+    assert [row[2] for row in rows(results["nearest_vectors"])] == [6, 2, 5, 8, 7]
+    for name in ("quality_scores", "toxicity_scores"):
+        assert len(results[name].drop_columns("doc_id").drop_null()) == 2 * len(ids)
+
+
+def test_every_query_gives_no_rows_for_empty_tables(spark, sample_dir, tmp_path):
+    folder = write_folder(tmp_path, **{name: read(sample_dir, name)[:0] for name in SCHEMAS})
+    assert not any(map(len, run_all(spark, folder).values()))
+
+
+def test_the_mix_has_the_stated_targets_and_comes_near_them(spark, data_root, tmp_path):
+    docs = read(str(data_root / "sf0.001"), "documents").to_pandas()
+    docs.loc[docs["source"] == docs["source"].min(), "source"] = None
+    sizes = docs["text"].map(lambda text: len(text.encode().split()))
+    supply = sizes.groupby(docs["source"], dropna=False).sum()
+    weights = pd.Series([(3, 1, 2)[i % 3] for i in range(len(supply))], supply.index)
+    targets = weights * 1.5 * supply.sum() / weights.sum()
+    while (excess := (targets - 2 * supply).clip(lower=0).sum()) > 1e-9:
+        free = weights.where(targets < 2 * supply, 0)
+        targets = targets.clip(upper=2 * supply) + excess * free / free.sum()
+
+    mix = queries.source_mix(spark, write_folder(tmp_path, documents=pa.table(docs))).toPandas()
+    assert dict(zip(mix["doc_id"], mix["size"])) == dict(zip(docs["doc_id"], sizes))
+    by_source = mix.groupby("source", dropna=False)
+    assert list(by_source["target"].max()) == pytest.approx(list(targets))
+    assert list(by_source["taken"].sum()) == pytest.approx(list(targets), rel=0.02)
+    assert (mix["taken"] <= 2 * mix["size"]).all()
+
+
+def test_sampled_pieces_decode_to_the_documents_and_outnumber_the_best(spark, sample_dir):
+    sampled = queries.sampled_pieces(spark, sample_dir)
+    decoded = decode(sampled, PieceModel.load()).select("doc_id", "text")
+    assert rows(decoded) == rows(read(sample_dir, "documents").select(["doc_id", "text"]))
+    both = sampled.join(queries.document_token_counts(spark, sample_dir), "doc_id")
+    assert 1 < both.selectExpr("sum(n_pieces) / sum(n_tokens)").first()[0] < 2
+
+
+def test_pages_get_the_verdict_of_their_longest_rule(spark, sample_dir):
+    verdicts = {"org/": "allow", "com/fr/": "allow", "com/de/": "block"}
+    verdicts |= {"example.org/es/": "block", "example.org/en/1": "block"}
+    found = rows(queries.url_verdicts(spark, sample_dir))
+    for _, host, path, rule, verdict, *_ in found:
+        fitting = [name for name in verdicts if f".{name}" in f".{host}{path}"]
+        assert rule == max(fitting, key=len, default=None) and verdict == verdicts.get(rule, verdict)
+    assert len(found) == len(read(sample_dir, "pages"))
+
+
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_dir):
     odd = [(-1 - i, text, None, None, None) for i, text in enumerate([*ODD_TEXTS, prose(0, 10**5)])]
     odd_rows = frame(spark, SCHEMAS["documents"], [*odd, *odd, (None, prose(1), "en", "src0", 0)])
@@ -89,7 +167,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_dir):
 
 def test_the_last_stage_also_takes_rows_that_were_never_stored(spark, sample_dir):
     docs = frame(spark, SCHEMAS["documents"], [(1, None, None, None, None)])
-    assert rows(corpus_pipeline.encode(spark, docs, sample_dir)) == [(None, 1, None, 0, True)]
+    assert rows(corpus_pipeline.encode(spark, docs, sample_dir)) == [(0, 1, None, 0, True)]
 
 
 def test_the_pipeline_gives_no_rows_for_empty_tables(spark, sample_dir, tmp_path):
