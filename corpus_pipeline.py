@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that the stage before it kept. The two classifiers learn from that folder's labelled documents.
+Every stage reads texts to their end and gives no rows for an empty table. All but the last hand on
+any further columns as they are, whatever their names.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -21,27 +23,44 @@ from batchlens.sources.scratch import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts."""
-    return queries.quality_model(spark, sf_dir).keep(docs)
+    """The documents that the quality classifier accepts.
+
+    A null text is judged as an empty one, and repeated rows all stay or all go.
+    """
+    model, measured = queries.quality_model(spark, sf_dir)
+    return model.keep(docs, measured)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the toxicity classifier accepts."""
+    """The documents that the toxicity classifier accepts.
+
+    A null text is judged as an empty one, and repeated rows all stay or all go.
+    """
     return queries.toxicity_model(spark, sf_dir).keep(docs)
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id from each group of exact and near copies."""
+    """The document with the smallest id from each group of exact and near copies.
+
+    A null text is nobody's copy, and a blank one only that of its equals. Rows without an id go,
+    and of rows that share one, at most one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the training mix takes it, in training order."""
+    """Each document as often as the training mix takes it, in training order.
+
+    Null and blank texts go, a null source is a source, and repeated rows are taken together.
+    """
     return queries.training_mix(docs).arrange(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's place in training and a sampled segmentation, another one for each repeat."""
+    """Every row's place in training and a sampled segmentation, another one for each repeat.
+
+    A null text has null pieces and an empty one has none. Only ``doc_id`` is carried over.
+    """
     return queries.encode_documents(number_stored_rows(docs, "position"), "position", "doc_id")
 
 
