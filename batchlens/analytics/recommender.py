@@ -1,19 +1,22 @@
-"""Exact top-n recommendations without scoring every item for every user.
+"""Exact top-n recommendations without scoring every item for every user, or storing every pair.
 
 An item that a third of all users rated goes with the whole catalogue, so summing all products would
-take users times items. When the products are many, only each item's strongest partners are summed.
-What the others could add is bounded by the last one kept, which for most users proves that the best
-items are among a few contenders; those are then scored in full. The other users are tried again
-with more partners, and any still left have all their scores worked out. Nothing is approximated.
+take users times items. When the products are many, only each item's *head* of strongest partners is
+kept. What the others could add is bounded by the last one kept, which for most users proves that
+the best items are among a few contenders. The few counts that those still lack are then found on
+demand, from the items' raters. The other users are tried again with more partners, and any still
+left have all their scores worked out. Nothing is approximated.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchlens.analytics import score_bounds
 from batchlens.analytics.item_scores import (
     as_memberships,
     partial_scores,
@@ -27,7 +30,10 @@ from batchlens.operators.ranking import top_k
 from batchlens.operators.sets import union_all
 from batchlens.records.ratings import best_ratings
 from batchlens.session import cores
-from batchlens.sources.scratch import Snapshot, materialize
+from batchlens.sources.scratch import Snapshot, concatenate, materialize
+
+# The task code travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(score_bounds)
 
 # How many partners per item are summed in the first attempt and in the second.
 HEAD_PARTNERS = (50, 400)
@@ -36,13 +42,10 @@ HEAD_PARTNERS = (50, 400)
 DIRECT_PRODUCTS = 60_000_000
 
 # About how many products of ratings and strongest partners one task sums.
-PRODUCTS_PER_TASK = 1_000_000
-
-# For a user of more items than this, too many contenders would be left for the bound to pay.
-MOST_BOUNDED_ITEMS = 400
+PRODUCTS_PER_TASK = 5_000_000
 
-# Roughly how many users are offered an item beside another, for each user who rated both.
-OFFERS_PER_RATER = 16
+# A user of more items than this would fill a task with heads, and is scored in full by many tasks.
+MOST_BOUNDED_ITEMS = 2_000
 
 
 def recommend(ratings: DataFrame, top_n: int | None = None) -> DataFrame:
@@ -60,7 +63,7 @@ class Recommender:
     @classmethod
     def of(cls, ratings: DataFrame) -> Recommender:
         """Start from valid ratings. An item rated twice has its higher rating."""
-        return cls(materialize(best_ratings(ratings)))
+        return cls(materialize(best_ratings(ratings), items=F.approx_count_distinct("item_id")))
 
     @classmethod
     def from_stored(cls, rated: Snapshot, cooccurrence: Snapshot) -> Recommender:
@@ -70,17 +73,16 @@ class Recommender:
 
     def ranked(self, top_n: int | None = None) -> DataFrame:
         """``(user_id, item_id, score, rank)`` of each user's ``top_n`` best new items, or all."""
-        pending, scores = self._rated, []
+        pending, attempts = self._rated, []
         for head in HEAD_PARTNERS:
-            if top_n is None or top_n >= head or not self._is_worth_bounding(pending, head):
-                continue
-            contenders = materialize(self._contenders(pending, top_n, head))
-            inexact = contenders.where("NOT is_exact").select("user_id", "item_id")
-            scores.append(total_scores(self._terms(inexact)))
-            scores.append(contenders.frame.where("is_exact").drop("is_exact"))
-            proven = materialize(contenders.frame.select("user_id").distinct())
-            pending = materialize(lookup(pending.frame, proven, ["user_id"], "left_anti"))
-        return rank_scores(union_all([*scores, self._all_scores(pending)]), top_n)
+            if top_n and top_n < head and pending.rows and self._is_worth_bounding():
+                tried = pending if attempts else self._ordinary_users
+                attempts.append(materialize(self._contenders(tried, top_n, head)))
+                pending = self._unproven(pending, attempts[-1])
+        scores = [self._completed(concatenate(attempts))] if attempts else []
+        if pending.rows or not attempts:
+            scores.append(self._all_scores(pending))
+        return rank_scores(union_all(scores), top_n)
 
     def explained(self, top_n: int = 3) -> DataFrame:
         """The best items, each with the rated item that added most to its score, and how much."""
@@ -93,18 +95,30 @@ class Recommender:
             .selectExpr(*offer, "largest.rated_id AS because_id", "largest.partial")
         )
 
-    def _is_worth_bounding(self, rated: Snapshot, head: int) -> bool:
-        products = rated.rows * self._partners_per_rating
-        if self._counts.in_hubs is not None:
-            products += rated.frame.select("user_id").distinct().count() * self._counts.in_hubs.rows
-        return products > max(DIRECT_PRODUCTS, 2 * head * rated.rows)
+    def _is_worth_bounding(self) -> bool:
+        return self._rated.rows * self._catalogue_size > DIRECT_PRODUCTS
 
     @cached_property
-    def _partners_per_rating(self) -> float:
-        items = self._counts.listed.frame.groupBy("member").agg(
-            F.expr("double(count(*)) AS partners"), F.max("shared").alias("raters")
-        )
-        return items.selectExpr("sum(partners * raters) / sum(raters)").first()[0] or 0.0
+    def _catalogue_size(self) -> int:
+        items = self._rated.frame.agg(F.approx_count_distinct("item_id"))
+        return self._rated.metrics.get("items") or items.first()[0]
+
+    @cached_property
+    def _collectors(self) -> Snapshot:
+        sizes = self._rated.frame.groupBy("user_id").count()
+        return materialize(sizes.where(F.col("count") > MOST_BOUNDED_ITEMS))
+
+    @property
+    def _ordinary_users(self) -> Snapshot:
+        if not self._collectors.rows:
+            return self._rated
+        others = lookup(self._rated.frame, self._collectors, ["user_id"], "left_anti", "count")
+        return materialize(others)
+
+    def _unproven(self, rated: Snapshot, contenders: Snapshot) -> Snapshot:
+        marked = contenders.frame.where("item_id IS NULL").selectExpr("user_id", "1 AS count")
+        users = materialize(marked.union(self._collectors.frame))
+        return materialize(lookup(rated.frame, users, ["user_id"], "left_semi", "count"))
 
     def _all_scores(self, rated: Snapshot) -> DataFrame:
         """Every unrated candidate's score.
@@ -112,7 +126,12 @@ class Recommender:
         A hub, someone who rated thousands of items, adds the same to a user's score for each of
         them: the sum of the user's ratings among those items. So that part needs no pairs.
         """
-        listed = self._counts.listed.rename(member="item_id", other="other_id", shared="n")
+        if rated is self._rated:
+            pairs = self._counts.listed
+        else:
+            items = rated.frame.selectExpr("item_id AS member").distinct()
+            pairs = materialize(self._counts.listed_for(materialize(items)))
+        listed = pairs.rename(member="item_id", other="other_id", shared="n")
         partials = partial_scores(listed, rated, to_sum=True)
         if self._counts.in_hubs is None:
             return unseen_scores(partials)
@@ -130,91 +149,57 @@ class Recommender:
         own = self._rated.rename(item_id="member")
         pairs = expanding_join(offers.rename(item_id="other"), own, ["user_id"], ["user_id"])
         return (
-            self._counts.add_to(pairs, load=f"shared * {OFFERS_PER_RATER}")
+            self._counts.add_to(pairs)
             .where("shared > 0")
             .withColumn("partial", F.expr("shared * rating"))
             .withColumnsRenamed({"member": "rated_id", "other": "item_id"})
         )
 
-    def _heads(self, rated: Snapshot, head: int) -> Snapshot:
-        """A row per ``rated_id``: its ``raters``, and its strongest ``partners`` and ``counts``.
+    def _completed(self, contenders: Snapshot) -> DataFrame:
+        """The contenders' scores, with the terms that the heads left out."""
+        offers = contenders.frame.where("item_id IS NOT NULL")
+        missing = offers.select("user_id", F.col("item_id").alias("other"), F.inline("missing"))
+        counted = self._counts.add_to(missing.withColumnRenamed("rated_id", "member"))
+        known = offers.selectExpr("user_id", "item_id", "known AS partial")
+        return total_scores(known.union(counted.selectExpr("user_id", "other", "shared * rating")))
 
-        The item itself comes first, with a count of 0. Any partner left out has a count below
-        ``cut``, or an equal one and an id above ``cut_id``.
-        """
-        by_item = rated.frame.groupBy(F.col("item_id").alias("member"))
-        items = materialize(by_item.agg(F.count("*").alias("raters")))
-        catalogue = self._rated.frame.selectExpr("item_id AS member").distinct()
-        depths = catalogue.join(items.frame.withColumn("depth", F.lit(head)), "member", "left")
-        seekers = depths.selectExpr("member", "coalesce(depth, 0) AS depth", "0 AS cost")
-        partners = self._counts.best_partners(seekers)
-        ranked = top_k(partners, ["member"], [F.desc("shared"), "other"], head)
-        lists = ranked.groupBy("member").agg(
-            F.expr("collect_list(struct(other, shared)) AS strongest"),
-            F.expr(f"max(shared) FILTER (WHERE rank = {head}) AS cut"),
-            F.expr(f"max(other) FILTER (WHERE rank = {head}) AS cut_id"),
-        )
-        heads = items.frame.join(lists, "member", "left").selectExpr(
-            "member AS rated_id",
-            "raters",
-            "concat(array(member), coalesce(strongest.other, array())) AS partners",
-            "concat(array(0L), coalesce(strongest.shared, array())) AS counts",
-            "coalesce(cut, 0) AS cut",
-            "cut_id",
-        )
-        return materialize(heads)
+    @cached_property
+    def _heads(self) -> DataFrame:
+        """``(rated_id, strongest)``: each item's ``(other, shared)`` for the last attempt."""
+        depth = max(HEAD_PARTNERS)
+        items = self._rated.frame.selectExpr("item_id AS member", f"{depth} AS depth", "0 AS cost")
+        partners = self._counts.best_partners(items.distinct())
+        ranked = top_k(partners, ["member"], [F.desc("shared"), "other"], depth)
+        strongest = F.sort_array(F.collect_list(F.struct("rank", "other", "shared")))
+        by_item = ranked.groupBy(F.col("member").alias("rated_id"))
+        return materialize(by_item.agg(strongest.alias("strongest"))).frame
 
-    def _head_products(self, rated: Snapshot, head: int) -> DataFrame:
-        """Each rating beside every ``(item_id, n)`` of its item's head, gathered by user.
+    def _contenders(self, rated: Snapshot, top_n: int, head: int) -> DataFrame:
+        """:func:`score_bounds.contenders`, given the first ``head`` partners of each rated item.
 
         A head travels as one row and is unpacked in its user's task, so products never shuffle.
         """
-        heads, own = self._heads(rated, head), rated.rename(item_id="rated_id").frame
+        own = rated.frame.selectExpr("user_id", "bigint(item_id) AS rated_id", "double(rating)")
+        items = own.groupBy("rated_id").count().join(self._heads, "rated_id", "left")
+        kept = F.slice(F.coalesce("strongest", F.array()), 1, head)
+        heads = materialize(
+            items.withColumn("kept", kept).selectExpr(
+                "rated_id",
+                "count",
+                "CAST(kept.other AS array<bigint>) AS partners",
+                "kept.shared AS counts",
+                f"nvl(get(kept, {head - 1}).shared, 0) AS cut",
+                f"nvl(get(kept, {head - 1}).other, 0L) AS cut_id",
+            )
+        )
         tasks = max(cores(own.sparkSession), rated.rows * head // PRODUCTS_PER_TASK)
         if can_broadcast_pairs(heads):
-            by_user = own.repartition(tasks, "user_id").sortWithinPartitions("user_id")
-            joined = by_user.join(F.broadcast(heads.frame), "rated_id")
+            # Spark drops a sort that lies below a join, so a user's rows are kept in one list.
+            ratings = F.sort_array(F.collect_list(F.struct("rated_id", "rating"))).alias("ratings")
+            lists = own.repartition(tasks, "user_id").groupBy("user_id").agg(ratings)
+            joined = lists.select("user_id", F.inline("ratings"))
+            joined = joined.join(F.broadcast(heads.frame), "rated_id")
         else:
-            joined = lookup(own, heads, ["rated_id"], load="raters").repartition(tasks, "user_id")
-        unpacked = joined.select("*", F.posexplode("partners").alias("entry", "item_id"))
-        return unpacked.withColumn("n", F.expr("counts[entry]"))
-
-    def _contenders(self, rated: Snapshot, top_n: int, head: int) -> DataFrame:
-        """``(user_id, item_id, score, is_exact)`` that hold a user's best, where that is proven.
-
-        An item's ``low`` score lacks at most the user's ``slack``, the sum of rating times cut over
-        their items, less the part ``covered`` by those in whose heads it was found. The ``bar`` is
-        the ``top_n``-th low score. The bound fails for a rating that is not positive.
-        """
-        sums = (
-            self._head_products(rated, head)
-            .withColumn("is_own", F.expr("rated_id = item_id"))
-            .groupBy("user_id", "item_id")
-            .agg(
-                F.expr("sum(rating * n) AS low"),
-                F.expr("sum(rating * cut) AS covered"),
-                F.expr("bool_or(is_own) AS is_seen"),
-                F.expr("sum(rating * cut) FILTER (WHERE is_own) AS own_slack"),
-                F.expr("max(cut_id) FILTER (WHERE is_own) AS cut_id"),
-            )
-        )
-        best_first = Window.partitionBy("user_id").orderBy("is_seen", F.desc("low"), "item_id")
-        whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        bounded = sums.withColumns(
-            {
-                "place": F.row_number().over(best_first),
-                "bar": F.nth_value(F.expr("if(is_seen, NULL, low)"), top_n).over(whole),
-                "bar_id": F.nth_value("item_id", top_n).over(whole),
-                "slack": F.sum("own_slack").over(whole),
-                "last_cut_id": F.max("cut_id").over(whole),
-                "items": F.count_if("is_seen").over(whole),
-                "bound_holds": F.expr("bool_and(cut_id IS NULL OR own_slack > 0)").over(whole),
-            }
-        )
-        beats_unlisted = "slack = 0 OR bar > slack OR (bar = slack AND bar_id <= last_cut_id)"
-        may_pass_bar = "slack > covered AND low + slack - covered >= bar - 1e-9 * abs(bar)"
-        return (
-            bounded.where(f"bound_holds AND items <= {MOST_BOUNDED_ITEMS} AND ({beats_unlisted})")
-            .where(f"NOT is_seen AND (place <= {top_n} OR ({may_pass_bar}))")
-            .selectExpr("user_id", "item_id", "low AS score", "slack = covered AS is_exact")
-        )
+            joined = lookup(own, heads, ["rated_id"], load="count").repartition(tasks, "user_id")
+            joined = joined.sortWithinPartitions("user_id", "rated_id")
+        return joined.mapInArrow(partial(score_bounds.contenders, top_n), score_bounds.CONTENDERS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from batchlens.operators.joins import (
 from batchlens.operators.ordering import list_heads
 from batchlens.operators.projection import both_ways
 from batchlens.operators.ranking import top_k
-from batchlens.sources.scratch import Snapshot, materialize
+from batchlens.sources.scratch import Snapshot, materialize, rereadable
 
 # A group with more members than this is a hub, whose pairs are not listed.
 HUB_MEMBERS = 2_000
@@ -29,6 +30,9 @@ FOLDED_MEMBERS = 256
 # is joined to, which then need no shuffle, outnumber the memberships by tens or hundreds to one.
 BROADCAST_PAIRS_BYTES = 160 * 2**20
 
+_PAIR = ["member", "other"]
+_WEIGHT = "nvl(weight, 1)"
+
 
 def can_broadcast_pairs(pairs: Snapshot) -> bool:
     return pairs.bytes <= BROADCAST_PAIRS_BYTES
@@ -63,11 +67,18 @@ class PairCounts:
 
     A hub of a million members has a trillion pairs. So ``pairs`` are ``(member, other, shared)``
     over the other groups only, and ``in_hubs`` holds ``(hub, member)`` with a number for each hub.
-    The pairs are written down only if they are asked for as ``listed``.
+    The pairs are written down only if all are asked for as ``listed``. Until then, particular ones
+    are counted on demand from the ``ordinary`` memberships, in which a group has a ``weight``.
     """
 
-    def __init__(self, pairs: DataFrame | Snapshot, in_hubs: Snapshot | None = None) -> None:
+    def __init__(
+        self,
+        pairs: DataFrame | Snapshot,
+        ordinary: Snapshot | None = None,
+        in_hubs: Snapshot | None = None,
+    ) -> None:
         self._pairs = pairs
+        self._ordinary = ordinary
         self.in_hubs = in_hubs
 
     @classmethod
@@ -75,7 +86,8 @@ class PairCounts:
         sized = memberships.frame.groupBy("group").agg(F.expr("count(*) size"), _digest("member"))
         large = materialize(sized.where(F.col("size") > min(FOLDED_MEMBERS, HUB_MEMBERS)))
         if not large.rows:
-            return cls(all_pair_counts(memberships))
+            weighted = replace(memberships, frame=memberships.frame.withColumn("weight", F.lit(1)))
+            return cls(all_pair_counts(memberships), weighted)
         alike = large.frame.groupBy("digest").agg(F.expr("min(group) group"), F.expr("count(*) n"))
         roles = materialize(
             large.frame.join(alike, "group", "left").selectExpr(
@@ -87,10 +99,10 @@ class PairCounts:
             hubs=F.count("hub"),
         )
         cast = materialize(lookup(memberships.frame, roles, ["group"], "left", "size").drop("size"))
-        pairs = all_pair_counts(cast.where("hub IS NULL AND nvl(weight, 1) > 0"), "nvl(weight, 1)")
-        if not roles.metrics["hubs"]:
-            return cls(pairs)
-        return cls(pairs, materialize(cast.frame.where("hub IS NOT NULL").select("hub", "member")))
+        ordinary = cast.where(f"hub IS NULL AND {_WEIGHT} > 0")
+        in_hubs = cast.frame.where("hub IS NOT NULL").select("hub", "member")
+        stored_hubs = materialize(in_hubs) if roles.metrics["hubs"] else None
+        return cls(all_pair_counts(ordinary, _WEIGHT), ordinary, stored_hubs)
 
     @property
     def listed(self) -> Snapshot:
@@ -99,16 +111,23 @@ class PairCounts:
             self._pairs = materialize(self._pairs)
         return self._pairs
 
-    def add_to(self, pairs: DataFrame, load: str | None = None) -> DataFrame:
-        """Add ``shared`` to rows of ``(member, other)``; it is 0 for members that never meet.
-
-        ``load`` is SQL that tells from ``shared`` about how many rows a pair has.
-        """
-        if can_broadcast_pairs(self.listed):
-            counted = pairs.join(F.broadcast(self.listed.frame), ["member", "other"], "left")
-        else:
-            counted = lookup(pairs, self.listed, ["member", "other"], "left", load)
-        return self._add_hubs(counted.fillna(0, "shared"))
+    def listed_for(self, members: Snapshot) -> DataFrame:
+        """The rows of ``listed`` whose ``member`` is among the given ones."""
+        if isinstance(self._pairs, Snapshot):
+            return lookup(self._pairs.frame, members, ["member"], "left_semi")
+        return self._count(self._meetings(self._groups_of(members), self._ordinary))
+
+    def add_to(self, pairs: DataFrame) -> DataFrame:
+        """Add ``shared`` to rows of ``(member, other)``; it is 0 for members that never meet."""
+        if isinstance(self._pairs, Snapshot) and can_broadcast_pairs(self._pairs):
+            counted = pairs.join(F.broadcast(self._pairs.frame), _PAIR, "left")
+            return self._add_hubs(counted.fillna(0, "shared"))
+        pairs = rereadable(pairs)
+        wanted = materialize(pairs.select(*_PAIR).distinct())
+        found = self._pairs.frame if isinstance(self._pairs, Snapshot) else self._intersect(wanted)
+        counts = self._add_hubs(wanted.frame.join(found, _PAIR, "left").fillna(0, "shared"))
+        met = materialize(counts.where("shared > 0"))
+        return lookup(pairs, met, _PAIR, "left").fillna(0, "shared")
 
     def best_partners(self, members: DataFrame) -> DataFrame:
         """``(member, other, shared)`` for enough pairs to hold each member's best partners.
@@ -128,6 +147,34 @@ class PairCounts:
         once_each = united.groupBy("member", "other").agg(F.max("shared").alias("shared"))
         return self._add_hubs(once_each)
 
+    def _intersect(self, wanted: Snapshot) -> DataFrame:
+        """The counts of at least the ``wanted`` pairs.
+
+        One join intersects the lists of groups of all first members with those of all second ones,
+        so the long list of a member that is in many pairs is still read only once.
+        """
+        firsts, seconds = (
+            self._groups_of(materialize(wanted.frame.select(F.col(end).alias("member")).distinct()))
+            for end in _PAIR
+        )
+        meetings = self._meetings(firsts, seconds)
+        if can_broadcast_pairs(wanted):
+            meetings = meetings.join(F.broadcast(wanted.frame), _PAIR, "left_semi")
+        return self._count(meetings)
+
+    def _groups_of(self, members: Snapshot) -> Snapshot:
+        memberships = self._ordinary.frame.select("group", "member", "weight")
+        return materialize(lookup(memberships, members, ["member"], "left_semi"))
+
+    @staticmethod
+    def _meetings(firsts: Snapshot, seconds: Snapshot) -> DataFrame:
+        others = seconds.select("group", "member").rename(member="other")
+        return expanding_join(firsts, others, ["group"], ["member"])
+
+    @staticmethod
+    def _count(meetings: DataFrame) -> DataFrame:
+        return meetings.groupBy(*_PAIR).agg(F.expr(f"sum({_WEIGHT}) AS shared"))
+
     @cached_property
     def _hub_lists(self) -> Snapshot:
         """``(member, hubs, digest)``. Hubs are large, so no member is in very many."""

@@ -86,6 +86,7 @@ def shrink_size_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(matrix, "ZERO_FILL_COLUMNS", 2)
     monkeypatch.setattr(pairs, "BROADCAST_PAIRS_BYTES", -1)
     monkeypatch.setattr(recommender, "HEAD_PARTNERS", (4, 11))
+    monkeypatch.setattr(recommender, "MOST_BOUNDED_ITEMS", 8)
     monkeypatch.setattr(recommender.Recommender, "_is_worth_bounding", lambda *_: True)
     monkeypatch.setattr(text, "POSTING_SEGMENT_BITS", 1)
 

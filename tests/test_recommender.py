@@ -7,11 +7,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from batchlens.analytics import recommender
+from batchlens.analytics import recommender, score_bounds
 from batchlens.analytics.recommender import Recommender, recommend
 from batchlens.operators import pairs
+from batchlens.plans import all_queries, sql_of
+from batchlens.session import setting
 from batchlens.sources.scratch import materialize
-from tests.helpers import frame, rows
+from tests.helpers import assert_same, frame, rows, run_sql
 
 RATED = "user_id bigint, item_id bigint, rating double"
 
@@ -70,6 +72,19 @@ def test_pruned_lists_equal_brute_force(spark, slope, values, collectors):
     assert rows(recommend(frame(spark, RATED, ratings), 3)) == brute_force(ratings, 3)
 
 
+@pytest.mark.parametrize(
+    "name", ["recommend_top_items", "recommendation_reasons", "recommend_holdout_hit_rate"]
+)
+def test_sample_lists_are_exact_without_the_table_of_all_pairs(spark, sample_dir, monkeypatch, name):
+    monkeypatch.setattr(recommender, "DIRECT_PRODUCTS", 0)
+    monkeypatch.setattr(recommender, "HEAD_PARTNERS", (20, 60))
+    monkeypatch.setattr(score_bounds, "_PRODUCTS", 700)
+    monkeypatch.delattr(pairs.PairCounts, "listed")
+    query = all_queries()[name]
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "70"):
+        assert_same(query(spark, sample_dir), run_sql(sample_dir, sql_of(query)))
+
+
 def test_an_item_everyone_rated_leaves_only_a_few_contenders_per_user(spark):
     users = 2000
     ratings = [(user, item, 4.0) for user in range(users) for item in (-1, user)]
