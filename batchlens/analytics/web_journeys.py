@@ -115,7 +115,7 @@ def _source_at_least(order: str, source: str, window: WindowSpec) -> Column:
 
 
 def _steps(views: DataFrame, gap_seconds: int) -> tuple[DataFrame, int]:
-    """``(visit, step, page)`` with runs of one page merged, and the number of visits.
+    """One ``(visit, step, page)`` for each run of one page, and the number of visits.
 
     Views in one period of ``gap_seconds`` share a visit. They are numbered within the period, and a
     pass over each address's periods then finds its visits and where each period's numbers start.
@@ -150,12 +150,14 @@ def _steps(views: DataFrame, gap_seconds: int) -> tuple[DataFrame, int]:
             *key,
             "runs",
             "opens",
+            "merged",
             F.count_if("opens").over(in_order).alias("number"),
             (F.expr("sum(runs - merged)").over(in_order) - F.col("runs")).alias("offset"),
         ),
         visits=F.count_if("opens"),
     )
-    steps = lookup(runs, periods, key, load="runs").selectExpr(
+    # A period's first run is no step of its own if it goes on with the last page before it.
+    steps = lookup(runs, periods, key, load="runs").where("run > merged").selectExpr(
         "concat_ws(' ', remote_addr, number) AS visit", "offset + run AS step", "page"
     )
     return materialize(steps).frame, periods.metrics["visits"]
