@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from batchlens.operators.graph.contraction import dense_circles, name_groups
 from batchlens.operators.graph.pagerank import pagerank
 from batchlens.operators.graph.paths import breadth_first
-from batchlens.operators.graph.triangles import triangle_counts
+from batchlens.operators.graph.triangles import shared_neighbours, triangle_counts
 from batchlens.operators.joins import lookup
 from batchlens.operators.pairs import PairCounts
 from batchlens.operators.projection import both_ways
 from batchlens.operators.ranking import top_k
 from batchlens.sources.scratch import Snapshot, materialize
 
-# A circle joins another only if at least this share of its calls are with that one.
+# A group that already mostly calls itself joins another only if this share of its calls go there.
 CIRCLE_MIN_SHARE = 0.06
 
 # A number that has less than this share of its calls with any one circle belongs to none.
@@ -84,17 +84,19 @@ def hop_distances(calls: DataFrame) -> DataFrame:
 def communities(calls: DataFrame, min_share: float = CIRCLE_MIN_SHARE) -> DataFrame:
     """``(phone, community, members)``: circles that mostly call each other, by smallest number.
 
-    Every call counts, but for less the more its two ends differ in their numbers of contacts, so
-    that a hotline or a mass dialler pulls no circles together. Such a number is at home in no
-    circle and is a community of one, as is a number that is in touch with nothing else.
+    Every call counts: for more the more contacts its two ends share, so that a stray call between
+    circles is weak, and for less the more they differ in their numbers of contacts, so that a
+    hotline or a mass dialler pulls no circles together. Such a number is at home in no circle and
+    is a community of one, as is a number that is in touch with nothing else.
     """
     ties = _ties(calls).frame
     phones = materialize(ties.groupBy(F.col("src").alias("node")).agg(F.expr("count(*) contacts")))
-    sized = ties
+    sized = ties.join(both_ways(shared_neighbours(ties), "src", "dst"), ["src", "dst"], "left")
     for end in ("src", "dst"):
         of_end = phones.rename(node=end, contacts=f"of_{end}")
         sized = lookup(sized, of_end, [end], load=f"of_{end}")
-    in_thousandths = "ceil(1000D * weight * least(of_src, of_dst) / greatest(of_src, of_dst))"
+    likeness = "least(of_src, of_dst) / greatest(of_src, of_dst)"
+    in_thousandths = f"ceil(1000D * weight * {likeness} * (1 + sqrt(nvl(shared, 0))))"
     circles = dense_circles(sized.selectExpr("src", "dst", f"{in_thousandths} weight"), min_share)
 
     # Moving each member to the circle that it has most calls with mends early wrong merges.

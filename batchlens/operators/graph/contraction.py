@@ -31,9 +31,11 @@ def dense_circles(edges: DataFrame, min_share: float) -> Snapshot:
 
     Each edge must be given in both directions, with a whole ``weight``.
 
-    A group joins the one it is most strongly tied to for their sizes, provided that the tie is at
-    least ``min_share`` of its own weight and more than chance would give. Unlike modularity alone,
-    that rule does not lump circles together as the graph grows. Merging goes on until none is left.
+    A group that has most of its weight outside itself is no circle yet, and always joins the group
+    it is most strongly tied to for their sizes. So a circle of any size comes together, however
+    thinly its members spread their weight. A circle joins another only if their tie is over
+    ``min_share`` of its weight and not far below what chance would give. Unlike modularity, that
+    rule does not lump circles together as the graph grows. Merging goes on until none is left.
     """
     return keep_only(lambda: _compose(_circle_levels(edges, min_share))).select("node", "label")
 
@@ -85,10 +87,12 @@ def _circle_partners(graph: DataFrame, min_share: float) -> DataFrame:
     ties = lookup(from_src, of_dst, ["dst"], load="degree")
     strength = "if(src <> dst, weight / sqrt(volume * dst_volume), NULL)"
     strongest = F.expr(f"max(struct({strength}, dst, weight, volume, dst_volume)) AS tie")
-    best = ties.groupBy("src").agg(strongest, F.count("*").alias("degree")).select("*", "tie.*")
+    outside = F.expr("sum(if(src <> dst, weight, 0)) AS outside")
+    totals = ties.groupBy("src").agg(strongest, outside, F.count("*").alias("degree"))
+    best = totals.select("*", "tie.*")
     by_chance = F.col("dst_volume") / F.lit(volumes.metrics["total"])
-    joins = F.col("weight") / F.col("volume") > F.greatest(by_chance, F.lit(min_share))
-    label = F.when(joins, F.col("dst")).otherwise(F.col("src"))
+    is_close = F.col("weight") / F.col("volume") > F.greatest(by_chance / 2, F.lit(min_share))
+    label = F.when(F.expr("2 * outside > volume") | is_close, F.col("dst")).otherwise(F.col("src"))
     return best.select(F.col("src").alias("node"), label.alias("label"), "degree")
 
 

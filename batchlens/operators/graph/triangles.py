@@ -11,7 +11,25 @@ from batchlens.sources.scratch import materialize
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
-    """``(node, degree, triangles)``, ignoring direction, repeats and loops.
+    """``(node, degree, triangles)``, ignoring direction, repeats and loops."""
+    degrees, triangles = _triangles(edges)
+    corners = triangles.selectExpr("explode(array(origin, node, third)) AS node")
+    return (
+        degrees.unionByName(corners, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.max("degree").alias("degree"), F.count_if(F.isnull("degree")).alias("triangles"))
+    )
+
+
+def shared_neighbours(edges: DataFrame) -> DataFrame:
+    """``(src, dst, shared)``, with ``src < dst``, for each edge that is a side of any triangle."""
+    corners = _triangles(edges)[1].selectExpr("sort_array(array(origin, node, third)) AS at")
+    sides = corners.selectExpr("stack(3, at[0], at[1], at[0], at[2], at[1], at[2]) AS (src, dst)")
+    return sides.groupBy("src", "dst").agg(F.count("*").alias("shared"))
+
+
+def _triangles(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(node, degree)``, and each triangle once as ``(origin, node, third)``.
 
     Each edge is turned towards its better-connected end. A hub then points at almost nothing, no
     node points at more than the square root of twice the edges, and each triangle is found once, as
@@ -39,13 +57,6 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 
     spread = targets.frame.repartition(task_count(edges.sparkSession, simple.rows), "node")
     steps = spread.selectExpr("node AS origin", "targets AS own", "explode(targets) AS node")
-    corners = (
-        lookup(steps, targets, ["node"], load="degree")
-        .selectExpr("origin", "node", "explode(array_intersect(own, targets)) AS third")
-        .selectExpr("explode(array(origin, node, third)) AS node")
-    )
-    return (
-        degrees.frame.unionByName(corners, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.max("degree").alias("degree"), F.count_if(F.isnull("degree")).alias("triangles"))
+    return degrees.frame, lookup(steps, targets, ["node"], load="degree").selectExpr(
+        "origin", "node", "explode(array_intersect(own, targets)) AS third"
     )

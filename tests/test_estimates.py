@@ -244,6 +244,25 @@ def test_a_nested_circle_is_merged_to_the_end_whatever_lies_beside_it(spark, oth
     assert found[:8] == [(f"c{member}", "c0", 8) for member in range(8)]
 
 
+def evenly_calling(name: str, size: int, contacts: int) -> list[tuple[str, str]]:
+    draw = np.random.default_rng(size)
+    pairs = combinations((f"{name}-{member:03d}" for member in range(size)), 2)
+    return [pair for pair in pairs if draw.random() * (size - 1) < contacts]
+
+
+def test_circles_of_any_size_stay_whole_and_apart(spark):
+    shapes = {"a": (18, 17), "b": (30, 29), "c": (200, 199), "d": (100, 25), "e": (600, 40)}
+    pairs = [pair for name, shape in shapes.items() for pair in evenly_calling(name, *shape)]
+    pairs += [(f"{a}-{n:03d}", f"{b}-{n:03d}") for a, b in combinations(shapes, 2) for n in (1, 2)]
+    found = communities(frame(spark, CALLS, pairs)).select("community", "members").distinct()
+    assert rows(found) == [(f"{name}-000", size) for name, (size, _) in shapes.items()]
+
+
+def test_a_circle_that_is_the_whole_graph_stays_whole(spark):
+    found = communities(frame(spark, CALLS, evenly_calling("a", 100, 25)))
+    assert rows(found.select("community", "members").distinct()) == [("a-000", 100)]
+
+
 def test_most_sample_calls_stay_within_small_communities(spark, sample_dir):
     found = rows(calls.call_communities(spark, sample_dir))
     community = {phone: name for phone, name, _ in found}
