@@ -1,12 +1,12 @@
 """Stupid-backoff n-gram scores (Brants et al., 2007) from count tables partitioned by hash.
 
-For each order, documents are exploded into n-grams, these are summed into a count table, and the
-table is joined back to them. Then every word takes the longest n-gram that has a count, and the log
-scores are summed per document. No table is broadcast, pruned or held whole anywhere.
+For each order, documents are exploded into rows of n-grams, which Spark sums into a count table and
+joins back to them. Then every word takes the longest n-gram that has a count, and Spark sums the log
+scores per document. No table is broadcast, pruned by frequency or held whole anywhere.
 
 Documents are split into words once and stored in blocks. A block sends each distinct n-gram once,
-so even the commonest word has only a row per block. The n-grams of one block and one hash partition
-share a row, which takes about half the bytes of a row each. They are told apart by 64-bit hashes.
+as a 64-bit hash, so its cost does not depend on the size of the corpus, and even the commonest word
+has only a row per block. In a corpus of very many blocks, those rows are salted as well.
 """
 
 from __future__ import annotations
@@ -19,18 +19,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from batchlens.llm.arrays import limit_batches, list_array, offsets_of, pack, unpack
+from batchlens.llm.arrays import limit_batches, list_array, pack, unpack
 from batchlens.llm.words import HashedWords, Words
 from batchlens.operators.ordering import expand_runs
 from batchlens.session import cores, setting, task_count
 from batchlens.sources.scratch import Snapshot, concatenate, materialize
 
-# About how many bytes of text make a block, and fill a partition of a count table.
+# About how many bytes of text make a block.
 BLOCK_BYTES = 4 * 2**20
 
+# A common n-gram is counted and joined in one slice for every so many blocks.
+SLICE_BLOCKS = 10_000
+
+# N-grams of several words are counted in this many passes, by hash, to need less disk at once.
+PASSES = 2
+
 # A stored block is one large row, so few of them share a file, which a reader may hold whole.
 BLOCKS_PER_FILE = 8
 
@@ -63,23 +69,30 @@ def stupid_backoff_scores(
 
     Words are split at ASCII white space and keep their case. A null or blank text has no words, a
     score of 0 and no perplexity. Repeated rows each count and are each scored, ids may be null, and
-    other columns are ignored.
+    other columns are ignored. An empty table gives no rows.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be at least 1 and the backoff lie in (0, 1]")
     leave_out = corpus is None
     limit_batches(docs.sparkSession)
-    # One order at a time, so that only one order's shuffle is on disk.
+    # One pass at a time, so that only its shuffle is on disk.
     with setting(docs.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         scored = _in_blocks(docs)
         counted = scored if leave_out else _in_blocks(corpus)
-        shards, words = scored.blocks + (0 if leave_out else counted.blocks), counted.words
-        found = [_look_up(scored.rows, counted.rows, n, shards) for n in range(order, 0, -1)]
-    by_block = _grouped(concatenate(found).frame, "block", shards)
-    with_counts = _grouped(scored.rows, "block", shards).cogroup(by_block)
-    sums = with_counts.applyInArrow(
-        lambda block, counts: _score(block, counts, order, backoff, words, leave_out),
-        "doc_id bigint, n_words bigint, n_backoffs bigint, log_score double, copies bigint",
+        passes = [(n, part) for n in range(order, 0, -1) for part in range(_passes(n))]
+        found = [_look_up(scored, counted, n, part) for n, part in passes]
+    blocks, words = scored.blocks, counted.words
+    by_block = _grouped(concatenate(found).frame, "block", blocks)
+    matches = _grouped(scored.rows, "block", blocks).cogroup(by_block).applyInArrow(
+        lambda block, counts: _longest_matches(block, counts, order, words, leave_out),
+        "row bigint, doc_id bigint, copies bigint, ratios array<double>, backoffs array<int>",
+    )
+    each_word = matches.select("*", F.posexplode_outer("ratios").alias("place", "ratio"))
+    backoffs = F.expr("nvl(backoffs[place], 0)")
+    sums = each_word.groupBy("row", "doc_id", "copies").agg(
+        F.count("ratio").alias("n_words"),
+        F.sum(backoffs).alias("n_backoffs"),
+        F.sum(F.expr("ln(nvl(ratio, 1))") + backoffs * math.log(backoff)).alias("log_score"),
     )
     if scored.folded:
         sums = expand_runs(sums.withColumn("first", F.lit(0)), "first", "copies", "copy")
@@ -138,110 +151,119 @@ def _grouped(frame: DataFrame, key: str, groups: int) -> GroupedData:
     return frame.repartition(task_count(frame.sparkSession, groups), key).groupBy(key)
 
 
-def _look_up(scored: DataFrame, counted: DataFrame, n: int, shards: int) -> Snapshot:
-    """``(block, shard, counts, n)``: the corpus count of each distinct n-gram of every block."""
-    ngrams = _exploded(scored, n, shards)
-    # A corpus that scores itself holds all its n-grams, so one that the table lacks occurs once.
-    unlisted = int(counted is scored)
-    corpus_ngrams = ngrams if unlisted else _exploded(counted, n, shards)
-    table = corpus_ngrams.applyInArrow(
-        lambda rows: _sum_counts(rows, unlisted), "shard int, ngram bigint, count bigint"
-    )
-    joined = ngrams.cogroup(_grouped(table, "shard", shards)).applyInArrow(
-        lambda rows, counts: _join(rows, counts, unlisted),
-        "block int, shard int, counts binary",
-    )
-    return materialize(joined.withColumn("n", F.lit(n)))
-
+def _passes(n: int) -> int:
+    return min(n, PASSES)
 
-def _exploded(blocks: DataFrame, n: int, shards: int) -> GroupedData:
-    schema = "block int, shard int, ngrams array<bigint>, counts binary"
-    return _grouped(blocks.mapInArrow(partial(_explode, n, shards), schema), "shard", shards)
 
+def _look_up(scored: _Blocks, counted: _Blocks, n: int, part: int) -> Snapshot:
+    """``(block, n, counts)``: how often each distinct n-gram of a block occurs outside of it.
 
-def _explode(n: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams and their counts in hash order, a row per range of hashes."""
+    Counts are in the order of the hashes, and 0 for the n-grams of other passes. The count table
+    and the join both read one shuffle of the exploded rows.
+    """
+    ngrams, blocks = _exploded(scored, n, part), scored.blocks
+    if counted is not scored:
+        corpus = _exploded(counted, n, part).withColumn("place", F.lit(-1))
+        ngrams, blocks = ngrams.withColumn("own", F.lit(0)).union(corpus), blocks + counted.blocks
+    key = ["ngram", "slice"] if blocks > SLICE_BLOCKS else ["ngram"]
+    placed = ngrams.repartition(max(blocks // _passes(n), cores(ngrams.sparkSession)), *key)
+
+    table = placed.groupBy(*key).agg(
+        F.sum("own").alias("total"), F.min("place").alias("first"), F.max("place").alias("last")
+    )
+    if "slice" in key:
+        whole, merges = Window.partitionBy("ngram"), {"total": F.sum, "first": F.min, "last": F.max}
+        table = table.withColumns({name: merge(name).over(whole) for name, merge in merges.items()})
+    # An n-gram of only one block has nothing to tell it.
+    shared = table.where("first < last").select(*key, "total")
+    joined = placed.join(shared.hint("shuffle_hash"), key)
+    answers = joined.selectExpr("place", "total - own AS elsewhere")
+    if counted is not scored:
+        answers = answers.where("place >= 0")
+
+    def in_order(rows: pa.Table) -> pa.Table:
+        block, slots = np.divmod(rows["place"].to_numpy(), 2**32)
+        counts = np.zeros(slots.max() + 1, np.int64)
+        counts[slots] = rows["elsewhere"].to_numpy()
+        return pa.table({"block": block[:1].astype(np.int32), "counts": [pack(counts)]})
+
+    by_block = _grouped(answers.selectExpr("*", "int(shiftright(place, 32)) block"), "block", blocks)
+    packed = by_block.applyInArrow(in_order, "block int, counts binary")
+    return materialize(packed.withColumn("n", F.lit(n)))
+
+
+def _exploded(blocks: _Blocks, n: int, part: int) -> DataFrame:
+    """Each block's distinct n-grams: its ``own`` count, and its ``place`` by block and by hash."""
+    schema = "ngram bigint, slice int, own bigint, place bigint"
+    return blocks.rows.mapInArrow(partial(_explode, n, part), schema)
+
+
+def _explode(n: int, part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        words, copies = _contents(block)
+        (words, copies), number = _contents(block), block["block"][0].as_py()
         hashes, has_ngram = words.ngrams(n), words.places >= n - 1
         ngrams, counts = np.unique(hashes[has_ngram], return_counts=True)
         repeated = np.flatnonzero(has_ngram & np.repeat(copies > 1, words.lengths))
         further = copies[words.owners[repeated]] - 1
         np.add.at(counts, np.searchsorted(ngrams, hashes[repeated]), further)
-        shard, lengths = np.unique((ngrams >> 32) * np.uint64(shards) >> 32, return_counts=True)
+        slots = np.flatnonzero(ngrams % _passes(n) == part)
         yield pa.record_batch(
             {
-                "block": pa.repeat(block["block"][0], len(shard)),
-                "shard": shard.astype(np.int32),
-                "ngrams": list_array(ngrams.view(np.int64), lengths),
-                "counts": _packed_runs(counts, lengths),
+                "ngram": ngrams[slots].view(np.int64),
+                "slice": np.int32(number // SLICE_BLOCKS) * (counts[slots] > 1),
+                "own": counts[slots],
+                "place": number << 32 | slots,
             }
         )
 
 
-def _packed_runs(counts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    runs = np.split(counts, offsets_of(lengths))[1:-1]
-    return pa.array([pack(run) for run in runs], pa.binary())
-
-
-def _sum_counts(exploded: pa.Table, unlisted: int) -> pa.Table:
-    """One partition of a count table."""
-    counts = unpack(*exploded["counts"].to_pylist())
-    rows = pa.table({"ngram": pc.list_flatten(exploded["ngrams"]), "count": counts})
-    sums = rows.group_by("ngram", use_threads=False).aggregate([("count", "sum")])
-    listed = sums.filter(pc.greater(sums["count_sum"], unlisted))
-    shard = pa.repeat(exploded["shard"][0], len(listed))
-    return pa.table({"shard": shard, "ngram": listed["ngram"], "count": listed["count_sum"]})
-
-
-def _join(exploded: pa.Table, table: pa.Table, unlisted: int) -> pa.Table:
-    """One partition's rows with each n-gram replaced by its count."""
-    matches = pc.index_in(pc.list_flatten(exploded["ngrams"]), table["ngram"])
-    counts = table["count"].take(matches).fill_null(unlisted).to_numpy()
-    lists = _packed_runs(counts, pc.list_value_length(exploded["ngrams"]).to_numpy())
-    return exploded.select(["block", "shard"]).append_column("counts", lists)
-
-
-def _score(
-    block: pa.Table, found: pa.Table, order: int, backoff: float, total: int, leave_out: bool
+def _longest_matches(
+    block: pa.Table, found: pa.Table, order: int, total: int, leave_out: bool
 ) -> pa.Table:
+    """For every word of each document, its longest n-gram's count ratio and the words given up."""
     words, copies = _contents(block)
-    owners, places = words.owners, words.places
-    context = np.maximum(total - leave_out * words.lengths, 1)[owners]
-    ratio, matched = 1 / context, np.zeros(len(owners), np.int64)
+    context = np.maximum(total - leave_out * words.lengths, 1)[words.owners]
+    ratio, matched = 1 / context, np.zeros(len(context), np.int32)
     for n in range(1, order + 1):
-        rows = found.filter(pc.equal(found["n"], n)).sort_by("shard")
-        counts = _counts_at_words(words, n, unpack(*rows["counts"].to_pylist()), leave_out)
+        elsewhere = np.zeros(len(context), np.int64)
+        for part in map(unpack, found.filter(pc.equal(found["n"], n))["counts"].to_pylist()):
+            elsewhere[: len(part)] += part
+        counts = _counts_at_words(words, n, elsewhere, copies if leave_out else None)
         seen = counts > 0
         np.divide(counts, context, out=ratio, where=seen)
         matched[seen] = n
         context = np.roll(counts, 1)
-    steps = np.minimum(places + 1, order) - matched
-    log_scores = np.log(ratio) + steps * math.log(backoff)
+    backoffs = np.minimum(words.places + 1, order).astype(np.int32) - matched
     return pa.table(
         {
+            "row": block["block"][0].as_py() << 32 | np.arange(len(copies)),
             "doc_id": pc.list_flatten(block["doc_ids"]),
-            "n_words": words.lengths,
-            "n_backoffs": np.bincount(owners, steps, len(copies)).astype(np.int64),
-            "log_score": np.bincount(owners, log_scores, len(copies)).astype(np.float64),
             "copies": copies,
+            "ratios": list_array(ratio, words.lengths),
+            "backoffs": list_array(backoffs, words.lengths),
         }
     )
 
 
-def _counts_at_words(words: Words, n: int, distinct: np.ndarray, leave_out: bool) -> np.ndarray:
-    """The count of the n-gram that ends at each word, from those of the ``distinct`` n-grams."""
+def _counts_at_words(
+    words: Words, n: int, elsewhere: np.ndarray, copies: np.ndarray | None
+) -> np.ndarray:
+    """The count of the n-gram that ends at each word, from those of the distinct n-grams.
+
+    Given the ``copies`` of each document, all other rows of the block count as well.
+    """
     hashes, ends = words.ngrams(n), np.flatnonzero(words.places >= n - 1)
     ends = ends[np.argsort(hashes[ends])]
     is_new = _run_starts(hashes[ends])
     index = np.cumsum(is_new) - 1
-    found = distinct[index]
-    if leave_out:
+    found = elsewhere[index]
+    if copies is not None:
         # Equal n-grams are put in text order, so that those of one document lie side by side.
         ends = np.sort(index << 32 | ends) & 2**32 - 1
         starts = np.flatnonzero(is_new | _run_starts(words.owners[ends]))
         own = np.diff(starts, append=len(ends))
-        found -= np.repeat(own, own)
+        in_block = np.bincount(index, copies[words.owners[ends]]).astype(np.int64)
+        found += in_block[index] - np.repeat(own, own)
     counts = np.zeros(len(hashes), np.int64)
     counts[ends] = found
     return counts

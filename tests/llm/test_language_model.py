@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import pytest
 
 from batchlens.llm import language_model
 from batchlens.llm.language_model import stupid_backoff_scores
-from tests.helpers import frame, rows
+from tests.helpers import frame, physical_plan, rows, watch_writes
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
 
@@ -56,6 +57,18 @@ def test_each_document_is_scored_by_all_the_others(spark, monkeypatch, order):
     assert scored[0] == (0, 0, 0, 0.0, None)
 
 
+def test_spark_counts_joins_and_sums_with_common_words_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(language_model, "SLICE_BLOCKS", 3)
+    texts, plans = [*map(prose, range(60)), prose(0)], []
+    watch_writes(monkeypatch, plans.append)
+    scored = stupid_backoff_scores(documents(spark, texts), order=2)
+    assert re.search(r"(?s)Join \[ngram#\w+, slice#\w+\].*HashAggregate.*sum\(own", plans[-1])
+    assert "sum((ln(" in physical_plan(scored)
+    expected = [brute_force(text, all_counts(texts, 2), 2, leave_out=True) for text in texts]
+    assert [row[3] for row in rows(scored)] == pytest.approx(expected)
+
+
 def test_another_corpus_prefers_the_word_order_that_it_knows(spark):
     known = [prose(seed) for seed in range(20)]
     texts = [known[0], " ".join(reversed(known[0].split())), "quite unheard words"]
