@@ -10,6 +10,7 @@ scores, and a candidate's score is the sum over the lists.
 3. Those entries raise the cutoff and bound each candidate. The remaining ones are scored exactly.
 
 A list is never stored: its pieces are computed in tiles of a block of queries by a block of rows.
+Only the first two phases pass over that grid; a candidate that is scored is fetched by its id.
 
 Vectors that are much like the query would all pass the threshold in whichever range holds most of
 their length. So partial scores are *balanced*: each is shifted by how unevenly the two vectors fill
@@ -30,7 +31,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from batchlens.llm.arrays import as_matrix
+from batchlens.llm.arrays import limit_batches
+from batchlens.llm.ragged import Ragged
 from batchlens.operators.joins import lookup
 from batchlens.operators.ranking import top_k
 from batchlens.session import cores, task_count
@@ -62,10 +64,12 @@ def top_inner_products(
 
     A row takes no part if its id, its vector or a component is null. Rows that share an id count as
     one, with the greatest of their vectors. A shorter vector goes on with zeros, and a score beyond
-    64 bits stops at the nearest 64-bit integer. Other columns are ignored.
+    64 bits stops at the nearest 64-bit integer. Other columns are ignored, and an empty table gives
+    no rows.
     """
     if min(k, lists, head) < 1:
         raise ValueError("k, lists and head must be at least 1")
+    limit_batches(rows.sparkSession)
     asked = _store(_usable(queries))
     # Of equal vectors, only the first k can win, or one more if the query is among them.
     searched = _store(top_k(_usable(rows), ["vector"], ["id"], k + 1).drop("rank"))
@@ -104,7 +108,8 @@ class _Grid:
 
     @property
     def width(self) -> int:
-        return max(self.queries.metrics["width"] or 0, self.rows.metrics["width"] or 0, 1)
+        """The mean length of a row. The last range holds all that a longer vector has beyond it."""
+        return max(math.ceil((self.rows.metrics["components"] or 0) / max(self.rows.rows, 1)), 1)
 
     def scan(self, queries: DataFrame, balance: Column, choose: Choice) -> DataFrame:
         """The entries of all lists that ``choose`` picks from the partial scores of each tile.
@@ -114,24 +119,23 @@ class _Grid:
         width, lists = math.ceil(self.width / self.lists), self.lists
         tiles = self._tiles(queries.withColumn("balance", balance))
         ranges = tiles.withColumn("list", _each_of(lists))
-        ranges = ranges.withColumn("vector", F.slice("vector", F.col("list") * width + 1, width))
+        extent = F.when(F.col("list") < lists - 1, width).otherwise(F.size("vector"))
+        ranges = ranges.withColumn("vector", F.slice("vector", F.col("list") * width + 1, extent))
         return self._by_tile(ranges, *_TILE, "list").applyInArrow(
-            lambda tile: _scan_tile(tile, width, lists, choose), from_arrow_schema(_ENTRIES)
+            lambda tile: _scan_tile(tile, lists, choose), from_arrow_schema(_ENTRIES)
         )
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """The exact ``score`` of each ``(query_id, vec_id)``."""
-        width = self.width
-        placed = pairs.select(
-            "query_id",
-            "vec_id",
-            self._block_of("query_id", self.queries).alias("query_block"),
-            self._block_of("vec_id", self.rows).alias("row_block"),
-        )
-        tiles = self._by_tile(self._tiles(self.queries.frame), *_TILE)
-        return tiles.cogroup(self._by_tile(placed, *_TILE)).applyInArrow(
-            lambda tile, wanted: _score_pairs(tile, wanted, width),
-            "query_id bigint, vec_id bigint, score bigint",
+        asking = self.queries.select("id", "vector").rename(id="query_id", vector="ours")
+        searched = self.rows.select("id", "vector").rename(id="vec_id", vector="theirs")
+        tasks = task_count(pairs.sparkSession, self._blocks(self.queries) * self._blocks(self.rows))
+        spread = pairs.select("query_id", "vec_id").repartition(tasks, "query_id", "vec_id")
+        both = lookup(lookup(spread, searched, ["vec_id"]), asking, ["query_id"])
+        common = F.least(F.size("ours"), F.size("theirs"))
+        sides = (F.slice(side, 1, common).alias(side) for side in ("ours", "theirs"))
+        return both.select("query_id", "vec_id", *sides).mapInArrow(
+            lambda batches: map(_score_pairs, batches), "query_id long, vec_id long, score long"
         )
 
     def _tiles(self, queries: DataFrame) -> DataFrame:
@@ -155,7 +159,7 @@ class _Grid:
 
     def _blocks(self, side: Snapshot) -> int:
         least = cores(side.frame.sparkSession) if side is self.rows else 1
-        return max(math.ceil(side.rows * self.width / BLOCK_COMPONENTS), least)
+        return max(math.ceil((side.metrics["components"] or 0) / BLOCK_COMPONENTS), least)
 
     def _block_of(self, id_column: str, side: Snapshot) -> Column:
         return F.pmod(F.xxhash64(id_column), F.lit(self._blocks(side))).cast("int")
@@ -169,7 +173,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _store(vectors: DataFrame) -> Snapshot:
     length = F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x))")
-    return materialize(vectors.withColumn("length", length), width=F.max(F.size("vector")))
+    return materialize(vectors.withColumn("length", length), components=F.sum(F.size("vector")))
 
 
 def _each_of(count: int) -> Column:
@@ -195,34 +199,33 @@ def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
     return tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
 
 
-def _scan_tile(tile: pa.Table, width: int, lists: int, choose: Choice) -> pa.Table:
+def _scan_tile(tile: pa.Table, lists: int, choose: Choice) -> pa.Table:
     queries, rows = _sides(tile)
     if not len(rows):
         return _ENTRIES.empty_table()
-    # Two more components on either side add the balance and the rounding margin to each product.
-    matrix, row_lengths, excess = _range_of(rows, width, lists)
-    searched = np.column_stack([matrix, row_lengths, excess])
-    matrix, lengths, excess = _range_of(queries, width, lists)
-    shift, margins = -queries["balance"].to_numpy() / 2, ROUNDING_MARGIN * lengths
-    asking = np.column_stack([matrix, margins + shift * excess, shift * lengths])
-
+    searched, row_lengths, row_excess = _range_of(rows, lists)
     ids, step, found = rows["id"].to_numpy(), max(MOST_SCORES // len(rows), 1), []
     for start in range(0, len(queries), step):
         some = queries.slice(start, step)
-        partials = asking[start : start + step] @ searched.T
+        asking, lengths, excess = _range_of(some, lists)
+        shift, margins = -some["balance"].to_numpy() / 2, ROUNDING_MARGIN * lengths
+        # Two more components on either side add the balance and the rounding margin.
+        extras = np.column_stack([margins + shift * excess, shift * lengths])
+        partials = asking.products(searched) + extras @ np.vstack([row_lengths, row_excess])
         is_own = some["id"].to_numpy()[:, None] == ids
         partials[is_own] = -np.inf
         query, row = np.nonzero(choose(partials, some, ids) & ~is_own)
         query_ids, numbers = (some[name].to_numpy()[query] for name in ("id", "list"))
-        scores = partials[query, row], margins[start + query] * row_lengths[row]
+        scores = partials[query, row], margins[query] * row_lengths[row]
         found.append(pa.record_batch([query_ids, ids[row], numbers, *scores], _ENTRIES))
     return pa.Table.from_batches(found, _ENTRIES)
 
 
-def _range_of(side: pa.Table, width: int, lists: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _range_of(side: pa.Table, lists: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
     """One range of the vectors, their whole lengths, and how much more than its share it holds."""
-    matrix, length = as_matrix(side["vector"], width).astype(np.float64), side["length"].to_numpy()
-    return matrix, length, (matrix**2).sum(axis=1) / np.maximum(length, 1) - length / lists
+    vectors = Ragged.of(side["vector"].cast(pa.list_(pa.float64()), safe=False))
+    length = side["length"].to_numpy()
+    return vectors, length, vectors.squares() / np.maximum(length, 1) - length / lists
 
 
 def _choose_heads(depth: int, partials: np.ndarray, *_: object) -> np.ndarray:
@@ -241,16 +244,11 @@ def _choose_above_threshold(
     return partials * lists >= cutoffs + loses_ties
 
 
-def _score_pairs(tile: pa.Table, pairs: pa.Table, width: int) -> pa.Table:
-    sides = [
-        (as_matrix(side["vector"], width), np.searchsorted(side["id"], pairs[name]))
-        for side, name in zip(_sides(tile), ("query_id", "vec_id"))
-    ]
-    scores = np.empty(len(pairs), np.int64)
-    step = max(MOST_SCORES // width, 1)
-    for start in range(0, len(pairs), step):
-        ours, theirs = (matrix[chosen[start : start + step]] for matrix, chosen in sides)
-        if np.abs(ours.astype(np.float64) * theirs).sum(axis=1).max() > _LONG.max / 2:
-            ours = ours.astype(object)
-        scores[start : start + step] = np.clip((ours * theirs).sum(axis=1), _LONG.min, _LONG.max)
-    return pairs.select(["query_id", "vec_id"]).append_column("score", pa.array(scores))
+def _score_pairs(pairs: pa.RecordBatch) -> pa.RecordBatch:
+    """The exact product of each pair of equally long vectors."""
+    vectors, others = Ragged.of(pairs["ours"]), Ragged.of(pairs["theirs"]).values
+    sizes = vectors.reduce(np.add, np.abs(vectors.values.astype(np.float64) * others))
+    if sizes.max(initial=0) > _LONG.max / 2:
+        others = others.astype(object)
+    scores = np.clip(vectors.reduce(np.add, vectors.values * others), _LONG.min, _LONG.max)
+    return pairs.select(["query_id", "vec_id"]).append_column("score", pa.array(scores, "int64"))

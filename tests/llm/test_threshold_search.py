@@ -9,7 +9,7 @@ from batchlens.llm import threshold_search
 from batchlens.llm.threshold_search import top_inner_products
 from batchlens.llm.vectors import quantize
 from batchlens.sources.scratch import materialize
-from tests.helpers import frame, rows
+from tests.helpers import frame, physical_plan, rows, watch_writes
 from tests.llm.corpus import at_cosine, with_clashing_columns
 
 SCHEMA = "vec_id bigint, vector array<bigint>"
@@ -60,6 +60,16 @@ def test_a_clump_of_near_copies_returns_few_entries(spark, monkeypatch):
     assert entries < 0.1 * 2000 * len(queries)
 
 
+def test_overlong_vectors_widen_no_other_row_and_the_grid_is_passed_twice(spark, monkeypatch):
+    draw, plans = np.random.default_rng(2), []
+    watch_writes(monkeypatch, plans.append)
+    lengths = [1_000_000, 600_000, *[8] * 20_000]
+    vectors = [(i, draw.integers(0, 9, length).tolist()) for i, length in enumerate(lengths)]
+    found = top_inner_products(frame(spark, SCHEMA, vectors[:4]), frame(spark, SCHEMA, vectors), 3)
+    assert "".join([*plans, physical_plan(found)]).count("GroupsInArrow") == 2
+    assert rows(found) == brute_force(vectors[:4], vectors, 3)
+
+
 def test_odd_vectors(spark, everything_is_large):
     usable = [
         (1, [5, -5, 1]),
