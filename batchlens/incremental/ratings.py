@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.incremental.store import Store
-from batchlens.operators.joins import expanding_join
+from batchlens.operators.joins import expanding_join, lookup
 from batchlens.operators.projection import both_ways
 from batchlens.records.ratings import valid_ratings
 from batchlens.sources.batch_table import DEFAULT_BUCKETS, BatchTable
-from batchlens.sources.scratch import measure
+from batchlens.sources.scratch import materialize, measure
 from batchlens.sources.tables import SCHEMAS
 
 
@@ -49,14 +49,19 @@ class CooccurrenceCounts(Store):
             return
         self._rated.append_new(batch_id, valid_ratings(batch))
         new = self._rated.read_written_by(batch_id)
-        old = self._rated.read_before(batch_id, self._rated.changed_by(batch_id))
+        stored = self._rated.read_before(batch_id, self._rated.changed_by(batch_id))
+        users = materialize(new.select("user_id").distinct())
+        old = lookup(stored.where(self._rated.near(users.frame)), users, ["user_id"], "left_semi")
         partners = old.selectExpr("user_id", "item_id AS other_id", "true AS is_old").unionByName(
             new.selectExpr("user_id", "item_id AS other_id", "false AS is_old")
         )
+        histories = materialize(partners)
         added = (
-            expanding_join(measure(new), measure(partners), ["user_id"], ["item_id"])
+            expanding_join(measure(new), histories, ["user_id"], ["item_id"])
             .where("is_old OR item_id <= other_id")
             .groupBy("item_id", "other_id")
             .agg(F.count("*").alias("n"))
         )
         self.result.append(batch_id, both_ways(added, "item_id", "other_id"))
+        users.discard()
+        histories.discard()

@@ -72,7 +72,7 @@ def upsert_changed(
     if summary.has(batch_id):
         return
     touched = materialize(source.read_written_by(batch_id).select(*key).distinct())
-    current = source.read(source.changed_by(batch_id))
+    current = source.read(source.changed_by(batch_id)).where(source.near(touched.frame))
     summary.append(batch_id, derive(lookup(current, touched, key, "left_semi")))
     touched.discard()
 

@@ -98,6 +98,7 @@ class WebSessions(Store):
             f"gaps of up to {gap_seconds} seconds",
             merge={"balance": "sum(balance)"},
             keep="balance <> 0",
+            lookup_by="remote_addr",
         )
 
     def load(self, batch_id: str, batch: DataFrame) -> None:
@@ -117,7 +118,7 @@ class WebSessions(Store):
         stored = self.result.read(day for day in self.result.partitions() if day >= first_day)
         begun = stored.where(f"started_at <= timestamp_seconds({reach.metrics['until']})")
         near = (
-            lookup(begun, reach, ["remote_addr"], load=1)
+            lookup(begun.where(self.result.near(reach.frame)), reach, ["remote_addr"], load=1)
             .where("unix_seconds(ended_at) >= since AND unix_seconds(started_at) <= until")
             .select(*new.frame.columns)
         )

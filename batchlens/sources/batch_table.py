@@ -18,11 +18,12 @@ from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchlens.sources.filesystem import Location
+from batchlens.sources.key_filter import PAGE_ROWS, among
 from batchlens.sources.scratch import materialize
 
 # A write to more partitions than this is shuffled first, lest every task leave a file in each.
@@ -54,6 +55,9 @@ class BatchTable:
 
     ``rules`` describes any settings that the rows depend on. Like all of the above, it must be the
     same whenever the table is opened, so that batches cannot silently disagree.
+
+    Files are sorted by the column ``lookup_by``, so that a read for a few of its values skips most
+    of their pages.
     """
 
     def __init__(
@@ -66,6 +70,7 @@ class BatchTable:
         merge: Mapping[str, str] | None = None,
         keep: str = "true",
         buckets: int = 1,
+        lookup_by: str | None = None,
     ) -> None:
         self._spark = spark
         self._data = Location(spark, f"{path}/data")
@@ -74,6 +79,7 @@ class BatchTable:
         self._schema = T.StructType.fromDDL(schema)
         self._known_commits = 0
         self.partition = partition
+        self.lookup_by = lookup_by
         self._definition = {
             "schema": schema,
             "partition": partition,
@@ -103,12 +109,13 @@ class BatchTable:
     ) -> BatchTable:
         """A table with no natural partition, such as a day, in buckets by the ``key`` columns.
 
-        An existing table keeps the number of buckets that it began with.
+        Its files are sorted by the first of them. An existing table keeps its number of buckets.
         """
         if Location(spark, f"{path}/commits/{_file_name(0)}").exists():
             buckets = cls.open(spark, path).buckets
         partition = f"pmod(xxhash64({key}), {buckets})"
-        return cls(spark, path, schema, partition, merge=merge, buckets=buckets)
+        first = key.partition(",")[0]
+        return cls(spark, path, schema, partition, merge=merge, buckets=buckets, lookup_by=first)
 
     @property
     def buckets(self) -> int:
@@ -144,6 +151,10 @@ class BatchTable:
         """The current rows, of all partitions or of the given ones."""
         return self._scan(self._latest().folders, partitions)
 
+    def near(self, rows: DataFrame) -> Column:
+        """A condition that reaches the scan, and keeps all that share ``lookup_by`` with a row."""
+        return among(rows, self.lookup_by) if self.lookup_by else F.lit(True)
+
     def read_before(self, batch_id: str, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows as they were just before a batch was applied."""
         return self._scan(self._load(self._number_of(batch_id) - 1).folders, partitions)
@@ -163,7 +174,8 @@ class BatchTable:
         parts = F.collect_set(F.expr(self.partition).cast("string"))
         staged = materialize(rows.to(self._schema).distinct(), touched=parts)
         touched = list(staged.metrics["touched"])
-        unseen = staged.frame.join(self.read(touched), self._schema.names, "left_anti")
+        stored = self.read(touched).where(self.near(staged.frame))
+        unseen = staged.frame.join(stored, self._schema.names, "left_anti")
         self._commit(batch_id, unseen, emptied=[], partitions_hit=len(touched))
         staged.discard()
 
@@ -218,7 +230,11 @@ class BatchTable:
         labelled = rows.withColumn(_PART, F.expr(self.partition))
         if partitions_hit > MOST_FILES_PER_TASK:
             labelled = labelled.hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(f"{self._data.uri}/{attempt}")
+        options = {}
+        if self.lookup_by:
+            labelled = labelled.sortWithinPartitions(_PART, self.lookup_by)
+            options = {"parquet.page.row.count.limit": PAGE_ROWS}
+        labelled.write.options(**options).partitionBy(_PART).parquet(f"{self._data.uri}/{attempt}")
         return self._folders_of(attempt)
 
     def _folders_of(self, attempt: str) -> Folders:

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from batchlens.incremental import mail, ratings, text, tower, web
 from batchlens.incremental.store import (
@@ -18,9 +19,12 @@ from batchlens.incremental.store import (
     batches_in_order,
 )
 from batchlens.plans import mail_sql, ratings_sql, text_sql, tower_sql, web_sql
+from batchlens.session import setting
 from batchlens.sources import batch_table
 from batchlens.sources.batch_table import BatchTable
 from batchlens.sources.filesystem import Location
+from batchlens.sources.key_filter import among
+from batchlens.sources.scratch import materialize
 from batchlens.sources.tables import SCHEMAS, load_table
 from batchlens.streaming.first_seen import append_new_lines
 from batchlens.streaming.replay import replay
@@ -113,6 +117,51 @@ def test_a_batch_of_one_row_writes_only_what_it_changes(spark, sample_dir, tmp_p
     assert before > 100 and 1 <= stored_rows(tmp_path) - before <= 2
 
 
+def rows_scanned(written, folder: Path) -> int:
+    """Run a plan, and count the rows that its scans below a folder did not skip."""
+    with setting(written.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        plan = written.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    leaves = (plan.collectLeaves().apply(i) for i in range(plan.collectLeaves().size()))
+    scans = (leaf for leaf in leaves if leaf.nodeName().startswith("Scan parquet"))
+    below = (scan for scan in scans if str(folder) in scan.relation().inputFiles()[0])
+    return sum(scan.longMetric("numOutputRows").value() for scan in below)
+
+
+# For each store, the made-up row that belongs to the n-th of many keys.
+ROW_OF_KEY = {
+    mail.ArchivedMessages: lambda n: (n, archive_page((f"s{n}", "x", "Mon, 01 Dec, 03:28"))),
+    mail.ThreadReplies: lambda n: ("list", NOON, f"ann$$topic {n}$$1000"),
+    ratings.CooccurrenceCounts: lambda n: (n // 2, n, 5.0, 0),
+    web.WebSessions: lambda n: ("log", NOON, log_line(f"client{n}")),
+}
+
+
+@pytest.mark.parametrize(("kind", "table"), [s[::2] for s in STORES if s[0] in ROW_OF_KEY])
+def test_a_batch_of_one_row_reads_only_a_few_pages(spark, tmp_path, monkeypatch, kind, table):
+    monkeypatch.setattr(batch_table, "PAGE_ROWS", 100)
+    store = kind(spark, str(tmp_path))
+    history = [ROW_OF_KEY[kind](n) for n in range(20_000) if n != 7_777]
+    store.load("history", frame(spark, SCHEMAS[table], history))
+    scanned, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        scanned.append(rows_scanned(writer._df, tmp_path))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    store.load("one", frame(spark, SCHEMAS[table], [ROW_OF_KEY[kind](7_777)]))
+    assert 50 < sum(scanned) < 0.05 * len(history)
+
+
+def test_a_key_filter_keeps_long_and_broken_keys(spark):
+    keys = ["'a'", "'b'", "repeat('é', 200)", "string(X'61ff')"]
+    table = materialize(spark.range(1).selectExpr(f"posexplode(array({', '.join(keys)}))")).frame
+    for wanted, kept in (("pos IN (0, 2)", [0, 2]), ("pos = 3", [0, 1, 2, 3])):
+        found = table.where(among(table.where(wanted), "col")).select("pos")
+        assert rows(found) == [(pos,) for pos in kept]
+
+
 def test_small_batches_are_compacted_without_rewriting_the_large_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_table, "MOST_FOLDERS", 3)
     counts = text.WordCounts(spark, str(tmp_path), buckets=1)
