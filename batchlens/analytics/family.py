@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.operators.graph.contraction import connected_components, name_groups
+from batchlens.operators.graph.cycles import strong_components
 from batchlens.operators.graph.numbering import by_name, by_number, number_nodes
-from batchlens.operators.graph.paths import transitive_closure
-from batchlens.operators.joins import expanding_join
+from batchlens.operators.graph.paths import longest_paths, transitive_closure
+from batchlens.operators.joins import expanding_join, lookup
 from batchlens.operators.ordering import split_counts
 from batchlens.operators.pairs import shared_groups
-from batchlens.sources.scratch import materialize
+from batchlens.sources.scratch import Snapshot, materialize
 
 # Identical links travel through the join as one row for up to this many copies.
 COPIES_PER_ROW = 256
@@ -49,3 +50,30 @@ def families(links: DataFrame) -> DataFrame:
     people = number_nodes(edges.selectExpr("explode(array(src, dst)) AS node"))
     labels = connected_components(by_number(edges, people)).frame
     return name_groups(by_name(labels, people)).toDF("person", "family", "members")
+
+
+def mark_circular(links: DataFrame) -> Snapshot:
+    """Each link once, as ``(child, parent, circular)``: whether it makes one one's own ancestor."""
+    marked = materialize(links.select("child", "parent").distinct()).frame
+    labels = strong_components(marked.toDF("src", "dst"))
+    for end in ("child", "parent"):
+        marked = lookup(marked, labels.rename(node=end, label=f"of_{end}"), [end], "left")
+    circular = "nvl(of_child, child) = nvl(of_parent, parent) AS circular"
+    return materialize(marked.selectExpr("child", "parent", circular))
+
+
+def generations(marked: Snapshot) -> DataFrame:
+    """``(person, generation, parents, on_cycle)`` for everyone in :func:`mark_circular` links.
+
+    Only sound links count. Someone without parents is of generation 0, and anyone else of the one
+    after that of their latest parent.
+    """
+    sound = marked.where("NOT circular").select("child", "parent").rename(child="src", parent="dst")
+    roles = marked.frame.selectExpr("circular", "posexplode(array(child, parent)) AS (role, node)")
+    people = roles.groupBy("node").agg(
+        F.expr("count_if(role = 0 AND NOT circular) AS parents"),
+        F.expr("bool_or(circular) AS on_cycle"),
+    )
+    return people.join(longest_paths(sound), "node", "left").selectExpr(
+        "node AS person", "int(nvl(steps, 0)) AS generation", "parents", "on_cycle"
+    )

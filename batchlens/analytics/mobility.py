@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from batchlens.analytics.dwell import MAX_GAP_MINUTES
-from batchlens.functions.times import DAY, hour_start, period_number, utc_day
+from batchlens.functions.times import DAY, HOUR, hour_start, period_number, utc_day
+from batchlens.operators.joins import expanding_join
 from batchlens.operators.spans import group_close_spans
+from batchlens.sources.scratch import materialize
 
 MAX_GAP_SECONDS = MAX_GAP_MINUTES * 60
 
@@ -54,6 +56,37 @@ def stays(timeline: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFr
     return joined.select("imsi", "started_at", "ended_at", "position", "pings")
 
 
+def encounters(all_stays: DataFrame, min_seconds: int = HOUR) -> DataFrame:
+    """``(imsi, other_imsi, encounters, positions, seconds, first_met_at)`` for each pair that met.
+
+    An encounter is two stays at one position that overlap by ``min_seconds`` or more. It is found
+    once, in the hour in which the later stay begins, so a cell's stays are never all paired. An
+    hour of a busy cell is cut into tiles.
+    """
+    if min_seconds < 1:
+        raise ValueError(f"min_seconds must be at least 1, not {min_seconds}")
+    timed = all_stays.selectExpr(
+        "position", "imsi", "unix_seconds(started_at) AS start", "unix_seconds(ended_at) AS end"
+    ).where(f"end - start >= {min_seconds}")
+    hours = f"sequence(floor(start / {HOUR}), floor((end - {min_seconds}) / {HOUR}))"
+    open_to_meet = materialize(timed.selectExpr("*", f"explode({hours}) AS hour"))
+    arriving = open_to_meet.where(f"hour = floor(start / {HOUR})")
+    present = open_to_meet.rename(imsi="host", start="since", end="until")
+    return (
+        expanding_join(arriving, present, ["position", "hour"], ["imsi"])
+        .withColumn("overlap", F.expr("least(end, until) - start"))
+        .where("since < start AND host <> imsi OR since = start AND host < imsi")
+        .where(F.col("overlap") >= min_seconds)
+        .groupBy(F.least("imsi", "host").alias("imsi"), F.expr("greatest(imsi, host) other_imsi"))
+        .agg(
+            F.count("*").alias("encounters"),
+            F.count_distinct("position").alias("positions"),
+            F.sum("overlap").alias("seconds"),
+            F.timestamp_seconds(F.min("start")).alias("first_met_at"),
+        )
+    )
+
+
 def moves(timeline: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
     """``(imsi, moved_at, from_position, to_position, seconds)`` for each change of position.
 

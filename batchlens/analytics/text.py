@@ -1,4 +1,4 @@
-"""Word counts and inverted indexes."""
+"""Word counts, keywords and inverted indexes."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import words
+from batchlens.operators.joins import lookup
 from batchlens.operators.lists import end_to_end, sorted_lists
 from batchlens.operators.ordering import running_totals
+from batchlens.operators.ranking import top_k
 from batchlens.session import across_cores
+from batchlens.sources.scratch import materialize
 
 # A segment of a posting list covers 2 ** 14 consecutive document ids.
 POSTING_SEGMENT_BITS = 14
@@ -31,6 +34,26 @@ def frequency_ranks(counts: DataFrame) -> DataFrame:
     return ranked.frame.select("word", "n", "rank", coverage.alias("coverage"))
 
 
+def keywords(documents: DataFrame, k: int = 10) -> DataFrame:
+    """``(doc_id, rank, word, n, docs, score)``: the ``k`` words that most set a document apart.
+
+    A word that occurs ``n`` times in a document, and in ``docs`` of the ``D`` documents that have
+    any word, scores ``(1 + ln n) * ln(D / docs)``. Ties go to the smaller word.
+    """
+    occurrences = materialize(
+        across_cores(documents.select("doc_id", "text"), "doc_id")
+        .select("doc_id", F.posexplode(words("text")).alias("place", "word"))
+        .groupBy("doc_id", "word")
+        .agg(F.count("*").alias("n"), F.expr("min(place) = 0 AS comes_first")),
+        documents=F.count_if("comes_first"),
+    )
+    holders = materialize(occurrences.frame.groupBy("word").agg(F.count("*").alias("docs")))
+    score = (1 + F.ln("n")) * F.ln(occurrences.metrics["documents"] / F.col("docs"))
+    scored = lookup(occurrences.frame, holders, ["word"], load="docs").withColumn("score", score)
+    best = top_k(scored, ["doc_id"], [F.desc("score"), "word"], k)
+    return best.select("doc_id", "rank", "word", "n", "docs", "score")
+
+
 def inverted_index(
     pairs: DataFrame, key: str = "key", value: str = "value", segments: bool = False
 ) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from batchlens.analytics.family import two_hop
+from batchlens.analytics.family import generations, mark_circular, two_hop
 from batchlens.jobs.registry import Rejects, job
-from batchlens.operators.quality import accepted, audit
+from batchlens.operators.quality import REASON, accepted, audit
 from batchlens.records.family import check_links, read_links
-from batchlens.sources.sinks import REPLACE, write_delimited
+from batchlens.sources.sinks import REPLACE, write_delimited, write_table
 from batchlens.sources.text import Paths
 
 
@@ -21,3 +22,27 @@ def grandparent_pairs(
     rejects = audit(links, strict)
     write_delimited(two_hop(accepted(links)), output, mode=REPLACE)
     return rejects
+
+
+@job
+def family_generations(
+    spark: SparkSession, inputs: Paths, output: str, *, strict: bool = False
+) -> Rejects:
+    """Clean "child parent" lines of circular links, and give everyone their generation.
+
+    Writes three Parquet tables: the sound links, each once; the quarantine, which holds skipped
+    rows and circular links with their reason; and the generations.
+    """
+    checked = check_links(read_links(spark, inputs))
+    marked = mark_circular(accepted(checked))
+    circular = marked.frame.where("circular").select("child", "parent", F.lit("CIRCULAR"))
+    quarantine = checked.where(F.isnotnull(REASON)).select("child", "parent", REASON).union(circular)
+    rejects = audit(quarantine, strict)
+    tables = {
+        "links": marked.frame.where("NOT circular").drop("circular"),
+        "quarantine": quarantine,
+        "generations": generations(marked),
+    }
+    for name, table in tables.items():
+        write_table(table, f"{output}/{name}", mode=REPLACE)
+    return rejects

@@ -1,11 +1,11 @@
-"""Shortest paths."""
+"""Shortest and longest paths."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.operators.joins import can_broadcast, expanding_join, repeated_lookup
+from batchlens.operators.joins import can_broadcast, expanding_join, lookup, repeated_lookup
 from batchlens.sources.scratch import Snapshot, concatenate, materialize
 
 
@@ -55,3 +55,29 @@ def breadth_first(neighbours: Snapshot, starts: DataFrame) -> DataFrame:
             seen = concatenate(levels[-2:]).frame
             levels.append(materialize(reached.join(seen, "node", "left_anti")))
     return concatenate(levels).frame
+
+
+def longest_paths(edges: Snapshot) -> DataFrame:
+    """``(node, steps)``: the longest path from each node that has an edge. There may be no cycle.
+
+    A node keeps only its longest path so far and where that ends. Each pass tries its successors'
+    paths and appends the path of its own end, so a chain of a thousand takes about ten passes. Of
+    equally long paths, one that can go on is preferred.
+    """
+    starts = materialize(edges.frame.selectExpr("src AS dst", "src AS end").distinct())
+    offers = lookup(edges.frame, starts, ["dst"], "left").selectExpr("src node", "1L steps", "end")
+    total = F.sum(F.col("steps").cast("decimal(38)"))
+    known = None
+    while True:
+        best = offers.groupBy("node").agg(F.max(F.struct("steps", "end")).alias("best"))
+        earlier, known = known, materialize(best.select("node", "best.*"), total=total)
+        if (known.metrics["total"] or 0) > known.rows**2:
+            raise ValueError("the graph has a cycle")
+        if earlier is not None:
+            earlier.discard()
+            if earlier.metrics == known.metrics:
+                return known.frame.drop("end")
+        first_steps = edges.frame.selectExpr("src AS start", "dst AS node", "1L AS before")
+        so_far = known.frame.where("end IS NOT NULL").select("node", "end", "steps")
+        longer = lookup(first_steps.union(so_far), known, ["node"])
+        offers = known.frame.union(longer.selectExpr("start", "before + steps", "end"))

@@ -29,5 +29,10 @@ def family_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return family.families(_links(spark, data_dir))
 
 
+def family_generations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's generation, once links that make someone their own ancestor are set aside."""
+    return family.generations(family.mark_circular(_links(spark, data_dir)))
+
+
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_links(load_table(spark, data_dir, "family_links"))

@@ -46,3 +46,22 @@ named(person, family) USING KEY (person) AS (
 )
 SELECT person, family, count(*) OVER (PARTITION BY family) AS members FROM named
 """
+
+FAMILY_GENERATIONS = f"""
+WITH RECURSIVE {_LINKS},
+marked AS MATERIALIZED (
+    SELECT DISTINCT child, parent, person IS NOT NULL AS circular
+    FROM links LEFT JOIN ({ANCESTOR_CLOSURE}) ON person = parent AND ancestor = child
+),
+people AS (
+    SELECT person, count(*) FILTER (person = child AND NOT circular) AS parents,
+           bool_or(circular) AS on_cycle
+    FROM (SELECT *, unnest([child, parent]) AS person FROM marked) GROUP BY person
+),
+descents AS (
+    SELECT person, 0 AS depth FROM people
+    UNION SELECT child, depth + 1 FROM descents JOIN marked ON parent = person AND NOT circular
+)
+SELECT person, max(depth) AS generation, parents, on_cycle
+FROM people JOIN descents USING (person) GROUP BY ALL
+"""

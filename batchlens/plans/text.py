@@ -37,6 +37,11 @@ def word_document_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.document_index(load_table(spark, data_dir, "documents"))
 
 
+def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that most set each document apart from the rest of the collection."""
+    return text.keywords(load_table(spark, data_dir, "documents"))
+
+
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of the text files once."""
     return sets.deduplicate(_lines(spark, data_dir).select("line"))

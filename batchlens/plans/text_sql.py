@@ -23,6 +23,18 @@ SELECT word, count(*) AS docs, sum(times)::BIGINT AS n,
 FROM counts GROUP BY word
 """
 
+DOCUMENT_KEYWORDS = f"""
+WITH tokens AS (SELECT doc_id, unnest({words("text")}) AS word FROM documents),
+counts AS (SELECT doc_id, word, count(*) AS n FROM tokens GROUP BY ALL),
+scores AS (
+    SELECT *, count(*) OVER (PARTITION BY word) AS docs, (1 + ln(n)) * ln(total / docs) AS score
+    FROM counts, (SELECT count(DISTINCT doc_id) AS total FROM counts)
+)
+SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS rank,
+       word, n, docs, score
+FROM scores QUALIFY rank <= 10
+"""
+
 DISTINCT_LINES = "SELECT DISTINCT line FROM text_lines"
 
 STREAM_DISTINCT_LINES = DISTINCT_LINES

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from batchlens.analytics import dwell, mobility
 from batchlens.incremental.store import Store, backfill, batches_by_arrival
 from batchlens.incremental.tower import DailyDwell, LastPositions, PingArchive
-from batchlens.models import next_position, segments
+from batchlens.models import load_forecast, next_position, segments
 from batchlens.records import tower
 from batchlens.sources.scratch import scratch_folder
 from batchlens.sources.tables import load_table
 from batchlens.streaming.replay import replay
 from batchlens.streaming.runner import keep_current
 
-# The day that the one-day reports cover, and the first day whose moves are predicted.
+# The day that the one-day reports cover, and the first day that is predicted.
 REPORT_DAY = date(2015, 1, 1)
 FIRST_PREDICTED_DAY = date(2015, 1, 3)
 
@@ -80,6 +80,11 @@ def subscriber_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return mobility.stays(collapse_pings(spark, data_dir))
 
 
+def subscriber_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of subscribers who stayed at one cell at the same time for an hour or more."""
+    return mobility.encounters(subscriber_stays(spark, data_dir))
+
+
 def home_work_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each subscriber seems to live and to work."""
     return dwell.home_and_work(tower_ping_table(spark, data_dir))
@@ -95,6 +100,13 @@ def position_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return mobility.hourly_load(tower_ping_table(spark, data_dir))
 
 
+def position_load_forecast(
+    spark: SparkSession, data_dir: str, day: date = FIRST_PREDICTED_DAY
+) -> DataFrame:
+    """Each cell's pings in every hour of a day, beside their forecast from the days before."""
+    return load_forecast.forecast_load(tower_ping_table(spark, data_dir), day)
+
+
 def position_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin-destination matrix of moves between cells."""
     return mobility.origin_destination(mobility.moves(collapse_pings(spark, data_dir)))

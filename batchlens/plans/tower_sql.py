@@ -107,6 +107,18 @@ SELECT imsi, min(ts) AS started_at, max(ts) AS ended_at, position, count(*) AS p
 FROM numbered GROUP BY imsi, stay, position
 """
 
+SUBSCRIBER_ENCOUNTERS = f"""
+WITH stays AS MATERIALIZED ({SUBSCRIBER_STAYS}),
+met AS (
+    SELECT a.imsi, b.imsi AS other_imsi, position, greatest(a.started_at, b.started_at) AS since,
+           date_diff('second', since, least(a.ended_at, b.ended_at)) AS overlap
+    FROM stays a JOIN stays b USING (position) WHERE a.imsi < b.imsi AND overlap >= 3600
+)
+SELECT imsi, other_imsi, count(*) AS encounters, count(DISTINCT position) AS positions,
+       sum(overlap)::BIGINT AS seconds, min(since) AS first_met_at
+FROM met GROUP BY ALL
+"""
+
 MOVES = f"""
 SELECT imsi, ts AS moved_at, before AS from_position, position AS to_position, seconds
 FROM ({_STEPS}) WHERE before <> position AND seconds <= 3600

@@ -198,6 +198,7 @@ _TIMELINES = {
     "u5": "A 01 23:30:00, A 02 12:00:00, A 02 12:20:00, A 03 00:10:00,"
     + ",".join(f"{'B' if hour == 12 else 'A'} 02 {hour:02d}:10:00" for hour in range(24)),
     "u6": f"{LAST_BMP} 01 08:59:00, {EMOJI} 01 08:59:00",
+    "u9": "A 01 23:00:00, A 02 00:00:00, A 02 00:29:59, A 02 23:10:00, A 03 00:10:00",
 }
 _PINGS = [
     *[

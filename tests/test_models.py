@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 
 from batchlens.models.crawlers import detect_crawlers, held_out_recall, human_page_views
 from batchlens.models.item_neighbours import top_items
+from batchlens.models.load_forecast import forecast_load
 from batchlens.models.next_position import backtest
 from batchlens.models.taste import TasteModel
 from batchlens.plans import ratings, ratings_sql, tower, tower_sql, weather, weather_sql, web
@@ -206,3 +207,28 @@ def test_few_sample_clients_are_crawlers_and_none_without_examples(spark, data_r
 def test_declared_sample_crawlers_are_found_when_held_out(spark, data_root):
     log = parse_access_log(load_table(spark, str(data_root / "sf0.1"), "access_log"))
     assert held_out_recall(log) == 1
+
+
+@pytest.mark.parametrize(("scale", "limit"), [("sf0.01", 0.85), ("sf0.1", 0.8)])
+def test_the_load_forecast_beats_repeating_the_day_before(spark, data_root, scale, limit):
+    data_dir, start = str(data_root / scale), datetime(2015, 1, 3)
+    load = Counter({row[:2]: row[2] for row in rows(run_sql(data_dir, tower_sql.POSITION_HOURLY_LOAD))})
+    known = sorted({position for position, hour in load if hour < start})
+    hours = [(position, start + timedelta(hours=n)) for position in known for n in range(24)]
+    found = rows(tower.position_load_forecast(spark, data_dir))
+    assert [row[:3] for row in found] == [(*key, load[key]) for key in hours]
+    repeated = rmse(load[cell, hour] - load[cell, hour - timedelta(days=1)] for cell, hour in hours)
+    assert rmse(pings - predicted for _, _, pings, predicted in found) <= limit * repeated
+
+
+def test_the_load_forecast_sees_nothing_of_its_own_day_and_no_stray_dates(spark):
+    def forecast(pings):
+        table = frame(spark, "imsi string, position string, ts timestamp", pings)
+        return [row[3] for row in rows(forecast_load(table, date(2015, 1, 3)))]
+
+    past = [("u", "A", datetime(2015, 1, day, 9, minute)) for day in (1, 2) for minute in range(50)]
+    later = [("u", cell, datetime(2015, 1, day, 4)) for cell in "AB" for day in (3, 4)]
+    predicted = forecast(past)
+    assert predicted[9] == pytest.approx(50, rel=0.05) and min(predicted) >= 0
+    assert forecast(2 * past + later + [("u", "A", datetime(1970, 1, 1))]) == predicted
+    assert sum(forecast(past[:1])) == pytest.approx(1, abs=0.1)

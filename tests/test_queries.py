@@ -25,6 +25,8 @@ SIZE_DEPENDENT = [
     "caller_index",
     "contact_suggestions",
     "cooccurrence_incremental_update",
+    "document_keywords",
+    "family_generations",
     "family_groups",
     "frequent_click_paths",
     "grandparent_pairs",
@@ -41,6 +43,7 @@ SIZE_DEPENDENT = [
     "related_pages",
     "sibling_pairs",
     "similar_items",
+    "subscriber_encounters",
     "user_vectors",
     "word_document_index",
 ]
