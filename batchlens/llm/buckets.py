@@ -37,7 +37,12 @@ def shared_members(members: DataFrame, **aggregates: Column) -> Snapshot:
 
 
 def compare_across_groups(
-    members: DataFrame, details: DataFrame, compare: Comparison, schema: str, bulk: str = "1"
+    members: DataFrame,
+    details: DataFrame,
+    compare: Comparison,
+    schema: str,
+    bulk: str = "1",
+    pool: int = 1,
 ) -> DataFrame:
     """Offer ``compare`` every pair that shares a bucket but not a ``group``, once per bucket.
 
@@ -46,6 +51,7 @@ def compare_across_groups(
     times its members, and nothing if it has no strays. ``members`` is read twice.
 
     ``bulk`` is SQL for how many rows of a tile a member takes up, if its details are large.
+    Buckets of under ``pool`` rows are offered several at a time, which saves calls.
     """
     places = F.expr(f"sum(least({bulk}, {TILE_ROWS})) AS count")
     groups = members.groupBy("bucket", "group").agg(places)
@@ -60,7 +66,7 @@ def compare_across_groups(
     tiles = _place_in_tiles(placed.join(details, "node")).repartition(tasks, *_TILE)
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole_tiles in _whole_tiles(batches):
+        for whole_tiles in _whole_tiles(batches, pool):
             found = [rows for tile in whole_tiles if (rows := compare(*_sides(tile)))]
             if found:
                 yield pa.record_batch(_stack(found))
@@ -102,15 +108,18 @@ def _place_in_tiles(members: DataFrame) -> DataFrame:
     ).drop("main", "total", "strays", "stray_slices", "main_slices", "other_slice")
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Rows]]:
+def _whole_tiles(batches: Iterator[pa.RecordBatch], pool: int) -> Iterator[list[Rows]]:
     """Regroup sorted batches into tiles, holding back the last, which the next may continue."""
     unfinished: list[Rows] = []
     for batch in batches:
         columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
         rows = _stack([*unfinished, columns])
         changes = np.any([rows[name][1:] != rows[name][:-1] for name in _TILE], axis=0)
-        cuts = [0, *np.flatnonzero(changes) + 1, None]
-        tiles = [_take(rows, slice(*ends)) for ends in pairwise(cuts)]
+        starts = np.append(0, np.flatnonzero(changes) + 1)
+        is_small = np.append(np.diff(starts) < pool, False) & (rows["across"][starts] == 0)
+        is_pooled = is_small[1:] & is_small[:-1] & (np.diff(starts // pool) == 0)
+        cuts = [0, *starts[1:][~is_pooled], None]
+        tiles = [take(rows, slice(*ends)) for ends in pairwise(cuts)]
         unfinished = [tiles.pop()]
         yield tiles
     yield unfinished
@@ -118,13 +127,14 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Rows]]:
 
 def _sides(tile: Rows) -> tuple[Rows, Rows, np.ndarray]:
     if tile["down"][0] == tile["across"][0]:
-        return tile, tile, tile["group"][:, None] < tile["group"]
+        bucket, group = tile["bucket"], tile["group"]
+        return tile, tile, (bucket[:, None] == bucket) & (group[:, None] < group)
     is_left = tile["slice"] == tile["down"]
-    left, right = _take(tile, is_left), _take(tile, ~is_left)
+    left, right = take(tile, is_left), take(tile, ~is_left)
     return left, right, left["group"][:, None] != right["group"]
 
 
-def _take(rows: Rows, which: slice | np.ndarray) -> Rows:
+def take(rows: Rows, which: slice | np.ndarray) -> Rows:
     return {name: column[which] for name, column in rows.items()}
 
 

@@ -8,15 +8,14 @@ from its products with the words alone.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-# Shorter vectors are padded, as in few dimensions the caps would be too narrow for a close pair.
-LEAST_DIMENSIONS = 48
-
-# Longer vectors are projected at random, which keeps the codes small and hardly changes an angle.
-MOST_DIMENSIONS = 384
+# So many made-up pairs and codes are tried to find how many codes a recall takes.
+_TRIAL_PAIRS = 1000
+_TRIAL_CODES = 8
 
 
 @dataclass(frozen=True)
@@ -24,25 +23,47 @@ class CapFilters:
     """``codes`` independent codes of ``words ** blocks`` filters; ``passes`` of each pass a vector.
 
     More codes or passes find more of the close pairs. More words leave fewer strangers in a cap.
+
+    Vectors of under ``least_dimensions`` are padded, as their caps would be too narrow for a close
+    pair. Those of over ``most_dimensions`` are projected at random, which keeps the codes small and
+    hardly changes an angle.
     """
 
     codes: int = 32
     blocks: int = 3
     words: int = 256
     passes: float = 3.0
+    least_dimensions: int = 48
+    most_dimensions: int = 384
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not 0 < self.codes * self.words**self.blocks < 2**63 or self.passes <= 0:
             raise ValueError(f"sizes must be positive, and filter numbers fit 63 bits: {self}")
 
+    def words_for(self, vectors: int) -> int:
+        """With so many words, a cap holds about one of so many evenly spread vectors."""
+        return math.ceil((vectors * self.passes) ** (1 / self.blocks))
+
+    def reaching(self, recall: float, cosine: float, width: int) -> CapFilters:
+        """These filters with as many codes as find a share ``recall`` of the pairs at a cosine."""
+        random, width = np.random.default_rng(self.seed + 1), max(width, 2)
+        planes = np.linalg.qr(random.standard_normal((_TRIAL_PAIRS, width, 2))).Q
+        sides = planes[:, :, 0], planes @ [cosine, math.sqrt(1 - cosine**2)]
+        decoded = map(replace(self, codes=_TRIAL_CODES).draw(width).decode, sides)
+        met = set.intersection(*({*zip(rows, filters)} for rows, filters in decoded))
+        hits = len({(row, number % _TRIAL_CODES) for row, number in met})
+        missed_by_one = 1 - (hits + 0.5) / (_TRIAL_PAIRS * _TRIAL_CODES + 1)
+        return replace(self, codes=math.ceil(math.log(1 - recall, missed_by_one)))
+
     def draw(self, width: int) -> ProductCodes:
         """The codes for vectors of ``width`` components. Every task draws the same ones."""
         random = np.random.default_rng(self.seed)
         projection = None
-        if width > MOST_DIMENSIONS:
-            projection, width = random.standard_normal((width, MOST_DIMENSIONS)), MOST_DIMENSIONS
-        block_width = -(-max(width, LEAST_DIMENSIONS) // self.blocks)
+        if width > self.most_dimensions:
+            projection = random.standard_normal((width, self.most_dimensions))
+            width = self.most_dimensions
+        block_width = -(-max(width, self.least_dimensions) // self.blocks)
         dimensions = block_width * self.blocks
         rotations = [
             np.linalg.qr(random.standard_normal((dimensions, width))).Q.T.astype(np.float32)

@@ -1,59 +1,62 @@
 """Near-duplicate embeddings: vectors meet in spherical-cap filters, and their cosine decides.
 
-Exact copies are folded first. Close vectors share many filters, yet each link must count once, so
-every vector has a *home*, its most crowded filter. A pair with the same home is compared there and
-nowhere else, which lets a large clump cost one comparison per pair. Any other pair counts in the
-first filter that it shares.
+Exact copies are folded first. The codes grow with the corpus, so that few strangers share a cap if
+vectors are evenly spread. Where they are not, the crowded caps are filtered again; see ``clumps``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+import math
+from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.arrays import as_matrix
-from batchlens.llm.buckets import Rows, compare_across_groups, connect, shared_members
 from batchlens.llm.cap_filters import CapFilters
+from batchlens.llm.clumps import Refiltering, find_clumps, link_within_clumps
+from batchlens.llm.vector_links import (
+    FILTERS_PER_NODE,
+    link_across_groups,
+    link_in_filters,
+    meet_in_filters,
+)
 from batchlens.llm.vectors import is_finite
 from batchlens.operators.graph.contraction import connected_components, name_groups
 from batchlens.operators.joins import lookup
-from batchlens.session import task_count
 from batchlens.sources.scratch import Snapshot, keep_only, materialize
 
-# How many vectors are decoded at once.
-DECODE_ROWS = 1024
-
 _DIGEST = "struct(xxhash64(embedding) AS low, xxhash64(size(embedding), embedding) AS high)"
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.9, filters: CapFilters = CapFilters()
+    vectors: DataFrame,
+    threshold: float = 0.9,
+    filters: CapFilters = CapFilters(),
+    recall: float = 0.998,
+    refiltering: Refiltering = Refiltering(),
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each ``(vec_id, embedding)``.
 
     Two vectors are linked if they share a filter and their cosine, in double precision, is at least
-    ``threshold``. The default filters miss about one pair in a thousand at a cosine of 0.9, and
-    hardly any above; a lower threshold needs more codes. A component is named by its smallest id,
-    which is the one kept.
+    ``threshold``. The ``filters`` get more words and codes where that is needed to find a share
+    ``recall`` of the pairs right at the threshold; hardly any above it are missed. A recall of 1 is
+    the exact way: every pair is compared, in tiles, at a cost that grows with their number.
+    A component is named by its smallest id, which is the one kept.
 
     A vector that is null or zero, or has a null or non-finite component, links with nothing. A
     shorter vector goes on with zeros. Rows without an id are left out, and rows that share an id
-    count as one, with the greatest of their vectors. Other columns are ignored.
+    count as one, with the greatest of their vectors. Other columns are ignored, and an empty table
+    gives no rows.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must lie in (0, 1], not {threshold}")
+    if not (0 < threshold <= 1 and 0 < recall <= 1):
+        raise ValueError(f"threshold and recall must lie in (0, 1], not {threshold} and {recall}")
     is_usable = is_finite("embedding") & F.exists("embedding", lambda x: x != 0)
     rows = materialize(
         vectors.where("vec_id IS NOT NULL")
         .groupBy("vec_id")
         .agg(F.max(F.when(is_usable, F.col("embedding"))).alias("embedding"))
         .withColumn("digest", F.when(F.isnotnull("embedding"), F.expr(_DIGEST))),
-        width=F.max(F.size("embedding")),
+        width=F.avg(F.array_size("embedding")),
     )
     nodes = materialize(
         rows.frame.where("digest IS NOT NULL")
@@ -64,8 +67,8 @@ def near_duplicate_vectors(
             F.first("embedding").alias("embedding"),
         )
     )
-    width = max(rows.metrics["width"] or 0, 1)
-    found = keep_only(lambda: materialize(_find_links(nodes, width, threshold, filters)))
+    settings = math.ceil(rows.metrics["width"] or 1), threshold, filters, recall, refiltering
+    found = keep_only(lambda: materialize(_find_links(nodes, *settings)))
     edges = found.frame.selectExpr("node AS src", "root AS dst").where("src <> dst")
     linked = found.frame.groupBy("node").agg(F.sum("links").alias("links"))
     linked = linked.join(name_groups(connected_components(edges).frame), "node")
@@ -81,81 +84,25 @@ def near_duplicate_vectors(
     )
 
 
-def _find_links(nodes: Snapshot, width: int, threshold: float, filters: CapFilters) -> DataFrame:
+def _find_links(
+    nodes: Snapshot,
+    width: int,
+    threshold: float,
+    filters: CapFilters,
+    recall: float,
+    refiltering: Refiltering,
+) -> DataFrame:
     """``(node, links, root)``: links found in one tile, and a node that they lead to."""
-    tasks = task_count(nodes.frame.sparkSession, nodes.rows / DECODE_ROWS)
-    spread = nodes.frame.select("node", "embedding").repartition(tasks, "node")
-    decoded = materialize(
-        spread.mapInArrow(partial(_decode, filters, width), "node bigint, bucket bigint")
-    )
-    members = shared_members(decoded.frame).frame
-    decoded.discard()
-    homes = materialize(
-        members.groupBy("node").agg(
-            F.expr("max(struct(crowd, bucket)).bucket AS home"),
-            F.collect_list("bucket").alias("filters"),
-        )
-    )
-    group = F.expr("if(bucket = home, xxhash64(true, node), xxhash64(false, home))")
-    per_node = round(filters.codes * filters.passes)
-    housed = lookup(members, homes.select("node", "home"), ["node"], load=per_node)
-    zeros = F.array_repeat(F.lit(0).cast("float"), width - F.size("embedding"))
-    details = nodes.frame.select("node", "copies", F.concat("embedding", zeros).alias("embedding"))
-    return compare_across_groups(
-        housed.withColumn("group", group),
-        details.join(homes.frame, "node"),
-        partial(_link_tile, threshold),
-        "node bigint, links bigint, root bigint",
-    )
-
-
-def _decode(
-    filters: CapFilters, width: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    codes = filters.draw(width)
-    for batch in batches:
-        for start in range(0, len(batch), DECODE_ROWS):
-            part = batch.slice(start, DECODE_ROWS)
-            scaled, lengths = _with_lengths(as_matrix(part["embedding"], width))
-            rows, passed = codes.decode(scaled / lengths[:, None])
-            yield pa.record_batch({"node": part["node"].take(rows), "bucket": passed})
-
-
-def _with_lengths(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows scaled by a power of two, so that their squares stay in range, and their lengths."""
-    matrix = matrix.astype(np.float64)
-    scaled = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return scaled, np.sqrt(np.einsum("ij,ij->i", scaled, scaled))
-
-
-def _link_tile(threshold: float, left: Rows, right: Rows, wanted: np.ndarray) -> Rows | None:
-    if not wanted.any():
-        return None
-    ours, our_lengths = _with_lengths(np.stack(left["embedding"]))
-    theirs, their_lengths = _with_lengths(np.stack(right["embedding"]))
-    linked = wanted & (ours @ theirs.T / np.outer(our_lengths, their_lengths) >= threshold)
-    away = linked & (left["home"][:, None] != right["home"])
-    if away.any():
-        linked &= ~(away & _share_an_earlier_filter(left, right))
-    if not linked.any():
-        return None
-    nodes = np.concatenate([left["node"], right["node"]])
-    links = np.concatenate([linked @ right["copies"], left["copies"] @ linked])
-    roots = nodes[connect(linked)]
-    return {"node": nodes[links > 0], "links": links[links > 0], "root": roots[links > 0]}
-
-
-def _share_an_earlier_filter(left: Rows, right: Rows) -> np.ndarray:
-    """Which pairs of a tile also meet in a filter with a smaller number."""
-    holders: dict[int, int] = {}
-    here, columns = left["bucket"][0], len(right["node"])
-    for column, filters in enumerate(right["filters"]):
-        for earlier in filters[filters < here].tolist():
-            holders[earlier] = holders.get(earlier, 0) | 1 << column
-    rows = []
-    for filters in left["filters"]:
-        met = 0
-        for earlier in filters[filters < here].tolist():
-            met |= holders.get(earlier, 0)
-        rows.append(np.frombuffer(met.to_bytes(columns // 8 + 1, "little"), np.uint8))
-    return np.unpackbits(np.stack(rows), axis=1, count=columns, bitorder="little").astype(bool)
+    details = nodes.frame.drop("digest")
+    if recall == 1:
+        everyone = details.selectExpr("0L AS bucket", "node", "node AS group")
+        return link_across_groups(everyone, details, threshold)
+    sized = replace(filters, words=max(filters.words, filters.words_for(nodes.rows)))
+    sized = replace(sized, codes=max(filters.codes, sized.reaching(recall, threshold, width).codes))
+    members = meet_in_filters(nodes, sized, width).frame
+    clumps = find_clumps(members, details, width, threshold, refiltering)
+    if clumps is None:
+        return link_in_filters(members.selectExpr("*", "bigint(NULL) AS clump"), details, threshold)
+    placed = lookup(members, clumps.select("node", "clump"), ["node"], "left", FILTERS_PER_NODE)
+    within = link_within_clumps(clumps, details, filters, width, threshold, refiltering)
+    return link_in_filters(placed, details, threshold).union(within)

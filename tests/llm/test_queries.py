@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,7 +21,7 @@ from batchlens.llm.tables import SCHEMAS, load_table
 from batchlens.sources.scratch import materialize
 from batchlens.sources.tables import table_path
 from tests.helpers import assert_same, frame, rows
-from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, at_cosine, prose, with_clashing_columns
 
 
 def read(data_dir, name):
@@ -32,6 +34,13 @@ def write_folder(folder: Path, **tables: pa.Table) -> str:
     return str(folder)
 
 
+def run_sql(data_dir, sql, *tables):
+    with duckdb.connect() as database:
+        for table in tables:
+            database.execute(f"CREATE VIEW {table} AS FROM '{table_path(data_dir, table)}'")
+        return database.sql(sql).to_arrow_table()
+
+
 def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
@@ -40,13 +49,21 @@ def is_held_out(doc_id):
     "name", ["nearest_vectors", "text_duplicates", "vector_duplicates", "language_model_scores"]
 )
 def test_matches_sql(spark, sample_dir, name):
-    with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS FROM '{table_path(sample_dir, table)}'")
-        expected = database.sql(getattr(queries_sql, name.upper())).to_arrow_table()
+    expected = run_sql(sample_dir, getattr(queries_sql, name.upper()), *SCHEMAS)
     assert_same(getattr(queries, name)(spark, sample_dir), expected)
 
 
+def test_near_copies_of_the_sample_vectors_are_linked_as_in_sql(spark, sample_dir, tmp_path):
+    sample = np.array(read(sample_dir, "embeddings")["embedding"].to_pylist())
+    copies = [at_cosine(sample[:60], cosine, i) for i, cosine in enumerate((0.88, 0.98, 0.99))]
+    vectors = list(np.vstack([sample, *copies, sample[:5]]).astype(np.float32))
+    embeddings = pa.table({"vec_id": range(len(vectors)), "embedding": vectors})
+    folder = write_folder(tmp_path, embeddings=embeddings)
+    expected = run_sql(folder, queries_sql.VECTOR_DUPLICATES, "embeddings")
+    assert sum(expected["n_links"].to_pylist()) > 360
+    assert_same(queries.vector_duplicates(spark, folder), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
 )
@@ -84,9 +101,9 @@ def run_all(spark, folder):
 
 def test_every_query_takes_nulls_and_repeated_rows(spark, tmp_path):
     ids = [None, *range(len(ODD_TEXTS) + 1)]
-    vectors = [[1.0], [1.0, 0.0], None, [], [None], [float("nan")], [0.0], [2.0, 0.1], [-1.0], [0.0]]
+    vectors = [[1.0], [1.0, 0.0], None, [], [None], [math.nan], [0.0], [2.0, 0.1], [-1.0], [0.0]]
     odd = {
-        "documents": [(i, text, None, text, None) for i, text in zip(ids, ["a b", *ODD_TEXTS, "c"])],
+        "documents": [(i, t, None, t, None) for i, t in zip(ids, ["a b", *ODD_TEXTS, "c"])],
         "embeddings": list(zip(ids, vectors)),
         "labels": [(None, 1, 1), (3, 1, 0), (4, None, None), (6, 0, 1), (99, 0, 1)],
         "pages": list(zip(ids, ["http://a.com/de/", *ODD_TEXTS, "://"])),
@@ -138,12 +155,13 @@ def test_pages_get_the_verdict_of_their_longest_rule(spark, sample_dir):
     found = rows(queries.url_verdicts(spark, sample_dir))
     for _, host, path, rule, verdict, *_ in found:
         fitting = [name for name in verdicts if f".{name}" in f".{host}{path}"]
-        assert rule == max(fitting, key=len, default=None) and verdict == verdicts.get(rule, verdict)
+        assert rule == max(fitting, key=len, default=None)
+        assert verdict == verdicts.get(rule, verdict)
     assert len(found) == len(read(sample_dir, "pages"))
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_dir):
-    odd = [(-1 - i, text, None, None, None) for i, text in enumerate([*ODD_TEXTS, prose(0, 10**5)])]
+    odd = [(-1 - i, text, None, None, None) for i, text in enumerate([*ODD_TEXTS, at_cosine, prose(0, 10**5)])]
     odd_rows = frame(spark, SCHEMAS["documents"], [*odd, *odd, (None, prose(1), "en", "src0", 0)])
     docs = with_clashing_columns(load_table(spark, sample_dir, "documents").union(odd_rows))
     columns, ids = docs.columns, {}

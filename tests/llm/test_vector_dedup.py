@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from batchlens.llm import buckets
+from batchlens.llm import buckets, vector_links
 from batchlens.llm.cap_filters import CapFilters, list_decode
 from batchlens.llm.vector_dedup import near_duplicate_vectors
 from tests.helpers import frame, rows
@@ -37,7 +37,8 @@ def test_nearly_all_pairs_at_the_threshold_share_a_filter(dimensions):
     assert share_meeting(0.2) < 0.01
 
 
-def test_links_and_components_equal_brute_force_with_a_large_clump(spark, monkeypatch):
+@pytest.mark.parametrize("settings", [{}, {"recall": 1}], ids=["filtered", "exact"])
+def test_links_and_components_equal_brute_force_with_a_large_clump(spark, monkeypatch, settings):
     monkeypatch.setattr(buckets, "TILE_ROWS", 40)
     draw = np.random.default_rng(3)
     strangers = draw.standard_normal((150, 64))
@@ -53,7 +54,36 @@ def test_links_and_components_equal_brute_force_with_a_large_clump(spark, monkey
     names = smallest_reachable(range(len(units)), np.argwhere(linked).tolist())
     expected = [(i, linked[i].sum(), name, i == name) for i, name in names.items()]
     vectors = frame(spark, SCHEMA, list(enumerate(matrix.tolist())))
-    assert rows(near_duplicate_vectors(vectors)) == expected
+    assert rows(near_duplicate_vectors(vectors, **settings)) == expected
+
+
+def test_vectors_that_all_lean_one_way_compare_few_of_their_pairs(spark, monkeypatch):
+    compared = []
+
+    def watched(members, *others, **options):
+        groups = members.groupBy("bucket", "group").count().toPandas()
+        totals = groups.groupby("bucket")["count"].sum()
+        compared.append(((totals**2).sum() - (groups["count"] ** 2).sum()) / 2)
+        return buckets.compare_across_groups(members, *others, **options)
+
+    monkeypatch.setattr(vector_links, "compare_across_groups", watched)
+    leaning = np.random.default_rng(0).normal(0.7**0.5, 0.3**0.5, (3500, 64))
+    matrix = np.vstack([leaning, at_cosine(leaning[:500], 0.901, 1)]).astype(np.float32)
+    units = matrix / np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
+    links = (units @ units.T >= 0.9).sum(axis=1) - 1
+    found = near_duplicate_vectors(frame(spark, SCHEMA, list(enumerate(matrix.tolist()))))
+    counted = np.array([row[1] for row in rows(found)])
+    assert (counted <= links).all() and counted.sum() >= 0.99 * links.sum() >= 990
+    assert sum(compared) < 0.05 * len(matrix) ** 2 / 2
+
+
+def test_overlong_vectors_link_and_widen_no_other_row(spark):
+    draw = np.random.default_rng(0)
+    long = draw.standard_normal((1, 300_000))
+    vectors = [*long, *at_cosine(long, 0.97, 1), *draw.standard_normal((5000, 32))]
+    given = frame(spark, SCHEMA, [(i, vector.tolist()) for i, vector in enumerate(vectors)])
+    found = near_duplicate_vectors(given).where("n_links > 0")
+    assert rows(found) == [(0, 1, 0, True), (1, 1, 0, False)]
 
 
 def test_odd_vectors_on_the_paths_for_large_tables(spark, everything_is_large):
