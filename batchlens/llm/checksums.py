@@ -29,7 +29,7 @@ def passes_weighted_sum(value: Column, weights: Sequence[int], modulus: int) ->
 
 
 def passes_mod_97(value: Column) -> Column:
-    """ISO 7064: with its first four characters moved to the end and A to Z as 10 to 35, 1 is left."""
+    """ISO 7064: with four characters moved from front to end, and A to Z as 10 to 35, 1 is left."""
     turned = F.regexp_replace(value, "^(.{4})(.*)", "$2$1")
 
     def append(remainder: Column, character: Column) -> Column:

@@ -233,7 +233,7 @@ def _with_last_lap(laid_out: DataFrame, targets: Snapshot) -> DataFrame:
 def _lot() -> Column:
     """Which documents are taken or left together in the last lap; null for those that are settled.
 
-    Those near the ``cut``, the document in which the lap would end, are a lot each. Beyond them, one
+    Those near the ``cut``, the document in which the lap would end, are a lot each. Beyond them, a
     lot on either side is just large enough to make up for taking or leaving that document whole.
     """
     first, last = f"first_row + {SINGLE_LOTS}", f"last_row - {SINGLE_LOTS}"

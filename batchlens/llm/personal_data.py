@@ -91,7 +91,8 @@ def _spans_of(detector: Detector, text: Column) -> Column:
             end = known["ends"][i]
             start = end - F.length(match)
             score = _score(detector, known["wide"], start, end)
-            return F.when(detector.confirms(match), F.struct(F.lit(detector.kind), start, end, score))
+            found = F.struct(F.lit(detector.kind), start, end, score)
+            return F.when(detector.confirms(match), found)
 
         spans = _let(parts, lambda known: F.transform(matches, lambda m, i: span(known, m, i)))
         return F.when(F.exists(matches, detector.confirms), F.array_compact(spans).cast(_SPANS))

@@ -97,7 +97,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     repeated = docs.groupBy("doc_id").count().where("count > 1")
     special = materialize(copies.join(repeated, "doc_id", "full"), repeated=F.count("count"))
     order = F.struct(F.isnull("text"), _digest()).alias("order")
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct(docs["*"]).alias("row"), order)
+    rows = docs.select("doc_id", F.struct(docs["*"]).alias("row"), order).dropna(subset="doc_id")
     kept = lookup(rows.drop("order"), special, ["doc_id"], "left_anti", load="nvl(count, 1)")
     if special.metrics["repeated"]:
         several = lookup(rows, special.where("kept IS NULL"), ["doc_id"], "left_semi", load="count")
@@ -133,7 +133,7 @@ def _link(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFram
     hopeful = compare_across_groups(
         labelled(members, labels.rename(label="group")),
         sketches.frame.select("node", "size", "parity"),
-        partial(_plausible_members, similarity.threshold),
+        partial(_hopeful_members, similarity.threshold),
         "bucket bigint, node bigint, group bigint, size bigint",
     )
     return merge(labels, hopeful.distinct()).frame.drop("size")
@@ -185,7 +185,7 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["size", "buckets", "parity"])
 
 
-def _plausible_members(threshold: float, left: Rows, right: Rows, wanted: np.ndarray) -> Rows | None:
+def _hopeful_members(threshold: float, left: Rows, right: Rows, wanted: np.ndarray) -> Rows | None:
     """Those of a tile whose size and parity sketch allow ``threshold`` with some wanted mate."""
     ours, theirs = left["size"][:, None], right["size"]
     wanted = wanted & (np.minimum(ours, theirs) / np.maximum(ours, theirs) >= threshold)

@@ -40,7 +40,7 @@ GUARD_VECTORS = 8
 # A component with less than this share of the variance is rounding noise, and is left out.
 LEAST_EXPLAINED = 1e-14
 
-_SPECTRUM = "part int, count bigint, mean array<double>, values array<double>, vectors array<double>"
+_SPECTRUM = "part int, count long, mean array<double>, values array<double>, vectors array<double>"
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,7 @@ def fit_whitening(
     """Fit the leading ``components``, or all, to every vector of a table.
 
     A vector takes no part if it is null or empty, has a null or non-finite entry, or is not of the
-    commonest length (the shorter on a tie). Repeated rows each count, and other columns are ignored.
+    commonest length (the shorter on a tie). Repeated rows each count; other columns are ignored.
     Directions without variance are left out, so an empty table or equal vectors give no components.
     """
     if components is not None and components < 1:
@@ -219,7 +219,9 @@ def _merge(family: pa.Table) -> pa.Table:
     return pa.Table.from_batches([merged.as_row(family["parent"][0].as_py())])
 
 
-def _moments(rows: DataFrame, centre: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _moments(
+    rows: DataFrame, centre: np.ndarray, basis: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The mean and the covariance of all ``(vector - centre) @ basis``, summed cell by cell."""
     size = basis.shape[1] + 1
 

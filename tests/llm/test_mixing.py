@@ -90,7 +90,7 @@ def test_sources_come_as_near_their_targets_as_any_choice_of_documents(spark):
 def test_stored_rows_are_numbered_by_task_and_file_beyond_any_padding(spark, tmp_path):
     names = ["00002-b-c000", "10001-a-c999", "10001-a-c1000", "100000-a-c000"]
     for i, name in enumerate(names):
-        pq.write_table(pa.table({"n": [2 * i, 2 * i + 1]}), tmp_path / f"part-{name}.snappy.parquet")
+        pq.write_table(pa.table({"n": [2 * i, 2 * i + 1]}), tmp_path / f"part-{name}.parquet")
     for given in (spark.read.parquet(str(tmp_path)), spark.range(8, numPartitions=3)):
         assert rows(number_stored_rows(given, "place")) == [(n, n) for n in range(8)]
 

@@ -41,7 +41,8 @@ def words_of(text):
 def nested(draw, depth):
     if not depth:
         return draw.choices("abc", k=draw.randint(1, 3))
-    return [w for _ in range(draw.randint(1, 3)) for w in nested(draw, depth - 1) * draw.randint(1, 5)]
+    parts = (nested(draw, depth - 1) * draw.randint(1, 5) for _ in range(draw.randint(1, 3)))
+    return [word for part in parts for word in part]
 
 
 def search(docs, **limits):

@@ -49,8 +49,8 @@ def spans(spark, texts, detectors=DETECTORS, **settings):
 
 
 def test_plain_spans_equal_a_plain_search_on_tangled_text(spark):
-    parts = [*"aZ_.@@+- ()1é😀\n\ufeff", "4111 1111 1111 1111", "a@b.c", "1.2.", "256", "007.", "+49"]
-    parts += ["555-0100", "0" * 25, "10.0.0.1"]
+    parts = [*"aZ_.@@+- ()1é😀\n\ufeff", "4111 1111 1111 1111", "a@b.c", "1.2.", "256"]
+    parts += ["007.", "+49", "555-0100", "0" * 25, "10.0.0.1"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(1500)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4"]

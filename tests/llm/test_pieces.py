@@ -62,8 +62,10 @@ def test_counts_equal_those_of_another_unigram_tokenizer(spark, model):
 
 
 def plain_viterbi(model, text):
+    """The best count for a text whose every piece occurs near its start."""
     data = f" {text}".encode()
-    pieces = {p: s for p, s in zip(model.pieces.to_pylist(), model.scores.tolist()) if p in data[:99]}
+    scored = zip(model.pieces.to_pylist(), model.scores.tolist())
+    pieces = {piece: score for piece, score in scored if piece in data[:200]}
     lengths, best = {*map(len, pieces)} - {0}, [(0.0, 0)]
     for end in range(1, len(data) + 1):
         found = (data[end - n : end] for n in lengths if n <= end)

@@ -110,7 +110,7 @@ def plain_tree(paths, template, parent=(0.0, 0)):
     ending = branches.pop("", [])
     yield from ((i, template, pytest.approx(child(ending, *node)[0])) for i, _, _ in ending)
     names = {segment: segment if len(below) >= 5 else "*" for segment, below in branches.items()}
-    judged = [segment for segment in branches if names[segment] != "*" and labels(branches[segment])]
+    judged = [name for name in names.values() if name != "*" and labels(branches[name])]
     for band in grouped(judged, lambda s: math.floor(4 * share(branches[s]) + 0.5)).values():
         pooled = share([path for segment in band for path in branches[segment]])
         for segment in band if len(band) > 1 else []:
