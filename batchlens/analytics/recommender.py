@@ -15,6 +15,7 @@ from functools import cached_property, partial
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from batchlens.analytics import score_bounds
 from batchlens.analytics.item_scores import (
@@ -96,7 +97,10 @@ class Recommender:
         )
 
     def _is_worth_bounding(self) -> bool:
-        return self._rated.rows * self._catalogue_size > DIRECT_PRODUCTS
+        """Whether there may be many products. Bounds are worked out for integer ids only."""
+        id_types = (self._rated.frame.schema[name].dataType for name in ("user_id", "item_id"))
+        is_numbered = all(isinstance(id_type, IntegralType) for id_type in id_types)
+        return is_numbered and self._rated.rows * self._catalogue_size > DIRECT_PRODUCTS
 
     @cached_property
     def _catalogue_size(self) -> int:

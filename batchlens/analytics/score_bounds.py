@@ -25,7 +25,7 @@ _ROUNDING = 1e-9
 
 
 def contenders(top_n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by user, the items that are proven to hold each user's ``top_n`` best.
+    """From rows grouped by user, the items that are proven to hold each user's ``top_n`` best.
 
     ``known`` is the part of the score that the heads give, and ``missing`` lists the ratings whose
     counts with the item are still to be found. A user without a proof gets one row without an item.
@@ -49,7 +49,7 @@ def _whole_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _bound(top_n: int, rows: pa.Table) -> pa.RecordBatch:
-    """An item's score lies between ``low`` and ``high``; the ``bar`` is the last low that counts."""
+    """A score lies between ``low`` and ``high``; the ``bar`` is the last low that counts."""
     names = "user_id", "rated_id", "rating", "cut", "cut_id"
     user_id, rated_id, rating, cut, cut_id = (rows[name].to_numpy() for name in names)
     first = np.flatnonzero(_changes(user_id))

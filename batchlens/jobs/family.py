@@ -36,7 +36,8 @@ def family_generations(
     checked = check_links(read_links(spark, inputs))
     marked = mark_circular(accepted(checked))
     circular = marked.frame.where("circular").select("child", "parent", F.lit("CIRCULAR"))
-    quarantine = checked.where(F.isnotnull(REASON)).select("child", "parent", REASON).union(circular)
+    skipped = checked.where(F.isnotnull(REASON)).select("child", "parent", REASON)
+    quarantine = skipped.union(circular)
     rejects = audit(quarantine, strict)
     tables = {
         "links": marked.frame.where("NOT circular").drop("circular"),

@@ -37,7 +37,8 @@ def test_a_long_line_and_a_long_ring_take_few_passes(spark, monkeypatch):
     watch_writes(monkeypatch, writes.append)
     found = generations(mark_circular(frame(spark, LINKS, line + ring)))
     expected = [(n, 0, 0, True) for n in range(-300, 0)] + [(0, 0, 0, False)]
-    assert rows(found.where("person < 5000")) == expected + [(n, n, 2, False) for n in range(1, 1001)]
+    expected += [(n, n, 2, False) for n in range(1, 1001)]
+    assert rows(found.where("person < 5000")) == expected
     assert len(writes) < 150
 
 
@@ -55,6 +56,10 @@ def test_the_job_stores_sound_links_and_quarantines_the_rest(spark, tmp_path):
     assert family_generations(spark, given, str(output)) == {"CIRCULAR": 2, "NO_PARENT": 1}
     assert {table.name: rows(spark.read.parquet(str(table))) for table in output.iterdir()} == {
         "links": [("ann", "bo")],
-        "quarantine": [("alone", None, "NO_PARENT"), ("bo", "cy", "CIRCULAR"), ("cy", "bo", "CIRCULAR")],
+        "quarantine": [
+            ("alone", None, "NO_PARENT"),
+            ("bo", "cy", "CIRCULAR"),
+            ("cy", "bo", "CIRCULAR"),
+        ],
         "generations": [("ann", 1, 1, False), ("bo", 0, 0, True), ("cy", 0, 0, True)],
     }

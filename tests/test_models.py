@@ -212,7 +212,8 @@ def test_declared_sample_crawlers_are_found_when_held_out(spark, data_root):
 @pytest.mark.parametrize(("scale", "limit"), [("sf0.01", 0.85), ("sf0.1", 0.8)])
 def test_the_load_forecast_beats_repeating_the_day_before(spark, data_root, scale, limit):
     data_dir, start = str(data_root / scale), datetime(2015, 1, 3)
-    load = Counter({row[:2]: row[2] for row in rows(run_sql(data_dir, tower_sql.POSITION_HOURLY_LOAD))})
+    counted = rows(run_sql(data_dir, tower_sql.POSITION_HOURLY_LOAD))
+    load = Counter({row[:2]: row[2] for row in counted})
     known = sorted({position for position, hour in load if hour < start})
     hours = [(position, start + timedelta(hours=n)) for position in known for n in range(24)]
     found = rows(tower.position_load_forecast(spark, data_dir))

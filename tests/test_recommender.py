@@ -75,7 +75,7 @@ def test_pruned_lists_equal_brute_force(spark, slope, values, collectors):
 @pytest.mark.parametrize(
     "name", ["recommend_top_items", "recommendation_reasons", "recommend_holdout_hit_rate"]
 )
-def test_sample_lists_are_exact_without_the_table_of_all_pairs(spark, sample_dir, monkeypatch, name):
+def test_sample_lists_are_exact_without_a_table_of_all_pairs(spark, sample_dir, monkeypatch, name):
     monkeypatch.setattr(recommender, "DIRECT_PRODUCTS", 0)
     monkeypatch.setattr(recommender, "HEAD_PARTNERS", (20, 60))
     monkeypatch.setattr(score_bounds, "_PRODUCTS", 700)
