@@ -6,7 +6,6 @@ vectors are evenly spread. Where they are not, the crowded caps are filtered aga
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -56,7 +55,7 @@ def near_duplicate_vectors(
         .groupBy("vec_id")
         .agg(F.max(F.when(is_usable, F.col("embedding"))).alias("embedding"))
         .withColumn("digest", F.when(F.isnotnull("embedding"), F.expr(_DIGEST))),
-        width=F.avg(F.array_size("embedding")),
+        width=F.percentile_approx(F.array_size("embedding"), 0.5),
     )
     nodes = materialize(
         rows.frame.where("digest IS NOT NULL")
@@ -67,7 +66,7 @@ def near_duplicate_vectors(
             F.first("embedding").alias("embedding"),
         )
     )
-    settings = math.ceil(rows.metrics["width"] or 1), threshold, filters, recall, refiltering
+    settings = rows.metrics["width"] or 1, threshold, filters, recall, refiltering
     found = keep_only(lambda: materialize(_find_links(nodes, *settings)))
     edges = found.frame.selectExpr("node AS src", "root AS dst").where("src <> dst")
     linked = found.frame.groupBy("node").agg(F.sum("links").alias("links"))
