@@ -1,12 +1,14 @@
 """Stupid-backoff n-gram scores (Brants et al., 2007) from count tables partitioned by hash.
 
-For each order, documents are exploded into rows of n-grams, which Spark sums into a count table and
-joins back to them. Then every word takes the longest n-gram that has a count, and Spark sums the log
+For each order, documents are exploded into n-grams, which Spark sums into a count table and joins
+back to them. Then every word takes the longest n-gram that has a count, and Spark sums the log
 scores per document. No table is broadcast, pruned by frequency or held whole anywhere.
 
 Documents are split into words once and stored in blocks. A block sends each distinct n-gram once,
-as a 64-bit hash, so its cost does not depend on the size of the corpus, and even the commonest word
-has only a row per block. In a corpus of very many blocks, those rows are salted as well.
+as a 64-bit hash. Counting and joining are salted by *slices* of a fixed number of blocks, so even
+the commonest word has few rows in any task. Within a slice, the n-grams of one range of hashes
+cross the shuffle as an array, at half the bytes of a row each. A block thus sends a bounded number
+of rows, however large the corpus.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from batchlens.llm.arrays import limit_batches, list_array, pack, unpack
+from batchlens.llm.arrays import limit_batches, list_array, pack, unpack, unroll
 from batchlens.llm.words import HashedWords, Words
 from batchlens.operators.ordering import expand_runs
 from batchlens.session import cores, setting, task_count
@@ -31,18 +33,21 @@ from batchlens.sources.scratch import Snapshot, concatenate, materialize
 # About how many bytes of text make a block.
 BLOCK_BYTES = 4 * 2**20
 
-# A common n-gram is counted and joined in one slice for every so many blocks.
-SLICE_BLOCKS = 10_000
+# How many blocks make a slice, and how many ranges of hashes a slice has for each of them.
+SLICE_BLOCKS = 256
+RANGES_PER_BLOCK = 4
 
-# N-grams of several words are counted in this many passes, by hash, to need less disk at once.
+# Adding up several slices takes more disk, so their ranges are dealt to this many passes.
 PASSES = 2
 
 # A stored block is one large row, so few of them share a file, which a reader may hold whole.
 BLOCKS_PER_FILE = 8
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_JOIN_ON_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 _ROWS_PER_FILE = "spark.sql.files.maxRecordsPerFile"
 _ROW_BYTES = 16
+_MOST_PADDING = 64
 _BLOCK = """block int, doc_ids array<bigint>, copies binary, lengths binary,
             vocabulary binary, words binary, n_words bigint"""
 
@@ -73,14 +78,13 @@ def stupid_backoff_scores(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be at least 1 and the backoff lie in (0, 1]")
-    leave_out = corpus is None
-    limit_batches(docs.sparkSession)
+    spark, leave_out = docs.sparkSession, corpus is None
+    limit_batches(spark)
     # One pass at a time, so that only its shuffle is on disk.
-    with setting(docs.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+    with setting(spark, _FREE_SHUFFLE_FILES, "true"), setting(spark, _JOIN_ON_ALL_KEYS, "false"):
         scored = _in_blocks(docs)
         counted = scored if leave_out else _in_blocks(corpus)
-        passes = [(n, part) for n in range(order, 0, -1) for part in range(_passes(n))]
-        found = [_look_up(scored, counted, n, part) for n, part in passes]
+        found = [part for n in range(order, 0, -1) for part in _look_up(scored, counted, n)]
     blocks, words = scored.blocks, counted.words
     by_block = _grouped(concatenate(found).frame, "block", blocks)
     matches = _grouped(scored.rows, "block", blocks).cogroup(by_block).applyInArrow(
@@ -151,54 +155,48 @@ def _grouped(frame: DataFrame, key: str, groups: int) -> GroupedData:
     return frame.repartition(task_count(frame.sparkSession, groups), key).groupBy(key)
 
 
-def _passes(n: int) -> int:
-    return min(n, PASSES)
+def _look_up(scored: _Blocks, counted: _Blocks, n: int) -> Iterator[Snapshot]:
+    """``(block, start, counts, n)``: how often a block's distinct n-grams occur outside of it.
 
-
-def _look_up(scored: _Blocks, counted: _Blocks, n: int, part: int) -> Snapshot:
-    """``(block, n, counts)``: how often each distinct n-gram of a block occurs outside of it.
-
-    Counts are in the order of the hashes, and 0 for the n-grams of other passes. The count table
-    and the join both read one shuffle of the exploded rows.
+    They are numbered in the order of their hashes. One that no row covers has a count of 0.
     """
-    ngrams, blocks = _exploded(scored, n, part), scored.blocks
+    blocks = max(scored.blocks, counted.blocks)
+    is_sliced, ranges = blocks > SLICE_BLOCKS, RANGES_PER_BLOCK * min(blocks, SLICE_BLOCKS)
+    passes = PASSES if is_sliced else 1
+    schema = "cell bigint, start bigint, ngrams array<bigint>, counts array<bigint>"
+    sent = scored.rows.mapInArrow(partial(_explode, n, ranges), schema)
     if counted is not scored:
-        corpus = _exploded(counted, n, part).withColumn("place", F.lit(-1))
-        ngrams, blocks = ngrams.withColumn("own", F.lit(0)).union(corpus), blocks + counted.blocks
-    key = ["ngram", "slice"] if blocks > SLICE_BLOCKS else ["ngram"]
-    placed = ngrams.repartition(max(blocks // _passes(n), cores(ngrams.sparkSession)), *key)
-
-    table = placed.groupBy(*key).agg(
-        F.sum("own").alias("total"), F.min("place").alias("first"), F.max("place").alias("last")
+        corpus = counted.rows.mapInArrow(partial(_explode, n, ranges), schema)
+        sent = sent.withColumn("counts", F.lit(None)).union(corpus.withColumn("start", F.lit(-1)))
+    for part in range(passes):
+        tasks = max(blocks // passes, cores(sent.sparkSession))
+        placed = sent.where(F.col("cell") % passes == part).repartition(tasks, "cell")
+        ngrams = placed.select("*", F.posexplode("ngrams").alias("entry", "ngram"))
+        answers = _join_counts(ngrams.withColumn("own", F.expr("nvl(counts[entry], 0)")), is_sliced)
+        packed = answers.mapInArrow(_as_runs, "block int, start bigint, counts array<bigint>")
+        yield materialize(packed.withColumn("n", F.lit(n)))
+
+
+def _join_counts(ngrams: DataFrame, is_sliced: bool) -> DataFrame:
+    """``(place, elsewhere)``. The count table and the join read one and the same shuffle."""
+    merges = {"total": F.sum, "first": F.min, "last": F.max}
+    table = (
+        ngrams.selectExpr("cell", "ngram", "own AS total", "start AS first", "start AS last")
+        .groupBy("cell", "ngram")
+        .agg(*(merge(name).alias(name) for name, merge in merges.items()))
     )
-    if "slice" in key:
-        whole, merges = Window.partitionBy("ngram"), {"total": F.sum, "first": F.min, "last": F.max}
+    if is_sliced:
+        whole = Window.partitionBy("ngram")
         table = table.withColumns({name: merge(name).over(whole) for name, merge in merges.items()})
-    # An n-gram of only one block has nothing to tell it.
-    shared = table.where("first < last").select(*key, "total")
-    joined = placed.join(shared.hint("shuffle_hash"), key)
-    answers = joined.selectExpr("place", "total - own AS elsewhere")
-    if counted is not scored:
-        answers = answers.where("place >= 0")
-
-    def in_order(rows: pa.Table) -> pa.Table:
-        block, slots = np.divmod(rows["place"].to_numpy(), 2**32)
-        counts = np.zeros(slots.max() + 1, np.int64)
-        counts[slots] = rows["elsewhere"].to_numpy()
-        return pa.table({"block": block[:1].astype(np.int32), "counts": [pack(counts)]})
-
-    by_block = _grouped(answers.selectExpr("*", "int(shiftright(place, 32)) block"), "block", blocks)
-    packed = by_block.applyInArrow(in_order, "block int, counts binary")
-    return materialize(packed.withColumn("n", F.lit(n)))
-
-
-def _exploded(blocks: _Blocks, n: int, part: int) -> DataFrame:
-    """Each block's distinct n-grams: its ``own`` count, and its ``place`` by block and by hash."""
-    schema = "ngram bigint, slice int, own bigint, place bigint"
-    return blocks.rows.mapInArrow(partial(_explode, n, part), schema)
+    # An n-gram that only one block has can tell that block nothing.
+    shared = table.where("first < last").select("cell", "ngram", "total")
+    return ngrams.join(shared.hint("shuffle_hash"), ["cell", "ngram"]).selectExpr(
+        "if(start < 0, -1, start + entry) AS place", "total - own AS elsewhere"
+    )
 
 
-def _explode(n: int, part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _explode(n: int, ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams and their counts, a row per ``cell``: a range in its slice."""
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         (words, copies), number = _contents(block), block["block"][0].as_py()
         hashes, has_ngram = words.ngrams(n), words.places >= n - 1
@@ -206,17 +204,34 @@ def _explode(n: int, part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         repeated = np.flatnonzero(has_ngram & np.repeat(copies > 1, words.lengths))
         further = copies[words.owners[repeated]] - 1
         np.add.at(counts, np.searchsorted(ngrams, hashes[repeated]), further)
-        slots = np.flatnonzero(ngrams % _passes(n) == part)
+        in_range = ((ngrams >> 32) * np.uint64(ranges) >> 32).view(np.int64)
+        starts = np.flatnonzero(_run_starts(in_range))
+        lengths = np.diff(starts, append=len(ngrams))
         yield pa.record_batch(
             {
-                "ngram": ngrams[slots].view(np.int64),
-                "slice": np.int32(number // SLICE_BLOCKS) * (counts[slots] > 1),
-                "own": counts[slots],
-                "place": number << 32 | slots,
+                "cell": number // SLICE_BLOCKS * ranges + in_range[starts],
+                "start": number << 32 | starts,
+                "ngrams": list_array(ngrams.view(np.int64), lengths),
+                "counts": list_array(counts, lengths),
             }
         )
 
 
+def _as_runs(answers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the counts of nearby places back in arrays, with zeros between them."""
+    for batch in answers:
+        wanted = batch.filter(pc.greater_equal(batch["place"], 0))
+        places = wanted["place"].to_numpy()
+        steps = np.diff(places, prepend=places[:1])
+        opens = (steps <= 0) | (steps > _MOST_PADDING)
+        slots = np.where(opens, 1, steps).cumsum() - 1
+        counts = np.zeros(slots.max(initial=-1) + 1, np.int64)
+        counts[slots] = wanted["elsewhere"].to_numpy()
+        block, start = np.divmod(places[opens], 2**32)
+        lists = list_array(counts, np.diff(slots[opens], append=len(counts)))
+        yield pa.record_batch({"block": block.astype(np.int32), "start": start, "counts": lists})
+
+
 def _longest_matches(
     block: pa.Table, found: pa.Table, order: int, total: int, leave_out: bool
 ) -> pa.Table:
@@ -225,9 +240,10 @@ def _longest_matches(
     context = np.maximum(total - leave_out * words.lengths, 1)[words.owners]
     ratio, matched = 1 / context, np.zeros(len(context), np.int32)
     for n in range(1, order + 1):
-        elsewhere = np.zeros(len(context), np.int64)
-        for part in map(unpack, found.filter(pc.equal(found["n"], n))["counts"].to_pylist()):
-            elsewhere[: len(part)] += part
+        rows, elsewhere = found.filter(pc.equal(found["n"], n)), np.zeros(len(context), np.int64)
+        row, place = unroll(pc.list_value_length(rows["counts"]).to_numpy())
+        slots = rows["start"].to_numpy()[row] + place
+        np.add.at(elsewhere, slots, pc.list_flatten(rows["counts"]).to_numpy())
         counts = _counts_at_words(words, n, elsewhere, copies if leave_out else None)
         seen = counts > 0
         np.divide(counts, context, out=ratio, where=seen)

@@ -63,7 +63,7 @@ def test_spark_counts_joins_and_sums_with_common_words_in_slices(spark, monkeypa
     texts, plans = [*map(prose, range(60)), prose(0)], []
     watch_writes(monkeypatch, plans.append)
     scored = stupid_backoff_scores(documents(spark, texts), order=2)
-    assert re.search(r"(?s)Join \[ngram#\w+, slice#\w+\].*HashAggregate.*sum\(own", plans[-1])
+    assert re.search(r"(?s)Join \[cell#\w+, ngram#\w+\].*Window.*HashAggregate", plans[-1])
     assert "sum((ln(" in physical_plan(scored)
     expected = [brute_force(text, all_counts(texts, 2), 2, leave_out=True) for text in texts]
     assert [row[3] for row in rows(scored)] == pytest.approx(expected)
