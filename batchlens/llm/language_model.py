@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from batchlens.llm.arrays import limit_batches, list_array, pack, unpack, unroll
+from batchlens.llm.arrays import limit_batches, list_array, pack, unpack
 from batchlens.llm.words import HashedWords, Words
 from batchlens.operators.ordering import expand_runs
 from batchlens.session import cores, setting, task_count
@@ -43,8 +44,16 @@ PASSES = 2
 # A stored block is one large row, so few of them share a file, which a reader may hold whole.
 BLOCKS_PER_FILE = 8
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_JOIN_ON_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+_WHILE_COUNTING = {
+    # Only the shuffle of the current pass is kept on disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows that are placed by cell are joined on cell and n-gram where they are.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Most n-grams occur once, so a cache of recent keys would only be in the way.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Joined rows are tiny. Batches are still limited in bytes.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "200000",
+}
 _ROWS_PER_FILE = "spark.sql.files.maxRecordsPerFile"
 _ROW_BYTES = 16
 _MOST_PADDING = 64
@@ -80,8 +89,9 @@ def stupid_backoff_scores(
         raise ValueError("the order must be at least 1 and the backoff lie in (0, 1]")
     spark, leave_out = docs.sparkSession, corpus is None
     limit_batches(spark)
-    # One pass at a time, so that only its shuffle is on disk.
-    with setting(spark, _FREE_SHUFFLE_FILES, "true"), setting(spark, _JOIN_ON_ALL_KEYS, "false"):
+    with ExitStack() as settings:
+        for key, value in _WHILE_COUNTING.items():
+            settings.enter_context(setting(spark, key, value))
         scored = _in_blocks(docs)
         counted = scored if leave_out else _in_blocks(corpus)
         found = [part for n in range(order, 0, -1) for part in _look_up(scored, counted, n)]
@@ -167,32 +177,31 @@ def _look_up(scored: _Blocks, counted: _Blocks, n: int) -> Iterator[Snapshot]:
     sent = scored.rows.mapInArrow(partial(_explode, n, ranges), schema)
     if counted is not scored:
         corpus = counted.rows.mapInArrow(partial(_explode, n, ranges), schema)
-        sent = sent.withColumn("counts", F.lit(None)).union(corpus.withColumn("start", F.lit(-1)))
+        sent = sent.union(corpus.withColumn("start", F.lit(-1)))
     for part in range(passes):
-        tasks = max(blocks // passes, cores(sent.sparkSession))
+        # A block has several times fewer distinct words than longer n-grams.
+        tasks = max(blocks // passes // (4 if n == 1 else 1), cores(sent.sparkSession))
         placed = sent.where(F.col("cell") % passes == part).repartition(tasks, "cell")
         ngrams = placed.select("*", F.posexplode("ngrams").alias("entry", "ngram"))
-        answers = _join_counts(ngrams.withColumn("own", F.expr("nvl(counts[entry], 0)")), is_sliced)
+        answers = _join_counts(ngrams, counted is scored, is_sliced)
         packed = answers.mapInArrow(_as_runs, "block int, start bigint, counts array<bigint>")
         yield materialize(packed.withColumn("n", F.lit(n)))
 
 
-def _join_counts(ngrams: DataFrame, is_sliced: bool) -> DataFrame:
-    """``(place, elsewhere)``. The count table and the join read one and the same shuffle."""
-    merges = {"total": F.sum, "first": F.min, "last": F.max}
-    table = (
-        ngrams.selectExpr("cell", "ngram", "own AS total", "start AS first", "start AS last")
-        .groupBy("cell", "ngram")
-        .agg(*(merge(name).alias(name) for name, merge in merges.items()))
-    )
+def _join_counts(ngrams: DataFrame, scores_itself: bool, is_sliced: bool) -> DataFrame:
+    """``(place, elsewhere)``. Rows of a separate corpus have a negative ``start``.
+
+    The count table and the join need the same columns, so they read one and the same shuffle.
+    """
+    is_counted = F.col("start") < (2**63 - 1 if scores_itself else 0)
+    ngrams = ngrams.withColumn("own", F.when(is_counted, F.expr("counts[entry]")).otherwise(0))
+    table = ngrams.groupBy("cell", "ngram").agg(F.sum("own").alias("total"))
     if is_sliced:
-        whole = Window.partitionBy("ngram")
-        table = table.withColumns({name: merge(name).over(whole) for name, merge in merges.items()})
-    # An n-gram that only one block has can tell that block nothing.
-    shared = table.where("first < last").select("cell", "ngram", "total")
-    return ngrams.join(shared.hint("shuffle_hash"), ["cell", "ngram"]).selectExpr(
-        "if(start < 0, -1, start + entry) AS place", "total - own AS elsewhere"
-    )
+        table = table.withColumn("total", F.sum("total").over(Window.partitionBy("ngram")))
+    # An n-gram that occurs only once can tell its own document nothing.
+    telling = table.where(F.col("total") > int(scores_itself)).hint("shuffle_hash")
+    joined = ngrams.join(telling, ["cell", "ngram"]).where("total > own")
+    return joined.selectExpr("if(start < 0, -1, start + entry) place", "total - own AS elsewhere")
 
 
 def _explode(n: int, ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,12 +248,11 @@ def _longest_matches(
     words, copies = _contents(block)
     context = np.maximum(total - leave_out * words.lengths, 1)[words.owners]
     ratio, matched = 1 / context, np.zeros(len(context), np.int32)
+    elsewhere = np.zeros((order, len(context)), np.int64)
+    for n, start, run in zip(*(found[name].to_numpy() for name in ("n", "start", "counts"))):
+        elsewhere[n - 1, start : start + len(run)] += run
     for n in range(1, order + 1):
-        rows, elsewhere = found.filter(pc.equal(found["n"], n)), np.zeros(len(context), np.int64)
-        row, place = unroll(pc.list_value_length(rows["counts"]).to_numpy())
-        slots = rows["start"].to_numpy()[row] + place
-        np.add.at(elsewhere, slots, pc.list_flatten(rows["counts"]).to_numpy())
-        counts = _counts_at_words(words, n, elsewhere, copies if leave_out else None)
+        counts = _counts_at_words(words, n, elsewhere[n - 1], copies if leave_out else None)
         seen = counts > 0
         np.divide(counts, context, out=ratio, where=seen)
         matched[seen] = n
@@ -268,23 +276,38 @@ def _counts_at_words(
 
     Given the ``copies`` of each document, all other rows of the block count as well.
     """
-    hashes, ends = words.ngrams(n), np.flatnonzero(words.places >= n - 1)
-    ends = ends[np.argsort(hashes[ends])]
-    is_new = _run_starts(hashes[ends])
-    index = np.cumsum(is_new) - 1
-    found = elsewhere[index]
+    ends, is_new = _by_hash(words.ngrams(n), np.flatnonzero(words.places >= n - 1))
+    counts, occurrences = np.zeros(len(words.index), np.int64), _run_lengths(is_new)
+    counts[ends] = np.repeat(elsewhere[: len(occurrences)], occurrences)
     if copies is not None:
-        # Equal n-grams are put in text order, so that those of one document lie side by side.
-        ends = np.sort(index << 32 | ends) & 2**32 - 1
-        starts = np.flatnonzero(is_new | _run_starts(words.owners[ends]))
-        own = np.diff(starts, append=len(ends))
-        in_block = np.bincount(index, copies[words.owners[ends]]).astype(np.int64)
-        found += in_block[index] - np.repeat(own, own)
-    counts = np.zeros(len(hashes), np.int64)
-    counts[ends] = found
+        if copies.max() == 1:
+            recurs = ~(is_new & np.roll(is_new, -1))
+            ends, is_new = ends[recurs], is_new[recurs]
+        owners, firsts = words.owners[ends], np.flatnonzero(is_new)
+        in_block = np.repeat(np.add.reduceat(copies[owners], firsts), _run_lengths(is_new))
+        own = _run_lengths(is_new | _run_starts(owners))
+        counts[ends] += in_block - np.repeat(own, own)
     return counts
 
 
+def _by_hash(hashes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the order of their hashes and then of the text, and where each hash comes first.
+
+    Sorting values is far faster than sorting indices, so places first ride in the hashes' low bits.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    ends = (np.sort(hashes[ends] & ~low_bits | ends.view(np.uint64)) & low_bits).view(np.int64)
+    ordered = hashes[ends]
+    if (ordered[1:] < ordered[:-1]).any():
+        ends = ends[np.argsort(ordered, kind="stable")]
+        ordered = hashes[ends]
+    return ends, _run_starts(ordered)
+
+
+def _run_lengths(is_start: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(is_start), append=len(is_start))
+
+
 def _run_starts(values: np.ndarray) -> np.ndarray:
     starts = np.ones(len(values), bool)
     starts[1:] = values[1:] != values[:-1]
