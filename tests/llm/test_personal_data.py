@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from batchlens.llm import queries
-from batchlens.llm.detectors import DETECTORS, PLAIN_DETECTORS
+from batchlens.llm.detectors import DETECTORS, PLAIN_DETECTORS, Detector
 from batchlens.llm.personal_data import find_personal_data, redact
 from batchlens.sources.tables import table_path
 from tests.helpers import frame, physical_plan, rows
@@ -96,6 +96,13 @@ def test_only_whole_words_within_reach_move_the_score(spark):
     assert [span[3] for (span,) in spans(spark, expected)] == list(expected.values())
 
 
+def test_a_detector_of_ones_own_and_a_lower_cutoff(spark):
+    badge = [Detector("badge", "B-[0-9]{6}", score=0.375, supporting="employee staff")]
+    texts = ["Staff no. B-123456", "B-123456"]
+    assert spans(spark, texts, badge) == [[("badge", 10, 18, 0.625)], []]
+    assert spans(spark, texts, badge, min_score=0)[1] == [("badge", 0, 8, 0.375)]
+
+
 def test_endless_runs_and_countless_spans_take_no_undue_time_or_stack(spark):
     runs = [part * 300_000 + " a@b.c" for part in ("x", "1", "1 ", "a.", "+1", "a:", "@a")]
     *found, dotted, many = spans(spark, [*runs, "a@" + "b." * 300_000, "é 10.0.0.1;" * 60_000])
