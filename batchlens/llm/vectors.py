@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NOT_FINITE = "NaN", "Infinity", "-Infinity"
+
 
 def is_finite(vector: Column | str) -> Column:
     """Whether a vector exists and none of its components is null, NaN or infinite."""
-    return F.coalesce(F.forall(vector, lambda x: F.abs(x) < float("inf")), F.lit(False))
+    # A search that fails gives null if it met one. Unlike a lambda, searches are compiled.
+    nan, high, low = (F.array_contains(vector, F.lit(x).cast("float")) for x in _NOT_FINITE)
+    return (nan | high | low).eqNullSafe(False)
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
