@@ -37,7 +37,7 @@ from batchlens.sources.scratch import Snapshot, concatenate, materialize
 cloudpickle.register_pickle_by_value(score_bounds)
 
 # How many partners per item are summed in the first attempt and in the second.
-HEAD_PARTNERS = (50, 400)
+HEAD_PARTNERS = (128, 400)
 
 # Up to this many products are simply summed.
 DIRECT_PRODUCTS = 60_000_000
@@ -169,14 +169,15 @@ class Recommender:
 
     @cached_property
     def _heads(self) -> DataFrame:
-        """``(rated_id, strongest)``: each item's ``(other, shared)`` for the last attempt."""
+        """``(rated_id, partners, counts)``, strongest first, as many as the last attempt takes."""
         depth = max(HEAD_PARTNERS)
         items = self._rated.frame.selectExpr("item_id AS member", f"{depth} AS depth", "0 AS cost")
         partners = self._counts.best_partners(items.distinct())
         ranked = top_k(partners, ["member"], [F.desc("shared"), "other"], depth)
         strongest = F.sort_array(F.collect_list(F.struct("rank", "other", "shared")))
-        by_item = ranked.groupBy(F.col("member").alias("rated_id"))
-        return materialize(by_item.agg(strongest.alias("strongest"))).frame
+        lists = ranked.groupBy(F.col("member").alias("rated_id")).agg(strongest.alias("head"))
+        as_arrays = "CAST(head.other AS array<bigint>) AS partners", "head.shared AS counts"
+        return materialize(lists.selectExpr("rated_id", *as_arrays)).frame
 
     def _contenders(self, rated: Snapshot, top_n: int, head: int) -> DataFrame:
         """:func:`score_bounds.contenders`, given the first ``head`` partners of each rated item.
@@ -185,15 +186,14 @@ class Recommender:
         """
         own = rated.frame.selectExpr("user_id", "bigint(item_id) AS rated_id", "double(rating)")
         items = own.groupBy("rated_id").count().join(self._heads, "rated_id", "left")
-        kept = F.slice(F.coalesce("strongest", F.array()), 1, head)
         heads = materialize(
-            items.withColumn("kept", kept).selectExpr(
+            items.selectExpr(
                 "rated_id",
                 "count",
-                "CAST(kept.other AS array<bigint>) AS partners",
-                "kept.shared AS counts",
-                f"nvl(get(kept, {head - 1}).shared, 0) AS cut",
-                f"nvl(get(kept, {head - 1}).other, 0L) AS cut_id",
+                f"slice(nvl(partners, array()), 1, {head}) AS partners",
+                f"slice(nvl(counts, array()), 1, {head}) AS counts",
+                f"nvl(get(counts, {head - 1}), 0) AS cut",
+                f"nvl(get(partners, {head - 1}), 0) AS cut_id",
             )
         )
         tasks = max(cores(own.sparkSession), rated.rows * head // PRODUCTS_PER_TASK)
