@@ -140,8 +140,7 @@ def _sample(texts: DataFrame, labels: DataFrame, max_texts: int) -> DataFrame:
 def _fit_machine(examples: DataFrame, training: Training) -> KernelMachine | None:
     """Start from the toxic sentences alone, then search the clean ones and fit again, in turns."""
     labelled = label_sentences(examples, training.toxic_sentences, training.stem_letters)
-    spread = labelled.repartition(cores(examples.sparkSession), "text").distinct()
-    sentences = materialize(spread)
+    sentences = materialize(labelled.distinct().repartition(cores(examples.sparkSession), "text"))
     toxic = sentences.frame.where("label = 1").select("stem", "evidence").toArrow().sort_by("stem")
     if len(toxic) in (0, sentences.rows):
         return None
