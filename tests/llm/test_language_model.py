@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from batchlens.llm import language_model
@@ -69,6 +70,11 @@ def test_spark_counts_joins_and_sums_with_common_words_in_slices(spark, monkeypa
     assert [row[3] for row in rows(scored)] == pytest.approx(expected)
 
 
+def test_hashes_that_differ_only_in_their_low_bits_are_told_apart():
+    ends, is_new = language_model._by_hash(np.array([9, 3, 2, 3, 2], np.uint64), np.arange(1, 5))
+    assert (ends.tolist(), is_new.tolist()) == ([2, 4, 1, 3], [True, False, True, False])
+
+
 def test_another_corpus_prefers_the_word_order_that_it_knows(spark):
     known = [prose(seed) for seed in range(20)]
     texts = [known[0], " ".join(reversed(known[0].split())), "quite unheard words"]
