@@ -171,10 +171,12 @@ def _fit_once(
     sightings = np.fromiter(negatives.values(), float)
     insults = _commonest(stems, evidence, math.ceil(training.landmarks / 2))
     lookalikes = _commonest(clean, sightings, training.landmarks - len(insults))
-    signs = np.repeat([1, -1], [len(stems), len(clean)])
-    costs = np.append(training.toxic_cost * evidence**2, training.clean_cost * sightings)
+    toxic, index = np.unique(stems, axis=0, return_inverse=True)
+    signs = np.repeat([1, -1], [len(toxic), len(clean)])
+    trust = np.bincount(index, evidence**2)
+    costs = np.append(training.toxic_cost * trust, training.clean_cost * sightings)
     landmarks = Landmarks(np.vstack([insults, lookalikes]))
-    return landmarks.fit_svm(np.vstack([stems, clean]), signs, costs)
+    return landmarks.fit_svm(np.vstack([toxic, clean]), signs, costs)
 
 
 def _commonest(windows: np.ndarray, weights: np.ndarray, most: int) -> np.ndarray:
