@@ -3,9 +3,10 @@
 An item that a third of all users rated goes with the whole catalogue, so summing all products would
 take users times items. When the products are many, only each item's *head* of strongest partners is
 kept. What the others could add is bounded by the last one kept, which for most users proves that
-the best items are among a few contenders. The few counts that those still lack are then found on
-demand, from the items' raters. The other users are tried again with more partners, and any still
-left have all their scores worked out. Nothing is approximated.
+the best items are among a few contenders. The few counts that those still lack are read from
+further down the heads, or else found on demand, from the items' raters. The other users are tried
+again with more partners, and any still left have all their scores worked out. Nothing is
+approximated.
 """
 
 from __future__ import annotations
@@ -48,6 +49,8 @@ PRODUCTS_PER_TASK = 5_000_000
 # A user of more items than this would fill a task with heads, and is scored in full by many tasks.
 MOST_BOUNDED_ITEMS = 2_000
 
+_REASON = "min(struct(-term, rated_id, term)) AS reason"
+
 
 def recommend(ratings: DataFrame, top_n: int | None = None) -> DataFrame:
     """``(user_id, item_id, score, rank)`` for each user's best ``top_n`` unrated items, or all."""
@@ -74,27 +77,45 @@ class Recommender:
 
     def ranked(self, top_n: int | None = None) -> DataFrame:
         """``(user_id, item_id, score, rank)`` of each user's ``top_n`` best new items, or all."""
-        pending, attempts = self._rated, []
-        for head in HEAD_PARTNERS:
-            if top_n and top_n < head and pending.rows and self._is_worth_bounding():
-                tried = pending if attempts else self._ordinary_users
-                attempts.append(materialize(self._contenders(tried, top_n, head)))
-                pending = self._unproven(pending, attempts[-1])
-        scores = [self._completed(concatenate(attempts))] if attempts else []
-        if pending.rows or not attempts:
+        contenders, pending = self._narrowed(top_n)
+        scores = [self._completed(contenders).drop("reason")] if contenders else []
+        if pending.rows or not contenders:
             scores.append(self._all_scores(pending))
         return rank_scores(union_all(scores), top_n)
 
     def explained(self, top_n: int = 3) -> DataFrame:
-        """The best items, each with the rated item that added most to its score, and how much."""
+        """The best items, each with the rated item that added most to its score, and how much.
+
+        A contender brings its reason along, so only the other users' terms are looked up again.
+        """
         offer = ["user_id", "rank", "item_id", "score"]
-        largest = F.expr("min(struct(-partial, rated_id, partial)) AS largest")
-        return (
-            self._terms(materialize(self.ranked(top_n)))
-            .groupBy(*offer)
-            .agg(largest)
-            .selectExpr(*offer, "largest.rated_id AS because_id", "largest.partial")
-        )
+        contenders, pending = self._narrowed(top_n)
+        offers = [rank_scores(self._completed(contenders), top_n)] if contenders else []
+        if pending.rows or not contenders:
+            best = materialize(rank_scores(self._all_scores(pending), top_n))
+            offers.append(self._terms(best, pending).groupBy(*offer).agg(F.expr(_REASON)))
+        reason = "reason.rated_id AS because_id", "reason.term AS partial"
+        return union_all(offers).selectExpr(*offer, *reason)
+
+    def _narrowed(self, top_n: int | None) -> tuple[Snapshot | None, Snapshot]:
+        """The contenders of the users whom a bound settles, and the ratings of all other users."""
+        heads = [head for head in HEAD_PARTNERS if top_n and top_n < head]
+        if not (heads and self._rated.rows and self._is_worth_bounding()):
+            return None, self._rated
+        sizes = self._rated.frame.groupBy("user_id").count()
+        collectors = materialize(sizes.where(F.col("count") > MOST_BOUNDED_ITEMS))
+        pending, attempts = self._rated, []
+        if collectors.rows:
+            pending = _by_user(self._rated, collectors, "left_anti")
+        for head in heads:
+            attempts.append(materialize(self._contenders(pending, top_n, head)))
+            marked = attempts[-1].frame.where("item_id IS NULL").selectExpr("user_id", "1 AS count")
+            pending = _by_user(pending, materialize(marked), "left_semi")
+            if not pending.rows:
+                break
+        if collectors.rows:
+            pending = concatenate([pending, _by_user(self._rated, collectors, "left_semi")])
+        return concatenate(attempts), pending
 
     def _is_worth_bounding(self) -> bool:
         """Whether there may be many products. Bounds are worked out for integer ids only."""
@@ -107,23 +128,6 @@ class Recommender:
         items = self._rated.frame.agg(F.approx_count_distinct("item_id"))
         return self._rated.metrics.get("items") or items.first()[0]
 
-    @cached_property
-    def _collectors(self) -> Snapshot:
-        sizes = self._rated.frame.groupBy("user_id").count()
-        return materialize(sizes.where(F.col("count") > MOST_BOUNDED_ITEMS))
-
-    @property
-    def _ordinary_users(self) -> Snapshot:
-        if not self._collectors.rows:
-            return self._rated
-        others = lookup(self._rated.frame, self._collectors, ["user_id"], "left_anti", "count")
-        return materialize(others)
-
-    def _unproven(self, rated: Snapshot, contenders: Snapshot) -> Snapshot:
-        marked = contenders.frame.where("item_id IS NULL").selectExpr("user_id", "1 AS count")
-        users = materialize(marked.union(self._collectors.frame))
-        return materialize(lookup(rated.frame, users, ["user_id"], "left_semi", "count"))
-
     def _all_scores(self, rated: Snapshot) -> DataFrame:
         """Every unrated candidate's score.
 
@@ -148,27 +152,41 @@ class Recommender:
         seen = rated.frame.selectExpr("user_id", "item_id AS rated_id", "item_id", "0D AS partial")
         return unseen_scores(partials.unionByName(through_hubs).unionByName(seen))
 
-    def _terms(self, offers: Snapshot) -> DataFrame:
-        """Each ``(user_id, item_id)`` beside the ``rated_id`` and ``partial`` of its terms."""
-        own = self._rated.rename(item_id="member")
+    def _terms(self, offers: Snapshot, rated: Snapshot) -> DataFrame:
+        """Each ``(user_id, item_id)`` beside every ``rated_id`` that adds a ``term`` to it."""
+        own = rated.rename(item_id="member")
         pairs = expanding_join(offers.rename(item_id="other"), own, ["user_id"], ["user_id"])
-        return (
-            self._counts.add_to(pairs)
-            .where("shared > 0")
-            .withColumn("partial", F.expr("shared * rating"))
-            .withColumnsRenamed({"member": "rated_id", "other": "item_id"})
-        )
+        return _as_terms(self._counts.add_to(pairs).where("shared > 0"))
 
     def _completed(self, contenders: Snapshot) -> DataFrame:
-        """The contenders' scores, with the terms that the heads left out."""
+        """The contenders' scores and reasons, with the terms that their attempt left out."""
         offers = contenders.frame.where("item_id IS NOT NULL")
         missing = offers.select("user_id", F.col("item_id").alias("other"), F.inline("missing"))
-        counted = self._counts.add_to(missing.withColumnRenamed("rated_id", "member"))
-        known = offers.selectExpr("user_id", "item_id", "known AS partial")
-        return total_scores(known.union(counted.selectExpr("user_id", "other", "shared * rating")))
+        found = _as_terms(self._with_counts(missing.withColumnRenamed("rated_id", "member")))
+        term = "user_id", "item_id", "rated_id", "term"
+        known = offers.selectExpr(*term, "known AS partial")
+        partials = known.union(found.selectExpr(*term, "term AS partial"))
+        return total_scores(partials, F.expr(_REASON))
+
+    def _with_counts(self, pairs: DataFrame) -> DataFrame:
+        """The rows whose ``member`` and ``other`` have raters in common, and how many: ``shared``.
+
+        A stored head settles the pairs that it lists, and if it is complete, all of its item's.
+        Lists of raters are intersected only for the pairs that are left.
+        """
+        wanted = pairs.select("member", "other").distinct()
+        in_head = f"""coalesce(get(counts, int(array_position(partners, other)) - 1),
+                               if(size(partners) < {max(HEAD_PARTNERS)}, 0, NULL)) AS shared"""
+        beside = lookup(wanted, self._heads.rename(rated_id="member"), ["member"])
+        read = materialize(beside.selectExpr("member", "other", in_head), settled=F.count("shared"))
+        counts = read.frame
+        if read.metrics["settled"] < read.rows:
+            unsettled = counts.where("shared IS NULL").drop("shared")
+            counts = counts.unionByName(self._counts.add_to(unsettled))
+        return lookup(pairs, materialize(counts.where("shared > 0")), ["member", "other"])
 
     @cached_property
-    def _heads(self) -> DataFrame:
+    def _heads(self) -> Snapshot:
         """``(rated_id, partners, counts)``, strongest first, as many as the last attempt takes."""
         depth = max(HEAD_PARTNERS)
         items = self._rated.frame.selectExpr("item_id AS member", f"{depth} AS depth", "0 AS cost")
@@ -177,7 +195,7 @@ class Recommender:
         strongest = F.sort_array(F.collect_list(F.struct("rank", "other", "shared")))
         lists = ranked.groupBy(F.col("member").alias("rated_id")).agg(strongest.alias("head"))
         as_arrays = "CAST(head.other AS array<bigint>) AS partners", "head.shared AS counts"
-        return materialize(lists.selectExpr("rated_id", *as_arrays)).frame
+        return materialize(lists.selectExpr("bigint(rated_id) AS rated_id", *as_arrays))
 
     def _contenders(self, rated: Snapshot, top_n: int, head: int) -> DataFrame:
         """:func:`score_bounds.contenders`, given the first ``head`` partners of each rated item.
@@ -185,7 +203,7 @@ class Recommender:
         A head travels as one row and is unpacked in its user's task, so products never shuffle.
         """
         own = rated.frame.selectExpr("user_id", "bigint(item_id) AS rated_id", "double(rating)")
-        items = own.groupBy("rated_id").count().join(self._heads, "rated_id", "left")
+        items = own.groupBy("rated_id").count().join(self._heads.frame, "rated_id", "left")
         heads = materialize(
             items.selectExpr(
                 "rated_id",
@@ -207,3 +225,13 @@ class Recommender:
             joined = lookup(own, heads, ["rated_id"], load="count").repartition(tasks, "user_id")
             joined = joined.sortWithinPartitions("user_id", "rated_id")
         return joined.mapInArrow(partial(score_bounds.contenders, top_n), score_bounds.CONTENDERS)
+
+
+def _by_user(rated: Snapshot, users: Snapshot, how: str) -> Snapshot:
+    """The ratings of the users in ``(user_id, count)``, or by an anti join those of all others."""
+    return materialize(lookup(rated.frame, users, ["user_id"], how, "count"))
+
+
+def _as_terms(counted: DataFrame) -> DataFrame:
+    named = counted.withColumnsRenamed({"member": "rated_id", "other": "item_id"})
+    return named.withColumn("term", F.expr("shared * rating"))

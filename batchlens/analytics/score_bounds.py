@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CONTENDERS = """user_id bigint, item_id bigint, known double,
+CONTENDERS = """user_id bigint, item_id bigint, known double, rated_id bigint, term double,
                 missing array<struct<rated_id: bigint, rating: double>>"""
 
 # About how many products are worked on at once.
@@ -27,8 +27,9 @@ _ROUNDING = 1e-9
 def contenders(top_n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows grouped by user, the items that are proven to hold each user's ``top_n`` best.
 
-    ``known`` is the part of the score that the heads give, and ``missing`` lists the ratings whose
-    counts with the item are still to be found. A user without a proof gets one row without an item.
+    ``known`` is the part of the score that the heads give. Its largest ``term`` is that of
+    ``rated_id``, the smaller on a tie. ``missing`` lists the ratings whose counts with the item are
+    still to be found. A user without a proof gets one row without an item.
     """
     for rows in _whole_users(batches):
         yield _bound(top_n, rows)
@@ -69,7 +70,8 @@ def _bound(top_n: int, rows: pa.Table) -> pa.RecordBatch:
         return np.add.reduceat(terms, first)[user] - summed(terms[source])
 
     gain, loss = np.maximum(rating, 0) * cut, np.minimum(rating, 0) * cut
-    known = summed(rating[source] * pc.list_flatten(rows["counts"]).to_numpy())
+    products = rating[source] * pc.list_flatten(rows["counts"]).to_numpy()
+    known = summed(products)
     low, high = known + left_out(loss), known + left_out(gain)
     low[seen] = high[seen] = -np.inf
 
@@ -89,7 +91,11 @@ def _bound(top_n: int, rows: pa.Table) -> pa.RecordBatch:
     gaps = left_out(np.sign(cut)).astype(np.int64) * contends
     is_proven &= np.bincount(user, gaps) <= np.bincount(rater[source], minlength=len(first))
 
-    chosen = np.flatnonzero(contends & is_proven[user])
+    is_chosen = contends & is_proven[user]
+    chosen, parts = np.flatnonzero(is_chosen), np.flatnonzero(is_chosen[cell])
+    parts = parts[np.lexsort((rated_id[source[parts]], -products[parts], cell[parts]))]
+    largest = parts[np.searchsorted(cell[parts], chosen)]
+
     ratings = np.diff(first, append=len(rater))[user[chosen]] * (gaps[chosen] > 0)
     of_cell = np.repeat(chosen, ratings)
     term = first[user[of_cell]] + np.arange(len(of_cell)) - np.searchsorted(of_cell, of_cell)
@@ -105,6 +111,8 @@ def _bound(top_n: int, rows: pa.Table) -> pa.RecordBatch:
             "user_id": user_id[first][user[reported]].astype(np.int64),
             "item_id": pa.array(item_id[reported], mask=is_marker),
             "known": known[reported],
+            "rated_id": np.pad(rated_id[source[largest]], (0, is_marker.sum())),
+            "term": np.pad(products[largest], (0, is_marker.sum())),
             "missing": pa.ListArray.from_arrays(ends, missing),
         }
     )

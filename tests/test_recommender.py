@@ -19,19 +19,26 @@ RATED = "user_id bigint, item_id bigint, rating double"
 
 
 def brute_force(ratings: list[tuple], top_n: int) -> list[tuple]:
+    offers = brute_force_reasons(ratings, top_n)
+    return sorted((user, item, score, rank) for user, rank, item, score, *_ in offers)
+
+
+def brute_force_reasons(ratings: list[tuple], top_n: int) -> list[tuple]:
     own: dict[int, dict[int, float]] = defaultdict(dict)
     for user, item, rating in sorted(ratings):
         own[user][item] = rating
     counts = Counter((i, j) for items in own.values() for i in items for j in items)
-    ranked = []
+    offers = []
     for user, items in own.items():
-        scores: dict[int, float] = defaultdict(float)
+        terms: dict[int, dict[int, float]] = defaultdict(dict)
         for (i, j), n in counts.items():
             if i in items and j not in items:
-                scores[j] += n * items[i]
-        best = sorted(scores, key=lambda j: (-scores[j], j))[:top_n]
-        ranked += [(user, j, scores[j], rank) for rank, j in enumerate(best, start=1)]
-    return sorted(ranked)
+                terms[j][i] = n * items[i]
+        best = sorted(terms, key=lambda j: (-sum(terms[j].values()), j))[:top_n]
+        for rank, j in enumerate(best, start=1):
+            because = max(sorted(terms[j]), key=terms[j].get)
+            offers.append((user, rank, j, sum(terms[j].values()), because, terms[j][because]))
+    return sorted(offers)
 
 
 def made_up_ratings(seed: int, slope: float, values: list[float], collectors: int) -> list[tuple]:
@@ -72,6 +79,30 @@ def test_pruned_lists_equal_brute_force(spark, slope, values, collectors):
     assert rows(recommend(frame(spark, RATED, ratings), 3)) == brute_force(ratings, 3)
 
 
+@pytest.mark.usefixtures("short_heads")
+def test_reasons_from_inside_and_outside_the_heads_equal_brute_force(spark):
+    ratings = made_up_ratings(7, 1.0, [-1.0, 1.0, 1.0, 5.0], 0)
+    explained = Recommender.of(frame(spark, RATED, ratings)).explained(3)
+    assert rows(explained) == brute_force_reasons(ratings, 3)
+
+
+@pytest.mark.usefixtures("short_heads")
+def test_a_collector_enters_no_attempt_and_gets_each_item_once(spark, monkeypatch):
+    monkeypatch.setattr(recommender, "MOST_BOUNDED_ITEMS", 3)
+    baskets = {1: [1, 2, 3, 4], 2: [1, 5], 3: [1, 5, 6]}
+    ratings = [(user, item, 1.0) for user, items in baskets.items() for item in items]
+    assert rows(recommend(frame(spark, RATED, ratings), 3)) == brute_force(ratings, 3)
+
+
+@pytest.mark.usefixtures("short_heads")
+def test_complete_heads_settle_missing_counts_without_the_raters(spark, monkeypatch):
+    monkeypatch.setattr(recommender, "HEAD_PARTNERS", (5, 120))
+    monkeypatch.delattr(pairs.PairCounts, "add_to")
+    ratings = made_up_ratings(8, 1.0, [1.0, 2.5], 0)
+    explained = Recommender.of(frame(spark, RATED, ratings)).explained(3)
+    assert rows(explained) == brute_force_reasons(ratings, 3)
+
+
 @pytest.mark.parametrize(
     "name", ["recommend_top_items", "recommendation_reasons", "recommend_holdout_hit_rate"]
 )
