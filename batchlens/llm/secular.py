@@ -6,11 +6,16 @@ roots of the secular equation ``1 + sum(z**2 / (d - x)) = 0``, one above each ol
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 _PRECISION = 8 * np.finfo(np.float64).eps
 _MOST_STEPS = 200
 
+# Roots are sought a few at a time, so that their gaps to all poles stay in the processor's cache.
+_GAPS_AT_ONCE = 2**14
+
 
 def add_outer_product(
     values: np.ndarray, vectors: np.ndarray, row: np.ndarray
@@ -20,7 +25,7 @@ def add_outer_product(
     Deflation sets aside what the update leaves as it is: directions that the row hardly touches,
     and all but one direction of any eigenvalue that repeats.
     """
-    values, vectors, z = values.copy(), vectors.copy(), row @ vectors
+    values, vectors, z = values.copy(), vectors.copy("F"), row @ vectors
     scale = values[-1] + z @ z
     if not scale:
         return values, vectors
@@ -29,7 +34,8 @@ def add_outer_product(
     live = np.flatnonzero(np.abs(z) * np.linalg.norm(z) > _PRECISION)
     if len(live):
         poles = poles[live]
-        gaps = _gaps_to_roots(poles, z[live] ** 2)
+        parts = np.array_split(np.arange(len(live)), math.ceil(len(live) ** 2 / _GAPS_AT_ONCE))
+        gaps = np.vstack([_gaps_to_roots(poles, z[live] ** 2, roots) for roots in parts])
         # The z for which the computed roots are exact gives orthogonal vectors (Gu and Eisenstat).
         exact = np.prod(gaps / (poles - poles[:, None] - np.eye(len(live))), axis=0)
         turn = np.copysign(np.sqrt(exact), z[live]) / gaps
@@ -53,31 +59,32 @@ def _concentrate(poles: np.ndarray, vectors: np.ndarray, z: np.ndarray) -> None:
             z[last] = -size
 
 
-def _gaps_to_roots(poles: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """``poles[i] - root[j]`` at ``[j, i]``, for all roots at once.
+def _gaps_to_roots(poles: np.ndarray, weights: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """``poles - root``, a row for each of the ``roots`` with the given numbers.
 
     A root is measured from its nearer pole, so that a tiny gap keeps all its digits. Each step
     solves a model with only the two poles beside the root, or bisects if that leaves the bracket.
     """
-    widths, apart = np.append(np.diff(poles), 2 * weights.sum()), poles - poles[:, None]
-    is_nearer_next = 1 + (weights / (apart - widths[:, None] / 2)).sum(axis=1) < 0
-    is_nearer_next[-1] = False
-    apart = apart[np.arange(len(poles)) + is_nearer_next]
+    widths = np.append(np.diff(poles), 2 * weights.sum())[roots]
+    midway = 1 + 1 / (poles - poles[roots, None] - widths[:, None] / 2) @ weights
+    is_nearer_next = (midway < 0) & (roots < len(poles) - 1)
+    apart = poles - poles[roots + is_nearer_next, None]
     left, right = -widths * is_nearer_next, widths * ~is_nearer_next
     low, high, root = left / 2, right / 2, (left + right) / 2
-    is_below = np.tri(len(poles), dtype=bool)
 
     for _ in range(_MOST_STEPS):
         gaps = apart - root[:, None]
-        terms = weights / gaps
-        value = 1 + terms.sum(axis=1)
-        is_found = np.abs(value) <= _PRECISION * (1 + np.abs(terms).sum(axis=1))
+        above = 1 / gaps
+        below = np.minimum(above, 0)
+        above -= below
+        pull, push = below @ weights, above @ weights
+        value = 1 + pull + push
+        is_found = np.abs(value) <= _PRECISION * (1 - pull + push)
         if is_found.all():
             break
         low, high = np.where(value < 0, root, low), np.where(value < 0, high, root)
-        slopes = terms / gaps
-        from_left = slopes.sum(axis=1, where=is_below) * (left - root)
-        from_right = slopes.sum(axis=1, where=~is_below) * (right - root)
+        from_left = np.square(below, out=below) @ weights * (left - root)
+        from_right = np.square(above, out=above) @ weights * (right - root)
         rest = value - from_left - from_right
         left_weight, right_weight = from_left * (left - root), from_right * (right - root)
         linear = rest * (left + right) + left_weight + right_weight

@@ -3,13 +3,14 @@
 1. Each partition keeps the mean and the spectrum of its rows, and adds rows by rank-one updates.
    A block of centred rows is first rotated into at most one row per dimension, which changes
    neither their scatter nor the result, and makes the updates cost no more than reading the block.
-2. Spectra are merged in a tree of tasks: each scaled eigenvector of one is a rank-one update of the
-   other, and so is the distance between their means.
+2. Spectra are merged in a tree of tasks. The scaled eigenvectors of all but one, and the distances
+   between the means, are rotated likewise and become successive rank-one updates of that one.
 3. A Rayleigh-Ritz step projects all rows on the leading vectors and diagonalises their covariance
    there, which removes the rounding that the updates have gathered.
 
 Rows are never shuffled, and always centred before they are multiplied. Only square matrices as wide
-as a vector travel between tasks and to the driver.
+as a vector travel between tasks and to the driver. The updates of a block or a merge grow with the
+fourth power of that width, so partitions of wide vectors are joined until each fills a block.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from batchlens.llm.arrays import as_matrix, limit_batches, list_array
 from batchlens.llm.secular import add_outer_product
 from batchlens.llm.vectors import is_finite
-from batchlens.session import task_count
+from batchlens.session import cores, task_count
 from batchlens.sources.scratch import materialize, rereadable
 
 # How many spectra one task merges.
@@ -101,7 +102,8 @@ def fit_whitening(
     width = usual["width"]
     rows, wanted = given.where(_fits("vector", width)), components or width
 
-    spectrum = _merged_spectrum(rows, width)
+    blocks = min(usual["count"] // width**2, given.rdd.getNumPartitions())
+    spectrum = _merged_spectrum(rows.coalesce(max(blocks, cores(rows.sparkSession))), width)
     basis = spectrum.vectors[:, ::-1][:, : wanted + GUARD_VECTORS]
     drift, covariance = _moments(rows, spectrum.mean, basis)
     variances, turn = np.linalg.eigh(covariance)
@@ -122,7 +124,7 @@ def identity_error(whitened: DataFrame, width: int) -> float:
 
 
 class _Block(NamedTuple):
-    """``count`` vectors as their mean and a few ``rows`` with the same centred scatter."""
+    """``count`` vectors as their mean and any ``rows`` with the same centred scatter."""
 
     count: int
     mean: np.ndarray
@@ -132,7 +134,7 @@ class _Block(NamedTuple):
     def of(cls, matrix: np.ndarray) -> _Block:
         shifted = matrix - matrix[0]
         centre = shifted.mean(axis=0)
-        return cls(len(matrix), matrix[0] + centre, np.linalg.qr(shifted - centre, "r"))
+        return cls(len(matrix), matrix[0] + centre, shifted - centre)
 
     def after(self, count: int, mean: np.ndarray) -> _Block:
         """The count and mean with other vectors before these, and what these add to the scatter."""
@@ -141,6 +143,7 @@ class _Block(NamedTuple):
         return _Block(total, mean + shift * (self.count / total), rows)
 
     def plus(self, other: _Block) -> _Block:
+        """The vectors of both, rotated into at most one row per dimension."""
         both = other.after(self.count, self.mean)
         return both._replace(rows=np.linalg.qr(np.vstack([self.rows, both.rows]), "r"))
 
@@ -193,7 +196,7 @@ def _merged_spectrum(rows: DataFrame, width: int) -> _Spectrum:
 
 def _partition_spectrum(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     nothing = _Spectrum(0, np.zeros(width), np.zeros(width), np.eye(width))
-    spectrum = reduce(_Spectrum.plus, _blocks(_matrices(batches, width), width**2), nothing)
+    spectrum = reduce(_Spectrum.plus, _blocks(_matrices(batches, width), width), nothing)
     if spectrum.count:
         yield spectrum.as_row(TaskContext.get().partitionId())
 
@@ -202,20 +205,21 @@ def _matrices(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[np.ndar
     return (as_matrix(batch["vector"], width) for batch in batches if len(batch))
 
 
-def _blocks(matrices: Iterable[np.ndarray], least_rows: int) -> Iterator[_Block]:
-    block = None
+def _blocks(matrices: Iterable[np.ndarray], width: int) -> Iterator[_Block]:
+    block = empty = _Block(0, np.zeros(width), np.zeros((0, width)))
     for matrix in matrices:
-        block = _Block.of(matrix) if block is None else block.plus(_Block.of(matrix))
-        if block.count >= least_rows:
+        block = block.plus(_Block.of(matrix))
+        if block.count >= width**2:
             yield block
-            block = None
-    if block is not None:
+            block = empty
+    if block.count:
         yield block
 
 
 def _merge(family: pa.Table) -> pa.Table:
-    first, *others = _Spectrum.read(family)
-    merged = reduce(_Spectrum.plus, map(_Spectrum.as_block, others), first)
+    merged, *others = _Spectrum.read(family)
+    if others:
+        merged = merged.plus(reduce(_Block.plus, map(_Spectrum.as_block, others)))
     return pa.Table.from_batches([merged.as_row(family["parent"][0].as_py())])
 
 

@@ -9,7 +9,7 @@ from batchlens.llm import whitening
 from batchlens.llm.secular import add_outer_product
 from batchlens.llm.whitening import fit_whitening, identity_error
 from batchlens.session import setting
-from tests.helpers import frame, rows
+from tests.helpers import frame, rows, watch_writes
 from tests.llm.corpus import with_clashing_columns
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -61,6 +61,17 @@ def test_components_equal_the_dense_ones_far_from_the_origin(spark, monkeypatch,
     assert identity_error(model.apply(given), 5) < 1e-10
 
 
+def test_wide_vectors_in_many_small_partitions_make_few_spectra(spark, monkeypatch):
+    matrix = np.random.default_rng(2).standard_normal((800, 160))
+    given, plans = table(spark, matrix.tolist()).repartition(80), []
+    watch_writes(monkeypatch, plans.append)
+    model = fit_whitening(given, 8)
+    values, vectors = (part[..., ::-1] for part in np.linalg.eigh(np.cov(matrix.T, bias=True)))
+    assert model.explained == pytest.approx(values[:8] / values.sum(), rel=1e-10)
+    assert np.abs(model.components) == pytest.approx(np.abs(vectors[:, :8]), abs=1e-9)
+    assert sum("_merge(" in plan for plan in plans) == 1
+
+
 def test_odd_vectors_take_no_part_and_flat_directions_are_left_out(spark):
     line = [[1.0, 2.0, 5.0], [3.0, 2.0, 5.0]] * 2
     odd = [None, [], [1.0, None, 0.0], [float("nan")] * 3, [float("inf")] * 3, [1.0] * 100_000]
