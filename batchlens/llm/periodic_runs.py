@@ -7,6 +7,7 @@ they do not recur often enough beside the same neighbours, are left out of the s
 
 from __future__ import annotations
 
+import string
 from functools import partial
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from batchlens.llm.arrays import list_array, mix, text_function
+from batchlens.llm.arrays import binary_array, list_array, mix, string_bytes, text_function
 from batchlens.llm.lyndon import maximal_repetitions
 from batchlens.llm.words import Words
 
@@ -34,19 +35,39 @@ def find_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) -> Data
     collapses to the empty text, and a long one is searched whole. Repeated rows are each searched,
     and an empty table stays empty. Other columns are kept, unless they have the result's names.
     """
-    if min_repeats < 2 or min_words < 2:
-        raise ValueError("a run needs at least two periods and two words")
+    _check_limits(min_repeats, min_words)
     found = text_function(partial(_search, min_repeats, min_words), _RESULT)("text")
     return docs.withColumns({name: found[name] for name in ("runs", "collapsed")})
 
 
-def _search(min_repeats: int, min_words: int, texts: pa.Array) -> pa.Array:
-    words = Words.of(texts)
+def cut_loops(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) -> DataFrame:
+    """Every row with the words that :func:`find_runs` drops cut out of its ``text``.
+
+    A word goes with the white space before it, and all other white space stays, so lines and
+    indentation survive. A text without runs, null and blank ones included, is left as it is, and a
+    long one is searched whole. All rows and all other columns are kept.
+    """
+    _check_limits(min_repeats, min_words)
+    cut = text_function(partial(_cut, min_repeats, min_words), "string")
+    return docs.withColumn("text", cut("text"))
+
+
+def _check_limits(min_repeats: int, min_words: int) -> None:
+    if min_repeats < 2 or min_words < 2:
+        raise ValueError("a run needs at least two periods and two words")
+
+
+def _runs(words: Words, min_repeats: int, min_words: int) -> tuple[np.ndarray, ...]:
+    """The start, among the words of all texts, the period and the length of every run."""
     symbols, origin = _recurring_stretches(words, min_repeats, min_words)
     start, period, length = maximal_repetitions(symbols).T
     counts = length >= np.maximum(min_words, min_repeats * period)
-    start, period, length = origin[start[counts]], period[counts], length[counts]
+    return origin[start[counts]], period[counts], length[counts]
+
 
+def _search(min_repeats: int, min_words: int, texts: pa.Array) -> pa.Array:
+    words = Words.of(texts)
+    start, period, length = _runs(words, min_repeats, min_words)
     runs = pa.StructArray.from_arrays([words.places[start], length, period], _RUN_FIELDS)
     listed = list_array(runs, np.bincount(words.owners[start], minlength=len(texts)))
     stays = ~_covered(start + period, start + length, len(words.index))
@@ -55,6 +76,18 @@ def _search(min_repeats: int, min_words: int, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([listed, pc.binary_join(kept, " ")], ["runs", "collapsed"])
 
 
+def _cut(min_repeats: int, min_words: int, texts: pa.Array) -> pa.Array:
+    start, period, length = _runs(Words.of(texts), min_repeats, min_words)
+    data, offsets = string_bytes(texts.fill_null(""))
+    is_space = np.isin(data, list(string.whitespace.encode()))
+    is_break = np.append(is_space, True)
+    is_break[offsets] = True
+    ends = np.flatnonzero(~is_space & is_break[1:]) + 1
+    goes = _covered(ends[start + period - 1], ends[start + length - 1], len(data))
+    kept = binary_array(data[~goes], offsets - np.searchsorted(np.flatnonzero(goes), offsets))
+    return pc.if_else(texts.is_valid(), kept.cast(pa.string()), None)
+
+
 def _recurring_stretches(
     words: Words, min_repeats: int, min_words: int
 ) -> tuple[np.ndarray, np.ndarray]:

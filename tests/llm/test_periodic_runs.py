@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from batchlens.llm.lyndon import lyndon_array, maximal_repetitions
-from batchlens.llm.periodic_runs import find_runs
+from batchlens.llm.periodic_runs import cut_loops, find_runs
 from tests.helpers import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -29,9 +30,9 @@ def brute_force(words, min_repeats=4, min_words=6):
     return sorted(((*where, q) for where, q in smallest.items()), key=lambda run: run[::2])
 
 
-def collapse(words, runs):
+def collapse(words, runs, separator=" "):
     dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
-    return " ".join(word for i, word in enumerate(words) if i not in dropped)
+    return separator.join(word for i, word in enumerate(words) if i not in dropped)
 
 
 def words_of(text):
@@ -78,6 +79,21 @@ def test_nested_and_overlapping_runs_equal_brute_force(spark, min_repeats, min_w
     assert search(docs.union(docs), min_repeats=min_repeats, min_words=min_words)[::2] == expected
 
 
+def test_cutting_loops_keeps_the_layout_of_all_other_words(spark):
+    draw, gaps = random.Random(0), [" ", "\n", "\t ", "\r\n\n", "é\x0b"]
+    texts = ["".join(w + draw.choice(gaps) for w in nested(draw, i % 4)) for i in range(200)]
+    texts += [*ODD_TEXTS, "a a a", "a a a", "  Song\n\n" + "la lá\n" * 4 + "\nEnd "]
+    expected = []
+    for text in texts:
+        spaced_words = re.findall(r"(?a)\s*\S+|\s+", text or "")
+        expected.append(text and collapse(spaced_words, brute_force(words_of(text)), ""))
+    docs = with_clashing_columns(documents(spark, texts))
+    cut = cut_loops(docs.union(docs))
+    assert cut.columns == docs.columns
+    assert [text for _, text in rows(cut.select("doc_id", "text"))[::2]] == expected
+    assert expected[-1] == "  Song\n\nla lá\n\nEnd "
+
+
 def test_very_long_runs_and_periods(spark):
     verse = " ".join(f"w{i}" for i in range(50_000))
     texts = ["la " * 500_000, f"intro {f'{verse} ' * 4}w0 outro"]
@@ -90,3 +106,4 @@ def test_very_long_runs_and_periods(spark):
 @pytest.mark.parametrize("texts", [[], [None], ["one"]])
 def test_nothing_repeats(spark, texts):
     assert search(documents(spark, texts)) == [([], text or "") for text in texts]
+    assert rows(cut_loops(documents(spark, texts)).select("text")) == [(text,) for text in texts]
