@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.detectors import DETECTORS, Detector
+from batchlens.llm.masks import Mask, by_kind
 
 # Spans are reported from this score up.
 MIN_SCORE = 0.5
@@ -48,17 +49,19 @@ def find_personal_data(
     return docs.withColumn("spans", _let(F.make_valid_utf8(F.coalesce("text", F.lit(""))), spans))
 
 
-def redact(found: DataFrame) -> DataFrame:
-    """The rows of :func:`find_personal_data` with each span of ``text`` replaced by ``<KIND>``.
+def redact(found: DataFrame, mask: Mask = by_kind) -> DataFrame:
+    """The rows of :func:`find_personal_data` with each span of ``text`` replaced by its ``mask``.
 
-    Overlapping spans are masked as one, under the kind of the first. A null text stays null.
+    Overlapping spans are masked as one, by the mask of the first. A null mask deletes its span.
+    A null text stays null.
     """
 
     def masked(ordered: Column, reached: Column, wide: Column) -> Column:
         def up_to_mask(span: Column, i: Column) -> Column:
             since = F.coalesce(F.get(reached, i - 1), F.lit(0))
-            mask = F.format_string("<%s>", F.upper(span["kind"]))
-            return F.when(span["start"] >= since, F.concat(_cut(wide, since, span["start"]), mask))
+            stand_in = mask(span["kind"], _cut(wide, span["start"], span["end"]))
+            joined = F.concat_ws("", _cut(wide, since, span["start"]), stand_in)
+            return F.when(span["start"] >= since, joined)
 
         rest = _cut(wide, F.element_at(reached, -1), (F.length(wide) / 4).cast("int"))
         return F.concat(F.array_join(F.transform(ordered, up_to_mask), ""), rest)

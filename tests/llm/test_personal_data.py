@@ -8,9 +8,11 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from batchlens.llm import queries
 from batchlens.llm.detectors import DETECTORS, PLAIN_DETECTORS, Detector
+from batchlens.llm.masks import pseudonyms
 from batchlens.llm.personal_data import find_personal_data, redact
 from batchlens.sources.tables import table_path
 from tests.helpers import frame, physical_plan, rows
@@ -127,6 +129,29 @@ def test_redaction_masks_overlapping_spans_once_and_keeps_the_rest(spark):
     assert not re.search("Python|Pandas|Arrow|Exchange", physical_plan(masked))
 
 
+def test_pseudonyms_follow_the_value_and_the_secret_but_not_the_spelling(spark):
+    texts = ["A-B@c.d, ab@c.d, 4111 1111 1111 1111", "é a-b@C.D, 4111-1111-1111-1111"]
+    found = find_personal_data(documents(spark, texts), PLAIN_DETECTORS)
+
+    def names(secret):
+        masked = redact(found, pseudonyms(secret)).select("doc_id", "text")
+        assert not re.search("Python|Pandas|Arrow|Exchange", physical_plan(masked))
+        joined = "|".join(text for _, text in rows(masked))
+        assert re.sub("_[a-p]{12}>", ">", joined) == "<EMAIL>, <EMAIL>, <CARD>|é <EMAIL>, <CARD>"
+        return re.findall("[a-p]{12}", joined)
+
+    ours = names("made-up secret")
+    assert list(map(ours.index, ours)) == [0, 1, 2, 0, 2]
+    assert not set(ours) & set(names("another made-up secret"))
+
+
+def test_a_null_mask_deletes_only_its_span(spark):
+    texts = ["to a@b.c: 4111111111111111."]
+    found = find_personal_data(documents(spark, texts), PLAIN_DETECTORS)
+    masked = redact(found, lambda kind, value: F.when(kind == "card", F.right(value, F.lit(4))))
+    assert rows(masked.select("text")) == [("to : 1111.",)]
+
+
 @pytest.mark.parametrize("given", [[], [(None, None, "old")]])
 def test_nothing_to_search(spark, given):
     docs = frame(spark, "doc_id bigint, text string, spans string", given)
