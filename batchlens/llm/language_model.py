@@ -183,12 +183,12 @@ def _look_up(scored: _Blocks, counted: _Blocks, n: int) -> Iterator[Snapshot]:
         tasks = max(blocks // passes // (4 if n == 1 else 1), cores(sent.sparkSession))
         placed = sent.where(F.col("cell") % passes == part).repartition(tasks, "cell")
         ngrams = placed.select("*", F.posexplode("ngrams").alias("entry", "ngram"))
-        answers = _join_counts(ngrams, counted is scored, is_sliced)
+        answers = _join_counts(ngrams, counted is scored, is_sliced, tasks)
         packed = answers.mapInArrow(_as_runs, "block int, start bigint, counts array<bigint>")
         yield materialize(packed.withColumn("n", F.lit(n)))
 
 
-def _join_counts(ngrams: DataFrame, scores_itself: bool, is_sliced: bool) -> DataFrame:
+def _join_counts(ngrams: DataFrame, scores_itself: bool, is_sliced: bool, tasks: int) -> DataFrame:
     """``(place, elsewhere)``. Rows of a separate corpus have a negative ``start``.
 
     The count table and the join need the same columns, so they read one and the same shuffle.
@@ -197,7 +197,9 @@ def _join_counts(ngrams: DataFrame, scores_itself: bool, is_sliced: bool) -> Dat
     ngrams = ngrams.withColumn("own", F.when(is_counted, F.expr("counts[entry]")).otherwise(0))
     table = ngrams.groupBy("cell", "ngram").agg(F.sum("own").alias("total"))
     if is_sliced:
-        table = table.withColumn("total", F.sum("total").over(Window.partitionBy("ngram")))
+        # With the session's fixed number of partitions, a task's sort would grow with the corpus.
+        of_all_slices = F.sum("total").over(Window.partitionBy("ngram"))
+        table = table.repartition(tasks, "ngram").withColumn("total", of_all_slices)
     # An n-gram that occurs only once can tell its own document nothing.
     telling = table.where(F.col("total") > int(scores_itself)).hint("shuffle_hash")
     joined = ngrams.join(telling, ["cell", "ngram"]).where("total > own")

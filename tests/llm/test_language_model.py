@@ -11,6 +11,7 @@ import pytest
 
 from batchlens.llm import language_model
 from batchlens.llm.language_model import stupid_backoff_scores
+from batchlens.session import SHUFFLE_PARTITIONS, setting
 from tests.helpers import frame, physical_plan, rows, watch_writes
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
@@ -63,8 +64,11 @@ def test_spark_counts_joins_and_sums_with_common_words_in_slices(spark, monkeypa
     monkeypatch.setattr(language_model, "SLICE_BLOCKS", 3)
     texts, plans = [*map(prose, range(60)), prose(0)], []
     watch_writes(monkeypatch, plans.append)
-    scored = stupid_backoff_scores(documents(spark, texts), order=2)
+    with setting(spark, SHUFFLE_PARTITIONS, "2"):
+        scored = stupid_backoff_scores(documents(spark, texts), order=2)
     assert re.search(r"(?s)Join \[cell#\w+, ngram#\w+\].*Window.*HashAggregate", plans[-1])
+    (tasks,) = set(re.findall(r"hashpartitioning\([^)]*, (\d+)\)", plans[-1]))
+    assert int(tasks) > 2
     assert "sum((ln(" in physical_plan(scored)
     expected = [brute_force(text, all_counts(texts, 2), 2, leave_out=True) for text in texts]
     assert [row[3] for row in rows(scored)] == pytest.approx(expected)
