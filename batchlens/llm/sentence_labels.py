@@ -2,6 +2,9 @@
 
 All sentences of a clean text are clean. Those of a toxic text that hold its most telling words are
 toxic, where a word is the more telling the more it keeps to toxic texts.
+
+The tables of words and of stems are nearly as large as the rows that they are joined to, so a
+broadcast would save little and fill the driver's heap. They stay on the executors.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.operators.joins import lookup
+from batchlens.operators.joins import shuffled_lookup
 from batchlens.operators.ranking import top_k
 from batchlens.sources.scratch import Snapshot, materialize
 
@@ -46,7 +49,7 @@ def label_sentences(examples: DataFrame, per_text: int, stem_letters: Sequence[i
         base_rate=F.try_divide(F.sum("toxic"), F.sum("seen")),
     )
     evidence = _evidence(counts, stem_letters)
-    accused = lookup(occurrences.where("label = 1").drop("words"), evidence, ["word"])
+    accused = shuffled_lookup(occurrences.where("label = 1").drop("words"), evidence, ["word"])
     ranked = accused.groupBy("doc_id", "sentence").agg(F.max("most").alias("most"))
     chosen = top_k(ranked, ["doc_id"], [F.desc("most.evidence"), "sentence"], per_text).where(
         f"rank = 1 OR most.evidence >= {LEAST_EVIDENCE}"
@@ -68,6 +71,6 @@ def _evidence(counts: Snapshot, stem_letters: Sequence[int]) -> Snapshot:
         (excess / (1 - base_rate) / (F.sum("seen") + doubt)).alias("evidence")
     )
     telling = materialize(pooled.where("evidence > 0"))
-    accused = lookup(stemmed.where("toxic > 0"), telling, ["stem"])
+    accused = shuffled_lookup(stemmed.where("toxic > 0"), telling, ["stem"])
     most = F.expr("max(struct(evidence, length(stem), stem)) AS most")
     return materialize(accused.groupBy("word").agg(most))

@@ -108,7 +108,10 @@ class Landmarks:
 
         The bias is fixed at -1, so that what resembles no landmark is safely clean.
         """
-        signed = self.kernel(windows) @ self._whitening
+        signed = np.empty((len(windows), self._whitening.shape[1]), np.float32)
+        for start in range(0, len(windows), _KERNEL_ROWS):
+            part = slice(start, start + _KERNEL_ROWS)
+            signed[part] = self.kernel(windows[part]) @ self._whitening
         signed *= signs[:, None]
         needed = (1 + signs).astype(np.float32)
 
@@ -122,6 +125,7 @@ class Landmarks:
             rows *= roots[:, None]
             pull = roots * needed[inside] @ rows
             best = np.linalg.solve(rows.T @ rows + np.eye(len(weights)), pull)
+            del rows
             step, before = best.astype(np.float32) - weights, loss(weights)
             while loss(weights + step) > before:
                 step /= 2

@@ -63,6 +63,17 @@ def lookup(
     """
     if can_broadcast(table):
         return facts.join(F.broadcast(table.frame), list(key), how)
+    return shuffled_lookup(facts, table, key, how, load)
+
+
+def shuffled_lookup(
+    facts: DataFrame,
+    table: Snapshot,
+    key: Sequence[str],
+    how: str = "inner",
+    load: str | int | None = None,
+) -> DataFrame:
+    """A :func:`lookup` without a broadcast, which the driver would hold several times over."""
     if load is None:
         facts = rereadable(facts)
         hot = hot_keys(facts, key, LOOKUP_SLICE_ROWS)

@@ -14,10 +14,12 @@ import pytest
 from batchlens.llm import quality
 from batchlens.llm.learning import bounded_sample
 from batchlens.llm.letters import letter_stream
+from batchlens.llm.sentence_labels import label_sentences
 from batchlens.llm.string_kernel import GAP_DECAY, ROLE_WEIGHTS, STRETCH, WINDOW, Landmarks
 from batchlens.llm.text_features import features
 from batchlens.llm.toxicity import TOXIC_SCORE, fit_toxicity
-from tests.helpers import frame, rows
+from batchlens.session import setting
+from tests.helpers import frame, physical_plan, rows, watch_writes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 LABELS = "doc_id bigint, label int"
@@ -220,6 +222,18 @@ def test_without_both_kinds_of_label_everything_is_kept(spark, labels):
     assert rows(fit_toxicity(docs, labels).keep(docs)) == rows(docs)
 
 
+def test_sentences_are_labelled_without_broadcasting_the_vocabulary(spark, monkeypatch):
+    given = [(n, 0, f"{prose(n, 9)}\nGood day") for n in range(20)]
+    given += [(n + 20, 1, f"{prose(n, 9).split()[3]} nitwit\nGood day") for n in range(20)]
+    examples, plans = frame(spark, "doc_id bigint, label int, text string", given), []
+    watch_writes(monkeypatch, plans.append)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        sentences = label_sentences(examples, 1, [4])
+        plans.append(physical_plan(sentences))
+    assert not any("Broadcast" in plan for plan in plans)
+    assert rows(sentences.where("label = 1").select("stem")) == [("nitwit ",)] * 20
+
+
 def test_a_sample_is_bounded_and_repeatable(spark):
     sample = rows(bounded_sample(spark.range(5000), ["id"], 30))
     assert len(sample) == 30
