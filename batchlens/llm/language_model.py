@@ -22,8 +22,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from batchlens.llm.arrays import limit_batches, list_array, pack, unpack
 from batchlens.llm.words import HashedWords, Words
@@ -60,6 +61,16 @@ _MOST_PADDING = 64
 _BLOCK = """block int, doc_ids array<bigint>, copies binary, lengths binary,
             vocabulary binary, words binary, n_words bigint"""
 
+# Spark sorts an array far faster if it is declared to hold no nulls.
+_NUMBERS = T.ArrayType(T.LongType(), containsNull=False)
+_SENT = (
+    T.StructType()
+    .add("cell", T.LongType())
+    .add("start", T.LongType())
+    .add("ngrams", _NUMBERS)
+    .add("counts", _NUMBERS)
+)
+
 
 class _Blocks(NamedTuple):
     """A stored row per block. A document in it has several copies only if ``folded``."""
@@ -173,29 +184,31 @@ def _look_up(scored: _Blocks, counted: _Blocks, n: int) -> Iterator[Snapshot]:
     blocks = max(scored.blocks, counted.blocks)
     is_sliced, ranges = blocks > SLICE_BLOCKS, RANGES_PER_BLOCK * min(blocks, SLICE_BLOCKS)
     passes = PASSES if is_sliced else 1
-    schema = "cell bigint, start bigint, ngrams array<bigint>, counts array<bigint>"
-    sent = scored.rows.mapInArrow(partial(_explode, n, ranges), schema)
+    sent = scored.rows.mapInArrow(partial(_explode, n, ranges), _SENT)
     if counted is not scored:
-        corpus = counted.rows.mapInArrow(partial(_explode, n, ranges), schema)
+        corpus = counted.rows.mapInArrow(partial(_explode, n, ranges), _SENT)
         sent = sent.union(corpus.withColumn("start", F.lit(-1)))
     for part in range(passes):
         # A block has several times fewer distinct words than longer n-grams.
         tasks = max(blocks // passes // (4 if n == 1 else 1), cores(sent.sparkSession))
         placed = sent.where(F.col("cell") % passes == part).repartition(tasks, "cell")
-        ngrams = placed.select("*", F.posexplode("ngrams").alias("entry", "ngram"))
-        answers = _join_counts(ngrams, counted is scored, is_sliced, tasks)
+        answers = _join_counts(placed, counted is scored, is_sliced, tasks)
         packed = answers.mapInArrow(_as_runs, "block int, start bigint, counts array<bigint>")
         yield materialize(packed.withColumn("n", F.lit(n)))
 
 
-def _join_counts(ngrams: DataFrame, scores_itself: bool, is_sliced: bool, tasks: int) -> DataFrame:
+def _join_counts(placed: DataFrame, scores_itself: bool, is_sliced: bool, tasks: int) -> DataFrame:
     """``(place, elsewhere)``. Rows of a separate corpus have a negative ``start``.
 
     The count table and the join need the same columns, so they read one and the same shuffle.
     """
     is_counted = F.col("start") < (2**63 - 1 if scores_itself else 0)
+    ngrams = placed.select("*", F.posexplode_outer("ngrams").alias("entry", "ngram"))
     ngrams = ngrams.withColumn("own", F.when(is_counted, F.expr("counts[entry]")).otherwise(0))
-    table = ngrams.groupBy("cell", "ngram").agg(F.sum("own").alias("total"))
+    if scores_itself and not is_sliced:
+        table = _recurring(placed, is_counted)
+    else:
+        table = ngrams.groupBy("cell", "ngram").agg(F.sum("own").alias("total"))
     if is_sliced:
         # With the session's fixed number of partitions, a task's sort would grow with the corpus.
         of_all_slices = F.sum("total").over(Window.partitionBy("ngram"))
@@ -206,6 +219,28 @@ def _join_counts(ngrams: DataFrame, scores_itself: bool, is_sliced: bool, tasks:
     return joined.selectExpr("if(start < 0, -1, start + entry) place", "total - own AS elsewhere")
 
 
+def _recurring(placed: DataFrame, is_counted: Column) -> DataFrame:
+    """``(cell, ngram, total)`` for the n-grams that occur more than once in their cell.
+
+    Only occurrences after the first are summed, so the many n-grams that have none never enter a
+    hash table. They are the repeats within a block, and the equal neighbours in the sorted cell.
+    """
+    sent = F.collect_list(F.when(is_counted, F.struct("ngrams", "counts")))
+    ngrams = F.flatten(sent["ngrams"])
+    cells = placed.groupBy("cell").agg(
+        F.concat(ngrams, F.sort_array(ngrams)).alias("twice"),
+        F.flatten(sent["counts"]).alias("counts"),
+    )
+    further = "if(entry < size(counts), counts[entry] - 1, int(ngram = get(twice, entry + 1)))"
+    return (
+        cells.select("*", F.posexplode_outer("twice").alias("entry", "ngram"))
+        .selectExpr("cell", "ngram", f"{further} AS further")
+        .where("further > 0")
+        .groupBy("cell", "ngram")
+        .agg(F.expr("1 + sum(further) AS total"))
+    )
+
+
 def _explode(n: int, ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's distinct n-grams and their counts, a row per ``cell``: a range in its slice."""
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):

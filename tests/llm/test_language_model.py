@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from batchlens.llm import language_model
 from batchlens.llm.language_model import stupid_backoff_scores
@@ -74,6 +75,14 @@ def test_spark_counts_joins_and_sums_with_common_words_in_slices(spark, monkeypa
     assert [row[3] for row in rows(scored)] == pytest.approx(expected)
 
 
+def test_only_ngrams_that_recur_enter_the_count_table(spark):
+    sent = [(0, [-5, 1, 2, 9], [1, 1, 4, 1]), (0, [-5, 3, 9], [1, 1, 2]), (0, [9], [1])]
+    sent += [(1, [3], [1]), (2, [7], [2])]
+    placed = frame(spark, "cell bigint, ngrams array<bigint>, counts array<bigint>", sent)
+    table = language_model._recurring(placed, F.lit(True))
+    assert rows(table) == [(0, -5, 2), (0, 2, 4), (0, 9, 4), (2, 7, 2)]
+
+
 def test_hashes_that_differ_only_in_their_low_bits_are_told_apart():
     ends, is_new = language_model._by_hash(np.array([9, 3, 2, 3, 2], np.uint64), np.arange(1, 5))
     assert (ends.tolist(), is_new.tolist()) == ([2, 4, 1, 3], [True, False, True, False])
