@@ -1,9 +1,12 @@
 """The largest singular values of a sparse matrix of any height and width.
 
-They are the roots of the eigenvalues of ``M = A'A``, found by the locally optimal block method
-(Knyazev, "Toward the Optimal Preconditioned Eigensolver", 2001). ``M`` is never formed: it is two
-joins with the cells of ``A``. The search vectors and their images under ``M`` are a table with one
-row per column of ``A``, and only their dot products, a few thousand numbers, leave the cluster.
+They are the roots of the eigenvalues of ``M = A'A``, found by a block Lanczos method with thick
+restarts (Stathopoulos, Saad and Wu, 1998). ``M`` is never formed: it is two joins with the cells of
+``A``. The search vectors and their images under ``M`` are a table with one row per column of ``A``,
+and only their dot products, a few thousand numbers, leave the cluster.
+
+Multiplying a vector shuffles about two numbers per cell, and keeping it two per column. So a step
+multiplies about one new vector per wanted value, and keeps the best of all that it has seen.
 
 Squaring hides values far below the largest. If such values are wanted, the vectors found so far are
 locked and projected out, and the search starts again at the scale that remains.
@@ -27,6 +30,9 @@ from batchlens.sources.scratch import Snapshot, materialize
 EXTRA_VECTORS = 11
 MAX_ITERATIONS = 200
 
+# A few more than wanted are multiplied, or a random start might all but miss one of equal values.
+OVERSAMPLING = 2
+
 # Below these relative sizes a search direction is dependent, an eigenvalue is left to a later
 # search, and a singular value is no more than the rounding of the cells.
 DEPENDENT = 1e-11
@@ -68,16 +74,15 @@ def top_singular_values(a: DataFrame, k: int = 5, tolerance: float = 0.01) -> Da
 
 
 def _top_eigenvalues(cells: DataFrame, length: int, k: int, tolerance: float) -> list[float]:
-    broadcast = length * 8 * (k + EXTRA_VECTORS + 4) <= joins.BROADCAST_BYTES
     locked = cells.select("col_idx").distinct().selectExpr("col_idx", "array() AS locked")
     found: list[float] = []
     with (
-        joins.repeated_lookup(cells, ["col_idx"], ["row_idx"], broadcast) as by_column,
-        joins.repeated_lookup(cells, ["row_idx"], ["col_idx"], broadcast) as by_row,
+        joins.repeated_lookup(cells, ["col_idx"], ["row_idx"], broadcast=False) as by_column,
+        joins.repeated_lookup(cells, ["row_idx"], ["col_idx"], broadcast=False) as by_row,
     ):
         while True:
             wanted, noise = k - len(found), ROUNDING**2 * max(found, default=0.0)
-            width = wanted + EXTRA_VECTORS
+            width = wanted + OVERSAMPLING
             steps = _search(by_column, by_row, locked, len(found), width)
             for iteration, (table, estimate) in enumerate(steps):
                 values, residuals = estimate.values[:wanted], estimate.residuals[:wanted]
@@ -104,7 +109,7 @@ def _search(
         "col_idx", "array() AS kept", "array() AS kept_images", f"array({noise}) AS x"
     )
     spent: list[Snapshot] = []
-    for iteration in range(MAX_ITERATIONS):
+    for _ in range(MAX_ITERATIONS):
         search = _project_out(search, locked, locks, spent)
         halfway = _multiply(by_column, search.select("col_idx", "x"), "row_idx", width)
         images = _project_out(_multiply(by_row, halfway, "col_idx", width), locked, locks, spent)
@@ -115,9 +120,9 @@ def _search(
         for table in spent:
             table.discard()
         spent = [stored]
-        estimate = _best_estimate(_dot_products(stored.frame), width)
+        estimate = _best_estimate(_dot_products(stored.frame), width + EXTRA_VECTORS)
         yield stored.frame, estimate
-        search = _next_search(stored.frame, estimate, is_first=iteration == 0)
+        search = _next_search(stored.frame, estimate, width)
     raise ArithmeticError(f"singular values did not settle in {MAX_ITERATIONS} iterations")
 
 
@@ -177,18 +182,16 @@ def _best_estimate(dots: np.ndarray, width: int) -> _Estimate:
     return _Estimate(values, combinations, np.sqrt(np.abs(squares)))
 
 
-def _next_search(table: DataFrame, estimate: _Estimate, is_first: bool) -> DataFrame:
-    """Keep the best vectors and the way they last moved, and search along their residuals."""
+def _next_search(table: DataFrame, estimate: _Estimate, width: int) -> DataFrame:
+    """Keep the best vectors, and search along the residuals of the first ``width`` of them."""
     best = estimate.combinations
-    moved = best.copy()
-    moved[: best.shape[1]] = 0
-    kept = best if is_first else np.hstack([best, moved])
+    kept = best[:, best.any(axis=0)]
     nothing = np.zeros_like(kept)
     return _combine(
         table,
         kept=np.vstack([kept, nothing]),
         kept_images=np.vstack([nothing, kept]),
-        x=np.vstack([-best * estimate.values, best]),
+        x=np.vstack([-best * estimate.values, best])[:, :width],
     )
 
 

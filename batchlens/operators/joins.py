@@ -9,6 +9,7 @@ place; fold identical rows into a count before joining.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -32,6 +33,9 @@ MAX_SPLIT_KEYS = 10_000
 # How many rows to give a task if each may meet hundreds of broadcast rows.
 EXPANDING_ROWS = 10_000
 
+# About how many facts a task keeps for an iterative job.
+PLACED_ROWS = 500_000
+
 
 def can_broadcast(table: Snapshot) -> bool:
     return table.bytes <= BROADCAST_BYTES
@@ -45,7 +49,8 @@ def hot_keys(frame: DataFrame, key: Sequence[str], slice_rows: int) -> DataFrame
 
 def gather_by_key(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """Put each key's rows side by side in one task, or in several if the key is hot."""
-    return _sorted_slices(frame, hot_keys(frame, key, LOOKUP_SLICE_ROWS), key).drop("_slice")
+    hot = hot_keys(frame, key, LOOKUP_SLICE_ROWS)
+    return _sorted_slices(frame, hot, key, task_count(frame.sparkSession)).drop("_slice")
 
 
 def lookup(
@@ -97,17 +102,20 @@ def repeated_lookup(
     The facts are placed once and cached. Pass ``broadcast`` if all those tables are known to be
     small: the facts are then placed by ``together``, what each result is grouped by, so no step
     shuffles. Otherwise they are salted and sorted by the key, and the join moves only the table.
+    Every step pays for every task, so the facts get no more tasks than their number calls for.
     """
     if broadcast:
-        hot, placed = None, facts.repartition(cores(facts.sparkSession), *together).persist()
+        placed = facts.repartition(cores(facts.sparkSession), *together).persist()
     else:
-        hot = hot_keys(facts, key, LOOKUP_SLICE_ROWS)
-        placed = _sorted_slices(facts, hot, key).persist()
+        hot, tasks = hot_keys(facts, key, LOOKUP_SLICE_ROWS), _tasks_to_keep(facts)
+        placed = _sorted_slices(facts, hot, key, tasks).persist()
 
     def join(table: DataFrame) -> DataFrame:
+        if broadcast:
+            return placed.join(F.broadcast(table), list(key))
         if hot is None:
-            return placed.join(table.hint("broadcast" if broadcast else "merge"), list(key))
-        copies = _copy_to_slices(table, hot, key).hint("merge")
+            return placed.join(table.repartition(tasks, *key).hint("merge"), list(key))
+        copies = _copy_to_slices(table, hot, key).repartition(tasks, *key, "_slice").hint("merge")
         return placed.join(copies, [*key, "_slice"]).drop("_slice")
 
     try:
@@ -229,11 +237,17 @@ def _place_in_tiles(
     )
 
 
-def _sorted_slices(frame: DataFrame, hot: DataFrame | None, key: Sequence[str]) -> DataFrame:
+def _tasks_to_keep(facts: DataFrame) -> int:
+    return max(math.ceil(facts.count() / PLACED_ROWS), cores(facts.sparkSession))
+
+
+def _sorted_slices(
+    frame: DataFrame, hot: DataFrame | None, key: Sequence[str], tasks: int
+) -> DataFrame:
     on = list(key)
     if hot is not None:
         frame, on = _deal_to_slices(frame, hot, key), [*key, "_slice"]
-    return frame.repartition(task_count(frame.sparkSession), *on).sortWithinPartitions(*on)
+    return frame.repartition(tasks, *on).sortWithinPartitions(*on)
 
 
 def _deal_to_slices(facts: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from batchlens.analytics import singular_values
 from batchlens.analytics.affinity import similar_users
 from batchlens.analytics.calls import communities, importance
 from batchlens.analytics.singular_values import top_singular_values
@@ -108,6 +109,20 @@ def test_a_few_singular_values_just_above_very_many_equal_ones(spark):
     assert values == pytest.approx([1.05, 1.05, 1.05, 1, 1], rel=0.01)
 
 
+def test_singular_values_take_few_products_with_the_matrix(spark, monkeypatch):
+    widths, multiply = [], singular_values._multiply
+
+    def watched(with_cells, vectors, onto, width):
+        widths.append(width)
+        return multiply(with_cells, vectors, onto, width)
+
+    monkeypatch.setattr(singular_values, "_multiply", watched)
+    cells = [(n, n, 1 / n) for n in range(1, 301)]
+    values = [value for _, value in rows(top_singular_values(frame(spark, CELLS, cells)))]
+    assert values == pytest.approx(exact_singular_values(cells), rel=0.01)
+    assert sum(widths) <= 70
+
+
 def test_unique_visitors_cover_every_page_and_period(spark, data_dir):
     exact_sql = f"""
         SELECT page, coalesce(day::VARCHAR, 'all'), count(DISTINCT remote_addr)
