@@ -7,17 +7,25 @@ the end is the same as jumping from there. So no step needs a global sum.
 If one step changes each value by between ``low`` and ``high`` times ``1 + damping * P 1``, the true
 values lie within ``2 * low`` and ``2 * high`` of the present ones, relatively. That is the test for
 stopping, and it holds however the present values were come by.
+
+Nodes are taken in *blocks* of consecutive numbers. A block's edges stay in one task, or in several
+if they are very many, and a step shuffles one array of sums for each two blocks that are linked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from batchlens.operators.graph.numbering import by_name, by_number, number_nodes
-from batchlens.operators.joins import can_broadcast, repeated_lookup
+from batchlens.operators.joins import repeated_cogroup
+from batchlens.session import cores
 from batchlens.sources.scratch import Snapshot, materialize
 
 STEPS_PER_TABLE = 3
@@ -27,6 +35,17 @@ STEPS_PER_TABLE = 3
 # Extrapolation", 2003). That saves about a third of the steps.
 EXTRAPOLATE_AFTER_STEPS = 12
 
+# A block has at most 2 ** 16 nodes, so a place in it takes two bytes.
+BLOCK_BITS = 16
+_PLACE = np.uint16
+
+_EDGES = "to bigint, places binary, opens binary, sources binary, shares binary"
+
+# A row is sent to a block, or is the block's own. That one has a size, and as its amounts the
+# present values, the last ones and those of the first step.
+_VALUES = """block bigint, places binary, amounts binary,
+             size bigint, low double, high double, total double"""
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """``(node, score)`` from ``(src, dst, weight)`` edges, each right to within ``tolerance``."""
@@ -36,51 +55,108 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     if not nodes.rows:
         return nodes.frame.selectExpr("node", "0D AS score")
 
-    values = nodes.frame.selectExpr("number AS node", "1D AS x", "0D AS last_x")
-    stored, steps = None, 0
-    with repeated_lookup(shares, ["node"], ["dst"], can_broadcast(nodes)) as along_edges:
-        while True:
-            for _ in range(STEPS_PER_TABLE):
-                values = _step(values, along_edges, damping)
-            steps += STEPS_PER_TABLE
+    bits = min(BLOCK_BITS, (nodes.rows // (2 * cores(edges.sparkSession))).bit_length())
+    in_blocks = shares.select(
+        F.shiftright("node", bits).alias("block"),
+        F.shiftright("dst", bits).alias("to"),
+        F.expr(f"int(node % {2**bits}) AS source"),
+        F.expr(f"int(dst % {2**bits}) AS place"),
+        "share",
+    )
+    sizes = nodes.frame.groupBy(F.shiftright("number", bits).alias("block")).count()
+    values = sizes.selectExpr("block", "X'' AS places", "X'' AS amounts", "count AS size")
+    stored = None
+    with repeated_cogroup(in_blocks, "block", _pack, _EDGES) as with_edges:
+        for step in count():
+            values = _step(with_edges(values), step, damping)
+            if step == 0 or step % STEPS_PER_TABLE:
+                continue
             replaced, stored = stored, _store(values)
             if replaced is not None:
                 replaced.discard()
             low, high = min(stored.metrics["low"], 0), max(stored.metrics["high"], 0)
             if 2 * (high - low) <= tolerance * (1 - 2 * high):
-                score = F.col("x") / stored.metrics["total"]
-                return by_name(stored.frame.select("node", score.alias("score")), nodes)
+                return by_name(_scores(stored, bits), nodes)
             values = stored.frame
-            if steps == EXTRAPOLATE_AFTER_STEPS:
-                decay = damping**2
-                values = values.withColumn("x", F.expr(f"(x - {decay}D * older_x) / {1 - decay}D"))
 
 
 def _transition_shares(edges: DataFrame) -> tuple[Snapshot, DataFrame]:
-    """The numbered nodes, and ``(node, dst, share)`` with an empty loop to carry each along."""
+    """The numbered nodes, and ``(node, dst, share)``."""
     ends = edges.selectExpr("stack(2, src, double(weight), dst, 0D) AS (node, weight)")
     nodes = number_nodes(ends, F.sum("weight").alias("total"))
     shares = by_number(edges, nodes).selectExpr("src AS node", "dst", "weight / total AS share")
-    loops = nodes.frame.selectExpr("number AS node", "number AS dst", "0D AS share")
-    return nodes, materialize(shares.unionByName(loops)).frame
-
-
-def _step(
-    values: DataFrame, along_edges: Callable[[DataFrame], DataFrame], damping: float
-) -> DataFrame:
-    return (
-        along_edges(values.select("node", "x", "last_x"))
-        .groupBy("dst")
-        .agg(
-            F.expr(f"1 + {damping}D * sum(share * x) AS x"),
-            F.expr(f"1 + {damping}D * sum(share) AS unit"),
-            F.expr("max(if(node = dst, x, NULL)) AS last_x"),
-            F.expr("max(if(node = dst, last_x, NULL)) AS older_x"),
-        )
-        .withColumnRenamed("dst", "node")
+    return nodes, materialize(shares.where("share IS NOT NULL")).frame
+
+
+def _pack(edges: pa.Table) -> pa.Table:
+    """A row per block that edges lead ``to``. The first edge to each place ``opens`` a run."""
+    edges = edges.take(np.lexsort([edges[name].to_numpy() for name in ("place", "to")]))
+    to, places = edges["to"].to_numpy(), edges["place"].to_numpy()
+    opens_block = np.diff(to, prepend=-1) != 0
+    opens = opens_block | (np.diff(places, prepend=-1) != 0)
+    cuts = np.flatnonzero(opens_block)[1:]
+    return pa.table(
+        {
+            "to": to[opens_block],
+            "places": _cut(places[opens].astype(_PLACE), np.flatnonzero(opens_block[opens])[1:]),
+            "opens": _cut(opens, cuts),
+            "sources": _cut(edges["source"].to_numpy().astype(_PLACE), cuts),
+            "shares": _cut(edges["share"].to_numpy(), cuts),
+        }
     )
 
 
+def _step(blocks: PandasCogroupedOps, step: int, damping: float) -> DataFrame:
+    """Each block sums what it was sent into new values, and sends those along its edges."""
+
+    def advance(key: tuple[pa.Scalar, ...], edges: pa.Table, rows: pa.Table) -> pa.Table:
+        block, part = (value.as_py() for value in key)
+        (own,) = rows.filter(rows["size"].is_valid()).to_pylist()
+        sent = rows.filter(rows["size"].is_null())
+        sums = np.bincount(_join(sent["places"], _PLACE), _join(sent["amounts"]), own["size"])
+        x = 1.0 + damping * sums
+        last_x, older_x, unit = np.frombuffer(own["amounts"]).reshape(3, -1) if step else (x, x, x)
+        unit = x if step == 1 else unit
+        change = (x - last_x) / unit
+        own = {"block": block, "amounts": np.stack([x, last_x, unit]).tobytes(), "size": len(x)}
+        own |= {"low": change.min(), "high": change.max(), "total": x.sum()}
+        if step == EXTRAPOLATE_AFTER_STEPS:
+            x = (x - damping**2 * older_x) / (1 - damping**2)
+        kept = pa.Table.from_pylist([own]).slice(0, int(part == 0))
+        return pa.concat_tables([_spread(x, edges), kept], promote_options="default")
+
+    return blocks.applyInArrow(advance, _VALUES)
+
+
+def _spread(x: np.ndarray, edges: pa.Table) -> pa.Table:
+    """A row per block that the edges lead to, with the ``amounts`` that reach its ``places``."""
+    carried = _join(edges["shares"]) * x[_join(edges["sources"], _PLACE)]
+    amounts = np.add.reduceat(carried, np.flatnonzero(_join(edges["opens"], np.bool)))
+    ends = pc.binary_length(edges["places"]).to_numpy().cumsum() // np.dtype(_PLACE).itemsize
+    parts = _cut(amounts, ends)[:-1]
+    return pa.table({"block": edges["to"], "places": edges["places"], "amounts": parts})
+
+
 def _store(values: DataFrame) -> Snapshot:
-    change = F.expr("(x - last_x) / unit")
-    return materialize(values, low=F.min(change), high=F.max(change), total=F.sum("x"))
+    return materialize(values, low=F.min("low"), high=F.max("high"), total=F.sum("total"))
+
+
+def _scores(stored: Snapshot, bits: int) -> DataFrame:
+    """``(node, score)`` from the blocks' own rows."""
+    total = stored.metrics["total"]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in (row for batch in batches for row in batch.to_pylist()):
+            x = np.frombuffer(own["amounts"], count=own["size"])
+            numbers = (own["block"] << bits) + np.arange(len(x))
+            yield pa.record_batch({"node": numbers, "score": x / total})
+
+    return stored.frame.where("size IS NOT NULL").mapInArrow(unpack, "node bigint, score double")
+
+
+def _cut(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.array([part.tobytes() for part in np.split(values, cuts)], pa.binary())
+
+
+def _join(parts: pa.ChunkedArray, kind: type = np.float64) -> np.ndarray:
+    return np.frombuffer(b"".join(parts.to_pylist()), kind)

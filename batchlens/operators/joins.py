@@ -13,7 +13,8 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from batchlens.session import cores, task_count
@@ -124,6 +125,40 @@ def repeated_lookup(
         placed.unpersist()
 
 
+@contextmanager
+def repeated_cogroup(
+    facts: DataFrame, key: str, pack: Callable[[pa.Table], pa.Table], schema: str
+) -> Iterator[Callable[[DataFrame], PandasCogroupedOps]]:
+    """:func:`repeated_lookup` for steps that work on arrays of facts, many to a ``bigint`` key.
+
+    The facts are grouped by ``(key, slice)``, and ``pack`` turns each group into a few rows of
+    ``schema``, which are cached. A table's rows meet every slice of their key; the first is 0.
+    """
+    hot, tasks, on = hot_keys(facts, [key], PLACED_ROWS), _tasks_to_keep(facts), [key, "_slice"]
+
+    def in_slices(frame: DataFrame, spread: Callable[..., DataFrame]) -> DataFrame:
+        sliced = frame.selectExpr("*", "0L AS _slice") if hot is None else spread(frame, hot, [key])
+        return sliced.repartition(tasks, *on)
+
+    def pack_with_key(group: pa.Table) -> pa.Table:
+        packed = pack(group)
+        for name in on:
+            packed = packed.append_column(name, pa.repeat(group[name][0], len(packed)))
+        return packed
+
+    groups = in_slices(facts, _deal_to_slices).groupBy(*on)
+    packs = materialize(groups.applyInArrow(pack_with_key, f"{schema}, {key} long, _slice long"))
+    placed = packs.frame.repartition(tasks, *on).sortWithinPartitions(*on).persist()
+
+    def cogroup(table: DataFrame) -> PandasCogroupedOps:
+        return placed.groupBy(*on).cogroup(in_slices(table, _copy_to_slices).groupBy(*on))
+
+    try:
+        yield cogroup
+    finally:
+        placed.unpersist()
+
+
 def expanding_join(
     left: Snapshot, right: Snapshot, key: Sequence[str], together: Sequence[str]
 ) -> DataFrame:

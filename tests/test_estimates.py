@@ -18,6 +18,8 @@ from batchlens.analytics.web_estimates import (
     response_size_percentiles,
     visitors_by_period,
 )
+from batchlens.operators import joins
+from batchlens.operators.graph import pagerank
 from batchlens.plans import calls, matrix, ratings, ratings_sql, web, web_sql
 from batchlens.records.calls import valid_calls
 from batchlens.records.matrix import split_matrices
@@ -74,6 +76,23 @@ def test_pagerank_with_a_hub_feeding_a_long_chain_and_a_ring(spark):
     assert scores == pytest.approx(exact_pagerank(pairs), rel=0.01)
 
 
+@pytest.mark.parametrize("placed_rows", [10**6, 600], ids=["whole blocks", "a block in slices"])
+def test_pagerank_steps_move_rows_per_block_and_not_per_number(spark, monkeypatch, placed_rows):
+    tables, store = [], pagerank._store
+
+    def watched(values):
+        tables.append(store(values))
+        return tables[-1]
+
+    monkeypatch.setattr(pagerank, "_store", watched)
+    monkeypatch.setattr(joins, "PLACED_ROWS", placed_rows)
+    pairs = [("dialler", str(n)) for n in range(1000)] + [("7", "dialler")]
+    pairs += [(str(n), str(n * n % 5)) for n in range(5, 9)]
+    scores = dict(rows(importance(frame(spark, CALLS, pairs))))
+    assert scores == pytest.approx(exact_pagerank(pairs), rel=0.01)
+    assert max(table.rows for table in tables) < 100
+
+
 def test_singular_values_are_within_one_percent(spark, data_dir):
     a, _ = split_matrices(load_table(spark, data_dir, "matrix_cells"))
     ranks, values = zip(*rows(matrix.matrix_top_singular_values(spark, data_dir)))
