@@ -2,20 +2,47 @@
 
 from __future__ import annotations
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import words
-from batchlens.operators.joins import lookup
+from batchlens.operators import joins
 from batchlens.operators.lists import end_to_end, sorted_lists
 from batchlens.operators.ordering import running_totals
 from batchlens.operators.ranking import top_k
-from batchlens.session import across_cores
-from batchlens.sources.scratch import materialize
+from batchlens.session import across_cores, cores
+from batchlens.sources.scratch import Snapshot, materialize
 
 # A segment of a posting list covers 2 ** 14 consecutive document ids.
 POSTING_SEGMENT_BITS = 14
 
+# About how much text a task counts words in. Its counts per document take many times that memory.
+TASK_TEXT_BYTES = 8 * 2**20
+
+# The measured size of a row of a word and a count, without the word's letters.
+_HOLDER_BYTES = 32
+
+
+class _Texts(NamedTuple):
+    """``(doc_id, text)`` rows, their number of ids, and how many tasks count them in memory."""
+
+    rows: DataFrame
+    ids: int
+    share_ids: bool
+    tasks: int
+
+    @classmethod
+    def of(cls, documents: DataFrame) -> _Texts:
+        rows = documents.select("doc_id", "text")
+        count, ids, size = rows.selectExpr(
+            "count(*)", "count(DISTINCT struct(doc_id))", "coalesce(sum(octet_length(text)), 0)"
+        ).first()
+        tasks = max(math.ceil(size / TASK_TEXT_BYTES), cores(rows.sparkSession))
+        return cls(rows, ids, count > ids, tasks)
+
 
 def tokenize(lines: DataFrame, text: str = "line") -> DataFrame:
     """One ``word`` row per occurrence. Case and punctuation stay, so ``a`` and ``a,`` differ."""
@@ -40,20 +67,43 @@ def keywords(documents: DataFrame, k: int = 10) -> DataFrame:
     A word that occurs ``n`` times in a document, and in ``docs`` of the ``D`` documents that have
     any word, scores ``(1 + ln n) * ln(D / docs)``. Ties go to the smaller word.
     """
-    occurrences = materialize(
-        across_cores(documents.select("doc_id", "text"), "doc_id")
+    texts = _Texts.of(documents)
+    occurrences = (
+        texts.rows.repartition(texts.tasks, "doc_id")
         .select("doc_id", F.posexplode(words("text")).alias("place", "word"))
         .groupBy("doc_id", "word")
-        .agg(F.count("*").alias("n"), F.expr("min(place) = 0 AS comes_first")),
-        documents=F.count_if("comes_first"),
+        .agg(F.count("*").alias("n"), F.min("place").alias("place"))
     )
-    holders = materialize(occurrences.frame.groupBy("word").agg(F.count("*").alias("docs")))
-    score = (1 + F.ln("n")) * F.ln(occurrences.metrics["documents"] / F.col("docs"))
-    scored = lookup(occurrences.frame, holders, ["word"], load="docs").withColumn("score", score)
-    best = top_k(scored, ["doc_id"], [F.desc("score"), "word"], k)
+    once_each = F.posexplode(F.array_distinct(words("text"))).alias("place", "word")
+    held = occurrences if texts.share_ids else texts.rows.select(once_each)
+    holders = materialize(
+        held.groupBy("word").agg(F.count("*").alias("docs"), F.expr("count_if(place = 0) opens")),
+        documents=F.expr("coalesce(sum(opens), 0)"),
+    ).select("word", "docs")
+    score = (1 + F.ln("n")) * F.ln(holders.metrics["documents"] / F.col("docs"))
+    order = [F.desc("score"), "word"]
+    if not joins.can_broadcast(holders):
+        # Only a document's best common words leave its task, along with each of its rare ones.
+        known = joins.lookup(occurrences, _commonest(holders), ["word"], "left", load="docs")
+        known = known.withColumns({"score": score, "rare": F.expr("if(docs IS NULL, word, NULL)")})
+        occurrences = top_k(known, ["doc_id", "rare"], order, k).select("doc_id", "word", "n")
+    scored = joins.lookup(occurrences, holders, ["word"], load="docs").withColumn("score", score)
+    best = top_k(scored, ["doc_id"], order, k)
     return best.select("doc_id", "rank", "word", "n", "docs", "score")
 
 
+def _commonest(holders: Snapshot) -> Snapshot:
+    """The ``(word, docs)`` rows from the least power of two at which they fit in a broadcast."""
+    level = F.floor(F.log2("docs"))
+    sizes = holders.frame.groupBy(level).agg(F.sum(F.octet_length("word") + _HOLDER_BYTES))
+    levels, room = [], joins.BROADCAST_BYTES
+    for number, size in sorted(sizes.collect(), reverse=True):
+        room -= size
+        if room >= 0:
+            levels.append(number)
+    return materialize(holders.frame.where(level.isin(levels)))
+
+
 def inverted_index(
     pairs: DataFrame, key: str = "key", value: str = "value", segments: bool = False
 ) -> DataFrame:
