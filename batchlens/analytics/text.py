@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import words
@@ -13,7 +13,7 @@ from batchlens.operators import joins
 from batchlens.operators.lists import end_to_end, sorted_lists
 from batchlens.operators.ordering import running_totals
 from batchlens.operators.ranking import top_k
-from batchlens.session import across_cores, cores
+from batchlens.session import cores
 from batchlens.sources.scratch import Snapshot, materialize
 
 # A segment of a posting list covers 2 ** 14 consecutive document ids.
@@ -119,31 +119,45 @@ def posting_segments(documents: DataFrame) -> DataFrame:
 
     No row grows with the collection, so this is the form to store for a very large one.
     """
-    occurrences = (
-        across_cores(documents.select("doc_id", "text"), "doc_id")
-        .select("doc_id", F.explode(words("text")).alias("word"))
-        .groupBy("word", "doc_id")
-        .agg(F.count("*").alias("n"))
-    )
-    ordered = F.sort_array(F.collect_list(F.struct("doc_id", "n")))
-    postings = F.transform(ordered, lambda entry: F.concat_ws(":", entry["doc_id"], entry["n"]))
-    segment = F.shiftright("doc_id", POSTING_SEGMENT_BITS).alias("segment")
-    return occurrences.groupBy("word", segment).agg(
-        F.count("*").alias("docs"),
-        F.sum("n").alias("n"),
-        F.array_join(postings, ",").alias("postings"),
-    )
+    pieces, bits = _posting_pieces(documents)
+    segment = F.shiftright("segment", POSTING_SEGMENT_BITS - bits).alias("whole")
+    return join_segments(pieces, segment).withColumnRenamed("whole", "segment")
 
 
 def document_index(documents: DataFrame) -> DataFrame:
     """``(word, docs, n, postings)`` with ``doc_id:occurrences`` per document holding the word."""
-    return join_segments(posting_segments(documents))
+    pieces, _ = _posting_pieces(documents)
+    return join_segments(pieces)
 
 
-def join_segments(segments: DataFrame) -> DataFrame:
-    """The document index, from its :func:`posting_segments`."""
-    return segments.groupBy("word").agg(
+def join_segments(segments: DataFrame, *within: Column) -> DataFrame:
+    """The document index, from its :func:`posting_segments`: a row per word and ``within``."""
+    return segments.groupBy("word", *within).agg(
         F.sum("docs").alias("docs"),
         F.sum("n").alias("n"),
         end_to_end("postings", ",").alias("postings"),
     )
+
+
+def _posting_pieces(documents: DataFrame) -> tuple[DataFrame, int]:
+    """Segments of ``2 ** bits`` ids, and those ``bits``: so few that a task can hold their texts.
+
+    The task then counts, sorts and renders them alone, and only finished lists are shuffled.
+    """
+    texts = _Texts.of(documents)
+    bits = min(POSTING_SEGMENT_BITS, (texts.ids // (2 * texts.tasks)).bit_length())
+    occurrences = (
+        texts.rows.withColumn("segment", F.shiftright("doc_id", bits))
+        .repartitionByRange(texts.tasks, "segment")
+        .select("segment", "doc_id", F.explode(words("text")).alias("word"))
+        .groupBy("word", "segment", "doc_id")
+        .agg(F.count("*").alias("n"))
+    )
+    entry = F.concat_ws(":", "doc_id", "n").alias("entry")
+    postings = F.sort_array(F.collect_list(F.struct("doc_id", entry)))["entry"]
+    pieces = occurrences.groupBy("word", "segment").agg(
+        F.count("*").alias("docs"),
+        F.sum("n").alias("n"),
+        F.array_join(postings, ",").alias("postings"),
+    )
+    return pieces, bits

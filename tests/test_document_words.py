@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from batchlens.analytics import text
 from batchlens.operators import joins
-from tests.helpers import frame, rows
+from tests.helpers import frame, physical_plan, rows
 
 DOCUMENTS = "doc_id bigint, text string"
 TEXTS = [(n, " ".join(f"w{i % 30}" for i in range(n % 7, 32)) + f" own{n}") for n in range(100)]
@@ -45,3 +46,27 @@ def test_only_contending_keywords_meet_a_large_vocabulary(spark, monkeypatch, gi
     assert len(found) == len(expected)
     assert {row[:5]: row[5] for row in found} == pytest.approx(expected)
     assert 0 < sum(shuffled) <= 5 * len(counts)
+
+
+def test_postings_are_shuffled_once_as_finished_lists(spark):
+    given = [*TEXTS, TEXTS[3], (-5, "w1 w1"), (2**40, "w1"), (101, None)]
+    index = text.document_index(frame(spark, DOCUMENTS, given))
+    assert len(re.findall(r"Exchange \w+\(word", physical_plan(index))) == 1
+
+    held = defaultdict(dict)
+    for doc_id, own in sorted(counts_by_id(given).items()):
+        for word, n in own.items():
+            held[word][doc_id] = n
+    assert rows(index) == [
+        (word, len(ns), sum(ns.values()), ",".join(f"{doc_id}:{n}" for doc_id, n in ns.items()))
+        for word, ns in sorted(held.items())
+    ]
+
+
+def test_stored_segments_cover_fixed_ranges_of_ids(spark):
+    given = [(doc_id, "a") for doc_id in (-1, 9, 10, 2**14 - 1, 2**14)]
+    assert rows(text.posting_segments(frame(spark, DOCUMENTS, given))) == [
+        ("a", -1, 1, 1, "-1:1"),
+        ("a", 0, 3, 3, "9:1,10:1,16383:1"),
+        ("a", 1, 1, 1, "16384:1"),
+    ]
