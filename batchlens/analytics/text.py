@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -76,32 +77,65 @@ def keywords(documents: DataFrame, k: int = 10) -> DataFrame:
     )
     once_each = F.posexplode(F.array_distinct(words("text"))).alias("place", "word")
     held = occurrences if texts.share_ids else texts.rows.select(once_each)
+    counts = held.groupBy("word").agg(F.expr("count(*) docs"), F.expr("count_if(place = 0) opens"))
+    # Stored in order of docs, so that a scan for a range of it skips the pages of all other words.
     holders = materialize(
-        held.groupBy("word").agg(F.count("*").alias("docs"), F.expr("count_if(place = 0) opens")),
+        counts.sortWithinPartitions("docs"),
         documents=F.expr("coalesce(sum(opens), 0)"),
+        **_vocabulary_sizes(texts.ids),
     ).select("word", "docs")
     score = (1 + F.ln("n")) * F.ln(holders.metrics["documents"] / F.col("docs"))
     order = [F.desc("score"), "word"]
-    if not joins.can_broadcast(holders):
+    if joins.can_broadcast(holders):
+        counted = joins.lookup(occurrences, holders, ["word"], load="docs")
+    else:
         # Only a document's best common words leave its task, along with each of its rare ones.
-        known = joins.lookup(occurrences, _commonest(holders), ["word"], "left", load="docs")
+        common, least = _commonest(holders, texts.ids)
+        known = joins.lookup(occurrences, common, ["word"], "left", load="docs")
         known = known.withColumns({"score": score, "rare": F.expr("if(docs IS NULL, word, NULL)")})
-        occurrences = top_k(known, ["doc_id", "rare"], order, k).select("doc_id", "word", "n")
-    scored = joins.lookup(occurrences, holders, ["word"], load="docs").withColumn("score", score)
-    best = top_k(scored, ["doc_id"], order, k)
+        counted = _count_rare(top_k(known, ["doc_id", "rare"], order, k), holders, least)
+    best = top_k(counted.withColumn("score", score), ["doc_id"], order, k)
     return best.select("doc_id", "rank", "word", "n", "docs", "score")
 
 
-def _commonest(holders: Snapshot) -> Snapshot:
-    """The ``(word, docs)`` rows from the least power of two at which they fit in a broadcast."""
-    level = F.floor(F.log2("docs"))
-    sizes = holders.frame.groupBy(level).agg(F.sum(F.octet_length("word") + _HOLDER_BYTES))
-    levels, room = [], joins.BROADCAST_BYTES
-    for number, size in sorted(sizes.collect(), reverse=True):
-        room -= size
-        if room >= 0:
-            levels.append(number)
-    return materialize(holders.frame.where(level.isin(levels)))
+def _vocabulary_sizes(ids: int) -> dict[str, Column]:
+    """Aggregates for the size of the ``(word, docs)`` rows from each power of two of ``docs``."""
+    size = f"octet_length(word) + {_HOLDER_BYTES}"
+    return {
+        f"bytes_from_{least}": F.expr(f"sum(if(docs >= {least}, {size}, 0))")
+        for least in _powers_of_two(ids)
+    }
+
+
+def _commonest(holders: Snapshot, ids: int) -> tuple[Snapshot, int]:
+    """The rows from the least power of two of ``docs`` that fit in a broadcast, and that power."""
+    for least in _powers_of_two(ids):
+        size = holders.metrics[f"bytes_from_{least}"] or 0
+        common = replace(holders.where(F.col("docs") >= least), bytes=size)
+        if joins.can_broadcast(common):
+            break
+    return common, least
+
+
+def _count_rare(contenders: DataFrame, holders: Snapshot, least: int) -> DataFrame:
+    """Fill in ``docs`` for the ``rare`` words, which fewer than ``least`` documents hold.
+
+    Words of a single document need no entry. The other rows, however common their word, are spread
+    by a key of their document. It holds a space, so it matches no word.
+    """
+    key = "coalesce(rare, concat_ws(' ', '', doc_id)) AS key"
+    keyed = contenders.selectExpr("doc_id", "n", "docs", "if(rare IS NULL, word, NULL) word", key)
+    repeated = holders.where("docs > 1").rename(word="key", docs="held")
+    load = least if least <= joins.LOOKUP_SLICE_ROWS else f"if(held < {least}, held, 0)"
+    found = joins.lookup(keyed, repeated, ["key"], "left", load)
+    return found.selectExpr(
+        "doc_id", "coalesce(word, key) AS word", "n", "coalesce(docs, held, 1) AS docs"
+    )
+
+
+def _powers_of_two(limit: int) -> list[int]:
+    """From 1 to the first that exceeds the limit."""
+    return [2**power for power in range(limit.bit_length() + 1)]
 
 
 def inverted_index(

@@ -10,7 +10,7 @@ import pytest
 
 from batchlens.analytics import text
 from batchlens.operators import joins
-from tests.helpers import frame, physical_plan, rows
+from tests.helpers import frame, physical_plan, rows, watch_writes
 
 DOCUMENTS = "doc_id bigint, text string"
 TEXTS = [(n, " ".join(f"w{i % 30}" for i in range(n % 7, 32)) + f" own{n}") for n in range(100)]
@@ -50,6 +50,34 @@ def test_only_contending_keywords_meet_a_large_vocabulary(spark, monkeypatch, gi
     assert 0 < sum(shuffled) <= 5 * len(counts)
 
 
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "slice_rows"),
+    [(2_000, 100), (2_000, 2), (-1, 100)],
+    ids=["some common words", "hot rare words", "no common words"],
+)
+def test_keywords_do_not_depend_on_the_size_of_the_vocabulary(
+    spark, monkeypatch, broadcast_bytes, slice_rows
+):
+    given = [(n, f"{line} pair{n // 2} five{n // 5} {n + 1}") for n, line in TEXTS]
+    documents = frame(spark, DOCUMENTS, [*given, *SHARED_IDS, (101, ""), (102, "w3")])
+    expected = rows(text.keywords(documents, k=5))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "LOOKUP_SLICE_ROWS", slice_rows)
+    assert rows(text.keywords(documents, k=5)) == expected
+    assert rows(text.keywords(documents.where("text IS NULL"))) == []
+
+
+def test_a_large_vocabulary_is_written_once_and_read_in_two_ranges(spark, monkeypatch):
+    written = []
+    watch_writes(monkeypatch, written.append)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2_000)
+    given = [(n, f"{line} pair{n // 2}") for n, line in TEXTS]
+    plan = physical_plan(text.keywords(frame(spark, DOCUMENTS, given)))
+    assert len(written) == 1 and "Sort [docs" in written[0]
+    ranges = re.findall(r"PushedFilters: \[.*?(Greater\w+\(docs,\d+\))", plan)
+    assert ranges == ["GreaterThanOrEqual(docs,4)", "GreaterThan(docs,1)"]
+
+
 def test_postings_are_shuffled_once_as_finished_lists(spark):
     given = [*TEXTS, TEXTS[3], (-5, "w1 w1"), (2**40, "w1"), (101, None)]
     index = text.document_index(frame(spark, DOCUMENTS, given))
