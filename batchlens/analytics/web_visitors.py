@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.times import period_number, utc_day
+from batchlens.operators.joins import lookup
+from batchlens.operators.ordering import running_totals
 from batchlens.operators.pairs import PairCounts
 from batchlens.operators.ranking import top_k
 from batchlens.operators.spans import group_close_spans
@@ -83,9 +85,20 @@ def retention(views: DataFrame) -> DataFrame:
 
 
 def related_pages(views: DataFrame, k: int = 5) -> DataFrame:
-    """``(page, rank, other_page, visitors)``: the ``k`` pages sharing most addresses with each."""
-    seen = materialize(views.select("remote_addr", "page").distinct().toDF("group", "member"))
-    pages = seen.frame.selectExpr("member", f"{k} AS depth", "0 AS cost").distinct()
+    """``(page, rank, other_page, visitors)``: the ``k`` pages sharing most addresses with each.
+
+    Pairs far outnumber views, so pages are paired as numbers and only the winners get their names
+    back. The numbers follow the order of the names, so they break ties in the same way.
+    """
+    viewed = materialize(views.select("remote_addr", "page").distinct()).frame
+    audiences = viewed.groupBy("page").agg(F.count("*").alias("audience"))
+    numbers = running_totals(audiences, ["page"], member=F.lit(1))
+    numbered = lookup(viewed, numbers, ["page"], load="audience")
+    seen = materialize(numbered.select(F.col("remote_addr").alias("group"), "member"))
+    pages = numbers.frame.selectExpr("member", f"{k} AS depth", "0 AS cost")
     partners = PairCounts.of(seen).best_partners(pages)
     ranked = top_k(partners, ["member"], [F.desc("shared"), "other"], k)
-    return ranked.selectExpr("member AS page", "rank", "other AS other_page", "shared AS visitors")
+    names = numbers.select("member", "page")
+    named = lookup(ranked, names.rename(member="other", page="other_page"), ["other"])
+    named = lookup(named, names, ["member"], load=k)
+    return named.selectExpr("page", "rank", "other_page", "shared AS visitors")
